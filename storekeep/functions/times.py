@@ -29,15 +29,20 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def moment(value: datetime) -> Column:
+    """What a clock showed, as a timestamp without zone."""
+    return F.lit(value.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
 def wall_clock(ms: Column, zone: str = "UTC") -> Column:
     """What a clock in ``zone`` shows at an epoch time. Null outside the years 1 to 9999."""
     utc = F.when(ms.between(_FIRST_MS, _LAST_MS), F.timestamp_add("MILLISECOND", ms, midnight(date(1970, 1, 1))))
     return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
-def epoch_ms(moment: Column) -> Column:
+def epoch_ms(at: Column) -> Column:
     """A zoneless UTC timestamp in epoch milliseconds, dropping any finer part."""
-    seconds = (moment - midnight(date(1970, 1, 1))).cast("decimal(18,6)")
+    seconds = (at - midnight(date(1970, 1, 1))).cast("decimal(18,6)")
     return F.floor(seconds * 1000).cast("bigint")
 
 

@@ -1,0 +1,76 @@
+"""Searches over one graph of checked size, run inside a task by :mod:`storekeep.operators.graphs`."""
+
+from collections import defaultdict
+from collections.abc import Hashable, Iterator, Sequence
+
+Nodes = Sequence[Hashable]
+
+
+def _neighbours(sources: Nodes, targets: Nodes) -> dict:
+    neighbours = defaultdict(list)
+    for source, target in zip(sources, targets, strict=True):
+        neighbours[source].append(target)
+    return neighbours
+
+
+def _walk(start: Hashable, neighbours: dict, seen: set) -> Iterator[tuple]:
+    """Breadth first from ``start`` over nodes not yet ``seen``, giving each with its distance."""
+    seen.add(start)
+    queue = [(start, 0)]
+    for node, distance in queue:
+        yield node, distance
+        for following in neighbours[node]:
+            if following not in seen:
+                seen.add(following)
+                queue.append((following, distance + 1))
+
+
+def distances(sources: Nodes, targets: Nodes, from_origin: Sequence[bool]) -> Iterator[tuple]:
+    """``(origin, node, distance)`` for every other node that an origin reaches."""
+    neighbours = _neighbours(sources, targets)
+    for origin in {source for source, is_origin in zip(sources, from_origin, strict=True) if is_origin}:
+        yield from ((origin, node, distance) for node, distance in _walk(origin, neighbours, set()) if distance)
+
+
+def cycles(sources: Nodes, targets: Nodes) -> Iterator[tuple]:
+    """``(node, least node of its component)`` for strongly connected components of two or more nodes.
+
+    This is Kosaraju's method: walk the reversed graph in the reverse of a depth-first finishing order.
+    """
+    onward, backward = _neighbours(sources, targets), _neighbours(targets, sources)
+    finished, entered, path = [], set(), [(None, iter(sources))]
+    while path:
+        following = next((node for node in path[-1][1] if node not in entered), None)
+        if following is None:
+            finished.append(path.pop()[0])
+        else:
+            entered.add(following)
+            path.append((following, iter(onward[following])))
+    assigned = {None}
+    for start in reversed(finished):
+        if start not in assigned:
+            members = sorted(node for node, _ in _walk(start, backward, assigned))
+            if len(members) > 1:
+                yield from ((node, members[0]) for node in members)
+
+
+def stages(nodes: Nodes, parent_lists: Sequence[Nodes | None]) -> Iterator[tuple]:
+    """``(node, stage, unknown parents)``, where the stage is None on a cycle and behind one."""
+    parents = {node: set() for node in nodes if node is not None}
+    for node, listed in zip(nodes, parent_lists, strict=True):
+        if node is not None:
+            parents[node].update(parent for parent in listed or () if parent is not None)
+    children, waiting = defaultdict(list), dict.fromkeys(parents, 0)
+    for node, listed in parents.items():
+        for parent in filter(parents.__contains__, listed):
+            children[parent].append(node)
+            waiting[node] += 1
+    unknown = {node: len(listed) - waiting[node] for node, listed in parents.items()}
+    ready = [(node, 1) for node in parents if not waiting[node]]
+    for node, stage in ready:
+        for child in children[node]:
+            waiting[child] -= 1
+            if not waiting[child]:
+                ready.append((child, stage + 1))
+    stage_of = dict(ready)
+    return ((node, stage_of.get(node), unknown[node]) for node in parents)

@@ -16,6 +16,10 @@ class SharedPath:
     def _path(self, name: str):
         return self._new_path(f"{self._root}/{name}")
 
+    def absolute(self) -> str:
+        """The path with its file system and working directory spelled out."""
+        return self._files.makeQualified(self._path("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the path, or the named file below it, exists."""
         return self._files.exists(self._path(name))

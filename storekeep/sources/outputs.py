@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from storekeep.sources.outbox import Outbox
 from storekeep.sources.versioned import VersionedFolder, VersionedTable
@@ -20,9 +20,9 @@ class JobOutput:
         """Where the named output lives."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str) -> VersionedTable:
+    def table(self, name: str, partition: Column | None = None) -> VersionedTable:
         """The named output as a table."""
-        return VersionedTable(self.spark, self.path(name))
+        return VersionedTable(self.spark, self.path(name), partition=partition)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as the new version of a table, and return them as stored."""

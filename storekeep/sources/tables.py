@@ -67,6 +67,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_catalog(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Read the catalog's tables and its columns."""
+    return read_tables(spark, data_dir, "catalog_tables", "catalog_columns")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder into which Parquet files of the named table arrive."""
     reader = spark.readStream.schema(SCHEMAS[name])

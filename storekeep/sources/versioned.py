@@ -52,14 +52,17 @@ class VersionedFolder:
         self._commit(Version(base.number + 1, {_WHOLE: [name]}))
         return f"{self.root}/{name}"
 
-    def current_folders(self) -> list[str]:
-        """The paths of the folders in force."""
-        return self._paths(self.version())
+    def current_folder(self) -> str:
+        """The path that :meth:`publish_files` last returned."""
+        paths = self._paths(self.version())
+        if not paths:
+            raise FileNotFoundError(f"nothing has been published at {self.root}")
+        return paths[0]
 
     def superseded_folders(self) -> list[str]:
         """The paths of the folders that only earlier versions use, for housekeeping to expire."""
         earlier = {path for number in range(1, self._last_number()) for path in self._paths(self.version(number))}
-        return sorted(earlier.difference(self.current_folders()))
+        return sorted(earlier.difference(self._paths(self.version())))
 
     def _paths(self, version: Version, partitions: Collection[str] | None = None) -> list[str]:
         wanted = version.folders if partitions is None else partitions
@@ -128,8 +131,8 @@ class VersionedTable(VersionedFolder):
         The partition must follow from the key. ``rows`` is read twice.
         """
         touched = self.partitions_of(rows)
-        if touched:
-            self.replace(touched, latest_by(self.read(touched).unionByName(rows), key, order), batch_id)
+        known = self.read(touched).unionByName(rows) if self.version().number else rows
+        self.replace(touched, latest_by(known, key, order), batch_id)
         return touched
 
     def _write(self, rows: DataFrame, is_replaced: Callable[[str], bool], batch_id: int | None) -> None:
