@@ -16,7 +16,8 @@ _TAG_END = rf"{_ATTRIBUTE_PIECE}*+>"
 
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|script{_NAME_END}.*?(?:</script\s*>|\z))"
 _ROW = rf"(?is)<tr{_NAME_END}{_TAG_END}(?:(.*?)</tr\s*>|.*)"
-_CELL = rf"(?is)<td{_NAME_END}{_TAG_END}((?:[^<]++|<(?!/?td[\s/>]))*+)"
+# A cell may lack its closing tag. One that a new row cuts off is debris and does not count.
+_CELL = rf"(?is)<td{_NAME_END}{_TAG_END}((?:[^<]++|<(?!(?:/?td|tr)[\s/>]))*+)(?!<tr)"
 _TAG = rf"<[/!?]?[A-Za-z]{_TAG_END}"
 
 
