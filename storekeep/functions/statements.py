@@ -13,6 +13,7 @@ _ALIAS = rf"(?:\s+(?:as\s+)?{_NAME})?"
 _NOISE = "(?is)" + "|".join(
     (
         r'((?:"[^"]*")++)',
+        r"(?<![\w\p{L}$])[0-9]+",
         r"--[^\n]*",
         r"/\*.*?(?:\*/|\z)",
         r"'[^']*(?:'|\z)",
@@ -42,8 +43,13 @@ def statement_shape(statement: Column) -> Column:
     return F.trim(F.regexp_replace(masked, r"\s+", " "))
 
 
-def statement_tables(statement: Column, default_schema: str) -> Column:
-    """The distinct ``access``, ``written_schema`` and ``written_table`` of the tables that a statement names."""
+def statement_skeleton(statement: Column) -> Column:
+    """A statement without its values and comments, and without whatever else could be mistaken for a table."""
+    return F.regexp_replace(statement, _NOISE, "$1 ")
+
+
+def skeleton_tables(skeleton: Column, default_schema: str) -> Column:
+    """The distinct ``access``, ``written_schema`` and ``written_table`` of the tables that a skeleton names."""
 
     def mentioned_tables(mention: Column) -> Column:
         access = F.coalesce(*(F.when(mention.rlike(rf"(?i)\A(?:{words})\s"), kind) for kind, words in _LEAD_INS.items()))
@@ -58,7 +64,7 @@ def statement_tables(statement: Column, default_schema: str) -> Column:
             ),
         )
 
-    exports_as_reads = F.regexp_replace(F.regexp_replace(statement, _NOISE, "$1 "), r"(?i)\bcopy(?=[^;]*\bto\b)", "from")
+    exports_as_reads = F.regexp_replace(skeleton, r"(?i)\bcopy(?=[^;]*\bto\b)", "from")
     mentions = F.regexp_extract_all(exports_as_reads, F.lit(_MENTION), 0)
     return F.array_distinct(F.flatten(F.transform(mentions, mentioned_tables)))
 

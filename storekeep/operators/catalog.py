@@ -39,6 +39,11 @@ def user_columns(columns: DataFrame) -> DataFrame:
     return columns.where(F.col("ordinal") >= 0)
 
 
+def having_columns(tables: DataFrame, columns: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The tables that have one of these columns or, with ``how="left_anti"``, those that have none."""
+    return tables.join(columns.select("table_id").distinct(), "table_id", how)
+
+
 def is_described_column() -> Column:
     """The serving database documents only user columns that carry a comment, even an empty one."""
     return (F.col("ordinal") > 0) & F.col("column_comment").isNotNull()
@@ -46,7 +51,7 @@ def is_described_column() -> Column:
 
 def described_tables(tables: DataFrame, columns: DataFrame, how: str = "left_semi") -> DataFrame:
     """The serving tables that have a described column or, with ``how="left_anti"``, those that have none."""
-    return SERVING.tables(tables).join(columns.where(is_described_column()).select("table_id").distinct(), "table_id", how)
+    return having_columns(SERVING.tables(tables), columns.where(is_described_column()), how)
 
 
 def _dictionary_columns(rows: DataFrame, index: Column, name: Column, type_name: Column) -> DataFrame:
@@ -82,11 +87,15 @@ def serving_columns(tables: DataFrame, columns: DataFrame, include_uncommented:
     )
 
 
-def in_layer_order(column_rows: DataFrame) -> DataFrame:
-    """Add each row's ``layer`` and ``layer_rank``, and its site-wide ``line_no`` by layer, table and column."""
+def with_layer(rows: DataFrame) -> DataFrame:
+    """Add the ``layer`` and ``layer_rank`` of each row's table."""
     name = F.col("table_name")
-    layered = column_rows.withColumns({"layer": table_layer(name), "layer_rank": layer_rank(name)})
-    return numbered(layered, ["site_id"], ["layer_rank", "table_name", "integer_idx"], "line_no")
+    return rows.withColumns({"layer": table_layer(name), "layer_rank": layer_rank(name)})
+
+
+def in_layer_order(column_rows: DataFrame) -> DataFrame:
+    """Add each row's layer, and its site-wide ``line_no`` by layer, table and column."""
+    return numbered(with_layer(column_rows), ["site_id"], ["layer_rank", "table_name", "integer_idx"], "line_no")
 
 
 def with_column_list(tables: DataFrame, columns: DataFrame, *fields: Column | str) -> DataFrame:

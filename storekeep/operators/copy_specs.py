@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storekeep.functions.layers import AUDIT_COLUMNS, DEFAULT_RAW_TYPE, PARTITION_COLUMN, RAW_TABLE_NAME, raw_type
 from storekeep.functions.quoting import backticked, double_quoted, mysql_literal, warehouse_literal
 from storekeep.functions.text import or_null, render
-from storekeep.operators.catalog import SOURCE, TABLE, WAREHOUSE, with_column_list
+from storekeep.operators.catalog import SOURCE, TABLE, WAREHOUSE, having_columns, with_column_list
 from storekeep.operators.conversion import ErrorLimits
 from storekeep.operators.name_lists import without_listed
 from storekeep.operators.ordering import numbered
@@ -125,8 +125,7 @@ def schema_drift(tables: DataFrame, columns: DataFrame, name_lists: DataFrame) -
         "site_id", F.col("table_name").alias("raw_table"), F.col("table_id").alias("target_id")
     )
     sources = materialize(
-        ingested_tables(tables, name_lists)
-        .join(columns.select("table_id").distinct(), "table_id", "left_semi")
+        having_columns(ingested_tables(tables, name_lists), columns)
         .withColumn("raw_table", render(RAW_TABLE_NAME, table=F.lower("table_name")))
         .join(targets, ["site_id", "raw_table"], "left")
         .select(*TABLE, F.col("table_id").alias("source_id"), "target_id")

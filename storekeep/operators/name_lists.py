@@ -4,6 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storekeep.functions.text import strip
+from storekeep.operators.catalog import SERVING, SOURCE, WAREHOUSE
+
+# The lists whose entries are table names, each with the schema that those tables lie in.
+TABLE_LISTS = {
+    "ingest_deny": SOURCE,
+    "mysql_allow": SOURCE,
+    "hive_deny": WAREHOUSE,
+    "gp_allow": SERVING,
+    "manual_deny": SERVING,
+    "count_watch": SERVING,
+}
 
 
 def listed_tables(name_lists: DataFrame, list_name: str) -> DataFrame:
@@ -26,3 +37,27 @@ def listed_requests(name_lists: DataFrame, list_name: str) -> DataFrame:
     """The ``site_id``, ``project_name`` and ``job_id`` of each entry of a request list, trimmed."""
     entries = name_lists.where((F.col("list_name") == list_name) & F.col("entry").isNotNull())
     return entries.select("site_id", strip("entry").alias("project_name"), strip("job_id").alias("job_id"))
+
+
+def ineffective_entries(name_lists: DataFrame, tables: DataFrame) -> DataFrame:
+    """The distinct entries of :data:`TABLE_LISTS` that name no table exactly.
+
+    ``meant_table`` is the first table that an entry names apart from padding and case. ``problem`` is 'padding'
+    if trimming the entry gives that table, 'case' if it takes more, and 'unknown' if there is no such table.
+    """
+    scope, entry, meant = ["site_id", "platform"], F.col("entry"), F.col("meant_table")
+    platform = F.coalesce(*(F.when(F.col("list_name") == name, main.platform) for name, main in TABLE_LISTS.items()))
+    live = tables.where(SOURCE.matches() | WAREHOUSE.matches() | SERVING.matches())
+    spellings = live.groupBy(*scope, F.lower(strip("table_name")).alias("loose")).agg(
+        F.min("table_name").alias("meant_table")
+    )
+    problem = F.when(meant.isNull(), "unknown").when(strip(entry) == meant, "padding").otherwise("case")
+    return (
+        name_lists.select("site_id", "list_name", "entry", platform.alias("platform"))
+        .dropna()
+        .distinct()
+        .join(live.select(*scope, F.col("table_name").alias("entry")), [*scope, "entry"], "left_anti")
+        .withColumn("loose", F.lower(strip(entry)))
+        .join(spellings, [*scope, "loose"], "left")
+        .select("site_id", "list_name", "entry", problem.alias("problem"), "meant_table")
+    )

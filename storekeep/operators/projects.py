@@ -37,42 +37,46 @@ _FACTS = {
     "flows": ("flow_id", first_flow),
     "schedule": ("cron_expression", cron_expression),
     "project_page": ("project_desc", description),
-    "graph": ("job_ids", lambda body: graph_nodes(body)["id"]),
+    "graph": ("job_ids", lambda body: F.array_compact(graph_nodes(body)["id"])),
 }
 
 
-def project_facts(replies: DataFrame, *kinds: str) -> DataFrame:
-    """One row per project with what its newest usable reply of each kind says.
+def project_mentions(replies: DataFrame, *kinds: str) -> DataFrame:
+    """One typed row for each project that a usable reply of these kinds is about.
 
-    ``flows`` gives ``flow_id``, ``schedule`` gives ``cron_expression``, ``project_page`` gives
-    ``project_desc`` and ``graph`` gives ``job_ids``. ``listed`` tells whether a ``projects`` reply names the
-    project, and its last mention gives ``project_id``. All kinds share one scan and one shuffle, which
-    carries the extracted values and no bodies.
+    A ``projects`` reply has a row, with ``pos`` and ``project_id``, for each project it lists. ``flows`` gives
+    ``flow_id``, ``schedule`` gives ``cron_expression``, ``project_page`` gives ``project_desc`` and ``graph``
+    gives ``job_ids``.
     """
     kind, body = F.col("kind"), F.col("body")
     facts = {name: F.when(kind == source, read(body)) for source, (name, read) in _FACTS.items() if source in kinds}
     asked_for = F.struct(F.lit(None).cast("bigint").alias("projectId"), F.col("project_name").alias("projectName"))
-    subjects = F.when(
-        kind == "projects", json_list(body, "projects", "struct<projectId: bigint, projectName: string>")
-    ).otherwise(F.array(asked_for))
-
-    def newest(value: str, source: str) -> Column:
-        return F.max_by(value, F.when(kind == source, F.struct(*REPLY_ORDER, "pos")))
-
+    listed = json_list(body, "projects", "struct<projectId: bigint, projectName: string>")
+    subjects = F.posexplode(F.when(kind == "projects", listed).otherwise(F.array(asked_for))).alias("pos", "subject")
+    reply = ["site_id", "kind", *REPLY_ORDER]
+    project = [F.col("subject.projectName").alias("project_name"), F.col("subject.projectId").alias("project_id")]
     return (
         usable_replies(replies, *kinds)
         .withColumns(facts)
-        .select("site_id", "kind", *REPLY_ORDER, *facts, F.posexplode(subjects).alias("pos", "subject"))
-        .where(F.col("subject.projectName").isNotNull())
-        .groupBy("site_id", F.col("subject.projectName").alias("project_name"))
-        .agg(
-            F.bool_or(kind == "projects").alias("listed"),
-            newest("subject.projectId", "projects").alias("project_id"),
-            *(newest(name, source).alias(name) for source, (name, _) in _FACTS.items() if source in kinds),
-        )
+        .select(*reply, *facts, subjects)
+        .select(*reply, "pos", *project, *facts)
+        .where(F.col("project_name").isNotNull())
     )
 
 
+def project_facts(replies: DataFrame, *kinds: str) -> DataFrame:
+    """One row per project with its newest :func:`project_mentions` of each kind, and whether it is ``listed``.
+
+    All kinds share one scan and one shuffle, which carries the extracted values and no bodies.
+    """
+    kind = F.col("kind")
+    sources = {"project_id": "projects"} | {name: source for source, (name, _) in _FACTS.items() if source in kinds}
+    order = F.struct(*REPLY_ORDER, "pos")
+    newest = (F.max_by(name, F.when(kind == source, order)).alias(name) for name, source in sources.items())
+    mentions = project_mentions(replies, *kinds)
+    return mentions.groupBy(*PROJECT).agg(F.bool_or(kind == "projects").alias("listed"), *newest)
+
+
 def listed_projects(replies: DataFrame, *kinds: str) -> DataFrame:
     """The :func:`project_facts` of the projects that the scheduler lists."""
     return project_facts(replies, "projects", *kinds).where("listed").drop("listed")

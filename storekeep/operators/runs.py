@@ -43,6 +43,14 @@ def labelled_runs(runs: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
+def status_counts(runs: DataFrame) -> DataFrame:
+    """How many runs each site has in each status, with the status's label and outcome."""
+    status = F.col("status")
+    return runs.groupBy("site_id", "status").agg(
+        status_label(status).alias("status_label"), outcome(status).alias("outcome"), F.count("*").alias("runs")
+    )
+
+
 def latest_runs(dated_runs: DataFrame) -> DataFrame:
     """Each flow's last run of each ``run_day``, and how many runs it had that day."""
     narrow = dated_runs.select(*FLOW_DAY, "exec_id", "project_name", "status", "start_time")
@@ -80,7 +88,7 @@ def health_alerts(health: DataFrame) -> DataFrame:
     message = F.concat_ws("\n", header, schedule, counts, F.lit("Flows that need attention:"), "failed_flows")
     return (
         health.where("alert")
-        .select("site_id", *OUTCOMES, "failed_flows", "expected_flows", message.alias("message"))
+        .select("site_id", "run_day", *OUTCOMES, "failed_flows", "expected_flows", message.alias("message"))
         .withColumn("payload", chat_payload("message"))
     )
 
@@ -107,16 +115,12 @@ def newest_runs(runs: DataFrame, flows: DataFrame, n: int) -> DataFrame:
     return top_n(restrict(runs, flows.select(*FLOW)), FLOW, newest_first, n, "run_rank")
 
 
-def run_listing(ranked_runs: DataFrame, zone: str = "UTC") -> DataFrame:
-    """The result of :func:`newest_runs` with readable times."""
-    return ranked_runs.select(
-        *PROJECT,
-        "run_rank",
-        "flow_id",
-        "exec_id",
-        "status",
-        "submit_user",
-        readable(F.col("submit_time"), zone).alias("submit_time"),
-        readable(F.col("start_time"), zone).alias("start_time"),
-        readable_end(F.col("end_time"), zone).alias("end_time"),
+def with_readable_times(runs: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Replace the three epoch times of runs by what a clock in ``zone`` showed."""
+    return runs.withColumns(
+        {
+            "submit_time": readable(F.col("submit_time"), zone),
+            "start_time": readable(F.col("start_time"), zone),
+            "end_time": readable_end(F.col("end_time"), zone),
+        }
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storekeep.functions.statements import ACCESS_KINDS, statement_shape, statement_tables
+from storekeep.functions.statements import ACCESS_KINDS, skeleton_tables, statement_shape, statement_skeleton
 from storekeep.operators.catalog import SERVING
 from storekeep.operators.ordering import latest_by, top_n
 from storekeep.operators.skew import salted_join
@@ -36,19 +36,19 @@ def table_usage(sessions: DataFrame, tables: DataFrame) -> DataFrame:
     """Per serving table and user: in how many samples the user read, changed or maintained the table.
 
     A table that no statement names has one row with ``usage`` 'unused'. A name that matches several tables
-    apart from case goes to the one spelled like it, and a name that matches none is ignored.
+    apart from case goes to the one spelled like it, and a name that matches none is ignored. Statements that
+    differ only in their values are searched for names once.
     """
     name, written = ["site_id", "schema_key", "table_key"], ["written_schema", "written_table"]
     samples = {f"{kind}_samples": kind for kind in ACCESS_KINDS}
+    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     mentions = materialize(
         active_samples(sessions)
-        .select("site_id", "usename", "sampled_at", F.inline(statement_tables(F.col("current_query"), SERVING.schema)))
+        .groupBy("site_id", "usename", statement_skeleton(F.col("current_query")).alias("skeleton"))
+        .agg(F.count("*").alias("samples"), F.min("sampled_at").alias("first_seen"), F.max("sampled_at").alias("last_seen"))
+        .select("*", F.inline(skeleton_tables(F.col("skeleton"), SERVING.schema)))
         .groupBy("site_id", "usename", *written)
-        .agg(
-            *(F.count_if(F.col("access") == kind).alias(column) for column, kind in samples.items()),
-            F.min("sampled_at").alias("first_seen"),
-            F.max("sampled_at").alias("last_seen"),
-        )
+        .agg(*(F.sum(F.when(F.col("access") == k, F.col("samples"))).alias(c) for c, k in samples.items()), *seen)
         .withColumns({"schema_key": F.lower("written_schema"), "table_key": F.lower("written_table")})
     )
     serving = tables.where(F.col("platform") == SERVING.platform).select("site_id", "table_id", "schema_name", "table_name")
@@ -62,11 +62,7 @@ def table_usage(sessions: DataFrame, tables: DataFrame) -> DataFrame:
     used = (
         latest_by(matches, ["site_id", "usename", *written], ["fit", "table_id"])
         .groupBy("table_id", "usename")
-        .agg(
-            *(F.sum(column).alias(column) for column in samples),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+        .agg(*(F.sum(column).alias(column) for column in samples), *seen)
     )
     kinds = F.concat_ws("+", *(F.when(F.col(column) > 0, kind) for column, kind in samples.items()))
     usage = F.when(F.col("last_seen").isNull(), "unused").otherwise(kinds)

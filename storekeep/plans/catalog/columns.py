@@ -8,6 +8,17 @@ from storekeep.operators.name_lists import listed_tables, only_listed
 from storekeep.sources.tables import read_catalog, read_table
 
 
+def tables_with_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the source tables that have a column, and so can be copied."""
+    tables, columns = read_catalog(spark, data_dir)
+    return catalog.having_columns(catalog.SOURCE.tables(tables), columns)
+
+
+def table_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell every table's layer from its name. Rank 8 marks the names that fit no layer and count as ``tmp``."""
+    return catalog.with_layer(read_table(spark, data_dir, "catalog_tables").drop("table_comment", "params"))
+
+
 def mysql_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the columns of each site's allowed source tables, in the form that the dictionary takes."""
     tables, columns = read_catalog(spark, data_dir)

@@ -1,9 +1,5 @@
-WITH ranked AS (
-    SELECT *, CASE WHEN starts_with(table_name, layer)
-                   THEN list_position(['ods', 'dwd', 'dim', 'dws', 'dm', 'app', 'tmp'], layer) ELSE 8 END AS layer_rank
-    FROM {{listed_tables}} WHERE platform = 'hive' AND schema_name = 'dw'
-)
-SELECT site_id, row_number() OVER (PARTITION BY site_id ORDER BY layer_rank, table_name, ordinal) AS line_no,
-       layer, layer_rank, table_name, coalesce(table_comment, '') AS tbl_comment,
+SELECT t.site_id, row_number() OVER (PARTITION BY t.site_id ORDER BY layer_rank, t.table_name, ordinal) AS line_no,
+       layer, layer_rank, t.table_name, coalesce(table_comment, '') AS tbl_comment,
        column_name, column_type AS column_type_name, column_comment, ordinal AS integer_idx
-FROM ranked LEFT JOIN catalog_columns USING (table_id)
+FROM catalog_tables t JOIN {{table_layer}} AS layers USING (table_id) LEFT JOIN catalog_columns USING (table_id)
+WHERE t.platform = 'hive' AND t.schema_name = 'dw'

@@ -12,7 +12,7 @@ from storekeep.operators.counts import TABLE_DAY
 from storekeep.operators.dictionary import table_loaders
 from storekeep.plans.defaults import RUN_DAY, WATCHED_TABLES
 from storekeep.sources.outputs import JobOutput
-from storekeep.sources.tables import read_table, read_tables
+from storekeep.sources.tables import SCHEMAS, read_table, read_tables
 from storekeep.sources.workspace import materialize
 
 
@@ -20,6 +20,17 @@ def _ratio_rows(compared: DataFrame) -> DataFrame:
     return compared.select(*TABLE_DAY, "table_cnt", "previous_cnt", F.col("ratio").cast("double"))
 
 
+def _named_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    if not names:
+        raise ValueError("name at least one table to count")
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
+def table_row_counts(spark: SparkSession, data_dir: str, *, tables: Sequence[str] = tuple(SCHEMAS)) -> DataFrame:
+    """Count the rows of each named table, across all sites. A repeated name is counted once."""
+    return counts.table_row_counts(_named_tables(spark, data_dir, tables))
+
+
 def row_count_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -33,10 +44,7 @@ def row_count_monitor(
     The counts are appended to the output's ``count_history``, which starts as a copy of the data folder's, and
     one report per site is queued in the outbox. A rerun appends again, and its later counts then stand.
     """
-    if not tables:
-        raise ValueError("name at least one table to count")
-    output = JobOutput(spark, out_dir)
-    watched = {name: read_table(spark, data_dir, name) for name in tables}
+    watched, output = _named_tables(spark, data_dir, tables), JobOutput(spark, out_dir)
     stored = output.table("count_history")
     if not stored.version().number:
         stored.append(read_table(spark, data_dir, "count_history").withColumn("ratio", F.lit(None).cast("double")))
@@ -48,6 +56,11 @@ def row_count_monitor(
     return _ratio_rows(compared)
 
 
+def latest_count_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve the reruns in the count history to the one count that stands for each table and day."""
+    return counts.daily_counts(read_table(spark, data_dir, "count_history"))
+
+
 def day_over_day_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute each table's daily count, and its ratio to the previous calendar day's, for the whole history."""
     return _ratio_rows(counts.with_day_ratio(counts.daily_counts(read_table(spark, data_dir, "count_history"))))

@@ -16,4 +16,5 @@ def statement_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Polls catch only some statements, so 'unused' means not seen in use.
     """
-    return statements.table_usage(*read_tables(spark, data_dir, "session_samples", "catalog_tables"))
+    sessions, tables = read_tables(spark, data_dir, "session_samples", "catalog_tables")
+    return statements.table_usage(sessions, tables)

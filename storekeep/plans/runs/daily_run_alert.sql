@@ -3,7 +3,7 @@ WITH latest AS (
     WHERE start_time >= epoch_ms(TIMESTAMP '2024-03-31')
     QUALIFY row_number() OVER (PARTITION BY site_id, flow_id ORDER BY start_time DESC, exec_id DESC) = 1
 ), health AS (
-    SELECT site_id,
+    SELECT site_id, DATE '2024-03-31' AS run_day,
            count(*) FILTER (status = 50) AS succeeded,
            count(*) FILTER (status = 30) AS running,
            count(*) - succeeded - running AS not_succeeded,
@@ -12,13 +12,9 @@ WITH latest AS (
 ), expected AS (
     SELECT site_id, count(*) AS expected_flows FROM {{next_day_flows}} WHERE run_day = DATE '2024-03-31' GROUP BY 1
 )
-SELECT health.*, expected_flows,
-       concat_ws(chr(10),
-           '[site ' || site_id || '] 2024-03-31',
-           coalesce('Expected flows: ' || expected_flows, 'No schedule was captured for this day'),
-           concat('Succeeded: ', succeeded, ', running: ' || nullif(running, 0), ', not succeeded: ', not_succeeded),
-           'Flows that need attention:',
-           failed_flows) AS message,
-       to_json({msgtype: 'text', text: {content: message}, "at": {atMobiles: [], isAtAll: false}})::VARCHAR AS payload
-FROM health LEFT JOIN expected USING (site_id)
-WHERE not_succeeded > 0
+SELECT * EXCLUDE (run_day), {{chat_payload}} AS payload
+FROM (
+    SELECT *, {{health_message}} AS message
+    FROM health LEFT JOIN expected USING (site_id)
+    WHERE not_succeeded > 0
+)

@@ -1,11 +1,3 @@
-SELECT exec_id, site_id, flow_id,
-       CASE status WHEN 50 THEN 'succeeded' WHEN 30 THEN 'running' ELSE 'not_succeeded' END AS outcome,
-       CASE status WHEN 10 THEN 'Ready' WHEN 20 THEN 'Preparing' WHEN 30 THEN 'Running' WHEN 40 THEN 'Paused'
-                   WHEN 50 THEN 'Succeed' WHEN 55 THEN 'Killing' WHEN 60 THEN 'Killed' WHEN 70 THEN 'Failed'
-                   WHEN 80 THEN 'Failed Finishing' WHEN 90 THEN 'Skipped' WHEN 100 THEN 'Disabled'
-                   WHEN 110 THEN 'Queued' WHEN 120 THEN 'Failed, treated as success' WHEN 125 THEN 'Cancelled'
-       END AS status_label,
-       strftime(epoch_ms(start_time), '%Y-%m-%d %H:%M:%S') AS started,
-       CASE end_time WHEN -1 THEN '-1' ELSE strftime(epoch_ms(end_time), '%Y-%m-%d %H:%M:%S') END AS ended
-FROM execution_flows
-WHERE start_time >= epoch_ms(TIMESTAMP '2024-03-31')
+SELECT exec_id, r.site_id, r.flow_id, outcome, status_label, shown.start_time AS started, shown.end_time AS ended
+FROM {{labelled_runs}} AS r JOIN {{format_run_times}} AS shown USING (exec_id)
+WHERE r.start_time >= epoch_ms(TIMESTAMP '2024-03-31')

@@ -21,6 +21,18 @@ _IDS_PER_RANGE = 1 << 22
 _HISTORY_PARTITIONS = 256
 
 
+def parse_project_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten every JSON reply about projects into typed rows: ids, first flows, cron expressions and jobs."""
+    replies = read_table(spark, data_dir, "scheduler_replies")
+    return projects.project_mentions(replies, "projects", "flows", "schedule", "graph")
+
+
+def extract_project_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the description from every saved project page."""
+    pages = projects.project_mentions(read_table(spark, data_dir, "scheduler_replies"), "project_page")
+    return pages.select("reply_id", *PROJECT, "captured_at", "project_desc")
+
+
 def project_dimension_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -43,6 +55,12 @@ def project_dimension_refresh(
     return stored.select(*dimension.columns)
 
 
+def scheduled_projects(spark: SparkSession, data_dir: str, *, day: date = BUSINESS_DAY) -> DataFrame:
+    """List the projects that had a cron expression on ``day``, as the dimension shows them."""
+    replies = captured_on(read_table(spark, data_dir, "scheduler_replies"), day)
+    return projects.project_dimension(replies).where(F.col("cron_expression") != "")
+
+
 def scheduler_migration_plan(
     spark: SparkSession, data_dir: str, *, day: date = BUSINESS_DAY, out_dir: str | None = None
 ) -> DataFrame:

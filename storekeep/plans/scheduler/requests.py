@@ -51,7 +51,8 @@ def recent_runs(
     asked = _requests(spark, data_dir, "run_request", site_id, project).select(*PROJECT).distinct()
     flows = materialize(asked.join(projects.project_facts(replies, "flows"), list(PROJECT), "left").select(*FLOW))
     JobOutput(spark, out_dir).publish("requests_without_flow", flows.where(F.col("flow_id").isNull()).select(*PROJECT))
-    return runs.run_listing(runs.newest_runs(history, flows, count), zone)
+    shown = ["run_rank", "flow_id", "exec_id", "status", "submit_user", "submit_time", "start_time", "end_time"]
+    return runs.with_readable_times(runs.newest_runs(history, flows, count), zone).select(*PROJECT, *shown)
 
 
 def last_run_job_log(

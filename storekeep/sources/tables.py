@@ -72,6 +72,15 @@ def read_catalog(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "catalog_tables", "catalog_columns")
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a table out to all cores if its files make fewer tasks than that, ahead of costly work on each row.
+
+    A large table already has enough tasks and is not shuffled. Later filters still reach the scan.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder into which Parquet files of the named table arrive."""
     reader = spark.readStream.schema(SCHEMAS[name])
