@@ -54,7 +54,7 @@ def skeleton_tables(skeleton: Column, default_schema: str) -> Column:
     def mentioned_tables(mention: Column) -> Column:
         access = F.coalesce(*(F.when(mention.rlike(rf"(?i)\A(?:{words})\s"), kind) for kind, words in _LEAD_INS.items()))
         names = F.regexp_extract_all(mention, F.lit(rf"(?i)(?:\A{_LEAD_IN}|,\s*)({_TABLE})"))
-        parts = F.transform(names, lambda name: F.transform(F.regexp_extract_all(name, F.lit(_NAME), 0), _unquote))
+        parts = F.transform(names, lambda name: F.transform(F.regexp_extract_all(name, F.lit(_NAME), 0), _as_meant))
         return F.transform(
             parts,
             lambda part: F.struct(
@@ -69,5 +69,6 @@ def skeleton_tables(skeleton: Column, default_schema: str) -> Column:
     return F.array_distinct(F.flatten(F.transform(mentions, mentioned_tables)))
 
 
-def _unquote(name: Column) -> Column:
-    return F.regexp_replace(name, r'\A"|"\z|"(")', "$1")
+def _as_meant(name: Column) -> Column:
+    """The database takes a quoted name as it stands, and any other in lower case."""
+    return F.when(name.startswith('"'), F.regexp_replace(name, r'\A"|"\z|"(")', "$1")).otherwise(F.lower(name))

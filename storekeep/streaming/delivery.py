@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storekeep.functions.times import MINUTE_MS, wall_clock
+from storekeep.functions.times import wall_clock
 from storekeep.sources.outbox import OUTBOX_SCHEMA
 from storekeep.sources.versioned import VersionedTable
 from storekeep.sources.webhook import Sender
@@ -21,6 +21,9 @@ _TRIES = "array<struct<tried_ms: bigint, error: string>>"
 # The ledger is partitioned by the commit that closed an alert, so a pass reads only the pending ones.
 _PENDING = 0
 
+# Waiting a little past the first due retry lets alerts that failed together be retried in one pass.
+_GATHER_SECONDS = 5
+
 
 class Clock(Protocol):
     """The part of the ``time`` module that delivery uses."""
@@ -70,7 +73,7 @@ class AlertDeliveryStream(TableStream):
         """Work off the outbox and see every alert through to 'delivered' or 'failed'."""
         self.start(alerts).awaitTermination()
         while (due_ms := self._pending().agg(F.min(self._due_ms())).first()[0]) is not None:
-            self._clock.sleep(max(0.0, (due_ms + 1) / 1000 - self._clock.time()))
+            self._clock.sleep(max(0.0, due_ms / 1000 + _GATHER_SECONDS - self._clock.time()))
             self.retry_due()
         return self.read()
 
@@ -100,8 +103,7 @@ class AlertDeliveryStream(TableStream):
         return self._ledger.read([str(_PENDING)]).drop("state", "closed_in")
 
     def _due_ms(self) -> Column:
-        """Retries fall due on whole minutes, so that alerts which failed together are retried in one pass."""
-        return F.ceil((F.array_max("tries.tried_ms") + self._retry_ms) / MINUTE_MS) * MINUTE_MS
+        return F.array_max("tries.tried_ms") + self._retry_ms
 
     def _try_due(self, alerts: DataFrame, batch_id: int | None) -> None:
         is_due = (F.size("tries") == 0) | (self._due_ms() <= int(self._clock.time() * 1000))
