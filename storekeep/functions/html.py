@@ -26,7 +26,7 @@ def _visible(page: Column) -> Column:
     return F.regexp_replace(page, _HIDDEN, "")
 
 
-def _decode_entities(text: Column) -> Column:
+def decode_entities(text: Column) -> Column:
     """Decode named and numeric entities in one pass, with the decoder that ships in Spark's class path."""
     decoded = F.try_reflect(
         F.lit("org.apache.commons.text.StringEscapeUtils"),
@@ -39,7 +39,7 @@ def _decode_entities(text: Column) -> Column:
 def plain_text(markup: Column) -> Column:
     """Markup as a reader sees it: no tags, entities decoded, white space collapsed. Null gives ''."""
     text = F.regexp_replace(or_empty(markup), _TAG, "")
-    return collapse_space(F.when(markup.contains("&"), _decode_entities(text)).otherwise(text))
+    return collapse_space(F.when(markup.contains("&"), decode_entities(text)).otherwise(text))
 
 
 def table_rows(page: Column) -> Column:

@@ -26,7 +26,7 @@ _WEIGHT_DECIMALS = 5
 
 @dataclass(frozen=True)
 class FlowModel:
-    """``levels`` has a ``level`` per flow and grows with the flows, so it stays a table.
+    """``levels`` has a ``level`` per ``flow_key`` and grows with the flows, so it stays a table.
 
     A flow that it lacks gets ``default_level``. ``baseline`` is the constant prediction to compare with.
     """
@@ -52,16 +52,21 @@ class FlowModel:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The model last saved in a folder."""
         version = VersionedFolder(spark, folder).current_folder()
-        schema = "site_id bigint, project_name string, flow_id string, level double"
+        schema = "flow_key bigint, level double"
         constants = json.loads(SharedPath(spark, version).read_text("constants.json"))
         return cls(spark.read.schema(schema).parquet(f"{version}/levels"), **constants)
 
     def with_score(self, runs: DataFrame) -> DataFrame:
         """Add ``score``: the weighted sum of the flow's level and the run's columns that the weights name."""
-        levelled = salted_join(runs, self.levels, FLOW, "left").fillna(self.default_level, ["level"])
+        levelled = salted_join(runs, self.levels, ["flow_key"], "left").fillna(self.default_level, ["level"])
         return levelled.withColumn("score", weighted_sum(self.weights))
 
 
+def flow_key() -> Column:
+    """A flow as eight bytes, which keeps its names out of every shuffle. Flows that collided would share a level."""
+    return F.xxhash64(*FLOW).alias("flow_key")
+
+
 def weighted_sum(weights: Mapping[str, float]) -> Column:
     """The intercept plus each named column times its weight."""
     terms = (F.col(name) * weight for name, weight in weights.items() if name != INTERCEPT)

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from storekeep.functions.numbers import quotient
 from storekeep.functions.statuses import SUCCEEDED
 from storekeep.functions.times import DAY_MS, MINUTE_MS
-from storekeep.models.flow_model import INTERCEPT, FlowModel, calendar_features, fit_weights, weighted_sum
-from storekeep.operators.runs import FLOW
+from storekeep.models.flow_model import INTERCEPT, FlowModel, calendar_features, fit_weights, flow_key, weighted_sum
 from storekeep.sources.workspace import materialize
 
 # Logarithms are summed as decimals, whose sum does not depend on the order of the rows.
@@ -28,7 +27,7 @@ def timed_runs(runs: DataFrame) -> DataFrame:
     """The succeeded runs whose times make sense, each with its duration ``actual_ms``."""
     start, end = F.col("start_time"), F.col("end_time")
     sound = (F.col("status") == SUCCEEDED) & (F.col("submit_time") >= 0) & (start >= 0) & (end > start)
-    return runs.where(sound).select(*FLOW, "exec_id", "submit_time", (end - start).alias("actual_ms"))
+    return runs.where(sound).select(flow_key(), "exec_id", "submit_time", (end - start).alias("actual_ms"))
 
 
 def _features() -> dict[str, Column]:
@@ -41,9 +40,9 @@ class DurationModel(FlowModel):
     @classmethod
     def train(cls, training: DataFrame) -> Self:
         """Learn from :func:`timed_runs`. A flow is first reduced to at most eight rows a day."""
-        features, flow = _features(), Window.partitionBy(*FLOW)
+        features, flow = _features(), Window.partitionBy("flow_key")
         cells = materialize(
-            training.groupBy(*FLOW, *(value.alias(name) for name, value in features.items())).agg(
+            training.groupBy("flow_key", *(value.alias(name) for name, value in features.items())).agg(
                 F.count("*").alias("runs"), F.avg(F.log("actual_ms").cast(_EXACT)).cast(_EXACT).alias("label")
             )
         )
@@ -58,13 +57,13 @@ class DurationModel(FlowModel):
             effects = fit_weights(cells.withColumns(deviations), list(features), "gaussian") | {INTERCEPT: 0.0}
         residual = (F.col("label") - weighted_sum(effects)).cast(_EXACT)
         levels = materialize(
-            cells.groupBy(*FLOW).agg((F.sum(residual * F.col("runs")).cast("double") / F.sum("runs")).alias("level"))
+            cells.groupBy("flow_key").agg((F.sum(residual * F.col("runs")).cast("double") / F.sum("runs")).alias("level"))
         )
         typical = F.coalesce(F.avg(F.col("level").cast(_EXACT)).cast("double"), F.log(F.lit(_UNTRAINED_MS)))
         return cls(levels, effects | {"level": 1.0}, levels.agg(typical).first()[0], median or _UNTRAINED_MS)
 
     def predict(self, submitted: DataFrame) -> DataFrame:
-        """Add ``predicted_ms`` to runs, of which only the flow and ``submit_time`` are used."""
+        """Add ``predicted_ms`` to runs, of which only ``flow_key`` and ``submit_time`` are used."""
         predicted = F.greatest(F.lit(1.0), F.least(F.exp("score"), F.lit(float(_LONGEST_MS))))
         scored = self.with_score(submitted.withColumns(_features()))
         return scored.select(*submitted.columns, predicted.alias("predicted_ms"))

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from storekeep.functions.numbers import quotient
 from storekeep.functions.statuses import FAILED, KILLED, SUCCEEDED
 from storekeep.functions.times import HOUR_MS
-from storekeep.models.flow_model import FlowModel, calendar_features, fit_weights
+from storekeep.models.flow_model import FlowModel, calendar_features, fit_weights, flow_key
 from storekeep.operators.ordering import carry_forward
-from storekeep.operators.runs import FLOW
 from storekeep.operators.skew import salted_join
 from storekeep.sources.workspace import materialize
 
@@ -35,7 +34,7 @@ def submissions(runs: DataFrame, slice_ms: int = 6 * HOUR_MS) -> DataFrame:
         runs.where(F.col("submit_time") >= 0)
         .withColumn("is_end", F.explode(F.when(tells, F.lit([False, True])).otherwise(F.lit([False]))))
         .select(
-            *FLOW,
+            flow_key(),
             "exec_id",
             "is_end",
             F.when(F.col("is_end"), F.col("end_time")).otherwise(F.col("submit_time")).alias("at"),
@@ -43,10 +42,11 @@ def submissions(runs: DataFrame, slice_ms: int = 6 * HOUR_MS) -> DataFrame:
             F.when(F.col("is_end"), failed).alias("previous_failed"),
         )
     )
+    order = ["at", "is_end", "exec_id"]
     return (
-        carry_forward(events, FLOW, quotient(F.col("at"), slice_ms), ["at", "is_end", "exec_id"], "previous_failed")
+        carry_forward(events, ["flow_key"], quotient(F.col("at"), slice_ms), order, "previous_failed")
         .where(~F.col("is_end"))
-        .select(*FLOW, "exec_id", F.col("at").alias("submit_time"), "previous_failed", "failed")
+        .select("flow_key", "exec_id", F.col("at").alias("submit_time"), "previous_failed", "failed")
     )
 
 
@@ -63,7 +63,7 @@ class FailureModel(FlowModel):
     def train(cls, training: DataFrame) -> Self:
         """Learn from the :func:`submissions` that have an outcome."""
         labelled = training.where(F.col("failed").isNotNull())
-        flows = materialize(labelled.groupBy(*FLOW).agg(F.count("*").alias("seen"), F.count_if("failed").alias("bad")))
+        flows = materialize(labelled.groupBy("flow_key").agg(F.count("*").alias("seen"), F.count_if("failed").alias("bad")))
         seen, bad = flows.agg(F.zeroifnull(F.sum("seen")), F.zeroifnull(F.sum("bad"))).first()
         prior = (bad + 0.5) / (seen + 1)
 
@@ -76,12 +76,12 @@ class FailureModel(FlowModel):
             own = F.col("failed").cast("int")
             features = _features() | {"level": F.round(log_odds(F.col("bad") - own, F.col("seen") - 1), 1)}
             cells = (
-                salted_join(labelled, flows, FLOW)
+                salted_join(labelled, flows, ["flow_key"])
                 .groupBy(*(value.alias(name) for name, value in features.items()))
                 .agg(F.count("*").alias("runs"), F.avg(own).alias("label"))
             )
             weights = fit_weights(materialize(cells), list(features), "binomial")
-        levels = flows.select(*FLOW, log_odds(F.col("bad"), F.col("seen")).alias("level"))
+        levels = flows.select("flow_key", log_odds(F.col("bad"), F.col("seen")).alias("level"))
         return cls(levels, weights, math.log(prior / (1 - prior)), bad / seen if seen else prior)
 
     def predict(self, submitted: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from storekeep.operators.skew import salted_join
 SCRIPT_BOOK = "script"
 MANUAL_BOOK = "manual"
 
+# Row 1 of an index sheet holds the captions.
+FIRST_ROW = 2
+
 # The cells that people maintain and that no catalog can supply.
 CURATED_CELLS = (
     "category",

@@ -19,16 +19,13 @@ from storekeep.operators.catalog import (
     is_described_column,
     with_column_list,
 )
-from storekeep.operators.dictionary import CURATED_CELLS, MANUAL_BOOK, SCRIPT_BOOK, book_entries
+from storekeep.operators.dictionary import CURATED_CELLS, FIRST_ROW, MANUAL_BOOK, SCRIPT_BOOK, book_entries
 from storekeep.operators.manual import tables_left_out
 from storekeep.operators.name_lists import only_listed, without_listed
 from storekeep.operators.ordering import numbered, sorted_list
 from storekeep.operators.skew import salted_join
 from storekeep.sources.workspace import materialize
 
-# Row 1 of an index sheet holds the captions.
-FIRST_ROW = 2
-
 ENTRY_CELLS = ("serial_number", "layer", "name_cell", "table_comment", *CURATED_CELLS, "link_location", "sheet_columns")
 
 
@@ -151,10 +148,9 @@ def maintain_book(rows: DataFrame, tables: DataFrame, columns: DataFrame, name_l
         .drop("source", "table_id")
     )
     entries = old.withColumn("is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
-    placed = refresh_entries(entries, tables, columns).withColumns(
-        {"at_end": F.col("after_row").isNull(), "layer_rank": layer_rank(F.col("layer"))}
-    )
-    return _as_book(placed, ["at_end", "after_row", "is_new", "layer_rank", "table_name"], "is_new")
+    placed = entries.withColumns({"at_end": F.col("after_row").isNull(), "layer_rank": layer_rank(F.col("layer"))})
+    book = _as_book(placed, ["at_end", "after_row", "is_new", "layer_rank", "table_name"], "is_new")
+    return refresh_entries(book, tables, columns).drop("origin")
 
 
 def build_source_book(tables: DataFrame, columns: DataFrame, name_lists: DataFrame) -> DataFrame:

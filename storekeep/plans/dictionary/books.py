@@ -6,17 +6,18 @@ A job that changes a book stores it as a new timestamped version, and never touc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storekeep.operators import dictionary, dictionary_upkeep
+from storekeep.operators import dictionary, dictionary_upkeep, workbooks
 from storekeep.operators.catalog import TABLE
 from storekeep.operators.dictionary import CURATED_CELLS, SCRIPT_BOOK
 from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import read_catalog, read_table, read_tables
-from storekeep.sources.versioned import VersionedTable
+from storekeep.sources.versioned import VersionedFolder, VersionedTable
+from storekeep.sources.xlsx import read_workbooks, write_workbooks
 
 _LIVE_INPUTS = ("catalog_tables", "catalog_columns", "name_lists")
 
 
-def _script_rows(spark: SparkSession, data_dir: str, book_dir: str | None) -> DataFrame:
+def _book_rows(spark: SparkSession, data_dir: str, book_dir: str | None) -> DataFrame:
     return VersionedTable(spark, book_dir).read() if book_dir else read_table(spark, data_dir, "dictionary_rows")
 
 
@@ -56,7 +57,7 @@ def dictionary_maintain(
     The whole book is stored in ``dictionary``. Pass that folder as ``book_dir`` to carry on from it next time.
     """
     book = dictionary_upkeep.maintain_book(
-        _script_rows(spark, data_dir, book_dir), *read_tables(spark, data_dir, *_LIVE_INPUTS)
+        _book_rows(spark, data_dir, book_dir), *read_tables(spark, data_dir, *_LIVE_INPUTS)
     )
     stored = JobOutput(spark, out_dir).publish("dictionary", book)
     return stored.select(*TABLE, F.col("row_no").alias("new_row_no"), "layer", "table_type", "table_comment", "is_new")
@@ -77,9 +78,31 @@ def dictionary_merge(
 
     The result is stored in ``merged_dictionary``, and entries that nobody has curated in ``uncurated_entries``.
     """
-    merged = dictionary.merge_books(_script_rows(spark, data_dir, book_dir), read_table(spark, data_dir, "dictionary_rows"))
+    merged = dictionary.merge_books(_book_rows(spark, data_dir, book_dir), read_table(spark, data_dir, "dictionary_rows"))
     output = JobOutput(spark, out_dir)
     stored = output.publish("merged_dictionary", merged)
     row = ["site_id", "row_no", "table_name"]
     output.publish("uncurated_entries", stored.where(~F.col("matched")).select(*row).dropna())
     return stored.select(*row, "matched", "serial_number", "layer", "table_comment", *CURATED_CELLS)
+
+
+def dictionary_workbook_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    book_dir: str | None = None,
+    volume_rows: int = 500,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write the books, or the one at ``book_dir``, as linked spreadsheets for people to read and edit.
+
+    The files go to a timestamped folder in ``workbooks``. Returns the rows as read back from them.
+    """
+    cells = workbooks.workbook_cells(_book_rows(spark, data_dir, book_dir), volume_rows)
+    versions = VersionedFolder(spark, JobOutput(spark, out_dir).path("workbooks"))
+    return dictionary_workbook_import(spark, folder=versions.publish_files(lambda path: write_workbooks(cells, path)))
+
+
+def dictionary_workbook_import(spark: SparkSession, *, folder: str) -> DataFrame:
+    """Read the spreadsheets ``<site>_<book>.xlsx`` below a folder as rows of ``dictionary_rows``."""
+    return workbooks.dictionary_rows(read_workbooks(spark, folder))

@@ -1,0 +1,17 @@
+-- The rows as they were, but for three things. A wholly blank line is not stored, the name cell links to the
+-- table's sheet, and without a name cell there is nothing to carry that link.
+WITH placed AS (
+    SELECT *, (row_no - 2) % 500 + 2 AS line_no, name_cell IS NOT NULL AND sheet_columns IS NOT NULL AS linked,
+           count(*) OVER (PARTITION BY site_id, book, (row_no - 2) // 500, lower(serial_number)) = 1
+               AND regexp_full_match(serial_number, '[A-Za-z]{1,9}_\w{1,21}') AS named_by_serial
+    FROM dictionary_rows
+)
+SELECT * EXCLUDE (line_no, linked, named_by_serial) REPLACE (
+    CASE WHEN linked THEN '''' || CASE WHEN named_by_serial THEN serial_number ELSE 'row ' || line_no END || '''!A1' END
+        AS link_location,
+    CASE WHEN linked THEN list_transform(sheet_columns, lambda c: {
+        column_name: c.column_name, column_type: c.column_type, column_comment: c.column_comment}) END AS sheet_columns)
+FROM placed
+WHERE coalesce(serial_number, layer, category, table_type, name_cell, table_comment, schedule_frequency, schedule_name,
+               script_name, script_dir, online_time, collect_flg, principal, source_table, source_table_comment,
+               incremental_flg, remark) IS NOT NULL

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storekeep.functions.numbers import quotient
 from storekeep.functions.times import moment
 from storekeep.operators import backups, flow_graphs, projects
-from storekeep.operators.ordering import latest_by, numbered
+from storekeep.operators.ordering import latest_by
 from storekeep.operators.replies import REPLY_ORDER, captured_on, rejected_replies, run_reports
 from storekeep.operators.runs import PROJECT
 from storekeep.plans.defaults import BUSINESS_DAY, LOAD_TIME
@@ -43,15 +43,15 @@ def project_dimension_refresh(
 ) -> DataFrame:
     """Rebuild the dimension of projects, with description, flow and cron expression, from one day's replies.
 
-    ``project_dimension`` is replaced in one step, with an id and the load time on each row. Replies that could
+    ``project_dimension`` is replaced in one step, with a unique id and the load time on each row. Replies that could
     not be used are set aside in ``rejected_project_replies``.
     """
     replies = captured_on(read_table(spark, data_dir, "scheduler_replies"), day)
     dimension = projects.project_dimension(replies)
-    stamps = dict.fromkeys(("create_time", "last_upd_time"), moment(load_time))
+    added = {"id": F.monotonically_increasing_id(), "create_time": moment(load_time), "last_upd_time": moment(load_time)}
     output = JobOutput(spark, out_dir)
     output.publish("rejected_project_replies", rejected_replies(replies, *projects.DIMENSION_KINDS))
-    stored = output.publish("project_dimension", numbered(dimension, [], PROJECT, "id").withColumns(stamps))
+    stored = output.publish("project_dimension", dimension.withColumns(added))
     return stored.select(*dimension.columns)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from storekeep.functions.json_text import chat_payload
 from storekeep.functions.statuses import FAILED, FAILED_FINISHING, KILLED
 from storekeep.functions.text import render
+from storekeep.functions.times import DAY_MS
 from storekeep.operators.ordering import latest_by
 from storekeep.operators.runs import FLOW_DAY, RUN_ORDER, outcome_counts, started_runs
 from storekeep.sources.outbox import Outbox, alert_id
@@ -54,7 +55,9 @@ class RunHealthStream(TableStream):
 class FailureOutboxStream(Stream):
     """One alert per flow and day, queued in the batch that brings its first failure.
 
-    The state store holds one key per alert ever raised, and the file sink commits each batch exactly once.
+    The file sink commits each batch exactly once. The state store holds one key per alert, by default for good,
+    so that a run counts however late it comes. With ``max_lateness``, such as '30 days', older keys are
+    forgotten and runs later than that are ignored.
     """
 
     inputs = ("execution_flows",)
@@ -62,6 +65,10 @@ class FailureOutboxStream(Stream):
     _KEY = ("site_id", "run_day", "project_name", "flow_id")
     _RESULT = "site_id bigint, run_day date, project_name string, flow_id string, exec_id bigint, payload string"
 
+    def __init__(self, spark: SparkSession, root: str, max_lateness: str | None = None):
+        super().__init__(spark, root)
+        self._max_lateness = max_lateness
+
     @property
     def outbox(self) -> Outbox:
         """The alerts as a queue that a delivery stream can follow."""
@@ -70,17 +77,16 @@ class FailureOutboxStream(Stream):
     def writer(self, runs: DataFrame) -> DataStreamWriter:
         """Keep the first failure seen for each flow and day, and append its alert."""
         fields = [*self._KEY, "exec_id"]
-        alerts = (
-            started_runs(runs.where(F.col("status").isin(KILLED, FAILED, FAILED_FINISHING)))
-            .select(*fields)
-            .dropDuplicates(list(self._KEY))
-            .withColumns(
-                {
-                    "alert_id": alert_id("flow_failure", *self._KEY),
-                    "topic": F.lit("flow_failure"),
-                    "payload": chat_payload(render(FAILURE_MESSAGE, **{name: name for name in fields})),
-                }
-            )
+        failures = started_runs(runs.where(F.col("status").isin(KILLED, FAILED, FAILED_FINISHING))).select(
+            *fields, F.timestamp_millis((F.unix_date("run_day").cast("bigint") + 1) * DAY_MS).alias("day_end")
+        )
+        if self._max_lateness:
+            failures = failures.withWatermark("day_end", self._max_lateness)
+        alerts = failures.dropDuplicates([*self._KEY, "day_end"]).select(
+            *fields,
+            alert_id("flow_failure", *self._KEY).alias("alert_id"),
+            F.lit("flow_failure").alias("topic"),
+            chat_payload(render(FAILURE_MESSAGE, **{name: name for name in fields})).alias("payload"),
         )
         return alerts.writeStream.format("parquet").option("path", self.outbox.folder)
 

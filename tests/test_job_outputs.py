@@ -88,10 +88,12 @@ def test_a_capture_replaces_its_run_day_even_with_nothing(spark, tmp_path, out_d
 def test_the_dimension_gets_ids_and_bad_replies_are_set_aside(spark, scheduler_dir, out_dir):
     projects.project_dimension_refresh(spark, scheduler_dir, load_time=NOON, out_dir=out_dir)
     projects.parse_run_replies(spark, scheduler_dir, out_dir=out_dir)
-    assert tuples(stored(spark, out_dir, "project_dimension")) == [
-        (1, "bare", "", "", "", "", 1, NOON, NOON),
-        (1, "p", "7", "", "f", "", 2, NOON, NOON),
+    dimension = stored(spark, out_dir, "project_dimension")
+    assert tuples(dimension.drop("id")) == [
+        (1, "bare", "", "", "", "", NOON, NOON),
+        (1, "p", "7", "", "f", "", NOON, NOON),
     ]
+    assert len(set(tuples(dimension.dropna(), "id"))) == 2
     rejected = stored(spark, out_dir, "rejected_project_replies").union(stored(spark, out_dir, "rejected_run_replies"))
     assert tuples(rejected, "reply_id", "verdict") == [(3, "malformed"), (4, "http_error"), (6, "malformed")]
 
