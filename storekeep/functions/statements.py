@@ -52,7 +52,9 @@ def skeleton_tables(skeleton: Column, default_schema: str) -> Column:
     """The distinct ``access``, ``written_schema`` and ``written_table`` of the tables that a skeleton names."""
 
     def mentioned_tables(mention: Column) -> Column:
-        access = F.coalesce(*(F.when(mention.rlike(rf"(?i)\A(?:{words})\s"), kind) for kind, words in _LEAD_INS.items()))
+        access = F.coalesce(
+            *(F.when(mention.rlike(rf"(?i)\A(?:{words})\s"), kind) for kind, words in _LEAD_INS.items())
+        )
         names = F.regexp_extract_all(mention, F.lit(rf"(?i)(?:\A{_LEAD_IN}|,\s*)({_TABLE})"))
         parts = F.transform(names, lambda name: F.transform(F.regexp_extract_all(name, F.lit(_NAME), 0), _as_meant))
         return F.transform(

@@ -2,13 +2,14 @@
 
 A log becomes three bags of words: its error lines, its stack traces and everything else. Each bag is scaled to
 a fixed length, so that a hundred kilobytes of progress lines cannot drown one error. K-means then forms more
-clusters than there should be causes, and clusters whose commonest error is the same are joined.
+clusters than there should be causes, and clusters whose centres lie close together are joined.
 """
 
 import json
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, VectorAssembler
@@ -22,12 +23,15 @@ from storekeep.operators.runs import FLOW
 from storekeep.operators.skew import restrict
 from storekeep.sources.files import SharedPath
 from storekeep.sources.versioned import VersionedFolder
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 # The bags of words, with the length that each is scaled to.
 _BAG_WEIGHTS = {"error_words": 1.0, "trace_words": 0.3, "other_words": 0.15}
 _HASH_WIDTH = 2048
 
+# Centres at this cosine or more share about two thirds of their error's words, and stand for one cause.
+_SAME_CAUSE = 0.65
+
 _TRACE_LINE = r"(?dm)^\t(.*)"
 
 
@@ -46,7 +50,9 @@ def failed_jobs(job_logs: DataFrame, runs: DataFrame) -> DataFrame:
         final_logs(restrict(job_logs, unsuccessful.select("exec_id")))
         .withColumns({"errors": error_messages(text), "trace": F.regexp_extract_all(text, F.lit(_TRACE_LINE))})
         .where(F.size("errors") + F.size("trace") > 0)
-        .withColumns({"error_words": words(F.array_join("errors", " ")), "trace_words": words(F.array_join("trace", " "))})
+        .withColumns(
+            {"error_words": words(F.array_join("errors", " ")), "trace_words": words(F.array_join("trace", " "))}
+        )
         .withColumn("other_words", F.array_except(words(text), F.concat("error_words", "trace_words")))
         .select(*JOB, signature(F.get(F.concat("errors", "trace"), 0), job).alias("first_error"), *_BAG_WEIGHTS)
         .join(unsuccessful, "exec_id")
@@ -64,6 +70,14 @@ def _with_features(jobs: DataFrame) -> DataFrame:
     return PipelineModel(stages).transform(jobs).select(*jobs.columns, "features")
 
 
+def _centre_groups(centres: KMeansModel) -> list[int]:
+    """For each centre, the first centre that a chain of close ones links it with."""
+    vectors = np.array(centres.clusterCenters())
+    lengths = np.linalg.norm(vectors, axis=1)
+    close = (vectors @ vectors.T > _SAME_CAUSE * np.outer(lengths, lengths)) | np.eye(len(vectors), dtype=bool)
+    return np.linalg.matrix_power(close, len(vectors)).argmax(axis=1).tolist()
+
+
 @dataclass(frozen=True)
 class LogClusters:
     """Cluster centres, and the cause that each centre stands for. There are none if no job had failed."""
@@ -79,15 +93,16 @@ class LogClusters:
         if points.isEmpty():
             return cls(None, [])
         centres = KMeans(k=clusters, seed=seed, maxIter=10, tol=0.01, weightCol="count").fit(points)
+        groups = _centre_groups(centres)
         commonest = dict(
             centres.transform(points)
-            .groupBy("prediction", "first_error")
+            .groupBy(F.get(F.lit(groups), F.col("prediction")).alias("group"), "first_error")
             .agg(F.sum("count").alias("jobs"))
-            .groupBy("prediction")
+            .groupBy("group")
             .agg(F.min_by("first_error", F.struct(-F.col("jobs"), "first_error")))
             .collect()
         )
-        return cls(centres, [commonest.get(centre) for centre in range(clusters)])
+        return cls(centres, [commonest.get(group) for group in groups])
 
     def assign(self, jobs: DataFrame) -> DataFrame:
         """Each of the :func:`failed_jobs` with its ``cluster_id`` and that cluster's ``cause``."""

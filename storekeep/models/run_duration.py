@@ -14,7 +14,7 @@ from storekeep.functions.numbers import quotient
 from storekeep.functions.statuses import SUCCEEDED
 from storekeep.functions.times import DAY_MS, MINUTE_MS
 from storekeep.models.flow_model import INTERCEPT, FlowModel, calendar_features, fit_weights, flow_key, weighted_sum
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 # Logarithms are summed as decimals, whose sum does not depend on the order of the rows.
 _EXACT = "decimal(18,6)"
@@ -34,13 +34,18 @@ def _features() -> dict[str, Column]:
     return calendar_features(F.col("submit_time")) | {"day": quotient(F.col("submit_time"), DAY_MS)}
 
 
+def _less_flow_mean(value: Column) -> Column:
+    flow = Window.partitionBy("flow_key")
+    return value - F.sum(value * F.col("runs")).over(flow).cast("double") / F.sum("runs").over(flow)
+
+
 class DurationModel(FlowModel):
     """A flow's level is its log duration without the shared effects. The baseline is the median duration."""
 
     @classmethod
     def train(cls, training: DataFrame) -> Self:
         """Learn from :func:`timed_runs`. A flow is first reduced to at most eight rows a day."""
-        features, flow = _features(), Window.partitionBy("flow_key")
+        features = _features()
         cells = materialize(
             training.groupBy("flow_key", *(value.alias(name) for name, value in features.items())).agg(
                 F.count("*").alias("runs"), F.avg(F.log("actual_ms").cast(_EXACT)).cast(_EXACT).alias("label")
@@ -50,14 +55,13 @@ class DurationModel(FlowModel):
 
         effects = {}
         if median is not None:
-            deviations = {
-                name: F.col(name) - F.sum(F.col(name) * F.col("runs")).over(flow).cast("double") / F.sum("runs").over(flow)
-                for name in [*features, "label"]
-            }
+            deviations = {name: _less_flow_mean(F.col(name)) for name in [*features, "label"]}
             effects = fit_weights(cells.withColumns(deviations), list(features), "gaussian") | {INTERCEPT: 0.0}
         residual = (F.col("label") - weighted_sum(effects)).cast(_EXACT)
         levels = materialize(
-            cells.groupBy("flow_key").agg((F.sum(residual * F.col("runs")).cast("double") / F.sum("runs")).alias("level"))
+            cells.groupBy("flow_key").agg(
+                (F.sum(residual * F.col("runs")).cast("double") / F.sum("runs")).alias("level")
+            )
         )
         typical = F.coalesce(F.avg(F.col("level").cast(_EXACT)).cast("double"), F.log(F.lit(_UNTRAINED_MS)))
         return cls(levels, effects | {"level": 1.0}, levels.agg(typical).first()[0], median or _UNTRAINED_MS)

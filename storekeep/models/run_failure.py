@@ -16,7 +16,7 @@ from storekeep.functions.times import HOUR_MS
 from storekeep.models.flow_model import FlowModel, calendar_features, fit_weights, flow_key
 from storekeep.operators.ordering import carry_forward
 from storekeep.operators.skew import salted_join
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 # A flow's rate is pulled towards the overall rate as if by this many further runs.
 _PRIOR_RUNS = 8
@@ -63,7 +63,9 @@ class FailureModel(FlowModel):
     def train(cls, training: DataFrame) -> Self:
         """Learn from the :func:`submissions` that have an outcome."""
         labelled = training.where(F.col("failed").isNotNull())
-        flows = materialize(labelled.groupBy("flow_key").agg(F.count("*").alias("seen"), F.count_if("failed").alias("bad")))
+        flows = materialize(
+            labelled.groupBy("flow_key").agg(F.count("*").alias("seen"), F.count_if("failed").alias("bad"))
+        )
         seen, bad = flows.agg(F.zeroifnull(F.sum("seen")), F.zeroifnull(F.sum("bad"))).first()
         prior = (bad + 0.5) / (seen + 1)
 

@@ -127,10 +127,7 @@ def stored_statistics(tables: DataFrame) -> DataFrame:
 
 
 def table_descriptions(names: DataFrame, tables: DataFrame, columns: DataFrame) -> DataFrame:
-    """For each distinct site and name, whether it is a described serving table, and that table's comment or ''."""
-    return (
-        names.select(*TABLE)
-        .distinct()
-        .join(described_tables(tables, columns), list(TABLE), "left")
-        .select(*TABLE, F.col("table_id").isNotNull().alias("found"), or_empty("table_comment").alias("table_desc"))
+    """For each site and name, whether it is a described serving table, and that table's comment or ''."""
+    return names.join(described_tables(tables, columns), list(TABLE), "left").select(
+        *TABLE, F.col("table_id").isNotNull().alias("found"), or_empty("table_comment").alias("table_desc")
     )

@@ -7,7 +7,7 @@ from storekeep.functions.layers import table_layer
 from storekeep.functions.text import is_filled
 from storekeep.operators.catalog import user_columns
 from storekeep.operators.skew import salted_join
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 
 def comment_coverage(tables: DataFrame, columns: DataFrame) -> DataFrame:
@@ -40,7 +40,9 @@ def comment_suggestions(tables: DataFrame, columns: DataFrame) -> DataFrame:
     located = materialize(
         user_columns(columns)
         .join(tables.select("table_id", "site_id"), "table_id")
-        .select("table_id", "ordinal", "column_name", "column_comment", "site_id", F.lower("column_name").alias("name_key"))
+        .select(
+            "table_id", "ordinal", "column_name", "column_comment", "site_id", F.lower("column_name").alias("name_key")
+        )
     )
     favourites = (
         located.where(is_filled("column_comment"))

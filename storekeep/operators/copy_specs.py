@@ -12,7 +12,7 @@ from storekeep.operators.catalog import SOURCE, TABLE, WAREHOUSE, having_columns
 from storekeep.operators.conversion import ErrorLimits
 from storekeep.operators.name_lists import without_listed
 from storekeep.operators.ordering import numbered
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 _RAW_TABLE_DDL = (
     "CREATE TABLE IF NOT EXISTS {table} (\n  {columns}\n){comment}\n"

@@ -16,7 +16,7 @@ from storekeep.functions.text import render
 from storekeep.operators.ordering import latest_by, sorted_list
 from storekeep.operators.runs import day_outcomes
 from storekeep.operators.skew import salted_join
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 TABLE = ("site_id", "table_name")
 TABLE_DAY = (*TABLE, "statistics_date")
@@ -50,7 +50,9 @@ def with_day_ratio(daily: DataFrame) -> DataFrame:
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The exact ``table_cnt`` of each named table, 0 for an empty one."""
-    counted = (rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("table_cnt")) for name, rows in tables.items())
+    counted = (
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("table_cnt")) for name, rows in tables.items()
+    )
     return reduce(DataFrame.unionByName, counted)
 
 

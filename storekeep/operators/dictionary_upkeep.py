@@ -24,7 +24,7 @@ from storekeep.operators.manual import tables_left_out
 from storekeep.operators.name_lists import only_listed, without_listed
 from storekeep.operators.ordering import numbered, sorted_list
 from storekeep.operators.skew import salted_join
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 ENTRY_CELLS = ("serial_number", "layer", "name_cell", "table_comment", *CURATED_CELLS, "link_location", "sheet_columns")
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from storekeep.operators import small_graphs
 from storekeep.operators.skew import broadcast_if_small, salted_join
-from storekeep.sources.workspace import materialize, write_through
+from storekeep.workspace import materialize, write_through
 
 # The searches travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(small_graphs)
@@ -103,7 +103,9 @@ def _distances_by_joins(edges: DataFrame, group: Sequence[str]) -> DataFrame:
         frontier = write_through(new.withColumn("distance", F.lit(distance)))
         if frontier.isEmpty():
             break
-        reached = [*reached, frontier] if len(reached) < _MAX_UNION_WIDTH else [write_through(_union(reached)), frontier]
+        if len(reached) == _MAX_UNION_WIDTH:
+            reached = [write_through(_union(reached))]
+        reached.append(frontier)
     return _union(reached).where(F.col("distance") > 0)
 
 
@@ -128,7 +130,9 @@ def _cycles_by_joins(edges: DataFrame, group: Sequence[str]) -> DataFrame:
             )
         )
         settled = F.col("ancestor") == F.col("descendant")
-        members = inner.where(settled).select(*group, F.col("source").alias("node"), F.col("ancestor").alias("component"))
+        members = inner.where(settled).select(
+            *group, F.col("source").alias("node"), F.col("ancestor").alias("component")
+        )
         components.append(members.distinct())
         edges = inner.where(~settled).select(*group, "source", "target")
         if edges.isEmpty():

@@ -7,7 +7,7 @@ from storekeep.operators.ordering import latest_by
 from storekeep.operators.projects import project_facts
 from storekeep.operators.runs import FLOW, PROJECT, newest_runs
 from storekeep.operators.skew import restrict, salted_join
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 JOB = ("exec_id", "job_id")
 

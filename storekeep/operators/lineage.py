@@ -11,7 +11,7 @@ from storekeep.operators.dictionary import MANUAL_BOOK, book_entries, table_load
 from storekeep.operators.graphs import MAX_TASK_EDGES, shortest_distances
 from storekeep.operators.runs import PROJECT
 from storekeep.operators.skew import salted_join
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 
 def _feeds(entries: DataFrame) -> DataFrame:
@@ -86,5 +86,7 @@ def runs_meeting_lock_waits(
         .join(waits.withColumn("bucket", quotient(F.col("wait_ms"), bucket_ms)), [*PROJECT, "bucket"])
         .where((F.col("wait_ms") >= start) & (F.col("wait_ms") < end))
         .groupBy("exec_id", "table_name", *PROJECT)
-        .agg(F.count("*").alias("waits"), F.min("sampled_at").alias("first_wait"), F.max("sampled_at").alias("last_wait"))
+        .agg(
+            F.count("*").alias("waits"), F.min("sampled_at").alias("first_wait"), F.max("sampled_at").alias("last_wait")
+        )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storekeep.operators.graphs import MAX_TASK_EDGES, cycle_groups, shortest_distances
 from storekeep.operators.ordering import top_n
 from storekeep.operators.skew import PAIRING_SHARD_ROWS, salted_join
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 SNAPSHOT = ("site_id", "sampled_at")
 SESSION = (*SNAPSHOT, "pid")
@@ -98,7 +98,9 @@ def hotspots(locks: DataFrame, tables: DataFrame, top: int) -> DataFrame:
         .join(_table_names(tables), "relation")
         .withColumnRenamed("relation", "table_id")
     )
-    ranked = top_n(waited_for, ["site_id"], [F.desc("snapshots"), F.desc("waits"), F.asc("table_id")], top, "table_rank")
+    ranked = top_n(
+        waited_for, ["site_id"], [F.desc("snapshots"), F.desc("waits"), F.asc("table_id")], top, "table_rank"
+    )
     return ranked.select("site_id", "table_rank", "table_id", "table_name", "snapshots", "waits", "max_waiters")
 
 

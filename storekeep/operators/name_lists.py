@@ -18,9 +18,9 @@ TABLE_LISTS = {
 
 
 def listed_tables(name_lists: DataFrame, list_name: str) -> DataFrame:
-    """The ``site_id`` and ``table_name`` of a list's entries, exactly as typed and possibly repeated."""
+    """The distinct ``site_id`` and ``table_name`` of a list's entries, exactly as typed."""
     entries = name_lists.where((F.col("list_name") == list_name) & F.col("entry").isNotNull())
-    return entries.select("site_id", F.col("entry").alias("table_name"))
+    return entries.select("site_id", F.col("entry").alias("table_name")).distinct()
 
 
 def only_listed(tables: DataFrame, name_lists: DataFrame, list_name: str) -> DataFrame:

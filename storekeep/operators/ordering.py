@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storekeep.operators.skew import broadcast_if_small
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 
 def latest_by(rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:

@@ -15,20 +15,23 @@ from storekeep.functions.numbers import quotient
 from storekeep.operators.catalog import user_columns
 from storekeep.operators.ordering import sorted_list
 from storekeep.operators.skew import PAIRING_SHARD_ROWS, salted_join
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 # A wider set has too many triples in its prefix, and is looked up by single names instead.
 _MAX_TRIPLE_WIDTH = 40
 
 
 def similar_tables(tables: DataFrame, columns: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """Every pair of tables of one schema whose sets of column names have a Jaccard similarity of ``threshold``
-    or more. Tables with identical sets are searched as one.
+    """Every pair of tables of one schema whose column names have a Jaccard similarity of ``threshold`` or more.
+
+    Tables with identical sets of names are searched as one.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the similarity threshold must be above 0 and at most 1")
     name_sets = (
-        user_columns(columns).groupBy("table_id").agg(F.sort_array(F.collect_set(F.lower("column_name"))).alias("names"))
+        user_columns(columns)
+        .groupBy("table_id")
+        .agg(F.sort_array(F.collect_set(F.lower("column_name"))).alias("names"))
     )
     members = materialize(
         tables.select("table_id", "table_name", F.struct("site_id", "platform", "schema_name").alias("scope"))
@@ -53,7 +56,9 @@ def _at_least(size: Column, share: Fraction) -> Column:
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of different sets, the smaller first, that share a prefix signature and are close enough in size."""
-    tokens = sets.select("set_id", F.explode(F.transform("names", lambda name: F.xxhash64("scope", name))).alias("token"))
+    tokens = sets.select(
+        "set_id", F.explode(F.transform("names", lambda name: F.xxhash64("scope", name))).alias("token")
+    )
     ranked = materialize(
         salted_join(tokens, tokens.groupBy("token").count(), ["token"])
         .groupBy("set_id")

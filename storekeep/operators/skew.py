@@ -1,11 +1,16 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed join by itself only if both sides are shuffled for it. It cannot when one side
+is an aggregate that already lies partitioned by the key, and it does not see a small input that pairs up into a
+large output. Those joins go through :func:`salted_join`.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storekeep.sources.workspace import materialize, small_frame
+from storekeep.workspace import materialize, small_frame
 
 # A broadcast side is a list of keys or a few numbers per key, so its rows bound its size.
 MAX_BROADCAST_ROWS = 500_000
@@ -14,6 +19,7 @@ MAX_BROADCAST_ROWS = 500_000
 LOOKUP_SHARD_ROWS = 250_000
 PAIRING_SHARD_ROWS = 500
 
+# These bound the broadcast list of hot keys. A key beyond them is joined unsalted, with the same result.
 _MAX_HOT_KEYS = 10_000
 _MAX_SHARDS = 4096
 

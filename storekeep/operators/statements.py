@@ -7,7 +7,10 @@ from storekeep.functions.statements import ACCESS_KINDS, skeleton_tables, statem
 from storekeep.operators.catalog import SERVING
 from storekeep.operators.ordering import latest_by, top_n
 from storekeep.operators.skew import salted_join
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
+
+_MENTION = ("site_id", "usename", "written_schema", "written_table")
+_SAMPLE_COLUMNS = {f"{kind}_samples": kind for kind in ACCESS_KINDS}
 
 
 def active_samples(sessions: DataFrame) -> DataFrame:
@@ -32,42 +35,53 @@ def frequent_shapes(sessions: DataFrame, one_in: int) -> DataFrame:
     )
 
 
-def table_usage(sessions: DataFrame, tables: DataFrame) -> DataFrame:
-    """Per serving table and user: in how many samples the user read, changed or maintained the table.
+def _mentions(sessions: DataFrame) -> DataFrame:
+    """Per site, user and table name as written: the samples for each kind of access, and their span.
 
-    A table that no statement names has one row with ``usage`` 'unused'. A name that matches several tables
-    apart from case goes to the one spelled like it, and a name that matches none is ignored. Statements that
-    differ only in their values are searched for names once.
+    Statements that differ only in their values are searched for names once.
     """
-    name, written = ["site_id", "schema_key", "table_key"], ["written_schema", "written_table"]
-    samples = {f"{kind}_samples": kind for kind in ACCESS_KINDS}
-    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    mentions = materialize(
+    statements = (
         active_samples(sessions)
         .groupBy("site_id", "usename", statement_skeleton(F.col("current_query")).alias("skeleton"))
-        .agg(F.count("*").alias("samples"), F.min("sampled_at").alias("first_seen"), F.max("sampled_at").alias("last_seen"))
-        .select("*", F.inline(skeleton_tables(F.col("skeleton"), SERVING.schema)))
-        .groupBy("site_id", "usename", *written)
-        .agg(*(F.sum(F.when(F.col("access") == k, F.col("samples"))).alias(c) for c, k in samples.items()), *seen)
-        .withColumns({"schema_key": F.lower("written_schema"), "table_key": F.lower("written_table")})
-    )
-    serving = tables.where(F.col("platform") == SERVING.platform).select("site_id", "table_id", "schema_name", "table_name")
-    spellings = serving.withColumns({"schema_key": F.lower("schema_name"), "table_key": F.lower("table_name")})
-    fit = F.struct(
-        F.col("table_name") == F.col("written_table"),
-        F.col("table_name") == F.col("table_key"),
-        F.col("schema_name") == F.col("written_schema"),
+        .agg(
+            F.count("*").alias("samples"),
+            F.min("sampled_at").alias("first_seen"),
+            F.max("sampled_at").alias("last_seen"),
+        )
     )
-    matches = salted_join(mentions, spellings, name).withColumn("fit", fit)
-    used = (
-        latest_by(matches, ["site_id", "usename", *written], ["fit", "table_id"])
-        .groupBy("table_id", "usename")
-        .agg(*(F.sum(column).alias(column) for column in samples), *seen)
+    named = statements.select("*", F.inline(skeleton_tables(F.col("skeleton"), SERVING.schema))).withColumns(
+        {name: F.when(F.col("access") == kind, F.col("samples")) for name, kind in _SAMPLE_COLUMNS.items()}
     )
-    kinds = F.concat_ws("+", *(F.when(F.col(column) > 0, kind) for column, kind in samples.items()))
+    return _totals(named, *_MENTION)
+
+
+def _totals(mentions: DataFrame, *key: str) -> DataFrame:
+    samples = (F.sum(name).alias(name) for name in _SAMPLE_COLUMNS)
+    span = (F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    return mentions.groupBy(*key).agg(*samples, *span)
+
+
+def _with_table(mentions: DataFrame, tables: DataFrame) -> DataFrame:
+    """Match names to tables apart from case. Of several, the one spelled like the name wins."""
+    written = materialize(mentions.withColumn("name", F.lower(F.concat_ws(".", "written_schema", "written_table"))))
+    stored = tables.withColumn("name", F.lower(F.concat_ws(".", "schema_name", "table_name")))
+    fit = F.struct(F.col("table_name") == F.col("written_table"), F.col("schema_name") == F.col("written_schema"))
+    matches = salted_join(written, stored, ["site_id", "name"]).withColumn("fit", fit)
+    return latest_by(matches, _MENTION, ["fit", "table_id"])
+
+
+def table_usage(sessions: DataFrame, tables: DataFrame) -> DataFrame:
+    """Per serving table and user: in how many samples the user read, changed or maintained the table.
+
+    A table that no statement names has one row with ``usage`` 'unused'. A name that fits no table is ignored.
+    """
+    table = ["site_id", "table_id", "schema_name", "table_name"]
+    serving = tables.where(F.col("platform") == SERVING.platform).select(*table)
+    used = _totals(_with_table(_mentions(sessions), serving), "table_id", "usename")
+    kinds = F.concat_ws("+", *(F.when(F.col(name) > 0, kind) for name, kind in _SAMPLE_COLUMNS.items()))
     usage = F.when(F.col("last_seen").isNull(), "unused").otherwise(kinds)
     return (
         serving.join(used, "table_id", "left")
-        .fillna(0, list(samples))
-        .select(*serving.columns, "usename", usage.alias("usage"), *samples, "first_seen", "last_seen")
+        .fillna(0, list(_SAMPLE_COLUMNS))
+        .select(*table, "usename", usage.alias("usage"), *_SAMPLE_COLUMNS, "first_seen", "last_seen")
     )

@@ -16,7 +16,7 @@ from storekeep.functions.cells import index_link, linked_sheet
 from storekeep.functions.text import render
 from storekeep.operators.dictionary import CURATED_CELLS, FIRST_ROW, named_rows
 from storekeep.operators.ordering import sorted_list
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 INDEX_SHEET = "index"
 INDEX_CELLS = ("serial_number", "layer", *CURATED_CELLS[:2], "name_cell", "table_comment", *CURATED_CELLS[2:])
@@ -65,7 +65,9 @@ def workbook_cells(rows: DataFrame, volume_rows: int) -> DataFrame:
         own_line(2, F.lit("table_comment"), "table_comment"),
         own_line(3, *map(F.lit, (*SHEET_CELLS, "line"))),
     )
-    all_lines = F.when(sheet.isNull(), F.slice(head, 1, 1)).otherwise(F.concat(head, F.transform("sheet_columns", column_line)))
+    all_lines = F.when(sheet.isNull(), F.slice(head, 1, 1)).otherwise(
+        F.concat(head, F.transform("sheet_columns", column_line))
+    )
     captions = entries.select("file").distinct().select("file", _line(*index, 1, [*map(F.lit, INDEX_CELLS)]).alias("l"))
     lines = entries.select("file", "own_sheet", F.inline(all_lines)).unionByName(
         captions.select("file", "l.*"), allowMissingColumns=True
@@ -97,7 +99,11 @@ def dictionary_rows(cells: DataFrame) -> DataFrame:
     )
     column = F.struct(*(F.col(cell).alias(name) for cell, name in zip(INDEX_CELLS, SHEET_CELLS, strict=False)))
     listed = sorted_list("row_no", F.when(F.col("row_no") >= _FIRST_COLUMN_ROW, column).alias("column"))["column"]
-    sheets = lines.where(F.col("sheet_no") > 1).groupBy("file", "sheet").agg(F.array_compact(listed).alias("sheet_columns"))
+    sheets = (
+        lines.where(F.col("sheet_no") > 1)
+        .groupBy("file", "sheet")
+        .agg(F.array_compact(listed).alias("sheet_columns"))
+    )
 
     site, book, earlier = (F.regexp_extract("file", _FILE_NAME, group) for group in (1, 2, 3))
     misnamed = F.raise_error(render("{file} is not named <site>_<book>.xlsx", file="file"))

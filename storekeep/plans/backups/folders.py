@@ -10,7 +10,7 @@ from storekeep.operators.replies import captured_on
 from storekeep.plans.defaults import BUSINESS_DAY
 from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import read_table, read_tables
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 
 def backup_retention(spark: SparkSession, data_dir: str, *, keep: int = 30, out_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,9 @@ def table_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def mysql_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the columns of each site's allowed source tables, in the form that the dictionary takes."""
     tables, columns = read_catalog(spark, data_dir)
-    return catalog.source_columns(only_listed(tables, read_table(spark, data_dir, "name_lists"), "mysql_allow"), columns)
+    return catalog.source_columns(
+        only_listed(tables, read_table(spark, data_dir, "name_lists"), "mysql_allow"), columns
+    )
 
 
 def hive_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,9 @@ def nest_table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     named = tables.select(
         "table_id", "site_id", "platform", "schema_name", "table_name", or_empty("table_comment").alias("tbl_comment")
     )
-    return catalog.with_column_list(named, catalog.user_columns(columns), "column_name", "column_type", "column_comment")
+    return catalog.with_column_list(
+        named, catalog.user_columns(columns), "column_name", "column_type", "column_comment"
+    )
 
 
 def metastore_table_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,17 @@ from storekeep.operators import comments, manual, outline, similarity
 from storekeep.operators.catalog import SERVING
 from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import read_catalog, read_table
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 
 def column_specification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specify every commented serving column as the manual would print it, whatever the deny list says."""
     tables, columns = read_catalog(spark, data_dir)
-    return SERVING.tables(tables).join(manual.column_specifications(columns), "table_id").drop("table_id", "table_comment")
+    return (
+        SERVING.tables(tables)
+        .join(manual.column_specifications(columns), "table_id")
+        .drop("table_id", "table_comment")
+    )
 
 
 def design_manual(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

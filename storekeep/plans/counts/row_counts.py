@@ -13,7 +13,7 @@ from storekeep.operators.dictionary import table_loaders
 from storekeep.plans.defaults import RUN_DAY, WATCHED_TABLES
 from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import SCHEMAS, read_table, read_tables
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 
 def _ratio_rows(compared: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ HISTORY_START = date(2024, 2, 1)
 LOAD_TIME = datetime(2024, 4, 1, 2)
 RUN_DAY = LOAD_TIME.date()
 
-# Models learn from the runs submitted before this day and are judged on the rest.
+# Models learn from the runs submitted before this day and are tested on the rest.
 HOLDOUT_START = date(2024, 3, 18)
 
 # The tables of the source database, and those of them that are not ingested.

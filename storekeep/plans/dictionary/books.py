@@ -78,7 +78,9 @@ def dictionary_merge(
 
     The result is stored in ``merged_dictionary``, and entries that nobody has curated in ``uncurated_entries``.
     """
-    merged = dictionary.merge_books(_book_rows(spark, data_dir, book_dir), read_table(spark, data_dir, "dictionary_rows"))
+    merged = dictionary.merge_books(
+        _book_rows(spark, data_dir, book_dir), read_table(spark, data_dir, "dictionary_rows")
+    )
     output = JobOutput(spark, out_dir)
     stored = output.publish("merged_dictionary", merged)
     row = ["site_id", "row_no", "table_name"]

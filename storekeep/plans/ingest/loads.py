@@ -18,7 +18,7 @@ from storekeep.sources.databases import FolderDatabase
 from storekeep.sources.delimited import LoadFiles
 from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import read_table
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 TYPED_READINGS = "table_id bigint, create_time timestamp_ntz, total_records bigint, total_size bigint"
 

@@ -44,6 +44,7 @@ def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_column_profile(spark: SparkSession, data_dir: str, *, tables: Sequence[str] = PROFILED_TABLES) -> DataFrame:
     """Count the nulls and estimate the distinct values of each column, to choose keys and split columns."""
     profiles = (
-        column_profile(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in tables
+        column_profile(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in tables
     )
     return reduce(DataFrame.unionByName, profiles)

@@ -6,6 +6,7 @@ WITH polls AS (
            count(*) AS snapshots, sum(waiters)::BIGINT AS waits, max(waiters) AS max_waiters
     FROM polls JOIN catalog_tables t ON table_id = relation GROUP BY ALL
 )
-SELECT site_id, row_number() OVER (PARTITION BY site_id ORDER BY snapshots DESC, waits DESC, table_id)::INT AS table_rank,
+SELECT site_id,
+       row_number() OVER (PARTITION BY site_id ORDER BY snapshots DESC, waits DESC, table_id)::INT AS table_rank,
        * EXCLUDE (site_id)
 FROM totals QUALIFY table_rank <= 10

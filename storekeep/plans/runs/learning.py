@@ -12,7 +12,7 @@ from storekeep.models.run_failure import FailureModel, submissions
 from storekeep.plans.defaults import HOLDOUT_START
 from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import read_table, read_tables
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 
 def run_failure_model(
@@ -50,7 +50,7 @@ def run_duration_model(
 def log_failure_clusters(
     spark: SparkSession, data_dir: str, *, clusters: int = 32, out_dir: str | None = None
 ) -> DataFrame:
-    """Group failed jobs by cause, judging from the whole text of their logs, into at most ``clusters`` groups.
+    """Group failed jobs by cause, going by the whole text of their logs, into at most ``clusters`` groups.
 
     Each job comes with its group's ``cause``, the error commonest in it, and its own ``first_error``. The model
     is saved as ``log_clusters``.

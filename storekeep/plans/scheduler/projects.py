@@ -14,7 +14,7 @@ from storekeep.operators.runs import PROJECT
 from storekeep.plans.defaults import BUSINESS_DAY, LOAD_TIME
 from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import read_table, read_tables
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 # Run ids rise with time, so a batch of replies touches few of the run history's id ranges.
 _IDS_PER_RANGE = 1 << 22
@@ -48,7 +48,8 @@ def project_dimension_refresh(
     """
     replies = captured_on(read_table(spark, data_dir, "scheduler_replies"), day)
     dimension = projects.project_dimension(replies)
-    added = {"id": F.monotonically_increasing_id(), "create_time": moment(load_time), "last_upd_time": moment(load_time)}
+    loaded_at = moment(load_time)
+    added = {"id": F.monotonically_increasing_id(), "create_time": loaded_at, "last_upd_time": loaded_at}
     output = JobOutput(spark, out_dir)
     output.publish("rejected_project_replies", rejected_replies(replies, *projects.DIMENSION_KINDS))
     stored = output.publish("project_dimension", dimension.withColumns(added))
@@ -91,7 +92,9 @@ def parse_run_replies(spark: SparkSession, data_dir: str, *, out_dir: str | None
     replies = read_table(spark, data_dir, "scheduler_replies")
     JobOutput(spark, out_dir).publish("rejected_run_replies", rejected_replies(replies, "executions"))
     reply = ["reply_id", "pos", "site_id", "flow_id", "project_id"]
-    return run_reports(replies).select(*reply, "exec_id", "submit_user", "status", "submit_time", "start_time", "end_time")
+    return run_reports(replies).select(
+        *reply, "exec_id", "submit_user", "status", "submit_time", "start_time", "end_time"
+    )
 
 
 def merge_run_history(replies: DataFrame, output: JobOutput) -> DataFrame:

@@ -17,7 +17,7 @@ from storekeep.operators.runs import FLOW, PROJECT
 from storekeep.plans.defaults import BUSINESS_DAY
 from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import read_table, read_tables
-from storekeep.sources.workspace import materialize, small_frame
+from storekeep.workspace import materialize, small_frame
 
 
 def _requests(
@@ -30,7 +30,9 @@ def _requests(
         sites = read_table(spark, data_dir, "scheduler_replies").select("site_id").distinct()
     else:
         sites = small_frame(spark, [(site_id,)], "site_id bigint")
-    return sites.withColumns({"project_name": F.lit(project.strip(WHITE_SPACE)), "job_id": F.lit(job.strip(WHITE_SPACE))})
+    return sites.withColumns(
+        {"project_name": F.lit(project.strip(WHITE_SPACE)), "job_id": F.lit(job.strip(WHITE_SPACE))}
+    )
 
 
 def recent_runs(

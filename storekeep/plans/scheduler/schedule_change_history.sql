@@ -7,7 +7,8 @@ WITH seen AS (
               lag(cron_expression) OVER (PARTITION BY site_id, project_name ORDER BY captured_at, reply_id) AS opens
     FROM seen
 ), versions AS (
-    SELECT *, sum(opens::INT) OVER (PARTITION BY site_id, project_name ORDER BY captured_at, reply_id)::INT AS version_no
+    SELECT *, sum(opens::INT) OVER (PARTITION BY site_id, project_name ORDER BY captured_at, reply_id)::INT
+              AS version_no
     FROM marked
 )
 SELECT site_id, project_name, version_no, cron_expression, min(captured_at) AS valid_from,

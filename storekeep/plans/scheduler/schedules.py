@@ -13,7 +13,7 @@ from storekeep.operators.runs import PROJECT
 from storekeep.plans.defaults import BUSINESS_DAY, RUN_DAY
 from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import read_table, read_tables, spread
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 
 def extract_schedule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,9 @@ def missed_schedules(spark: SparkSession, data_dir: str, *, day: date = BUSINESS
 def cron_fire_times(spark: SparkSession, data_dir: str, *, day: date = RUN_DAY, days: int = 7) -> DataFrame:
     """Check each scheduled project's cron expression, and work out its starts in the ``days`` from ``day`` on."""
     facts = project_facts(read_table(spark, data_dir, "scheduler_replies"), "schedule")
-    return schedules.fire_times(facts.where(is_filled("cron_expression")).select(*PROJECT, "cron_expression"), day, days)
+    return schedules.fire_times(
+        facts.where(is_filled("cron_expression")).select(*PROJECT, "cron_expression"), day, days
+    )
 
 
 def schedule_change_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -9,8 +9,8 @@ class SharedPath:
     """A path on a Hadoop file system. Table data never passes through this class."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._root = path.rstrip("/")
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._root = str(path).rstrip("/")
         self._files = self._path("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _path(self, name: str):
@@ -24,6 +24,10 @@ class SharedPath:
         """Whether the path, or the named file below it, exists."""
         return self._files.exists(self._path(name))
 
+    def size(self) -> int:
+        """The file's length in bytes."""
+        return self._files.getFileStatus(self._path("")).getLen()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's direct entries."""
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path("")))

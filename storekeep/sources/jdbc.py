@@ -12,7 +12,7 @@ from storekeep.functions.quoting import column
 from storekeep.operators.conversion import ErrorLimits, TypedLoad
 from storekeep.sources.databases import declared_schema
 from storekeep.sources.dialects import DIALECTS, dialect_of
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 SETTING_PREFIX = "spark.storekeep.jdbc"
 
@@ -52,7 +52,9 @@ class Connection:
     @classmethod
     def from_settings(cls, spark: SparkSession, name: str) -> "Connection":
         """The connection given by the session settings ``spark.storekeep.jdbc.<name>.{url,user,password}``."""
-        url, user, password = (spark.conf.get(f"{SETTING_PREFIX}.{name}.{k}", None) for k in ("url", "user", "password"))
+        url, user, password = (
+            spark.conf.get(f"{SETTING_PREFIX}.{name}.{k}", None) for k in ("url", "user", "password")
+        )
         if not url:
             raise LookupError(f"{SETTING_PREFIX}.{name}.url is not set")
         return cls(url, user, password)
@@ -102,7 +104,8 @@ class JdbcDatabase:
         """The rows of a query that the database runs.
 
         The read is divided into ranges of the number or date column ``split_by``, by default the first whole
-        number column. The outer ranges are open and one takes the nulls, so the choice affects only speed.
+        number column. The outer ranges are open and one takes the nulls, so the choice affects only speed. Each
+        range is a query of its own, so the rows should not change meanwhile.
         """
         return self._split_read(f"({sql.strip().removesuffix(';')}\n) answer", split_by)
 

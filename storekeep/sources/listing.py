@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storekeep.sources.files import SharedPath
-from storekeep.sources.workspace import materialize, small_frame
+from storekeep.workspace import materialize, small_frame
 
 _ENTRY = "path string, size_bytes bigint, is_folder boolean"
 

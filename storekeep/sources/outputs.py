@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from storekeep.sources.outbox import Outbox
 from storekeep.sources.versioned import VersionedFolder, VersionedTable
-from storekeep.sources.workspace import scratch_folder
+from storekeep.workspace import scratch_folder
 
 
 class JobOutput:

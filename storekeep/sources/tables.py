@@ -1,11 +1,19 @@
 """The operating tables that the jobs read, with their declared schemas.
 
-A data folder holds each table as ``<name>.parquet``, a file or a folder of files. Every table covers many
-warehouse installations, called sites. Names and process ids mean something only within their site.
+A data folder holds each table as ``<name>.parquet``, a file or a folder of files, or as a versioned table
+``<name>`` that a job has stored there. Every table covers many warehouse installations, called sites. Names and
+process ids mean something only within their site.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
+from storekeep.sources.files import SharedPath
+from storekeep.sources.versioned import COMMITS, VersionedTable
+
+_SPREAD_BYTES = 128 * 1024
+
 SCHEMAS = {
     # One row per workflow run. Times are epoch milliseconds, and -1 until the run starts or ends.
     "execution_flows": """
@@ -56,8 +64,17 @@ SCHEMAS = {
 }
 
 
+def stored_table_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """The sorted names of the tables in a data folder."""
+    folder = SharedPath(spark, data_dir)
+    tables = (name for name in folder.names() if name.endswith(".parquet") or folder.exists(f"{name}/{COMMITS}"))
+    return sorted({name.removesuffix(".parquet") for name in tables})
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder. One without a declared schema brings its own."""
+    if SharedPath(spark, data_dir).exists(f"{name}/{COMMITS}"):
+        return VersionedTable(spark, f"{data_dir}/{name}").read()
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
@@ -73,12 +90,17 @@ def read_catalog(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a table out to all cores if its files make fewer tasks than that, ahead of costly work on each row.
+    """Deal a few well-compressed files out to idle cores, ahead of costly work on each row.
 
-    A large table already has enough tasks and is not shuffled. Later filters still reach the scan.
+    A large table already has enough tasks, and a tiny one needs no more, so neither is shuffled. Later filters
+    still reach the scan.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    spark = scan.sparkSession
+    cores, tasks = spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if tasks * 2 > cores:
+        return scan
+    wanted = min(cores, sum(SharedPath(spark, unquote(file)).size() for file in scan.inputFiles()) // _SPREAD_BYTES)
+    return scan.repartition(wanted) if wanted > tasks else scan
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 
 from storekeep.operators.ordering import latest_by
 from storekeep.sources.files import SharedPath
-from storekeep.sources.workspace import small_frame
+from storekeep.workspace import small_frame
+
+COMMITS = "_commits"
 
 _PART = "part"
 _WHOLE = ""
@@ -86,8 +88,7 @@ class VersionedTable(VersionedFolder):
     """A Parquet table with atomic replace, append and upsert.
 
     With a ``partition`` expression, a non-null date or number, a change rewrites only the partitions it
-    touches. A write that names the ``batch_id`` of the last commit is skipped, so a stream may replay its
-    last batch after a stop.
+    touches. A write that repeats the last ``batch_id`` is skipped, so a stream may replay that batch after a stop.
     """
 
     def __init__(
@@ -135,6 +136,12 @@ class VersionedTable(VersionedFolder):
         self.replace(touched, latest_by(known, key, order), batch_id)
         return touched
 
+    def compact(self, max_folders: int = 16) -> None:
+        """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
+        scattered = [part for part, folders in self.version().folders.items() if len(folders) > max_folders]
+        if scattered:
+            self.replace(scattered, self.read(scattered))
+
     def _write(self, rows: DataFrame, is_replaced: Callable[[str], bool], batch_id: int | None) -> None:
         base = self.version()
         if batch_id is not None and batch_id == base.batch_id:
@@ -142,7 +149,8 @@ class VersionedTable(VersionedFolder):
         folders = {part: kept for part, kept in base.folders.items() if not is_replaced(part)}
         for part, folder in self._write_files(rows).items():
             folders[part] = [*folders.get(part, ()), folder]
-        self._commit(Version(base.number + 1, folders, rows.schema.jsonValue(), batch_id))
+        last_batch = base.batch_id if batch_id is None else batch_id
+        self._commit(Version(base.number + 1, folders, rows.schema.jsonValue(), last_batch))
 
     def _write_files(self, rows: DataFrame) -> dict[str, str]:
         name = _new_folder_name()
@@ -157,7 +165,7 @@ class VersionedTable(VersionedFolder):
 
 
 def _commit_file(number: int) -> str:
-    return f"_commits/{number:08d}.json"
+    return f"{COMMITS}/{number:08d}.json"
 
 
 def _new_folder_name() -> str:

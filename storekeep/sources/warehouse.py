@@ -1,6 +1,7 @@
 """Tables of the Spark or Hive catalog, among them the day-partitioned ORC tables of the raw layer."""
 
 import hashlib
+import json
 import uuid
 from collections.abc import Mapping
 
@@ -13,6 +14,9 @@ from storekeep.functions.quoting import column, identifier, literal
 from storekeep.sources.databases import declared_schema
 from storekeep.sources.files import SharedPath
 
+_MODE_OPTION = "partitionOverwriteMode"
+_MODE_SETTING = f"spark.sql.sources.{_MODE_OPTION}"
+
 
 class Warehouse:
     """A catalog database whose tables lie in folders below ``location``.
@@ -86,7 +90,7 @@ class DayPartitionedTable:
         fields = [field for field in schema if field.name != PARTITION_COLUMN]
         self._columns = [column(field.name) for field in fields]
         wanted = StructType([*fields, StructField(PARTITION_COLUMN, StringType())])
-        options = {"compression": "none", "partitionOverwriteMode": "dynamic"}
+        options = {"compression": "none", _MODE_OPTION: "dynamic"}
         warehouse.create_table(name, wanted, "orc", comment, PARTITION_COLUMN, options)
         if (stored := warehouse.read(name).schema).simpleString() != wanted.simpleString():
             raise ValueError(f"{name} is defined as {stored.simpleString()}, but the rows are {wanted.simpleString()}")
@@ -108,10 +112,18 @@ class DayPartitionedTable:
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace every day that occurs in the rows' ``partition_day`` column, and leave the others alone."""
+        if self._overwrite_mode().lower() != "dynamic":
+            raise ValueError(f"{self._name} was defined elsewhere and would lose all days; set {_MODE_SETTING}=dynamic")
         # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
         batch = rows.select(*self._columns, PARTITION_COLUMN).hint("rebalance", PARTITION_COLUMN)
         batch.write.insertInto(self._warehouse.qualified(self._name), overwrite=True)
 
+    def _overwrite_mode(self) -> str:
+        spark = self._warehouse.spark
+        (described,) = spark.sql(f"DESCRIBE EXTENDED {self._warehouse.qualified(self._name)} AS JSON").first()
+        options = {name.lower(): value for name, value in json.loads(described).get("storage_properties", {}).items()}
+        return options.get(_MODE_OPTION.lower()) or spark.conf.get(_MODE_SETTING)
+
 
 def _column_definition(field: StructField) -> str:
     definition = StructType([StructField(field.name, field.dataType)]).toDDL()

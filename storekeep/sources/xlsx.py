@@ -21,7 +21,7 @@ from storekeep.functions.quoting import replace_each
 from storekeep.functions.text import or_null, render
 from storekeep.operators.ordering import sorted_list
 from storekeep.sources.listing import open_filesystem
-from storekeep.sources.workspace import materialize
+from storekeep.workspace import materialize
 
 SHEET = ("file", "sheet_no", "sheet")
 
@@ -30,7 +30,8 @@ _STANDARD = "http://schemas.openxmlformats.org"
 _RELATION = f"{_STANDARD}/officeDocument/2006/relationships"
 _TYPE = "application/vnd.openxmlformats"
 _RELATIONSHIPS = f'<Relationships xmlns="{_STANDARD}/package/2006/relationships">'
-_WORKSHEET = f'<worksheet xmlns="{_STANDARD}/spreadsheetml/2006/main"><sheetData>{{rows}}</sheetData>{{links}}</worksheet>'
+_SPREADSHEET = f"{_STANDARD}/spreadsheetml/2006/main"
+_WORKSHEET = f'<worksheet xmlns="{_SPREADSHEET}"><sheetData>{{rows}}</sheetData>{{links}}</worksheet>'
 _WORKBOOK, _WORKBOOK_RELATIONS = "xl/workbook.xml", "xl/_rels/workbook.xml.rels"
 
 # Each part that lists the sheets: its start, its entry for one sheet, and its end.
@@ -49,7 +50,7 @@ _LISTING_PARTS = {
         "</Relationships>",
     ),
     _WORKBOOK: (
-        f'<workbook xmlns="{_STANDARD}/spreadsheetml/2006/main" xmlns:r="{_RELATION}"><sheets>',
+        f'<workbook xmlns="{_SPREADSHEET}" xmlns:r="{_RELATION}"><sheets>',
         '<sheet name="{name}" sheetId="{no}" r:id="rId{no}"/>',
         '</sheets><calcPr fullCalcOnLoad="1"/></workbook>',
     ),
@@ -180,7 +181,9 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     )
     strings = elements("si", "xl/sharedStrings.xml").select("file", "pos", _text(element).alias("shared"))
     links = elements("hyperlink", "xl/worksheets/").select(
-        "file", "part", _attribute(element, "ref").alias("at"), _unescaped(_attribute(element, "location")).alias("link")
+        "file", "part", _attribute(element, "ref").alias("at"), _unescaped(
+            _attribute(element, "location")
+        ).alias("link")
     )
     stored = F.get(_elements(element, "v", 1), 0)
     is_inline = element.contains("<is>")

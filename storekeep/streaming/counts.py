@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from storekeep.operators.counts import COUNT_ORDER, TABLE_DAY, daily_counts
 from storekeep.sources.versioned import VersionedTable
-from storekeep.sources.workspace import materialize
 from storekeep.streaming.base import TableStream
+from storekeep.workspace import materialize
 
 
 class DailyCountStream(TableStream):

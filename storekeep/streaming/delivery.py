@@ -13,8 +13,8 @@ from storekeep.functions.times import wall_clock
 from storekeep.sources.outbox import OUTBOX_SCHEMA
 from storekeep.sources.versioned import VersionedTable
 from storekeep.sources.webhook import Sender
-from storekeep.sources.workspace import materialize
 from storekeep.streaming.base import TableStream
+from storekeep.workspace import materialize
 
 _TRIES = "array<struct<tried_ms: bigint, error: string>>"
 
@@ -135,4 +135,6 @@ class AlertDeliveryStream(TableStream):
 
         schema = StructType([*alerts.schema, *StructType.fromDDL("tried_ms bigint, error string")])
         outcomes = materialize(alerts.repartition(self._senders, "alert_id").mapInArrow(post, schema))
-        return outcomes.withColumn("tries", F.array_append("tries", F.struct("tried_ms", "error"))).select(*alerts.columns)
+        return outcomes.withColumn("tries", F.array_append("tries", F.struct("tried_ms", "error"))).select(
+            *alerts.columns
+        )

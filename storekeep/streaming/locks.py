@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from storekeep.operators.locks import SESSION, SNAPSHOT, relation_locks, wait_pairs
 from storekeep.operators.skew import restrict
 from storekeep.sources.versioned import VersionedTable
-from storekeep.sources.workspace import materialize
 from storekeep.streaming.base import TableStream
+from storekeep.workspace import materialize
 
 _SNAPSHOT_SCHEMA = "site_id bigint, sampled_at timestamp_ntz"
 
@@ -48,6 +48,8 @@ class BlockingSessionStream(TableStream):
         key, stored = [*SNAPSHOT, "w_pid", "l_pid"], self._pairs.read(days)
         pairs = wait_pairs(samples, sessions).where(~F.col("is_self")).select(*stored.columns).distinct()
         self._pairs.append(pairs.join(stored, key, "left_anti").select(*stored.columns), batch_id)
+        self._samples.compact()
+        self._pairs.compact()
 
     def read(self) -> DataFrame:
         """One row per snapshot, waiter and holder."""
@@ -99,6 +101,7 @@ class WaitEpisodeStream(TableStream):
         pieces = self._episodes.read(open_days).drop("long_wait").unionByName(singles)
         self._episodes.replace(open_days, self._merged(pieces), batch_id)
         self._polls.append(unseen, batch_id)
+        self._polls.compact()
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         """Merge pieces that overlap or nearly touch. A waiter has at most one piece per poll."""

@@ -14,14 +14,14 @@ QUARANTINE = "quarantine"
 class ReplyLandingStream(Stream):
     """Validates replies, lands the good ones by kind and day, and quarantines the rest with their verdict.
 
-    Both go through one file sink, so each body is read and judged once and a batch commits as a whole. The
+    Both go through one file sink, so each body is read and checked once and a batch commits as a whole. The
     folders are ``area=<kind>/day=<date>``, and ``area=quarantine/day=<first of the month>`` for the few bad ones.
     """
 
     inputs = ("scheduler_replies",)
 
     def writer(self, replies: DataFrame) -> DataStreamWriter:
-        """Judge each reply and append it to its folder. Nothing is shuffled."""
+        """Check each reply and append it to its folder. Nothing is shuffled."""
         is_good, day = F.col("verdict") == LANDED, F.col("captured_at").cast("date")
         placed = replies.withColumn("verdict", verdict()).withColumns(
             {

@@ -12,8 +12,8 @@ from storekeep.operators.ordering import latest_by
 from storekeep.operators.runs import FLOW_DAY, RUN_ORDER, outcome_counts, started_runs
 from storekeep.sources.outbox import Outbox, alert_id
 from storekeep.sources.versioned import VersionedTable
-from storekeep.sources.workspace import materialize
 from storekeep.streaming.base import Stream, TableStream
+from storekeep.workspace import materialize
 
 FAILURE_MESSAGE = "[site {site_id}] Flow {flow_id} of project {project_name} failed on {run_day} (run {exec_id})"
 

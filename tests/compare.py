@@ -37,5 +37,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
     got, wanted = row_counts(actual), row_counts(expected)
     surplus, missing = list(got - wanted), list(wanted - got)
     if surplus or missing:
-        raise AssertionError(f"{len(surplus)} surplus rows like {surplus[:2]}; {len(missing)} missing like {missing[:2]}")
+        raise AssertionError(
+            f"{len(surplus)} surplus rows like {surplus[:2]}; {len(missing)} missing like {missing[:2]}"
+        )
     return actual.num_rows

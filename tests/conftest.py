@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
             # Not UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
             "spark.ui.showConsoleProgress": "false",
         },
     )

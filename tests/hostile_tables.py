@@ -60,7 +60,9 @@ class HostileTables(random.Random):
     def execution_flows(self):
         for exec_id in range(900):
             start = MIDNIGHT_MS + self.randint(-40, 12) * 7_200_000 + self._any(0, 0, -1, 1, 120_000)
-            end = self._any(None, -1, start - 5, start, start + 1, start + 300_000, start + 7_200_000, start + 172_800_000)
+            end = self._any(
+                None, -1, start - 5, start, start + 1, start + 300_000, start + 7_200_000, start + 172_800_000
+            )
             status = self._any(50, 50, 50, 70, 70, 60, 80, 30, 110, 7, None)
             flow = (self.choice(SITES), self.choice(PROJECTS[:-1]), self.choice(FLOWS))
             times = (self._any(start - 999, start - 999, None, -1), self._any(*[start] * 8, None, -1), end)
@@ -82,10 +84,14 @@ class HostileTables(random.Random):
             return self._any(None, [], *[[self._any(None, {}, *[item()] * 8) for _ in range(self.randint(1, 4))]] * 8)
 
         def run():
-            return {"execId": self._any(None, *range(9)), "status": self._any("OK", None), "startTime": 5, "endTime": -1}
+            return {
+                "execId": self._any(None, *range(9)), "status": self._any("OK", None), "startTime": 5, "endTime": -1
+            }
 
         return {
-            "projects": {"projects": some(lambda: {"projectId": self._any(1, 2, None), "projectName": self.choice(PROJECTS)})},
+            "projects": {
+                "projects": some(lambda: {"projectId": self._any(1, 2, None), "projectName": self.choice(PROJECTS)})
+            },
             "flows": {"flows": some(lambda: {"flowId": self.choice(FLOWS)})},
             "schedule": {"schedule": self._any(None, *[{"cronExpression": self.choice(CRONS)}] * 5)},
             "executions": {"projectId": self._any(LONG_MAX, None), "executions": some(run)},
@@ -100,7 +106,9 @@ class HostileTables(random.Random):
             return self._any("<tr>", "<TR class=x>") + "".join(f"<Td>{cell}</tD>" for cell in cells) + "</tr>"
 
         def paragraph():
-            name = self._any('id="project-description"', "class=a ID='project-description-2'", 'data-id="project-description"')
+            name = self._any(
+                'id="project-description"', "class=a ID='project-description-2'", 'data-id="project-description"'
+            )
             return f"<P {name}>{self._any(' a <i>b</i>', '&lt;p&gt;', '', '日&#25209;')}</p>"
 
         frames = ["{}"] * 12 + ["<!-- {} -->", "<SCRIPT>'{}'</script>", "<tr><td>open{}", "<!-- {}"]
@@ -113,7 +121,9 @@ class HostileTables(random.Random):
             kind = self.choice(kinds)
             captured_at = MIDNIGHT + timedelta(self._any(-40, -2, -1, 0, 0, 0, 1), self._any(0, 0, 60, 4000, 86_399))
             body = self._page_body(captured_at) if "page" in kind else json.dumps(self._json_body(kind), indent=1)
-            broken = self._any(None, "", body[:-1], body[: len(body) // 2], f"{body} x", f"[{body}]", "{'a': 1}", "null")
+            broken = self._any(
+                None, "", body[:-1], body[: len(body) // 2], f"{body} x", f"[{body}]", "{'a': 1}", "null"
+            )
             asked = (self._any(*PROJECTS, None), self._any("main", "", None))
             answer = (self._any(*[200] * 8, 500, None), self._any(*[body] * 4, f"\n {body} ", broken))
             yield reply_id, self.choice(SITES), kind, *asked, captured_at, *answer
@@ -126,7 +136,9 @@ class HostileTables(random.Random):
                 yield table_id, site, *schema, name, self.choice(TEXTS), self._any(params, [*params, None], [], None)
 
     def catalog_columns(self):
-        types = [("int", "int"), ("INT", "int(11)"), ("text", "string"), ("x", "numeric(2) daterange character varying")]
+        types = [
+            ("int", "int"), ("INT", "int(11)"), ("text", "string"), ("x", "numeric(2) daterange character varying")
+        ]
         defaults = [*TEXTS, "nextval('s')", "now()", "'unknown'", "NOW()"]
         for table_id in range(300):
             for ordinal in self.sample(range(-2, 14), self._any(0, 1, 2, 5, 8, 12)):
@@ -155,7 +167,9 @@ class HostileTables(random.Random):
         table_lists = ("ingest_deny", "mysql_allow", "hive_deny", "gp_allow", "manual_deny", "count_watch")
         for _ in range(250):
             yield self.choice(SITES), self.choice(table_lists), self._any(*TABLES, self._padded(TABLES), None), None
-            request = (self._any(*[self._padded(PROJECTS)] * 8, "nobody", None), self._any(*[self._padded(JOBS)] * 8, None))
+            request = (
+                self._any(*[self._padded(PROJECTS)] * 8, "nobody", None), self._any(*[self._padded(JOBS)] * 8, None)
+            )
             yield self.choice(SITES), self._any("run_request", "log_request"), *request
 
     def count_history(self):
@@ -174,17 +188,23 @@ class HostileTables(random.Random):
             size = self._any("5", "9" * 14, str(self.randrange(10**6))) if table_id % 4 else "5"
             values = [str(at), str(self.randrange(9)), size]
             if table_id % 2 and self.random() < 0.4:
-                values = [self._any(values[0], values[0], self.choice(odd_times)), self.choice(NUMBERS), self.choice(NUMBERS)]
+                values = [
+                    self._any(values[0], values[0], self.choice(odd_times)), self.choice(NUMBERS), self.choice(NUMBERS)
+                ]
             yield table_id, *values
 
     def lock_samples(self):
         for _ in range(1000):
             lock = (self._any(*range(8, 18), None), self._any(*range(38, 47), 133, 999, None))
-            row = (self.choice(SITES), self._poll(), *lock, self._any("ShareLock", "ExclusiveLock"), self.random() < 0.6)
+            row = (
+                self.choice(SITES), self._poll(), *lock, self._any("ShareLock", "ExclusiveLock"), self.random() < 0.6
+            )
             yield from [row] * self._any(1, 1, 1, 2)
 
     def session_samples(self):
-        statements = [None, "<IDLE>", " <idle>", "", "SELECT  1\x0b", "select 'it''s' from a2", "update B set x = 'open"]
+        statements = [
+            None, "<IDLE>", " <idle>", "", "SELECT  1\x0b", "select 'it''s' from a2", "update B set x = 'open"
+        ]
         keys = {(self.choice(SITES), self._poll(), self.randrange(8, 18)) for _ in range(1200)}
         for key in sorted(keys):
             yield *key, self._any("ann", "分析", None), self.choice(statements), None

@@ -11,7 +11,9 @@ from storekeep.sources.versioned import VersionedTable
 def test_options_follow_each_jobs_signature():
     parse = cli.build_parser().parse_args
     monitor = parse(["row_count_monitor", "data", "--day", "2024-05-06", "--tables", "a", "b"])
-    assert (monitor.data_dir, monitor.day, monitor.tables, monitor.out_dir) == ("data", date(2024, 5, 6), ["a", "b"], None)
+    assert (monitor.data_dir, monitor.day, monitor.tables, monitor.out_dir) == (
+        "data", date(2024, 5, 6), ["a", "b"], None
+    )
     assert parse(["copy_table_candidates", "data", "--threshold", "9/10"]).threshold == Fraction(9, 10)
     assert parse(["warehouse_sql_scan", "data", "--parameters", '{"status": 60}']).parameters == {"status": 60}
     with pytest.raises(SystemExit):

@@ -55,7 +55,9 @@ def test_each_alert_gets_up_to_three_tries_and_a_restart_repeats_none(spark, tmp
 @pytest.mark.parametrize(("answer", "accepted"), [(b'{"errcode": 0}', True), (b"ok", True), (b'{"errcode": 7}', False)])
 def test_the_sender_posts_json_and_heeds_error_codes(monkeypatch, answer, accepted):
     requests = []
-    monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: requests.append(request) or io.BytesIO(answer))
+    monkeypatch.setattr(
+        urllib.request, "urlopen", lambda request, timeout: requests.append(request) or io.BytesIO(answer)
+    )
     send = webhook_sender("https://chat.example.invalid/send?token=made-up")
     if accepted:
         send("id", '{"text": "日"}', 1)

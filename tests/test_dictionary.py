@@ -53,7 +53,9 @@ def test_a_first_book_has_a_sheet_for_each_allowed_table(spark, tmp_path, out_di
     folder = data_folder(
         tmp_path,
         catalog_tables=[(1, 1, "mysql", "front", "a"), (2, 1, "mysql", "front", "b")],
-        catalog_columns=[(1, 2, "Été", "varchar", "varchar(9)"), (1, 1, "ID", "int", "int(11)"), (2, 1, "x", "int", "int")],
+        catalog_columns=[
+            (1, 2, "Été", "varchar", "varchar(9)"), (1, 1, "ID", "int", "int(11)"), (2, 1, "x", "int", "int")
+        ],
         name_lists=[(1, "mysql_allow", "a")] * 2,
     )
     books.dictionary_build_mysql(spark, folder, out_dir=out_dir)

@@ -17,7 +17,9 @@ def test_duration_quantiles_have_a_small_rank_error(spark):
     chance = random.Random(7)
     flows = {f"f{n}": sorted(int(chance.lognormvariate(9, 2)) for _ in range(n)) for n in (1, 2, 7, 30_000)}
     runs = [(0, 1, "p", flow, 50, None, 0, 5, 5 + ms) for flow, durations in flows.items() for ms in durations]
-    odd = [(0, 1, "p", "f1", status, None, 0, *times) for status, *times in [(70, 0, 9), (50, -1, 9), (50, 9, 8), (50, 9)]]
+    odd = [
+        (0, 1, "p", "f1", status, None, 0, *times) for status, *times in [(70, 0, 9), (50, -1, 9), (50, 9, 8), (50, 9)]
+    ]
     estimates = tuples(run_trends.duration_quantiles(frame(spark, "execution_flows", runs + odd)))
     assert len(estimates) == len(flows)
     for _, _, flow, count, longest, *quantiles in estimates:

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from storekeep.plans.ingest.external import list_landing_area
 from storekeep.sources.delimited import LoadFiles
 from storekeep.sources.listing import list_files
 from tests.build import frame, tuples
@@ -41,7 +42,7 @@ def test_listing_shows_empty_hidden_and_deep_files_but_no_folders(spark, tmp_pat
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(b"x" * size)
     (tmp_path / "spare").mkdir()
-    assert dict(list_files(spark, f"file:{tmp_path}/").collect()) == sizes
+    assert dict(list_landing_area(spark, root=f"file:{tmp_path}/").collect()) == sizes
     assert tuples(list_files(spark, str(tmp_path / ".hidden/.crc"))) == [(".crc", 2)]
     assert list_files(spark, str(tmp_path / "spare")).isEmpty()
     with pytest.raises(FileNotFoundError):

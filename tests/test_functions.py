@@ -23,7 +23,9 @@ def test_render_keeps_braces_and_percent_signs_in_values(spark):
 
 
 def test_whole_number_is_strict(spark):
-    expected = {"-1": -1, "007": 7, str(2**63 - 1): 2**63 - 1} | dict.fromkeys([str(2**63), "", " 7", "7\n", "+7", "7.0"])
+    expected = {"-1": -1, "007": 7, str(2**63 - 1): 2**63 - 1} | dict.fromkeys(
+        [str(2**63), "", " 7", "7\n", "+7", "7.0"]
+    )
     assert evaluate(spark, numbers.whole_number, expected) == expected
 
 
@@ -68,7 +70,9 @@ def test_only_exactly_written_real_dates_and_times_parse(spark):
 
 def test_layers_go_by_prefix_and_case(spark):
     expected = {"dim_a": ("dim", 3), "dmz": ("dm", 5), "apple": ("app", 6), "tmp": ("tmp", 7), "ODS_a": ("tmp", 8)}
-    assert evaluate(spark, lambda name: F.struct(layers.table_layer(name), layers.layer_rank(name)), expected) == expected
+    assert evaluate(
+        spark, lambda name: F.struct(layers.table_layer(name), layers.layer_rank(name)), expected
+    ) == expected
 
 
 def test_only_one_whole_strict_json_object_is_valid(spark):

@@ -17,7 +17,9 @@ def closure(edges) -> dict:
     nodes = {node for edge in edges for node in edge}
     for via, start, end in itertools.product(nodes, repeat=3):
         if (start, via) in distance and (via, end) in distance:
-            distance[start, end] = min(distance.get((start, end), len(nodes)), distance[start, via] + distance[via, end])
+            distance[start, end] = min(
+                distance.get((start, end), len(nodes)), distance[start, via] + distance[via, end]
+            )
     return distance
 
 
@@ -54,7 +56,9 @@ def test_cycles_on_both_sides_of_the_size_limit(edges):
 
 
 def test_joins_follow_a_chain_longer_than_the_union_of_steps_may_grow(spark):
-    chain = frame(spark, "g int, source int, target int, from_origin boolean", [(0, n, n + 1, n == 0) for n in range(11)])
+    chain = frame(
+        spark, "g int, source int, target int, from_origin boolean", [(0, n, n + 1, n == 0) for n in range(11)]
+    )
     assert tuples(graphs.shortest_distances(chain, ["g"], max_task_edges=0)) == [(0, 0, n, n) for n in range(1, 12)]
 
 

@@ -58,7 +58,9 @@ def test_lower_median_is_exact(spark):
 
 
 def test_carry_forward_crosses_slices_without_a_value(spark):
-    rows = frame(spark, "g int, t int, v string", [(1, 0), (1, 1, "a"), (1, 12), (1, 25), (1, 26, "b"), (1, 27), (2, 30)])
+    rows = frame(
+        spark, "g int, t int, v string", [(1, 0), (1, 1, "a"), (1, 12), (1, 25), (1, 26, "b"), (1, 27), (2, 30)]
+    )
     filled = ordering.carry_forward(rows, ["g"], F.floor(F.col("t") / 10), ["t"], "v")
     assert [row[2] for row in tuples(filled)] == [None, "a", "a", "a", "b", "b", None]
 

@@ -8,11 +8,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from storekeep.operators.conversion import ErrorLimits
+from storekeep.plans.catalog.columns import metastore_table_stats
 from storekeep.plans.ingest import external
 from storekeep.plans.ingest.copies import CopyError, replicate
 from storekeep.sources.dialects import DIALECTS, dialect_of
 from storekeep.sources.jdbc import SETTING_PREFIX, Connection, JdbcDatabase, LoadError
-from tests.build import frame, stored, tuples
+from storekeep.sources.tables import read_catalog
+from tests.build import frame, tuples
 
 DATABASE_ERRORS = (Py4JJavaError, PySparkException)
 
@@ -25,7 +27,9 @@ def connect(spark, name: str) -> JdbcDatabase:
 @pytest.fixture
 def database(spark) -> JdbcDatabase:
     database = connect(spark, "main")
-    database.execute('CREATE TABLE "t" ("id" INT PRIMARY KEY, "code" VARCHAR(3))', """INSERT INTO "t" VALUES (1, 'a')""")
+    database.execute(
+        'CREATE TABLE "t" ("id" INT PRIMARY KEY, "code" VARCHAR(3))', """INSERT INTO "t" VALUES (1, 'a')"""
+    )
     return database
 
 
@@ -83,6 +87,12 @@ def test_replace_keeps_the_definition_and_may_read_its_own_target(database):
     assert database.read("t").isEmpty() and database.table_schema("t") == definition
 
 
+def test_a_table_of_the_data_folder_is_appended_or_swapped_in(spark, database, tmp_path):
+    frame(spark, "id int, code string", [(2, "b")]).write.parquet(str(tmp_path / "t.parquet"))
+    assert tuples(external.load_database(spark, str(tmp_path), target="main", table="t")) == [(1, "a"), (2, "b")]
+    assert tuples(external.load_database(spark, str(tmp_path), target="main", table="t", replace=True)) == [(2, "b")]
+
+
 def test_a_task_that_commits_twice_doubles_no_row(spark, database, monkeypatch):
     count_rows = database._row_count
 
@@ -121,7 +131,9 @@ def test_a_catalog_is_extracted_from_a_metastore_database(spark, out_dir):
     tables = {
         "DBS (DB_ID BIGINT, NAME VARCHAR(9))": "(1, 'dw')",
         "TBLS (TBL_ID BIGINT, DB_ID BIGINT, SD_ID BIGINT, TBL_NAME VARCHAR(9))": "(2, 1, 3, 'a'), (9, 1, NULL, 'bare')",
-        "TABLE_PARAMS (TBL_ID BIGINT, PARAM_KEY VARCHAR(9), PARAM_VALUE CLOB)": "(2, 'comment', 'A'), (2, 'numRows', '5')",
+        "TABLE_PARAMS (TBL_ID BIGINT, PARAM_KEY VARCHAR(9), PARAM_VALUE CLOB)": (
+            "(2, 'comment', 'A'), (2, 'numRows', '5')"
+        ),
         "SDS (SD_ID BIGINT, CD_ID BIGINT)": "(3, 4)",
         "COLUMNS_V2 (CD_ID BIGINT, INTEGER_IDX INT, COLUMN_NAME VARCHAR(9), TYPE_NAME CLOB, COMMENT VARCHAR(9))": (
             "(4, 0, 'x', 'decimal(9,2)', 'X')"
@@ -132,7 +144,9 @@ def test_a_catalog_is_extracted_from_a_metastore_database(spark, out_dir):
         metastore.execute(f"CREATE TABLE {definition}", f"INSERT INTO {definition.split()[0]} VALUES {values}")
     for site_id in (1, 2, 2):
         external.extract_catalog(spark, source="metastore", platform="hive", site_id=site_id, out_dir=out_dir)
-    catalog = stored(spark, out_dir, "catalog_tables").join(stored(spark, out_dir, "catalog_columns"), "table_id", "left")
+    assert tuples(metastore_table_stats(spark, out_dir).where("site_id = 1"), "total_records") == [(0,), (5,)]
+    extracted_tables, extracted_columns = read_catalog(spark, out_dir)
+    catalog = extracted_tables.join(extracted_columns, "table_id", "left")
     assert tuples(catalog, "site_id", "schema_name", "table_name", "table_comment", "column_name", "data_type") == [
         (site, "dw", *row) for site in (1, 2) for row in [("a", "A", "x", "decimal"), ("bare", None, None, None)]
     ]

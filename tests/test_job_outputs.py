@@ -31,11 +31,15 @@ def reply(reply_id, kind, project, body, at=NOON, status=200, site=1):
 
 
 def schedule_page(*flows: str) -> str:
-    return "".join(f"<tr>{'<td></td>' * 2}<td>{flow}</td>{'<td></td>' * 3}<td>2024-03-31 01:00</td></tr>" for flow in flows)
+    return "".join(
+        f"<tr>{'<td></td>' * 2}<td>{flow}</td>{'<td></td>' * 3}<td>2024-03-31 01:00</td></tr>" for flow in flows
+    )
 
 
 def messages(spark, out_dir) -> list[str]:
-    return sorted(json.loads(row.payload)["text"]["content"] for row in JobOutput(spark, out_dir).outbox.read().collect())
+    return sorted(
+        json.loads(row.payload)["text"]["content"] for row in JobOutput(spark, out_dir).outbox.read().collect()
+    )
 
 
 @pytest.fixture
@@ -59,7 +63,16 @@ def scheduler_dir(spark, tmp_path) -> str:
 
 def test_the_daily_alert_follows_the_zone_and_is_queued_once(spark, tmp_path, out_dir):
     early = midnight_ms(DAY) - HOUR_MS
-    runs = [(1, "a", 70), (1, "a", 50), (1, "b", 50), (1, "b", 70), (1, "c", 30), (1, "d", 120), (2, "a", 50), (3, "a", None)]
+    runs = [
+        (1, "a", 70),
+        (1, "a", 50),
+        (1, "b", 50),
+        (1, "b", 70),
+        (1, "c", 30),
+        (1, "d", 120),
+        (2, "a", 50),
+        (3, "a", None),
+    ]
     folder = data_folder(
         tmp_path,
         execution_flows=[(n, site, "p", flow, status, None, 0, early) for n, (site, flow, status) in enumerate(runs)],
@@ -110,7 +123,9 @@ def test_requests_that_lead_nowhere_are_reported(spark, scheduler_dir, out_dir):
 
 
 def test_a_single_project_can_be_asked_for(spark, scheduler_dir):
-    assert tuples(requests.recent_runs(spark, scheduler_dir, project=" p", count=2), "run_rank", "exec_id") == [(1, 2), (2, 1)]
+    assert tuples(requests.recent_runs(spark, scheduler_dir, project=" p", count=2), "run_rank", "exec_id") == [
+        (1, 2), (2, 1)
+    ]
     answer = requests.last_run_job_log(spark, scheduler_dir, project="p", job="j", site_id=1)
     assert tuples(answer) == [(1, "p", "j", "ok", "f", 2, "x" * 300_000)]
     with pytest.raises(ValueError, match="both"):
@@ -118,11 +133,15 @@ def test_a_single_project_can_be_asked_for(spark, scheduler_dir):
 
 
 def test_an_older_report_never_replaces_a_newer_one(spark, out_dir):
-    older = reply(1, "executions", "p", {"executions": [{"execId": n, "status": "RUNNING", "endTime": -1} for n in (1, 2)]})
+    older = reply(
+        1, "executions", "p", {"executions": [{"execId": n, "status": "RUNNING", "endTime": -1} for n in (1, 2)]}
+    )
     newer = reply(2, "executions", "p", {"executions": [{"execId": 2, "status": "FAILED"}, {"execId": 2**40}, {}]})
     for batch in ([newer], [older], []):
         history = projects.merge_run_history(frame(spark, "scheduler_replies", batch), JobOutput(spark, out_dir))
-    assert tuples(history, "exec_id", "status", "end_time") == [(1, "RUNNING", -1), (2, "FAILED", None), (2**40, None, None)]
+    assert tuples(history, "exec_id", "status", "end_time") == [
+        (1, "RUNNING", -1), (2, "FAILED", None), (2**40, None, None)
+    ]
 
 
 def test_the_monitor_appends_and_compares_with_its_own_last_count(spark, tmp_path, out_dir):
@@ -150,14 +169,20 @@ def test_the_report_takes_other_templates(spark, tmp_path, out_dir):
 def test_the_removal_list_has_only_expired_folders(spark, tmp_path, out_dir):
     listing = [("20190101", None), ("20200101", "a", 1), ("20200101", "a", 2), ("20220101", "a"), ("20240101", None)]
     listing += [("20240230", "a"), ("latest", "a")]
-    backup_retention(spark, data_folder(tmp_path, backup_files=[(1, "d", *line) for line in listing]), keep=2, out_dir=out_dir)
-    assert tuples(stored(spark, out_dir, "removal_list")) == [(1, "d", "20190101", None, None), (1, "d", "20200101", "a", 2)]
+    backup_retention(
+        spark, data_folder(tmp_path, backup_files=[(1, "d", *line) for line in listing]), keep=2, out_dir=out_dir
+    )
+    assert tuples(stored(spark, out_dir, "removal_list")) == [
+        (1, "d", "20190101", None, None), (1, "d", "20200101", "a", 2)
+    ]
 
 
 def test_the_gate_loads_by_both_limits_and_quarantines_every_bad_row(spark, tmp_path, out_dir):
     good = ("2024-03-10 02:30:00", "-1", None)
     readings = [(1, *good)] * 49 + [(1, "", "7.0", "7")] + [(2, *good)] * 48 + [(2, None, None, " 7")]
-    verdicts = loads.error_limit_gate(spark, data_folder(tmp_path, data_grow_info=readings), max_bad_records=1, out_dir=out_dir)
+    verdicts = loads.error_limit_gate(
+        spark, data_folder(tmp_path, data_grow_info=readings), max_bad_records=1, out_dir=out_dir
+    )
     assert tuples(verdicts, "table_id", "passed", "loaded_rows") == [(1, True, 49), (2, False, 0)]
     assert tuples(stored(spark, out_dir, "size_readings")) == [(1, datetime(2024, 3, 10, 2, 30), -1, None)] * 49
     rejected = tuples(stored(spark, out_dir, "rejected_size_readings"), "table_id", "failed_columns")
@@ -172,7 +197,9 @@ def test_the_kill_list_keeps_the_pairs_behind_it(spark, tmp_path, out_dir):
         catalog_tables=[(7, 1, "gp", "public", "t")],
     )
     lock_kill_list(spark, folder, out_dir=out_dir)
-    pairs = tuples(stored(spark, out_dir, "lock_waits"), "table_name", "w_user", "waiting_query", "l_user", "locking_query")
+    pairs = tuples(
+        stored(spark, out_dir, "lock_waits"), "table_name", "w_user", "waiting_query", "l_user", "locking_query"
+    )
     assert pairs == [("public.t", "ann", "select 1", "bob", "vacuum")]
     assert tuples(stored(spark, out_dir, "sessions_to_end"), "pid") == [(2,)]
 
@@ -186,7 +213,9 @@ def test_table_usage_names_users_and_unused_tables(spark, tmp_path):
         catalog_tables=[(n, site, "gp", *name) for n, (site, *name) in enumerate(tables)] + [(9, 1, "hive", "dw", "t")],
         session_samples=[(1, NOON, pid, *sample) for pid, sample in enumerate(samples)],
     )
-    assert tuples(statement_table_usage(spark, folder), "table_id", "usename", "usage", "read_samples", "write_samples") == [
+    assert tuples(
+        statement_table_usage(spark, folder), "table_id", "usename", "usage", "read_samples", "write_samples"
+    ) == [
         (0, "ann", "read+write", 2, 1),
         (1, None, "maintenance", 0, 0),
         (2, None, "unused", 0, 0),
@@ -217,7 +246,9 @@ def test_the_manual_is_one_document_per_site_with_tables(spark, tmp_path, out_di
 
 
 def test_a_dump_written_by_many_tasks_is_in_order(spark, hostile_dir, out_dir, many_blocks):
-    statements = tuples(specs.source_ddl_dump(spark, hostile_dir, out_dir=out_dir).where("site_id = 1"), "dump_no", "ddl")
+    statements = tuples(
+        specs.source_ddl_dump(spark, hostile_dir, out_dir=out_dir).where("site_id = 1"), "dump_no", "ddl"
+    )
     dumps = VersionedFolder(spark, f"{out_dir}/ddl_dump").current_folder()
     assert len(list(Path(dumps, "site_id=1").glob("part-*"))) > 1
     assert document(dumps, 1) == "".join(f"{ddl};\n-----\n" for _, ddl in statements)

@@ -1,6 +1,5 @@
 import math
 import random
-from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -31,7 +30,9 @@ def history() -> list[tuple]:
 
 
 def test_failure_model_beats_the_overall_rate_on_later_runs(spark, history, tmp_path, out_dir):
-    predictions = tuples(learning.run_failure_model(spark, data_folder(tmp_path, execution_flows=history), out_dir=out_dir))
+    predictions = tuples(
+        learning.run_failure_model(spark, data_folder(tmp_path, execution_flows=history), out_dir=out_dir)
+    )
     assert len(predictions) == 30 * 40 + 1 and all(0 < row[2] < 1 for row in predictions)
     error = sum((probability - failed) ** 2 for _, failed, probability in predictions) / len(predictions)
     report = stored(spark, out_dir, "failure_model_errors").first()
@@ -51,7 +52,9 @@ def test_a_run_sees_only_runs_that_ended_before_its_submission(spark):
 
 
 def test_duration_model_learns_each_flows_pace_whatever_the_partitioning(spark, history, tmp_path, out_dir):
-    predictions = tuples(learning.run_duration_model(spark, data_folder(tmp_path, execution_flows=history), out_dir=out_dir))
+    predictions = tuples(
+        learning.run_duration_model(spark, data_folder(tmp_path, execution_flows=history), out_dir=out_dir)
+    )
     error = sum(abs(math.log(predicted / actual)) for _, actual, predicted in predictions) / len(predictions)
     report = stored(spark, out_dir, "duration_model_errors").first()
     assert report.model_error == pytest.approx(error) and error < 0.11 < report.baseline_error / 2
@@ -80,7 +83,9 @@ def test_log_clusters_separate_causes_and_place_unseen_logs(spark, tmp_path, out
 
     def log(exec_id: int) -> tuple:
         lines = ["{at} INFO - Waiting in queue {word}"] * chance.choice([0, 3, 900]) + [causes[exec_id % 4]]
-        filled = (line.format(at="2024-03-01 00:00:00", n=chance.randrange(99), word=chance.choice(words)) for line in lines)
+        filled = (
+            line.format(at="2024-03-01 00:00:00", n=chance.randrange(99), word=chance.choice(words)) for line in lines
+        )
         return exec_id, f"job{exec_id}", datetime(2024, 3, 1), "\n".join(filled)
 
     runs = [(n, 1, "p", "f", 70) for n in range(300)] + [(300, 1, "p", "f", 50)]
@@ -91,6 +96,5 @@ def test_log_clusters_separate_causes_and_place_unseen_logs(spark, tmp_path, out
     placed = tuples(LogClusters.load(spark, f"{out_dir}/log_clusters").assign(unseen), "exec_id", "cluster_id")
 
     assert [exec_id for exec_id, _ in learned + placed] == list(range(300))
-    sizes = Counter((cluster, exec_id % 4) for exec_id, cluster in learned + placed)
-    assert len({cluster for cluster, _ in sizes}) == len(sizes)
-    assert sum(size for _, size in sizes.most_common(4)) >= 285
+    pairings = {(cluster, exec_id % 4) for exec_id, cluster in learned + placed}
+    assert len(pairings) == len({cluster for cluster, _ in pairings}) == len(causes)

@@ -7,8 +7,9 @@ from pyarrow import orc
 
 from storekeep.operators.conversion import raw_layer_rows
 from storekeep.plans.expected import expected_sql
-from storekeep.plans.ingest import copies, loads, specs
+from storekeep.plans.ingest import archives, copies, loads, specs
 from storekeep.sources.databases import FolderDatabase
+from storekeep.sources.outputs import JobOutput
 from storekeep.sources.warehouse import DayPartitionedTable, Warehouse
 from tests.build import data_folder, frame, tuples
 from tests.compare import assert_matches_sql
@@ -63,6 +64,13 @@ def test_days_are_replaced_singly(spark, out_dir):
         DayPartitionedTable(Warehouse(spark, out_dir), "t", spark.range(1).schema)
 
 
+def test_a_table_that_a_batch_would_wipe_is_refused(spark, out_dir):
+    warehouse, rows = Warehouse(spark, out_dir), frame(spark, "n int, partition_day string", [(1, "01")])
+    warehouse.create_table("t", rows.schema, "orc", partition_by="partition_day")
+    with pytest.raises(ValueError, match="would lose all days"):
+        DayPartitionedTable(warehouse, "t", rows.schema).replace_days(rows)
+
+
 def test_a_snapshot_carries_comments_and_an_emptied_source_empties_its_day(spark, tmp_path):
     source, target = Warehouse(spark, str(tmp_path / "source")), Warehouse(spark, str(tmp_path / "raw"))
     rows = frame(spark, "ID int", [(1,), (1,), ()]).withMetadata("ID", {"comment": AWKWARD})
@@ -98,7 +106,9 @@ def test_replication_leaves_the_same_rows_as_the_source(spark, hostile_dir, out_
 
 
 def test_ingest_column_lists(spark, hostile_dir):
-    assert_matches_sql(specs.ods_ingest_specs(spark, hostile_dir).drop("ddl"), hostile_dir, expected_sql("ingest_column_lists"))
+    assert_matches_sql(
+        specs.ods_ingest_specs(spark, hostile_dir).drop("ddl"), hostile_dir, expected_sql("ingest_column_lists")
+    )
 
 
 def test_generated_definitions_run_whatever_the_names_and_comments(spark, tmp_path):
@@ -121,3 +131,22 @@ def test_sql_parameters_are_bound_and_the_sessions_views_are_kept(spark, hostile
     assert tuples(loads.warehouse_sql_scan(spark, hostile_dir, sql=sql, parameters={"entry": "it's"})) == [("it's",)]
     assert loads.warehouse_sql_scan(spark, hostile_dir, sql=sql, parameters={"entry": "' OR ''='"}).isEmpty()
     assert spark.table("name_lists").columns == ["id"] and spark.catalog.dropTempView("name_lists")
+
+
+def test_sql_reads_what_a_job_has_stored(spark, out_dir):
+    JobOutput(spark, out_dir).publish("numbers", spark.range(3))
+    assert tuples(loads.warehouse_sql_scan(spark, out_dir, sql="SELECT sum(id) FROM numbers")) == [(3,)]
+
+
+def test_archives_replace_only_the_days_they_are_given(spark, tmp_path, out_dir):
+    runs = [(1, 1, "p", "f", 70, None, 0, 0), (2, 1, "p", "f", 50, None, 0, 1), (3, 1, "p", "f", None, None, 0, -1)]
+    counts = [(1, "t", None, 5, date(2024, 3, day)) for day in (1, 1, 2)]
+    folder = data_folder(tmp_path, execution_flows=runs, count_history=counts)
+    archives.archive_runs(spark, folder, location=out_dir)
+    archives.archive_counts(spark, folder, location=out_dir)
+
+    folder = data_folder(tmp_path, execution_flows=runs[:1])
+    run_days = archives.archive_runs(spark, folder, location=out_dir)
+    count_days = archives.archive_counts(spark, folder, location=out_dir, day=date(2024, 3, 2))
+    assert tuples(run_days) == [("19700101", 1, 1, 1, 1), ("unstarted", 1, 0, 3, 3)]
+    assert tuples(count_days) == [("20240301", 1, 2, 1)]

@@ -23,7 +23,9 @@ def families_of_near_copies() -> list[set[str]]:
 def test_pairs_match_comparing_all_tables(spark, threshold):
     sets = families_of_near_copies()
     tables = frame(spark, "catalog_tables", [(n, 1, "gp", f"s{n % 7 // 6}", f"t{n}") for n in range(len(sets))])
-    names = [(n, i, name.upper() if n % 2 else name) for n, held in enumerate(sets) for i, name in enumerate(sorted(held))]
+    names = [
+        (n, i, name.upper() if n % 2 else name) for n, held in enumerate(sets) for i, name in enumerate(sorted(held))
+    ]
     columns = frame(spark, "catalog_columns", names + [(n, -1, "ctid") for n in range(len(sets))])
     expected = [
         (a, b, len(one & other))

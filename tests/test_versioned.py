@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from storekeep.sources import workspace
+from storekeep import workspace
 from storekeep.sources.files import SharedPath
 from storekeep.sources.versioned import VersionedTable
 from tests.build import frame, tuples
@@ -40,11 +40,13 @@ def test_upsert_rewrites_only_touched_partitions_and_never_goes_back(spark, out_
     assert table.version().folders["0"] == even
 
 
-def test_a_replayed_batch_is_not_appended_twice(spark, out_dir):
+def test_a_replayed_batch_is_not_appended_twice_even_after_compaction(spark, out_dir):
     table = VersionedTable(spark, out_dir)
-    for batch_id in (0, 0, 1):
+    for batch_id in (0, 0, 1, 1):
         table.append(spark.range(1), batch_id)
+        table.compact(max_folders=1)
     assert table.read().count() == 2
+    assert [len(folders) for folders in table.version().folders.values()] == [1]
 
 
 def test_a_commit_file_is_never_replaced(spark, out_dir):

@@ -41,7 +41,9 @@ def save(path: Path) -> str:
 def test_a_workbook_saved_by_a_spreadsheet_program_is_read(spark, tmp_path):
     (tmp_path / "~$7_manual.xlsx").write_text("lock file")
     rows = dictionary_workbook_import(spark, folder=save(tmp_path / "7_manual.xlsx"))
-    assert tuples(rows, "site_id", "book", "row_no", "serial_number", "name_cell", "link_location", "sheet_columns") == [
+    assert tuples(
+        rows, "site_id", "book", "row_no", "serial_number", "name_cell", "link_location", "sheet_columns"
+    ) == [
         (7, "manual", 2, "ods_1", FORMULA, None, [("a <b", None, "")]),
         (7, "manual", 9, "12", "a <b", "'R&D'!A1", []),
     ]
@@ -56,7 +58,9 @@ def test_a_book_is_cut_into_well_formed_volumes_in_which_only_links_are_formulas
     remarks = ["=cmd|' /C calc'!A0", "_x0041_ _x0041\x00 <&amp;>\r\n\x0b", " \N{PACKAGE} "]
     entry = {"site_id": 1, "book": "script", "serial_number": "ods_1", "name_cell": FORMULA, "sheet_columns": []}
     rows = [entry | {"row_no": row_no, "remark": remark} for row_no, remark in enumerate(remarks, 2)]
-    read_back = dictionary_workbook_export(spark, data_folder(tmp_path, dictionary_rows=rows), volume_rows=2, out_dir=out_dir)
+    read_back = dictionary_workbook_export(
+        spark, data_folder(tmp_path, dictionary_rows=rows), volume_rows=2, out_dir=out_dir
+    )
     assert tuples(read_back, "row_no", "remark") == list(enumerate(remarks, 2))
 
     sheet_names = {}
