@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storekeep.functions.json_text import chat_payload
 from storekeep.functions.numbers import ratio
-from storekeep.functions.text import render
+from storekeep.functions.text import is_filled, render
 from storekeep.operators.ordering import latest_by, sorted_list
 from storekeep.operators.runs import day_outcomes
 from storekeep.operators.skew import salted_join
@@ -123,7 +123,7 @@ def stalled_tables(history: DataFrame, loaders: DataFrame, runs: DataFrame) -> D
         .withColumn("unchanged", F.col("table_cnt") == _count_of_day_before())
         .where("unchanged")
         .select(*TABLE_DAY, "table_cnt")
-        .join(loaders, list(TABLE), "left")
+        .join(loaders.where(is_filled("project_name")), list(TABLE), "left")
     )
     loads = day_outcomes(runs, "project_name").withColumnRenamed("run_day", "statistics_date")
     state = F.when(F.col("project_name").isNull(), "no_project").otherwise(F.coalesce("outcome", F.lit("not_run")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storekeep.functions.cells import cell_layer, cell_table_name, linked_sheet, serial_layer
-from storekeep.functions.text import or_null, strip
+from storekeep.functions.text import strip
 from storekeep.operators.catalog import TABLE
 from storekeep.operators.ordering import latest_by, numbered
 from storekeep.operators.skew import salted_join
@@ -71,8 +71,8 @@ def normalized_entries(rows: DataFrame) -> DataFrame:
 
 
 def table_loaders(rows: DataFrame, *cells: str) -> DataFrame:
-    """The manual book's tables with the ``project_name`` that loads each, null if none is given."""
-    project = or_null(strip("schedule_name")).alias("project_name")
+    """The manual book's tables with the ``project_name`` that loads each."""
+    project = strip("schedule_name").alias("project_name")
     return book_entries(rows, MANUAL_BOOK, "schedule_name", *cells).select(*TABLE, project, *cells)
 
 

@@ -30,12 +30,15 @@ _OUTPUT_BATCH_ROWS = 50_000
 _MAX_UNION_WIDTH = 8
 
 
-def shortest_distances(edges: DataFrame, group: Sequence[str], max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def shortest_distances(
+    edges: DataFrame, group: Sequence[str], max_task_edges: int = MAX_TASK_EDGES, into_pieces: bool = False
+) -> DataFrame:
     """``origin``, ``node`` and ``distance`` for every other node that an origin reaches.
 
-    The origins are the sources of the edges whose ``from_origin`` column is true.
+    The origins are the sources of the edges whose ``from_origin`` column is true. With ``into_pieces``, a large
+    graph is first cut into its connected pieces, which pays where those are likely to be small.
     """
-    small, large = _split_by_size(edges.select(*group, "source", "target", "from_origin"), group, max_task_edges)
+    small, large = _split(edges.select(*group, "source", "target", "from_origin"), group, max_task_edges, into_pieces)
     node = edges.schema["source"].dataType.simpleString()
     found = search_each(small, group, small_graphs.distances, f"origin {node}, node {node}, distance int")
     return found if large is None else found.unionByName(_distances_by_joins(large, group))
@@ -44,7 +47,7 @@ def shortest_distances(edges: DataFrame, group: Sequence[str], max_task_edges: i
 def cycle_groups(edges: DataFrame, group: Sequence[str], max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """Each ``node`` on a cycle with others, and its ``component``: the least node that it shares a cycle with."""
     links = edges.select(*group, "source", "target").where(F.col("source") != F.col("target"))
-    small, large = _split_by_size(links, group, max_task_edges)
+    small, large = _split(links, group, max_task_edges, into_pieces=True)
     node = edges.schema["source"].dataType.simpleString()
     found = search_each(small, group, small_graphs.cycles, f"node {node}, component {node}")
     return found if large is None else found.unionByName(_cycles_by_joins(large, group))
@@ -72,20 +75,36 @@ def search_each(
     return graphs.mapInArrow(search_batches, StructType([*(graphs.schema[name] for name in keys), *result]))
 
 
+def _split(
+    edges: DataFrame, group: Sequence[str], max_edges: int, into_pieces: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """What fits a task, as one row of lists per graph or connected piece, and the other edges if there are any."""
+    small, large = _split_by_size(materialize(edges), group, max_edges)
+    if large is None or not into_pieces:
+        return small, large
+    links = large.select(*group, "source", "target")
+    pieces = _least_ancestors(links.unionByName(_reversed(links, group)), group).withColumnRenamed("node", "source")
+    labelled = write_through(large.join(pieces, [*group, "source"]).select(*edges.columns, "label"))
+    small_pieces, large = _split_by_size(labelled, [*group, "label"], max_edges)
+    return small.unionByName(small_pieces.drop("label")), None if large is None else large.drop("label")
+
+
 def _split_by_size(edges: DataFrame, group: Sequence[str], max_edges: int) -> tuple[DataFrame, DataFrame | None]:
-    """The small graphs as one row of lists each, and the edges of the large ones if there are any."""
-    stored = small = materialize(edges)
-    oversized = stored.groupBy(*group).count().where(F.col("count") > max_edges).drop("count")
-    large = None
+    small, large = edges, None
+    oversized = edges.groupBy(*group).count().where(F.col("count") > max_edges).drop("count")
     if not oversized.isEmpty():
         oversized = broadcast_if_small(oversized)
-        small = stored.join(oversized, list(group), "left_anti")
-        large = write_through(stored.join(oversized, list(group), "left_semi"))
+        small = edges.join(oversized, list(group), "left_anti")
+        large = write_through(edges.join(oversized, list(group), "left_semi"))
     fields = [name for name in edges.columns if name not in group]
     gathered = small.groupBy(*group).agg(F.collect_list(F.struct(*fields)).alias("edges"))
     return gathered.select(*group, *(F.col("edges")[name].alias(name) for name in fields)), large
 
 
+def _reversed(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    return edges.select(*group, F.col("target").alias("source"), F.col("source").alias("target"))
+
+
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
@@ -118,11 +137,10 @@ def _cycles_by_joins(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     node, components = [*group, "node"], []
     while True:
         edges = write_through(_without_dead_ends(edges, group))
-        reverse = edges.select(*group, F.col("target").alias("source"), F.col("source").alias("target"))
         labels = write_through(
             _least_ancestors(edges, group)
             .withColumnRenamed("label", "ancestor")
-            .join(_least_ancestors(reverse, group).withColumnRenamed("label", "descendant"), node)
+            .join(_least_ancestors(_reversed(edges, group), group).withColumnRenamed("label", "descendant"), node)
         )
         inner = write_through(
             edges.join(labels.withColumnRenamed("node", "source"), [*group, "source"]).join(

@@ -164,7 +164,7 @@ def root_blockers(locks: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> Dat
     )
     depth = F.shiftright("distance", 1)
     queues = (
-        shortest_distances(edges, SNAPSHOT, max_task_edges)
+        shortest_distances(edges, SNAPSHOT, max_task_edges, into_pieces=True)
         .where(F.col("node").startswith(_SESSION_MARK))
         .groupBy(*SNAPSHOT, "origin")
         .agg(

@@ -5,7 +5,7 @@ SELECT site_id, table_name, statistics_date, table_cnt, project_name,
 FROM daily
 SEMI JOIN (SELECT * REPLACE (statistics_date + 1 AS statistics_date) FROM daily) AS shifted
     USING (site_id, table_name, statistics_date, table_cnt)
-LEFT JOIN {{table_loaders}} AS loaders USING (site_id, table_name)
+LEFT JOIN (FROM {{table_loaders}} WHERE project_name <> '') AS loaders USING (site_id, table_name)
 LEFT JOIN (SELECT *, run_day AS statistics_date FROM {{started_runs}}) AS runs
     USING (site_id, project_name, statistics_date)
 GROUP BY site_id, table_name, statistics_date, table_cnt, project_name

@@ -1,3 +1,3 @@
 SELECT site_id, table_name, principal,
-       nullif(regexp_replace(schedule_name, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g'), '') AS project_name
+       regexp_replace(schedule_name, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS project_name
 FROM {{book_entries}} WHERE book = 'manual'

@@ -30,8 +30,11 @@ def components(edges) -> list[tuple]:
 
 
 def random_graphs(count: int) -> dict[int, list[tuple]]:
+    """Random graphs, and one of many edges that falls into small pieces."""
     chance = random.Random(4)
-    return {g: [(chance.randrange(9), chance.randrange(9)) for _ in range(chance.randint(1, 16))] for g in range(count)}
+    sizes = {g: chance.randint(1, 16) for g in range(count)}
+    scattered = {-1: [(node, node ^ 1) for node in range(12)]}
+    return scattered | {g: [(chance.randrange(9), chance.randrange(9)) for _ in range(n)] for g, n in sizes.items()}
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +50,7 @@ def test_distances_on_both_sides_of_the_size_limit(edges):
         for (start, end), distance in closure(links).items()
         if start != end and start % 2 == 0
     ]
-    assert tuples(graphs.shortest_distances(edges, ["g"], max_task_edges=9)) == sorted(expected)
+    assert tuples(graphs.shortest_distances(edges, ["g"], max_task_edges=9, into_pieces=True)) == sorted(expected)
 
 
 def test_cycles_on_both_sides_of_the_size_limit(edges):
