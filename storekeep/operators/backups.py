@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storekeep.functions.times import day_key, parse_day_key
@@ -17,9 +17,25 @@ ARCHIVES = "archives"
 ARCHIVE_SUFFIX = ".zip"
 
 
-def dated_listing(listing: DataFrame) -> DataFrame:
-    """The lines whose folder is named as a real date, with that ``day``."""
-    return listing.withColumn("day", parse_day_key(F.col("folder"))).where(F.col("day").isNotNull())
+def folder_day() -> Column:
+    """The date that a folder is named for, or null if its name is none."""
+    return parse_day_key(F.col("folder"))
+
+
+def backup_listing(entries: DataFrame, site_id: int) -> DataFrame:
+    """The entries of a tree ``<dataset>/<folder>/...`` as lines of ``backup_files``, empty folders included."""
+    steps = F.split("path", "/", 3)
+    lines = entries.select(
+        F.lit(site_id).cast("bigint").alias("site_id"),
+        *(F.get(steps, depth).alias(name) for depth, name in enumerate(["dataset", "folder", "file_path"])),
+        "size_bytes",
+        "modified_at",
+        "is_folder",
+    )
+    files = lines.where(~F.col("is_folder") & F.col("file_path").isNotNull())
+    folders = lines.where(F.col("is_folder") & F.col("folder").isNotNull() & F.col("file_path").isNull())
+    empty = folders.join(files.select(*FOLDER).distinct(), list(FOLDER), "left_anti")
+    return files.unionByName(empty).drop("is_folder")
 
 
 def _distinct_files(listing: DataFrame) -> DataFrame:
@@ -40,7 +56,7 @@ def retention_plan(listing: DataFrame, keep: int) -> DataFrame:
         _distinct_files(listing)
         .groupBy(*FOLDER)
         .agg(F.count("file_path").alias("files"), F.try_sum(F.coalesce("size_bytes", F.lit(0))).alias("total_bytes"))
-        .withColumn("undated", F.when(parse_day_key(F.col("folder")).isNull(), F.col("folder")))
+        .withColumn("undated", F.when(folder_day().isNull(), F.col("folder")))
     )
     # The calendar bounds a dataset's dated folders. Undated ones, of which there may be any number, stand alone.
     age_rank = F.row_number().over(Window.partitionBy(*DATASET, "undated").orderBy(F.desc("folder")))
@@ -56,10 +72,10 @@ def removal_list(listing: DataFrame, plan: DataFrame) -> DataFrame:
 def snapshot_gaps(listing: DataFrame, last_day: date) -> DataFrame:
     """The stretches of days without a non-empty file, from each dataset's first snapshot through ``last_day``."""
     present = (
-        dated_listing(listing.where(F.col("file_path").isNotNull() & (F.col("size_bytes") > 0)).select(*FOLDER))
+        listing.where(F.col("file_path").isNotNull())
+        .groupBy(*FOLDER)
+        .agg(F.when(F.max("size_bytes") > 0, folder_day()).alias("day"))
         .where(F.col("day") <= F.lit(last_day))
-        .select(*DATASET, "day")
-        .distinct()
     )
     next_day = F.lead("day").over(Window.partitionBy(*DATASET).orderBy("day"))
     gap_end = F.coalesce(F.date_sub(next_day, 1), F.lit(last_day))
@@ -77,18 +93,18 @@ def snapshot_gaps(listing: DataFrame, last_day: date) -> DataFrame:
 
 
 def archive_copies(listing: DataFrame) -> DataFrame:
-    """The project and ``day`` of each listed archive, and whether the copy is ``good``, that is, not empty."""
+    """Each listed archive's project, its ``day`` if its folder is dated, and whether it is ``good``: not empty."""
     path = F.col("file_path")
-    return dated_listing(listing.where((F.col("dataset") == ARCHIVES) & path.endswith(ARCHIVE_SUFFIX))).select(
+    return listing.where((F.col("dataset") == ARCHIVES) & path.endswith(ARCHIVE_SUFFIX)).select(
         "site_id",
         F.left(path, F.length(path) - len(ARCHIVE_SUFFIX)).alias("project_name"),
-        "day",
-        F.coalesce(F.col("size_bytes") > 0, F.lit(False)).alias("good"),
+        folder_day().alias("day"),
+        (F.col("size_bytes") > 0).alias("good"),
     )
 
 
 def newest_archives(listing: DataFrame) -> DataFrame:
-    """The ``archive_path`` of each project's newest good copy."""
+    """The ``archive_path`` of each project's newest good copy, null if it has none in a dated folder."""
     path = F.concat(day_key(F.max("day")), F.lit("/"), "project_name", F.lit(ARCHIVE_SUFFIX))
     return archive_copies(listing).where("good").groupBy(*PROJECT).agg(path.alias("archive_path"))
 
@@ -97,8 +113,7 @@ def archive_audit(projects: DataFrame, listing: DataFrame, day: date) -> DataFra
     """Whether each project's archive of ``day`` is 'ok', 'empty' or 'missing', and its good copies so far."""
     today, good_day = F.lit(day), F.when(F.col("good"), F.col("day"))
     history = (
-        archive_copies(listing)
-        .where(F.col("day") <= today)
+        archive_copies(listing.where(F.col("folder") <= f"{day:%Y%m%d}"))
         .groupBy(*PROJECT)
         .agg(
             F.count_distinct(good_day).alias("good_copies"),
@@ -122,10 +137,11 @@ def folder_differences(listing: DataFrame, dataset: str) -> DataFrame:
     Each line is entered twice, as the new side of its own folder and the old side of the next, so that one
     aggregation compares all folders.
     """
-    lines = dated_listing(listing.where(F.col("dataset") == dataset))
+    lines = listing.where(F.col("dataset") == dataset)
     in_order = Window.partitionBy("site_id").orderBy("folder")
     neighbours = (
         lines.select("site_id", "folder")
+        .where(folder_day().isNotNull())
         .distinct()
         .withColumns({"before": F.lag("folder").over(in_order), "after": F.lead("folder").over(in_order)})
     )

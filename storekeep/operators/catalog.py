@@ -98,15 +98,19 @@ def in_layer_order(column_rows: DataFrame) -> DataFrame:
     return numbered(with_layer(column_rows), ["site_id"], ["layer_rank", "table_name", "integer_idx"], "line_no")
 
 
+def join_columns(tables: DataFrame, columns: DataFrame, how: str = "inner") -> DataFrame:
+    """Tables with their columns, partitioned by table so that gathering the columns takes no second shuffle.
+
+    The hint also keeps Spark from broadcasting the columns, whose files are far smaller than their rows.
+    """
+    return tables.join(columns.hint("merge"), "table_id", how)
+
+
 def with_column_list(tables: DataFrame, columns: DataFrame, *fields: Column | str) -> DataFrame:
     """Add to each table that has columns a ``column_list`` of structs: the ordinal and ``fields``, in order."""
     entries = columns.select("table_id", F.struct("ordinal", *fields).alias("entry"))
-    lists = (
-        entries.join(tables.select("table_id"), "table_id", "left_semi")
-        .groupBy("table_id")
-        .agg(sorted_list("entry.*").alias("column_list"))
-    )
-    return tables.join(lists, "table_id")
+    gathered = sorted_list("entry.*").alias("column_list")
+    return join_columns(tables, entries).groupBy(*tables.columns).agg(gathered)
 
 
 def stored_statistics(tables: DataFrame) -> DataFrame:

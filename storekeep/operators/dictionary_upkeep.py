@@ -17,6 +17,7 @@ from storekeep.operators.catalog import (
     WAREHOUSE,
     described_tables,
     is_described_column,
+    join_columns,
     with_column_list,
 )
 from storekeep.operators.dictionary import CURATED_CELLS, FIRST_ROW, MANUAL_BOOK, SCRIPT_BOOK, book_entries
@@ -46,7 +47,7 @@ def live_sheets(tables: DataFrame, columns: DataFrame) -> DataFrame:
         "table_id", *TABLE, F.col("platform").alias("source"), or_empty("table_comment").alias("live_comment")
     )
     return (
-        live.join(columns, "table_id", "left")
+        join_columns(live, columns, "left")
         .where(~in_serving | is_described_column())
         .groupBy(*live.columns)
         .agg(sorted_list("ordinal", line.alias("line"))["line"].alias("live_sheet"))

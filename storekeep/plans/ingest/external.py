@@ -1,4 +1,4 @@
-"""Jobs on live databases and landing areas.
+"""Jobs on live databases.
 
 A database goes by the name of its connection: the session settings ``spark.storekeep.jdbc.<name>.url``,
 ``.user`` and ``.password``. No secret is therefore ever an argument.
@@ -8,23 +8,14 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storekeep.operators.conversion import ErrorLimits
-from storekeep.operators.system_catalogs import CATALOG_BUILDERS
 from storekeep.plans.ingest.copies import ingest_snapshot, replicate
-from storekeep.sources.jdbc import Connection, JdbcDatabase
-from storekeep.sources.listing import list_files
-from storekeep.sources.outputs import JobOutput
-from storekeep.sources.system_tables import read_system_tables
+from storekeep.sources.jdbc import JdbcDatabase
 from storekeep.sources.tables import read_table
 from storekeep.sources.warehouse import Warehouse
 
 
-def _database(spark: SparkSession, connection: str) -> JdbcDatabase:
-    return JdbcDatabase(spark, Connection.from_settings(spark, connection))
-
-
 def read_database(
     spark: SparkSession,
     *,
@@ -36,13 +27,13 @@ def read_database(
     """Read a table or the result of a query from a relational database, over several connections."""
     if (table is None) == (sql is None):
         raise ValueError("give either a table or SQL text")
-    database = _database(spark, source)
+    database = JdbcDatabase.named(spark, source)
     return database.read(table, split_by) if sql is None else database.query(sql, split_by)
 
 
 def load_database(spark: SparkSession, data_dir: str, *, target: str, table: str, replace: bool = False) -> DataFrame:
     """Append a table of the data folder to the database's table of that name, or replace that table's rows."""
-    database, rows = _database(spark, target), read_table(spark, data_dir, table)
+    database, rows = JdbcDatabase.named(spark, target), read_table(spark, data_dir, table)
     if replace:
         database.replace(table, rows)
     else:
@@ -60,7 +51,7 @@ def ingest_database(
     deny: Sequence[str] = (),
 ) -> DataFrame:
     """Land every table of a relational database that is not denied as a day's snapshot in the raw layer."""
-    return ingest_snapshot(_database(spark, source), Warehouse(spark, location, database), deny, load_time)
+    return ingest_snapshot(JdbcDatabase.named(spark, source), Warehouse(spark, location, database), deny, load_time)
 
 
 def replicate_database(
@@ -72,23 +63,8 @@ def replicate_database(
     max_bad_share: float = ErrorLimits.share,
 ) -> DataFrame:
     """Copy every table of one relational database over the table of that name in another."""
-    return replicate(_database(spark, source), _database(spark, target), ErrorLimits(max_bad_records, max_bad_share))
-
-
-def extract_catalog(
-    spark: SparkSession, *, source: str, platform: str, site_id: int, out_dir: str | None = None
-) -> DataFrame:
-    """Extract the catalog of one site's 'mysql', 'hive' or 'gp' platform from its system tables.
-
-    The rows replace those of that site and platform in the output's ``catalog_tables`` and ``catalog_columns``.
-    """
-    extracted = CATALOG_BUILDERS[platform](read_system_tables(_database(spark, source), platform, site_id))
-    output, part = JobOutput(spark, out_dir), f"{site_id}-{platform}"
-    for name, rows in {"catalog_columns": extracted.columns, "catalog_tables": extracted.tables}.items():
-        output.table(name, F.lit(part)).replace([part], rows)
-    return output.table("catalog_tables").read([part])
-
-
-def list_landing_area(spark: SparkSession, *, root: str) -> DataFrame:
-    """List every file below a folder, at any depth, with its size."""
-    return list_files(spark, root)
+    return replicate(
+        JdbcDatabase.named(spark, source),
+        JdbcDatabase.named(spark, target),
+        ErrorLimits(max_bad_records, max_bad_share),
+    )

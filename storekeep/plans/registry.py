@@ -9,7 +9,7 @@ from storekeep.plans.backups import folders
 from storekeep.plans.catalog import columns, documentation, lists
 from storekeep.plans.counts import row_counts, sizes
 from storekeep.plans.dictionary import books, lineage
-from storekeep.plans.ingest import archives, copies, external, loads, specs
+from storekeep.plans.ingest import archives, copies, external, landing, loads, specs
 from storekeep.plans.locks import statements, waits
 from storekeep.plans.runs import health, learning, trends
 from storekeep.plans.scheduler import projects, requests, schedules
@@ -20,7 +20,7 @@ _MODULES = (
     *(projects, schedules, requests),
     *(columns, lists, documentation),
     *(books, lineage),
-    *(specs, copies, loads, archives, external),
+    *(specs, copies, loads, archives, external, landing),
     *(row_counts, sizes),
     *(waits, statements),
     folders,

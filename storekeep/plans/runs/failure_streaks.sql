@@ -1,5 +1,5 @@
 WITH marked AS (
-    SELECT *, count(*) FILTER (status = 50) OVER (
+    SELECT *, sum((status = 50)::INT) OVER (
                   PARTITION BY site_id, project_name, flow_id ORDER BY start_time DESC, exec_id DESC) AS successes_ahead
     FROM execution_flows WHERE status IN (50, 60, 70) AND start_time >= 0
 )

@@ -78,6 +78,11 @@ class JdbcDatabase:
         self._connection = connection
         self._options = {"url": connection.url, "driver": self.dialect.class_name, **connection.properties()}
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str, connections: int = 8) -> "JdbcDatabase":
+        """The database behind a connection that the session's settings define."""
+        return cls(spark, Connection.from_settings(spark, name), connections)
+
     def table_names(self) -> list[str]:
         """The names of all tables, sorted."""
         return sorted(row[0] for row in self._catalog().select("table_name").distinct().collect())
@@ -164,7 +169,7 @@ class JdbcDatabase:
     def _split_read(self, relation: str, split_by: str | None) -> DataFrame:
         whole = self._reader(relation).load()
         split_by = split_by or next((f.name for f in whole.schema if _is_whole_number(f)), None)
-        if split_by is None:
+        if split_by is None or self.connections == 1:
             return whole
         name = self.dialect.quote(split_by)
         bounds = self._reader(f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {relation}) bounds").load()

@@ -4,55 +4,64 @@ Spark's own file sources skip empty files and names that start with ``_`` or ``.
 the marker files that matter most. They also gather the whole listing in one process.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from storekeep.sources.files import SharedPath
 from storekeep.workspace import materialize, small_frame
 
-_ENTRY = "path string, size_bytes bigint, is_folder boolean"
+_ENTRY = "path string, size_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
 
 
 def list_files(spark: SparkSession, root: str, filesystem: fs.FileSystem | None = None) -> DataFrame:
-    """The ``path`` below ``root`` and the ``size_bytes`` of every file at any depth. No file is opened.
+    """The ``path`` below ``root`` and the ``size_bytes`` of every file at any depth. No file is opened."""
+    return list_entries(spark, root, filesystem).where(~F.col("is_folder")).select("path", "size_bytes")
 
-    The folders of each level are shared out among tasks. A root that is a file lists itself. Without
-    ``filesystem``, the root's scheme selects a local, HDFS, S3 or GCS one.
+
+def list_entries(spark: SparkSession, root: str, filesystem: fs.FileSystem | None = None) -> DataFrame:
+    """Every file and folder below ``root``, with its UTC ``modified_at``. A root that is a file lists itself.
+
+    The folders of each level are shared out among tasks. Without ``filesystem``, the root's scheme selects a
+    local, HDFS, S3 or GCS one.
     """
     if filesystem is None:
         filesystem, root = open_filesystem(spark, root)
+    schema = to_arrow_schema(StructType.fromDDL(_ENTRY))
+
+    def described(prefix: str, found: Sequence[fs.FileInfo]) -> pa.RecordBatch:
+        entries = [entry for entry in found if entry.type in (fs.FileType.File, fs.FileType.Directory)]
+        columns = [
+            [prefix + entry.base_name for entry in entries],
+            [entry.size for entry in entries],
+            [entry.mtime for entry in entries],
+            [not entry.is_file for entry in entries],
+        ]
+        return pa.record_batch(columns, schema=schema)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for prefix in batch.column("prefix").to_pylist():
+                yield described(prefix, filesystem.get_file_info(fs.FileSelector(f"{root}/{prefix}")))
+
     top = filesystem.get_file_info(root)
     if top.type == fs.FileType.NotFound:
         raise FileNotFoundError(root)
     if top.is_file:
-        return small_frame(spark, [(top.base_name, top.size, False)], _ENTRY).drop("is_folder")
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch.column("path").to_pylist():
-                prefix = f"{folder}/" if folder else ""
-                found = filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}"))
-                entries = [entry for entry in found if entry.is_file or entry.type == fs.FileType.Directory]
-                yield pa.record_batch(
-                    {
-                        "path": pa.array([prefix + entry.base_name for entry in entries], pa.string()),
-                        "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
-                        "is_folder": pa.array([not entry.is_file for entry in entries], pa.bool_()),
-                    }
-                )
-
-    levels, folders = [], small_frame(spark, [("",)], "path string")
+        return small_frame(spark, (entry.values() for entry in described("", [top]).to_pylist()), _ENTRY)
+    levels, folders = [], small_frame(spark, [("",)], "prefix string")
     while True:
         levels.append(materialize(folders.mapInArrow(list_folders, _ENTRY)))
-        folders = levels[-1].where("is_folder").select("path")
+        folders = levels[-1].where("is_folder").select(F.concat("path", F.lit("/")).alias("prefix"))
         if folders.isEmpty():
-            return reduce(DataFrame.union, levels).where(~F.col("is_folder")).drop("is_folder")
-        folders = folders.repartition(spark.sparkContext.defaultParallelism, "path")
+            return reduce(DataFrame.union, levels)
+        folders = folders.repartition(spark.sparkContext.defaultParallelism, "prefix")
 
 
 def open_filesystem(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:

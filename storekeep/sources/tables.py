@@ -8,9 +8,12 @@ process ids mean something only within their site.
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storekeep.sources.files import SharedPath
 from storekeep.sources.versioned import COMMITS, VersionedTable
+from storekeep.workspace import materialize
 
 _SPREAD_BYTES = 128 * 1024
 
@@ -89,6 +92,13 @@ def read_catalog(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "catalog_tables", "catalog_columns")
 
 
+def append_to_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Add rows to a table as new files, which is how streams expect them. Returns them in the declared schema."""
+    fitted = materialize(rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(SCHEMAS[name]))))
+    fitted.write.mode("append").parquet(f"{data_dir}/{name}.parquet")
+    return fitted
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a few well-compressed files out to idle cores, ahead of costly work on each row.
 

@@ -11,6 +11,7 @@ import pytest
 from storekeep.sources.outbox import Outbox
 from storekeep.sources.webhook import webhook_sender
 from storekeep.streaming.delivery import AlertDeliveryStream
+from storekeep.streaming.jobs import WEBHOOK_SETTING, deliver_alerts
 from tests.build import frame, tuples
 
 
@@ -65,3 +66,13 @@ def test_the_sender_posts_json_and_heeds_error_codes(monkeypatch, answer, accept
         with pytest.raises(ConnectionError, match="code 7"):
             send("id", '{"text": "日"}', 1)
     assert [(request.get_method(), request.data.decode()) for request in requests] == [("POST", '{"text": "日"}')]
+
+
+def test_the_delivery_job_takes_its_address_from_a_setting_and_never_shows_it(spark, out_dir):
+    Outbox(spark, f"{out_dir}/outbox").queue("test", frame(spark, "site_id bigint, payload string", []))
+    spark.conf.set(WEBHOOK_SETTING, "chat.example.invalid/send?token=made-up")
+    with pytest.raises(ValueError, match="not a valid HTTP URL") as raised:
+        deliver_alerts(spark, out_dir=out_dir)
+    assert "made-up" not in str(raised.value)
+    spark.conf.set(WEBHOOK_SETTING, "https://chat.example.invalid/send?token=made-up")
+    assert deliver_alerts(spark, out_dir=out_dir).isEmpty()

@@ -4,7 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from storekeep.plans.ingest.external import list_landing_area
+from storekeep.plans.backups.folders import backup_retention
+from storekeep.plans.ingest.landing import list_backups, list_landing_area
 from storekeep.sources.delimited import LoadFiles
 from storekeep.sources.listing import list_files
 from tests.build import frame, tuples
@@ -47,3 +48,14 @@ def test_listing_shows_empty_hidden_and_deep_files_but_no_folders(spark, tmp_pat
     assert list_files(spark, str(tmp_path / "spare")).isEmpty()
     with pytest.raises(FileNotFoundError):
         list_files(spark, str(tmp_path / "nowhere"))
+
+
+def test_a_listed_backup_tree_feeds_the_retention_plan(spark, tmp_path, out_dir):
+    for folder in ("20240301/sub", "20240302/only/folders", "latest"):
+        (tmp_path / "tree/archives" / folder).mkdir(parents=True)
+    for file in ("20240301/sub/a.zip", "stray.txt"):
+        (tmp_path / "tree/archives" / file).write_bytes(b"123")
+    listing = list_backups(spark, out_dir, root=str(tmp_path / "tree"), site_id=1)
+    assert tuples(listing, "folder", "file_path") == [("20240301", "sub/a.zip"), ("20240302", None), ("latest", None)]
+    plan = tuples(backup_retention(spark, out_dir, keep=1), "folder", "action", "total_bytes")
+    assert plan == [("20240301", "expire", 3), ("20240302", "keep", 0), ("latest", "ignore", 0)]

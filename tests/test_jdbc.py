@@ -8,12 +8,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from storekeep.operators.conversion import ErrorLimits
-from storekeep.plans.catalog.columns import metastore_table_stats
-from storekeep.plans.ingest import external
+from storekeep.plans.counts.sizes import growth_lookup
+from storekeep.plans.ingest import external, landing
 from storekeep.plans.ingest.copies import CopyError, replicate
+from storekeep.plans.locks.waits import lock_root_blockers
 from storekeep.sources.dialects import DIALECTS, dialect_of
 from storekeep.sources.jdbc import SETTING_PREFIX, Connection, JdbcDatabase, LoadError
-from storekeep.sources.tables import read_catalog
+from storekeep.sources.tables import read_catalog, read_table
 from tests.build import frame, tuples
 
 DATABASE_ERRORS = (Py4JJavaError, PySparkException)
@@ -21,7 +22,7 @@ DATABASE_ERRORS = (Py4JJavaError, PySparkException)
 
 def connect(spark, name: str) -> JdbcDatabase:
     spark.conf.set(f"{SETTING_PREFIX}.{name}.url", Connection.to("derby", f"memory:{uuid.uuid4().hex}").url)
-    return JdbcDatabase(spark, Connection.from_settings(spark, name), connections=4)
+    return JdbcDatabase.named(spark, name, connections=4)
 
 
 @pytest.fixture
@@ -143,8 +144,9 @@ def test_a_catalog_is_extracted_from_a_metastore_database(spark, out_dir):
     for definition, values in tables.items():
         metastore.execute(f"CREATE TABLE {definition}", f"INSERT INTO {definition.split()[0]} VALUES {values}")
     for site_id in (1, 2, 2):
-        external.extract_catalog(spark, source="metastore", platform="hive", site_id=site_id, out_dir=out_dir)
-    assert tuples(metastore_table_stats(spark, out_dir).where("site_id = 1"), "total_records") == [(0,), (5,)]
+        landing.extract_catalog(spark, out_dir, source="metastore", platform="hive", site_id=site_id)
+    landing.record_table_sizes(spark, out_dir, day=date(2024, 5, 6))
+    assert tuples(growth_lookup(spark, out_dir, day=date(2024, 5, 6)), "records_growth") == [(0,), (0,), (5,), (5,)]
     extracted_tables, extracted_columns = read_catalog(spark, out_dir)
     catalog = extracted_tables.join(extracted_columns, "table_id", "left")
     assert tuples(catalog, "site_id", "schema_name", "table_name", "table_comment", "column_name", "data_type") == [
@@ -152,6 +154,20 @@ def test_a_catalog_is_extracted_from_a_metastore_database(spark, out_dir):
     ]
 
 
+@pytest.mark.parametrize(("pid", "query"), [("procpid", "current_query"), ("pid", "query")])
+def test_a_poll_of_the_lock_views_is_one_snapshot(spark, out_dir, pid, query):
+    connect(spark, "serving").execute(
+        "CREATE TABLE pg_locks (pid INT, relation INT, mode VARCHAR(20), granted BOOLEAN)",
+        "INSERT INTO pg_locks VALUES (1, 7, 'ShareLock', false), (2, 7, 'ExclusiveLock', true)",
+        f"CREATE TABLE pg_stat_activity ({pid} INT, usename VARCHAR(9), {query} CLOB, query_start TIMESTAMP)",
+        "INSERT INTO pg_stat_activity VALUES (2, 'bob', 'vacuum', NULL)",
+    )
+    landing.poll_locks(spark, out_dir, source="serving", site_id=1)
+    roots = lock_root_blockers(spark, out_dir).withColumnRenamed("root_pid", "pid")
+    blockers = roots.join(read_table(spark, out_dir, "session_samples"), ["site_id", "sampled_at", "pid"])
+    assert tuples(blockers, "usename", "current_query") == [("bob", "vacuum")]
+
+
 @pytest.mark.parametrize(
     ("dialect", "start"),
     [
