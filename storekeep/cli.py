@@ -25,7 +25,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if kind is bool:
         return {"action": "store_true"}
     reading = {"nargs": "*"} if kind is Sequence else {"type": _PARSERS.get(kind, kind)}
-    if parameter.default is parameter.empty:
+    # A fixed day suits the sample data, but a scheduled run that fell back on it would report on the wrong one.
+    if parameter.default is parameter.empty or isinstance(parameter.default, date):
         return {**reading, "required": True}
     return {**reading, "default": parameter.default, "help": "default: %(default)s"}
 

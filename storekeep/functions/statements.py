@@ -9,20 +9,17 @@ _NAME = r'(?:"(?:[^"]|"")++"|[\p{L}_][\p{L}\p{N}_$]*+)'
 _TABLE = rf"{_NAME}(?:\s*\.\s*{_NAME})*+"
 _ALIAS = rf"(?:\s+(?:as\s+)?{_NAME})?"
 
-# Comments, literals, and the uses of FROM and UPDATE that no table follows. Group 1 keeps quoted names.
-_NOISE = "(?is)" + "|".join(
-    (
-        r'((?:"[^"]*")++)',
-        r"(?<![\w\p{L}$])[0-9]+",
-        r"--[^\n]*",
-        r"/\*.*?(?:\*/|\z)",
-        r"'[^']*(?:'|\z)",
-        r"\$(\w*)\$.*?(?:\$\2\$|\z)",
-        r"\bdistinct\s+from\b",
-        r"\b(?:extract|substring|trim|overlay)\s*\([^()]*?\bfrom\b",
-        r"\b(?:for|do|key)\s+update\b",
-    )
+# Numbers, comments, literals, and the uses of FROM and UPDATE that no table follows. Group 1 keeps quoted names.
+_NOISE_KINDS = (
+    r'((?:"[^"]*")++)',
+    r"(?<![\w\p{L}$])[0-9]+",
+    r"--[^\n]*",
+    r"/\*.*?(?:\*/|\z)",
+    r"'[^']*(?:'|\z)",
+    r"\$(\w*)\$.*?(?:\$\2\$|\z)",
+    r"(?<!\w)(?:distinct\s+from|(?:extract|substring|trim|overlay)\s*\([^()]*?\bfrom|(?:for|do|key)\s+update)\b",
 )
+_NOISE = "(?is)" + "|".join(_NOISE_KINDS)
 
 # The words that come before a table's name, for each way of using the table.
 _LEAD_INS = {

@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(small_graphs)
 MAX_TASK_EDGES = 200_000
 
 _OUTPUT_BATCH_ROWS = 50_000
+_MAX_SHARES = 16
 _MAX_UNION_WIDTH = 8
 
 
@@ -40,7 +41,8 @@ def shortest_distances(
     """
     small, large = _split(edges.select(*group, "source", "target", "from_origin"), group, max_task_edges, into_pieces)
     node = edges.schema["source"].dataType.simpleString()
-    found = search_each(small, group, small_graphs.distances, f"origin {node}, node {node}, distance int")
+    shares = _shared_out(small, group, max(1, max_task_edges // _MAX_SHARES))
+    found = search_each(shares, group, small_graphs.distances, f"origin {node}, node {node}, distance int")
     return found if large is None else found.unionByName(_distances_by_joins(large, group))
 
 
@@ -101,6 +103,21 @@ def _split_by_size(edges: DataFrame, group: Sequence[str], max_edges: int) -> tu
     return gathered.select(*group, *(F.col("edges")[name].alias(name) for name in fields)), large
 
 
+def _shared_out(graphs: DataFrame, group: Sequence[str], edges_per_share: int) -> DataFrame:
+    """Deal a sizeable graph's origins out to several tasks, as what they reach can far outgrow the graph."""
+    shares = F.col("shares")
+    own_origins = F.zip_with(
+        "source", "from_origin", lambda node, is_origin: is_origin & (F.pmod(F.hash(node), shares) == F.col("share"))
+    )
+    return (
+        graphs.withColumn("shares", F.ceil(F.size("source") / edges_per_share))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        .repartition(*group, "share", F.get("source", 0))
+        .withColumn("from_origin", F.when(shares == 1, F.col("from_origin")).otherwise(own_origins))
+        .select(*graphs.columns)
+    )
+
+
 def _reversed(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     return edges.select(*group, F.col("target").alias("source"), F.col("source").alias("target"))
 

@@ -91,7 +91,7 @@ def hung_runs(runs: DataFrame, check_ms: int, factor: int = 3, fallback_ms: int
     running = runs.where((F.col("status") == RUNNING) & (F.col("start_time") >= 0)).select(
         "exec_id", *FLOW, (check_ms - F.col("start_time")).alias("age_ms")
     )
-    usual = lower_median(restrict(durations(runs), running.select(*FLOW)), FLOW, "duration_ms")
+    usual = lower_median(restrict(durations(runs), running.select(*FLOW).distinct()), FLOW, "duration_ms")
     allowed_ms = F.coalesce(F.col("usual_ms").cast("decimal(19,0)") * factor, F.lit(fallback_ms))
     return (
         salted_join(running, usual.withColumnRenamed("duration_ms", "usual_ms"), FLOW, "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storekeep.operators import statements
-from storekeep.sources.tables import read_table, read_tables
+from storekeep.sources.tables import read_table, read_tables, spread
 
 
 def frequent_statements(spark: SparkSession, data_dir: str, *, one_in: int = 100) -> DataFrame:
@@ -17,4 +17,4 @@ def statement_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     Polls catch only some statements, so 'unused' means not seen in use.
     """
     sessions, tables = read_tables(spark, data_dir, "session_samples", "catalog_tables")
-    return statements.table_usage(sessions, tables)
+    return statements.table_usage(spread(sessions), tables)

@@ -20,7 +20,7 @@ from storekeep.workspace import small_frame
 
 COMMITS = "_commits"
 
-_PART = "part"
+_PART = "partition_key"
 _WHOLE = ""
 
 
@@ -87,7 +87,7 @@ class VersionedFolder:
 class VersionedTable(VersionedFolder):
     """A Parquet table with atomic replace, append and upsert.
 
-    With a ``partition`` expression, a non-null date or number, a change rewrites only the partitions it
+    With a ``partition`` expression (a non-null date, number or word), a change rewrites only the partitions it
     touches. A write that repeats the last ``batch_id`` is skipped, so a stream may replay that batch after a stop.
     """
 

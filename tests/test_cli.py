@@ -16,8 +16,12 @@ def test_options_follow_each_jobs_signature():
     )
     assert parse(["copy_table_candidates", "data", "--threshold", "9/10"]).threshold == Fraction(9, 10)
     assert parse(["warehouse_sql_scan", "data", "--parameters", '{"status": 60}']).parameters == {"status": 60}
+
+
+@pytest.mark.parametrize("arguments", [["replicate_database", "--source", "front"], ["daily_run_alert", "data"]])
+def test_a_missing_target_or_day_is_refused(arguments):
     with pytest.raises(SystemExit):
-        parse(["replicate_database", "--source", "front"])
+        cli.build_parser().parse_args(arguments)
 
 
 def test_the_help_lists_every_job():
