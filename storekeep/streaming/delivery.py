@@ -22,7 +22,7 @@ _TRIES = "array<struct<tried_ms: bigint, error: string>>"
 _PENDING = 0
 
 # Waiting a little past the first due retry lets alerts that failed together be retried in one pass.
-_GATHER_SECONDS = 5
+_GATHER_MS = 5000
 
 
 class Clock(Protocol):
@@ -72,8 +72,9 @@ class AlertDeliveryStream(TableStream):
     def catch_up(self, alerts: DataFrame) -> DataFrame:
         """Work off the outbox and see every alert through to 'delivered' or 'failed'."""
         self.start(alerts).awaitTermination()
-        while (due_ms := self._pending().agg(F.min(self._due_ms())).first()[0]) is not None:
-            self._clock.sleep(max(0.0, due_ms / 1000 + _GATHER_SECONDS - self._clock.time()))
+        next_pass = F.least(F.min(self._due_ms()) + _GATHER_MS, F.max(self._due_ms()))
+        while (pass_ms := self._pending().agg(next_pass).first()[0]) is not None:
+            self._clock.sleep(max(0, pass_ms - self._now_ms()) / 1000)
             self.retry_due()
         return self.read()
 
@@ -102,11 +103,14 @@ class AlertDeliveryStream(TableStream):
     def _pending(self) -> DataFrame:
         return self._ledger.read([str(_PENDING)]).drop("state", "closed_in")
 
+    def _now_ms(self) -> int:
+        return round(self._clock.time() * 1000)
+
     def _due_ms(self) -> Column:
         return F.array_max("tries.tried_ms") + self._retry_ms
 
     def _try_due(self, alerts: DataFrame, batch_id: int | None) -> None:
-        is_due = (F.size("tries") == 0) | (self._due_ms() <= int(self._clock.time() * 1000))
+        is_due = (F.size("tries") == 0) | (self._due_ms() <= self._now_ms())
         state = (
             F.when(F.element_at("tries", -1)["error"].isNull(), "delivered")
             .when(F.size("tries") >= self._max_tries, "failed")
@@ -129,7 +133,7 @@ class AlertDeliveryStream(TableStream):
                         errors.append(None)
                     except Exception as error:
                         errors.append(f"{type(error).__name__}: {error}")
-                    times.append(int(clock.time() * 1000))
+                    times.append(round(clock.time() * 1000))
                 timed = batch.append_column("tried_ms", pa.array(times, pa.int64()))
                 yield timed.append_column("error", pa.array(errors, pa.string()))
 

@@ -50,7 +50,7 @@ def test_each_alert_gets_up_to_three_tries_and_a_restart_repeats_none(spark, tmp
     ]
     assert sorted(post.stem for post in posts.iterdir()) == ["1.1", "2.1", "2.2", "9.1", "9.2", "9.3"]
     for (earlier,), (later,) in itertools.pairwise(tuples(tries.where("payload = '9'"), "tried_at")):
-        assert timedelta(seconds=300) <= later - earlier < timedelta(seconds=311)
+        assert later - earlier == timedelta(seconds=300)
 
 
 @pytest.mark.parametrize(("answer", "accepted"), [(b'{"errcode": 0}', True), (b"ok", True), (b'{"errcode": 7}', False)])

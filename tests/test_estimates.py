@@ -7,20 +7,21 @@ from datetime import date, timedelta
 import pytest
 
 from storekeep.functions.times import DAY_MS
-from storekeep.operators import profiles, run_trends
+from storekeep.operators import profiles
 from storekeep.plans.ingest.specs import source_column_profile
-from tests.build import frame, tuples
+from storekeep.plans.runs.trends import active_flows_estimate, run_duration_quantiles
+from tests.build import data_folder, frame, tuples
 from tests.compare import duckdb_answer
 
 
-def test_duration_quantiles_have_a_small_rank_error(spark):
+def test_duration_quantiles_have_a_small_rank_error(spark, tmp_path):
     chance = random.Random(7)
     flows = {f"f{n}": sorted(int(chance.lognormvariate(9, 2)) for _ in range(n)) for n in (1, 2, 7, 30_000)}
     runs = [(0, 1, "p", flow, 50, None, 0, 5, 5 + ms) for flow, durations in flows.items() for ms in durations]
     odd = [
         (0, 1, "p", "f1", status, None, 0, *times) for status, *times in [(70, 0, 9), (50, -1, 9), (50, 9, 8), (50, 9)]
     ]
-    estimates = tuples(run_trends.duration_quantiles(frame(spark, "execution_flows", runs + odd)))
+    estimates = tuples(run_duration_quantiles(spark, data_folder(tmp_path, execution_flows=runs + odd)))
     assert len(estimates) == len(flows)
     for _, _, flow, count, longest, *quantiles in estimates:
         durations = flows[flow]
@@ -30,7 +31,7 @@ def test_duration_quantiles_have_a_small_rank_error(spark):
             assert durations[max(low, 1) - 1] <= estimate <= durations[min(high, count) - 1]
 
 
-def test_active_flows_of_trailing_weeks(spark):
+def test_active_flows_of_trailing_weeks(spark, tmp_path):
     chance, days = random.Random(8), (0, 1, 6, 7, 20)
     runs = [
         (0, 1, chance.choice("pP"), str(chance.randrange(20_000)), chance.choice([50, None, 70 if day < 20 else 60]))
@@ -39,7 +40,7 @@ def test_active_flows_of_trailing_weeks(spark):
         for _ in range(9000)
     ]
     unstarted = [(0, 1, "p", "x", 70, None, 0, -1), (0, 1, "p", "x", 70)]
-    estimates = tuples(run_trends.active_flows(frame(spark, "execution_flows", runs + unstarted)))
+    estimates = tuples(active_flows_estimate(spark, data_folder(tmp_path, execution_flows=runs + unstarted)))
     for day, estimate in zip(days, estimates, strict=True):
         week = [run for run in runs if day - 6 <= run[7] // DAY_MS <= day]
         active, failing = {run[2:4] for run in week}, {run[2:4] for run in week if run[4] == 70}

@@ -7,8 +7,9 @@ from datetime import datetime
 
 import pytest
 
-from storekeep.operators import flow_graphs, graphs, locks, small_graphs
-from tests.build import frame, tuples
+from storekeep.operators import graphs, locks, small_graphs
+from storekeep.plans.scheduler.projects import flow_job_stages
+from tests.build import data_folder, frame, tuples
 
 
 def closure(edges) -> dict:
@@ -78,7 +79,7 @@ def test_a_pile_up_on_one_table_is_not_paired(spark):
     assert tuples(locks.root_blockers(samples)) == [(1, at, pid, crowd, crowd, 1) for pid in range(crowd)]
 
 
-def test_job_stages_match_recursion(spark):
+def test_job_stages_match_recursion(spark, tmp_path):
     def stage(job, parents, path=()):
         above = [None if job in path else stage(p, parents, (*path, job)) for p in parents[job] if p in parents]
         return None if None in above else 1 + max(above, default=0)
@@ -92,5 +93,5 @@ def test_job_stages_match_recursion(spark):
         bodies = ['{"nodes": [{"id": "old"}]}', json.dumps({"nodes": [*nodes, {"in": ["a"]}, None]}), '{"nodes": [']
         for age, body in enumerate(bodies):
             replies.append((flow * 3 + age, 1, "graph", "p", str(flow), datetime(2024, 3, 1), 200, body))
-    stages = flow_graphs.job_stages(frame(spark, "scheduler_replies", replies))
+    stages = flow_job_stages(spark, data_folder(tmp_path, scheduler_replies=replies))
     assert tuples(stages, "flow_id", "job_id", "stage", "missing_parents") == sorted(expected)
