@@ -34,55 +34,65 @@ def _line(sheet_no: Column, sheet: Column, row_no: Column | int, values: Sequenc
     return F.struct(*place, F.array(*values).cast("array<string>").alias("values"))
 
 
-def workbook_cells(rows: DataFrame, volume_rows: int) -> DataFrame:
-    """Lay dictionary rows out as the cells of workbooks with up to ``volume_rows`` index lines each.
+def _placed(rows: DataFrame, volume_rows: int) -> DataFrame:
+    """Add each row's ``file``, its ``line_no`` in that file's index, and the name of its ``own_sheet`` if any.
 
-    A table's sheet is named by its serial number, or by its row where that is missing, repeated or not allowed.
+    A table's sheet is named by its serial number, or by its line where that is missing, repeated or not allowed.
     """
-    from_first = F.col("row_no") - FIRST_ROW
+    from_first, serial = F.col("row_no") - FIRST_ROW, F.col("serial_number")
     earlier = from_first - F.pmod(from_first, volume_rows)
-    serial, line_no, sheet = F.col("serial_number"), F.col("line_no"), F.col("own_sheet")
     namesakes = F.count("*").over(Window.partitionBy("file", F.lower(serial)))
     usable = serial.rlike(r"\A[A-Za-z]{1,9}_\w{1,21}\z") & (namesakes == 1)
-    sheet_name = F.when(usable, serial).otherwise(render("row {n}", n=line_no))
-    entries = (
+    sheet_name = F.when(usable, serial).otherwise(render("row {n}", n="line_no"))
+    return (
         named_rows(rows)
         .withColumn("file", render("{site}_{book}_{n}.xlsx", site="site_id", book=F.url_encode("book"), n=earlier))
         .withColumn("line_no", F.col("row_no") - earlier)
         .withColumn("own_sheet", F.when(F.col("sheet_columns").isNotNull(), sheet_name))
     )
 
+
+def _sheet_lines(placed: DataFrame) -> DataFrame:
+    """Every line of every sheet, with the ``values`` of its cells from column A on."""
+    line_no, sheet = F.col("line_no"), F.col("own_sheet")
+
+    def index_line(row_no: Column | int, *values: Column | str) -> Column:
+        return F.array(_line(F.lit(1).cast("bigint"), F.lit(INDEX_SHEET), row_no, values))
+
     def own_line(row_no: Column | int, *values: Column | str) -> Column:
         return _line(line_no, sheet, row_no, values)
 
     def column_line(column: Column, index: Column) -> Column:
         return own_line(index + _FIRST_COLUMN_ROW, *(column[name] for name in SHEET_CELLS), (index + 1).cast("string"))
 
-    index = (F.lit(1).cast("bigint"), F.lit(INDEX_SHEET))
     head = F.array(
-        _line(*index, line_no, INDEX_CELLS),
         own_line(1, F.lit("table_name"), "table_name", F.lit(None), index_link(line_no)),
         own_line(2, F.lit("table_comment"), "table_comment"),
         own_line(3, *map(F.lit, (*SHEET_CELLS, "line"))),
     )
-    all_lines = F.when(sheet.isNull(), F.slice(head, 1, 1)).otherwise(
-        F.concat(head, F.transform("sheet_columns", column_line))
-    )
-    captions = entries.select("file").distinct().select("file", _line(*index, 1, [*map(F.lit, INDEX_CELLS)]).alias("l"))
-    lines = entries.select("file", "own_sheet", F.inline(all_lines)).unionByName(
-        captions.select("file", "l.*"), allowMissingColumns=True
-    )
+    entry = index_line(line_no, *INDEX_CELLS)
+    lines = F.when(sheet.isNull(), entry).otherwise(F.concat(entry, head, F.transform("sheet_columns", column_line)))
+    captions = placed.select("file").distinct().select("file", F.inline(index_line(1, *map(F.lit, INDEX_CELLS))))
+    return placed.select("file", "own_sheet", F.inline(lines)).unionByName(captions, allowMissingColumns=True)
+
+
+def workbook_cells(rows: DataFrame, volume_rows: int) -> DataFrame:
+    """Lay dictionary rows out as the cells of workbooks with up to ``volume_rows`` index lines each."""
     column = F.char(F.col("pos") + ord("A"))
     is_name_cell = (F.col("sheet_no") == 1) & (column == _NAME_COLUMN)
-    return lines.select("*", F.posexplode("values").alias("pos", "value")).select(
-        "file",
-        "sheet_no",
-        "sheet",
-        "row_no",
-        column.alias("column"),
-        "value",
-        F.col("value").rlike(_OWN_LINK).alias("is_formula"),
-        F.when(is_name_cell, F.concat(F.lit("'"), sheet, F.lit("'!A1"))).alias("link"),
+    return (
+        _sheet_lines(_placed(rows, volume_rows))
+        .select("*", F.posexplode("values").alias("pos", "value"))
+        .select(
+            "file",
+            "sheet_no",
+            "sheet",
+            "row_no",
+            column.alias("column"),
+            "value",
+            F.col("value").rlike(_OWN_LINK).alias("is_formula"),
+            F.when(is_name_cell, F.concat(F.lit("'"), "own_sheet", F.lit("'!A1"))).alias("link"),
+        )
     )
 
 

@@ -91,8 +91,8 @@ def _text(element: Column | str) -> Column:
     return F.array_join(_elements(F.substring_index(element, "<rPh", 1), "t", 1), "")
 
 
-def write_workbooks(cells: DataFrame, folder: str) -> None:
-    """Write each ``file`` of the cells below a folder. The caller keeps each workbook small enough to open."""
+def _sheet_parts(cells: DataFrame) -> DataFrame:
+    """Each sheet with its ``part``: the name and XML that it has in the archive."""
     place, value = F.concat("column", F.col("row_no").cast("string")), F.col("value")
     formula = render('<c r="{at}" t="str"><f>{text}</f></c>', at=place, text=_escaped(F.substr(value, F.lit(2))))
     inline = '<c r="{at}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
@@ -114,6 +114,11 @@ def write_workbooks(cells: DataFrame, folder: str) -> None:
         render("xl/worksheets/sheet{no}.xml", no="sheet_no").alias("name"),
         render(_WORKSHEET, rows=F.array_join("rows.xml", ""), links=hyperlinks).alias("xml"),
     )
+    return sheets.select(*SHEET, sheet_part.alias("part"))
+
+
+def write_workbooks(cells: DataFrame, folder: str) -> None:
+    """Write each ``file`` of the cells below a folder. The caller keeps each workbook small enough to open."""
 
     def listing_part(name: str, start: str, entry: str, end: str) -> Column:
         entries = F.transform("sheets", lambda sheet: render(entry, no=sheet["sheet_no"], name=sheet["name"]))
@@ -121,7 +126,7 @@ def write_workbooks(cells: DataFrame, folder: str) -> None:
 
     listings = F.array(*(listing_part(name, *pieces) for name, pieces in _LISTING_PARTS.items()))
     workbooks = sheets.groupBy("file").agg(
-        sorted_list("sheet_no", _escaped(F.col("sheet")).alias("name"), sheet_part.alias("part")).alias("sheets")
+        sorted_list("sheet_no", _escaped(F.col("sheet")).alias("name"), "part").alias("sheets")
     )
     _zip_parts(workbooks.select("file", F.concat(listings, "sheets.part").alias("parts")), folder)
 

@@ -55,6 +55,7 @@ def test_a_workbook_must_name_its_site(spark, tmp_path):
 
 
 def test_a_book_is_cut_into_well_formed_volumes_in_which_only_links_are_formulas(spark, tmp_path, out_dir):
+    # The formula attack and the garbled text are made up for the test.
     remarks = ["=cmd|' /C calc'!A0", "_x0041_ _x0041\x00 <&amp;>\r\n\x0b", " \N{PACKAGE} "]
     entry = {"site_id": 1, "book": "script", "serial_number": "ods_1", "name_cell": FORMULA, "sheet_columns": []}
     rows = [entry | {"row_no": row_no, "remark": remark} for row_no, remark in enumerate(remarks, 2)]
