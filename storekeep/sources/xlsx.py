@@ -125,9 +125,8 @@ def write_workbooks(cells: DataFrame, folder: str) -> None:
         return F.struct(F.lit(name).alias("name"), F.concat_ws("", F.lit(start), entries, F.lit(end)).alias("xml"))
 
     listings = F.array(*(listing_part(name, *pieces) for name, pieces in _LISTING_PARTS.items()))
-    workbooks = sheets.groupBy("file").agg(
-        sorted_list("sheet_no", _escaped(F.col("sheet")).alias("name"), "part").alias("sheets")
-    )
+    sheets = sorted_list("sheet_no", _escaped(F.col("sheet")).alias("name"), "part")
+    workbooks = _sheet_parts(cells).groupBy("file").agg(sheets.alias("sheets"))
     _zip_parts(workbooks.select("file", F.concat(listings, "sheets.part").alias("parts")), folder)
 
 
