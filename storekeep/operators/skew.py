@@ -30,6 +30,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def balanced_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join whose hot keys adaptive execution can always split.
+
+    The join also takes in a hash of the key. No earlier or later step lies partitioned by that, so both sides are
+    shuffled for this join alone, which leaves Spark free to cut up its large partitions. Nothing runs eagerly.
+    """
+    route = F.hash(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    return rows.withColumn("_route", route).join(other.withColumn("_route", route), [*on, "_route"], how).drop("_route")
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", shard_rows: int = LOOKUP_SHARD_ROWS
 ) -> DataFrame:
