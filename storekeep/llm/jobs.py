@@ -1,18 +1,26 @@
 """The operators applied to the ``documents`` and ``benchmark`` tables of a data folder, with production settings."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storekeep.llm.batches import text_or_empty
+from storekeep.llm.decontamination import flag_contaminated
 from storekeep.llm.quality import judge_quality
+from storekeep.llm.repeats import remove_repeats
+from storekeep.llm.sentence_pieces import encode_pieces
 from storekeep.llm.sharding import assign_shards, write_shards
 from storekeep.llm.simhash import near_duplicate_groups
+from storekeep.llm.surrogates import replace_personal_data
 from storekeep.llm.token_files import read_token_files, write_token_files
 from storekeep.llm.tokenizing import tokenizer_path
 from storekeep.sources.tables import read_table
 from storekeep.workspace import scratch_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+SURROGATE_KEY_SETTING = "spark.storekeep.surrogates.secret"
 
 
 def shard_documents(
@@ -66,3 +74,41 @@ def export_tokens(
     return read_token_files(spark, folder).select(
         "doc_id", "start", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds benchmark items, and which."""
+    documents, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return flag_contaminated(documents, benchmark).select("doc_id", "contaminated", "item_ids", "lcs_share")
+
+
+def encode_documents(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:
+    """Encode every document as SentencePiece ids, and check that they decode to its text."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = encode_pieces(documents, model_file or tokenizer_path(PIECE_MODEL))
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "round_trip")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document how much of it repeats earlier documents, with a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text with surrogates in place of personal data and secrets, and where they stand."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(documents, surrogate_key(spark)).withColumn("n_replaced", F.size("surrogates"))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The key in the session's settings. Without one, a public key that is only good for trial runs."""
+    if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
+        return key
+    logging.getLogger(__name__).warning("%s is not set, so surrogates use a public key", SURROGATE_KEY_SETTING)
+    return "trial run"
