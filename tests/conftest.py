@@ -53,3 +53,11 @@ def many_blocks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Join as if no side were small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
