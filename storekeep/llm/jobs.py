@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storekeep.llm.arc_conversion import convert_archives
 from storekeep.llm.batches import text_or_empty
 from storekeep.llm.decontamination import flag_contaminated
 from storekeep.llm.quality import judge_quality
@@ -14,6 +15,7 @@ from storekeep.llm.sharding import assign_shards, write_shards
 from storekeep.llm.simhash import near_duplicate_groups
 from storekeep.llm.surrogates import replace_personal_data
 from storekeep.llm.token_files import read_token_files, write_token_files
+from storekeep.llm.token_ledger import TokenLedger, count_tokens
 from storekeep.llm.tokenizing import tokenizer_path
 from storekeep.sources.tables import read_table
 from storekeep.workspace import scratch_folder
@@ -106,6 +108,24 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_personal_data(documents, surrogate_key(spark)).withColumn("n_replaced", F.size("surrogates"))
 
 
+def update_token_totals(
+    spark: SparkSession, data_dir: str, *, out_dir: str, batch_id: int, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Enter the documents as a batch in the token ledger at ``out_dir``, and give its totals at every level.
+
+    A ``change`` column may say 'insert', 'revise' or 'delete' for each row. Without one, all are inserts.
+    """
+    counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file or tokenizer_path(WORD_VOCABULARY))
+    ledger = TokenLedger(spark, out_dir)
+    ledger.apply(counted if "change" in counted.columns else counted.withColumn("change", F.lit("insert")), batch_id)
+    return ledger.rollup()
+
+
+def convert_arc_files(spark: SparkSession, arc_dir: str, *, out_dir: str) -> DataFrame:
+    """Convert the ARC files below a folder to WARC files in the new folder ``out_dir``, and report on each."""
+    return convert_archives(spark, arc_dir, out_dir)
+
+
 def surrogate_key(spark: SparkSession) -> str:
     """The key in the session's settings. Without one, a public key that is only good for trial runs."""
     if key := spark.conf.get(SURROGATE_KEY_SETTING, None):

@@ -35,8 +35,8 @@ ODD_TEXTS = [
     "one",
     "Two words",
     "\n\nA line\r\n\nA line\r\n  \nA line\n",
-    "no break spaces   here\x00and\x1fcontrols\x85 too",
-    "ÀÉÎ İstanbul ǅ ΟΔΟΣ straße é ́x 中文没有空格 😀👍🏽",
+    "no\xa0break\u3000spaces \u2028 here\x00and\x1fcontrols\x85 too",
+    "ÀÉÎ İstanbul ǅ ΟΔΟΣ straße e\u0301 \u0301x 中文没有空格 😀👍🏽",
     "#1 *a* $5 & <b> | 100% it's <|endoftext|> '",
     "x" * 5000,
     "again and " * 400,

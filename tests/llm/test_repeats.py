@@ -78,7 +78,9 @@ def test_random_overlaps_across_many_blocks(spark, length):
 
 
 def test_a_passage_and_a_copy_in_a_third_of_the_documents_each(spark):
-    texts = [lambda _: prose(7, 60), lambda n: f"{prose(n, 9)} {prose(8, 14)} {prose(n + 1, 9)}", lambda n: prose(n, 30)]
+    texts = [
+        lambda _: prose(7, 60), lambda n: f"{prose(n, 9)} {prose(8, 14)} {prose(n + 1, 9)}", lambda n: prose(n, 30)
+    ]
     assert_matches_brute_force(spark, [(n, texts[n % 3](n)) for n in range(100, 700)], block_bytes=16384)
 
 
