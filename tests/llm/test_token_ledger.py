@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from storekeep.llm import jobs
-from storekeep.llm.token_ledger import TokenLedger, count_tokens, tokenizer_version
+from storekeep.llm.token_ledger import CHANGES, TokenLedger, count_tokens, tokenizer_version
 from storekeep.llm.tokenizing import tokenizer_path
 from storekeep.sources.files import SharedPath
 from tests.build import frame, tuples
@@ -82,7 +82,7 @@ def test_random_batches_end_like_a_recount_also_after_compaction(spark, ledger):
     draw, standing = random.Random(0), {}
     for batch_id in range(4):
         rows = [
-            (draw.choice(["insert", "revise", "delete"]), n, draw.choice("uv"), draw.choice("aab"), "l", draw.randrange(9))
+            (draw.choice(CHANGES), n, draw.choice("uv"), draw.choice("aab"), "l", draw.randrange(9))
             for n in draw.sample(range(60), 40)
         ]
         standing |= {(n, version): (change, source, tokens) for change, n, version, source, _, tokens in rows}
