@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storekeep.functions.numbers import quotient
 from storekeep.functions.times import DAY_MS, HOUR_MS
 from storekeep.operators.runs import FLOW
-from storekeep.operators.skew import salted_join
+from storekeep.operators.skew import balanced_join
 from storekeep.sources.files import SharedPath
 from storekeep.sources.versioned import VersionedFolder
 
@@ -58,7 +58,7 @@ class FlowModel:
 
     def with_score(self, runs: DataFrame) -> DataFrame:
         """Add ``score``: the weighted sum of the flow's level and the run's columns that the weights name."""
-        levelled = salted_join(runs, self.levels, ["flow_key"], "left").fillna(self.default_level, ["level"])
+        levelled = balanced_join(runs, self.levels, ["flow_key"], "left").fillna(self.default_level, ["level"])
         return levelled.withColumn("score", weighted_sum(self.weights))
 
 

@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from storekeep.functions.numbers import quotient
 from storekeep.functions.statuses import FAILED, KILLED, SUCCEEDED
-from storekeep.functions.times import HOUR_MS
+from storekeep.functions.times import MINUTE_MS
 from storekeep.models.flow_model import FlowModel, calendar_features, fit_weights, flow_key
 from storekeep.operators.ordering import carry_forward
-from storekeep.operators.skew import salted_join
+from storekeep.operators.skew import balanced_join
 from storekeep.workspace import materialize
 
 # A flow's rate is pulled towards the overall rate as if by this many further runs.
 _PRIOR_RUNS = 8
 
 
-def submissions(runs: DataFrame, slice_ms: int = 6 * HOUR_MS) -> DataFrame:
+def submissions(runs: DataFrame, slice_ms: int = MINUTE_MS) -> DataFrame:
     """Each submitted run with ``previous_failed``, the outcome of its flow's last run to end before that.
 
     ``failed`` is the run's own outcome, and null unless it succeeded, failed or was killed.
@@ -78,7 +78,7 @@ class FailureModel(FlowModel):
             own = F.col("failed").cast("int")
             features = _features() | {"level": F.round(log_odds(F.col("bad") - own, F.col("seen") - 1), 1)}
             cells = (
-                salted_join(labelled, flows, ["flow_key"])
+                balanced_join(labelled, flows, ["flow_key"])
                 .groupBy(*(value.alias(name) for name, value in features.items()))
                 .agg(F.count("*").alias("runs"), F.avg(own).alias("label"))
             )

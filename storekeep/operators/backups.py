@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storekeep.functions.times import day_key, parse_day_key
 from storekeep.operators.runs import PROJECT
-from storekeep.operators.skew import restrict, salted_join
+from storekeep.operators.skew import balanced_join, restrict
 
 DATASET = ("site_id", "dataset")
 FOLDER = (*DATASET, "folder")
@@ -156,7 +156,7 @@ def folder_differences(listing: DataFrame, dataset: str) -> DataFrame:
         F.when(F.bool_and(is_new), "added").when(F.bool_and(~is_new), "removed").when(old_size != new_size, "resized")
     )
     return (
-        salted_join(files, neighbours, ["site_id", "folder"])
+        balanced_join(files, neighbours, ["site_id", "folder"])
         .select("site_id", "file_path", "size_bytes", F.inline(sides))
         .dropna(subset=["older", "newer"])
         .groupBy("site_id", F.col("newer").alias("folder"), "file_path", F.col("older").alias("previous_folder"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storekeep.functions.layers import table_layer
 from storekeep.functions.text import is_filled
 from storekeep.operators.catalog import user_columns
-from storekeep.operators.skew import salted_join
+from storekeep.operators.skew import balanced_join
 from storekeep.workspace import materialize
 
 
@@ -55,6 +55,6 @@ def comment_suggestions(tables: DataFrame, columns: DataFrame) -> DataFrame:
             F.sum("count").alias("peers"),
         )
     )
-    return salted_join(located.where(~is_filled("column_comment")), favourites, namesakes).select(
+    return balanced_join(located.where(~is_filled("column_comment")), favourites, namesakes).select(
         "table_id", "ordinal", "column_name", "suggestion", "votes", "peers"
     )

@@ -15,8 +15,7 @@ from storekeep.functions.numbers import ratio
 from storekeep.functions.text import is_filled, render
 from storekeep.operators.ordering import latest_by, sorted_list
 from storekeep.operators.runs import day_outcomes
-from storekeep.operators.skew import salted_join
-from storekeep.workspace import materialize
+from storekeep.operators.skew import balanced_join
 
 TABLE = ("site_id", "table_name")
 TABLE_DAY = (*TABLE, "statistics_date")
@@ -118,7 +117,7 @@ def stalled_tables(history: DataFrame, loaders: DataFrame, runs: DataFrame) -> D
     ``loaders`` gives tables their ``project_name``. ``load_state`` is 'no_project', 'not_run', 'succeeded'
     or 'not_succeeded'.
     """
-    stalls = materialize(
+    stalls = (
         daily_counts(history)
         .withColumn("unchanged", F.col("table_cnt") == _count_of_day_before())
         .where("unchanged")
@@ -127,6 +126,6 @@ def stalled_tables(history: DataFrame, loaders: DataFrame, runs: DataFrame) -> D
     )
     loads = day_outcomes(runs, "project_name").withColumnRenamed("run_day", "statistics_date")
     state = F.when(F.col("project_name").isNull(), "no_project").otherwise(F.coalesce("outcome", F.lit("not_run")))
-    return salted_join(stalls, loads, ["site_id", "statistics_date", "project_name"], "left").select(
+    return balanced_join(stalls, loads, ["site_id", "statistics_date", "project_name"], "left").select(
         *TABLE_DAY, "table_cnt", "project_name", state.alias("load_state")
     )

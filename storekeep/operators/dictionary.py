@@ -11,7 +11,7 @@ from storekeep.functions.cells import cell_layer, cell_table_name, linked_sheet,
 from storekeep.functions.text import strip
 from storekeep.operators.catalog import TABLE
 from storekeep.operators.ordering import latest_by, numbered
-from storekeep.operators.skew import salted_join
+from storekeep.operators.skew import balanced_join
 
 SCRIPT_BOOK = "script"
 MANUAL_BOOK = "manual"
@@ -105,7 +105,7 @@ def merge_books(script_rows: DataFrame, manual_rows: DataFrame) -> DataFrame:
     )
     matched = F.col("curated").isNotNull()
     return (
-        salted_join(script, curated, TABLE, "left")
+        balanced_join(script, curated, TABLE, "left")
         .withColumns({cell: F.when(matched, F.col("curated")[cell]).otherwise(F.col(cell)) for cell in CURATED_CELLS})
         .select(*script.columns, matched.alias("matched"))
     )

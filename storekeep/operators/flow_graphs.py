@@ -1,10 +1,13 @@
 """The order in which the jobs of a flow can run."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import suppress
+from graphlib import CycleError, TopologicalSorter
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storekeep.operators import small_graphs
-from storekeep.operators.graphs import search_each
 from storekeep.operators.ordering import latest_by
 from storekeep.operators.projects import graph_nodes
 from storekeep.operators.replies import REPLY_ORDER, usable_replies
@@ -23,9 +26,28 @@ def job_stages(replies: DataFrame) -> DataFrame:
         .select(*FLOW, *REPLY_ORDER, graph_nodes(F.col("body")).alias("nodes"))
     )
     newest = latest_by(graphs, FLOW, REPLY_ORDER).where(F.col("nodes").isNotNull())
-    return search_each(
-        newest.select(*FLOW, F.col("nodes.id").alias("jobs"), F.col("nodes.in").alias("parents")),
-        FLOW,
-        small_graphs.stages,
-        "job_id string, stage int, missing_parents int",
-    )
+    return newest.select(*FLOW, F.inline(_staged(F.col("nodes"))))
+
+
+def _staged(nodes: Column) -> Column:
+    job_type = pa.struct({"job_id": pa.string(), "stage": pa.int32(), "missing_parents": pa.int32()})
+
+    def staged_jobs(graph: list[dict | None]) -> Iterator[tuple]:
+        parents = {}
+        for node in graph:
+            if node and node["id"] is not None:
+                parents.setdefault(node["id"], set()).update(set(node["in"] or ()) - {None})
+        order = TopologicalSorter({job: parents.keys() & listed for job, listed in parents.items()})
+        with suppress(CycleError):
+            order.prepare()
+        stages = {}
+        for stage, ready in enumerate(iter(order.get_ready, ()), 1):
+            stages |= dict.fromkeys(ready, stage)
+            order.done(*ready)
+        return ((job, stages.get(job), len(listed.difference(parents))) for job, listed in parents.items())
+
+    @F.arrow_udf("array<struct<job_id: string, stage: int, missing_parents: int>>")
+    def stage_graphs(graphs: pa.Array) -> pa.Array:
+        return pa.array([list(staged_jobs(graph.as_py() or ())) for graph in graphs], pa.list_(job_type))
+
+    return stage_graphs(nodes)

@@ -1,204 +1,89 @@
-"""Reachability and cycles in many directed graphs at once.
+"""Reachability and cycles in many directed graphs at once, by joins.
 
-Edges are rows of ``source`` and ``target``, and the ``group`` columns, never null, tell the graphs apart.
-Nearly all graphs here are tiny: one poll of a lock view, one site's lineage. Those are counted, then searched
-inside a task after a single shuffle. A graph above ``max_task_edges`` is never gathered. It is searched by
-repeated joins, with each step stored in the shared folder. Both ways are exact and follow chains of any length.
+Edges are rows of ``source`` and ``target``, and the ``group`` columns, never null, tell the graphs apart. No graph is
+ever gathered in one place. Each step covers twice the distance of the one before and is stored in the shared folder,
+so a chain of a thousand edges takes about ten.
 """
 
-import itertools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from storekeep.operators import small_graphs
-from storekeep.operators.skew import broadcast_if_small, salted_join
-from storekeep.workspace import materialize, write_through
+from storekeep.operators.skew import balanced_join, pairing_join
+from storekeep.workspace import write_through
 
-# The searches travel with their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(small_graphs)
 
-MAX_TASK_EDGES = 200_000
-
-_OUTPUT_BATCH_ROWS = 50_000
-_MAX_SHARES = 16
-_MAX_UNION_WIDTH = 8
-
-
-def shortest_distances(
-    edges: DataFrame, group: Sequence[str], max_task_edges: int = MAX_TASK_EDGES, into_pieces: bool = False
-) -> DataFrame:
+def shortest_distances(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """``origin``, ``node`` and ``distance`` for every other node that an origin reaches.
 
-    The origins are the sources of the edges whose ``from_origin`` column is true. With ``into_pieces``, a large
-    graph is first cut into its connected pieces, which pays where those are likely to be small.
+    The origins are the nodes whose edges have a true ``from_origin`` column. Once the origins' paths are known up to
+    some length, a leap of exactly that length extends them to twice as much. So for other nodes only those leaps
+    are kept, not all that they reach.
     """
-    small, large = _split(edges.select(*group, "source", "target", "from_origin"), group, max_task_edges, into_pieces)
-    node = edges.schema["source"].dataType.simpleString()
-    shares = _shared_out(small, group, max(1, max_task_edges // _MAX_SHARES))
-    found = search_each(shares, group, small_graphs.distances, f"origin {node}, node {node}, distance int")
-    return found if large is None else found.unionByName(_distances_by_joins(large, group))
-
-
-def cycle_groups(edges: DataFrame, group: Sequence[str], max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Each ``node`` on a cycle with others, and its ``component``: the least node that it shares a cycle with."""
-    links = edges.select(*group, "source", "target").where(F.col("source") != F.col("target"))
-    small, large = _split(links, group, max_task_edges, into_pieces=True)
-    node = edges.schema["source"].dataType.simpleString()
-    found = search_each(small, group, small_graphs.cycles, f"node {node}, component {node}")
-    return found if large is None else found.unionByName(_cycles_by_joins(large, group))
-
-
-def search_each(
-    graphs: DataFrame, group: Sequence[str], search: Callable[..., Iterator[tuple]], result_schema: str
-) -> DataFrame:
-    """Run ``search`` on each row, whose other columns are its list arguments, and stream out what it finds."""
-    keys, arguments = list(group), [name for name in graphs.columns if name not in group]
-    result = StructType.fromDDL(result_schema)
-    result_fields, batch_rows = to_arrow_schema(result), _OUTPUT_BATCH_ROWS
 
-    def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(*(batch.column(name) for name in arguments), strict=True)
-            found = ((index, *hit) for index, row in enumerate(rows) for hit in search(*(cell.as_py() for cell in row)))
-            while chunk := list(itertools.islice(found, batch_rows)):
-                indexes, *columns = zip(*chunk, strict=True)
-                output = batch.select(keys).take(pa.array(indexes))
-                for field, values in zip(result_fields, columns, strict=True):
-                    output = output.append_column(field, pa.array(values, field.type))
-                yield output
+    def shortest(found: DataFrame) -> DataFrame:
+        pairs = found.where(F.col("source") != F.col("target")).groupBy(*group, "source", "target", "from_origin")
+        return write_through(pairs.agg(F.min("distance").alias("distance")))
 
-    return graphs.mapInArrow(search_batches, StructType([*(graphs.schema[name] for name in keys), *result]))
+    paths, reach = shortest(edges.withColumn("distance", F.lit(1))), 1
+    while not paths.where((is_leap := F.col("distance") == reach) & F.col("from_origin")).isEmpty():
+        starts = paths.where(is_leap | F.col("from_origin")).withColumnRenamed("target", "via")
+        leaps = paths.where(is_leap).select(*group, F.col("source").alias("via"), "target")
+        longer = pairing_join(starts, leaps, [*group, "via"]).withColumn("distance", F.col("distance") + reach)
+        paths, reach = shortest(paths.where("from_origin").unionByName(longer.drop("via"))), 2 * reach
+    return paths.where("from_origin").drop("from_origin").toDF(*group, "origin", "node", "distance")
 
 
-def _split(
-    edges: DataFrame, group: Sequence[str], max_edges: int, into_pieces: bool
-) -> tuple[DataFrame, DataFrame | None]:
-    """What fits a task, as one row of lists per graph or connected piece, and the other edges if there are any."""
-    small, large = _split_by_size(materialize(edges), group, max_edges)
-    if large is None or not into_pieces:
-        return small, large
-    links = large.select(*group, "source", "target")
-    pieces = _least_ancestors(links.unionByName(_reversed(links, group)), group).withColumnRenamed("node", "source")
-    labelled = write_through(large.join(pieces, [*group, "source"]).select(*edges.columns, "label"))
-    small_pieces, large = _split_by_size(labelled, [*group, "label"], max_edges)
-    return small.unionByName(small_pieces.drop("label")), None if large is None else large.drop("label")
-
-
-def _split_by_size(edges: DataFrame, group: Sequence[str], max_edges: int) -> tuple[DataFrame, DataFrame | None]:
-    small, large = edges, None
-    oversized = edges.groupBy(*group).count().where(F.col("count") > max_edges).drop("count")
-    if not oversized.isEmpty():
-        oversized = broadcast_if_small(oversized)
-        small = edges.join(oversized, list(group), "left_anti")
-        large = write_through(edges.join(oversized, list(group), "left_semi"))
-    fields = [name for name in edges.columns if name not in group]
-    gathered = small.groupBy(*group).agg(F.collect_list(F.struct(*fields)).alias("edges"))
-    return gathered.select(*group, *(F.col("edges")[name].alias(name) for name in fields)), large
-
-
-def _shared_out(graphs: DataFrame, group: Sequence[str], edges_per_share: int) -> DataFrame:
-    """Deal a sizeable graph's origins out to several tasks, as what they reach can far outgrow the graph."""
-    shares = F.col("shares")
-    own_origins = F.zip_with(
-        "source", "from_origin", lambda node, is_origin: is_origin & (F.pmod(F.hash(node), shares) == F.col("share"))
-    )
-    return (
-        graphs.withColumn("shares", F.ceil(F.size("source") / edges_per_share))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
-        .repartition(*group, "share", F.get("source", 0))
-        .withColumn("from_origin", F.when(shares == 1, F.col("from_origin")).otherwise(own_origins))
-        .select(*graphs.columns)
-    )
-
+def cycle_groups(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each ``node`` on a cycle with others, and its ``component``: the least node that it shares a cycle with.
 
-def _reversed(edges: DataFrame, group: Sequence[str]) -> DataFrame:
-    return edges.select(*group, F.col("target").alias("source"), F.col("source").alias("target"))
-
-
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _distances_by_joins(edges: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Breadth first from all origins together. A step extends only the pairs that the last step found."""
-    pair = [*group, "origin", "node"]
-    onward = edges.select(*group, F.col("source").alias("node"), "target")
-    origins = edges.where("from_origin").select(*group, F.col("source").alias("origin")).distinct()
-    frontier = write_through(origins.withColumns({"node": F.col("origin"), "distance": F.lit(0)}))
-    reached = [frontier]
-    for distance in itertools.count(1):
-        stepped = frontier.join(onward, [*group, "node"]).select(*group, "origin", F.col("target").alias("node"))
-        new = stepped.distinct().join(_union(reached), pair, "left_anti")
-        frontier = write_through(new.withColumn("distance", F.lit(distance)))
-        if frontier.isEmpty():
-            break
-        if len(reached) == _MAX_UNION_WIDTH:
-            reached = [write_through(_union(reached))]
-        reached.append(frontier)
-    return _union(reached).where(F.col("distance") > 0)
-
-
-def _cycles_by_joins(edges: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Label each node with its least ancestor and its least descendant.
-
-    Where the two agree, the node is in that node's component. Members of one component share both labels, so
-    edges between differently labelled nodes are dropped, and the rest is labelled again until none is left.
+    Each node is labelled with its least ancestor and its least descendant. Where the two agree, the node is in that
+    node's component. Members of one component share both labels, so edges between differently labelled nodes are
+    dropped, and the rest is labelled again until none is left.
     """
-    node, components = [*group, "node"], []
-    while True:
-        edges = write_through(_without_dead_ends(edges, group))
-        labels = write_through(
-            _least_ancestors(edges, group)
-            .withColumnRenamed("label", "ancestor")
-            .join(_least_ancestors(_reversed(edges, group), group).withColumnRenamed("label", "descendant"), node)
+    edges = write_through(edges.select(*group, "source", "target").where(F.col("source") != F.col("target")).distinct())
+    backward, settled, members = F.col("backward"), F.col("ancestor") == F.col("descendant"), []
+    while not members or not edges.isEmpty():
+        both_ways = edges.withColumn("backward", F.lit(False)).union(
+            edges.select(*group, "target", "source", F.lit(True))
         )
-        inner = write_through(
-            edges.join(labels.withColumnRenamed("node", "source"), [*group, "source"]).join(
-                labels.withColumnRenamed("node", "target"), [*group, "target", "ancestor", "descendant"]
-            )
+        labels = (
+            _least_ancestors(both_ways, [*group, "backward"])
+            .where(F.col("above").isNotNull())
+            .groupBy(*group, "node")
+            .agg(F.min(F.when(~backward, F.col("label"))), F.min(F.when(backward, F.col("label"))))
         )
-        settled = F.col("ancestor") == F.col("descendant")
-        members = inner.where(settled).select(
-            *group, F.col("source").alias("node"), F.col("ancestor").alias("component")
-        )
-        components.append(members.distinct())
+        labelled = balanced_join(edges, labels.toDF(*group, "source", "ancestor", "descendant"), [*group, "source"])
+        alike = [*group, "target", "ancestor", "descendant"]
+        inner = write_through(balanced_join(labelled, labels.toDF(*alike), alike))
+        members.append(inner.where(settled).select(*group, "source", "ancestor"))
         edges = inner.where(~settled).select(*group, "source", "target")
-        if edges.isEmpty():
-            return _union(components)
-
-
-def _without_dead_ends(edges: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Drop the edges that nothing leads to or that lead nowhere, since no cycle uses them."""
-    entered = edges.select(*group, F.col("target").alias("source")).distinct()
-    left = edges.select(*group, F.col("source").alias("target")).distinct()
-    reachable = salted_join(edges, entered, [*group, "source"], "left_semi")
-    return salted_join(reachable, left, [*group, "target"], "left_semi")
+    return reduce(DataFrame.union, members).distinct().toDF(*group, "node", "component")
 
 
 def _least_ancestors(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each ``node`` with its ``label``: the least node that reaches it, itself included.
 
-    A node also takes over its label's label, which lets labels leap along long chains.
+    Labels pass along edges, and also leap down chains. For that, a node with one parent points to a node ``above``
+    it, twice as far up at each step, and a node with several parents to itself. A pointer that runs off the top of
+    its chain becomes null, which proves that the node is on no cycle.
     """
-    node = [*group, "node"]
-    ends = edges.select(*group, F.explode(F.array("source", "target")).alias("node")).distinct()
-    labels = write_through(ends.withColumns({"label": F.col("node"), "moved": F.lit(True)}))
+    node, label = [*group, "node"], F.col("label")
+    ends = edges.select(*group, F.col("target").alias("node"), F.col("source").alias("parent")).unionByName(
+        edges.select(*group, F.col("source").alias("node")), allowMissingColumns=True
+    )
+    above = F.when(F.min("parent") < F.max("parent"), F.col("node")).otherwise(F.min("parent"))
+    first = (F.least("node", F.min("parent")).alias("label"), above.alias("above"), F.lit(True).alias("moved"))
+    labels = write_through(ends.groupBy(*node).agg(*first))
     while not labels.where("moved").isEmpty():
-        passed_on = edges.join(labels.where("moved").withColumnRenamed("node", "source"), [*group, "source"]).select(
-            *group, F.col("target").alias("node"), F.col("label").alias("offer")
-        )
-        leaps = labels.select(*group, F.col("node").alias("label"), F.col("label").alias("offer"))
-        offers = labels.join(leaps, [*group, "label"]).select(*node, "label", "offer")
-        labels = write_through(
-            offers.unionByName(passed_on, allowMissingColumns=True)
-            .groupBy(*node)
-            .agg((F.min("offer") < F.min("label")).alias("moved"), F.min("offer").alias("label"))
-        )
+        news = labels.where("moved").select(*group, F.col("node").alias("source"), label.alias("offer"))
+        passed_on = balanced_join(edges, news, [*group, "source"]).drop("source").withColumnRenamed("target", "node")
+        upper = labels.select(*node, "label", "above").toDF(*group, "above", "offer", "next_above")
+        leapt = balanced_join(labels, upper, [*group, "above"], "left")
+        offers = leapt.unionByName(passed_on, allowMissingColumns=True)
+        moved = (F.min("offer") < F.min(label)) | (F.count("next_above") < F.count("above"))
+        updated = offers.groupBy(*node).agg(F.least(F.min(label), F.min("offer")), F.min("next_above"), moved)
+        labels = write_through(updated.toDF(*node, "label", "above", "moved"))
     return labels.drop("moved")

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storekeep.operators.ordering import latest_by
 from storekeep.operators.projects import project_facts
 from storekeep.operators.runs import FLOW, PROJECT, newest_runs
-from storekeep.operators.skew import restrict, salted_join
+from storekeep.operators.skew import balanced_join, restrict
 from storekeep.workspace import materialize
 
 JOB = ("exec_id", "job_id")
@@ -17,7 +16,8 @@ _ERROR_LINE = r"(?dm)^.{19} ERROR - (.*?)(?:\r?\n|\z)"
 
 def final_logs(job_logs: DataFrame) -> DataFrame:
     """Each job's most recently fetched text. Earlier fetches may be incomplete."""
-    return latest_by(job_logs.where(F.col("log_text").isNotNull()), JOB, ["fetched_at", "log_text"]).drop("fetched_at")
+    fetches = job_logs.where(F.col("log_text").isNotNull()).groupBy(*JOB)
+    return fetches.agg(F.max(F.struct("fetched_at", "log_text"))["log_text"].alias("log_text"))
 
 
 def requested_logs(requests: DataFrame, replies: DataFrame, runs: DataFrame, job_logs: DataFrame) -> DataFrame:
@@ -26,17 +26,16 @@ def requested_logs(requests: DataFrame, replies: DataFrame, runs: DataFrame, job
     ``outcome`` is 'ok' or the first thing that was missing: 'no_flow', 'unknown_job', 'no_run' or 'no_log'.
     ``job_ids`` lists the flow's jobs. Runs and logs are narrowed to the requested ones before any shuffle.
     """
-    asked = materialize(requests.select(*PROJECT, "job_id").dropna().distinct())
+    asked = requests.select(*PROJECT, "job_id").dropna().distinct()
     in_flow = F.coalesce(F.array_contains("job_ids", F.col("job_id")), F.lit(False))
     resolved = materialize(
-        salted_join(asked, project_facts(replies, "flows", "graph"), PROJECT, "left").select(
+        balanced_join(asked, project_facts(replies, "flows", "graph"), PROJECT, "left").select(
             *FLOW, "job_id", "job_ids", in_flow.alias("in_flow")
         )
     )
     last_runs = newest_runs(runs, resolved.where("in_flow"), 1).select(*FLOW, "exec_id")
-    located = materialize(
-        salted_join(resolved, last_runs, FLOW, "left").withColumn("exec_id", F.when(F.col("in_flow"), F.col("exec_id")))
-    )
+    own_run = F.when(F.col("in_flow"), F.col("exec_id"))
+    located = materialize(balanced_join(resolved, last_runs, FLOW, "left").withColumn("exec_id", own_run))
     texts = final_logs(restrict(job_logs, located.select(*JOB)))
     has_run = F.col("exec_id").isNotNull()
     fetched = (

@@ -1,16 +1,18 @@
 """Which tables feed which, according to the hand-kept dictionary, and what follows when a load goes wrong."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storekeep.functions.cells import listed_names
 from storekeep.functions.numbers import quotient
-from storekeep.functions.times import MINUTE_MS, epoch_ms
+from storekeep.functions.statuses import SUCCEEDED
+from storekeep.functions.text import is_filled
+from storekeep.functions.times import DAY_MS, MINUTE_MS, epoch_ms
 from storekeep.operators.catalog import SERVING, TABLE
 from storekeep.operators.dictionary import MANUAL_BOOK, book_entries, table_loaders
-from storekeep.operators.graphs import MAX_TASK_EDGES, shortest_distances
+from storekeep.operators.graphs import shortest_distances
 from storekeep.operators.runs import PROJECT
-from storekeep.operators.skew import salted_join
+from storekeep.operators.skew import balanced_join, pairing_join
 from storekeep.workspace import materialize
 
 
@@ -21,15 +23,15 @@ def _feeds(entries: DataFrame) -> DataFrame:
     ).where(F.col("source") != F.col("target"))
 
 
-def upstream_tables(rows: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def upstream_tables(rows: DataFrame) -> DataFrame:
     """Each table with every other table that feeds it through some chain, and the shortest chain's length.
 
     ``is_origin`` marks upstream tables that nothing feeds.
     """
     feeds = materialize(_feeds(book_entries(rows, MANUAL_BOOK, "source_table")))
-    chains = materialize(shortest_distances(feeds.withColumn("from_origin", F.lit(True)), ["site_id"], max_task_edges))
+    chains = shortest_distances(feeds.withColumn("from_origin", F.lit(True)), ["site_id"])
     fed = feeds.select("site_id", F.col("target").alias("origin"), F.lit(True).alias("is_fed")).distinct()
-    return salted_join(chains, fed, ["site_id", "origin"], "left").select(
+    return balanced_join(chains, fed, ["site_id", "origin"], "left").select(
         "site_id",
         F.col("node").alias("table_name"),
         F.col("origin").alias("upstream_table"),
@@ -38,21 +40,21 @@ def upstream_tables(rows: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> Da
     )
 
 
-def stale_tables(rows: DataFrame, failed_projects: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def stale_tables(rows: DataFrame, failed_projects: DataFrame) -> DataFrame:
     """The tables that a failed project loads, at distance 0, and all that those feed.
 
     ``causes`` counts the failed projects that reach a table, and ``principal`` is the table's owner.
     """
     entries = materialize(table_loaders(rows, "source_table", "principal"))
     # Projects join the graph as nodes. Table names are trimmed, so a leading space keeps the two apart.
-    loads = salted_join(entries, failed_projects, PROJECT).select(
+    loads = balanced_join(entries, failed_projects, PROJECT).select(
         "site_id", F.concat(F.lit(" "), "project_name").alias("source"), F.col("table_name").alias("target")
     )
     edges = loads.withColumn("from_origin", F.lit(True)).unionByName(
         _feeds(entries).withColumn("from_origin", F.lit(False))
     )
     return (
-        shortest_distances(edges, ["site_id"], max_task_edges)
+        shortest_distances(edges, ["site_id"])
         .groupBy("site_id", F.col("node").alias("table_name"))
         .agg((F.min("distance") - 1).alias("distance"), F.count("*").alias("causes"))
         .join(entries.select(*TABLE, "principal"), list(TABLE))
@@ -79,14 +81,55 @@ def runs_meeting_lock_waits(
     start, end = F.col("start_time"), F.col("end_time")
     first, last = F.greatest(start, "first_ms"), F.least(end - 1, "last_ms")
     ended = runs.where((start >= 0) & (end > start)).select("exec_id", *PROJECT, "start_time", "end_time")
-    return (
-        salted_join(ended, spans, PROJECT)
+    bucketed = materialize(
+        balanced_join(ended, spans, PROJECT)
         .where(first <= last)
         .withColumn("bucket", F.explode(F.sequence(quotient(first, bucket_ms), quotient(last, bucket_ms))))
-        .join(waits.withColumn("bucket", quotient(F.col("wait_ms"), bucket_ms)), [*PROJECT, "bucket"])
+    )
+    return (
+        pairing_join(bucketed, waits.withColumn("bucket", quotient(F.col("wait_ms"), bucket_ms)), [*PROJECT, "bucket"])
         .where((F.col("wait_ms") >= start) & (F.col("wait_ms") < end))
         .groupBy("exec_id", "table_name", *PROJECT)
         .agg(
             F.count("*").alias("waits"), F.min("sampled_at").alias("first_wait"), F.max("sampled_at").alias("last_wait")
         )
     )
+
+
+def upstream_projects(rows: DataFrame) -> DataFrame:
+    """Each project with each ``upstream_project``: another one that loads a direct feeder of one of its tables."""
+    loaded = table_loaders(rows, "source_table").where(is_filled("project_name"))
+    feeders = loaded.select(*PROJECT, F.explode(listed_names(F.col("source_table"))).alias("table_name"))
+    return (
+        balanced_join(feeders, loaded.select(*TABLE, F.col("project_name").alias("upstream_project")), TABLE)
+        .where(F.col("project_name") != F.col("upstream_project"))
+        .select(*PROJECT, "upstream_project")
+        .distinct()
+    )
+
+
+def runs_on_stale_input(runs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each successful run with each upstream project that had not yet succeeded on the UTC day of its start.
+
+    ``last_ready`` and ``next_ready`` are the ends of that project's nearest successes before and after the start.
+    For such a run both follow from each day's first and last success, so no project's runs are ever sorted.
+    """
+    start, end, upstream = F.col("start_time"), F.col("end_time"), ["site_id", "upstream_project"]
+    successes = runs.where((F.col("status") == SUCCEEDED) & (start >= 0) & (end >= 0))
+    started = successes.select("exec_id", *PROJECT, "start_time", quotient(start, DAY_MS).alias("day"))
+    needs = materialize(upstream_projects(rows))
+    asked_days = balanced_join(started.select(*PROJECT, "day").distinct(), needs, PROJECT).select(*upstream, "day")
+    ends = successes.select(*PROJECT, quotient(end, DAY_MS), end).toDF(*upstream, "day", "ready")
+    by_day = Window.partitionBy(*upstream)
+    readiness = (
+        ends.unionByName(asked_days, allowMissingColumns=True)
+        .groupBy(*upstream, "day")
+        .agg(F.min("ready").alias("first"), F.max("ready").alias("last"))
+        .withColumn("last_ready", F.max("last").over(by_day.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("next_ready", F.min("first").over(by_day.orderBy(F.desc("day"))))
+    )
+    return (
+        balanced_join(balanced_join(started, needs, PROJECT), readiness, [*upstream, "day"])
+        .where(F.col("next_ready").isNull() | (F.col("next_ready") > start))
+        .select("exec_id", "upstream_project", *PROJECT, "start_time", "last_ready", "next_ready")
+    )

@@ -4,12 +4,12 @@ A snapshot is one poll of one site. In it, a session with an ungranted lock wait
 a granted lock on the same relation. Lock modes play no part.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storekeep.operators.graphs import MAX_TASK_EDGES, cycle_groups, shortest_distances
+from storekeep.operators.graphs import cycle_groups, shortest_distances
 from storekeep.operators.ordering import top_n
-from storekeep.operators.skew import PAIRING_SHARD_ROWS, salted_join
+from storekeep.operators.skew import balanced_join, pairing_join
 from storekeep.workspace import materialize
 
 SNAPSHOT = ("site_id", "sampled_at")
@@ -50,11 +50,10 @@ def wait_pairs(locks: DataFrame, sessions: DataFrame, tables: DataFrame | None =
     claims = materialize(claims)
     waiters = claims.where(F.col("awaited") > 0).drop("held")
     holders = claims.where(F.col("held") > 0).drop("awaited", "table_name")
-    pairs = salted_join(
+    pairs = pairing_join(
         waiters.withColumnsRenamed({"pid": "w_pid", "usename": "w_user", "current_query": "waiting_query"}),
         holders.withColumnsRenamed({"pid": "l_pid", "usename": "l_user", "current_query": "locking_query"}),
         LOCKED_RELATION,
-        shard_rows=PAIRING_SHARD_ROWS,
     )
     return pairs.withColumns(
         {"is_self": F.col("w_pid") == F.col("l_pid"), "lock_pairs": F.col("awaited") * F.col("held")}
@@ -80,7 +79,7 @@ def blocking_sessions(pairs: DataFrame, sessions: DataFrame) -> DataFrame:
         )
     )
     return (
-        salted_join(holders, holders.groupBy(*SNAPSHOT).agg(F.count("*").alias("blockers")), SNAPSHOT)
+        balanced_join(holders, holders.groupBy(*SNAPSHOT).agg(F.count("*").alias("blockers")), SNAPSHOT)
         .join(sessions, list(SESSION))
         .select(*SESSION, "usename", "current_query", "waiters", "only_self", "blockers")
     )
@@ -104,22 +103,9 @@ def hotspots(locks: DataFrame, tables: DataFrame, top: int) -> DataFrame:
     return ranked.select("site_id", "table_rank", "table_id", "table_name", "snapshots", "waits", "max_waiters")
 
 
-# The wait graphs below have a node for each relation between its waiters and its holders. They so have one
-# edge per claim, where linking sessions directly would take one per pair.
-_SESSION_MARK, _RELATION_MARK = "p", "r"
-
-
-def _session_node() -> Column:
-    return F.concat(F.lit(_SESSION_MARK), F.col("pid").cast("string"))
-
-
-def _relation_node() -> Column:
-    return F.concat(F.lit(_RELATION_MARK), F.col("relation").cast("string"))
-
-
 def _contended_claims(locks: DataFrame) -> DataFrame:
     """The claims by which a session ``waits`` for another one, or ``blocks`` another one."""
-    claims, pid = materialize(_claims(locks)), F.col("pid")
+    claims, pid = _claims(locks), F.col("pid")
     holder, waiter = F.when(F.col("held") > 0, pid), F.when(F.col("awaited") > 0, pid)
     contended = (
         claims.groupBy(*LOCKED_RELATION)
@@ -128,67 +114,68 @@ def _contended_claims(locks: DataFrame) -> DataFrame:
     )
     waits = waiter.isNotNull() & (F.col("holders") > holder.isNotNull().cast("int"))
     blocks = holder.isNotNull() & (F.col("waiters") > waiter.isNotNull().cast("int"))
-    return (
-        salted_join(claims, contended, LOCKED_RELATION)
+    return materialize(
+        balanced_join(claims, contended, LOCKED_RELATION)
         .select(*SESSION, "relation", waits.alias("waits"), blocks.alias("blocks"))
         .where(F.col("waits") | F.col("blocks"))
     )
 
 
-def _blocking_edges(claims: DataFrame, holder_node: Column) -> DataFrame:
-    """Add edges from a holder to its relation and from a relation to its waiter."""
-    edges = F.array(
-        F.when(F.col("blocks"), F.struct(holder_node.alias("source"), _relation_node().alias("target"))),
-        F.when(F.col("waits"), F.struct(_relation_node().alias("source"), _session_node().alias("target"))),
-    )
-    return claims.select("*", F.inline(edges)).where(F.col("source").isNotNull())
+def _knock_on_edges(claims: DataFrame) -> DataFrame:
+    """For each session, an edge from each relation that it waits for to each on which it blocks others.
+
+    With relations as the nodes, a wait is one hop, and a pile-up of waiters and holders on one table is no edge.
+    """
+    awaited = claims.where("waits").select(*SESSION, F.col("relation").alias("source"))
+    return awaited.join(claims.where("blocks").select(*SESSION, F.col("relation").alias("target")), list(SESSION))
 
 
-def root_blockers(locks: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def root_blockers(locks: DataFrame) -> DataFrame:
     """The sessions that others wait for and that wait for nobody, with the size and depth of their queues.
 
     Roots that hold the same relations have the same queue, so it is searched once for all of them.
     """
-    claims = materialize(_contended_claims(locks))
+    claims = _contended_claims(locks).withColumn("relation", F.col("relation").cast("string"))
     held_relations = [F.bit_xor(F.xxhash64(F.lit(seed), "relation")).cast("string") for seed in (1, 2)]
-    roots = materialize(
+    roots = (
         claims.groupBy(*SESSION)
         .agg(F.bool_or("waits").alias("waits"), F.concat_ws(":", *held_relations).alias("origin"))
         .where(~F.col("waits"))
         .drop("waits")
     )
-    edges = (
-        _blocking_edges(claims.join(roots, list(SESSION), "left"), F.coalesce("origin", _session_node()))
-        .select(*SNAPSHOT, "source", "target", F.col("origin").isNotNull().alias("from_origin"))
-        .distinct()
-    )
-    depth = F.shiftright("distance", 1)
+    edges = _knock_on_edges(claims).select(*SNAPSHOT, "source", "target", F.lit(False).alias("from_origin"))
+    held = claims.join(roots, list(SESSION)).select(*SNAPSHOT, "origin", "relation", F.lit(True))
+    waiters = claims.where("waits").select(*SESSION, F.col("relation").alias("node"))
     queues = (
-        shortest_distances(edges, SNAPSHOT, max_task_edges, into_pieces=True)
-        .where(F.col("node").startswith(_SESSION_MARK))
+        pairing_join(shortest_distances(edges.union(held), SNAPSHOT), waiters, [*SNAPSHOT, "node"])
+        .groupBy(*SESSION, "origin")
+        .agg(F.min("distance").alias("depth"))
         .groupBy(*SNAPSHOT, "origin")
         .agg(
-            F.count_if(depth == 1).alias("direct_waiters"),
+            F.count_if(F.col("depth") == 1).alias("direct_waiters"),
             F.count("*").alias("total_waiters"),
-            F.max(depth).alias("max_depth"),
+            F.max("depth").alias("max_depth"),
         )
     )
-    return salted_join(roots, queues, [*SNAPSHOT, "origin"]).select(
+    return balanced_join(roots, queues, [*SNAPSHOT, "origin"]).select(
         *SNAPSHOT, F.col("pid").alias("root_pid"), "direct_waiters", "total_waiters", "max_depth"
     )
 
 
-def deadlock_groups(locks: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """The sessions that wait for each other in a circle, each with its group's least pid and its size."""
-    component = [*SNAPSHOT, "component"]
-    members = materialize(
-        cycle_groups(_blocking_edges(_contended_claims(locks), _session_node()), SNAPSHOT, max_task_edges)
-        .where(F.col("node").startswith(_SESSION_MARK))
-        .select(*component, F.substr("node", F.lit(2)).cast("bigint").alias("pid"))
-    )
+def deadlock_groups(locks: DataFrame) -> DataFrame:
+    """The sessions that wait for each other in a circle, each with its group's least pid and its size.
+
+    These are the sessions that both wait and block within one relation, or within one cycle group of relations.
+    """
+    edges, component = _knock_on_edges(_contended_claims(locks)), [*SNAPSHOT, "source"]
+    cycles = cycle_groups(edges, SNAPSHOT)
+    for end in ("source", "target"):
+        grouped = balanced_join(edges, cycles.withColumnRenamed("node", end), [*SNAPSHOT, end], "left")
+        edges = grouped.withColumn(end, F.coalesce("component", end)).drop("component")
+    members = materialize(edges.where(F.col("source") == F.col("target")).select(*component, "pid").distinct())
     groups = (
         members.groupBy(*component)
         .agg(F.min("pid").alias("group_pid"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    return salted_join(members, groups, component).select(*SESSION, "group_pid", "group_size")
+    return balanced_join(members, groups, component).select(*SESSION, "group_pid", "group_size")

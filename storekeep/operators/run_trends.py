@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from storekeep.functions.numbers import quotient
 from storekeep.functions.statuses import FAILED, KILLED, RUNNING, SUCCEEDED
-from storekeep.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
+from storekeep.functions.times import DAY_MS, MINUTE_MS
 from storekeep.operators.ordering import lower_median
 from storekeep.operators.runs import FLOW, RUN_ORDER, started_runs
-from storekeep.operators.skew import restrict, salted_join
+from storekeep.operators.skew import balanced_join, restrict
 
 
-def failure_streaks(runs: DataFrame, slice_ms: int = HOUR_MS) -> DataFrame:
+def failure_streaks(runs: DataFrame, slice_ms: int = MINUTE_MS) -> DataFrame:
     """Each flow's unbroken series of failed or killed runs, with the success that ended it.
 
     Runs are first folded into stretches within slices of time. Only the stretches at a slice's two ends can
@@ -91,10 +91,10 @@ def hung_runs(runs: DataFrame, check_ms: int, factor: int = 3, fallback_ms: int
     running = runs.where((F.col("status") == RUNNING) & (F.col("start_time") >= 0)).select(
         "exec_id", *FLOW, (check_ms - F.col("start_time")).alias("age_ms")
     )
-    usual = lower_median(restrict(durations(runs), running.select(*FLOW).distinct()), FLOW, "duration_ms")
+    usual = lower_median(restrict(durations(runs), running.select(*FLOW)), FLOW, "duration_ms")
     allowed_ms = F.coalesce(F.col("usual_ms").cast("decimal(19,0)") * factor, F.lit(fallback_ms))
     return (
-        salted_join(running, usual.withColumnRenamed("duration_ms", "usual_ms"), FLOW, "left")
+        balanced_join(running, usual.withColumnRenamed("duration_ms", "usual_ms"), FLOW, "left")
         .where(F.col("age_ms") > allowed_ms)
         .select("exec_id", *FLOW, "age_ms", "usual_ms")
     )

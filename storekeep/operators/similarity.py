@@ -1,9 +1,10 @@
 """Tables with nearly the same columns, found exactly and without comparing all pairs.
 
-This is a prefix-filtered set similarity join. With column names sorted from rare to common, two sets that
-must share ``o`` names have their first ``k`` shared names among the first ``size - o + k`` of each. So only
-sets that agree on ``k`` names of these prefixes are compared. Taking ``k = 3`` keeps that selective even in a
-large schema with a small vocabulary, where no single name is rare.
+This is a prefix-filtered set similarity join. With column names sorted from rare to common, two sets that must share
+``o`` names have their first ``k`` shared names among the first ``size - o + k`` of each. Names are also hashed into
+``c`` classes, and of ``k = 2c + 1`` shared names, three are in one class. So only sets that agree on such a triple
+meet. Triples stay selective where no single name is rare, and ``c`` grows with the size, so that a set's triples
+stay in proportion to its names.
 """
 
 from fractions import Fraction
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 from storekeep.functions.numbers import quotient
 from storekeep.operators.catalog import user_columns
 from storekeep.operators.ordering import sorted_list
-from storekeep.operators.skew import PAIRING_SHARD_ROWS, salted_join
+from storekeep.operators.skew import balanced_join, pairing_join
 from storekeep.workspace import materialize
 
-# A wider set has too many triples in its prefix, and is looked up by single names instead.
-_MAX_TRIPLE_WIDTH = 40
+# The 64-bit words of the sketch by which sets that meet are told apart without their names.
+_SKETCH_WORDS = 4
 
 
 def similar_tables(tables: DataFrame, columns: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -55,54 +56,58 @@ def _at_least(size: Column, share: Fraction) -> Column:
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of different sets, the smaller first, that share a prefix signature and are close enough in size."""
+    """Pairs of different sets, the smaller first, that share a signature and whose sizes and sketches allow a match.
+
+    Each name flips one bit of its set's sketch, so two sketches differ in no more bits than their sets in names.
+    """
+    token, size = F.col("token"), F.col("size")
     tokens = sets.select(
         "set_id", F.explode(F.transform("names", lambda name: F.xxhash64("scope", name))).alias("token")
     )
+    word, bit = F.pmod(F.shiftright(token, 32), _SKETCH_WORDS), F.expr("shiftleft(1L, int(token & 63))")
+    sketch = F.array(*(F.bit_xor(F.when(word == index, bit).otherwise(0)) for index in range(_SKETCH_WORDS)))
     ranked = materialize(
-        salted_join(tokens, tokens.groupBy("token").count(), ["token"])
+        balanced_join(tokens, tokens.groupBy("token").count(), ["token"])
         .groupBy("set_id")
-        .agg(sorted_list("count", "token")["token"].alias("tokens"), F.count("*").cast("int").alias("size"))
-    )
-    size = F.col("size")
-    # The names that a set must share with a partner no smaller than itself, and with one no larger.
-    as_smaller, as_larger = _at_least(size, 2 * threshold / (1 + threshold)), _at_least(size, threshold)
-    small = _triples(ranked.where(size <= _MAX_TRIPLE_WIDTH), as_smaller).unionByName(
-        _singles(ranked.where(size > _MAX_TRIPLE_WIDTH), as_smaller)
-    )
-    large = _triples(ranked.where(as_larger <= _MAX_TRIPLE_WIDTH), as_larger).unionByName(
-        _singles(ranked.where(size > _MAX_TRIPLE_WIDTH), as_larger)
+        .agg(sorted_list("count", "token")["token"].alias("tokens"), sketch.alias("sketch"))
+        .withColumn("size", F.size("tokens"))
     )
+    # A pair meets in the size band of its smaller set, which must share more of its names than the larger one.
+    small = _signatures(ranked, size, _at_least(size, 2 * threshold / (1 + threshold)))
+    large = _signatures(ranked, _at_least(size, threshold), _at_least(size, threshold))
     small_size, large_size = F.col("small_size"), F.col("large_size")
     in_order = (small_size < large_size) | ((small_size == large_size) & (F.col("small_id") < F.col("large_id")))
+    unlike = sum(F.expr(f"bit_count(small_sketch[{index}] ^ large_sketch[{index}])") for index in range(_SKETCH_WORDS))
+    both = small_size + large_size
     return (
-        salted_join(
-            small.toDF("small_id", "small_size", "signature"),
-            large.toDF("large_id", "large_size", "signature"),
+        pairing_join(
+            small.toDF("small_id", "small_size", "small_sketch", "signature"),
+            large.toDF("large_id", "large_size", "large_sketch", "signature"),
             ["signature"],
-            shard_rows=PAIRING_SHARD_ROWS,
         )
         .where(in_order & (small_size >= _at_least(large_size, threshold)))
+        .where(unlike <= both - 2 * _at_least(both, threshold / (1 + threshold)))
         .select("small_id", "large_id")
         .distinct()
     )
 
 
-def _singles(ranked: DataFrame, overlap: Column) -> DataFrame:
-    prefix = F.slice("tokens", 1, F.col("size") - overlap + 1)
-    return ranked.select("set_id", "size", F.explode(prefix).alias("signature"))
-
-
-def _triples(ranked: DataFrame, overlap: Column) -> DataFrame:
-    # Two closing names that all sets share give a triple to sets that need fewer than three real ones.
-    padded = F.concat("tokens", F.array_repeat(F.lit(0).cast("bigint"), 2))
-    length = F.col("size") - overlap + 3
+def _signatures(ranked: DataFrame, least_size: Column, overlap: Column) -> DataFrame:
+    """Each set's triples for the size bands from that of ``least_size`` to its own. A band spans a doubling."""
+    bands = F.sequence(F.floor(F.log2(least_size)), F.floor(F.log2("size")))
+    classes, length = F.col("classes"), F.size("names")
+    # Closing names that all sets share give a triple to sets that need too few real ones.
+    padded = F.concat("tokens", F.array_repeat(F.lit(0).cast("bigint"), 2 * classes))
     return (
-        ranked.withColumn("prefix", F.slice(padded, 1, length))
-        .select("*", F.posexplode("prefix").alias("i", "first"))
-        .select("*", F.posexplode(F.slice("prefix", F.col("i") + 2, length)).alias("j", "second"))
-        .withColumn("third", F.explode(F.slice("prefix", F.col("i") + F.col("j") + 3, length)))
-        .select("set_id", "size", F.xxhash64("first", "second", "third").alias("signature"))
+        ranked.withColumn("band", F.explode(bands))
+        .withColumn("classes", F.ceil(F.pow(2, F.col("band") - 4)).cast("int"))
+        .withColumn("prefix", F.slice(padded, 1, F.col("size") - overlap + 2 * classes + 1))
+        .withColumn("class", F.explode(F.sequence(F.lit(0), classes - 1)))
+        .withColumn("names", F.filter("prefix", lambda token: F.pmod(token, classes) == F.col("class")))
+        .select("*", F.posexplode("names").alias("i", "first"))
+        .select("*", F.posexplode(F.slice("names", F.col("i") + 2, length)).alias("j", "second"))
+        .withColumn("third", F.explode(F.slice("names", F.col("i") + F.col("j") + 3, length)))
+        .select("set_id", "size", "sketch", F.xxhash64("band", "first", "second", "third").alias("signature"))
     )
 
 
@@ -127,7 +132,7 @@ def _table_pairs(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
     others = tables.drop("site_id").toDF("large_id", "other")
     low, high = F.least("one", "other"), F.greatest("one", "other")
     return (
-        salted_join(halves, others, ["large_id"], shard_rows=PAIRING_SHARD_ROWS)
+        pairing_join(halves, others, ["large_id"])
         .where((F.col("small_id") != F.col("large_id")) | (F.col("one.table_id") < F.col("other.table_id")))
         .select(
             low["table_id"].alias("table_id_a"),

@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join by itself only if both sides are shuffled for it. It cannot when one side
-is an aggregate that already lies partitioned by the key, and it does not see a small input that pairs up into a
-large output. Those joins go through :func:`salted_join`.
+Adaptive execution splits a skewed join by itself only if both sides are shuffled for it, which
+:func:`balanced_join` sees to. It does not notice a small input that pairs up into a large output, so those joins go
+through :func:`pairing_join`.
 """
 
 from collections.abc import Sequence
@@ -10,24 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storekeep.workspace import materialize, small_frame
+from storekeep.workspace import materialize
 
-# A broadcast side is a list of keys or a few numbers per key, so its rows bound its size.
-MAX_BROADCAST_ROWS = 500_000
+# Measured as JSON text, which is larger than the rows are in memory.
+MAX_BROADCAST_BYTES = 32 << 20
 
-# Rows of one key that a task takes on when each finds one partner, and when each may find many.
-LOOKUP_SHARD_ROWS = 250_000
-PAIRING_SHARD_ROWS = 500
-
-# These bound the broadcast list of hot keys. A key beyond them is joined unsalted, with the same result.
-_MAX_HOT_KEYS = 10_000
-_MAX_SHARDS = 4096
+# A task pairs about this many rows of one key with as many of the other side.
+TILE_ROWS = 500
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize narrow rows, and mark them for broadcast only if their count allows it."""
+    """Materialize narrow rows, and mark them for broadcast only if their measured size allows it."""
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
 def balanced_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,50 +36,39 @@ def balanced_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str
     return rows.withColumn("_route", route).join(other.withColumn("_route", route), [*on, "_route"], how).drop("_route")
 
 
-def salted_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", shard_rows: int = LOOKUP_SHARD_ROWS
-) -> DataFrame:
-    """An inner, left, semi or anti join in which each hot key of ``rows`` is spread over many tasks.
+def pairing_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join in which a key may have many distinct rows on both sides.
 
-    A first pass counts the keys of ``rows``, which should therefore be cheap to read. A key with more than
-    ``shard_rows`` rows is cut into shards, and only its partners in ``other`` are copied to each shard. The
-    shard is a hash of the row, so a retried task sends every row the same way.
+    A first pass counts the keys of both sides, which should therefore be cheap to read. A key's pairs are then cut
+    into tiles of about ``tile_rows`` squared, and a row goes to one line of its key's tiles. The line is a hash of
+    the row, so a retried task sends every row the same way.
     """
-    key_hash = F.xxhash64(*on)
-    hot_keys = (
-        rows.groupBy(key_hash.alias("_key"))
-        .count()
-        .where(F.col("count") > shard_rows)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
-        .select("_key", F.least(F.ceil(F.col("count") / shard_rows), F.lit(_MAX_SHARDS)))
-        .collect()
-    )
-    if not hot_keys:
-        return rows.join(other, list(on), how)
-
-    shard_counts = F.broadcast(small_frame(rows.sparkSession, hot_keys, "_key bigint, _shards bigint"))
-    shards = F.coalesce("_shards", F.lit(1))
-    other_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    cut = (
-        rows.withColumn("_key", key_hash)
-        .join(shard_counts, "_key", "left")
-        .select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), shards).alias("_shard"))
-    )
-    copied = (
-        other.withColumn("_key", other_hash)
-        .join(shard_counts, "_key", "left")
-        .select(*other.columns, F.explode(F.sequence(F.lit(0).cast("bigint"), shards - 1)).alias("_shard"))
+    keys = left.select(*on, F.lit(True).alias("_left")).unionByName(right.select(*on, F.lit(False).alias("_left")))
+    lefts, rights = F.count_if("_left"), F.count_if(~F.col("_left"))
+    grids = keys.groupBy(*on).agg(
+        F.ceil(lefts * F.least(rights, F.lit(tile_rows)) / tile_rows**2).alias("_down"),
+        F.ceil(rights * F.least(lefts, F.lit(tile_rows)) / tile_rows**2).alias("_across"),
     )
-    return cut.join(copied, [*on, "_shard"], how).drop("_shard")
+    large = grids.where(F.greatest("_down", "_across") > 1)
+    if large.isEmpty():
+        return balanced_join(left, right, on)
+    large = broadcast_if_small(large)
+
+    def tiled(side: DataFrame, own: str, others: str) -> DataFrame:
+        line = F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1)))
+        every_line = F.explode(F.sequence(F.lit(0), F.coalesce(others, F.lit(1)) - 1))
+        return balanced_join(side, large, on, "left").select(*side.columns, line.alias(own), every_line.alias(others))
+
+    # Left to itself, Spark would merge these partitions, since they are small until they are paired.
+    tile, tasks = [*on, "_down", "_across"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = (tiled(left, "_down", "_across"), tiled(right, "_across", "_down"))
+    left, right = (side.repartition(tasks, *tile) for side in sides)
+    return left.join(right, tile).drop("_down", "_across")
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows that agree with a row of ``keys`` on all its columns.
 
-    Few keys are broadcast, so that unwanted rows are never shuffled. Many go through a salted join.
+    Few keys are broadcast, so that unwanted rows are never shuffled.
     """
-    wanted = materialize(keys)
-    if wanted.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(wanted), keys.columns, "left_semi")
-    return salted_join(rows, wanted.distinct(), keys.columns, "left_semi")
+    return balanced_join(rows, broadcast_if_small(keys.distinct()), keys.columns, "left_semi")

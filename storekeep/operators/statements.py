@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from storekeep.functions.statements import ACCESS_KINDS, skeleton_tables, statement_shape, statement_skeleton
 from storekeep.operators.catalog import SERVING
 from storekeep.operators.ordering import latest_by, top_n
-from storekeep.operators.skew import salted_join
-from storekeep.workspace import materialize
+from storekeep.operators.skew import balanced_join
 
 _MENTION = ("site_id", "usename", "written_schema", "written_table")
 _SAMPLE_COLUMNS = {f"{kind}_samples": kind for kind in ACCESS_KINDS}
@@ -23,13 +22,11 @@ def frequent_shapes(sessions: DataFrame, one_in: int) -> DataFrame:
 
     No more than ``one_in`` shapes can reach that share, so only that many meet their site's total.
     """
-    samples = active_samples(sessions)
-    counts = samples.groupBy("site_id", statement_shape(F.col("current_query")).alias("shape")).agg(
-        F.count("*").alias("samples_estimate")
-    )
+    shapes = active_samples(sessions).groupBy("site_id", statement_shape(F.col("current_query")).alias("shape"))
+    counts = shapes.agg(F.count("*").alias("samples_estimate"))
     return (
         top_n(counts, ["site_id"], [F.desc("samples_estimate"), F.asc("shape")], one_in, "rank")
-        .join(samples.groupBy("site_id").agg(F.count("*").alias("site_samples")), "site_id")
+        .join(counts.groupBy("site_id").agg(F.sum("samples_estimate").alias("site_samples")), "site_id")
         .where(F.col("samples_estimate") * one_in >= F.col("site_samples"))
         .select("site_id", "shape", "site_samples", "samples_estimate")
     )
@@ -63,10 +60,10 @@ def _totals(mentions: DataFrame, *key: str) -> DataFrame:
 
 def _with_table(mentions: DataFrame, tables: DataFrame) -> DataFrame:
     """Match names to tables apart from case. Of several, the one spelled like the name wins."""
-    written = materialize(mentions.withColumn("name", F.lower(F.concat_ws(".", "written_schema", "written_table"))))
+    written = mentions.withColumn("name", F.lower(F.concat_ws(".", "written_schema", "written_table")))
     stored = tables.withColumn("name", F.lower(F.concat_ws(".", "schema_name", "table_name")))
     fit = F.struct(F.col("table_name") == F.col("written_table"), F.col("schema_name") == F.col("written_schema"))
-    matches = salted_join(written, stored, ["site_id", "name"]).withColumn("fit", fit)
+    matches = balanced_join(written, stored, ["site_id", "name"]).withColumn("fit", fit)
     return latest_by(matches, _MENTION, ["fit", "table_id"])
 
 

@@ -25,3 +25,8 @@ def runs_blocked_by_locks(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.runs_meeting_lock_waits(
         *read_tables(spark, data_dir, "execution_flows", "dictionary_rows", "catalog_tables", "lock_samples")
     )
+
+
+def stale_input_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs that succeeded on stale data: they started before a project feeding them had succeeded that day."""
+    return lineage.runs_on_stale_input(*read_tables(spark, data_dir, "execution_flows", "dictionary_rows"))

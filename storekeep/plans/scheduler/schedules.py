@@ -12,13 +12,13 @@ from storekeep.operators.replies import captured_before, captured_on
 from storekeep.operators.runs import PROJECT
 from storekeep.plans.defaults import BUSINESS_DAY, RUN_DAY
 from storekeep.sources.outputs import JobOutput
-from storekeep.sources.tables import read_table, read_tables, spread
+from storekeep.sources.tables import read_table, read_tables
 from storekeep.workspace import materialize
 
 
 def extract_schedule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the flow and its next start from every table row of every saved schedule page."""
-    return schedules.schedule_rows(spread(read_table(spark, data_dir, "scheduler_replies")))
+    return schedules.schedule_rows(read_table(spark, data_dir, "scheduler_replies"))
 
 
 def next_day_flows(
@@ -31,7 +31,7 @@ def next_day_flows(
     """
     replies = read_table(spark, data_dir, "scheduler_replies")
     replies = captured_on(replies, day) if day else replies
-    due, captures = materialize(schedules.due_flows(spread(replies))), schedules.page_captures(replies)
+    due, captures = materialize(schedules.due_flows(replies)), schedules.page_captures(replies)
     output = JobOutput(spark, out_dir)
     expected = output.table("expected_flows", F.col("run_day"))
     expected.replace(expected.partitions_of(captures), due)
@@ -43,7 +43,7 @@ def next_day_flows(
 def missed_schedules(spark: SparkSession, data_dir: str, *, day: date = BUSINESS_DAY, zone: str = "UTC") -> DataFrame:
     """Compare the flows due on each day up to ``day`` with the runs, to find those that never ran or succeeded."""
     replies, runs = read_tables(spark, data_dir, "scheduler_replies", "execution_flows")
-    return schedules.schedule_outcomes(schedules.due_flows(spread(captured_before(replies, day))), runs, zone)
+    return schedules.schedule_outcomes(schedules.due_flows(captured_before(replies, day)), runs, zone)
 
 
 def cron_fire_times(spark: SparkSession, data_dir: str, *, day: date = RUN_DAY, days: int = 7) -> DataFrame:

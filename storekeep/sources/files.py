@@ -24,10 +24,6 @@ class SharedPath:
         """Whether the path, or the named file below it, exists."""
         return self._files.exists(self._path(name))
 
-    def size(self) -> int:
-        """The file's length in bytes."""
-        return self._files.getFileStatus(self._path("")).getLen()
-
     def names(self) -> list[str]:
         """The sorted names of the folder's direct entries."""
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path("")))

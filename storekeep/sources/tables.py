@@ -5,17 +5,13 @@ A data folder holds each table as ``<name>.parquet``, a file or a folder of file
 process ids mean something only within their site.
 """
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storekeep.sources.files import SharedPath
 from storekeep.sources.versioned import COMMITS, VersionedTable
-from storekeep.workspace import materialize
-
-_SPREAD_BYTES = 128 * 1024
+from storekeep.workspace import materialize, small_frame
 
 SCHEMAS = {
     # One row per workflow run. Times are epoch milliseconds, and -1 until the run starts or ends.
@@ -66,6 +62,26 @@ SCHEMAS = {
         modified_at timestamp_ntz""",
 }
 
+# Raw material from which jobs make some of the tables above.
+RAW_SCHEMAS = {
+    # One row per uploaded dictionary file.
+    "dictionary_workbooks": """
+        workbook_id bigint, site_id bigint, file_name string, saved_at timestamp_ntz, content binary""",
+    # Dumps of each platform's system tables. A row fills the columns of the system table that it came from.
+    "mysql_system_rows": """
+        site_id bigint, system_table string, table_schema string, table_name string, table_type string,
+        table_comment string, ordinal_position int, column_name string, data_type string, column_type string,
+        is_nullable string, column_default string, column_comment string""",
+    "hive_system_rows": """
+        site_id bigint, system_table string, db_id bigint, name string, tbl_id bigint, sd_id bigint, tbl_name string,
+        tbl_type string, cd_id bigint, location string, integer_idx int, column_name string, type_name string,
+        comment string, param_key string, param_value string""",
+    "gp_system_rows": """
+        site_id bigint, system_table string, oid bigint, nspname string, relname string, relnamespace bigint,
+        relkind string, attrelid bigint, attnum int, attname string, type_name string, attnotnull boolean,
+        attisdropped boolean, objoid bigint, objsubid int, description string""",
+}
+
 
 def stored_table_names(spark: SparkSession, data_dir: str) -> list[str]:
     """The sorted names of the tables in a data folder."""
@@ -78,10 +94,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder. One without a declared schema brings its own."""
     if SharedPath(spark, data_dir).exists(f"{name}/{COMMITS}"):
         return VersionedTable(spark, f"{data_dir}/{name}").read()
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    schema = (SCHEMAS | RAW_SCHEMAS).get(name)
+    reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a declared table, which counts as empty if the data folder lacks it."""
+    present = name in stored_table_names(spark, data_dir)
+    return read_table(spark, data_dir, name) if present else small_frame(spark, [], SCHEMAS[name])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables of a data folder, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
@@ -99,20 +122,6 @@ def append_to_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     return fitted
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a few well-compressed files out to idle cores, ahead of costly work on each row.
-
-    A large table already has enough tasks, and a tiny one needs no more, so neither is shuffled. Later filters
-    still reach the scan.
-    """
-    spark = scan.sparkSession
-    cores, tasks = spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    if tasks * 2 > cores:
-        return scan
-    wanted = min(cores, sum(SharedPath(spark, unquote(file)).size() for file in scan.inputFiles()) // _SPREAD_BYTES)
-    return scan.repartition(wanted) if wanted > tasks else scan
-
-
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder into which Parquet files of the named table arrive."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -3,9 +3,14 @@ from pathlib import Path
 
 import pytest
 
+from storekeep.operators import skew
+from storekeep.plans.registry import JOBS
 from storekeep.session import build_session
+from tests.build import data_folder, tuples
 from tests.hostile_tables import HostileTables
 
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,20 +26,32 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(scratch / "shared"),
+            # On inputs this small, compiling and listing folders are most of a job.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.driver.defaultJavaOptions": _JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+def _data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data, sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +64,16 @@ def out_dir(tmp_path) -> str:
     return str(tmp_path / "out put")
 
 
+@pytest.fixture
+def run_job(spark, tmp_path):
+    """Runs a job on the given tables' rows, and returns its sorted rows in the columns named after it, or in all."""
+
+    def run_job(job: str, *columns: str, **tables) -> list[tuple]:
+        return tuples(JOBS[job](spark, data_folder(tmp_path, **tables)), *columns)
+
+    return run_job
+
+
 @pytest.fixture
 def many_blocks(spark):
     """Keep Spark from merging these small shuffles into one partition."""
@@ -56,8 +83,9 @@ def many_blocks(spark):
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def no_broadcast(spark, monkeypatch):
     """Join as if no side were small."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

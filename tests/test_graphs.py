@@ -1,4 +1,4 @@
-"""Graphs searched inside a task and graphs searched by joins both agree with brute force."""
+"""The graph searches agree with brute force, and cope with long chains and hubs."""
 
 import itertools
 import json
@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from storekeep.operators import graphs, locks, small_graphs
+from storekeep.operators import graphs, locks
 from storekeep.plans.scheduler.projects import flow_job_stages
 from tests.build import data_folder, frame, tuples
 
@@ -40,37 +40,41 @@ def random_graphs(count: int) -> dict[int, list[tuple]]:
 
 @pytest.fixture(scope="module")
 def edges(spark):
-    rows = [(g, source, target, source % 2 == 0) for g, links in random_graphs(30).items() for source, target in links]
+    rows = [(g, source, target, source % 2 == 0) for g, links in random_graphs(200).items() for source, target in links]
     return frame(spark, "g int, source bigint, target bigint, from_origin boolean", rows)
 
 
-def test_distances_on_both_sides_of_the_size_limit(edges):
+def test_distances_match_brute_force(edges):
     expected = [
         (g, start, end, distance)
-        for g, links in random_graphs(30).items()
+        for g, links in random_graphs(200).items()
         for (start, end), distance in closure(links).items()
         if start != end and start % 2 == 0
     ]
-    assert tuples(graphs.shortest_distances(edges, ["g"], max_task_edges=9, into_pieces=True)) == sorted(expected)
+    assert tuples(graphs.shortest_distances(edges, ["g"])) == sorted(expected)
 
 
-def test_cycles_on_both_sides_of_the_size_limit(edges):
-    expected = [(g, *member) for g, links in random_graphs(30).items() for member in components(links)]
-    assert tuples(graphs.cycle_groups(edges, ["g"], max_task_edges=9)) == expected
+def test_cycles_match_brute_force(edges):
+    expected = [(g, *member) for g, links in random_graphs(200).items() for member in components(links)]
+    assert tuples(graphs.cycle_groups(edges, ["g"])) == expected
 
 
-def test_joins_follow_a_chain_longer_than_the_union_of_steps_may_grow(spark):
-    chain = frame(
-        spark, "g int, source int, target int, from_origin boolean", [(0, n, n + 1, n == 0) for n in range(11)]
-    )
-    assert tuples(graphs.shortest_distances(chain, ["g"], max_task_edges=0)) == [(0, 0, n, n) for n in range(1, 12)]
+def test_a_chain_and_a_ring_of_200_sessions_take_few_steps(spark, monkeypatch):
+    steps, write_through = [], graphs.write_through
+    monkeypatch.setattr(graphs, "write_through", lambda rows: steps.append(rows) or write_through(rows))
+    at, tables = datetime(2024, 3, 1), random.Random(7).sample(range(1000), 200)
+    held = [(site, at, pid, tables[pid], "ShareLock", True) for site in (1, 2) for pid in range(200)]
+    awaited = [(site, at, pid, tables[pid - 1], "ShareLock", False) for site in (1, 2) for pid in range(2 - site, 200)]
+    samples = frame(spark, "lock_samples", held + awaited)
+    assert tuples(locks.root_blockers(samples)) == [(1, at, 0, 1, 199, 199)]
+    assert tuples(locks.deadlock_groups(samples)) == [(2, at, pid, 0, 200) for pid in range(200)]
+    assert len(steps) < 25
 
 
-def test_task_search_for_cycles_on_many_graphs_and_a_deep_one():
-    for links in random_graphs(300).values():
-        assert sorted(small_graphs.cycles(*zip(*links, strict=True))) == components(links)
-    ring = list(range(50_000))
-    assert list(small_graphs.cycles(ring, [*ring[1:], 0])) == [(node, 0) for node in ring]
+def test_every_origin_reaches_all_that_lies_behind_a_hub(spark):
+    links = [(0, n, 0, True) for n in range(1, 701)] + [(0, 0, -n, False) for n in range(1, 701)]
+    found = graphs.shortest_distances(frame(spark, "g int, source int, target int, from_origin boolean", links), ["g"])
+    assert tuples(found.groupBy("distance").count()) == [(1, 700), (2, 700 * 700)]
 
 
 def test_a_pile_up_on_one_table_is_not_paired(spark):

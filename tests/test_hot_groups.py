@@ -14,25 +14,43 @@ from tests.build import frame, tuples
 from tests.compare import assert_matches_sql
 
 
+def largest_task(rows) -> int:
+    return max(row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 @pytest.fixture
-def no_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def sides(spark):
+    rows = frame(spark, "k int, v int", [(key, n // 2) for key in (1, 1, 2, None) for n in range(40)] + [(3, 0)])
+    return rows, frame(spark, "k bigint, w string", [*((1, w) for w in "abcdefg"), (3, "c"), (4, "d"), (None, "e")])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_gives_the_rows_of_a_plain_join(spark, how):
-    rows = frame(spark, "k int, v int", [(key, n // 2) for key in (1, 1, 2, None) for n in range(40)] + [(3, 0)])
-    other = frame(spark, "k bigint, w string", [(1, "a"), (1, "b"), (3, "c"), (4, "d"), (None, "e")])
-    assert tuples(skew.salted_join(rows, other, ["k"], how, shard_rows=7)) == tuples(rows.join(other, "k", how))
+def test_a_balanced_join_gives_the_rows_of_a_plain_join(sides, how):
+    rows, other = sides
+    assert tuples(skew.balanced_join(rows, other, ["k"], how)) == tuples(rows.join(other, "k", how))
+
 
+def test_a_balanced_join_to_an_aggregate_splits_even_identical_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 100)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 100)
+    rows = session.range(80_000, numPartitions=8).select(F.least("id", F.lit(1)).alias("k"))
+    assert largest_task(skew.balanced_join(rows, rows.groupBy("k").count(), ["k"])) < 25_000
 
-def test_salted_join_spreads_a_hot_key(spark, many_blocks, no_broadcast):
-    rows = spark.range(8000).withColumn("k", F.least(F.col("id"), F.lit(1)))
-    joined = skew.salted_join(rows, spark.range(3).toDF("k"), ["k"], shard_rows=100)
-    assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 2500
+
+def test_a_pairing_join_gives_the_rows_of_a_plain_join(sides, no_broadcast):
+    rows, other = sides
+    assert tuples(skew.pairing_join(rows, other, ["k"], tile_rows=3)) == tuples(rows.join(other, "k"))
+
+
+@pytest.mark.parametrize(("lefts", "rights"), [(5, 8000), (8000, 5), (200, 200)])
+def test_a_pairing_join_spreads_a_key_whichever_side_is_large(spark, lefts, rights):
+    left, right = (
+        frame(spark, f"k int, {v} int", [(1, n) for n in range(size)]) for v, size in zip("ab", (lefts, rights))
+    )
+    assert largest_task(skew.pairing_join(left, right, ["k"], tile_rows=20)) < lefts * rights / 3
 
 
 def test_restrict_works_without_broadcasting(spark, no_broadcast):

@@ -45,3 +45,22 @@ def test_the_project_dimension_takes_one_scan_and_one_shuffle(plan_of):
 @pytest.mark.parametrize("job", ["recent_runs", "lock_hotspots", "frequent_statements"])
 def test_top_rows_are_cut_before_the_shuffle(plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job))
+
+
+def test_a_logs_text_is_shuffled_once(plan_of):
+    (aggregate,) = re.findall(r"partial_\w+\(.*log_text.*", plan_of("log_error_signatures"))
+    assert aggregate.count("log_text") == 1
+
+
+@pytest.mark.parametrize("job", ["stalled_tables", "column_comment_suggestions", "statement_table_usage"])
+def test_planning_a_lookup_runs_nothing(spark, tiny_dir, job):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    JOBS[job](spark, tiny_dir)
+    assert scheduler.numTotalJobs() == before
+
+
+def test_frequent_statements_scans_the_statements_once(spark, tiny_dir):
+    result = JOBS["frequent_statements"](spark, tiny_dir)
+    result.collect()
+    assert result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0].count("FileScan") == 1

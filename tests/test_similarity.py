@@ -4,14 +4,15 @@ from fractions import Fraction
 
 import pytest
 
+from storekeep.operators import similarity
 from storekeep.operators.similarity import similar_tables
 from tests.build import frame, tuples
 
 
 def families_of_near_copies() -> list[set[str]]:
-    """Sets of every width from one name to well past the switch from triples to single names."""
-    chance, vocabulary, sets = random.Random(6), [f"c{n}" for n in range(90)], []
-    for width in (1, 2, 3, 4, 5, 9, 13, 33, 38, 40, 41, 45, 60):
+    """Sets of every width from one name to several size bands up."""
+    chance, vocabulary, sets = random.Random(6), [f"c{n}" for n in range(190)], []
+    for width in (1, 2, 3, 4, 5, 9, 13, 16, 31, 33, 38, 40, 41, 45, 60, 65, 130):
         original = chance.sample(vocabulary, width)
         for _ in range(8):
             kept = chance.sample(original, width - chance.randint(0, width // 5))
@@ -33,3 +34,15 @@ def test_pairs_match_comparing_all_tables(spark, threshold):
         if a % 7 // 6 == b % 7 // 6 and Fraction(len(one & other), len(one | other)) >= threshold
     ]
     assert tuples(similar_tables(tables, columns, threshold), "table_id_a", "table_id_b", "shared_columns") == expected
+
+
+def test_wide_tables_over_a_small_vocabulary_give_few_candidates(spark, monkeypatch):
+    checked, verified = [], similarity._verified
+    monkeypatch.setattr(similarity, "_verified", lambda pairs, *rest: checked.append(pairs) or verified(pairs, *rest))
+    chance = random.Random(8)
+    sets = [chance.sample(range(200), 60) for _ in range(2000)]
+    sets[1999] = sets[0][:50]
+    tables = frame(spark, "catalog_tables", [(n, 1, "gp", "s", f"t{n}") for n in range(len(sets))])
+    columns = frame(spark, "catalog_columns", [(n, name, f"c{name}") for n, held in enumerate(sets) for name in held])
+    assert tuples(similar_tables(tables, columns), "table_id_a", "table_id_b", "shared_columns") == [(0, 1999, 50)]
+    assert checked[0].count() < 10
