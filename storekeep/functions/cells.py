@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from storekeep.functions.text import or_empty, or_null, render, strip
 
+# The name of a book's index sheet, "contents".
+INDEX_SHEET = "目录"
+
 # Spreadsheet formulas: from an index row to the table's own sheet, and from that sheet back to its name cell.
 SHEET_LINK = """=HYPERLINK("#'{sheet}'!A1", "{table}")"""
-INDEX_LINK = """=HYPERLINK("#'index'!E{row}", "Back")"""
+INDEX_LINK = f"""=HYPERLINK("#'{INDEX_SHEET}'!E{{row}}", "Back")"""
 
 
 def _is_formula(name_cell: Column) -> Column:
@@ -45,9 +48,21 @@ def listed_names(cell: Column) -> Column:
     return F.array_distinct(F.array_remove(F.transform(F.split(cell, "[,，\n]"), strip), ""))
 
 
-def new_serial_number(layer: Column, table_name: Column) -> Column:
+def new_serial_number(layer: Column, table_name: Column, attempt: int = 0) -> Column:
     """``<layer>_<8 hex digits>``, derived from the name so that a rerun hands out the same serial."""
-    return F.concat(layer, F.lit("_"), F.substring(F.sha2(table_name, 256), 1, 8))
+    seed = F.concat(table_name, F.lit(f"\n{attempt}")) if attempt else table_name
+    return F.concat(layer, F.lit("_"), F.substring(F.sha2(seed, 256), 1, 8))
+
+
+def target_sheet(place: Column) -> Column:
+    """The sheet of a place in a workbook, such as ``#'it''s'!A1`` or ``plain!A1``. '' if it names none."""
+    name = F.regexp_extract(place, r"(?s)\A#?('(?:[^']|'')*+'|[^!]*)!", 1)
+    return F.regexp_replace(name, r"\A'|'\z|'(')", "$1")
+
+
+def formula_place(name_cell: Column) -> Column:
+    """The place that a cell's link formula leads to, or '' for any other cell."""
+    return F.regexp_extract(name_cell, r'(?i)\A=\s*HYPERLINK\s*\(\s*"(#[^"]*)"', 1)
 
 
 def sheet_link(serial_number: Column, table_name: Column) -> Column:

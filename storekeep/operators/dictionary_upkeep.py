@@ -4,6 +4,8 @@ An entry's live table is in the serving database if its ``table_type`` is 'gp' i
 the warehouse. Neither stands in for the other.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from storekeep.operators.catalog import (
     SOURCE,
     TABLE,
     WAREHOUSE,
+    MainSchema,
     described_tables,
+    having_columns,
     is_described_column,
     join_columns,
     with_column_list,
@@ -24,7 +28,7 @@ from storekeep.operators.dictionary import CURATED_CELLS, FIRST_ROW, MANUAL_BOOK
 from storekeep.operators.manual import tables_left_out
 from storekeep.operators.name_lists import only_listed, without_listed
 from storekeep.operators.ordering import numbered, sorted_list
-from storekeep.operators.skew import salted_join
+from storekeep.operators.skew import balanced_join
 from storekeep.workspace import materialize
 
 ENTRY_CELLS = ("serial_number", "layer", "name_cell", "table_comment", *CURATED_CELLS, "link_location", "sheet_columns")
@@ -103,21 +107,49 @@ def missing_tables(entries: DataFrame, tables: DataFrame, columns: DataFrame, na
     )
 
 
-def _with_new_sheet(tables: DataFrame) -> DataFrame:
-    """Give tables that have a ``layer`` a serial number, and links to the sheet of that name."""
-    serial, name = F.col("serial_number"), F.col("table_name")
-    return tables.withColumn("serial_number", new_serial_number(F.col("layer"), name)).withColumns(
-        {"name_cell": sheet_link(serial, name), "link_location": render("'{sheet}'!A1", sheet=serial)}
+def _with_free_serials(places: DataFrame) -> DataFrame:
+    """Give each place that ``is_new`` a serial number that no other entry of its site has.
+
+    Of entries with the same serial, an old one keeps it, or else the first by name. The others draw again.
+    """
+    serial, name = ["site_id", "serial_number"], F.col("table_name")
+    places = places.withColumn("draws", F.col("is_new"))
+    for attempt in count():
+        drawn = F.when(F.col("draws"), new_serial_number(F.col("layer"), name, attempt)).otherwise(F.col(serial[1]))
+        places = materialize(places.withColumn("serial_number", drawn).drop("draws", "keeper"))
+        clash = (F.count("serial_number") > 1) & F.bool_or("is_new")
+        if places.groupBy(*serial).agg(clash.alias("clash")).where("clash").isEmpty():
+            return places
+        keepers = places.groupBy(*serial).agg(F.min(F.struct("is_new", name))["table_name"].alias("keeper"))
+        places = balanced_join(places, keepers, serial, "left")
+        places = places.withColumn("draws", F.col("is_new") & (name != F.col("keeper")))
+
+
+def _placed(old: DataFrame, missing: DataFrame) -> DataFrame:
+    """Each entry's ``layer``, ``serial_number`` and new ``row_no``, and whether it ``is_new``. Only these are sorted.
+
+    Old entries keep their order. New ones follow the last entry of their layer, by name, and layers that the book
+    lacks come last.
+    """
+    kept = old.select(
+        *TABLE, "layer", "serial_number", F.col("row_no").alias("after_row"), F.lit(False).alias("is_new")
     )
+    layer_ends = kept.groupBy("site_id", "layer").agg(F.max("after_row").alias("after_row"))
+    new = balanced_join(missing, layer_ends, ["site_id", "layer"], "left").withColumn("is_new", F.lit(True))
+    places = _with_free_serials(kept.unionByName(new, allowMissingColumns=True))
+    ranked = places.withColumns({"at_end": F.col("after_row").isNull(), "layer_rank": layer_rank(F.col("layer"))})
+    order = ["at_end", "after_row", "is_new", "layer_rank", "table_name"]
+    return numbered(ranked, ["site_id"], order, "row_no", start=FIRST_ROW)
 
 
-def _as_book(entries: DataFrame, order: list[str], *extra: str) -> DataFrame:
-    """Lay entries out as a script book: numbered rows with all cells, and a link back from each sheet."""
-    blanks = {cell: F.lit(None).cast("string") for cell in ENTRY_CELLS if cell not in entries.columns}
+def _as_book(places: DataFrame, old: DataFrame, **new_cells: Column) -> DataFrame:
+    """Lay places out as a script book: old entries with their cells, new ones with a link, and all with a link back."""
+    new_cells["link_location"] = render("'{sheet}'!A1", sheet="serial_number")
     return (
-        numbered(entries, ["site_id"], order, "row_no", start=FIRST_ROW)
-        .withColumns({**blanks, "book": F.lit(SCRIPT_BOOK), "back_link": index_link(F.col("row_no"))})
-        .select("site_id", "book", "row_no", "table_name", *ENTRY_CELLS, "back_link", *extra)
+        places.join(old.drop("row_no", "layer", "serial_number"), list(TABLE), "left")
+        .withColumns({name: F.when(F.col("is_new"), new).otherwise(F.col(name)) for name, new in new_cells.items()})
+        .withColumns({"book": F.lit(SCRIPT_BOOK), "back_link": index_link(F.col("row_no"))})
+        .select("site_id", "book", "row_no", "table_name", *ENTRY_CELLS, "back_link", "is_new")
     )
 
 
@@ -128,44 +160,47 @@ def maintain_book(rows: DataFrame, tables: DataFrame, columns: DataFrame, name_l
     layer, by name, and layers that the book lacks come last. All are then refreshed from their live tables.
     The result is itself a book, and maintaining it again changes nothing.
     """
-    old = materialize(
-        book_entries(rows, SCRIPT_BOOK, *ENTRY_CELLS)
-        .withColumn("layer", cell_layer(F.col("layer"), F.col("serial_number")))
-        .withColumnRenamed("row_no", "after_row")
-    )
-    layer_ends = old.groupBy("site_id", "layer").agg(F.max("after_row").alias("after_row"))
-    missing = materialize(missing_tables(old, tables, columns, name_lists))
-    formula, name = F.col("name_cell"), F.col("table_name")
-    new = (
-        _with_new_sheet(salted_join(missing, layer_ends, ["site_id", "layer"], "left"))
-        .withColumns(
-            {
-                # A name that a formula would not give back unchanged is written as plain, linked text.
-                "name_cell": F.when(cell_table_name(formula) == name, formula).otherwise(name),
-                "table_type": F.when(F.col("source") == SERVING.platform, "GP").otherwise("Hive"),
-                "is_new": F.lit(True),
-            }
-        )
-        .drop("source", "table_id")
+    layer, name = cell_layer(F.col("layer"), F.col("serial_number")), F.col("table_name")
+    old = book_entries(rows, SCRIPT_BOOK, "serial_number", "layer").withColumn("layer", layer)
+    formula = sheet_link(F.col("serial_number"), name)
+    book = _as_book(
+        _placed(old, missing_tables(old, tables, columns, name_lists).drop("table_id")),
+        book_entries(rows, SCRIPT_BOOK, *ENTRY_CELLS),
+        # A name that a formula would not give back unchanged is written as plain, linked text.
+        name_cell=F.when(cell_table_name(formula) == name, formula).otherwise(name),
+        table_type=F.when(F.col("source") == SERVING.platform, "GP").otherwise("Hive"),
     )
-    entries = old.withColumn("is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
-    placed = entries.withColumns({"at_end": F.col("after_row").isNull(), "layer_rank": layer_rank(F.col("layer"))})
-    book = _as_book(placed, ["at_end", "after_row", "is_new", "layer_rank", "table_name"], "is_new")
     return refresh_entries(book, tables, columns).drop("origin")
 
 
-def build_source_book(tables: DataFrame, columns: DataFrame, name_lists: DataFrame) -> DataFrame:
-    """A first script book for each site, of its allowed source tables by layer and name."""
+def maintain_source_book(
+    rows: DataFrame,
+    tables: DataFrame,
+    columns: DataFrame,
+    name_lists: DataFrame,
+    source: MainSchema = SOURCE,
+    allow_list: str = "mysql_allow",
+) -> DataFrame:
+    """Like :func:`maintain_book`, for the book of a source database. Without ``rows`` it builds a first one.
+
+    The live tables are the allowed ones that have a column, and every entry's layer follows from its name. An entry
+    whose table is gone or not allowed, or whose type is 'gp', keeps its comment and sheet.
+    """
     line = F.struct(F.lower("column_name").alias("column_name"), "column_type", "column_comment")
-    allowed = only_listed(SOURCE.tables(tables), name_lists, "mysql_allow")
-    entries = with_column_list(allowed, columns, line.alias("line")).select(
-        *TABLE,
-        table_layer(F.col("table_name")).alias("layer"),
-        or_empty("table_comment").alias("table_comment"),
-        F.col("column_list.line").alias("sheet_columns"),
+    allowed, layer = only_listed(source.tables(tables), name_lists, allow_list), table_layer(F.col("table_name"))
+    described = F.struct(or_empty("table_comment").alias("comment"), F.col("column_list.line").alias("sheet"))
+    live = with_column_list(allowed, columns, line.alias("line")).select(*TABLE, described.alias("live"))
+    old = book_entries(rows, SCRIPT_BOOK, "serial_number").withColumn("layer", layer)
+    missing = having_columns(allowed, columns).join(old, list(TABLE), "left_anti").select(*TABLE, layer.alias("layer"))
+    formula = sheet_link(F.col("serial_number"), F.col("table_name"))
+    book = _as_book(_placed(old, missing), book_entries(rows, SCRIPT_BOOK, *ENTRY_CELLS), name_cell=formula)
+    current = F.when(_entry_source() != SERVING.platform, F.col("live"))
+    return (
+        book.join(live, list(TABLE), "left")
+        .withColumn("table_comment", F.coalesce(current["comment"], "table_comment"))
+        .withColumn("sheet_columns", F.coalesce(current["sheet"], "sheet_columns"))
+        .select(*book.columns)
     )
-    ranked = _with_new_sheet(entries).withColumn("layer_rank", layer_rank(F.col("layer")))
-    return _as_book(ranked, ["layer_rank", "table_name"])
 
 
 def unmatched_tables(rows: DataFrame, tables: DataFrame, columns: DataFrame, name_lists: DataFrame) -> DataFrame:

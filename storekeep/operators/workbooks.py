@@ -1,32 +1,32 @@
 """The layout of a data dictionary in spreadsheets, which is how people read and edit it.
 
-A workbook's first sheet is the index, with a line of 17 cells per table. Each table's own sheet has its name in
+A workbook has an index sheet with a line of 17 cells per table. Each table's own sheet has its name in
 B1, its comment in B2 and its columns from row 4. A book is cut into volumes of consecutive rows, so that each
 file stays small enough to open and no task holds a whole site. A file is named ``<site>_<book>.xlsx``, or
 ``<site>_<book>_<n>.xlsx`` if ``n`` rows of the book lie in earlier volumes.
 """
 
 from collections.abc import Sequence
-from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storekeep.functions.cells import index_link, linked_sheet
+from storekeep.functions.cells import INDEX_SHEET, formula_place, index_link, target_sheet
 from storekeep.functions.text import render
 from storekeep.operators.dictionary import CURATED_CELLS, FIRST_ROW, named_rows
 from storekeep.operators.ordering import sorted_list
+from storekeep.operators.skew import balanced_join
 from storekeep.workspace import materialize
 
-INDEX_SHEET = "index"
 INDEX_CELLS = ("serial_number", "layer", *CURATED_CELLS[:2], "name_cell", "table_comment", *CURATED_CELLS[2:])
 SHEET_CELLS = ("column_name", "column_type", "column_comment")
 
 _FIRST_COLUMN_ROW = 4
-_NAME_COLUMN = ascii_uppercase[INDEX_CELLS.index("name_cell")]
-_FILE_NAME = r"/(-?\d+)_([^/]*?)(?:_(-?\d+))?\.xlsx\z"
-# Only links within the workbook become formulas. Any other text that starts with "=" must not be run.
-_OWN_LINK = r"""(?i)\A=HYPERLINK\("#[^"]{1,200}", ?"[^"]{0,200}"\)\z"""
+_NAME_COLUMN = INDEX_CELLS.index("name_cell")
+_FILE_NAME = r"(?:\A|/)(-?\d+)_([^/]*?)(?:_(-?\d+))?\.xlsx\z"
+# Only links within the workbook become formulas. Any other text that starts with "=" must not be run. Spreadsheet
+# programs refuse a formula with a string of over 255 characters.
+_OWN_LINK = r"""(?i)\A=HYPERLINK\("#[^"]+", ?"[^"]{0,255}"\)\z"""
 
 
 def _line(sheet_no: Column, sheet: Column, row_no: Column | int, values: Sequence[Column | str]) -> Column:
@@ -37,18 +37,22 @@ def _line(sheet_no: Column, sheet: Column, row_no: Column | int, values: Sequenc
 def _placed(rows: DataFrame, volume_rows: int) -> DataFrame:
     """Add each row's ``file``, its ``line_no`` in that file's index, and the name of its ``own_sheet`` if any.
 
-    A table's sheet is named by its serial number, or by its line where that is missing, repeated or not allowed.
+    A table's sheet is named by its serial number, or by its line where that is missing, repeated or not allowed. A
+    link formula in the name cell is pointed at that sheet.
     """
     from_first, serial = F.col("row_no") - FIRST_ROW, F.col("serial_number")
     earlier = from_first - F.pmod(from_first, volume_rows)
     namesakes = F.count("*").over(Window.partitionBy("file", F.lower(serial)))
     usable = serial.rlike(r"\A[A-Za-z]{1,9}_\w{1,21}\z") & (namesakes == 1)
     sheet_name = F.when(usable, serial).otherwise(render("row {n}", n="line_no"))
+    own_place = render("$1'{sheet}'!A1", sheet="own_sheet")
+    relinked = F.when(F.col("own_sheet").isNotNull(), F.regexp_replace("name_cell", r'\A([^"]*"#)[^"]+', own_place))
     return (
         named_rows(rows)
         .withColumn("file", render("{site}_{book}_{n}.xlsx", site="site_id", book=F.url_encode("book"), n=earlier))
         .withColumn("line_no", F.col("row_no") - earlier)
         .withColumn("own_sheet", F.when(F.col("sheet_columns").isNotNull(), sheet_name))
+        .withColumn("name_cell", F.when(relinked.rlike(_OWN_LINK), relinked).otherwise(F.col("name_cell")))
     )
 
 
@@ -77,9 +81,14 @@ def _sheet_lines(placed: DataFrame) -> DataFrame:
 
 
 def workbook_cells(rows: DataFrame, volume_rows: int) -> DataFrame:
-    """Lay dictionary rows out as the cells of workbooks with up to ``volume_rows`` index lines each."""
-    column = F.char(F.col("pos") + ord("A"))
-    is_name_cell = (F.col("sheet_no") == 1) & (column == _NAME_COLUMN)
+    """Lay dictionary rows out as the cells of workbooks with up to ``volume_rows`` index lines each.
+
+    The name cell of every entry with a sheet has an attached link to it. The link formula of an entry without one
+    would lead nowhere, and is written as text.
+    """
+    in_index, has_sheet = F.col("sheet_no") == 1, F.col("own_sheet").isNotNull()
+    is_name_cell = in_index & (F.col("pos") == _NAME_COLUMN)
+    may_link = has_sheet & (is_name_cell | (~in_index & (F.col("row_no") == 1) & (F.col("pos") > 1)))
     return (
         _sheet_lines(_placed(rows, volume_rows))
         .select("*", F.posexplode("values").alias("pos", "value"))
@@ -88,46 +97,62 @@ def workbook_cells(rows: DataFrame, volume_rows: int) -> DataFrame:
             "sheet_no",
             "sheet",
             "row_no",
-            column.alias("column"),
-            "value",
-            F.col("value").rlike(_OWN_LINK).alias("is_formula"),
+            F.char(F.col("pos") + ord("A")).alias("column"),
+            F.coalesce("value", F.when(is_name_cell & has_sheet, "")).alias("value"),
+            (may_link & F.col("value").rlike(_OWN_LINK)).alias("is_formula"),
             F.when(is_name_cell, F.concat(F.lit("'"), "own_sheet", F.lit("'!A1"))).alias("link"),
         )
     )
 
 
-def dictionary_rows(cells: DataFrame) -> DataFrame:
-    """The index lines of workbooks as dictionary rows, each with the sheet that its name cell links to."""
-    in_column = {name: F.col("column") == letter for name, letter in zip(INDEX_CELLS, ascii_uppercase, strict=False)}
-    lines = materialize(
-        cells.where(F.col("value").isNotNull())
-        .groupBy("file", "sheet_no", F.lower("sheet").alias("sheet"), "row_no")
-        .agg(
-            *(F.max(F.when(here, F.col("value"))).alias(name) for name, here in in_column.items()),
-            F.max(F.when(in_column["name_cell"], F.col("link"))).alias("link_location"),
-        )
+def index_rows(lines: DataFrame, workbook: str, index_sheet: str = INDEX_SHEET) -> DataFrame:
+    """The index lines of workbooks, each with its table's sheet. The column ``workbook`` tells the files apart.
+
+    A table's sheet is the one named by its serial number, or else the one that its name cell's link or formula leads
+    to. As in a spreadsheet program, the case of sheet names does not matter. A file that cannot be read or has no
+    index sheet gives one row 0 with its ``problem``.
+    """
+    lines, sheet, row_no = materialize(lines), F.col("sheet"), F.col("row_no")
+    carried = lines.drop("sheet", "row_no", "cells", "links", "problem").columns
+
+    def cells(names: Sequence[str]) -> list[Column]:
+        return [F.try_element_at("cells", F.lit(column)).alias(name) for column, name in enumerate(names)]
+
+    described = cells(SHEET_CELLS)
+    column = F.when((row_no >= _FIRST_COLUMN_ROW) & F.coalesce(*described).isNotNull(), F.struct(*described))
+    listed = F.array_compact(sorted_list("row_no", column.alias("column"))["column"])
+    sheets = lines.groupBy(workbook, F.lower(sheet).alias("wanted")).agg(listed.alias("listed"))
+
+    is_entry = (sheet == index_sheet) & (row_no >= FIRST_ROW) & (F.array_min(F.map_keys("cells")) < len(INDEX_CELLS))
+    link = F.col("links")[_NAME_COLUMN].alias("link_location")
+    entries = lines.where(is_entry).select(*carried, row_no, *cells(INDEX_CELLS), link)
+    names = (F.col("serial_number"), *map(target_sheet, (F.col("link_location"), formula_place(F.col("name_cell")))))
+    wanted = entries.select(workbook, row_no, F.posexplode(F.array(*map(F.lower, names))).alias("choice", "wanted"))
+    found = (
+        balanced_join(wanted, sheets, [workbook, "wanted"])
+        .groupBy(workbook, row_no)
+        .agg(F.min_by("listed", "choice").alias("sheet_columns"))
     )
-    column = F.struct(*(F.col(cell).alias(name) for cell, name in zip(INDEX_CELLS, SHEET_CELLS, strict=False)))
-    listed = sorted_list("row_no", F.when(F.col("row_no") >= _FIRST_COLUMN_ROW, column).alias("column"))["column"]
-    sheets = (
-        lines.where(F.col("sheet_no") > 1)
-        .groupBy("file", "sheet")
-        .agg(F.array_compact(listed).alias("sheet_columns"))
+    problem = F.coalesce(F.max("problem"), F.when(F.count_if(sheet == index_sheet) == 0, f"no sheet {index_sheet}"))
+    problems = lines.where(row_no == 0).groupBy(*carried, row_no).agg(problem.alias("problem"))
+    return entries.join(found, [workbook, "row_no"], "left").unionByName(
+        problems.dropna(subset="problem"), allowMissingColumns=True
     )
 
-    site, book, earlier = (F.regexp_extract("file", _FILE_NAME, group) for group in (1, 2, 3))
-    misnamed = F.raise_error(render("{file} is not named <site>_<book>.xlsx", file="file"))
-    target = linked_sheet(F.col("link_location"), F.col("name_cell"), F.col("serial_number"))
-    return (
-        lines.where((F.col("sheet_no") == 1) & (F.col("row_no") >= FIRST_ROW))
-        .withColumn("sheet", F.lower(target))
-        .join(sheets, ["file", "sheet"], "left")
-        .select(
-            F.coalesce(site.try_cast("bigint"), misnamed).alias("site_id"),
-            F.url_decode(book).alias("book"),
-            (F.col("row_no") + F.zeroifnull(earlier.try_cast("bigint"))).alias("row_no"),
-            *INDEX_CELLS,
-            "link_location",
-            "sheet_columns",
-        )
+
+def book_rows(volumes: DataFrame) -> DataFrame:
+    """The :func:`index_rows` of exported volumes, whose ``path`` names site and book, as ``dictionary_rows``."""
+    site, book, earlier = (F.regexp_extract("path", _FILE_NAME, group) for group in (1, 2, 3))
+    return volumes.select(
+        site.try_cast("bigint").alias("site_id"),
+        F.try_url_decode(book).alias("book"),
+        (F.col("row_no") + F.zeroifnull(earlier.try_cast("bigint"))).alias("row_no"),
+        *INDEX_CELLS,
+        "link_location",
+        "sheet_columns",
     )
+
+
+def is_volume(path: Column) -> Column:
+    """Whether a file's name tells its site and book."""
+    return path.rlike(_FILE_NAME)

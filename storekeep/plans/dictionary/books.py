@@ -3,18 +3,24 @@
 A job that changes a book stores it as a new timestamped version, and never touches its input.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storekeep.functions.cells import INDEX_SHEET
 from storekeep.operators import dictionary, dictionary_upkeep, workbooks
-from storekeep.operators.catalog import TABLE
+from storekeep.operators.catalog import SOURCE, TABLE, MainSchema
 from storekeep.operators.dictionary import CURATED_CELLS, SCRIPT_BOOK
+from storekeep.sources.listing import list_files, open_filesystem
 from storekeep.sources.outputs import JobOutput
-from storekeep.sources.tables import read_catalog, read_table, read_tables
+from storekeep.sources.tables import SCHEMAS, read_catalog, read_table, read_tables
 from storekeep.sources.versioned import VersionedFolder, VersionedTable
-from storekeep.sources.xlsx import read_workbooks, write_workbooks
+from storekeep.sources.xlsx import write_workbooks
+from storekeep.sources.xlsx_cells import read_lines
+from storekeep.workspace import materialize, small_frame
 
 _LIVE_INPUTS = ("catalog_tables", "catalog_columns", "name_lists")
+_FILES_PER_TASK = 32
 
 
 def _book_rows(spark: SparkSession, data_dir: str, book_dir: str | None) -> DataFrame:
@@ -65,12 +71,33 @@ def dictionary_maintain(
 
 def dictionary_build_mysql(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Build a first book for the allowed tables of each site's source database, stored in ``source_dictionary``."""
-    book = dictionary_upkeep.build_source_book(*read_tables(spark, data_dir, *_LIVE_INPUTS))
+    template = small_frame(spark, [], SCHEMAS["dictionary_rows"])
+    book = dictionary_upkeep.maintain_source_book(template, *read_tables(spark, data_dir, *_LIVE_INPUTS))
     column_count = F.size("sheet_columns").cast("bigint").alias("column_count")
     stored = JobOutput(spark, out_dir).publish("source_dictionary", book)
     return stored.select(*TABLE, "row_no", "layer", "table_comment", column_count, "serial_number", "name_cell")
 
 
+def maintain_source_dictionary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    book_dir: str,
+    schema: str = SOURCE.schema,
+    allow_list: str = "mysql_allow",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Bring the source database's book at ``book_dir`` up to date, keeping the cells that people filled in.
+
+    The whole book is stored as a new version of ``source_dictionary``.
+    """
+    old, live = VersionedTable(spark, book_dir).read(), read_tables(spark, data_dir, *_LIVE_INPUTS)
+    book = dictionary_upkeep.maintain_source_book(old, *live, MainSchema(SOURCE.platform, schema), allow_list)
+    stored = JobOutput(spark, out_dir).publish("source_dictionary", book)
+    cells = ("table_comment", "sheet_columns", "category", "table_type", "schedule_name", "principal", "remark")
+    return stored.select(*TABLE, F.col("row_no").alias("new_row_no"), "layer", "is_new", *cells)
+
+
 def dictionary_merge(
     spark: SparkSession, data_dir: str, *, book_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
@@ -102,9 +129,52 @@ def dictionary_workbook_export(
     """
     cells = workbooks.workbook_cells(_book_rows(spark, data_dir, book_dir), volume_rows)
     versions = VersionedFolder(spark, JobOutput(spark, out_dir).path("workbooks"))
-    return dictionary_workbook_import(spark, folder=versions.publish_files(lambda path: write_workbooks(cells, path)))
+    folder = versions.publish_files(lambda path: write_workbooks(cells, path))
+    return import_workbook_folder(spark, folder=folder, out_dir=out_dir)
+
+
+def dictionary_workbook_import(
+    spark: SparkSession, data_dir: str, *, index_sheet: str = INDEX_SHEET, out_dir: str | None = None
+) -> DataFrame:
+    """Load the uploaded files in ``dictionary_workbooks`` as index rows with their column sheets.
+
+    The rows are stored in ``imported_rows``. A file that cannot be read is set aside in ``unreadable_workbooks`` with
+    the reason, and shows in the result as a row 0 that is not ``readable``.
+    """
+    files = read_table(spark, data_dir, "dictionary_workbooks").select("workbook_id", "site_id", "content")
+    rows, unreadable = _store_import(workbooks.index_rows(read_lines(files), "workbook_id", index_sheet), out_dir)
+    listed = rows.unionByName(unreadable, allowMissingColumns=True).withColumn("readable", F.col("problem").isNull())
+    cells = (*workbooks.INDEX_CELLS, "link_location", "sheet_columns")
+    return listed.select("workbook_id", "row_no", "site_id", "readable", *cells)
+
+
+def import_workbook_folder(
+    spark: SparkSession, *, folder: str, index_sheet: str = INDEX_SHEET, out_dir: str | None = None
+) -> DataFrame:
+    """Read the spreadsheets ``<site>_<book>.xlsx`` below a folder as rows of ``dictionary_rows``.
+
+    The outputs are those of ``dictionary_workbook_import``. A file with another kind of name is set aside too.
+    """
+    filesystem, root = open_filesystem(spark, folder)
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        return pa.array((filesystem.open_input_file(f"{root}/{path}").read() for path in paths), pa.binary())
+
+    # Spreadsheet programs keep a lock file named ~$... beside an open workbook.
+    paths = list_files(spark, folder).where(F.col("path").rlike(r"(\A|/)[^~./][^/]*\.xlsx\z")).select("path")
+    tasks = max(spark.sparkContext.defaultParallelism, paths.count() // _FILES_PER_TASK)
+    files = paths.repartition(tasks, "path").withColumn("content", content("path"))
+    rows = workbooks.index_rows(read_lines(files), "path", index_sheet)
+    misnamed = paths.where(~workbooks.is_volume(F.col("path"))).withColumns(
+        {"row_no": F.lit(0), "problem": F.lit("not named <site>_<book>.xlsx")}
+    )
+    checked = rows.where(workbooks.is_volume(F.col("path"))).unionByName(misnamed, allowMissingColumns=True)
+    return workbooks.book_rows(_store_import(checked, out_dir)[0])
 
 
-def dictionary_workbook_import(spark: SparkSession, *, folder: str) -> DataFrame:
-    """Read the spreadsheets ``<site>_<book>.xlsx`` below a folder as rows of ``dictionary_rows``."""
-    return workbooks.dictionary_rows(read_workbooks(spark, folder))
+def _store_import(index_rows: DataFrame, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    rows, output = materialize(index_rows), JobOutput(index_rows.sparkSession, out_dir)
+    problems = rows.dropna(subset="problem").drop(*workbooks.INDEX_CELLS, "link_location", "sheet_columns")
+    readable = rows.where(F.col("problem").isNull()).drop("problem")
+    return output.publish("imported_rows", readable), output.publish("unreadable_workbooks", problems)

@@ -1,27 +1,23 @@
-"""Spreadsheet files as tables of cells, and back.
+"""Writing a table of cells as spreadsheet files.
 
-A workbook is a zip archive of XML parts. Python only zips and unzips, a workbook at a time inside tasks. The XML
-is built and taken apart by column expressions, and joins connect cells with their sheets and shared strings.
+A workbook is a zip archive of XML parts. Column expressions build the parts, and tasks zip a workbook at a time.
 
 A cell is a row of ``file``, ``sheet_no`` (from 1), ``sheet``, ``row_no``, ``column`` (letters), ``value`` (text,
 with a leading ``=`` for a formula), ``is_formula`` and ``link`` (a place in the workbook).
 """
 
-import io
 import uuid
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storekeep.functions.html import decode_entities
 from storekeep.functions.quoting import replace_each
 from storekeep.functions.text import or_null, render
 from storekeep.operators.ordering import sorted_list
 from storekeep.sources.listing import open_filesystem
-from storekeep.workspace import materialize
 
 SHEET = ("file", "sheet_no", "sheet")
 
@@ -72,25 +68,6 @@ def _escaped(text: Column) -> Column:
     return F.when(needs_codes, replace_each(marked, _UNWRITABLE)).otherwise(marked)
 
 
-def _unescaped(xml: Column) -> Column:
-    decoded = decode_entities(F.regexp_replace(xml, r"_x(\p{XDigit}{4})_", "&#x$1;"))
-    return F.when(xml.contains("&") | xml.contains("_x"), decoded).otherwise(xml)
-
-
-def _elements(xml: Column | str, name: str, group: int = 0) -> Column:
-    """All elements of that name, whole or, with ``group=1``, their contents."""
-    return F.regexp_extract_all(xml, F.lit(rf'(?s)<{name}(?=[\s/>])(?:"[^"]*+"|[^/>])*+(?:/>|>(.*?)</{name}>)'), group)
-
-
-def _attribute(element: Column | str, name: str) -> Column:
-    return or_null(F.regexp_extract(element, rf'\A<\w+(?:\s+[\w:]+="[^"]*+")*?\s+{name}="([^"]*)"', 1))
-
-
-def _text(element: Column | str) -> Column:
-    """The text runs of a string, without the pronunciation guides that East Asian editions add."""
-    return F.array_join(_elements(F.substring_index(element, "<rPh", 1), "t", 1), "")
-
-
 def _sheet_parts(cells: DataFrame) -> DataFrame:
     """Each sheet with its ``part``: the name and XML that it has in the archive."""
     place, value = F.concat("column", F.col("row_no").cast("string")), F.col("value")
@@ -147,68 +124,3 @@ def _zip_parts(workbooks: DataFrame, folder: str) -> None:
             yield batch.select(["file"])
 
     workbooks.mapInArrow(write, "file string").write.format("noop").mode("append").save()
-
-
-def _unzip_parts(spark: SparkSession, folder: str) -> DataFrame:
-    def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-                with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
-                    names = [name for name in archive.namelist() if name.endswith((".xml", ".rels"))]
-                    texts = [archive.read(name).decode().replace("\r\n", "\n") for name in names]
-                yield pa.record_batch({"file": [path.as_py()] * len(names), "part": names, "xml": texts})
-
-    # Spreadsheet programs keep a lock file named ~$... beside an open workbook.
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="[^~]*.xlsx", recursiveFileLookup=True)
-    return files.select("path", "content").mapInArrow(unzip, "file string, part string, xml string")
-
-
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The cells of all workbooks below a folder. A number or date comes as stored, as text."""
-    parts = materialize(_unzip_parts(spark, folder))
-
-    def elements(name: str, part: str) -> DataFrame:
-        found = F.posexplode(_elements("xml", name)).alias("pos", "element")
-        return parts.where(F.col("part").startswith(part)).select("file", "part", found)
-
-    element = F.col("element")
-    targets = elements("Relationship", _WORKBOOK_RELATIONS).select(
-        "file",
-        _attribute(element, "Id").alias("id"),
-        F.regexp_replace(_attribute(element, "Target"), "^(/xl/)?", "xl/").alias("part"),
-    )
-    sheets = elements("sheet", _WORKBOOK).select(
-        "file",
-        _attribute(element, r"\w+:id").alias("id"),
-        (F.col("pos") + 1).alias("sheet_no"),
-        _unescaped(_attribute(element, "name")).alias("sheet"),
-    )
-    strings = elements("si", "xl/sharedStrings.xml").select("file", "pos", _text(element).alias("shared"))
-    links = elements("hyperlink", "xl/worksheets/").select(
-        "file", "part", _attribute(element, "ref").alias("at"), _unescaped(
-            _attribute(element, "location")
-        ).alias("link")
-    )
-    stored = F.get(_elements(element, "v", 1), 0)
-    is_inline = element.contains("<is>")
-    cells = elements("c", "xl/worksheets/").select(
-        "file",
-        "part",
-        _attribute(element, "r").alias("at"),
-        F.when(~is_inline & (_attribute(element, "t") == "s"), stored.cast("int")).alias("pos"),
-        F.when(element.contains("</f>"), F.concat(F.lit("="), F.get(_elements(element, "f", 1), 0))).alias("formula"),
-        F.when(is_inline, _text(element)).otherwise(stored).alias("own"),
-    )
-    return (
-        cells.join(strings, ["file", "pos"], "left")
-        .join(links, ["file", "part", "at"], "left")
-        .join(sheets.join(targets, ["file", "id"]), ["file", "part"])
-        .select(
-            *SHEET,
-            F.regexp_substr("at", F.lit("[0-9]+")).cast("bigint").alias("row_no"),
-            F.rtrim("at", F.lit("0123456789")).alias("column"),
-            _unescaped(F.coalesce("formula", "shared", "own")).alias("value"),
-            F.col("formula").isNotNull().alias("is_formula"),
-            "link",
-        )
-    )

@@ -2,6 +2,7 @@ import re
 
 from storekeep.operators.dictionary import CURATED_CELLS, book_entries
 from storekeep.plans.dictionary import books
+from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import read_table
 from tests.build import data_folder, stored, tuples
 
@@ -60,5 +61,50 @@ def test_a_first_book_has_a_sheet_for_each_allowed_table(spark, tmp_path, out_di
     )
     books.dictionary_build_mysql(spark, folder, out_dir=out_dir)
     assert tuples(stored(spark, out_dir, "source_dictionary"), "table_name", "sheet_columns", "back_link") == [
-        ("a", [("id", "int(11)", None), ("été", "varchar(9)", None)], """=HYPERLINK("#'index'!E2", "Back")""")
+        ("a", [("id", "int(11)", None), ("été", "varchar(9)", None)], """=HYPERLINK("#'目录'!E2", "Back")""")
     ]
+
+
+def test_names_with_the_same_first_serial_get_different_ones(spark, tmp_path, out_dir):
+    twins, clash = ["ods_t32142", "ods_t74990"], "ods_1047f892"
+    live = [(site, name) for site in (1, 2) for name in twins]
+    folder = data_folder(
+        tmp_path,
+        dictionary_rows=[(2, "script", 2, clash, None, None, None, "ods_old")],
+        catalog_tables=[(n, site, "hive", "dw", name) for n, (site, name) in enumerate(live)],
+    )
+    books.dictionary_maintain(spark, folder, out_dir=out_dir)
+    entries = stored(spark, out_dir, "dictionary").collect()
+    assert len({(entry.site_id, entry.serial_number) for entry in entries}) == len(entries) == 5
+    assert {entry.table_name for entry in entries if entry.serial_number == clash} == {twins[0], "ods_old"}
+    assert all(entry.serial_number in entry.name_cell for entry in entries if entry.is_new)
+
+
+def test_a_source_book_keeps_its_curated_cells_and_a_second_run_changes_nothing(spark, tmp_path, out_dir):
+    old = [("user", None), ("dim_gone", None), ("dim_served", "GP")]
+    entry = {"site_id": 1, "book": "script", "table_comment": "stale", "principal": "ann", "layer": "ods"}
+    live = ["user", "dim_served", "dim_new", "ods_new", "not_allowed"]
+    folder = data_folder(
+        tmp_path,
+        dictionary_rows=[
+            entry | {"row_no": n, "serial_number": f"s{n}", "name_cell": name, "table_type": kind}
+            for n, (name, kind) in enumerate(old, 5)
+        ],
+        catalog_tables=[(n, 1, "mysql", "shop", name, "live") for n, name in enumerate(live)],
+        catalog_columns=[(n, 1, "ID", "int", "int") for n in range(len(live))],
+        name_lists=[(1, "shop_allow", name) for name in live[:-1]],
+    )
+    JobOutput(spark, out_dir).publish("source_dictionary", read_table(spark, folder, "dictionary_rows"))
+    options = {"book_dir": f"{out_dir}/source_dictionary", "schema": "shop", "allow_list": "shop_allow"}
+    result = books.maintain_source_dictionary(spark, folder, out_dir=out_dir, **options)
+    assert tuples(result, "new_row_no", "table_name", "layer", "table_comment", "principal") == [
+        (2, "user", "tmp", "live", "ann"),
+        (3, "dim_gone", "dim", "stale", "ann"),
+        (4, "dim_served", "dim", "stale", "ann"),
+        (5, "dim_new", "dim", "live", None),
+        (6, "ods_new", "ods", "live", None),
+    ]
+    first = stored(spark, out_dir, "source_dictionary")
+    assert tuples(first.where("NOT is_new"), "serial_number") == [("s5",), ("s6",), ("s7",)]
+    books.maintain_source_dictionary(spark, folder, out_dir=out_dir, **options)
+    assert tuples(stored(spark, out_dir, "source_dictionary").drop("is_new")) == tuples(first.drop("is_new"))

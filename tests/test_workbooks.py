@@ -1,74 +1,143 @@
+"""The workbooks here, and the damage to them, are made up for the tests."""
+
+import io
+import re
 import zipfile
 from pathlib import Path
 from xml.etree import ElementTree
 
-import pytest
-from pyspark.errors import SparkRuntimeException
-
-from storekeep.plans.dictionary.books import dictionary_workbook_export, dictionary_workbook_import
-from tests.build import data_folder, tuples
+from storekeep.operators.dictionary import named_rows
+from storekeep.operators.workbooks import INDEX_CELLS
+from storekeep.plans.dictionary import books
+from storekeep.sources.tables import RAW_SCHEMAS, read_table
+from tests.build import data_folder, frame, stored, tuples
 
 FORMULA = """=HYPERLINK("#'ods_1'!A1", "ods_a")"""
 
-# A workbook as a spreadsheet program saves it: shared and rich strings, styled blanks, sheets out of file order.
+# A workbook as spreadsheet programs save them: shared and rich strings, styled blanks, sheets out of file order.
 SAVED_PARTS = {
-    "xl/workbook.xml": """<workbook><sheets><sheet name="目录" sheetId="7" r:id="b"/>
-        <sheet r:id="a" name="ODS_1" sheetId="1"/><sheet name="R&amp;D" sheetId="2" r:id="c"/></sheets></workbook>""",
-    "xl/_rels/workbook.xml.rels": """<Relationships><Relationship Id="a" Type="x/y" Target="worksheets/sheet1.xml"/>
-        <Relationship Target="/xl/worksheets/sheet2.xml" Id="b"/><Relationship Id="c" Target="worksheets/sheet3.xml"/>
-        </Relationships>""",
-    "xl/sharedStrings.xml": """<sst><si><t>ods_1</t></si><si><t/></si>
+    "_rels/.rels": '<Relationships><Relationship Id="w" Type="x/officeDocument" Target="xl/book.xml"/></Relationships>',
+    "xl/book.xml": """<workbook xmlns:r="urn:r"><sheets><sheet r:id="a" name="ODS_1" sheetId="1"/>
+        <sheet name="目录" sheetId="7" r:id="b"/><sheet name="R&amp;D's" sheetId="2" r:id="c"/></sheets></workbook>""",
+    "xl/_rels/book.xml.rels": """<Relationships><Relationship Id="a" Type="x/worksheet" Target="a.xml"/>
+        <Relationship Target="/xl/b.xml" Type="x/worksheet" Id="b"/>
+        <Relationship Id="c" Type="x/worksheet" Target="../c.xml"/><Relationship Id="d" Type="x/styles" Target="d.xml"/>
+        <Relationship Id="e" Type="x/sharedStrings" Target="e.xml"/></Relationships>""",
+    "xl/d.xml": """<styleSheet><numFmts><numFmt numFmtId="164" formatCode="yyyy/mm/dd"/>
+        <numFmt numFmtId="165" formatCode='[Red]0.0" days"'/></numFmts><cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>
+        <cellXfs><xf/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
+    "xl/e.xml": """<sst><si><t>ods_1</t></si><si><t/></si>
         <si><r><rPr><b/></rPr><t>a</t></r><r><t xml:space="preserve"> &lt;b</t></r><rPh><t>no</t></rPh></si></sst>""",
-    "xl/worksheets/sheet1.xml": """<worksheet><sheetData><row r="1"><c r="B1" t="s"><v>0</v></c></row>
+    "xl/a.xml": """<worksheet><sheetData><row r="1"><c r="B1" t="s"><v>0</v></c></row>
         <row r="4"><c r="A4" t="s"><v>2</v></c><c r="B4" s="3"/><c r="C4" t="s"><v>1</v></c></row>
-        <row r="5"><c r="A5" s="3"/></row></sheetData></worksheet>""",
-    "xl/worksheets/sheet2.xml": f"""<worksheet><cols><col min="1"/></cols><sheetData>
-        <row r="1"><c r="A1" t="s"><v>2</v></c></row>
-        <row r="2"><c r="A2" s="1" t="s"><v>0</v></c><c r="E2" t="str"><f>{FORMULA[1:]}</f><v>ods_a</v></c></row>
-        <row r="9"><c r="A9"><v>12</v></c><c r="E9" t="s"><v>2</v></c><c r="AA9"><v>1</v></c></row></sheetData>
-        <hyperlinks><hyperlink ref="E9" location="'R&amp;D'!A1" display="x"/></hyperlinks></worksheet>""",
-    "xl/worksheets/sheet3.xml": '<worksheet><sheetData><row r="1"><c r="A1"><v>1</v></c></row></sheetData></worksheet>',
+        <row r="5"><c r="A5" s="3"/><c r="D5"><v>1</v></c></row></sheetData></worksheet>""",
+    "xl/b.xml": f"""<worksheet><cols><col min="1"/></cols><sheetData><row r="1"><c r="A1" t="s"><v>2</v></c></row>
+        <row><c t="s"><v>0</v></c><c s="1"><v>45351</v></c>
+            <c t="inlineStr"><is><t>_x000D__x005F_x0041_</t></is></c></row>
+        <row><c s="2"><v>45352.5</v></c><c><v>1</v></c><c r="E3" t="str"><f>{FORMULA[1:]}</f><v>ods_a</v></c></row>
+        <row r="8"><c r="R8"><v>1</v></c></row>
+        <row r="9"><c r="A9" s="3"><v>12.50</v></c><c r="E9" t="s"><v>2</v></c><c r="AA9"><v>1</v></c></row>
+        <row><c r="E10" t="s"><v>2</v></c></row></sheetData><mergeCells><mergeCell ref="B2:B3"/></mergeCells>
+        <hyperlinks><hyperlink ref="E9" location="'R&amp;D''s'!A1"/><hyperlink ref="E10" location="gone!A1"/>
+        </hyperlinks></worksheet>""",
+    "c.xml": "<worksheet><sheetData/></worksheet>",
 }
+SHOWN = ("row_no", "serial_number", "layer", "category", "name_cell", "link_location", "sheet_columns")
+SAVED_ROWS = [
+    (2, "ods_1", "2024-02-29", "\r_x0041_", None, None, [("a <b", None, None)]),
+    (3, "2024-03-01", None, None, FORMULA, None, [("a <b", None, None)]),
+    (9, "12.50", None, None, "a <b", "'R&D''s'!A1", []),
+    (10, None, None, None, "a <b", "gone!A1", None),
+]
 
 
-def save(path: Path) -> str:
-    with zipfile.ZipFile(path, "w") as archive:
-        for name, xml in SAVED_PARTS.items():
+def zipped(parts: dict[str, str]) -> bytes:
+    with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+        for name, xml in parts.items():
             archive.writestr(name, xml)
-    return str(path.parent)
+    return content.getvalue()
+
+
+def with_prefixes(xml: str) -> str:
+    return re.sub(r"\A<x:\w+", r'\g<0> xmlns:x="urn:x"', re.sub("<(/?)", r"<\1x:", xml))
 
 
-def test_a_workbook_saved_by_a_spreadsheet_program_is_read(spark, tmp_path):
-    (tmp_path / "~$7_manual.xlsx").write_text("lock file")
-    rows = dictionary_workbook_import(spark, folder=save(tmp_path / "7_manual.xlsx"))
-    assert tuples(
-        rows, "site_id", "book", "row_no", "serial_number", "name_cell", "link_location", "sheet_columns"
-    ) == [
-        (7, "manual", 2, "ods_1", FORMULA, None, [("a <b", None, "")]),
-        (7, "manual", 9, "12", "a <b", "'R&D'!A1", []),
+def test_uploads_are_read_however_they_were_saved_and_bad_ones_are_set_aside(spark, tmp_path, out_dir):
+    contents = [
+        zipped(SAVED_PARTS),
+        zipped({name: with_prefixes(xml) for name, xml in SAVED_PARTS.items()}),
+        zipped(SAVED_PARTS | {"xl/b.xml": SAVED_PARTS["c.xml"]}),
+        None,
+        b"serial,layer",
+        zipped(SAVED_PARTS)[:-40],
+        zipped({name: xml for name, xml in SAVED_PARTS.items() if name != "c.xml"}),
+        zipped({name: xml.replace("目录", "Sheet1") for name, xml in SAVED_PARTS.items()}),
     ]
+    uploads = frame(spark, RAW_SCHEMAS["dictionary_workbooks"], [(n, 7, None, None, c) for n, c in enumerate(contents)])
+    uploads.write.parquet(f"{tmp_path}/dictionary_workbooks.parquet")
+    rows = books.dictionary_workbook_import(spark, str(tmp_path), out_dir=out_dir)
+    assert tuples(rows.where("readable"), "workbook_id", *SHOWN) == [(n, *row) for n in (0, 1) for row in SAVED_ROWS]
+    assert tuples(rows.where("NOT readable")) == [(n, 0, 7, False, *[None] * 19) for n in range(3, 8)]
+    assert dict(tuples(stored(spark, out_dir, "unreadable_workbooks"), "workbook_id", "problem"))[7] == "no sheet 目录"
 
 
-def test_a_workbook_must_name_its_site(spark, tmp_path):
-    with pytest.raises(SparkRuntimeException, match="is not named"):
-        dictionary_workbook_import(spark, folder=save(tmp_path / "dictionary.xlsx")).collect()
+def test_in_a_folder_a_workbook_must_name_its_site(spark, tmp_path, out_dir):
+    files = {"7_manual": zipped(SAVED_PARTS), "~$7_manual": b"lock", "dictionary": zipped(SAVED_PARTS), "8_manual": b""}
+    for name, content in files.items():
+        (tmp_path / f"{name}.xlsx").write_bytes(content)
+    rows = books.import_workbook_folder(spark, folder=str(tmp_path), out_dir=out_dir)
+    assert tuples(rows, "site_id", "book", *SHOWN) == [(7, "manual", *row) for row in SAVED_ROWS]
+    assert tuples(stored(spark, out_dir, "unreadable_workbooks"), "path") == [("8_manual.xlsx",), ("dictionary.xlsx",)]
+
+
+def exported_parts(out_dir: str) -> dict[str, dict]:
+    volumes = {}
+    for path in Path(out_dir).rglob("*.xlsx"):
+        with zipfile.ZipFile(path) as archive:
+            volumes[path.name] = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
+    return volumes
+
+
+def sheet_names(parts: dict) -> list[str]:
+    return [sheet.get("name") for sheet in parts["xl/workbook.xml"].iterfind(".//{*}sheet")]
 
 
 def test_a_book_is_cut_into_well_formed_volumes_in_which_only_links_are_formulas(spark, tmp_path, out_dir):
-    # The formula attack and the garbled text are made up for the test.
     remarks = ["=cmd|' /C calc'!A0", "_x0041_ _x0041\x00 <&amp;>\r\n\x0b", " \N{PACKAGE} "]
     entry = {"site_id": 1, "book": "script", "serial_number": "ods_1", "name_cell": FORMULA, "sheet_columns": []}
     rows = [entry | {"row_no": row_no, "remark": remark} for row_no, remark in enumerate(remarks, 2)]
-    read_back = dictionary_workbook_export(
+    read_back = books.dictionary_workbook_export(
         spark, data_folder(tmp_path, dictionary_rows=rows), volume_rows=2, out_dir=out_dir
     )
     assert tuples(read_back, "row_no", "remark") == list(enumerate(remarks, 2))
 
-    sheet_names = {}
-    for path in Path(out_dir).rglob("*.xlsx"):
-        with zipfile.ZipFile(path) as archive:
-            parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
-        sheet_names[path.name] = [sheet.get("name") for sheet in parts["xl/workbook.xml"].iterfind(".//{*}sheet")]
+    volumes = exported_parts(out_dir)
+    for parts in volumes.values():
         assert all(f"xl/{relation.get('Target')}" in parts for relation in parts["xl/_rels/workbook.xml.rels"])
         assert all(f.text.startswith("HYPERLINK") for part in parts.values() for f in part.iterfind(".//{*}f"))
-    assert sheet_names == {"1_script_0.xlsx": ["index", "row 2", "row 3"], "1_script_2.xlsx": ["index", "ods_1"]}
+    assert {name: sheet_names(parts) for name, parts in volumes.items()} == {
+        "1_script_0.xlsx": ["目录", "row 2", "row 3"],
+        "1_script_2.xlsx": ["目录", "ods_1"],
+    }
+
+
+def test_every_exported_link_leads_to_a_sheet_and_names_cells_and_sheets_come_back(spark, tiny_dir, out_dir):
+    def entries(rows) -> dict:
+        """A spreadsheet does not tell an empty cell from ''."""
+        plain_cells = [name for name in INDEX_CELLS if name != "name_cell"]
+        return {
+            (row.site_id, row.book, row.row_no, row.table_name): (
+                [row[name] or None for name in plain_cells],
+                row.sheet_columns and [tuple(cell or None for cell in line) for line in row.sheet_columns if any(line)],
+            )
+            for row in named_rows(rows).dropna(subset="table_name").collect()
+        }
+
+    read_back = books.dictionary_workbook_export(spark, tiny_dir, out_dir=out_dir)
+    assert entries(read_back) == entries(read_table(spark, tiny_dir, "dictionary_rows"))
+    for parts in exported_parts(out_dir).values():
+        places = [found.get("location") or found.text for part in parts.values() for found in part.iter()]
+        targets = {
+            found[1] for place in places if place and (found := re.match(r"""(?:HYPERLINK\("#)?'(.*)'!""", place))
+        }
+        assert targets | {"目录"} == set(sheet_names(parts))
