@@ -40,6 +40,17 @@ def wall_clock(ms: Column, zone: str = "UTC") -> Column:
     return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
+def clock_reading(instant: Column, zone: str = "UTC") -> Column:
+    """What a clock in ``zone`` shows at a timestamp with zone, whatever the session's zone is."""
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), midnight(date(1970, 1, 1)))
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
+def utc_instant(at: Column) -> Column:
+    """The timestamp with zone at which a clock in UTC shows a zoneless one."""
+    return F.timestamp_seconds((at - midnight(date(1970, 1, 1))).cast("decimal(18,6)"))
+
+
 def epoch_ms(at: Column) -> Column:
     """A zoneless UTC timestamp in epoch milliseconds, dropping any finer part."""
     seconds = (at - midnight(date(1970, 1, 1))).cast("decimal(18,6)")

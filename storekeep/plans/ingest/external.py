@@ -1,17 +1,18 @@
 """Jobs on live databases.
 
 A database goes by the name of its connection: the session settings ``spark.storekeep.jdbc.<name>.url``,
-``.user`` and ``.password``. No secret is therefore ever an argument.
+``.user``, ``.password`` and any further options by name. No secret is therefore ever an argument.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storekeep.operators.conversion import ErrorLimits
-from storekeep.plans.ingest.copies import ingest_snapshot, replicate
-from storekeep.sources.jdbc import JdbcDatabase
+from storekeep.plans.ingest.copies import ingest_snapshot, reconcile, replicate
+from storekeep.sources.jdbc import CONNECTIONS, JdbcDatabase
+from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import read_table
 from storekeep.sources.warehouse import Warehouse
 
@@ -23,11 +24,12 @@ def read_database(
     table: str | None = None,
     sql: str | None = None,
     split_by: str | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Read a table or the result of a query from a relational database, over several connections."""
     if (table is None) == (sql is None):
         raise ValueError("give either a table or SQL text")
-    database = JdbcDatabase.named(spark, source)
+    database = JdbcDatabase.named(spark, source, connections)
     return database.read(table, split_by) if sql is None else database.query(sql, split_by)
 
 
@@ -49,9 +51,13 @@ def ingest_database(
     load_time: datetime,
     database: str | None = None,
     deny: Sequence[str] = (),
+    zone: str = "UTC",
+    connections: int = CONNECTIONS,
+    split_columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Land every table of a relational database that is not denied as a day's snapshot in the raw layer."""
-    return ingest_snapshot(JdbcDatabase.named(spark, source), Warehouse(spark, location, database), deny, load_time)
+    tables = JdbcDatabase.named(spark, source, connections, split_columns)
+    return ingest_snapshot(tables, Warehouse(spark, location, database), deny, load_time, zone=zone)
 
 
 def replicate_database(
@@ -61,10 +67,20 @@ def replicate_database(
     target: str,
     max_bad_records: int = ErrorLimits.records,
     max_bad_share: float = ErrorLimits.share,
+    connections: int = CONNECTIONS,
+    split_columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Copy every table of one relational database over the table of that name in another."""
     return replicate(
-        JdbcDatabase.named(spark, source),
-        JdbcDatabase.named(spark, target),
+        JdbcDatabase.named(spark, source, connections, split_columns),
+        JdbcDatabase.named(spark, target, connections, split_columns),
         ErrorLimits(max_bad_records, max_bad_share),
     )
+
+
+def reconcile_database(
+    spark: SparkSession, *, source: str, replica: str, connections: int = CONNECTIONS, out_dir: str | None = None
+) -> DataFrame:
+    """Compare a replicated database with its source row by row, and store the differences and each table's verdict."""
+    databases = (JdbcDatabase.named(spark, name, connections) for name in (source, replica))
+    return reconcile(*databases, JobOutput(spark, out_dir))

@@ -43,9 +43,10 @@ def ods_type_projection(
     table: str = "lineitem",
     load_time: datetime = LOAD_TIME,
     raw_types: Mapping[str, str] = RAW_TYPES,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Convert a source table's rows to the raw layer's types, and stamp them with the load time."""
-    return raw_layer_rows(read_table(spark, data_dir, table), load_time, raw_types)
+    return raw_layer_rows(read_table(spark, data_dir, table), load_time, raw_types, zone)
 
 
 def error_limit_gate(

@@ -5,43 +5,79 @@ quoted CSV, the files can therefore be split anywhere and loaded in parallel.
 """
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StructField, StructType
 
 from storekeep.functions.quoting import column, replace_each
-from storekeep.sources.versioned import VersionedFolder
+from storekeep.sources.files import SharedPath
+from storekeep.sources.listing import open_filesystem
 
 NULL_MARKER = r"\N"
+FILE_NAME = "load-{number:06d}.txt"
+STATE_FILE = "_STATE"
 
+_FILE_PATTERN = r"load-\d{6}\.txt"
 _BACKSLASH = "\\"
 _OCTAL_BACKSLASH = r"\134"
 
 
 class LoadFiles:
-    """The current set of load files below a folder. Writing again replaces the set in one step."""
+    """A folder whose files ``load-<n>.txt`` together hold one export.
+
+    Writing again fills the same files anew and leaves those empty that it does not need, so no row of an earlier
+    export remains. Other files are not touched. A loader should wait until ``_STATE`` says 'complete'; it says
+    'writing' during a run and after a stop.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, separator: str = "|"):
         if not re.fullmatch(r"(?![\w\\.\r\n])[\x01-\x7f]", separator):
             raise ValueError("the separator must be one ASCII sign that cannot be part of an escape")
         self._spark = spark
-        self._folder = VersionedFolder(spark, folder)
+        self._folder = folder
         self._separator = separator
         # A byte order mark is escaped too, because readers drop one at the start of a file.
         self._escapes = {"\n": r"\n", "\r": r"\r", separator: f"\\{ord(separator):03o}", chr(0xFEFF): r"\357\273\277"}
 
     def write(self, rows: DataFrame) -> str:
         """Write all columns, without a header, and return the folder to hand to the loader."""
-        lines = rows.select(F.concat_ws(self._separator, *map(self._encoded, rows.schema)))
-        return self._folder.publish_files(lines.write.text)
+        filesystem, root = open_filesystem(self._spark, self._folder)
+        filesystem.create_dir(root)
+
+        def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            name = FILE_NAME.format(number=TaskContext.get().partitionId())
+            with filesystem.open_output_stream(f"{root}/{name}") as stream:
+                for batch in batches:
+                    stream.write(b"".join(batch.column(0).to_pylist()))
+            yield pa.record_batch({"file": [name]})
+
+        def write_text(name: str, text: str) -> None:
+            with filesystem.open_output_stream(f"{root}/{name}") as stream:
+                stream.write(text.encode())
+
+        line = F.concat(F.concat_ws(self._separator, *map(self._encoded, rows.schema)), F.lit("\n"))
+        write_text(STATE_FILE, "writing")
+        written = rows.select(line.cast("binary")).mapInArrow(write_file, "file string").collect()
+        for name in {FILE_NAME.format(number=0), *self._names()}.difference(row.file for row in written):
+            write_text(name, "")
+        write_text(STATE_FILE, "complete")
+        return self._folder
 
     def read(self, schema: StructType) -> DataFrame:
         """Read the files back with declared columns."""
-        lines = self._spark.read.text(self._folder.current_folder(), lineSep="\n")
+        if SharedPath(self._spark, self._folder).read_text(STATE_FILE) != "complete":
+            raise RuntimeError(f"the export to {self._folder} was not finished")
+        lines = self._spark.read.text([f"{self._folder}/{name}" for name in self._names()], lineSep="\n")
         cells = lines.select(F.split("value", re.escape(self._separator)).alias("cells"))
         return cells.select(*(self._decoded(F.col("cells")[index], field) for index, field in enumerate(schema)))
 
+    def _names(self) -> list[str]:
+        return [name for name in SharedPath(self._spark, self._folder).names() if re.fullmatch(_FILE_PATTERN, name)]
+
     def _encoded(self, field: StructField) -> Column:
         if not isinstance(field.dataType, AtomicType):
             raise ValueError(f"{field.name} is nested and has no place in a load file")

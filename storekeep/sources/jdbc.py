@@ -1,7 +1,8 @@
 """Parallel reads from relational databases, and writes that survive the loss of an executor."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
@@ -15,9 +16,12 @@ from storekeep.sources.dialects import DIALECTS, dialect_of
 from storekeep.workspace import materialize
 
 SETTING_PREFIX = "spark.storekeep.jdbc"
+CONNECTIONS = 8
 
 _ROWS_PER_TRIP = 10_000
 _LOAD_ATTEMPTS = 3
+# Numbers are reduced by this prime first, so that ids that step by a round number still spread evenly.
+_SPREAD_PRIME = 1009
 
 
 class LoadError(RuntimeError):
@@ -51,13 +55,15 @@ class Connection:
 
     @classmethod
     def from_settings(cls, spark: SparkSession, name: str) -> "Connection":
-        """The connection given by the session settings ``spark.storekeep.jdbc.<name>.{url,user,password}``."""
-        url, user, password = (
-            spark.conf.get(f"{SETTING_PREFIX}.{name}.{k}", None) for k in ("url", "user", "password")
-        )
-        if not url:
-            raise LookupError(f"{SETTING_PREFIX}.{name}.url is not set")
-        return cls(url, user, password)
+        """The connection given by the session settings ``spark.storekeep.jdbc.<name>.{url,user,password}``.
+
+        Any other setting below that prefix, such as ``.gssencmode``, is passed on as an option of that name.
+        """
+        prefix = f"{SETTING_PREFIX}.{name}."
+        given = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+        if not given.get("url"):
+            raise LookupError(f"{prefix}url is not set")
+        return cls(given.pop("url"), given.pop("user", None), given.pop("password", None), given)
 
     def properties(self) -> dict[str, str]:
         """The JDBC properties that go with the URL."""
@@ -68,20 +74,33 @@ class Connection:
 class JdbcDatabase:
     """The tables in a connection's own schema, read and written through up to ``connections`` at a time.
 
-    Table names are given as the database stores them. Every failure raises.
+    Table names are given as the database stores them. ``split_columns`` may name the column by which each table's
+    reads are divided. Every failure raises.
     """
 
-    def __init__(self, spark: SparkSession, connection: Connection, connections: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        connection: Connection,
+        connections: int = CONNECTIONS,
+        split_columns: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.connections = connections
         self.dialect = dialect_of(connection.url)
-        self._connection = connection
+        self._connection, self._split_columns = connection, split_columns or {}
         self._options = {"url": connection.url, "driver": self.dialect.class_name, **connection.properties()}
 
     @classmethod
-    def named(cls, spark: SparkSession, name: str, connections: int = 8) -> "JdbcDatabase":
+    def named(
+        cls,
+        spark: SparkSession,
+        name: str,
+        connections: int = CONNECTIONS,
+        split_columns: Mapping[str, str] | None = None,
+    ) -> "JdbcDatabase":
         """The database behind a connection that the session's settings define."""
-        return cls(spark, Connection.from_settings(spark, name), connections)
+        return cls(spark, Connection.from_settings(spark, name), connections, split_columns)
 
     def table_names(self) -> list[str]:
         """The names of all tables, sorted."""
@@ -98,8 +117,13 @@ class JdbcDatabase:
         return StructType([StructField(f.name, f.dataType, f.name not in required) for f in declared])
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A table's rows with its column comments. See :meth:`query` for ``split_by``."""
-        rows = self._split_read(self.dialect.quote(table), split_by)
+        """A table's rows with its column comments.
+
+        By default the read is divided by the whole numbers of the primary key; see :meth:`query` for the rest. A
+        key whose values lie close together is cut into ranges, so that each connection reads only its own stretch.
+        """
+        split_by = split_by or self._split_columns.get(table)
+        rows = self._split_read(self.dialect.quote(table), split_by, self._primary_key(table))
         comments = {name: entry.column_comment for name, entry in self._described(table).items()}
         return rows.select(
             *(column(n).alias(n, metadata={"comment": comments[n]} if comments.get(n) else {}) for n in rows.columns)
@@ -108,77 +132,103 @@ class JdbcDatabase:
     def query(self, sql: str, split_by: str | None = None) -> DataFrame:
         """The rows of a query that the database runs.
 
-        The read is divided into ranges of the number or date column ``split_by``, by default the first whole
-        number column. The outer ranges are open and one takes the nulls, so the choice affects only speed. Each
-        range is a query of its own, so the rows should not change meanwhile.
+        The read is divided by remainders of the whole number column ``split_by``, or into ranges if that is a date or
+        a fraction. By default it goes by a hash of all whole number columns, so no single skewed one decides; without
+        any, one connection reads all. The choice affects only speed. Each part is a query of its own, so the rows
+        should not change meanwhile.
         """
         return self._split_read(f"({sql.strip().removesuffix(';')}\n) answer", split_by)
 
-    def create_table(self, table: str, schema: StructType) -> None:
-        """Create an empty table with the database's default type for each column."""
+    def create_table(self, table: str, schema: StructType, rows: DataFrame | None = None) -> None:
+        """Create a table with the database's default type for each column, empty or holding ``rows``."""
         empty = self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         empty.write.format("jdbc").options(**self._options, dbtable=self.dialect.quote(table)).save()
+        if rows is not None:
+            self._fill(self.dialect.quote(table), *self._checked(table, rows))
 
     def append(self, table: str, rows: DataFrame) -> int:
-        """Add a batch to a table, all of it or none, and return its number of rows.
-
-        Tasks commit one by one, so they load a staging table, which one statement then moves into the target.
-        """
+        """Add a batch to a table, all of it or none, and return its number of rows."""
         checked, count = self._checked(table, rows)
         if count:
-            target, staging = self.dialect.quote(table), self.dialect.quote(f"staging_{uuid.uuid4().hex[:16]}")
-            self.execute(self.dialect.empty_copy_sql.format(copy=staging, table=target))
-            try:
-                self._fill(staging, checked, count)
-                self.execute(f"INSERT INTO {target} SELECT * FROM {staging}")
-            finally:
-                self.execute(f"DROP TABLE {staging}")
+            self._move_in(table, checked, count)
         return count
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Empty a table, keeping its definition, and load it. Rows that do not fit leave it untouched.
+        """Replace a table's rows in one transaction, keeping its definition. The new rows may come from that table.
 
-        The rows are stored before the table is emptied, so they may come from that table. A stop during the
-        load leaves part of them, and a rerun completes it.
+        Rows that do not fit, a violated key and a stop all leave the old rows in place. The table is emptied by
+        ``DELETE``, because some databases commit a ``TRUNCATE`` at once.
         """
-        self._fill(self.dialect.quote(table), *self._checked(table, rows))
+        self._move_in(table, *self._checked(table, rows), f"DELETE FROM {self.dialect.quote(table)}")
 
     def execute(self, *statements: str) -> None:
         """Run statements that return no rows in one transaction, which is rolled back if any fails."""
+        with self._session() as session:
+            try:
+                session.setAutoCommit(False)
+                for statement in statements:
+                    session.createStatement().execute(statement)
+                session.commit()
+            except Exception:
+                session.rollback()
+                raise
+
+    def _session(self) -> closing:
         jvm = self.spark.sparkContext._jvm
         jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self._options["driver"])
         properties = jvm.java.util.Properties()
         for name, value in self._connection.properties().items():
             properties.setProperty(name, value)
-        session = jvm.java.sql.DriverManager.getConnection(self._connection.url, properties)
+        return closing(jvm.java.sql.DriverManager.getConnection(self._connection.url, properties))
+
+    def _primary_key(self, table: str) -> list[str]:
+        with self._session() as session:
+            found = session.getMetaData().getPrimaryKeys(session.getCatalog(), session.getSchema(), table)
+            return [found.getString("COLUMN_NAME") for _ in iter(found.next, False)]
+
+    def _move_in(self, table: str, rows: DataFrame, count: int, *preparation: str) -> None:
+        """Tasks commit one by one, so they load a staging table, which one transaction then moves into the target."""
+        target, staging = self.dialect.quote(table), self.dialect.quote(f"staging_{uuid.uuid4().hex[:16]}")
+        self.execute(self.dialect.empty_copy_sql.format(copy=staging, table=target))
         try:
-            session.setAutoCommit(False)
-            for statement in statements:
-                session.createStatement().execute(statement)
-            session.commit()
-        except Exception:
-            session.rollback()
-            raise
+            self._fill(staging, rows, count)
+            self.execute(*preparation, f"INSERT INTO {target} SELECT * FROM {staging}")
         finally:
-            session.close()
+            self.execute(f"DROP TABLE {staging}")
 
     def _reader(self, relation: str) -> DataFrameReader:
         options = {"dbtable": relation, "fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": True}
         return self.spark.read.format("jdbc").options(**{**options, **self._options})
 
-    def _split_read(self, relation: str, split_by: str | None) -> DataFrame:
+    def _split_read(self, relation: str, split_by: str | None, key: Sequence[str] = ()) -> DataFrame:
         whole = self._reader(relation).load()
-        split_by = split_by or next((f.name for f in whole.schema if _is_whole_number(f)), None)
-        if split_by is None or self.connections == 1:
+        numbers = [f.name for f in whole.schema if _is_whole_number(f)]
+        columns = [split_by] if split_by else [name for name in key if name in numbers] or numbers
+        if not columns or self.connections == 1:
             return whole
-        name = self.dialect.quote(split_by)
-        bounds = self._reader(f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {relation}) bounds").load()
-        as_bound = "bigint" if isinstance(whole.schema[split_by].dataType, NumericType) else "string"
-        low, high = bounds.select(*(column(end).try_cast(as_bound) for end in bounds.columns)).first()
-        if low is None or high is None:
+        if columns[0] not in numbers or columns == key:
+            low, high, count = self._extent(relation, whole.schema[columns[0]])
+            if low is not None and high is not None and (columns[0] not in numbers or high - low < 2 * count):
+                bounds = {"partitionColumn": columns[0], "lowerBound": low, "upperBound": high}
+                return self._reader(relation).options(**bounds, numPartitions=self.connections).load()
+        if columns[0] not in numbers:
             return whole
-        split = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-        return self._reader(relation).options(**split).load()
+        return self._reader(relation).jdbc(self._connection.url, relation, predicates=self._shares(columns))
+
+    def _extent(self, relation: str, by: StructField) -> Row:
+        """A column's least and greatest value, and the number of rows."""
+        name, as_bound = self.dialect.quote(by.name), "bigint" if isinstance(by.dataType, NumericType) else "string"
+        found = self._reader(f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi, COUNT(*) AS n FROM {relation}) bounds")
+        low, high, count = map(F.col, ("lo", "hi", "n"))
+        return found.load().select(low.try_cast(as_bound), high.try_cast(as_bound), count).first()
+
+    def _shares(self, columns: Sequence[str]) -> list[str]:
+        """A condition for each connection, of which every row meets exactly one."""
+        remainder = self.dialect.remainder_sql.format
+        reduced = (remainder(number=self.dialect.quote(name), divisor=_SPREAD_PRIME) for name in columns)
+        total = " + ".join(f"{2 * place + 1} * COALESCE(ABS({term}), 0)" for place, term in enumerate(reduced))
+        share = remainder(number=remainder(number=total, divisor=_SPREAD_PRIME), divisor=self.connections)
+        return [f"{share} = {number}" for number in range(self.connections)]
 
     def _catalog(self) -> DataFrame:
         listed = self._reader(f"({self.dialect.columns_sql}) listed").load()

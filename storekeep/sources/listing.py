@@ -18,6 +18,7 @@ from storekeep.sources.files import SharedPath
 from storekeep.workspace import materialize, small_frame
 
 _ENTRY = "path string, size_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
+_BATCH_ENTRIES = 10_000
 
 
 def list_files(spark: SparkSession, root: str, filesystem: fs.FileSystem | None = None) -> DataFrame:
@@ -48,7 +49,9 @@ def list_entries(spark: SparkSession, root: str, filesystem: fs.FileSystem | Non
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for prefix in batch.column("prefix").to_pylist():
-                yield described(prefix, filesystem.get_file_info(fs.FileSelector(f"{root}/{prefix}")))
+                found = filesystem.get_file_info(fs.FileSelector(f"{root}/{prefix}"))
+                for start in range(0, len(found), _BATCH_ENTRIES):
+                    yield described(prefix, found[start : start + _BATCH_ENTRIES])
 
     top = filesystem.get_file_info(root)
     if top.type == fs.FileType.NotFound:

@@ -3,6 +3,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from storekeep.plans.backups.folders import backup_retention
 from storekeep.plans.ingest.landing import list_backups, list_landing_area
@@ -25,12 +26,24 @@ def test_load_files_are_copy_text_and_a_rerun_replaces_them(spark, out_dir):
     schema = "n int, t string, flag boolean, at timestamp_ntz, raw binary"
     rows = frame(spark, schema, [(None, "a|b\\\n", True, datetime(2024, 3, 10, 2, 30), b"\x00|")])
     files = LoadFiles(spark, out_dir)
-    files.write(rows.union(rows))
-    written = "".join(part.read_text() for part in Path(files.write(rows)).glob("part-*"))
+    files.write(rows.union(rows).union(rows))
+    files.write(rows)
+    written = "".join(file.read_text() for file in Path(out_dir).rglob("[!_]*"))
     assert written == r"\N|a\174b\\\n|true|2024-03-10 02:30:00|\\x007C" + "\n"
     assert tuples(files.read(rows.schema)) == tuples(rows)
 
 
+def test_a_stopped_export_is_not_read_and_an_empty_one_leaves_no_rows(spark, out_dir):
+    files, rows = LoadFiles(spark, out_dir), spark.range(3)
+    files.write(rows)
+    with pytest.raises(PySparkException, match="stopped by the test"):
+        files.write(rows.selectExpr("CAST(raise_error('stopped by the test') AS bigint) AS id"))
+    with pytest.raises(RuntimeError, match="not finished"):
+        files.read(rows.schema)
+    files.write(rows.limit(0))
+    assert files.read(rows.schema).isEmpty()
+
+
 @pytest.mark.parametrize("separator", ["", "||", "\\", "\n", "N", "1", "，"])
 def test_an_ambiguous_separator_is_refused(spark, out_dir, separator):
     with pytest.raises(ValueError, match="separator"):

@@ -6,16 +6,19 @@ from datetime import date, datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from storekeep.operators.conversion import ErrorLimits
+from storekeep.plans.counts.row_counts import monitor_watched_tables
 from storekeep.plans.counts.sizes import growth_lookup
 from storekeep.plans.ingest import external, landing
 from storekeep.plans.ingest.copies import CopyError, replicate
 from storekeep.plans.locks.waits import lock_root_blockers
 from storekeep.sources.dialects import DIALECTS, dialect_of
 from storekeep.sources.jdbc import SETTING_PREFIX, Connection, JdbcDatabase, LoadError
+from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import read_catalog, read_table
-from tests.build import frame, tuples
+from tests.build import data_folder, frame, tuples
 
 DATABASE_ERRORS = (Py4JJavaError, PySparkException)
 
@@ -51,6 +54,87 @@ def test_values_survive_and_any_split_reads_each_row_once(spark, database):
     assert tuples(answer) == [(5,), (5,)]
 
 
+@pytest.mark.parametrize(("key", "step"), [("PRIMARY KEY", 1), ("PRIMARY KEY", 1000), ("", 1000)])
+def test_a_skewed_first_column_or_an_outlying_id_overloads_no_connection(spark, database, key, step):
+    database.execute(f'CREATE TABLE "runs" ("site" INT, "id" BIGINT {key})')
+    database.append(
+        "runs", frame(spark, "site int, id bigint", [(1, n * step) for n in range(399)] + [(2, 399 * step**4)])
+    )
+    sizes = [row[1] for row in database.read("runs").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 130
+
+
+def test_a_violated_key_leaves_the_old_rows_in_place(spark, database):
+    with pytest.raises(DATABASE_ERRORS):
+        database.replace("t", frame(spark, "id int, code string", [(2, "b"), (2, "c")]))
+    assert (tuples(database.read("t")), database.table_names()) == ([(1, "a")], ["t"])
+
+
+def test_replication_loads_the_rows_that_it_checked(spark, database, monkeypatch):
+    source, replace = connect(spark, "changing"), database.replace
+    source.execute('CREATE TABLE "t" ("id" BIGINT, "code" VARCHAR(9))', """INSERT INTO "t" VALUES (7, 'g')""")
+
+    def replace_after_the_row_turns_bad(table, rows):
+        source.execute("""UPDATE "t" SET "code" = 'too long'""")
+        replace(table, rows)
+
+    monkeypatch.setattr(database, "replace", replace_after_the_row_turns_bad)
+    replicate(source, database)
+    assert tuples(database.read("t")) == [(7, "g")]
+
+
+def test_further_settings_become_options(spark):
+    spark.conf.set(f"{SETTING_PREFIX}.tuned.url", "jdbc:postgresql://h/d")
+    spark.conf.set(f"{SETTING_PREFIX}.tuned.gssEncMode", "disable")
+    assert Connection.from_settings(spark, "tuned").properties() == {"gssEncMode": "disable"}
+
+
+def test_pulls_follow_new_changed_and_purged_runs_and_feed_the_daily_check(spark, out_dir):
+    def check(site_id=1):
+        day = date(1970, 1, 1)
+        alerts = landing.land_and_check_runs(spark, out_dir, source="scheduler", day=day, site_id=site_id, table="RUNS")
+        return tuples(alerts, "site_id", "failed_flows")
+
+    scheduler = connect(spark, "scheduler")
+    scheduler.execute(
+        """CREATE TABLE runs (exec_id INT PRIMARY KEY, project_name VARCHAR(9), flow_id VARCHAR(9), status SMALLINT,
+           submit_user VARCHAR(9), submit_time BIGINT, start_time BIGINT, end_time BIGINT, version INT)""",
+        """INSERT INTO runs VALUES (1, 'p', 'a', 30, NULL, 5, 5, -1, 0), (2, 'p', 'b', 50, NULL, NULL, 5, 6, 0),
+           (3, 'p', 'c', 50, 'ann', 999999999, 5, 6, 0)""",
+    )
+    assert check() == check(site_id=2) == []
+    scheduler.execute("UPDATE runs SET status = 70 WHERE exec_id = 1", "UPDATE runs SET exec_id = 4 WHERE exec_id = 3")
+    assert check() == [(1, "a")]
+    scheduler.execute("DROP TABLE runs")
+    with pytest.raises(DATABASE_ERRORS):
+        check()
+    landed = tuples(read_table(spark, out_dir, "execution_flows"), "site_id", "exec_id", "first_pull", "last_pull")
+    assert landed == [(1, 1, 1, 3), (1, 2, 1, 1), (1, 4, 3, 3), (2, 1, 2, 2), (2, 2, 2, 2), (2, 3, 2, 2)]
+
+
+def test_a_watch_list_is_counted_in_the_database_and_described_from_the_catalog(spark, database, tmp_path, out_dir):
+    def monitor(day, comment, *names):
+        folder = data_folder(
+            tmp_path,
+            catalog_tables=[(1, 1, "gp", "public", "t", comment)],
+            catalog_columns=[(1, 1, "id", "int", "int", None, None, "Key")],
+            name_lists=[*((1, "count_watch", name) for name in names), (2, "count_watch", "elsewhere")],
+        )
+        return monitor_watched_tables(spark, folder, source="main", site_id=1, day=date(2024, 3, day), out_dir=out_dir)
+
+    monitor(1, None, "t", "t")
+    for names, error in [((), ValueError), (("t", "nowhere"), LookupError)]:
+        with pytest.raises(error):
+            monitor(2, "Never stored", *names)
+    monitor(3, "After a gap", "t")
+    database.execute("""INSERT INTO "t" VALUES (2, 'b')""")
+    assert tuples(monitor(4, "Things", "t"), "run_no", "table_desc", "table_cnt", "ratio") == [
+        (1, "", 1, 0.0), (2, "After a gap", 1, 0.0), (3, "Things", 2, 2.0)
+    ]
+    *_, (last,) = reports = tuples(JobOutput(spark, out_dir).outbox.read(), "payload")
+    assert len(reports) == 3 and "2024-03-04\\nThings(t) rows=2 ratio=2.0000" in last
+
+
 def test_a_failed_read_raises(database):
     with pytest.raises(DATABASE_ERRORS):
         database.query("SELECT * FROM nowhere")

@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 from pyarrow import orc
+from pyspark.sql.types import StructType
 
-from storekeep.operators.conversion import raw_layer_rows
+from storekeep.operators.conversion import TypedLoad, raw_layer_rows
 from storekeep.plans.expected import expected_sql
 from storekeep.plans.ingest import archives, copies, loads, specs
 from storekeep.sources.databases import FolderDatabase
@@ -36,6 +37,36 @@ def test_the_type_map_is_a_parameter_and_clashing_names_are_refused(spark):
         raw_layer_rows(spark.range(1).toDF("Partition_Day"), LOAD_TIME)
 
 
+@pytest.mark.parametrize("session_zone", ["UTC", "Asia/Shanghai"])
+def test_landed_times_follow_the_given_zone_and_not_the_sessions(spark, session_zone):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", session_zone)
+    rows = session.sql("SELECT at, array(at) AS nested FROM VALUES (timestamp_micros(1711843200000005)) AS t(at)")
+    assert raw_layer_rows(rows, LOAD_TIME).first()[:2] == ("2024-03-31 00:00:00.000005", '["2024-03-31T00:00:00.000Z"]')
+    assert raw_layer_rows(rows, LOAD_TIME, zone="Asia/Tokyo").first().at == "2024-03-31 09:00:00.000005"
+
+
+@pytest.mark.parametrize(
+    ("target", "fitting", "lossy"),
+    [
+        ("float", "0.5D, double('nan'), double('inf')", "1e300D, 1e-300D, 0.1D"),
+        ("double", "9007199254740992L", "9007199254740993L"),
+        ("boolean", "0, 1", "7"),
+        ("date", "TIMESTAMP_NTZ '2024-03-10 00:00:00'", "TIMESTAMP_NTZ '2024-03-10 00:00:01'"),
+        ("date", "timestamp_seconds(86400)", "timestamp_seconds(86401)"),
+        ("timestamp", "'2024-03-10 02:30:00'", "'2024-03-10 25:00:00'"),
+        ("decimal(5,2)", "'1.50', '1e2'", "'1.505', '1000'"),
+        ("float", "'0.10', '-3'", "'1e300', '16777217', 'x'"),
+        ("string", "X'C3A9'", "X'FF'"),
+    ],
+)
+def test_a_conversion_that_would_change_a_value_rejects_its_row(spark, target, fitting, lossy):
+    def load(values: str) -> TypedLoad:
+        return TypedLoad(spark.sql(f"SELECT explode(array({values})) AS x"), StructType.fromDDL(f"x {target}"))
+
+    assert load(f"{fitting}, NULL").bad_rows().collect() == load(lossy).good_rows().collect() == []
+
+
 def test_projected_text_reads_back_as_the_source_values(spark, tiny_dir):
     types = dict(spark.read.parquet(f"{tiny_dir}/lineitem.parquet").dtypes)
     restored = loads.ods_type_projection(spark, tiny_dir).selectExpr(*(f"CAST({n} AS {t})" for n, t in types.items()))
