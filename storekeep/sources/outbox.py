@@ -20,12 +20,14 @@ class Outbox:
         self.spark = spark
         self.folder = folder
 
-    def queue(self, topic: str, alerts: DataFrame) -> None:
-        """Add rows of ``site_id`` and ``payload``. Those already queued are skipped, so a rerun repeats none."""
-        new = alerts.select(
-            alert_id(topic, "site_id", "payload").alias("alert_id"), F.lit(topic).alias("topic"), "site_id", "payload"
-        )
-        if SharedPath(self.spark, self.folder).exists():
+    def queue(self, topic: str, alerts: DataFrame, known_new: bool = False) -> None:
+        """Add rows of ``site_id`` and ``payload``, which also identify an alert unless it has an ``alert_id``.
+
+        Those already queued are skipped, so a rerun repeats none. ``known_new`` spares that look at the whole queue.
+        """
+        identity = F.col("alert_id") if "alert_id" in alerts.columns else alert_id(topic, "site_id", "payload")
+        new = alerts.select(identity.alias("alert_id"), F.lit(topic).alias("topic"), "site_id", "payload")
+        if not known_new and SharedPath(self.spark, self.folder).exists():
             new = new.join(self.read().where(F.col("topic") == topic), "alert_id", "left_anti")
         new.write.mode("append").parquet(self.folder)
 

@@ -107,6 +107,10 @@ class VersionedTable(VersionedFolder):
         paths = self._paths(version, partitions)
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether this batch is the last one that was committed."""
+        return self.version().batch_id == batch_id
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong in."""
         return sorted(row[0] for row in rows.select(self._partition).distinct().collect())

@@ -2,9 +2,18 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# This is part of the layout of stored results. A stream must start afresh if it changes.
+KEY_BUCKETS = 8
+
+
+def day_and_bucket(day: Column | str, *key: str) -> Column:
+    """The partition ``<day>_<bucket>``, by which a late row has only a part of its day rewritten."""
+    return F.concat_ws("_", F.to_date(day), F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)))
+
 
 class Stream(ABC):
     """A streaming job whose progress and results lie below ``root``. Started again there, it resumes."""

@@ -1,11 +1,10 @@
 """The stream of stored row counts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storekeep.operators.counts import COUNT_ORDER, TABLE_DAY, daily_counts
 from storekeep.sources.versioned import VersionedTable
-from storekeep.streaming.base import TableStream
+from storekeep.streaming.base import TableStream, day_and_bucket
 from storekeep.workspace import materialize
 
 
@@ -17,7 +16,8 @@ class DailyCountStream(TableStream):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         schema = "site_id bigint, table_name string, statistics_date date, table_cnt bigint, create_time timestamp_ntz"
-        self._counts = VersionedTable(spark, f"{self.root}/daily_counts", schema, F.col("statistics_date"))
+        partition = day_and_bucket("statistics_date", "site_id")
+        self._counts = VersionedTable(spark, f"{self.root}/daily_counts", schema, partition)
 
     def prepare(self, history: DataFrame) -> DataFrame:
         """The counts without their descriptions."""

@@ -62,12 +62,19 @@ class AlertDeliveryStream(TableStream):
         self._ledger = VersionedTable(spark, f"{self.root}/ledger", schema, F.col("closed_in"))
 
     def prepare(self, alerts: DataFrame) -> DataFrame:
-        """The alerts, as yet untried."""
-        return alerts.select("alert_id", "topic", "site_id", "payload", F.array().cast(_TRIES).alias("tries"))
+        """The alerts, as yet untried.
+
+        Spark runs no batch without new input. So a source of ticks joins in, whose rows are all dropped, and retries
+        fall due at every trigger even while no alert arrives.
+        """
+        untried = alerts.select("alert_id", "topic", "site_id", "payload", F.array().cast(_TRIES).alias("tries"))
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return untried.unionByName(ticks.where(F.col("value") < 0).select(), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Try the batch's alerts, along with the pending ones that have fallen due."""
-        self._try_due(self._pending().unionByName(batch), batch_id)
+        """Try the batch's alerts, along with the pending ones that have fallen due. A replayed batch posts nothing."""
+        if not self._ledger.has_batch(batch_id):
+            self._try_due(self._pending().unionByName(batch), batch_id)
 
     def catch_up(self, alerts: DataFrame) -> DataFrame:
         """Work off the outbox and see every alert through to 'delivered' or 'failed'."""
@@ -111,6 +118,8 @@ class AlertDeliveryStream(TableStream):
 
     def _try_due(self, alerts: DataFrame, batch_id: int | None) -> None:
         is_due = (F.size("tries") == 0) | (self._due_ms() <= self._now_ms())
+        if alerts.where(is_due).isEmpty():
+            return
         state = (
             F.when(F.element_at("tries", -1)["error"].isNull(), "delivered")
             .when(F.size("tries") >= self._max_tries, "failed")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storekeep.operators.locks import SESSION, SNAPSHOT, relation_locks, wait_pairs
 from storekeep.operators.skew import restrict
 from storekeep.sources.versioned import VersionedTable
-from storekeep.streaming.base import TableStream
+from storekeep.streaming.base import TableStream, day_and_bucket
 from storekeep.workspace import materialize
 
 _SNAPSHOT_SCHEMA = "site_id bigint, sampled_at timestamp_ntz"
@@ -43,7 +43,7 @@ class BlockingSessionStream(TableStream):
         if not days:
             return
         self._samples.append(arrived, batch_id)
-        samples = restrict(self._samples.read(days), arrived.select(*SNAPSHOT).distinct())
+        samples = restrict(self._samples.read(days), arrived.select(*SNAPSHOT))
         sessions = samples.where(F.col("granted").isNull())
         key, stored = [*SNAPSHOT, "w_pid", "l_pid"], self._pairs.read(days)
         pairs = wait_pairs(samples, sessions).where(~F.col("is_self")).select(*stored.columns).distinct()
@@ -60,7 +60,8 @@ class WaitEpisodeStream(TableStream):
     """Episodes in which a session kept waiting for a relation, with no pause longer than ``max_pause``.
 
     A poll not seen before enters as an episode of its own and is merged with the stored episodes near it, so
-    a late one can join two into one.
+    a late one can join two into one. Only the batch's waiters are merged, and only partitions that gain or lose an
+    episode are rewritten.
     """
 
     inputs = ("lock_samples",)
@@ -80,7 +81,8 @@ class WaitEpisodeStream(TableStream):
         polls = f"{waiter}, sampled_at timestamp_ntz"
         episodes = f"{waiter}, first_seen timestamp_ntz, last_seen timestamp_ntz, polls bigint, long_wait boolean"
         self._polls = VersionedTable(spark, f"{self.root}/polls", polls, F.col("sampled_at").cast("date"))
-        self._episodes = VersionedTable(spark, f"{self.root}/episodes", episodes, F.col("last_seen").cast("date"))
+        partition = day_and_bucket("last_seen", "site_id")
+        self._episodes = VersionedTable(spark, f"{self.root}/episodes", episodes, partition)
 
     def prepare(self, locks: DataFrame) -> DataFrame:
         """The polls that found a session waiting for a relation."""
@@ -93,16 +95,26 @@ class WaitEpisodeStream(TableStream):
         if not days:
             return
         unseen = materialize(arrived.join(self._polls.read(days), arrived.columns, "left_anti"))
-        # An episode is filed under its last day, so any that a poll can touch lies on this day or a later one.
-        earliest = date.fromisoformat(days[0]) - timedelta(self._max_pause.days + 1)
-        open_days = [day for day in self._episodes.version().folders if day >= earliest.isoformat()]
         at = F.col("sampled_at")
         singles = unseen.select(*self._WAITER, at.alias("first_seen"), at.alias("last_seen"), F.lit(1).alias("polls"))
-        pieces = self._episodes.read(open_days).drop("long_wait").unionByName(singles)
-        self._episodes.replace(open_days, self._merged(pieces), batch_id)
+        before = restrict(self._episodes.read(self._within_reach(singles)), singles.select(*self._WAITER))
+        after = self._merged(before.drop("long_wait").unionByName(singles))
+        signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+        changes = materialize(_netted(signed))
+        changed = self._episodes.partitions_of(changes)
+        rewritten = _netted(self._episodes.read(changed).withColumn("sign", F.lit(1)).unionByName(changes))
+        self._episodes.replace(changed, rewritten.drop("sign"), batch_id)
         self._polls.append(unseen, batch_id)
         self._polls.compact()
 
+    def _within_reach(self, singles: DataFrame) -> list[str]:
+        """An episode is filed under its last day, so a poll can touch those of its bucket from the day before on."""
+        reach, earliest = timedelta(self._max_pause.days + 1), {}
+        for day, bucket in (name.split("_") for name in self._episodes.partitions_of(singles)):
+            earliest.setdefault(bucket, (date.fromisoformat(day) - reach).isoformat())
+        filed = (name.split("_") for name in self._episodes.version().folders)
+        return [f"{day}_{bucket}" for day, bucket in filed if bucket in earliest and day >= earliest[bucket]]
+
     def _merged(self, pieces: DataFrame) -> DataFrame:
         """Merge pieces that overlap or nearly touch. A waiter has at most one piece per poll."""
         in_order = Window.partitionBy(*self._WAITER).orderBy("first_seen")
@@ -123,3 +135,8 @@ class WaitEpisodeStream(TableStream):
     def read(self) -> DataFrame:
         """All episodes, the unfinished ones included."""
         return self._episodes.read()
+
+
+def _netted(rows: DataFrame) -> DataFrame:
+    """The distinct rows whose signs do not cancel out."""
+    return rows.groupBy(*rows.drop("sign").columns).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)

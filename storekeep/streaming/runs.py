@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from storekeep.functions.json_text import chat_payload
 from storekeep.functions.statuses import FAILED, FAILED_FINISHING, KILLED
 from storekeep.functions.text import render
-from storekeep.functions.times import DAY_MS
 from storekeep.operators.ordering import latest_by
 from storekeep.operators.runs import FLOW_DAY, RUN_ORDER, outcome_counts, started_runs
 from storekeep.sources.outbox import Outbox, alert_id
 from storekeep.sources.versioned import VersionedTable
-from storekeep.streaming.base import Stream, TableStream
+from storekeep.streaming.base import TableStream, day_and_bucket
 from storekeep.workspace import materialize
 
 FAILURE_MESSAGE = "[site {site_id}] Flow {flow_id} of project {project_name} failed on {run_day} (run {exec_id})"
@@ -21,8 +19,8 @@ FAILURE_MESSAGE = "[site {site_id}] Flow {flow_id} of project {project_name} fai
 class RunHealthStream(TableStream):
     """Each site's daily counts of succeeded, running and unsuccessful flows.
 
-    A flow's latest run of each day is stored, and only a newer run replaces it. The counts are then redone
-    for the days that the batch touched.
+    A flow's latest run of each day is stored, and only a newer run replaces it. Runs and counts are filed by day
+    and bucket of sites, and a batch reads, recounts and rewrites only the partitions that its rows fall in.
     """
 
     inputs = ("execution_flows",)
@@ -31,65 +29,64 @@ class RunHealthStream(TableStream):
         super().__init__(spark, root)
         latest = "site_id bigint, run_day date, flow_id string, start_time bigint, exec_id bigint, status int"
         health = "site_id bigint, run_day date, succeeded bigint, running bigint, not_succeeded bigint"
-        self._latest = VersionedTable(spark, f"{self.root}/latest_runs", latest, F.col("run_day"))
-        self._health = VersionedTable(spark, f"{self.root}/run_health", health, F.trunc("run_day", "year"))
+        partition = day_and_bucket("run_day", "site_id")
+        self._latest = VersionedTable(spark, f"{self.root}/latest_runs", latest, partition)
+        self._health = VersionedTable(spark, f"{self.root}/run_health", health, partition)
 
     def prepare(self, runs: DataFrame) -> DataFrame:
         """The started runs, with just the columns that decide a flow's state."""
         return started_runs(runs).select(*FLOW_DAY, *RUN_ORDER, "status")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the batch's latest runs into the stored ones, and recount their days."""
+        """Merge the batch's latest runs into the stored ones, and recount their partitions."""
         newest = materialize(latest_by(batch, FLOW_DAY, RUN_ORDER))
-        if days := self._latest.upsert(newest, FLOW_DAY, RUN_ORDER, batch_id):
-            years = self._health.partitions_of(newest)
-            other_days = self._health.read(years).where(~F.col("run_day").cast("string").isin(days))
-            recounted = outcome_counts(self._latest.read(days)).drop("failed_flows")
-            self._health.replace(years, other_days.unionByName(recounted), batch_id)
+        if touched := self._latest.upsert(newest, FLOW_DAY, RUN_ORDER, batch_id):
+            self._health.replace(touched, outcome_counts(self._latest.read(touched)).drop("failed_flows"), batch_id)
 
     def read(self) -> DataFrame:
         """The counts of each site and day."""
         return self._health.read()
 
 
-class FailureOutboxStream(Stream):
-    """One alert per flow and day, queued in the batch that brings its first failure.
+class FailureOutboxStream(TableStream):
+    """One alert per flow and day, queued in the batch that brings its first failure, however late that comes.
 
-    The file sink commits each batch exactly once. The state store holds one key per alert, by default for good,
-    so that a run counts however late it comes. With ``max_lateness``, such as '30 days', older keys are
-    forgotten and runs later than that are ignored.
+    The alerts raised so far are filed by day, and a batch is checked against those of its own days. So the stream
+    keeps no state that grows with its age.
     """
 
     inputs = ("execution_flows",)
 
+    _TOPIC = "flow_failure"
     _KEY = ("site_id", "run_day", "project_name", "flow_id")
-    _RESULT = "site_id bigint, run_day date, project_name string, flow_id string, exec_id bigint, payload string"
 
-    def __init__(self, spark: SparkSession, root: str, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._max_lateness = max_lateness
+        raised = "site_id bigint, run_day date, project_name string, flow_id string, exec_id bigint, batch_id bigint"
+        self._raised = VersionedTable(spark, f"{self.root}/raised", raised, F.col("run_day"))
+        self.outbox = Outbox(spark, f"{self.root}/outbox")
 
-    @property
-    def outbox(self) -> Outbox:
-        """The alerts as a queue that a delivery stream can follow."""
-        return Outbox(self.spark, f"{self.root}/outbox")
+    def prepare(self, runs: DataFrame) -> DataFrame:
+        """The failures."""
+        failures = runs.where(F.col("status").isin(KILLED, FAILED, FAILED_FINISHING))
+        return started_runs(failures).select(*self._KEY, "exec_id")
 
-    def writer(self, runs: DataFrame) -> DataStreamWriter:
-        """Keep the first failure seen for each flow and day, and append its alert."""
-        fields = [*self._KEY, "exec_id"]
-        failures = started_runs(runs.where(F.col("status").isin(KILLED, FAILED, FAILED_FINISHING))).select(
-            *fields, F.timestamp_millis((F.unix_date("run_day").cast("bigint") + 1) * DAY_MS).alias("day_end")
-        )
-        if self._max_lateness:
-            failures = failures.withWatermark("day_end", self._max_lateness)
-        alerts = failures.dropDuplicates([*self._KEY, "day_end"]).select(
-            *fields,
-            alert_id("flow_failure", *self._KEY).alias("alert_id"),
-            F.lit("flow_failure").alias("topic"),
-            chat_payload(render(FAILURE_MESSAGE, **{name: name for name in fields})).alias("payload"),
-        )
-        return alerts.writeStream.format("parquet").option("path", self.outbox.folder)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Record the batch's first failures, then queue them. Only a replay need look at what is queued already."""
+        failures = materialize(batch.groupBy(*self._KEY).agg(F.min("exec_id").alias("exec_id")))
+        days, replayed = self._raised.partitions_of(failures), self._raised.has_batch(batch_id)
+        new = failures.join(self._raised.read(days), list(self._KEY), "left_anti")
+        self._raised.append(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        alerts = self._with_payload(self._raised.read(days).where(F.col("batch_id") == batch_id))
+        named = alerts.withColumn("alert_id", alert_id(self._TOPIC, *self._KEY))
+        self.outbox.queue(self._TOPIC, named, known_new=not replayed)
+        self._raised.compact()
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""
-        return self.spark.read.schema(self._RESULT).parquet(self.outbox.folder)
+        return self._with_payload(self._raised.read())
+
+    def _with_payload(self, raised: DataFrame) -> DataFrame:
+        fields = [*self._KEY, "exec_id"]
+        message = render(FAILURE_MESSAGE, **{name: name for name in fields})
+        return raised.select(*fields, chat_payload(message).alias("payload"))

@@ -2,13 +2,14 @@
 
 import io
 import itertools
+import time
 import urllib.request
 import uuid
 from datetime import timedelta
 
 import pytest
 
-from storekeep.sources.outbox import Outbox
+from storekeep.sources.outbox import OUTBOX_SCHEMA, Outbox
 from storekeep.sources.webhook import webhook_sender
 from storekeep.streaming.delivery import AlertDeliveryStream
 from storekeep.streaming.jobs import WEBHOOK_SETTING, deliver_alerts
@@ -53,6 +54,33 @@ def test_each_alert_gets_up_to_three_tries_and_a_restart_repeats_none(spark, tmp
         assert later - earlier == timedelta(seconds=300)
 
 
+def test_a_batch_replayed_after_its_commit_posts_nothing(spark, tmp_path, out_dir):
+    delivery = AlertDeliveryStream(spark, out_dir, lambda *_: (tmp_path / f"{uuid.uuid4().hex}.post").touch())
+    alert = frame(
+        spark, f"{OUTBOX_SCHEMA}, tries array<struct<tried_ms: bigint, error: string>>", [("a", "t", 1, "", [])]
+    )
+    for _ in range(2):
+        delivery.apply(alert, 0)
+    assert len(list(tmp_path.glob("*.post"))) == delivery.read().count() == 1
+
+
+def test_a_running_stream_retries_without_a_new_alert(spark, tmp_path, out_dir):
+    def accept_the_second_try(alert_id: str, payload: str, try_no: int) -> None:
+        if try_no == 1:
+            raise TimeoutError("no answer")
+
+    outbox = Outbox(spark, str(tmp_path / "outbox"))
+    outbox.queue("test", frame(spark, "site_id bigint, payload string", [(1, "")]))
+    delivery = AlertDeliveryStream(spark, out_dir, accept_the_second_try, retry_seconds=1)
+    query, deadline = delivery.start(outbox.stream(), every="1 second"), time.monotonic() + 90
+    try:
+        while delivery.read().where("accepted").isEmpty() and time.monotonic() < deadline:
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert tuples(delivery.read(), "try_no", "accepted") == [(1, False), (2, True)]
+
+
 @pytest.mark.parametrize(("answer", "accepted"), [(b'{"errcode": 0}', True), (b"ok", True), (b'{"errcode": 7}', False)])
 def test_the_sender_posts_json_and_heeds_error_codes(monkeypatch, answer, accepted):
     requests = []
