@@ -1,20 +1,33 @@
 """Counting the watched tables, and reading the history of those counts."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storekeep.functions.times import moment
 from storekeep.operators import counts
+from storekeep.operators.catalog import table_descriptions
 from storekeep.operators.counts import TABLE_DAY
 from storekeep.operators.dictionary import table_loaders
+from storekeep.operators.name_lists import listed_tables
 from storekeep.plans.defaults import RUN_DAY, WATCHED_TABLES
+from storekeep.sources.databases import SourceDatabase
+from storekeep.sources.jdbc import JdbcDatabase
+from storekeep.sources.outbox import alert_id
 from storekeep.sources.outputs import JobOutput
-from storekeep.sources.tables import SCHEMAS, read_table, read_tables
+from storekeep.sources.tables import SCHEMAS, read_catalog, read_table, read_tables
+from storekeep.sources.versioned import VersionedTable
 from storekeep.workspace import materialize
 
+_WATCHED_COUNTS = f"run_no int, {SCHEMAS['count_history']}, ratio double"
+
+
+def _stamped(compared: DataFrame) -> DataFrame:
+    return compared.withColumns({"create_time": moment(datetime.now(UTC)), "ratio": F.col("ratio").cast("double")})
+
 
 def _ratio_rows(compared: DataFrame) -> DataFrame:
     return compared.select(*TABLE_DAY, "table_cnt", "previous_cnt", F.col("ratio").cast("double"))
@@ -46,16 +59,55 @@ def row_count_monitor(
     """
     watched, output = _named_tables(spark, data_dir, tables), JobOutput(spark, out_dir)
     stored = output.table("count_history")
+    given = read_table(spark, data_dir, "count_history").withColumn("ratio", F.lit(None).cast("double"))
     if not stored.version().number:
-        stored.append(read_table(spark, data_dir, "count_history").withColumn("ratio", F.lit(None).cast("double")))
-    history = stored.read()
+        stored.append(given)
+    # The data folder may have gained counts since it was copied. A count that is in both does no harm.
+    history = stored.read().unionByName(given)
     compared = materialize(counts.compare_with_history(counts.site_row_counts(watched, history), history, day))
-    stamped = compared.withColumns({"create_time": moment(datetime.now(UTC)), "ratio": F.col("ratio").cast("double")})
-    stored.append(stamped.select(*history.columns))
+    stored.append(_stamped(compared).select(*history.columns))
     output.outbox.queue("row_counts", counts.count_reports(compared))
     return _ratio_rows(compared)
 
 
+def count_watch_list(
+    database: SourceDatabase, catalog: DataFrame, day: date, watch_list: Sequence[str], site_id: int, output: JobOutput
+) -> DataFrame:
+    """Count the listed tables of a site's database, whatever their columns, and return the history with this run.
+
+    ``catalog`` gives a ``table_name`` its ``table_desc``, and is consulted on every run. The counts are appended to
+    ``watched_counts`` under the next ``run_no``, and the report is queued in the outbox. An empty list, or a name
+    that is no table, fails the run before anything is stored.
+    """
+    if not watch_list:
+        raise ValueError("name at least one table to count")
+    if unknown := sorted(set(watch_list).difference(database.table_names())):
+        raise LookupError(f"the database has no tables {unknown}")
+    stored = VersionedTable(database.spark, output.path("watched_counts"), _WATCHED_COUNTS, F.col("statistics_date"))
+    counted = counts.table_row_counts({name: database.read(name) for name in sorted(set(watch_list))})
+    run = {"site_id": F.lit(site_id).cast("bigint"), "run_no": F.lit(stored.version().number + 1)}
+    compared = materialize(
+        counts.compare_with_history(counted.withColumns(run), stored.read([str(day - timedelta(1))]), day)
+        .drop("table_desc")
+        .join(catalog.groupBy("table_name").agg(F.max("table_desc").alias("table_desc")), "table_name", "left")
+        .fillna("", ["table_desc"])
+    )
+    stored.append(_stamped(compared).select(*StructType.fromDDL(_WATCHED_COUNTS).names))
+    report = counts.count_reports(compared).withColumn("alert_id", alert_id("row_counts", "site_id", run["run_no"]))
+    output.outbox.queue("row_counts", report, known_new=True)
+    return stored.read()
+
+
+def monitor_watched_tables(
+    spark: SparkSession, data_dir: str, *, source: str, site_id: int, day: date, out_dir: str | None = None
+) -> DataFrame:
+    """Count the serving tables on a site's 'count_watch' list in the database itself, and record and report them."""
+    listed = listed_tables(read_table(spark, data_dir, "name_lists").where(F.col("site_id") == site_id), "count_watch")
+    described = table_descriptions(listed, *read_catalog(spark, data_dir))
+    names, output = [row.table_name for row in listed.collect()], JobOutput(spark, out_dir)
+    return count_watch_list(JdbcDatabase.named(spark, source), described, day, names, site_id, output)
+
+
 def latest_count_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the reruns in the count history to the one count that stands for each table and day."""
     return counts.daily_counts(read_table(spark, data_dir, "count_history"))

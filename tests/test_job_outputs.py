@@ -252,3 +252,13 @@ def test_a_dump_written_by_many_tasks_is_in_order(spark, hostile_dir, out_dir, m
     dumps = VersionedFolder(spark, f"{out_dir}/ddl_dump").current_folder()
     assert len(list(Path(dumps, "site_id=1").glob("part-*"))) > 1
     assert document(dumps, 1) == "".join(f"{ddl};\n-----\n" for _, ddl in statements)
+
+
+def test_a_count_that_reaches_the_data_folder_later_is_used_by_the_next_run(spark, tmp_path, out_dir):
+    runs, compared = [(n, 1, "p", "f") for n in range(10)], []
+    for last_day in (30, 31):
+        history = [(1, "execution_flows", None, 5, date(2024, 3, last_day))]
+        folder = data_folder(tmp_path, execution_flows=runs, count_history=history)
+        counted = row_counts.row_count_monitor(spark, folder, tables=["execution_flows"], out_dir=out_dir)
+        compared += tuples(counted, "previous_cnt", "ratio")
+    assert compared == [(0, 0.0), (5, 2.0)]
