@@ -3,7 +3,9 @@
 A pattern that finds no closing tag consumes the rest of the page, so cut-off pages take linear time.
 """
 
+import json
 import re
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +22,10 @@ _ROW = rf"(?is)<tr{_NAME_END}{_TAG_END}(?:(.*?)</tr\s*>|.*)"
 _CELL = rf"(?is)<td{_NAME_END}{_TAG_END}((?:[^<]++|<(?!(?:/?td|tr)[\s/>]))*+)(?!<tr)"
 _TAG = rf"<[/!?]?[A-Za-z]{_TAG_END}"
 
+# Spark searches a map from its start, so the names that pages have long used come first.
+_ENTITIES = {f"&{name};": chr(code) for name, code in sorted(name2codepoint.items(), key=lambda entity: entity[1])}
+_ENTITIES |= {f"&{name}": text for name, text in html5.items() if name.endswith(";")}
+
 
 def _visible(page: Column) -> Column:
     """The page without its comments and scripts."""
@@ -27,13 +33,21 @@ def _visible(page: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode named and numeric entities in one pass, with the decoder that ships in Spark's class path."""
-    decoded = F.try_reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"),
-        F.lit("unescapeHtml4"),
-        F.replace(text, F.lit("&apos;"), F.lit("&#39;")),
-    )
-    return F.coalesce(decoded, text)
+    """Decode numeric entities and all named ones of HTML5, in one pass. Anything else stays as it is."""
+    named = F.from_json(F.lit(json.dumps(_ENTITIES)), "map<string, string>")
+
+    def decoded(piece: Column) -> Column:
+        digits = F.btrim(piece, F.lit("&#xX;"))
+        code = (
+            F.when(piece.rlike(r"\A&#[xX]\p{XDigit}{1,7};"), F.conv(digits, 16, 10))
+            .when(piece.rlike(r"\A&#[0-9]{1,8};"), digits)
+            .cast("int")
+        )
+        is_character = code.between(0, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        numbered = F.when(is_character, F.format_string("%c", code))
+        return F.coalesce(F.when(piece.startswith("&"), F.coalesce(numbered, F.try_element_at(named, piece))), piece)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(r"&#?\w++;|[^&]++|&"), 0), decoded), "")
 
 
 def plain_text(markup: Column) -> Column:

@@ -7,7 +7,6 @@ ACCESS_KINDS = ("read", "write", "maintenance")
 
 _NAME = r'(?:"(?:[^"]|"")++"|[\p{L}_][\p{L}\p{N}_$]*+)'
 _TABLE = rf"{_NAME}(?:\s*\.\s*{_NAME})*+"
-_ALIAS = rf"(?:\s+(?:as\s+)?{_NAME})?"
 
 # Numbers, comments, literals, and the uses of FROM and UPDATE that no table follows. Group 1 keeps quoted names.
 _NOISE_KINDS = (
@@ -15,23 +14,33 @@ _NOISE_KINDS = (
     r"(?<![\w\p{L}$])[0-9]+",
     r"--[^\n]*",
     r"/\*.*?(?:\*/|\z)",
+    r"(?<!\w)e'(?:[^'\\]++|\\.|'')*+(?:'|\z)",
     r"'[^']*(?:'|\z)",
     r"\$(\w*)\$.*?(?:\$\2\$|\z)",
     r"(?<!\w)(?:distinct\s+from|(?:extract|substring|trim|overlay)\s*\([^()]*?\bfrom|(?:for|do|key)\s+update)\b",
 )
 _NOISE = "(?is)" + "|".join(_NOISE_KINDS)
 
-# The words that come before a table's name, for each way of using the table.
+# The words that come before a table's name, for each way of using the table other than reading it.
 _LEAD_INS = {
-    "write": r"insert\s+into|merge\s+into|delete\s+from|update|truncate(?:\s+table)?|copy",
+    "write": r"into(?:\s+(?:temp(?:orary)?|unlogged|table)\b)*|update|truncate(?:\s+table\b)?|copy",
     "maintenance": (
-        r"(?:alter|drop|create|lock|reindex)\s+table|vacuum(?:\s+(?:full|freeze|verbose|analy[sz]e)\b)*"
-        r"|(?<!explain\s)analy[sz]e(?:\s+verbose\b)?"
+        r"(?:alter|drop|create|reindex|comment\s+on)\s+table|lock(?:\s+table\b)?|cluster"
+        rf"|index(?:\s+(?!on\b){_NAME})*+\s+on"
+        r"|vacuum(?:\s*\(\)|\s+(?:full|freeze|verbose|analy[sz]e)\b)*|(?<!explain\s)analy[sz]e(?:\s+verbose\b)?"
     ),
-    "read": r"from|join|using",
 }
-_LEAD_IN = rf"\b(?>{'|'.join(_LEAD_INS.values())})\s+(?:if\s+(?:not\s+)?exists\s+)?+(?:only\s+)?+"
-_MENTION = rf"(?i){_LEAD_IN}{_TABLE}(?:{_ALIAS}\s*,\s*{_TABLE})*+"
+_LEAD_IN = rf"\b(?>{'|'.join(_LEAD_INS.values())})\s+(?:if\s+(?:not\s+)?exists\s+)?+"
+# The words that end a list of tables to read.
+_CLAUSE = "where|group|having|window|order|limit|offset|fetch|for|union|intersect|except|returning|when|conflict|set"
+_FROM_LIST = rf"""\b(?:from|using)\b(?:"[^"]*+"|\bcase\b.*?\bend\b|(?!\b(?:{_CLAUSE})\b)[^;"])*+"""
+_MENTION = rf"(?is){_FROM_LIST}|{_LEAD_IN}(?:only\s+)?+{_TABLE}(?:\s*,\s*{_TABLE})*+"
+_LISTED = rf"(?i)(?:\A{_LEAD_IN}|,\s*)(?:only\s+)?+({_TABLE})"
+# A name with brackets after it is a function.
+_READ = rf"(?i)(?:\A\w++|,|\bjoin\b)\s*+(?:(?:only|lateral)\b\s*)?+(?!stdin\b)({_TABLE})(?!\s*\()"
+# A query that WITH names is known once its brackets have closed, or at once if it is recursive.
+_AS_QUERY = r"\s*(?:\(\)\s*)?as\s*(?:(?:not\s+)?materialized\s*)?\(\)"
+_NAMED_QUERY = rf"(?i)(?:\bwith\s+recursive\s++|(?:\bwith\b|,)\s*+(?={_NAME}{_AS_QUERY}))({_NAME})"
 
 
 def statement_shape(statement: Column) -> Column:
@@ -48,14 +57,13 @@ def statement_skeleton(statement: Column) -> Column:
 def skeleton_tables(skeleton: Column, default_schema: str) -> Column:
     """The distinct ``access``, ``written_schema`` and ``written_table`` of the tables that a skeleton names."""
 
-    def mentioned_tables(mention: Column) -> Column:
-        access = F.coalesce(
-            *(F.when(mention.rlike(rf"(?i)\A(?:{words})\s"), kind) for kind, words in _LEAD_INS.items())
-        )
-        names = F.regexp_extract_all(mention, F.lit(rf"(?i)(?:\A{_LEAD_IN}|,\s*)({_TABLE})"))
-        parts = F.transform(names, lambda name: F.transform(F.regexp_extract_all(name, F.lit(_NAME), 0), _as_meant))
+    def mentioned_tables(mention: Column, named_queries: Column) -> Column:
+        kinds = (F.when(mention.rlike(rf"(?i)\A(?:{words})\s"), kind) for kind, words in _LEAD_INS.items())
+        is_read, access = mention.rlike(r"(?i)\A(?:from|using)\b"), F.coalesce(*kinds, F.lit("read"))
+        names = F.regexp_extract_all(mention, F.lit(_READ)), F.regexp_extract_all(mention, F.lit(_LISTED))
+        parts = F.transform(F.when(is_read, names[0]).otherwise(names[1]), lambda name: _names_in(name, f"({_NAME})"))
         return F.transform(
-            parts,
+            F.filter(parts, lambda part: ~(is_read & (F.size(part) == 1) & F.array_contains(named_queries, part[0]))),
             lambda part: F.struct(
                 access.alias("access"),
                 F.coalesce(F.try_element_at(part, F.lit(-2)), F.lit(default_schema)).alias("written_schema"),
@@ -63,9 +71,55 @@ def skeleton_tables(skeleton: Column, default_schema: str) -> Column:
             ),
         )
 
-    exports_as_reads = F.regexp_replace(skeleton, r"(?i)\bcopy(?=[^;]*\bto\b)", "from")
-    mentions = F.regexp_extract_all(exports_as_reads, F.lit(_MENTION), 0)
-    return F.array_distinct(F.flatten(F.transform(mentions, mentioned_tables)))
+    def level_tables(level: Column) -> Column:
+        mentions = F.regexp_extract_all(level["text"], F.lit(_MENTION), 0)
+        return F.flatten(F.transform(mentions, lambda mention: mentioned_tables(mention, level["named_queries"])))
+
+    exports_as_reads = F.regexp_replace(skeleton, rf"(?i)\bcopy(\s+{_TABLE})\s*(?:\([^()]*\)\s*)?to\b", "from$1 where")
+    deletes_as_updates = F.regexp_replace(exports_as_reads, r"(?i)\bdelete\s+from\b", "update")
+    return F.array_distinct(F.flatten(F.transform(_levels(deletes_as_updates), level_tables)))
+
+
+def _levels(skeleton: Column) -> Column:
+    """The ``text`` within each pair of brackets and outside all, with deeper ones emptied, and its ``named_queries``.
+
+    A stack holds the text of the open brackets. A join that stands in brackets by itself is given a FROM.
+    """
+
+    def state(stack: Column, levels: Column) -> Column:
+        return F.struct(stack.alias("stack"), levels.alias("levels"))
+
+    def top_level(stack: Column) -> Column:
+        text = F.regexp_replace(stack[0], r"(?is)\A(?!.*\b(?:from|using(?!\s*\())\b)(?=.*\bjoin\b)", "from ")
+        named_queries = _names_in(F.array_join(stack, " ; "), _NAMED_QUERY)
+        return F.struct(text.alias("text"), named_queries.alias("named_queries"))
+
+    def popped(stack: Column, count: Column | int = 1) -> Column:
+        return F.slice(stack, count + 1, F.size(stack))
+
+    def extended(stack: Column, text: Column) -> Column:
+        return F.array_prepend(popped(stack), F.concat(stack[0], text))
+
+    def step(so_far: Column, piece: Column) -> Column:
+        stack, levels = so_far["stack"], so_far["levels"]
+        closed = state(extended(popped(stack), F.lit("() ")), F.array_append(levels, top_level(stack)))
+        return (
+            F.when(piece == "(", state(F.array_prepend(stack, ""), levels))
+            .when((piece == ")") & (F.size(stack) > 1), closed)
+            .otherwise(state(extended(stack, piece), levels))
+        )
+
+    def finish(end: Column) -> Column:
+        return F.concat(end["levels"], F.transform(end["stack"], lambda _, at: top_level(popped(end["stack"], at))))
+
+    start = state(F.lit([""]), F.array()).cast(
+        "struct<stack: array<string>, levels: array<struct<text: string, named_queries: array<string>>>>"
+    )
+    return F.aggregate(F.regexp_extract_all(skeleton, F.lit(r'[()]|(?:"[^"]*+"|[^()])++'), 0), start, step, finish)
+
+
+def _names_in(text: Column, pattern: str) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(pattern)), _as_meant)
 
 
 def _as_meant(name: Column) -> Column:

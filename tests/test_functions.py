@@ -102,6 +102,7 @@ def test_plain_text_decodes_entities_once_and_after_removing_tags(spark):
     expected = {
         " a <B>b</B>\n&nbsp;c ": "a b c",
         "&lt;b&gt; &amp;lt; &#x1F4E6; &#8470; &apos; &eacute; &nope; AT&T": "<b> &lt; \N{PACKAGE} № ' é &nope; AT&T",
+        "a&lowbar;b &AMP; &#xD800; &#99999999999; &": "a_b & &#xD800; &#99999999999; &",
         '<a title="x > y">1 < 2</a>': "1 < 2",
         None: "",
     }
@@ -146,6 +147,18 @@ def test_tables_named_in_statements(spark):
         "TRUNCATE  TABLE a, b": {"write p.a", "write p.b"},
         "vacuum full analyze a; drop table if exists db.s.b": {"maintenance p.a", "maintenance s.b"},
         "copy a to '/x'": {"read p.a"},
+        "select * from (select 1) q, c": {"read p.c"},
+        "select * from a join b on a.x=b.x, c where x in (y, z) order by u, v": {"read p.a", "read p.b", "read p.c"},
+        "select * into c from a": {"write p.c", "read p.a"},
+        "lock c in access exclusive mode": {"maintenance p.c"},
+        "create index i on c(x)": {"maintenance p.c"},
+        "select E'it\\'s' from c": {"read p.c"},
+        "select * from (a join b using (x, y)) join c on true": {"read p.a", "read p.b", "read p.c"},
+        "with orders as (select * from a), t(x) as (table z) select * from orders, t": {"read p.a"},
+        "with orders as (select * from orders) select * from orders, s.orders": {"read p.orders", "read s.orders"},
+        "with recursive r as (select 1 union select n from r) select * from r, f(1, x) g": set(),
+        "copy (select x from a) to stdout; copy b (x) from stdin": {"read p.a", "write p.b"},
+        "select x from a where y in (select y from b where (z": {"read p.a", "read p.b"},
         "vacuum full": set(),
         "commit": set(),
     }
