@@ -2,10 +2,12 @@
 
 A log becomes three bags of words: its error lines, its stack traces and everything else. Each bag is scaled to
 a fixed length, so that a hundred kilobytes of progress lines cannot drown one error. K-means then forms more
-clusters than there should be causes, and clusters whose centres lie close together are joined.
+clusters than there should be causes, and clusters whose centres lie close together are joined. A log that lies
+far from every centre is an outlier, and is not given another log's cause.
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -23,7 +25,7 @@ from storekeep.operators.runs import FLOW
 from storekeep.operators.skew import restrict
 from storekeep.sources.files import SharedPath
 from storekeep.sources.versioned import VersionedFolder
-from storekeep.workspace import materialize
+from storekeep.workspace import materialize, small_frame
 
 # The bags of words, with the length that each is scaled to.
 _BAG_WEIGHTS = {"error_words": 1.0, "trace_words": 0.3, "other_words": 0.15}
@@ -70,6 +72,17 @@ def _with_features(jobs: DataFrame) -> DataFrame:
     return PipelineModel(stages).transform(jobs).select(*jobs.columns, "features")
 
 
+def _cosine(vector: str, unit: str) -> Column:
+    """The cosine between a sparse or dense vector and an array of length 1. It is 0 for a vector of zeros."""
+    stored = F.unwrap_udt(vector)
+
+    def total(term: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate(F.transform(stored["values"], term), F.lit(0.0), lambda so_far, value: so_far + value)
+
+    along = total(lambda value, at: value * F.get(unit, F.coalesce(F.get(stored["indices"], at), at)))
+    return F.zeroifnull(F.try_divide(along, F.sqrt(total(lambda value, _: value * value))))
+
+
 def _centre_groups(centres: KMeansModel) -> list[int]:
     """For each centre, the first centre that a chain of close ones links it with."""
     vectors = np.array(centres.clusterCenters())
@@ -105,14 +118,27 @@ class LogClusters:
         return cls(centres, [commonest.get(group) for group in groups])
 
     def assign(self, jobs: DataFrame) -> DataFrame:
-        """Each of the :func:`failed_jobs` with its ``cluster_id`` and that cluster's ``cause``."""
-        cause = F.lit(None).cast("string")
+        """Each of the :func:`failed_jobs` with its ``cluster_id``, its ``cause`` and its cosine ``distance`` from it.
+
+        An ``outlier`` belongs to no cluster, and its cause is its own first error.
+        """
+        cause, distance = F.lit(None).cast("string"), F.lit(1.0)
         if self.centres is not None:
-            jobs = self.centres.transform(_with_features(jobs))
-            cause = F.get(F.lit(self.causes), F.col("prediction"))
+            units = [(centre / (np.linalg.norm(centre) or 1)).tolist() for centre in self.centres.clusterCenters()]
+            directions = small_frame(jobs.sparkSession, enumerate(units), "prediction int, direction array<double>")
+            jobs = self.centres.transform(_with_features(jobs)).join(F.broadcast(directions), "prediction")
+            cause, distance = F.get(F.lit(self.causes), F.col("prediction")), 1 - _cosine("features", "direction")
         known = F.lit(sorted({cause for cause in self.causes if cause is not None})).cast("array<string>")
-        cluster_id = F.array_position(known, cause).cast("int")
-        return jobs.select(*JOB, *FLOW, cluster_id.alias("cluster_id"), cause.alias("cause"), "first_error")
+        outlier = cause.isNull() | (F.col("distance") > 1 - _SAME_CAUSE)
+        return jobs.withColumn("distance", F.round(distance, 6)).select(
+            *JOB,
+            *FLOW,
+            F.when(~outlier, F.array_position(known, cause)).cast("int").alias("cluster_id"),
+            F.when(outlier, F.col("first_error")).otherwise(cause).alias("cause"),
+            "first_error",
+            "distance",
+            outlier.alias("outlier"),
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model as the folder's new version."""

@@ -52,8 +52,9 @@ def log_failure_clusters(
 ) -> DataFrame:
     """Group failed jobs by cause, going by the whole text of their logs, into at most ``clusters`` groups.
 
-    Each job comes with its group's ``cause``, the error commonest in it, and its own ``first_error``. The model
-    is saved as ``log_clusters``.
+    Each job comes with its group's ``cause``, the error commonest in it, and its own ``first_error``. A job that
+    fits no group is marked as an ``outlier`` and keeps its own error as its cause; many of those call for more
+    ``clusters``. The model is saved as ``log_clusters``.
     """
     jobs = materialize(failed_jobs(*read_tables(spark, data_dir, "job_logs", "execution_flows")))
     model = LogClusters.train(jobs, clusters)

@@ -98,3 +98,8 @@ def test_log_clusters_separate_causes_and_place_unseen_logs(spark, tmp_path, out
     assert [exec_id for exec_id, _ in learned + placed] == list(range(300))
     pairings = {(cluster, exec_id % 4) for exec_id, cluster in learned + placed}
     assert len(pairings) == len({cluster for cluster, _ in pairings}) == len(causes)
+
+    novel = frame(spark, "job_logs", [(0, "j", datetime(2024, 3, 1), "2024-03-01 00:00:00 ERROR - Licence has lapsed")])
+    unlike_any = failed_jobs(novel, frame(spark, "execution_flows", runs))
+    placed = LogClusters.load(spark, f"{out_dir}/log_clusters").assign(unlike_any)
+    assert tuples(placed, "outlier", "cluster_id", "cause") == [(True, None, "Licence has lapsed")]
