@@ -5,7 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from storekeep.functions.text import or_empty
 from storekeep.operators import catalog
 from storekeep.operators.name_lists import listed_tables, only_listed
-from storekeep.sources.tables import read_catalog, read_table
+from storekeep.operators.system_catalogs import from_dumps
+from storekeep.sources.outputs import JobOutput
+from storekeep.sources.tables import read_catalog, read_table, read_tables
+
+
+def system_catalog_extract(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Join the dumped system tables of all sites and platforms into one catalog, and list its tables' columns.
+
+    The result is stored as ``catalog_tables`` and ``catalog_columns``, so ``out_dir`` can serve as a data folder.
+    """
+    extracted = from_dumps(*read_tables(spark, data_dir, "mysql_system_rows", "hive_system_rows", "gp_system_rows"))
+    output = JobOutput(spark, out_dir)
+    tables, columns = map(output.publish, ("catalog_tables", "catalog_columns"), extracted)
+    return catalog.join_columns(tables, columns, "left").drop("table_id", "params")
 
 
 def tables_with_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ from storekeep.plans.registry import JOBS
 from tests.compare import assert_matches_sql
 
 STATED_JOBS = sorted({path.stem for path in Path(storekeep.__file__).parent.rglob("*.sql")}.intersection(JOBS))
+# The hostile folder has no dumps of system tables.
+CASES = [(job, "sample") for job in STATED_JOBS]
+CASES += [(job, "hostile") for job in STATED_JOBS if job != "system_catalog_extract"]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +30,6 @@ def comparisons(request, spark, sample_dir, hostile_dir):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-@pytest.mark.parametrize("data", ["sample", "hostile"])
+@pytest.mark.parametrize(("job", "data"), CASES)
 def test_job_matches_its_sql(comparisons, job, data):
     assert comparisons[job, data].result() > 0
