@@ -9,7 +9,7 @@ from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
-from storekeep.plans.registry import JOBS
+from storekeep.plans.registry import JOBS, Jobs
 from storekeep.session import build_session
 from storekeep.sources.versioned import VersionedTable
 
@@ -31,14 +31,14 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     return {**reading, "default": parameter.default, "help": "default: %(default)s"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="storekeep", description="Load, document and watch over data warehouses.")
+    parser = argparse.ArgumentParser(prog="storekeep", description="Run one of these Spark jobs.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     parser.add_argument("--metastore", help="the Hive metastore's URIs")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -51,14 +51,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name. A job that fails raises, so the process ends with an error."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("storekeep").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in arguments.conf)
     spark = build_session(f"storekeep {arguments.command}", arguments.master, arguments.metastore, settings=settings)
-    job = JOBS[arguments.command]
+    job = jobs[arguments.command]
     result = job(spark, **{name: getattr(arguments, name) for name in list(inspect.signature(job).parameters)[1:]})
     if arguments.save:
         result = VersionedTable(spark, arguments.save).publish(result)

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,13 +28,21 @@ _MODULES = (
     streams,
 )
 
-# A job is a public function of one of the modules whose first argument is the session.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and next(iter(inspect.signature(function).parameters)) == "spark"
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The modules' public functions that take the session first and return a DataFrame."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters)) == "spark"
+        and inspect.signature(function).return_annotation is DataFrame
+    }
+
+
+JOBS = jobs_of(*_MODULES)
