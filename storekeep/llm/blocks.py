@@ -17,14 +17,22 @@ def block_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hash_sample(keys: DataFrame, size: int, total: int) -> DataFrame:
+    """About ``size`` distinct keys of ``total`` rows, the same on every run. The rest never leave their tasks."""
+    return keys.where(F.pmod(F.xxhash64("*"), F.lit(max(1, total))) < size).distinct()
+
+
 def with_block(rows: DataFrame, key: str, blocks: int) -> DataFrame:
     """Add ``block``, a number below ``blocks`` that never falls as the struct column ``key`` rises.
 
     A sample of keys places the bounds. It affects only how even the blocks are.
     """
-    sample = rows.select(key).orderBy(F.xxhash64(key)).limit(blocks * _SAMPLES_PER_BLOCK)
-    picked = F.filter(F.sort_array(F.collect_list(key)), lambda _, at: (at > 0) & (at % _SAMPLES_PER_BLOCK == 0))
-    bounds = F.from_json(F.lit(sample.agg(F.to_json(picked)).first()[0]), ArrayType(rows.schema[key].dataType))
+    sample = hash_sample(rows.select(key), blocks * _SAMPLES_PER_BLOCK, rows.count())
+    ordered = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    spacing = F.size("keys") / blocks
+    picked = F.transform(F.sequence(F.lit(1), F.lit(blocks)), lambda at: F.get("keys", (at * spacing).cast("int")))
+    listed = ordered.select(F.to_json(F.slice(picked, 1, blocks - 1))).first()[0]
+    bounds = F.from_json(F.lit(listed), ArrayType(rows.schema[key].dataType))
     halvings = F.lit([1 << bit for bit in reversed(range(blocks.bit_length()))])
     passed = F.aggregate(
         halvings, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= F.col(key), at + step).otherwise(at)

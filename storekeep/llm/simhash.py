@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from storekeep.llm.batches import spare_name, text_or_empty, with_computed
+from storekeep.llm.blocks import hash_sample
 from storekeep.llm.components import connected_components
 from storekeep.llm.vantage_tree import ShardTree, close_pairs
 from storekeep.operators.skew import balanced_join
@@ -50,8 +51,9 @@ def near_fingerprints(
     shard is searched by its own task.
     """
     points = write_through(fingerprints.select("fingerprint").distinct().hint("rebalance"))
-    shards = max(points.sparkSession.sparkContext.defaultParallelism, -(-points.count() // shard_size))
-    sample = points.orderBy(F.xxhash64("fingerprint")).limit(shards * _SAMPLES_PER_SHARD).collect()
+    total = points.count()
+    shards = max(points.sparkSession.sparkContext.defaultParallelism, -(-total // shard_size))
+    sample = sorted(hash_sample(points, shards * _SAMPLES_PER_SHARD, total).collect())
     tree = ShardTree.fit(np.array(sample, np.int64).ravel().view(np.uint64), max_distance, _SAMPLES_PER_SHARD)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,9 @@ vantage point. Those points also go inward, as guests; for all others the inner
 
 A point remembers the levels at which it became a guest. Two guests of the same level meet again in the outer
 branch, so skipping them in the inner one yields every pair exactly once.
+
+A node stays a leaf if its distances hardly vary. Its points then differ from each other in few bits, and being
+distinct, they are limited in number however many documents share them.
 """
 
 from collections.abc import Iterator
