@@ -77,9 +77,12 @@ class TokenLedger:
             raise ValueError(f"batch {batch_id} came before batch {due}")
 
         latest = write_through(_latest(changes))
-        if latest.where(F.col("precedence") == 0).count():
+        precedence, first_id, last_id = latest.agg(F.min("precedence"), F.min("doc_id"), F.max("doc_id")).first()
+        if precedence == 0:
             raise ValueError(f"a change must be one of {', '.join(CHANGES)}")
-        standing = self._table.read(self._table.partitions_of(latest.withColumn("is_total", F.lit(False))))
+        # The range of ids reaches the scan, so a batch of new documents skips the files of earlier ones.
+        buckets = self._table.partitions_of(latest.withColumn("is_total", F.lit(False)))
+        standing = self._table.read(buckets).where(F.col("doc_id").between(first_id, last_id))
         key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "tokenizer")).alias("key")
         taken_back = (
             standing.withColumn("key", key)
