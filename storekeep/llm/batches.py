@@ -65,9 +65,19 @@ def with_computed(
     return computed.select("carried.*", *names) if kept else computed
 
 
+def valid_text() -> Column:
+    """The ``text`` column, with U+FFFD for any bytes that are no UTF-8. Spark lets those through; Python does not."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def text_or_empty() -> Column:
-    """The ``text`` column, with null read as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The :func:`valid_text`, with null read as the empty text."""
+    return F.coalesce(valid_text(), F.lit(""))
+
+
+def text_bytes() -> Column:
+    """The bytes of the ``text`` column as they are. Null has none."""
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

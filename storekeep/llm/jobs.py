@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storekeep.llm.arc_conversion import convert_archives
-from storekeep.llm.batches import text_or_empty
+from storekeep.llm.batches import text_bytes
 from storekeep.llm.decontamination import flag_contaminated
 from storekeep.llm.quality import judge_quality
 from storekeep.llm.repeats import remove_repeats
@@ -38,8 +38,8 @@ def shard_documents(
         placed = spark.read.schema(placed.schema).parquet(out_dir)
     return placed.select(
         "doc_id",
-        (F.octet_length(text_or_empty()).cast("bigint") + 1).alias("size"),
-        F.crc32(text_or_empty()).alias("text_crc32"),
+        (F.octet_length(text_bytes()).cast("bigint") + 1).alias("size"),
+        F.crc32(text_bytes()).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

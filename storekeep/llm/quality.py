@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from storekeep.llm.batches import spare_name, split_words, text_or_empty, with_computed
+from storekeep.llm.batches import spare_name, split_words, text_or_empty, valid_text, with_computed
 from storekeep.workspace import write_through
 
 MIN_WORDS = 50
@@ -55,7 +55,7 @@ def judge_quality(documents: DataFrame, limits: LineLimits = LineLimits(), host:
     )
     measured = with_computed(
         listed,
-        [F.col("text").cast("string"), F.col(lines)],
+        [valid_text(), F.col(lines)],
         f"{_MEASURES}, {_REMOVAL}",
         lambda texts, boilerplate: (*_measure(texts.fill_null("")), *_remove_lines(texts, boilerplate)),
     )

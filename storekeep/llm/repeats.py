@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from storekeep.llm.anchors import Runs, anchor_runs
-from storekeep.llm.batches import MEGABYTE, byte_view, cut_at, ranges, text_or_empty
+from storekeep.llm.batches import MEGABYTE, byte_view, cut_at, ranges, text_bytes
 from storekeep.llm.suffix_sort import GRAM, least_owners
 
 MIN_LENGTH = 50
@@ -51,7 +51,7 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, block_byt
     """
     if min_length < GRAM:
         raise ValueError(f"min_length must be at least {GRAM}")
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().cast("binary").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     total = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
     cores = documents.sparkSession.sparkContext.defaultParallelism
     search = _Search(min_length, max(cores, -(-total // block_bytes)), block_bytes // (4 * _LOAD_BYTES))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from storekeep.llm.batches import spare_name, text_or_empty, with_computed
+from storekeep.llm.batches import spare_name, text_bytes, with_computed
 from storekeep.llm.blocks import hash_sample
 from storekeep.llm.components import connected_components
 from storekeep.llm.vantage_tree import ShardTree, close_pairs
@@ -84,8 +84,8 @@ def near_duplicate_groups(
     """
     prints = write_through(
         with_computed(
-            documents.select("doc_id", F.xxhash64("text").alias("text_hash"), text_or_empty().alias("fingerprint")),
-            [F.col("fingerprint").cast("binary")],
+            documents.select("doc_id", F.xxhash64("text").alias("text_hash"), text_bytes().alias("fingerprint")),
+            [F.col("fingerprint")],
             "fingerprint bigint",
             lambda texts: [[fingerprint(text, shingle_words) for text in texts.to_pylist()]],
         )

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storekeep.llm.batches import spare_name, with_computed
+from storekeep.llm.batches import spare_name, valid_text, with_computed
 from storekeep.llm.entities import KINDS, PATTERN_HINT, Mention, find_mentions
 from storekeep.llm.names import NAME_HINT
 from storekeep.workspace import write_through
@@ -40,7 +40,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """
     if not key:
         raise ValueError("the key must not be empty")
-    keyed, text = _Keyed(key.encode()), F.col("text").cast("string")
+    keyed, text = _Keyed(key.encode()), valid_text()
     texts = documents.select(F.xxhash64("text").alias("text_hash"), text.alias("found"))
     listed = with_computed(texts, [F.col("found")], _ENTITIES, keyed.list_entities)
     mentions = write_through(listed.select("text_hash", F.inline("found")))

@@ -56,7 +56,7 @@ def write_token_files(
                 totals = write_frames(stream, _one_file(chain([first], encoded), file_tokens), width)
             yield pa.record_batch([[value] for value in (name, *totals)], schema=schema)
 
-    order = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_or_empty()).alias("tie"))
+    order = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("tie"))
     placed = with_block(documents.select(order.alias("order"), text_or_empty().alias("text")), "order", blocks)
     ordered = placed.repartitionById(blocks, "block").sortWithinPartitions("order").select("order.doc_id", "text")
     ordered.mapInArrow(write_block, _MANIFEST).write.parquet(f"{root}/_manifest/files")

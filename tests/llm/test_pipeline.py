@@ -46,3 +46,12 @@ def test_every_stage_takes_odd_rows(spark, tmp_path, stage):
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_every_stage_takes_a_text_that_ends_inside_a_character(spark, tmp_path, stage):
+    # The broken text and its address are made up for the test.
+    folder = data_folder(spark, tmp_path, [(1, f"jo@a.example {prose(1, 60)}")])
+    broken = F.concat("text", F.lit(b"\xc3").cast("string"))
+    rows = stage(spark, spark.read.parquet(f"{folder}/documents.parquet").withColumn("text", broken), folder)
+    assert [row.text[-1] for row in rows.collect()] == ["\N{REPLACEMENT CHARACTER}"]
