@@ -7,7 +7,6 @@ from storekeep.functions.layers import table_layer
 from storekeep.functions.text import is_filled
 from storekeep.operators.catalog import user_columns
 from storekeep.operators.skew import balanced_join
-from storekeep.workspace import materialize
 
 
 def comment_coverage(tables: DataFrame, columns: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def comment_coverage(tables: DataFrame, columns: DataFrame) -> DataFrame:
 def comment_suggestions(tables: DataFrame, columns: DataFrame) -> DataFrame:
     """For each uncommented column, the commonest comment on its site's columns of that name, in any case."""
     namesakes = ["site_id", "name_key"]
-    located = materialize(
+    located = (
         user_columns(columns)
         .join(tables.select("table_id", "site_id"), "table_id")
         .select(

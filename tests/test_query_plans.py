@@ -49,7 +49,7 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of, job):
 
 def test_a_logs_text_is_shuffled_once(plan_of):
     (aggregate,) = re.findall(r"partial_\w+\(.*log_text.*", plan_of("log_error_signatures"))
-    assert aggregate.count("log_text") == 1
+    assert aggregate.count("log_text#") == 1
 
 
 @pytest.mark.parametrize("job", ["stalled_tables", "column_comment_suggestions", "statement_table_usage"])
