@@ -59,8 +59,8 @@ def id_lists(words: pa.Array, encode: Callable[[list[str]], Iterable[Sequence[in
 class TextEncoder:
     """Gives the ids of the library's ``encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    It is made on the driver and loads itself in each task. A vocabulary whose tokens span words is recognised by a
-    probe text, and gets whole texts instead of parts.
+    The file is read once and sent to the tasks, which each load it. A vocabulary whose tokens span words is recognised
+    by a probe text, and gets whole texts instead of parts.
     """
 
     def __init__(self, spark: SparkSession, path: str | Path):
