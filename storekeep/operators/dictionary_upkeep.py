@@ -6,7 +6,7 @@ the warehouse. Neither stands in for the other.
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storekeep.functions.cells import cell_layer, cell_table_name, index_link, new_serial_number, sheet_link
@@ -29,7 +29,7 @@ from storekeep.operators.manual import tables_left_out
 from storekeep.operators.name_lists import only_listed, without_listed
 from storekeep.operators.ordering import numbered, sorted_list
 from storekeep.operators.skew import balanced_join
-from storekeep.workspace import materialize
+from storekeep.workspace import materialize, store_and_sum
 
 ENTRY_CELLS = ("serial_number", "layer", "name_cell", "table_comment", *CURATED_CELLS, "link_location", "sheet_columns")
 
@@ -107,22 +107,22 @@ def missing_tables(entries: DataFrame, tables: DataFrame, columns: DataFrame, na
     )
 
 
-def _with_free_serials(places: DataFrame) -> DataFrame:
-    """Give each place that ``is_new`` a serial number that no other entry of its site has.
+def _with_free_serials(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Give each new entry a serial number that no other entry of its site has.
 
     Of entries with the same serial, an old one keeps it, or else the first by name. The others draw again.
     """
-    serial, name = ["site_id", "serial_number"], F.col("table_name")
-    places = places.withColumn("draws", F.col("is_new"))
+    serial, name = F.col("serial_number"), F.col("table_name")
+    # Old entries do not contend with each other, so however many share a serial, it counts here once.
+    taken = old.select("site_id", serial).distinct()
+    loses = F.row_number().over(Window.partitionBy("site_id", serial).orderBy(name)) > 1
+    entries = new.withColumn("draws", F.lit(True)).unionByName(taken, allowMissingColumns=True)
     for attempt in count():
-        drawn = F.when(F.col("draws"), new_serial_number(F.col("layer"), name, attempt)).otherwise(F.col(serial[1]))
-        places = materialize(places.withColumn("serial_number", drawn).drop("draws", "keeper"))
-        clash = (F.count("serial_number") > 1) & F.bool_or("is_new")
-        if places.groupBy(*serial).agg(clash.alias("clash")).where("clash").isEmpty():
-            return places
-        keepers = places.groupBy(*serial).agg(F.min(F.struct("is_new", name))["table_name"].alias("keeper"))
-        places = balanced_join(places, keepers, serial, "left")
-        places = places.withColumn("draws", F.col("is_new") & (name != F.col("keeper")))
+        drawn = F.when(F.col("draws"), new_serial_number(F.col("layer"), name, attempt)).otherwise(serial)
+        contest = entries.withColumn("serial_number", drawn).withColumn("draws", loses)
+        entries, losers = store_and_sum(contest, F.col("draws"))
+        if not losers:
+            return entries.where(name.isNotNull()).drop("draws")
 
 
 def _placed(old: DataFrame, missing: DataFrame) -> DataFrame:
@@ -135,8 +135,8 @@ def _placed(old: DataFrame, missing: DataFrame) -> DataFrame:
         *TABLE, "layer", "serial_number", F.col("row_no").alias("after_row"), F.lit(False).alias("is_new")
     )
     layer_ends = kept.groupBy("site_id", "layer").agg(F.max("after_row").alias("after_row"))
-    new = balanced_join(missing, layer_ends, ["site_id", "layer"], "left").withColumn("is_new", F.lit(True))
-    places = _with_free_serials(kept.unionByName(new, allowMissingColumns=True))
+    new = balanced_join(_with_free_serials(missing, old), layer_ends, ["site_id", "layer"], "left")
+    places = kept.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
     ranked = places.withColumns({"at_end": F.col("after_row").isNull(), "layer_rank": layer_rank(F.col("layer"))})
     order = ["at_end", "after_row", "is_new", "layer_rank", "table_name"]
     return numbered(ranked, ["site_id"], order, "row_no", start=FIRST_ROW)
@@ -161,7 +161,7 @@ def maintain_book(rows: DataFrame, tables: DataFrame, columns: DataFrame, name_l
     The result is itself a book, and maintaining it again changes nothing.
     """
     layer, name = cell_layer(F.col("layer"), F.col("serial_number")), F.col("table_name")
-    old = book_entries(rows, SCRIPT_BOOK, "serial_number", "layer").withColumn("layer", layer)
+    old = materialize(book_entries(rows, SCRIPT_BOOK, "serial_number", "layer").withColumn("layer", layer))
     formula = sheet_link(F.col("serial_number"), name)
     book = _as_book(
         _placed(old, missing_tables(old, tables, columns, name_lists).drop("table_id")),

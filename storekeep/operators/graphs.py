@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storekeep.operators.skew import balanced_join, pairing_join
-from storekeep.workspace import write_through
+from storekeep.workspace import store_and_sum, write_through
 
 
 def shortest_distances(edges: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -23,16 +23,20 @@ def shortest_distances(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     are kept, not all that they reach.
     """
 
-    def shortest(found: DataFrame) -> DataFrame:
+    def shortest(found: DataFrame, reach: int) -> tuple[DataFrame, int]:
+        """Each pair's least distance, and how many paths from an origin use up the reach."""
         pairs = found.where(F.col("source") != F.col("target")).groupBy(*group, "source", "target", "from_origin")
-        return write_through(pairs.agg(F.min("distance").alias("distance")))
+        may_go_on = F.col("from_origin") & (F.col("distance") == reach)
+        return store_and_sum(pairs.agg(F.min("distance").alias("distance")), may_go_on, write_through)
 
-    paths, reach = shortest(edges.withColumn("distance", F.lit(1))), 1
-    while not paths.where((is_leap := F.col("distance") == reach) & F.col("from_origin")).isEmpty():
+    paths, unfinished = shortest(edges.withColumn("distance", F.lit(1)), reach := 1)
+    while unfinished:
+        is_leap = F.col("distance") == reach
         starts = paths.where(is_leap | F.col("from_origin")).withColumnRenamed("target", "via")
         leaps = paths.where(is_leap).select(*group, F.col("source").alias("via"), "target")
         longer = pairing_join(starts, leaps, [*group, "via"]).withColumn("distance", F.col("distance") + reach)
-        paths, reach = shortest(paths.where("from_origin").unionByName(longer.drop("via"))), 2 * reach
+        reach *= 2
+        paths, unfinished = shortest(paths.where("from_origin").unionByName(longer.drop("via")), reach)
     return paths.where("from_origin").drop("from_origin").toDF(*group, "origin", "node", "distance")
 
 
@@ -76,8 +80,8 @@ def _least_ancestors(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     )
     above = F.when(F.min("parent") < F.max("parent"), F.col("node")).otherwise(F.min("parent"))
     first = (F.least("node", F.min("parent")).alias("label"), above.alias("above"), F.lit(True).alias("moved"))
-    labels = write_through(ends.groupBy(*node).agg(*first))
-    while not labels.where("moved").isEmpty():
+    labels, moves = store_and_sum(ends.groupBy(*node).agg(*first), F.col("moved"), write_through)
+    while moves:
         news = labels.where("moved").select(*group, F.col("node").alias("source"), label.alias("offer"))
         passed_on = balanced_join(edges, news, [*group, "source"]).drop("source").withColumnRenamed("target", "node")
         upper = labels.select(*node, "label", "above").toDF(*group, "above", "offer", "next_above")
@@ -85,5 +89,5 @@ def _least_ancestors(edges: DataFrame, group: Sequence[str]) -> DataFrame:
         offers = leapt.unionByName(passed_on, allowMissingColumns=True)
         moved = (F.min("offer") < F.min(label)) | (F.count("next_above") < F.count("above"))
         updated = offers.groupBy(*node).agg(F.least(F.min(label), F.min("offer")), F.min("next_above"), moved)
-        labels = write_through(updated.toDF(*node, "label", "above", "moved"))
+        labels, moves = store_and_sum(updated.toDF(*node, "label", "above", "moved"), F.col("moved"), write_through)
     return labels.drop("moved")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storekeep.workspace import materialize
+from storekeep.workspace import store_and_sum
 
 # Measured as JSON text, which is larger than the rows are in memory.
 MAX_BROADCAST_BYTES = 32 << 20
@@ -21,9 +21,12 @@ TILE_ROWS = 500
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize narrow rows, and mark them for broadcast only if their measured size allows it."""
-    stored = materialize(rows)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return _sized(rows)[0]
+
+
+def _sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored, size = store_and_sum(rows, F.octet_length(F.to_json(F.struct(*rows.columns))))
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored, size
 
 
 def balanced_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -49,10 +52,9 @@ def pairing_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows
         F.ceil(lefts * F.least(rights, F.lit(tile_rows)) / tile_rows**2).alias("_down"),
         F.ceil(rights * F.least(lefts, F.lit(tile_rows)) / tile_rows**2).alias("_across"),
     )
-    large = grids.where(F.greatest("_down", "_across") > 1)
-    if large.isEmpty():
+    large, size = _sized(grids.where(F.greatest("_down", "_across") > 1))
+    if not size:
         return balanced_join(left, right, on)
-    large = broadcast_if_small(large)
 
     def tiled(side: DataFrame, own: str, others: str) -> DataFrame:
         line = F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1)))

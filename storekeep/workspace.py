@@ -2,10 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,15 @@ def write_through(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def store_and_sum(
+    rows: DataFrame, amount: Column, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, int]:
+    """Store rows, and sum an amount over them in the same pass. Retried tasks can only make the sum too large."""
+    observation = Observation()
+    stored = store(rows.observe(observation, F.sum(amount.cast("bigint")).alias("total")))
+    return stored, observation.get["total"] or 0
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of settings or metadata as a frame that no Python worker has to produce."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
