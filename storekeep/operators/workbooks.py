@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storekeep.functions.cells import INDEX_SHEET, formula_place, index_link, target_sheet
-from storekeep.functions.text import render
+from storekeep.functions.text import or_null, render
 from storekeep.operators.dictionary import CURATED_CELLS, FIRST_ROW, named_rows
 from storekeep.operators.ordering import sorted_list
 from storekeep.operators.skew import balanced_join
@@ -140,19 +140,22 @@ def index_rows(lines: DataFrame, workbook: str, index_sheet: str = INDEX_SHEET)
     )
 
 
-def book_rows(volumes: DataFrame) -> DataFrame:
-    """The :func:`index_rows` of exported volumes, whose ``path`` names site and book, as ``dictionary_rows``."""
-    site, book, earlier = (F.regexp_extract("path", _FILE_NAME, group) for group in (1, 2, 3))
-    return volumes.select(
-        site.try_cast("bigint").alias("site_id"),
-        F.try_url_decode(book).alias("book"),
-        (F.col("row_no") + F.zeroifnull(earlier.try_cast("bigint"))).alias("row_no"),
-        *INDEX_CELLS,
-        "link_location",
-        "sheet_columns",
+def with_volume(files: DataFrame, site_id: int | None = None) -> DataFrame:
+    """Add the ``site_id`` and ``book`` that each file's ``path`` names, and the book's ``earlier_rows``.
+
+    A file with another kind of name is a book of its own at the site ``site_id``.
+    """
+    site, book, earlier = (or_null(F.regexp_extract("path", _FILE_NAME, group)) for group in (1, 2, 3))
+    return files.withColumns(
+        {
+            "site_id": F.coalesce(site.try_cast("bigint"), F.lit(site_id)),
+            "book": F.coalesce(F.try_url_decode(book), "path"),
+            "earlier_rows": F.zeroifnull(earlier.try_cast("bigint")),
+        }
     )
 
 
-def is_volume(path: Column) -> Column:
-    """Whether a file's name tells its site and book."""
-    return path.rlike(_FILE_NAME)
+def book_rows(volumes: DataFrame) -> DataFrame:
+    """The :func:`index_rows` of files that went through :func:`with_volume`, as ``dictionary_rows``."""
+    row_no = (F.col("row_no") + F.col("earlier_rows")).alias("row_no")
+    return volumes.select("site_id", "book", row_no, *INDEX_CELLS, "link_location", "sheet_columns")

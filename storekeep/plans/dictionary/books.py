@@ -3,7 +3,6 @@
 A job that changes a book stores it as a new timestamped version, and never touches its input.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +10,14 @@ from storekeep.functions.cells import INDEX_SHEET
 from storekeep.operators import dictionary, dictionary_upkeep, workbooks
 from storekeep.operators.catalog import SOURCE, TABLE, MainSchema
 from storekeep.operators.dictionary import CURATED_CELLS, SCRIPT_BOOK
-from storekeep.sources.listing import list_files, open_filesystem
 from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import SCHEMAS, read_catalog, read_table, read_tables
 from storekeep.sources.versioned import VersionedFolder, VersionedTable
 from storekeep.sources.xlsx import write_workbooks
-from storekeep.sources.xlsx_cells import read_lines
+from storekeep.sources.xlsx_cells import read_lines, workbook_files
 from storekeep.workspace import materialize, small_frame
 
 _LIVE_INPUTS = ("catalog_tables", "catalog_columns", "name_lists")
-_FILES_PER_TASK = 32
 
 
 def _book_rows(spark: SparkSession, data_dir: str, book_dir: str | None) -> DataFrame:
@@ -149,28 +146,21 @@ def dictionary_workbook_import(
 
 
 def import_workbook_folder(
-    spark: SparkSession, *, folder: str, index_sheet: str = INDEX_SHEET, out_dir: str | None = None
+    spark: SparkSession,
+    *,
+    folder: str,
+    site_id: int | None = None,
+    index_sheet: str = INDEX_SHEET,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Read the spreadsheets ``<site>_<book>.xlsx`` below a folder as rows of ``dictionary_rows``.
+    """Read the spreadsheets below a folder as rows of ``dictionary_rows``.
 
-    The outputs are those of ``dictionary_workbook_import``. A file with another kind of name is set aside too.
+    A file named ``<site>_<book>.xlsx`` belongs to that book, and any other is a book of its own at ``site_id``. The
+    outputs are those of ``dictionary_workbook_import``.
     """
-    filesystem, root = open_filesystem(spark, folder)
-
-    @F.arrow_udf("binary")
-    def content(paths: pa.Array) -> pa.Array:
-        return pa.array((filesystem.open_input_file(f"{root}/{path}").read() for path in paths), pa.binary())
-
-    # Spreadsheet programs keep a lock file named ~$... beside an open workbook.
-    paths = list_files(spark, folder).where(F.col("path").rlike(r"(\A|/)[^~./][^/]*\.xlsx\z")).select("path")
-    tasks = max(spark.sparkContext.defaultParallelism, paths.count() // _FILES_PER_TASK)
-    files = paths.repartition(tasks, "path").withColumn("content", content("path"))
-    rows = workbooks.index_rows(read_lines(files), "path", index_sheet)
-    misnamed = paths.where(~workbooks.is_volume(F.col("path"))).withColumns(
-        {"row_no": F.lit(0), "problem": F.lit("not named <site>_<book>.xlsx")}
-    )
-    checked = rows.where(workbooks.is_volume(F.col("path"))).unionByName(misnamed, allowMissingColumns=True)
-    return workbooks.book_rows(_store_import(checked, out_dir)[0])
+    files = workbooks.with_volume(workbook_files(spark, folder), site_id)
+    rows, _ = _store_import(workbooks.index_rows(read_lines(files), "path", index_sheet), out_dir)
+    return workbooks.book_rows(rows)
 
 
 def _store_import(index_rows: DataFrame, out_dir: str | None) -> tuple[DataFrame, DataFrame]:

@@ -15,10 +15,13 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storekeep.sources.listing import list_files, open_filesystem
+
 # The reader travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -27,6 +30,21 @@ LINES = "sheet string, row_no bigint, cells map<int, string>, links map<int, str
 # The built-in number formats that show a date, the East Asian ones included.
 _DATE_FORMATS = {14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 52, 53, 54, 57, 58}
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ElementTree.ParseError, LookupError, ValueError)
+_FILES_PER_TASK = 32
+
+
+def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``content`` of each .xlsx file below a folder. Spark's own reader would skip empty ones."""
+    filesystem, root = open_filesystem(spark, folder)
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        return pa.array((filesystem.open_input_file(f"{root}/{path}").read() for path in paths), pa.binary())
+
+    # Spreadsheet programs keep a lock file named ~$... beside an open workbook.
+    paths = list_files(spark, folder).where(F.col("path").rlike(r"(\A|/)[^~./][^/]*\.xlsx\z"))
+    tasks = max(spark.sparkContext.defaultParallelism, paths.count() // _FILES_PER_TASK)
+    return paths.repartition(tasks, "path").select("path", content("path").alias("content"))
 
 
 def read_lines(workbooks: DataFrame) -> DataFrame:

@@ -81,13 +81,14 @@ def test_uploads_are_read_however_they_were_saved_and_bad_ones_are_set_aside(spa
     assert dict(tuples(stored(spark, out_dir, "unreadable_workbooks"), "workbook_id", "problem"))[7] == "no sheet 目录"
 
 
-def test_in_a_folder_a_workbook_must_name_its_site(spark, tmp_path, out_dir):
+def test_in_a_folder_a_files_name_tells_its_book(spark, tmp_path, out_dir):
     files = {"7_manual": zipped(SAVED_PARTS), "~$7_manual": b"lock", "dictionary": zipped(SAVED_PARTS), "8_manual": b""}
     for name, content in files.items():
         (tmp_path / f"{name}.xlsx").write_bytes(content)
-    rows = books.import_workbook_folder(spark, folder=str(tmp_path), out_dir=out_dir)
-    assert tuples(rows, "site_id", "book", *SHOWN) == [(7, "manual", *row) for row in SAVED_ROWS]
-    assert tuples(stored(spark, out_dir, "unreadable_workbooks"), "path") == [("8_manual.xlsx",), ("dictionary.xlsx",)]
+    rows = books.import_workbook_folder(spark, folder=str(tmp_path), site_id=9, out_dir=out_dir)
+    expected = [(*book, *row) for book in [(7, "manual"), (9, "dictionary.xlsx")] for row in SAVED_ROWS]
+    assert tuples(rows, "site_id", "book", *SHOWN) == expected
+    assert tuples(stored(spark, out_dir, "unreadable_workbooks"), "path") == [("8_manual.xlsx",)]
 
 
 def exported_parts(out_dir: str) -> dict[str, dict]:
