@@ -21,15 +21,15 @@ from storekeep.llm.viterbi import Segmenter
 
 WORD_MARK = "▁"
 
-_SLICE_BYTES = 12 * MEGABYTE
+_SLICE_BYTES = 16 * MEGABYTE
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
 def encode_pieces(documents: DataFrame, model_file: str | Path) -> DataFrame:
     """Add each text's ``piece_ids``, and ``round_trip``: whether decoding them gives the text back.
 
     Null and empty texts have no pieces. A round trip fails where the model loses something, such as a literal word
-    mark, or unknown characters without byte fallback. Models whose pieces span words are refused, and user-defined
-    symbols are treated as ordinary pieces.
+    mark, or unknown characters without byte fallback. User-defined symbols are treated as ordinary pieces.
     """
     model = PieceModel(documents.sparkSession, model_file)
 
@@ -52,19 +52,17 @@ def decode_pieces(encoded: DataFrame, model_file: str | Path) -> DataFrame:
 
 
 class PieceModel:
-    """A model file, read on the driver and loaded in each task."""
+    """A model file, read once and sent to the tasks, which each load it."""
 
     def __init__(self, spark: SparkSession, model_file: str | Path):
         self._content = spark.sparkContext.broadcast(Path(model_file).read_bytes())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. A word starts at each run of word marks."""
+        """The ids of each text."""
         marked = (self._processor.normalize(text.as_py()) for text in texts.cast(pa.binary()))
         data, bounds = byte_view(pa.array(marked, pa.large_binary()))
-        first, second, third = WORD_MARK.encode()
         cuts = np.zeros(len(data), bool)
-        cuts[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-        cuts[3:] &= ~cuts[:-3]
+        cuts[1:] = self._ends_word[data[:-1], data[1:]]
         return self._one_id_per_unknown_run(encode_by_parts(data, bounds, cuts, self._segment))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -100,12 +98,23 @@ class PieceModel:
         plain = (piece.replace(WORD_MARK, " ").encode() for piece in self._pieces)
         return pa.array(list((dict(enumerate(plain)) | self._special_surfaces).values()), pa.large_binary())
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For two bytes, whether a word ends between them: the second starts a character, and no piece has both.
+
+        That is so ahead of a word mark, and mostly also at punctuation and line breaks.
+        """
+        ends = np.ones((256, 256), bool)
+        ends[:, _CONTINUATION_BYTES] = False
+        plain = (piece for number, piece in enumerate(self._pieces) if number not in self._special_surfaces)
+        for pair in {pair for piece in plain for pair in pairwise(piece.encode())}:
+            ends[pair] = False
+        return ends
+
     @cached_property
     def _segmenter(self) -> Segmenter:
         model = self._processor
         ids = {piece: number for number, piece in enumerate(self._pieces) if number not in self._special_surfaces}
-        if any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in ids):
-            raise ValueError("the model has pieces that span words")
         byte_ids = {surface[0]: number for number, surface in self._special_surfaces.items() if model.is_byte(number)}
 
         def ids_of(piece: str) -> list[int]:

@@ -53,6 +53,8 @@ class Segmenter:
                     if before[0] + score > best and may_follow(before[1], piece):
                         best = before[0] + score
                         node = (best, piece, ids, before, tail)
+                        if self._by_merges:
+                            break
                 path.append(node)
 
             backwards, node, previous = [], path[-1], word
@@ -71,11 +73,14 @@ class Segmenter:
 
     def _survives_merging(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces, best and leftmost pair first, ends with those two pieces."""
-        symbols = list(left + right)
-        while len(symbols) > 1:
-            priorities = [self._scores.get(first + second, -inf) for first, second in pairwise(symbols)]
-            if max(priorities) == -inf:
-                break
-            at = priorities.index(max(priorities))
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        symbols, priority = list(left + right), self._scores.get
+        pairs = [priority(first + second, -inf) for first, second in pairwise(symbols)]
+        while pairs and (best := max(pairs)) > -inf:
+            at = pairs.index(best)
+            del pairs[at]
+            symbols[at] += symbols.pop(at + 1)
+            if at:
+                pairs[at - 1] = priority(symbols[at - 1] + symbols[at], -inf)
+            if at < len(pairs):
+                pairs[at] = priority(symbols[at] + symbols[at + 1], -inf)
         return symbols == ([left, right] if left else [right])

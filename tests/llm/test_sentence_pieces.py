@@ -77,10 +77,9 @@ def test_a_unigram_model_gives_the_ids_of_the_library(spark, tmp_path):
     assert PieceModel(spark, path).encode(pa.array(texts)).to_pylist() == expected
 
 
-def test_a_model_whose_pieces_span_words_is_refused(spark, tmp_path):
+def test_a_piece_may_span_words(spark, tmp_path):
     path = unigram_model(tmp_path / "spanning.model", {"▁": -1, "a": -1, "a▁a": -1})
-    with pytest.raises(ValueError, match="span words"):
-        PieceModel(spark, path).encode(pa.array(["a a"]))
+    assert PieceModel(spark, path).encode(pa.array(["a a"])).to_pylist() == [[1, 3]]
 
 
 def test_odd_rows_make_the_round_trip(spark, model_file, library):
