@@ -35,6 +35,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: int | str, size: int = MEG
         reached = np.cumsum(measure(values).fill_null(0).to_numpy() + 1) // size
         starts = np.flatnonzero(np.diff(reached, prepend=-1))
         yield from (batch.slice(start, end - start) for start, end in pairwise([*starts, len(batch)]))
+        # Workers outlive their tasks, and Arrow would keep each one at its peak of memory.
+        pa.default_memory_pool().release_unused()
 
 
 def with_computed(

@@ -25,10 +25,11 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     links those roots, and the much smaller graph of roots is contracted in turn. Roots are picked in a fresh
     pseudo-random order each time, so that a chain shrinks by a constant factor whatever its numbering.
     """
-    steps = []
+    # Stored first, so that a search written in Python and the contraction do not each take a worker in one task.
+    links, steps = write_through(links.select("source", "target")), []
     for step in count():
         contract = partial(_contract_batches, salt=step)
-        rooted = write_through(links.select("source", "target").mapInArrow(contract, "node bigint, root bigint"))
+        rooted = write_through(links.mapInArrow(contract, "node bigint, root bigint"))
         steps.append(rooted.groupBy("node").agg(F.min("root").alias("component")))
         disputed = balanced_join(rooted, steps[-1], ["node"]).where(F.col("root") != F.col("component"))
         links = write_through(disputed.select("root", "component").distinct().toDF("source", "target"))

@@ -21,7 +21,7 @@ from storekeep.llm.viterbi import Segmenter
 
 WORD_MARK = "▁"
 
-_SLICE_BYTES = 16 * MEGABYTE
+_SLICE_BYTES = 8 * MEGABYTE
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
