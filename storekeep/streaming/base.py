@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# This is part of the layout of stored results. A stream must start afresh if it changes.
-KEY_BUCKETS = 8
+from storekeep.functions.numbers import quotient
 
+# Buckets take sites with neighbouring ids, so they grow in number, not in size, as sites are added. These two are part
+# of the layout of stored results: a stream must start afresh if they change.
+SITES_PER_BUCKET = 32
+BUCKETS = 256
 
-def day_and_bucket(day: Column | str, *key: str) -> Column:
-    """The partition ``<day>_<bucket>``, by which a late row has only a part of its day rewritten."""
-    return F.concat_ws("_", F.to_date(day), F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)))
+
+def day_and_bucket(day: Column | str) -> Column:
+    """The partition ``<day>_<bucket of sites>``, by which a late row has only a part of its day rewritten."""
+    return F.concat_ws("_", F.to_date(day), F.pmod(quotient(F.col("site_id"), SITES_PER_BUCKET), F.lit(BUCKETS)))
 
 
 class Stream(ABC):

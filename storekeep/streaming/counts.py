@@ -16,7 +16,7 @@ class DailyCountStream(TableStream):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         schema = "site_id bigint, table_name string, statistics_date date, table_cnt bigint, create_time timestamp_ntz"
-        partition = day_and_bucket("statistics_date", "site_id")
+        partition = day_and_bucket("statistics_date")
         self._counts = VersionedTable(spark, f"{self.root}/daily_counts", schema, partition)
 
     def prepare(self, history: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ class WaitEpisodeStream(TableStream):
         polls = f"{waiter}, sampled_at timestamp_ntz"
         episodes = f"{waiter}, first_seen timestamp_ntz, last_seen timestamp_ntz, polls bigint, long_wait boolean"
         self._polls = VersionedTable(spark, f"{self.root}/polls", polls, F.col("sampled_at").cast("date"))
-        partition = day_and_bucket("last_seen", "site_id")
+        partition = day_and_bucket("last_seen")
         self._episodes = VersionedTable(spark, f"{self.root}/episodes", episodes, partition)
 
     def prepare(self, locks: DataFrame) -> DataFrame:

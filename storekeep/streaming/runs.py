@@ -19,8 +19,8 @@ FAILURE_MESSAGE = "[site {site_id}] Flow {flow_id} of project {project_name} fai
 class RunHealthStream(TableStream):
     """Each site's daily counts of succeeded, running and unsuccessful flows.
 
-    A flow's latest run of each day is stored, and only a newer run replaces it. Runs and counts are filed by day
-    and bucket of sites, and a batch reads, recounts and rewrites only the partitions that its rows fall in.
+    A flow's latest run of each day is stored, and only a newer run replaces it. Runs are filed by day and counts by
+    month, both by bucket of sites. A batch recounts and rewrites only the partitions that its rows fall in.
     """
 
     inputs = ("execution_flows",)
@@ -29,9 +29,9 @@ class RunHealthStream(TableStream):
         super().__init__(spark, root)
         latest = "site_id bigint, run_day date, flow_id string, start_time bigint, exec_id bigint, status int"
         health = "site_id bigint, run_day date, succeeded bigint, running bigint, not_succeeded bigint"
-        partition = day_and_bucket("run_day", "site_id")
-        self._latest = VersionedTable(spark, f"{self.root}/latest_runs", latest, partition)
-        self._health = VersionedTable(spark, f"{self.root}/run_health", health, partition)
+        self._latest = VersionedTable(spark, f"{self.root}/latest_runs", latest, day_and_bucket("run_day"))
+        by_month = day_and_bucket(F.trunc("run_day", "month"))
+        self._health = VersionedTable(spark, f"{self.root}/run_health", health, by_month)
 
     def prepare(self, runs: DataFrame) -> DataFrame:
         """The started runs, with just the columns that decide a flow's state."""
@@ -41,7 +41,10 @@ class RunHealthStream(TableStream):
         """Merge the batch's latest runs into the stored ones, and recount their partitions."""
         newest = materialize(latest_by(batch, FLOW_DAY, RUN_ORDER))
         if touched := self._latest.upsert(newest, FLOW_DAY, RUN_ORDER, batch_id):
-            self._health.replace(touched, outcome_counts(self._latest.read(touched)).drop("failed_flows"), batch_id)
+            months = self._health.partitions_of(newest)
+            other_days = self._health.read(months).where(~day_and_bucket("run_day").isin(touched))
+            recounted = outcome_counts(self._latest.read(touched)).drop("failed_flows")
+            self._health.replace(months, other_days.unionByName(recounted), batch_id)
 
     def read(self) -> DataFrame:
         """The counts of each site and day."""
