@@ -3,7 +3,6 @@
 A pattern that finds no closing tag consumes the rest of the page, so cut-off pages take linear time.
 """
 
-import json
 import re
 from html.entities import html5, name2codepoint
 
@@ -22,9 +21,10 @@ _ROW = rf"(?is)<tr{_NAME_END}{_TAG_END}(?:(.*?)</tr\s*>|.*)"
 _CELL = rf"(?is)<td{_NAME_END}{_TAG_END}((?:[^<]++|<(?!(?:/?td|tr)[\s/>]))*+)(?!<tr)"
 _TAG = rf"<[/!?]?[A-Za-z]{_TAG_END}"
 
-# Spark searches a map from its start, so the names that pages have long used come first.
-_ENTITIES = {f"&{name};": chr(code) for name, code in sorted(name2codepoint.items(), key=lambda entity: entity[1])}
-_ENTITIES |= {f"&{name}": text for name, text in html5.items() if name.endswith(";")}
+# Each entity with its one or two characters, in one string, which keeps plans far smaller than a map would. It is
+# searched from its start, so the names that pages have long used come first.
+_NAMES = {f"{name};": chr(code) for name, code in sorted(name2codepoint.items(), key=lambda entity: entity[1])} | html5
+_ENTITIES = "".join(f"&{name}{text}\0" for name, text in _NAMES.items() if name.endswith(";"))
 
 
 def _visible(page: Column) -> Column:
@@ -34,7 +34,7 @@ def _visible(page: Column) -> Column:
 
 def decode_entities(text: Column) -> Column:
     """Decode numeric entities and all named ones of HTML5, in one pass. Anything else stays as it is."""
-    named = F.from_json(F.lit(json.dumps(_ENTITIES)), "map<string, string>")
+    table = F.lit(_ENTITIES)
 
     def decoded(piece: Column) -> Column:
         digits = F.btrim(piece, F.lit("&#xX;"))
@@ -45,7 +45,9 @@ def decode_entities(text: Column) -> Column:
         )
         is_character = code.between(0, 0xD7FF) | code.between(0xE000, 0x10FFFF)
         numbered = F.when(is_character, F.format_string("%c", code))
-        return F.coalesce(F.when(piece.startswith("&"), F.coalesce(numbered, F.try_element_at(named, piece))), piece)
+        meaning = F.substr(table, F.nullifzero(F.position(piece, table)) + F.length(piece), F.lit(2))
+        is_entity = piece.startswith("&") & piece.endswith(";")
+        return F.coalesce(F.when(is_entity, F.coalesce(numbered, F.substring_index(meaning, "\0", 1))), piece)
 
     return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(r"&#?\w++;|[^&]++|&"), 0), decoded), "")
 

@@ -22,22 +22,22 @@ def shortest_distances(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     some length, a leap of exactly that length extends them to twice as much. So for other nodes only those leaps
     are kept, not all that they reach.
     """
+    from_origin, is_leap = F.col("from_origin"), F.col("distance") == F.col("reach")
 
-    def shortest(found: DataFrame, reach: int) -> tuple[DataFrame, int]:
+    def shortest(found: DataFrame) -> tuple[DataFrame, int]:
         """Each pair's least distance, and how many paths from an origin use up the reach."""
-        pairs = found.where(F.col("source") != F.col("target")).groupBy(*group, "source", "target", "from_origin")
-        may_go_on = F.col("from_origin") & (F.col("distance") == reach)
-        return store_and_sum(pairs.agg(F.min("distance").alias("distance")), may_go_on, write_through)
+        pairs = found.where("source <> target").groupBy(*group, "source", "target", from_origin, "reach")
+        return store_and_sum(pairs.agg(F.min("distance").alias("distance")), from_origin & is_leap, write_through)
 
-    paths, unfinished = shortest(edges.withColumn("distance", F.lit(1)), reach := 1)
+    # With the reach as a column and not a constant, every step runs the same compiled code.
+    paths, unfinished = shortest(edges.withColumns({"distance": F.lit(1), "reach": F.lit(1)}))
     while unfinished:
-        is_leap = F.col("distance") == reach
-        starts = paths.where(is_leap | F.col("from_origin")).withColumnRenamed("target", "via")
+        starts = paths.where(is_leap | from_origin).withColumnRenamed("target", "via")
         leaps = paths.where(is_leap).select(*group, F.col("source").alias("via"), "target")
-        longer = pairing_join(starts, leaps, [*group, "via"]).withColumn("distance", F.col("distance") + reach)
-        reach *= 2
-        paths, unfinished = shortest(paths.where("from_origin").unionByName(longer.drop("via")), reach)
-    return paths.where("from_origin").drop("from_origin").toDF(*group, "origin", "node", "distance")
+        longer = pairing_join(starts, leaps, [*group, "via"]).withColumn("distance", F.col("distance") + F.col("reach"))
+        known = paths.where(from_origin).unionByName(longer.drop("via"))
+        paths, unfinished = shortest(known.withColumn("reach", 2 * F.col("reach")))
+    return paths.where(from_origin).drop("from_origin", "reach").toDF(*group, "origin", "node", "distance")
 
 
 def cycle_groups(edges: DataFrame, group: Sequence[str]) -> DataFrame:
