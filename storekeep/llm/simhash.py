@@ -13,7 +13,7 @@ from storekeep.llm.batches import spare_name, text_bytes, with_computed
 from storekeep.llm.blocks import hash_sample
 from storekeep.llm.components import connected_components
 from storekeep.llm.vantage_tree import ShardTree, close_pairs
-from storekeep.operators.skew import balanced_join
+from storekeep.operators.skew import balanced_join, broadcast_if_small
 from storekeep.workspace import write_through
 
 SHINGLE_WORDS = 3
@@ -104,14 +104,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row of each component of :func:`near_duplicate_groups`, even if its first row is repeated."""
+    """Keep exactly one row of each component of :func:`near_duplicate_groups`, even if its first row is repeated.
+
+    Only the keys of the rows to drop meet the documents, and no text is shuffled while those are few.
+    """
     key, copy = spare_name(documents, "row_key"), spare_name(documents, "copy_number")
-    firsts = near_duplicate_groups(documents, shingle_words, max_distance).where("is_first")
-    by_other_values = F.to_json(F.struct(documents.colRegex("`(?!text$).*`")))
-    return (
-        documents.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(by_other_values)))
-        .where(F.col(copy) == 1)
-        .join(firsts.select(F.struct("doc_id", "text_hash").alias(key)).distinct(), key, "left_semi")
-        .drop(key, copy)
+    surplus = write_through(
+        near_duplicate_groups(documents, shingle_words, max_distance)
+        .groupBy(F.struct("doc_id", "text_hash").alias(key), "is_first")
+        .count()
+        .where(~F.col("is_first") | (F.col("count") > 1))
     )
+    keyed = documents.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    kept = keyed.join(broadcast_if_small(surplus.select(key)), key, "left_anti").drop(key)
+    if (repeated := surplus.where("is_first").select(key)).isEmpty():
+        return kept
+    by_other_values = Window.partitionBy(key).orderBy(F.to_json(F.struct(documents.colRegex("`(?!text$).*`"))))
+    numbered = keyed.join(broadcast_if_small(repeated), key).withColumn(copy, F.row_number().over(by_other_values))
+    return kept.union(numbered.where(F.col(copy) == 1).drop(key, copy))
