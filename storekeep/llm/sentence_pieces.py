@@ -26,7 +26,7 @@ _CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
 def encode_pieces(documents: DataFrame, model_file: str | Path) -> DataFrame:
-    """Add each text's ``piece_ids``, and ``round_trip``: whether decoding them gives the text back.
+    """Replace each ``text`` by its ``piece_ids``, and ``round_trip``: whether decoding them gives the text back.
 
     Null and empty texts have no pieces. A round trip fails where the model loses something, such as a literal word
     mark, or unknown characters without byte fallback. User-defined symbols are treated as ordinary pieces.
@@ -37,7 +37,8 @@ def encode_pieces(documents: DataFrame, model_file: str | Path) -> DataFrame:
         ids = model.encode(texts)
         return ids, pc.equal(model.decode(ids), texts)
 
-    return with_computed(documents, [text_or_empty()], "piece_ids array<int>, round_trip boolean", encode, _SLICE_BYTES)
+    rows = documents.withColumn("piece_ids", text_or_empty()).drop("text")
+    return with_computed(rows, [F.col("piece_ids")], "piece_ids array<int>, round_trip boolean", encode, _SLICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | Path) -> DataFrame:

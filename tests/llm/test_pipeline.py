@@ -2,6 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from storekeep.llm.jobs import PIECE_MODEL
+from storekeep.llm.sentence_pieces import decode_pieces
+from storekeep.llm.tokenizing import tokenizer_path
 from storekeep.workspace import write_through
 from tests.build import frame
 from tests.llm.corpus import assert_clashing_columns_survive, documents, odd_rows, prose, with_clashing_columns
@@ -17,6 +20,11 @@ def data_folder(spark, tmp_path, rows):
     return str(tmp_path)
 
 
+def with_texts(result) -> list:
+    """A stage's rows, with the texts decoded if it has encoded them."""
+    return (result if "text" in result.columns else decode_pieces(result, tokenizer_path(PIECE_MODEL))).collect()
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     # The address is made up for the test.
     bodies = [prose(1, 90), prose(1, 90), "too short", f"{prose(3, 70)} {ITEM}", f"{prose(4, 80)} jo.doe@mail.example"]
@@ -30,7 +38,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         dropped.append(set(range(9)) - {row.doc_id for row in docs.collect()})
     assert dropped == [{2}, {1, 2}, {1, 2, 3}, {1, 2, 3}, {1, 2, 3}]
 
-    rows = docs.collect()
+    rows = with_texts(docs)
     assert [row.doc_id for row in rows if row.text != bodies[row.doc_id]] == [4]
     assert all("jo.doe" not in row.text and row.n_chars == len(row.text) and row.round_trip for row in rows)
     assert {(row.kept, row.contaminated, row.surrogates) for row in rows} == {("kept", "contaminated", "surrogates")}
@@ -40,8 +48,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_every_stage_takes_odd_rows(spark, tmp_path, stage):
     folder = data_folder(spark, tmp_path, odd_rows())
-    rows = stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()
-    assert {(3, prose(2, 70))} <= {(row.doc_id, row.text) for row in rows} <= set(odd_rows())
+    rows = with_texts(stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder))
+    found = {(row.doc_id, row.text) for row in rows}
+    if stage is corpus_pipeline.encode:
+        assert found == {(doc_id, text or "") for doc_id, text in odd_rows()}
+    else:
+        assert {(3, prose(2, 70))} <= found <= set(odd_rows())
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
@@ -54,4 +66,4 @@ def test_every_stage_takes_a_text_that_ends_inside_a_character(spark, tmp_path,
     folder = data_folder(spark, tmp_path, [(1, f"jo@a.example {prose(1, 60)}")])
     broken = F.concat("text", F.lit(b"\xc3").cast("string"))
     rows = stage(spark, spark.read.parquet(f"{folder}/documents.parquet").withColumn("text", broken), folder)
-    assert [row.text[-1] for row in rows.collect()] == ["\N{REPLACEMENT CHARACTER}"]
+    assert [row.text[-1] for row in with_texts(rows)] == ["\N{REPLACEMENT CHARACTER}"]

@@ -83,8 +83,8 @@ def test_a_piece_may_span_words(spark, tmp_path):
 
 
 def test_odd_rows_make_the_round_trip(spark, model_file, library):
-    encoded = encode_pieces(with_clashing_columns(documents(spark, [*odd_rows(), (99, "a▁b")])), model_file)
-    rows = decode_pieces(encoded.withColumnRenamed("text", "original"), model_file).collect()
+    given = with_clashing_columns(documents(spark, [*odd_rows(), (99, "a▁b")]))
+    rows = decode_pieces(encode_pieces(given.withColumn("original", given.text), model_file), model_file).collect()
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(
         [*((doc_id, text or "") for doc_id, text in odd_rows()), (99, "a b")]
     )
