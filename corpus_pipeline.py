@@ -41,7 +41,7 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``piece_ids``, their number, and whether they decode to its text."""
+    """Replace each text by its ``piece_ids``, their number, and whether they decode to it."""
     return encode_pieces(docs, tokenizer_path(PIECE_MODEL)).withColumn("n_pieces", F.size("piece_ids"))
 
 
