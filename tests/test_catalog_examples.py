@@ -154,3 +154,16 @@ def test_drift_ignores_case_audit_columns_and_denied_tables(run_job):
         (1, "T", "dropped", "column_dropped", None, "string"),
         (1, "new", "", "table_missing", None, None),
     ]
+
+
+def test_an_entry_that_names_no_table_is_reported_with_the_one_it_was_meant_for(run_job):
+    entries = ["orders", " orders", "ORDERS ", "ORDERS ", "served", None]
+    assert run_job(
+        "name_list_audit",
+        catalog_tables=[(1, 1, "hive", "dw", "orders"), (2, 1, "gp", "public", "served")],
+        name_lists=[*((1, "hive_deny", entry) for entry in entries), (1, "run_request", "a project")],
+    ) == [
+        (1, "hive_deny", " orders", "padding", "orders"),
+        (1, "hive_deny", "ORDERS ", "case", "orders"),
+        (1, "hive_deny", "served", "unknown", None),
+    ]
