@@ -17,11 +17,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Checkpoints of finished steps are dropped, which matters to streams that run for months.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state stays off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
