@@ -21,7 +21,8 @@ from storekeep.llm.viterbi import Segmenter
 
 WORD_MARK = "▁"
 
-_SLICE_BYTES = 8 * MEGABYTE
+# Encoding takes about twenty times a slice's size in memory.
+_SLICE_BYTES = 5 * MEGABYTE
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
@@ -34,6 +35,7 @@ def encode_pieces(documents: DataFrame, model_file: str | Path) -> DataFrame:
     model = PieceModel(documents.sparkSession, model_file)
 
     def encode(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        pa.default_memory_pool().release_unused()
         ids = model.encode(texts)
         return ids, pc.equal(model.decode(ids), texts)
 

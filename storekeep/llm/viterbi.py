@@ -5,7 +5,7 @@ from functools import lru_cache
 from itertools import pairwise
 from math import inf
 
-_CACHE_ENTRIES = 1 << 18
+_CACHE_ENTRIES = 1 << 17
 # How far below the rarest piece SentencePiece scores an unknown character.
 _UNKNOWN_PENALTY = 10
 
