@@ -17,6 +17,7 @@ from storekeep.llm.names import (
     write_name,
     write_surname,
 )
+from storekeep.llm.streets import ADDRESS_PATTERN, address_style, make_address, plain_address, write_address
 
 # In a mask, each of these control characters stands for any character of its alphabet. Others stand for themselves.
 _DIGIT, _NONZERO, _LOWER, _UPPER, _HEX = "\x01\x02\x03\x04\x05"
@@ -176,6 +177,7 @@ KINDS = {
         style=lambda address: address[:4] + re.sub(r"\w", _HEX, address[4:]),
         write=lambda value, like: value.upper() if like.isupper() else value,
     ),
+    "street": Kind(ADDRESS_PATTERN, value=plain_address, style=address_style, make=make_address, write=write_address),
     "given_name": Kind(value=plain_name, make=make_given_name, write=write_name),
     "surname": Kind(value=plain_surname, make=make_surname, write=write_surname),
 }

@@ -71,12 +71,12 @@ def find_name_parts(text: str) -> Iterator[tuple[int, int, str, str]]:
     """
     parts = {}
     for name in (match for pattern in _FULL_NAMES for match in pattern.finditer(text)):
-        script = _script(name["surname"])
+        script = script_of(name["surname"])
         found = [("surname", "surname", script)]
         if name["given"]:
             by_title = _GENDER_OF_TITLE.get(name.groupdict().get("title"))
             gender = _GENDER_OF_NAME.get(re.split("[- ]", name["given"])[0], by_title)
-            found.append(("given", "given_name", f"{_script(name['given'])} {gender}"))
+            found.append(("given", "given_name", f"{script_of(name['given'])} {gender}"))
         for group, kind, style in found:
             yield *name.span(group), kind, style
             if script != "han":
@@ -118,5 +118,6 @@ def write_surname(value: str, like: str) -> str:
     return write_name(value + like.casefold().removeprefix(plain_surname(like)), like)
 
 
-def _script(word: str) -> str:
+def script_of(word: str) -> str:
+    """The script of a capitalised word."""
     return "han" if re.match(_HAN, word) else "cyrillic" if re.match("[А-ЯЁ]", word) else "latin"

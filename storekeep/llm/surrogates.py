@@ -31,7 +31,7 @@ _REPLACED = "text string, surrogates array<struct<kind: string, start: int, end:
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Rewrite ``text``, and add ``surrogates``: the kind and the character span of each replacement in the new text.
 
-    It covers e-mail addresses, phone, card, account and social security numbers, IP addresses, secrets and names.
+    It covers e-mail, IP and street addresses, phone, card, account and social security numbers, secrets and names.
     Surrogates keep the format, check digits, script and gender. Different entities get different surrogates, and none
     is a value found in the corpus. Where a format has too few values for that, it grows by a character or name part.
 
