@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+BLOCK_ROWS = 1_000_000
+
 _SAMPLES_PER_BLOCK = 100
 
 
-def block_count(rows: DataFrame) -> int:
-    """As many blocks as the session has shuffle partitions."""
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many shuffle partitions the session has."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -22,12 +24,15 @@ def hash_sample(keys: DataFrame, size: int, total: int) -> DataFrame:
     return keys.where(F.pmod(F.xxhash64("*"), F.lit(max(1, total))) < size).distinct()
 
 
-def with_block(rows: DataFrame, key: str, blocks: int) -> DataFrame:
-    """Add ``block``, a number below ``blocks`` that never falls as the struct column ``key`` rises.
+def with_block(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Add ``block``, a number from 0 that never falls as the struct column ``key`` rises, and tell how many there are.
 
-    A sample of keys places the bounds. It affects only how even the blocks are.
+    Spark cannot split a block later, so there is one per :data:`BLOCK_ROWS` rows, and at least one per shuffle
+    partition. A sample of keys places the bounds. It affects only how even the blocks are.
     """
-    sample = hash_sample(rows.select(key), blocks * _SAMPLES_PER_BLOCK, rows.count())
+    total = rows.count()
+    blocks = max(shuffle_partitions(rows), -(-total // BLOCK_ROWS))
+    sample = hash_sample(rows.select(key), blocks * _SAMPLES_PER_BLOCK, total)
     ordered = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
     spacing = F.size("keys") / blocks
     picked = F.transform(F.sequence(F.lit(1), F.lit(blocks)), lambda at: F.get("keys", (at * spacing).cast("int")))
@@ -37,4 +42,4 @@ def with_block(rows: DataFrame, key: str, blocks: int) -> DataFrame:
     passed = F.aggregate(
         halvings, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= F.col(key), at + step).otherwise(at)
     )
-    return rows.withColumn("block", passed)
+    return rows.withColumn("block", passed), blocks

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storekeep.llm.batches import scramble
-from storekeep.llm.blocks import block_count, with_block
+from storekeep.llm.blocks import with_block
 
 _ROUNDS = 8
 
@@ -89,11 +89,10 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
 
 def _numbered(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Each ``row`` as a struct with its ``row_number`` from 0, and how many there are."""
-    blocks = block_count(rows)
     packed = rows.select(F.struct("*").alias("row"))
     hashable = F.to_json("row") if "map<" in packed.schema.simpleString() else F.col("row")
     order = F.struct(F.col("row")[key].alias("key"), F.xxhash64(hashable).alias("tie"))
-    placed = with_block(packed.withColumn("order", order), "order", blocks)
+    placed, blocks = with_block(packed.withColumn("order", order), "order")
     sizes = dict(placed.groupBy("block").count().collect())
     *starts, total = accumulate((sizes.get(block, 0) for block in range(blocks)), initial=0)
     start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), "block")

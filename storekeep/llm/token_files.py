@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storekeep.llm.batches import arrow_schema, slices, text_or_empty
-from storekeep.llm.blocks import block_count, with_block
+from storekeep.llm.blocks import shuffle_partitions, with_block
 from storekeep.llm.seekable import FrameReader, write_frames
 from storekeep.llm.storage import deal_files, new_file, open_file, unused_folder
 from storekeep.llm.tokenizing import SLICE_BYTES, TextEncoder
@@ -39,7 +39,7 @@ def write_token_files(
     A null text is empty, and so only the end id. Rows without an id come first. Rows with the same id are all
     written, ordered by a hash of their texts. An empty table gives a manifest without files.
     """
-    spark, blocks, schema = documents.sparkSession, block_count(documents), arrow_schema(_MANIFEST)
+    spark, schema = documents.sparkSession, arrow_schema(_MANIFEST)
     root, encoder = unused_folder(spark, folder), TextEncoder(spark, tokenizer_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -57,7 +57,7 @@ def write_token_files(
             yield pa.record_batch([[value] for value in (name, *totals)], schema=schema)
 
     order = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("tie"))
-    placed = with_block(documents.select(order.alias("order"), text_or_empty().alias("text")), "order", blocks)
+    placed, blocks = with_block(documents.select(order.alias("order"), text_or_empty().alias("text")), "order")
     ordered = placed.repartitionById(blocks, "block").sortWithinPartitions("order").select("order.doc_id", "text")
     ordered.mapInArrow(write_block, _MANIFEST).write.parquet(f"{root}/_manifest/files")
 
@@ -83,7 +83,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
         listed = deal_files(files).mapInArrow(_list_frames, "path string, start bigint, frame bigint, doc_id bigint")
         found = listed.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
         files = found.groupBy("path", "start").agg(F.sort_array(F.collect_list("frame")).alias("frames"))
-        files = files.repartition(block_count(files))
+        files = files.repartition(shuffle_partitions(files))
     return files.mapInArrow(partial(_read_frames, schema=arrow_schema(_DOCUMENTS)), _DOCUMENTS)
 
 

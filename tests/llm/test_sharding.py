@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from storekeep.llm import jobs
+from storekeep.llm import blocks, jobs
 from storekeep.llm.sharding import FeistelPermutation, assign_shards
 from tests.build import frame, tuples
 from tests.llm.corpus import assert_clashing_columns_survive, documents, odd_rows, sample_texts, with_clashing_columns
@@ -56,6 +57,16 @@ def test_a_key_with_a_third_of_the_rows_is_numbered_by_several_tasks(spark):
     assert len({row.task for row in placed if row.url == "hot"}) > 1
 
 
+def test_more_rows_are_numbered_by_more_tasks_and_get_the_same_places(spark, monkeypatch):
+    rows = documents(spark, [(n, "same") for n in range(6000)])
+    expected = tuples(assign_shards(rows, 8))
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 300)
+    placed = assign_shards(rows, 8).withColumn("task", F.spark_partition_id()).collect()
+    per_task = Counter(row.task for row in placed)
+    assert len(per_task) == 20 and max(per_task.values()) < 450
+    assert sorted(row[:-1] for row in placed) == expected
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = with_clashing_columns(documents(spark, odd_rows()))
     extras = {"Shard": F.lit("old"), "tags": F.create_map(F.lit("a"), "doc_id")}
