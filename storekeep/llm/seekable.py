@@ -7,7 +7,7 @@ two sizes and the low 32 bits of the XXH64 of its content, so a reader can fetch
 
 import struct
 from collections.abc import Iterable
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,17 @@ class CorruptTokenFile(ValueError):
     """A token file is cut off, or a frame does not match its checksum."""
 
 
-def write_frames(stream: BinaryIO, documents: Iterable[tuple[int | None, np.ndarray]], width: int) -> tuple[int, int]:
-    """Write a whole file of ids of ``width`` bytes, and return how many documents and ids it holds."""
+class Contents(NamedTuple):
+    """How much a file holds, and the range of its documents' ids, if any has one."""
+
+    n_documents: int
+    n_tokens: int
+    min_doc_id: int | None
+    max_doc_id: int | None
+
+
+def write_frames(stream: BinaryIO, documents: Iterable[tuple[int | None, np.ndarray]], width: int) -> Contents:
+    """Write a whole file of ids of ``width`` bytes, and tell what it holds."""
     compressor, entries, names = zstandard.ZstdCompressor(level=1), [], []
     for doc_id, ids in documents:
         content = ids.astype(f"<u{width}").tobytes()
@@ -42,7 +51,8 @@ def write_frames(stream: BinaryIO, documents: Iterable[tuple[int | None, np.ndar
     table = np.array(entries, _ENTRY)
     footer = struct.pack(_FOOTER, len(table), _HAS_CHECKSUMS, _FOOTER_MAGIC)
     stream.write(_skippable(_SEEK_TABLE_MAGIC, table.tobytes() + footer))
-    return len(names), int(table["size"].sum()) // width
+    named = [doc_id for doc_id, unnamed in names if not unnamed]
+    return Contents(len(names), int(table["size"].sum()) // width, min(named, default=None), max(named, default=None))
 
 
 class FrameReader:

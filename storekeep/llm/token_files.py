@@ -15,16 +15,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storekeep.llm.batches import arrow_schema, slices, text_or_empty
+from storekeep.llm.batches import arrow_schema, ranges, slices, text_or_empty
 from storekeep.llm.blocks import shuffle_partitions, with_block
-from storekeep.llm.seekable import FrameReader, write_frames
+from storekeep.llm.seekable import Contents, FrameReader, write_frames
 from storekeep.llm.storage import deal_files, new_file, open_file, unused_folder
 from storekeep.llm.tokenizing import SLICE_BYTES, TextEncoder
 from storekeep.sources.files import SharedPath
+from storekeep.workspace import write_through
 
 FILE_TOKENS = 1 << 27
 
-_MANIFEST = "file string, n_documents bigint, n_tokens bigint"
+_MANIFEST = "file string, n_documents bigint, n_tokens bigint, min_doc_id bigint, max_doc_id bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, ids binary"
 _FILE_DOCUMENTS = 1 << 19
 _TOKENS_AT_ONCE = 1 << 20
@@ -63,30 +64,50 @@ def write_token_files(
 
 
 def token_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's ``path``, ``n_documents`` and ``n_tokens``, and its ``start``: the ids in all files before it."""
+    """Each file's ``path``, counts and range of document ids, and its ``start``: the ids in all files before it."""
     before = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     path = F.concat(F.lit(f"{SharedPath(spark, folder).absolute()}/"), "file")
     files = spark.read.schema(_MANIFEST).parquet(f"{folder}/_manifest/files")
-    return files.select(path.alias("path"), "n_documents", "n_tokens", before.alias("start"))
+    return files.select(path.alias("path"), *Contents._fields, before.alias("start"))
 
 
 def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``start`` (the ids of all earlier documents) and ``ids``, packed as little-endian 32-bit numbers.
 
-    With ``wanted``, only the frames of its ``doc_id`` values are read and unpacked; ids that the files lack give no
-    row. A frame that fails its checksum fails the read.
+    With ``wanted``, only the files whose range covers one of its ``doc_id`` values are opened, and only those
+    documents' frames are read and unpacked. Null ids and those that the files lack give no row. A frame that fails its
+    checksum fails the read.
     """
-    files = token_file_manifest(spark, folder).select("path", "start")
+    files = token_file_manifest(spark, folder)
     if wanted is None:
-        files = deal_files(files).withColumn("frames", F.lit(None).cast("array<bigint>"))
+        files = deal_files(files.select("path", "start")).withColumn("frames", F.lit(None).cast("array<bigint>"))
     else:
-        listed = deal_files(files).mapInArrow(_list_frames, "path string, start bigint, frame bigint, doc_id bigint")
-        found = listed.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+        doc_ids = write_through(wanted.select(F.col("doc_id").cast("bigint")).dropna().distinct())
+        covering = deal_files(write_through(_covering_files(files, doc_ids)))
+        listed = covering.mapInArrow(_list_frames, "path string, start bigint, frame bigint, doc_id bigint")
+        found = listed.join(doc_ids, "doc_id", "left_semi")
         files = found.groupBy("path", "start").agg(F.sort_array(F.collect_list("frame")).alias("frames"))
         files = files.repartition(shuffle_partitions(files))
     return files.mapInArrow(partial(_read_frames, schema=arrow_schema(_DOCUMENTS)), _DOCUMENTS)
 
 
+def _covering_files(manifest: DataFrame, doc_ids: DataFrame) -> DataFrame:
+    """``path`` and ``start`` of the files whose range covers one of the ids.
+
+    The ranges ascend, so tasks search them by bisection. They take 24 bytes for a file of :data:`FILE_TOKENS` ids.
+    """
+    spans = manifest.select("start", "min_doc_id", "max_doc_id").dropna().toArrow().sort_by("start")
+    starts, lows, highs = (column.to_numpy() for column in spans.columns)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            first, end = np.searchsorted(highs, ids), np.searchsorted(lows, ids, "right")
+            yield pa.record_batch({"start": starts[np.unique(ranges(first, end - first))]})
+
+    return manifest.join(doc_ids.mapInArrow(locate, "start bigint").distinct(), "start").select("path", "start")
+
+
 def _one_file(documents: Iterator[tuple], file_tokens: int) -> Iterator[tuple]:
     """Take documents until a file is full. The rest stay in the iterator."""
     tokens = 0
