@@ -36,6 +36,9 @@ TITLES = {
     "male": "Mr Herr Monsieur Sr Señor господин Господин 先生",
     "unknown": "Dr Prof",
 }
+# How people introduce themselves, and the small words that stand before a surname and are left as they are.
+_INTRODUCTION = "[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m'appelle|[Mm]e llamo|[Мм]еня зовут"
+_PARTICLE = "da|de|de la|del|di|du|van|van den|van der|von"
 
 _GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
 _GENDER_OF_NAME = {
@@ -51,36 +54,42 @@ _WORD = f"(?:O'|Ma?c)?{_CAPITALISED}(?:-{_CAPITALISED})*"
 _HAN_TITLE = "|".join(title for title in _GENDER_OF_TITLE if re.match(_HAN, title))
 _TITLE = "|".join(title for title in _GENDER_OF_TITLE if not re.match(_HAN, title))
 _KNOWN = "|".join(_GENDER_OF_NAME)
+_SURNAME = f"(?:(?:{_PARTICLE}) )?{_WORD}"
+# Up to three words follow a given name, unless a title or a known given name starts another person.
+_SURNAMES = rf"(?:[A-Z]\. )?(?P<surname>{_SURNAME}(?: (?!(?:{_TITLE}|{_KNOWN})\b){_SURNAME}){{0,2}})\b"
+_SURNAME_WORD = re.compile(f"{_WORD}|{_HAN}")
 _FULL_NAMES = [
-    re.compile(rf"\b(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? )*(?:(?P<given>{_WORD}) )?(?P<surname>{_WORD})\b"),
-    re.compile(rf"\b(?P<given>(?:{_KNOWN})(?:[- ](?:{_KNOWN}))*) (?:[A-Z]\. )?(?P<surname>{_WORD})\b"),
+    re.compile(rf"\b(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? )*(?:(?P<given>{_WORD}) )?{_SURNAMES}"),
+    re.compile(rf"\b(?P<given>(?:{_KNOWN})(?:[- ](?:{_KNOWN}))*) {_SURNAMES}"),
+    re.compile(rf"\b(?:{_INTRODUCTION}) (?!(?:{_TITLE}|{_KNOWN})\b)(?P<given>{_WORD}) {_SURNAMES}"),
     re.compile(
         f"(?P<surname>[{SURNAME_PARTS['han'][0].replace(' ', '')}])(?P<given>{_HAN}{{1,2}}?)??(?P<title>{_HAN_TITLE})"
     ),
 ]
 
 # A text that this pattern does not match has no name.
-NAME_HINT = f"(?:{_TITLE}|{_KNOWN})\\.? [A-ZÀ-ÞА-ЯЁ]|{_HAN_TITLE}"
+NAME_HINT = f"(?:{_TITLE}|{_KNOWN}|{_INTRODUCTION})\\.? (?:(?:{_PARTICLE}) )?[A-ZÀ-ÞА-ЯЁ]|{_HAN_TITLE}"
 
 
 def find_name_parts(text: str) -> Iterator[tuple[int, int, str, str]]:
     """Start, end, kind and style of each mention of a given name or surname.
 
-    A name is recognised by a title or a known given name. Its parts are then also found where they stand alone or in
-    capitals in the same text. The style is the script, and for a given name the gender too.
+    A name is recognised by a title, an introduction or a known given name. Middle names, patronymics and second
+    surnames count as surnames. Its parts are then also found where they stand alone or in capitals in the same text.
+    The style is the script, and for a given name the gender too.
     """
     parts = {}
     for name in (match for pattern in _FULL_NAMES for match in pattern.finditer(text)):
-        script = script_of(name["surname"])
-        found = [("surname", "surname", script)]
+        surnames = _SURNAME_WORD.finditer(text, *name.span("surname"))
+        found = [(*word.span(), "surname", script_of(word[0])) for word in surnames]
         if name["given"]:
-            by_title = _GENDER_OF_TITLE.get(name.groupdict().get("title"))
+            by_title = _GENDER_OF_TITLE.get(name.groupdict().get("title"), "unknown")
             gender = _GENDER_OF_NAME.get(re.split("[- ]", name["given"])[0], by_title)
-            found.append(("given", "given_name", f"{script_of(name['given'])} {gender}"))
-        for group, kind, style in found:
-            yield *name.span(group), kind, style
-            if script != "han":
-                parts[name[group]] = parts[name[group].upper()] = parts.get(name[group], (kind, style))
+            found.append((*name.span("given"), "given_name", f"{script_of(name['given'])} {gender}"))
+        yield from found
+        for start, end, kind, style in found:
+            if script_of(part := text[start:end]) != "han":
+                parts[part] = parts[part.upper()] = parts.get(part, (kind, style))
     for word in re.finditer(r"(?:O')?\w+(?:-\w+)*", text) if parts else ():
         if word[0] in parts:
             yield *word.span(), *parts[word[0]]
@@ -92,8 +101,8 @@ def plain_name(written: str) -> str:
 
 
 def plain_surname(written: str) -> str:
-    """A surname in lower case and, if Russian, in its masculine form, which a family shares."""
-    return re.sub("(?<=ов|ев|ин)а$", "", written.casefold())
+    """A surname in lower case. A Russian one, or a patronymic, loses its gender ending, so that a family shares it."""
+    return re.sub("(?:(?<=ов|ев|ин)а|(?<=ов|ев)(?:ич|на))$", "", written.casefold())
 
 
 def make_given_name(style: str, random: Random, extra: int) -> str:
