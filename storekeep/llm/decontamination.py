@@ -16,6 +16,7 @@ from storekeep.llm.batches import (
     arrow_schema,
     byte_view,
     cut_at,
+    ranges,
     slices,
     spare_name,
     split_words,
@@ -29,6 +30,7 @@ _MATCHES = """
     doc_id bigint, text_hash bigint, item_id bigint, word_offset bigint, cosine double, lcs_share double,
     answer_found boolean"""
 _COSINES_AT_ONCE = 1 << 18
+_TERM_FLAGS_AT_ONCE = 1 << 22
 _CLOSING_WORDS = 3
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_PUNCTUATION = r"[^\pL\pM\pN\x00-\x7F]"
@@ -39,10 +41,13 @@ _UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 class Retrieval:
     """The settings of the search.
 
-    A corpus passage and a benchmark passage are candidates from a cosine of ``min_cosine`` in ``rank`` dimensions.
-    The first must also have words that make up ``min_overlap`` of the second's TF-IDF weight. The item is then held
-    against the words around the passage. It is found if their longest common subsequence is ``copy_share`` of the
-    item, or ``paraphrase_share`` with the answer there too. An item of fewer than ``min_item_words`` proves nothing.
+    A corpus passage and a benchmark passage are candidates from a cosine of ``min_cosine`` in ``rank`` dimensions,
+    times the share of a passage that the item can fill. The first must also have words that make up ``min_overlap``
+    of the second's TF-IDF weight. Passages that share a run of ``min_item_words`` are candidates at any cosine, so no
+    copy is hidden by the words around it. An item of fewer words proves nothing.
+
+    The item is then held against the words around the passage. It is found if their longest common subsequence is
+    ``copy_share`` of the item, or ``paraphrase_share`` with the answer there too.
 
     The benchmark is searched for in blocks of about ``block_bytes``, which bounds what is sent to every task.
     """
@@ -143,6 +148,23 @@ class _Items:
         return lcs_length(words, around) / len(words), answered
 
 
+class _Runs:
+    """The runs of ``length`` words in the benchmark's passages, ordered by their hashes."""
+
+    def __init__(self, wanted: Passages, length: int):
+        self._length, self._width = max(1, length), len(wanted)
+        hashes, passages = wanted.runs(self._length)
+        order = np.argsort(hashes)
+        self._hashes, self._passages = hashes[order], passages[order]
+
+    def shared_with(self, passages: Passages) -> np.ndarray:
+        """The pairs with a run in common, as sorted flat places in a matrix of corpus by benchmark passages."""
+        hashes, found = passages.runs(self._length)
+        first = np.searchsorted(self._hashes, hashes)
+        counts = np.searchsorted(self._hashes, hashes, side="right") - first
+        return np.unique(np.repeat(found, counts) * self._width + self._passages[ranges(first, counts)])
+
+
 def _search(texts: DataFrame, items: _Items, settings: Retrieval) -> DataFrame:
     """Texts are split into words once. The fit and the search then read the far smaller term numbers."""
     corpus = write_through(with_computed(texts, [F.col("terms")], "terms binary", lambda some: [items.pack(some)]))
@@ -150,9 +172,10 @@ def _search(texts: DataFrame, items: _Items, settings: Retrieval) -> DataFrame:
 
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = np.ascontiguousarray(space.directions(items.passages).T)
+        runs = _Runs(items.passages, settings.min_item_words)
         for batch in slices(batches, "terms", SLICE_BYTES):
             passages = Passages(batch["terms"], items.terms)
-            candidates = _candidates(passages, items.passages, queries, space, settings)
+            candidates = _candidates(passages, items.passages, queries, space, runs, settings)
             rows = [
                 (batch["doc_id"][row].as_py(), batch["text_hash"][row].as_py(), items.ids[item], *evidence)
                 for (row, item), evidence in _confirmed(candidates, passages, items, settings).items()
@@ -164,19 +187,28 @@ def _search(texts: DataFrame, items: _Items, settings: Retrieval) -> DataFrame:
 
 
 def _candidates(
-    passages: Passages, wanted: Passages, queries: np.ndarray, space: LatentSpace, settings: Retrieval
+    passages: Passages, wanted: Passages, queries: np.ndarray, space: LatentSpace, runs: _Runs, settings: Retrieval
 ) -> Iterator[tuple[int, int, float]]:
-    """Corpus passage, item and cosine of each pair of passages that is close in latent space and shares words."""
-    directions, step = space.directions(passages), 1 + _COSINES_AT_ONCE // len(wanted)
+    """Corpus passage, item and cosine of each pair that is close in latent space and shares words, or shares a run."""
+    width, directions, copied = len(wanted), space.directions(passages), runs.shared_with(passages)
+    step = 1 + min(_COSINES_AT_ONCE // width, _TERM_FLAGS_AT_ONCE // wanted.terms)
+    bounds = (settings.min_cosine * np.clip(wanted.text_lengths(), 1, PASSAGE_WORDS) / PASSAGE_WORDS).astype(np.float32)
+    words, present = wanted.words(), np.zeros(step * wanted.terms, bool)
+    weights = space.weights[words]
+    needed = settings.min_overlap * weights.sum(axis=1)
     for start in range(0, len(passages), step):
         cosines = directions[start : start + step] @ queries
-        close = np.flatnonzero(cosines >= settings.min_cosine)
-        found, asked = np.divmod(close + start * len(wanted), len(wanted))
-        words = wanted.words(asked)
-        weights = space.weights[words]
-        shared = (words[:, :, None] == passages.words(found)[:, None, :]).any(axis=2)
-        real = (weights * shared).sum(axis=1) >= settings.min_overlap * weights.sum(axis=1)
-        yield from zip(found[real], wanted.owners[asked[real]], cosines.ravel()[close[real]].tolist(), strict=True)
+        close = np.flatnonzero(cosines >= bounds)
+        found, asked = np.divmod(close, width)
+        flags = np.arange(len(cosines))[:, None] * wanted.terms + passages.words(slice(start, start + step))
+        present[flags] = True
+        shared = present.take(found[:, None] * wanted.terms + words[asked])
+        present[flags] = False
+        real = np.einsum("ij,ij->i", weights[asked], shared) >= needed[asked]
+        first, last = np.searchsorted(copied, [start * width, (start + step) * width])
+        pairs = np.union1d(close[real], copied[first:last] - start * width)
+        found, asked = np.divmod(pairs, width)
+        yield from zip(found + start, wanted.owners[asked], cosines.ravel()[pairs].tolist(), strict=True)
 
 
 def _confirmed(candidates: Iterator[tuple], passages: Passages, items: _Items, settings: Retrieval) -> dict:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from storekeep.llm.batches import byte_view, ranges, slices
+from storekeep.llm.batches import byte_view, ranges, scramble, slices
 
 PASSAGE_WORDS = 32
 SLICE_BYTES = 1 << 17
@@ -55,6 +55,21 @@ class Passages:
         """The term numbers of these passages, a row each."""
         return np.hstack([self._halves[self._fronts[which]], self._halves[self._fronts[which] + 1]])
 
+    def text_lengths(self) -> np.ndarray:
+        """For each passage, the number of words in its whole text."""
+        return np.diff(self._bounds)[self.owners]
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of each run of so many vocabulary words in a text, and the last passage that has its first word."""
+        unknown = np.append(0, np.cumsum(self._words == 0))
+        starts = np.flatnonzero(unknown[length:] == unknown[:-length])
+        passages = np.searchsorted(self._bounds[self.owners] + self.offsets, starts, side="right") - 1
+        inside = starts + length <= self._bounds[self.owners[passages] + 1]
+        starts, hashes = starts[inside], np.zeros(inside.sum(), np.uint64)
+        for place in range(length):
+            hashes = scramble(hashes + self._words[starts + place])
+        return hashes, passages[inside]
+
     def frequencies(self) -> np.ndarray:
         """In how many passages each term is. Entry 0 is the number of passages."""
         ordered = np.sort(self.words().astype(np.int32), axis=1)

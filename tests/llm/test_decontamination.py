@@ -115,6 +115,28 @@ def test_recall_with_far_more_items_than_dimensions(spark):
     assert copies >= 0.99 and paraphrases >= 0.9
 
 
+def test_recall_in_each_length_band_among_thousands_of_items(spark):
+    bands = [range(8, 15), range(15, 21), range(21, 33), range(33, 60)]
+    items = [(n, prose(10_000 + n, random.Random(n).choice(bands[n % 4]))) for n in range(2000)]
+    texts = [text for _, text in items] + [reworded(text, 0.2, n) for n, text in items]
+    rows = [(n, f"{prose(n, n % 97)} {text} {prose(n + 5000, 60)}") for n, text in enumerate(texts)]
+    found = tuples(find_benchmark_items(documents(spark, rows), benchmark(spark, items)), "doc_id", "item_id")
+    hits = Counter((doc_id // 2000, item_id % 4) for doc_id, item_id in found if doc_id % 2000 == item_id)
+    copies, paraphrases = ([hits[edited, band] for band in range(4)] for edited in (0, 1))
+    assert copies == [500] * 4 and min(paraphrases) >= 495, (copies, paraphrases)
+    # Among eight million pairs, a document may have most of a very short item by chance.
+    assert hits.total() >= 0.999 * len(found)
+
+
+def test_a_copy_is_found_at_any_place_whatever_its_cosine(spark):
+    item = prose(1, 8).split()
+    rows = [(n, " ".join([prose(n + 2, n), *item, prose(n + 90, n % 3 * 20)])) for n in range(50)]
+    halves = [(50, " ".join(item[:4])), (51, " ".join(item[4:]))]
+    corpus, items = documents(spark, rows + halves).coalesce(1), benchmark(spark, [(1, " ".join(item))])
+    found = find_benchmark_items(corpus, items, Retrieval(min_cosine=float("inf")))
+    assert tuples(found, "doc_id", "lcs_share") == [(n, 1.0) for n in range(50)]
+
+
 def test_odd_rows_and_clashing_columns_with_the_benchmark_in_blocks(spark):
     ending = " ".join(prose(0, 30_000).split()[-20:])
     items = benchmark(spark, [(1, prose(1, 80)), (1, prose(1, 80)), (2, None), (3, "?!"), (None, ending)])
