@@ -31,7 +31,6 @@ _MATCHES = """
     answer_found boolean"""
 _COSINES_AT_ONCE = 1 << 18
 _TERM_FLAGS_AT_ONCE = 1 << 22
-_CLOSING_WORDS = 3
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_PUNCTUATION = r"[^\pL\pM\pN\x00-\x7F]"
 _UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
@@ -46,8 +45,11 @@ class Retrieval:
     of the second's TF-IDF weight. Passages that share a run of ``min_item_words`` are candidates at any cosine, so no
     copy is hidden by the words around it. An item of fewer words proves nothing.
 
-    The item is then held against the words around the passage. It is found if their longest common subsequence is
-    ``copy_share`` of the item, or ``paraphrase_share`` with the answer there too.
+    The item is then held against the words around the passage. It is found if they have ``copy_run_words`` of its
+    words side by side, or if their longest common subsequence is ``copy_share`` of the item. ``paraphrase_share`` is
+    enough if the item's answer is there too, or if it has none. A few scattered or commonplace words can agree by
+    chance, though. So without an answer, a paraphrase of fewer than ``copy_run_words`` must lie within twice the
+    item's length, and one of fewer than ``min_item_words`` must also have ``paraphrase_share`` of the item's weight.
 
     The benchmark is searched for in blocks of about ``block_bytes``, which bounds what is sent to every task.
     """
@@ -59,14 +61,15 @@ class Retrieval:
     paraphrase_share: float = 0.55
     min_item_words: int = 8
     block_bytes: int = MEGABYTE
+    copy_run_words: int = 13
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, settings: Retrieval = Retrieval()) -> DataFrame:
     """One row per document row and benchmark item found in it, with the evidence.
 
-    ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. Where there is no answer, the item's last three
-    words stand in, as in a completion task. Words are lower-cased runs of letters and digits, and single characters
-    in scripts without spaces. The terms are the benchmark's words, since no other word adds to a cosine with it.
+    ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. Words are lower-cased runs of letters and digits,
+    and single characters in scripts without spaces. The terms are the benchmark's words, since no other word adds to
+    a cosine with it.
 
     Null and empty texts match nothing. Ids may be null or repeated; ``text_hash`` tells which text is meant.
     """
@@ -129,7 +132,10 @@ class _Items:
         self.vocabulary = plain_words(pa.concat_arrays([texts, answers]))[0].unique()
         self.terms = len(self.vocabulary) + 1
         self.passages = Passages(self.pack(texts), self.terms)
-        self._answers = Passages(self.pack(answers), self.terms)
+        self.answers = Passages(self.pack(answers), self.terms)
+        # In a run, it takes two Han characters or four other unspaced letters to prove as much as a word.
+        letters = [pc.match_substring_regex(self.vocabulary, script) for script in (r"\p{Han}", _UNSPACED_LETTER)]
+        self._sizes = [0, *np.select([np.asarray(found) for found in letters], [0.5, 0.25], 1).tolist()]
 
     def pack(self, texts: pa.Array) -> pa.Array:
         """Each text as the bytes of its words' term numbers."""
@@ -138,14 +144,20 @@ class _Items:
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1)) * numbers.itemsize
         return cut_at(numbers, bounds).cast(pa.binary())
 
-    def compare(self, item: int, text: np.ndarray, offset: int) -> tuple[float, bool]:
-        """The share of an item that the words around a passage have in order, and whether they have its answer."""
-        words, answer = self.passages.text(item).tolist(), self._answers.text(item).tolist()
-        reach = len(words) + len(answer)
-        around = text[max(0, offset - reach) : offset + PASSAGE_WORDS + reach].tolist()
-        answer = answer or words[-_CLOSING_WORDS:]
-        answered = any(around[at : at + len(answer)] == answer for at, word in enumerate(around) if word == answer[0])
-        return lcs_length(words, around) / len(words), answered
+    def around(self, item: int, text: np.ndarray, offset: int) -> list[int]:
+        """A passage with room for an item and its answer on either side."""
+        reach = len(self.passages.text(item)) + len(self.answers.text(item))
+        return text[max(0, offset - reach) : offset + PASSAGE_WORDS + reach].tolist()
+
+    def longest_run(self, words: Sequence[int], text: Sequence[int]) -> float:
+        """The most words that stand side by side in both."""
+        places, ending, longest = {}, {}, 0
+        for place, word in enumerate(words):
+            places.setdefault(word, []).append(place)
+        for word in text:
+            ending = {place: ending.get(place - 1, 0) + self._sizes[word] for place in places.get(word, ())}
+            longest = max([longest, *ending.values()])
+        return longest
 
 
 class _Runs:
@@ -178,7 +190,7 @@ def _search(texts: DataFrame, items: _Items, settings: Retrieval) -> DataFrame:
             candidates = _candidates(passages, items.passages, queries, space, runs, settings)
             rows = [
                 (batch["doc_id"][row].as_py(), batch["text_hash"][row].as_py(), items.ids[item], *evidence)
-                for (row, item), evidence in _confirmed(candidates, passages, items, settings).items()
+                for (row, item), evidence in _confirmed(candidates, passages, items, space, settings).items()
             ]
             if rows:
                 yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
@@ -211,15 +223,39 @@ def _candidates(
         yield from zip(found + start, wanted.owners[asked], cosines.ravel()[pairs].tolist(), strict=True)
 
 
-def _confirmed(candidates: Iterator[tuple], passages: Passages, items: _Items, settings: Retrieval) -> dict:
-    """For each row and item, the evidence at the first passage with the longest common subsequence, if it suffices."""
+def _confirmed(
+    candidates: Iterator[tuple], passages: Passages, items: _Items, space: LatentSpace, settings: Retrieval
+) -> dict:
+    """For each row and item, the evidence at the first passage with the longest common subsequence that suffices."""
     best, shares = {}, {}
     for passage, item, cosine in candidates:
         row, offset = int(passages.owners[passage]), int(passages.offsets[passage])
         if shares.get((row, item)) == 1 or len(items.passages.text(item)) < settings.min_item_words:
             continue
-        share, answered = items.compare(item, passages.text(row), offset)
-        needed = settings.paraphrase_share if answered else settings.copy_share
-        if share >= needed and share > shares.get((row, item), 0):
+        words, answer = items.passages.text(item).tolist(), items.answers.text(item).tolist()
+        around = items.around(item, passages.text(row), offset)
+        kept = lcs_length(words, around)
+        if (share := kept / len(words)) <= shares.get((row, item), 0):
+            continue
+        answered = bool(answer) and any(around[at : at + len(answer)] == answer for at in range(len(around)))
+        backed = answered if answer else _beyond_chance(words, around, kept, space, settings)
+        needed = settings.paraphrase_share if backed else settings.copy_share
+        if share >= needed or items.longest_run(words, around) >= settings.copy_run_words:
             best[row, item], shares[row, item] = (offset, round(cosine, 3), share, answered), share
     return best
+
+
+def _beyond_chance(words: list[int], text: list[int], kept: int, space: LatentSpace, settings: Retrieval) -> bool:
+    """Whether a common subsequence of ``kept`` words makes a paraphrase without an answer to back it."""
+    if kept / len(words) < settings.paraphrase_share:
+        return False
+    if kept >= settings.copy_run_words:
+        return True
+    weights, span = space.weights[words], 2 * len(words)
+    for start in range(max(1, len(text) - span + 1)):
+        stretch = text[start : start + span]
+        if (close := lcs_length(words, stretch)) / len(words) >= settings.paraphrase_share:
+            weight = weights[[word in stretch for word in words]].sum()
+            if close >= settings.min_item_words or weight >= settings.paraphrase_share * weights.sum():
+                return True
+    return False

@@ -105,6 +105,24 @@ def test_copies_and_answered_paraphrases_are_found_and_near_misses_are_not(spark
     assert found == [(0, 7, 1.0, False), (1, 7, 1.0, False), (2, 7, 0.65, True)]
 
 
+def test_without_an_answer_paraphrases_need_no_closing_words_and_long_runs_suffice(spark):
+    words = [f"term{n}" for n in range(59)]
+    changed = ["swapped" if n % 10 in (2, 5, 8) else word for n, word in enumerate(words)]
+    planted = [changed, words[:30], words[20:33], words[20:32], words[::2]]
+    rows = [(n, f"{prose(n, 37 * n)} {' '.join(text)} {prose(n + 50, 90)}") for n, text in enumerate(planted)]
+    found = find_benchmark_items(documents(spark, rows), benchmark(spark, [(7, " ".join(words))]))
+    assert tuples(found, "doc_id", "lcs_share") == [(0, 41 / 59), (1, 30 / 59), (2, 13 / 59)]
+
+
+def test_commonplace_words_and_a_few_unspaced_letters_prove_nothing(spark):
+    letters = "".join(map(chr, range(0x3041, 0x3091))) + "".join(map(chr, range(0x30A1, 0x30F1)))
+    items = benchmark(spark, [(1, "which of the following is a noble gas"), (2, letters)])
+    texts = ["which of the following is prime", letters[:20], letters[:52], "which one is a noble gas"]
+    rows = [*enumerate(texts), *((n, f"a following is the which of {prose(n, 20)}") for n in range(10, 40))]
+    found = find_benchmark_items(documents(spark, rows), items, Retrieval(min_cosine=0, min_overlap=0))
+    assert tuples(found, "doc_id", "item_id") == [(2, 2), (3, 1)]
+
+
 def test_recall_with_far_more_items_than_dimensions(spark):
     items = [(n, prose(10_000 + n, 15 + n % 50)) for n in range(1500)]
     texts = [reworded(text, 0.2 * (n % 2), n) for n, text in items[:400]]
