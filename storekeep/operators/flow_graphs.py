@@ -1,53 +1,76 @@
 """The order in which the jobs of a flow can run."""
 
-from collections.abc import Iterator
-from contextlib import suppress
-from graphlib import CycleError, TopologicalSorter
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storekeep.operators.graphs import cycle_groups, shortest_distances
 from storekeep.operators.ordering import latest_by
 from storekeep.operators.projects import graph_nodes
 from storekeep.operators.replies import REPLY_ORDER, usable_replies
 from storekeep.operators.runs import FLOW
+from storekeep.operators.skew import balanced_join
+from storekeep.workspace import store_and_sum, write_through
+
+_JOB = ["flow", "target"]
+_PARENT = ["flow", "source"]
 
 
 def job_stages(replies: DataFrame) -> DataFrame:
     """Each job of each flow's newest graph, with its stage and the number of its parents that do not exist.
 
     A job without parents is at stage 1, any other one stage after its last parent. A job on a cycle, or
-    behind one, can never run and has no stage. A graph arrives whole in one reply, so it is ordered in place.
+    behind one, can never run and has no stage.
     """
     graphs = (
         usable_replies(replies, "graph")
         .where(F.col("project_name").isNotNull() & F.col("flow_id").isNotNull())
         .select(*FLOW, *REPLY_ORDER, graph_nodes(F.col("body")).alias("nodes"))
     )
-    newest = latest_by(graphs, FLOW, REPLY_ORDER).where(F.col("nodes").isNotNull())
-    return newest.select(*FLOW, F.inline(_staged(F.col("nodes"))))
-
-
-def _staged(nodes: Column) -> Column:
-    job_type = pa.struct({"job_id": pa.string(), "stage": pa.int32(), "missing_parents": pa.int32()})
-
-    def staged_jobs(graph: list[dict | None]) -> Iterator[tuple]:
-        parents = {}
-        for node in graph:
-            if node and node["id"] is not None:
-                parents.setdefault(node["id"], set()).update(set(node["in"] or ()) - {None})
-        order = TopologicalSorter({job: parents.keys() & listed for job, listed in parents.items()})
-        with suppress(CycleError):
-            order.prepare()
-        stages = {}
-        for stage, ready in enumerate(iter(order.get_ready, ()), 1):
-            stages |= dict.fromkeys(ready, stage)
-            order.done(*ready)
-        return ((job, stages.get(job), len(listed.difference(parents))) for job, listed in parents.items())
-
-    @F.arrow_udf("array<struct<job_id: string, stage: int, missing_parents: int>>")
-    def stage_graphs(graphs: pa.Array) -> pa.Array:
-        return pa.array([list(staged_jobs(graph.as_py() or ())) for graph in graphs], pa.list_(job_type))
-
-    return stage_graphs(nodes)
+    # As a struct, a flow's key equals itself even where a part of it is null.
+    nodes = latest_by(graphs, FLOW, REPLY_ORDER).select(F.struct(*FLOW).alias("flow"), F.inline("nodes"))
+    listed = nodes.dropna(subset="id").select("flow", F.explode_outer("in"), "id").toDF(*_PARENT, "target")
+    listed = write_through(listed.distinct())
+    jobs, waits = listed.select(*_JOB).distinct(), listed.dropna(subset="source")
+    edges = write_through(balanced_join(waits, jobs.toDF(*_PARENT), _PARENT, "left_semi"))
+    missing = balanced_join(waits, jobs.toDF(*_PARENT), _PARENT, "left_anti").groupBy(*_JOB).count()
+
+    stuck = write_through(_stuck_jobs(edges))
+    chains = _longest_chains(write_through(balanced_join(edges, stuck, _JOB, "left_anti")))
+    for facts in (stuck.withColumn("stuck", F.lit(True)), chains, missing):
+        jobs = balanced_join(jobs, facts, _JOB, "left")
+    return jobs.select(
+        "flow.*",
+        F.col("target").alias("job_id"),
+        F.when(F.col("stuck").isNull(), F.coalesce("length", F.lit(0)) + 1).alias("stage"),
+        F.coalesce("count", F.lit(0)).cast("int").alias("missing_parents"),
+    )
+
+
+def _stuck_jobs(edges: DataFrame) -> DataFrame:
+    """The jobs on or behind a cycle. One job per flow is linked to all its cycles, so a single search covers them."""
+    own_parents = edges.where("source = target").select(*_JOB)
+    cyclic = write_through(own_parents.union(cycle_groups(edges, ["flow"]).drop("component")))
+    origins = cyclic.groupBy("flow").agg(F.min("target").alias("origin"))
+    links = balanced_join(edges.unionByName(cyclic, allowMissingColumns=True), origins, ["flow"])
+    source = F.coalesce("source", "origin")
+    links = links.select("flow", source.alias("source"), "target", (source == F.col("origin")).alias("from_origin"))
+    return cyclic.union(shortest_distances(links, ["flow"]).select("flow", "node")).distinct()
+
+
+def _longest_chains(edges: DataFrame) -> DataFrame:
+    """For each target in graphs without cycles, the ``length`` of the longest chain of edges that ends in it.
+
+    A job keeps its longest known chain and that chain's ``source``. At each step it tries its parents' chains, and
+    its source's chain in front of its own, which doubles the length along a line of jobs.
+    """
+    steps = edges.select(*_JOB, "source", F.lit(1).alias("length"))
+    first = steps.groupBy(*_JOB).agg(F.max("source").alias("source"), F.max("length").alias("length"))
+    chains, growing = store_and_sum(first, F.col("length"), write_through)
+    while growing:
+        above = chains.select(*_JOB, "source", "length").toDF(*_PARENT, "start", "before")
+        offers = balanced_join(steps.unionByName(chains.drop("grew")), above, _PARENT, "left")
+        length = F.col("length") + F.coalesce("before", F.lit(0))
+        best = F.max(F.struct(length.alias("length"), F.coalesce("start", "source").alias("source")))
+        longer = offers.groupBy(*_JOB).agg(best["source"], best["length"], best["length"] > F.max("length"))
+        chains, growing = store_and_sum(longer.toDF(*_JOB, "source", "length", "grew"), F.col("grew"), write_through)
+    return chains.select(*_JOB, "length")

@@ -99,3 +99,15 @@ def test_job_stages_match_recursion(spark, tmp_path):
             replies.append((flow * 3 + age, 1, "graph", "p", str(flow), datetime(2024, 3, 1), 200, body))
     stages = flow_job_stages(spark, data_folder(tmp_path, scheduler_replies=replies))
     assert tuples(stages, "flow_id", "job_id", "stage", "missing_parents") == sorted(expected)
+
+
+def test_a_long_flow_is_staged_by_joins(spark, tmp_path, capsys):
+    # A reply made up for the test: a chain with shortcuts from its start, then a job that waits for itself.
+    nodes = [{"id": str(n), "in": [str(n - 1), *["1"][: n - 1]]} for n in range(1, 41)]
+    nodes += [{"id": "loop", "in": ["loop", "40"]}, {"id": "behind", "in": ["loop"]}]
+    reply = (1, 1, "graph", "p", "f", datetime(2024, 3, 1), 200, json.dumps({"nodes": nodes}))
+    stages = flow_job_stages(spark, data_folder(tmp_path, scheduler_replies=[reply]))
+    expected = [(str(n), n, int(n == 1)) for n in range(1, 41)] + [("loop", None, 0), ("behind", None, 0)]
+    assert tuples(stages, "job_id", "stage", "missing_parents") == sorted(expected)
+    stages.explain()
+    assert "Python" not in capsys.readouterr().out
