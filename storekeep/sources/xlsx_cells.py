@@ -1,6 +1,7 @@
 """The cells of spreadsheet files, as a table.
 
-A workbook is a zip archive of XML parts, which a task takes apart with an XML parser, one sheet at a time.
+A workbook is a zip archive of XML parts, which a task takes apart with an XML parser, one sheet at a time. It gives
+the cells, strings, styles and ranges as they are stored, and Spark resolves the references between them.
 """
 
 import io
@@ -10,27 +11,35 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storekeep.operators.skew import balanced_join
 from storekeep.sources.listing import list_files, open_filesystem
+from storekeep.workspace import write_through
 
 # The reader travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINES = "sheet string, row_no bigint, cells map<int, string>, links map<int, string>, problem string"
+# ``key`` is what cells or styles refer to a string, style, number format or shared formula by.
+_RECORDS = """
+    position bigint, kind string, sheet string, row_no bigint, column int, last_row bigint, last_column int,
+    key string, text string, type string, style string, formula string, from_1904 boolean"""
+_BOOK = "_book"
 
 # The built-in number formats that show a date, the East Asian ones included.
 _DATE_FORMATS = {14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 52, 53, 54, 57, 58}
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ElementTree.ParseError, LookupError, ValueError)
 _FILES_PER_TASK = 32
+_RECORDS_PER_BATCH = 10_000
 
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,79 +63,144 @@ def read_lines(workbooks: DataFrame) -> DataFrame:
     yyyy-MM-dd, or a number as stored. Empty cells, and merged ones after the first, are left out. Each sheet also has
     a line 0. A file that cannot be read gives just one row, with its ``problem``.
     """
-    names, schema = workbooks.drop("content").columns, to_arrow_schema(StructType.fromDDL(LINES))
+    names, kind = workbooks.drop("content").columns, F.col("kind")
+    numbered = workbooks.select(F.monotonically_increasing_id().alias(_BOOK), "*")
+    records = write_through(_records(numbered.select(_BOOK, F.struct(_BOOK, *names).alias("file"), "content")))
+    cells = write_through(_cell_values(records))
+    faults = records.where(kind == "problem").select(_BOOK, "file", "position", F.col("text").alias("problem"))
+    problems = (
+        faults.unionByName(cells.dropna(subset="problem").select(*faults.columns))
+        .groupBy(_BOOK)
+        .agg(F.first("file").alias("file"), F.min_by("problem", "position").alias("problem"))
+    )
+    sheets = records.where(kind == "sheet").select(_BOOK, "file", "sheet")
+    lines = _lines(cells, records.where(kind.isin("merge", "link"))).unionByName(sheets, allowMissingColumns=True)
+    return (
+        balanced_join(lines, problems.select(_BOOK), [_BOOK], "left_anti")
+        .unionByName(problems, allowMissingColumns=True)
+        .fillna({"row_no": 0})
+        .select("file.*", "sheet", "row_no", "cells", "links", "problem")
+        .drop(_BOOK)
+    )
+
+
+def _records(workbooks: DataFrame) -> DataFrame:
+    """Replace ``content`` by the records of the file. Those of a damaged file end with a problem."""
+    carried, fields = workbooks.drop("content").schema, StructType.fromDDL(_RECORDS)
+    names, schema = carried.names, to_arrow_schema(fields)
+
+    def parse(content: bytes) -> Iterator[dict]:
+        try:
+            yield from _Workbook(content).records()
+        except _UNREADABLE as error:
+            yield {"kind": "problem", "text": f"{type(error).__name__}: {error}"}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, content in enumerate(batch["content"]):
-                try:
-                    lines = list(_Workbook(content.as_py() or b"").lines())
-                except _UNREADABLE as error:
-                    lines = [(None, 0, None, None, f"{type(error).__name__}: {error}")]
-                own = pa.record_batch(list(zip(*lines, strict=True)), schema=schema)
-                carried = batch.select(names).take([index] * len(lines))
-                yield pa.record_batch([*carried.columns, *own.columns], names=[*names, *schema.names])
-
-    return workbooks.mapInArrow(read, StructType([*workbooks.drop("content").schema, *StructType.fromDDL(LINES)]))
+                records = (record | {"position": n} for n, record in enumerate(parse(content.as_py() or b"")))
+                while some := list(islice(records, _RECORDS_PER_BATCH)):
+                    own, file = pa.RecordBatch.from_pylist(some, schema), batch.select(names).take([index] * len(some))
+                    yield pa.record_batch([*file.columns, *own.columns], names=[*names, *schema.names])
+
+    return workbooks.mapInArrow(read, StructType([*carried, *fields]))
+
+
+def _date_styles(records: DataFrame) -> DataFrame:
+    """Each ``style`` that shows a date, and whether its workbook counts days ``from_1904``."""
+    styles = records.where("kind = 'style'").select(_BOOK, F.col("key").alias("style"), "text", "from_1904")
+    codes = records.where("kind = 'format'").groupBy(_BOOK, "key").agg(F.max_by("text", "position"))
+    own_date = F.regexp_replace("code", r'"[^"]*"|\[[^\]]*\]|[\\_*].', "").rlike("(?i)[yd]")
+    return (
+        balanced_join(styles, codes.toDF(_BOOK, "text", "code"), [_BOOK, "text"], "left")
+        .where(F.coalesce(own_date, F.col("text").try_cast("int").isin(*_DATE_FORMATS)))
+        .select(_BOOK, "style", "from_1904")
+    )
+
+
+def _cell_values(records: DataFrame) -> DataFrame:
+    """Each cell with the ``text`` that it stands for, or with the ``problem`` that keeps it from having one."""
+    cells, group = records.where("kind = 'cell'").drop("from_1904"), [_BOOK, "sheet", "key"]
+    formulas = cells.dropna(subset=["key", "formula"]).groupBy(*group).agg(F.max_by("formula", "position"))
+    strings = records.where("kind = 'string'").select(_BOOK, F.col("key").try_cast("bigint"), "text")
+    stored, cell_type, from_1904 = F.col("text"), F.col("type"), F.col("from_1904")
+    cells = balanced_join(cells, formulas.toDF(*group, "shared_formula"), group, "left")
+    cells = cells.withColumn("string_no", F.when(cell_type == "s", stored.try_cast("bigint")))
+    cells = balanced_join(cells, strings.toDF(_BOOK, "string_no", "string"), [_BOOK, "string_no"], "left")
+    cells = balanced_join(cells, _date_styles(records), [_BOOK, "style"], "left")
+
+    formula, number = F.coalesce("formula", "shared_formula"), stored.try_cast("double")
+    is_string = (cell_type == "s") & (stored != "")
+    is_date = (cell_type == "n") & (stored != "") & from_1904.isNotNull()
+    # The 1900 system counts a 29 February 1900 that never was.
+    day_zero = F.when(from_1904, date(1904, 1, 1)).when(number < 60, date(1899, 12, 31)).otherwise(date(1899, 12, 30))
+    text = (
+        F.when(formula.isNotNull(), F.concat(F.lit("="), formula))
+        .when(is_string, F.col("string"))
+        .when(is_date & (number >= 1) & (number < 2_957_004), F.date_add(day_zero, number.cast("int")).cast("string"))
+        .when(cell_type == "d", F.substring(stored, 1, 10))
+        .otherwise(stored)
+    )
+    lacking = F.when(is_string & F.col("string").isNull(), "IndexError: no shared string ")
+    problem = F.concat(lacking.when(is_date & number.isNull(), "ValueError: no date in "), stored)
+    place = (_BOOK, "file", "kind", "position", "sheet", "row_no", "column")
+    return cells.select(*place, text.alias("text"), F.when(formula.isNull(), problem).alias("problem"))
+
+
+def _lines(cells: DataFrame, areas: DataFrame) -> DataFrame:
+    """The ``cells`` of each line that no merged range hides, and its ``links``."""
+    kind, top = F.col("kind"), F.col("top")
+    strips = (
+        areas.withColumnRenamed("row_no", "top")
+        .where("top <= last_row AND column <= last_column")
+        .withColumn("row_no", F.explode(F.sequence(top, "last_row")))
+        .withColumn("column", F.col("column") + ((kind == "merge") & (F.col("row_no") == top)).cast("int"))
+    )
+    entry = F.struct("column", "position", "text", "last_column")
+    lists = [F.collect_list(F.when(kind == name, entry)).alias(f"{name}s") for name in ("cell", "merge", "link")]
+
+    def shown(cell: Column) -> Column:
+        return ~F.exists("merges", lambda merge: cell["column"].between(merge["column"], merge["last_column"]))
+
+    def in_each_column(link: Column) -> Column:
+        return F.transform(F.sequence(link["column"], link["last_column"]), lambda at: link.withField("column", at))
+
+    def last_by_column(ordered: str) -> Column:
+        last = F.filter(ordered, lambda one, n: ~one["column"].eqNullSafe(F.get(ordered, n + 1)["column"]))
+        return F.map_from_entries(F.transform(last, lambda one: F.struct(one["column"], one["text"])))
+
+    return (
+        cells.where(F.col("text") != "")
+        .unionByName(strips, allowMissingColumns=True)
+        .groupBy(_BOOK, "sheet", "row_no")
+        .agg(F.first("file").alias("file"), *lists)
+        .withColumn("cells", F.sort_array(F.filter("cells", shown)))
+        .where(F.size("cells") > 0)
+        .withColumn("links", F.when(F.size("links") > 0, F.sort_array(F.flatten(F.transform("links", in_each_column)))))
+        .select(_BOOK, "file", "sheet", "row_no", *(last_by_column(name).alias(name) for name in ("cells", "links")))
+    )
 
 
 class _Workbook:
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         main = self._relations("")["officeDocument"]
-        book, self._parts = self._xml(main), self._relations(main)
-        self._sheets = {sheet.attrib["name"]: self._parts[sheet.attrib["id"]] for sheet in book.iter("sheet")}
-        if not self._sheets:
+        self._book, self._parts = self._xml(main), self._relations(main)
+
+    def records(self) -> Iterator[dict]:
+        sheets = {sheet.attrib["name"]: self._parts[sheet.attrib["id"]] for sheet in self._book.iter("sheet")}
+        if not sheets:
             raise ValueError("the file has no sheets")
-        from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iter("workbookPr"))
-        self._day_zero = date(1904, 1, 1) if from_1904 else date(1899, 12, 30)
-        self._strings = [_text(entry) for entry in self._optional("sharedStrings").iter("si")]
+        for number, entry in enumerate(self._optional("sharedStrings").iter("si")):
+            yield {"kind": "string", "key": str(number), "text": _text(entry)}
         styles = self._optional("styles")
-        codes = {entry.get("numFmtId"): entry.get("formatCode", "") for entry in styles.iterfind("numFmts/numFmt")}
-        formats = (style.get("numFmtId", "0") for style in styles.iterfind("cellXfs/xf"))
-        self._date_styles = {str(style) for style, number in enumerate(formats) if _shows_date(number, codes)}
-
-    def lines(self) -> Iterator[tuple]:
-        for name, part in self._sheets.items():
-            sheet = self._xml(part)
-            rows, links = self._rows(sheet), {}
-            for first, last in (_area(merged) for merged in sheet.iter("mergeCell")):
-                for row_no in filter(rows.__contains__, range(first[0], last[0] + 1)):
-                    hidden = range(first[1] + (row_no == first[0]), last[1] + 1)
-                    rows[row_no] = {column: value for column, value in rows[row_no].items() if column not in hidden}
-            for link in sheet.iterfind("hyperlinks/hyperlink[@location]"):
-                first, last = _area(link)
-                for row_no in filter(rows.__contains__, range(first[0], last[0] + 1)):
-                    columns = range(first[1], last[1] + 1)
-                    links.setdefault(row_no, {}).update(dict.fromkeys(columns, _unescaped(link.get("location"))))
-            yield name, 0, None, None, None
-            yield from ((name, row_no, cells, links.get(row_no), None) for row_no, cells in rows.items() if cells)
-
-    def _rows(self, sheet: ElementTree.Element) -> dict[int, dict[int, str]]:
-        """A row or cell without an address follows the one before it."""
-        rows, row_no = {}, 0
-        formulas = {formula.get("si"): formula.text for formula in sheet.iterfind(".//f[@si]") if formula.text}
-        for row in sheet.iter("row"):
-            row_no, column = int(row.get("r", row_no + 1)), -1
-            for cell in row.iter("c"):
-                row_no, column = _place(cell.get("r")) if "r" in cell.attrib else (row_no, column + 1)
-                if value := self._value(cell, formulas):
-                    rows.setdefault(row_no, {})[column] = value
-        return rows
-
-    def _value(self, cell: ElementTree.Element, shared_formulas: dict[str, str]) -> str | None:
-        kind, stored, formula, inline = cell.get("t", "n"), cell.findtext("v"), cell.find("f"), cell.find("is")
-        if formula is not None and (written := formula.text or shared_formulas.get(formula.get("si"))):
-            return f"={_unescaped(written)}"
-        if inline is not None:
-            return _text(inline)
-        if stored and kind == "s":
-            return self._strings[int(stored)]
-        if stored and kind == "n" and cell.get("s", "0") in self._date_styles and 1 <= float(stored) < 2_957_004:
-            # The 1900 system counts a 29 February 1900 that never was.
-            days = int(float(stored))
-            return str(self._day_zero + timedelta(days + (days < 60 and self._day_zero.year < 1900)))
-        return stored and _unescaped(stored[:10] if kind == "d" else stored)
+        from_1904 = any(options.get("date1904") in ("1", "true") for options in self._book.iter("workbookPr"))
+        for entry in styles.iterfind("numFmts/numFmt"):
+            yield {"kind": "format", "key": entry.get("numFmtId"), "text": entry.get("formatCode", "")}
+        for number, style in enumerate(styles.iterfind("cellXfs/xf")):
+            yield {"kind": "style", "key": str(number), "text": style.get("numFmtId", "0"), "from_1904": from_1904}
+        for name, part in sheets.items():
+            yield from (record | {"sheet": name} for record in _sheet_records(self._xml(part)))
 
     def _xml(self, part: str) -> ElementTree.Element:
         """A part without its namespaces, which differ between the editions of the format."""
@@ -150,6 +224,32 @@ class _Workbook:
         }
 
 
+def _sheet_records(sheet: ElementTree.Element) -> Iterator[dict]:
+    """A row or cell without an address follows the one before it. Ranges end with the last row that has a cell."""
+    yield {"kind": "sheet"}
+    row_no = last_row = 0
+    for row in sheet.iter("row"):
+        row_no, column = int(row.get("r", row_no + 1)), -1
+        for cell in row.iter("c"):
+            row_no, column = _place(cell.get("r")) if "r" in cell.attrib else (row_no, column + 1)
+            if len(cell):
+                last_row = max(last_row, row_no)
+                yield {"kind": "cell", "row_no": row_no, "column": column, **_stored(cell)}
+    for merged in sheet.iter("mergeCell"):
+        yield {"kind": "merge", **_area(merged, last_row)}
+    for link in sheet.iterfind("hyperlinks/hyperlink[@location]"):
+        yield {"kind": "link", "text": _unescaped(link.get("location")), **_area(link, last_row)}
+
+
+def _stored(cell: ElementTree.Element) -> dict:
+    fields = {"type": cell.get("t", "n"), "style": cell.get("s", "0"), "text": _unescaped(cell.findtext("v", ""))}
+    if (inline := cell.find("is")) is not None:
+        fields |= {"type": "inlineStr", "text": _text(inline)}
+    if (formula := cell.find("f")) is not None:
+        fields |= {"key": formula.get("si"), "formula": formula.text and _unescaped(formula.text)}
+    return fields
+
+
 def _text(string: ElementTree.Element) -> str:
     """A string's runs, without the pronunciation hints beside them."""
     return "".join(_unescaped(run.text or "") for run in [*string.iterfind("t"), *string.iterfind("r/t")])
@@ -161,12 +261,6 @@ def _unescaped(text: str) -> str:
     return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
-def _shows_date(number: str, codes: dict[str, str]) -> bool:
-    if number not in codes:
-        return int(number) in _DATE_FORMATS
-    return bool(re.search("(?i)[yd]", re.sub(r'"[^"]*"|\[[^]]*]|[\\_*].', "", codes[number])))
-
-
 def _place(address: str) -> tuple[int, int]:
     """The row number, and the column number from 0, of an address such as ``AB12``."""
     letters, column = address.rstrip("0123456789"), 0
@@ -175,6 +269,7 @@ def _place(address: str) -> tuple[int, int]:
     return int(address.removeprefix(letters)), column - 1
 
 
-def _area(element: ElementTree.Element) -> tuple[tuple[int, int], tuple[int, int]]:
+def _area(element: ElementTree.Element, last_row: int) -> dict:
     corners = element.attrib["ref"].split(":")
-    return _place(corners[0]), _place(corners[-1])
+    (top, left), (bottom, right) = _place(corners[0]), _place(corners[-1])
+    return {"row_no": top, "column": left, "last_row": min(bottom, last_row), "last_column": right}

@@ -10,6 +10,7 @@ from storekeep.operators.dictionary import named_rows
 from storekeep.operators.workbooks import INDEX_CELLS
 from storekeep.plans.dictionary import books
 from storekeep.sources.tables import RAW_SCHEMAS, read_table
+from storekeep.sources.xlsx_cells import read_lines
 from tests.build import data_folder, frame, stored, tuples
 
 FORMULA = """=HYPERLINK("#'ods_1'!A1", "ods_a")"""
@@ -81,6 +82,25 @@ def test_uploads_are_read_however_they_were_saved_and_bad_ones_are_set_aside(spa
     assert dict(tuples(stored(spark, out_dir, "unreadable_workbooks"), "workbook_id", "problem"))[7] == "no sheet 目录"
 
 
+def test_references_are_resolved_by_spark_within_each_workbook(spark, capsys):
+    sheet = """<worksheet><sheetData><row><c><f si="0">1+1</f></c><c><f si="0"/><v>2</v></c><c s="1"><v>59</v></c>
+        <c t="s"><v>0</v></c><c><v>7</v></c></row></sheetData><mergeCell ref="D1:E1048576"/><hyperlinks>
+        <hyperlink ref="A1:B1" location="old"/><hyperlink ref="B1" location="new"/></hyperlinks></worksheet>"""
+    first = SAVED_PARTS | {"c.xml": sheet}
+    from_1904 = first["xl/book.xml"].replace("<sheets>", '<workbookPr date1904="1"/><sheets>')
+    second = first | {"xl/book.xml": from_1904, "xl/e.xml": first["xl/e.xml"].replace("ods_1", "other")}
+    contents = map(zipped, [first, second, first | {"xl/e.xml": "<sst/>"}])
+    lines = read_lines(frame(spark, "n int, content binary", list(enumerate(contents))))
+    rows, links = lines.collect(), {0: "old", 1: "new"}
+    assert {row.n: (row.cells, row.links) for row in rows if row.sheet == "R&D's" and row.row_no} == {
+        0: ({0: "=1+1", 1: "=1+1", 2: "1900-02-28", 3: "ods_1"}, links),
+        1: ({0: "=1+1", 1: "=1+1", 2: "1904-02-29", 3: "other"}, links),
+    }
+    assert [(row.row_no, row.problem.split(":")[0]) for row in rows if row.n == 2] == [(0, "IndexError")]
+    lines.explain()
+    assert "Join" in capsys.readouterr().out
+
+
 def test_in_a_folder_a_files_name_tells_its_book(spark, tmp_path, out_dir):
     files = {"7_manual": zipped(SAVED_PARTS), "~$7_manual": b"lock", "dictionary": zipped(SAVED_PARTS), "8_manual": b""}
     for name, content in files.items():
