@@ -1,4 +1,4 @@
-"""The operators applied to the ``documents`` and ``benchmark`` tables of a data folder, with production settings."""
+"""The operators applied to the tables of a data folder, with production settings."""
 
 import logging
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from storekeep.llm.arc_conversion import convert_archives
 from storekeep.llm.batches import text_bytes
+from storekeep.llm.conversations import repair_conversations
 from storekeep.llm.decontamination import flag_contaminated
+from storekeep.llm.periodic_runs import MIN_REPEATS, MIN_WORDS, collapse_periodic_runs
 from storekeep.llm.quality import judge_quality
 from storekeep.llm.repeats import remove_repeats
 from storekeep.llm.sentence_pieces import encode_pieces
@@ -17,6 +19,7 @@ from storekeep.llm.surrogates import replace_personal_data
 from storekeep.llm.token_files import read_token_files, write_token_files
 from storekeep.llm.token_ledger import TokenLedger, count_tokens
 from storekeep.llm.tokenizing import tokenizer_path
+from storekeep.llm.top_k import SCALE, BallTreeIndex, quantized
 from storekeep.sources.tables import read_table
 from storekeep.workspace import scratch_folder
 
@@ -126,6 +129,28 @@ def convert_arc_files(spark: SparkSession, arc_dir: str, *, out_dir: str) -> Dat
     return convert_archives(spark, arc_dir, out_dir)
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every conversation's messages after the cheapest repair of its structure, with an audit of the edits."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def best_matches(spark: SparkSession, data_dir: str, *, k: int = 5, every: int = 50, scale: int = SCALE) -> DataFrame:
+    """For each embedding whose id is divisible by ``every``, find the ``k`` others with the greatest inner product.
+
+    Components are first multiplied by ``scale`` and rounded down, so scores are whole numbers and ties are exact.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), scale).alias("vector"))
+    return BallTreeIndex.build(vectors).search(vectors.where(F.col("vec_id") % every == 0), k)
+
+
+def collapse_loops(
+    spark: SparkSession, data_dir: str, *, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS
+) -> DataFrame:
+    """List the stretches in which each document repeats itself periodically, and give its text without the repeats."""
+    return collapse_periodic_runs(read_table(spark, data_dir, "documents"), min_words, min_repeats)
+
+
 def surrogate_key(spark: SparkSession) -> str:
     """The key in the session's settings. Without one, a public key that is only good for trial runs."""
     if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
