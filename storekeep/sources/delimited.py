@@ -5,17 +5,13 @@ quoted CSV, the files can therefore be split anywhere and loaded in parallel.
 """
 
 import re
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StructField, StructType
+from pyspark.sql.types import AtomicType, BinaryType, BooleanType, IntegralType, StructField, StructType
 
 from storekeep.functions.quoting import column, replace_each
 from storekeep.sources.files import SharedPath
-from storekeep.sources.listing import open_filesystem
 
 NULL_MARKER = r"\N"
 FILE_NAME = "load-{number:06d}.txt"
@@ -29,9 +25,10 @@ _OCTAL_BACKSLASH = r"\134"
 class LoadFiles:
     """A folder whose files ``load-<n>.txt`` together hold one export.
 
-    Writing again fills the same files anew and leaves those empty that it does not need, so no row of an earlier
-    export remains. Other files are not touched. A loader should wait until ``_STATE`` says 'complete'; it says
-    'writing' during a run and after a stop.
+    Spark writes an export to a staging folder, where its commit protocol keeps one attempt of each task. The finished
+    parts then take the files' names, and files that are not needed are left empty, so no row of an earlier export
+    remains. Other files are not touched. A loader should wait until ``_STATE`` says 'complete'; it says 'writing'
+    during a run and after a stop.
     """
 
     def __init__(self, spark: SparkSession, folder: str, separator: str = "|"):
@@ -45,26 +42,18 @@ class LoadFiles:
 
     def write(self, rows: DataFrame) -> str:
         """Write all columns, without a header, and return the folder to hand to the loader."""
-        filesystem, root = open_filesystem(self._spark, self._folder)
-        filesystem.create_dir(root)
-
-        def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            name = FILE_NAME.format(number=TaskContext.get().partitionId())
-            with filesystem.open_output_stream(f"{root}/{name}") as stream:
-                for batch in batches:
-                    stream.write(b"".join(batch.column(0).to_pylist()))
-            yield pa.record_batch({"file": [name]})
-
-        def write_text(name: str, text: str) -> None:
-            with filesystem.open_output_stream(f"{root}/{name}") as stream:
-                stream.write(text.encode())
-
-        line = F.concat(F.concat_ws(self._separator, *map(self._encoded, rows.schema)), F.lit("\n"))
-        write_text(STATE_FILE, "writing")
-        written = rows.select(line.cast("binary")).mapInArrow(write_file, "file string").collect()
-        for name in {FILE_NAME.format(number=0), *self._names()}.difference(row.file for row in written):
-            write_text(name, "")
-        write_text(STATE_FILE, "complete")
+        files = SharedPath(self._spark, self._folder)
+        lines = rows.select(F.concat_ws(self._separator, *map(self._encoded, rows.schema)))
+        files.replace_text(STATE_FILE, "writing")
+        with files.staging() as staging:
+            lines.write.text(f"{self._folder}/{staging}/parts", compression="none", lineSep="\n")
+            parts = (part for part in files.names(f"{staging}/parts") if part.startswith("part-"))
+            written = {FILE_NAME.format(number=number): part for number, part in enumerate(parts)}
+            for name, part in written.items():
+                files.put_in_place(f"{staging}/parts/{part}", name)
+        for name in {FILE_NAME.format(number=0), *self._names()}.difference(written):
+            files.replace_text(name, "")
+        files.replace_text(STATE_FILE, "complete")
         return self._folder
 
     def read(self, schema: StructType) -> DataFrame:
@@ -83,7 +72,9 @@ class LoadFiles:
             raise ValueError(f"{field.name} is nested and has no place in a load file")
         value = column(field.name)
         text = F.concat(F.lit(r"\x"), F.hex(value)) if field.dataType == BinaryType() else value.cast("string")
-        return F.coalesce(replace_each(text, {_BACKSLASH: _BACKSLASH * 2, **self._escapes}), F.lit(NULL_MARKER))
+        is_plain = isinstance(field.dataType, IntegralType | BooleanType) and self._separator != "-"
+        escaped = text if is_plain else replace_each(text, {_BACKSLASH: _BACKSLASH * 2, **self._escapes})
+        return F.coalesce(escaped, F.lit(NULL_MARKER))
 
     def _decoded(self, cell: Column, field: StructField) -> Column:
         # Escaped backslashes step aside first, so that none is taken for the start of another escape.

@@ -1,6 +1,9 @@
 """Small metadata files on any file system that Spark is configured for."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,10 +12,13 @@ class SharedPath:
     """A path on a Hadoop file system. Table data never passes through this class."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
-        self._root = str(path).rstrip("/")
+        self._gateway, self._root = spark.sparkContext._gateway, str(path).rstrip("/")
+        self._new_path = self._hadoop("Path")
         self._files = self._path("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def _hadoop(self, name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
+
     def _path(self, name: str):
         return self._new_path(f"{self._root}/{name}")
 
@@ -20,13 +26,27 @@ class SharedPath:
         """The path with its file system and working directory spelled out."""
         return self._files.makeQualified(self._path("")).toString()
 
+    def resolve(self, path: str) -> str:
+        """The full address of a path that is either relative to this one or complete by itself."""
+        return self._new_path(self.absolute(), path).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the path, or the named file below it, exists."""
         return self._files.exists(self._path(name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's direct entries."""
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path("")))
+    def names(self, folder: str = "") -> list[str]:
+        """The sorted names of the direct entries of the path, or of the named folder below it."""
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
+
+    def folders_with(self, pattern: str) -> list[str]:
+        """The folders directly below the path that are named by a word and have an entry matching a glob pattern."""
+        matches = self._hadoop("GlobFilter")(pattern)
+        names = (name for name in (self.names() if self.exists() else ()) if re.fullmatch(r"\w+", name))
+        return [name for name in names if len(self._files.listStatus(self._path(name), matches))]
+
+    def size(self, name: str) -> int:
+        """The bytes in the named file or folder below the path, or 0 if there is none."""
+        return self._files.getContentSummary(self._path(name)).getLength() if self.exists(name) else 0
 
     def read_text(self, name: str) -> str:
         """The contents of a UTF-8 file below the path."""
@@ -38,11 +58,41 @@ class SharedPath:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a UTF-8 file below the path. It appears whole or not at all, and replaces nothing."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = self._draft(self._files, name, text)
+        if self.exists(name) or not self._files.rename(self._path(draft), self._path(name)):
+            raise FileExistsError(f"{self._root}/{name} was created by another writer")
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Give a UTF-8 file below the path new contents. No reader sees just a part of them."""
+        self.put_in_place(self._draft(self._unchecked_files(), name, text), name)
+
+    def put_in_place(self, finished: str, name: str) -> None:
+        """Rename a file that this run has finished writing, so that it becomes the contents of ``name``."""
+        options = self._hadoop("Options$Rename")
+        overwrite = self._gateway.new_array(options, 1)
+        overwrite[0] = options.OVERWRITE
+        self._hadoop("FileUtil").rename(self._unchecked_files(), self._path(finished), self._path(name), overwrite)
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """The name of a new hidden folder below the path, which is made here and removed again afterwards."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(name))
+        try:
+            yield name
+        finally:
+            self._files.delete(self._path(name), True)
+
+    def _draft(self, files, name: str, text: str) -> str:
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = files.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self._root}/{name} was created by another writer")
+        return draft
+
+    def _unchecked_files(self):
+        """The local file system keeps checksums in files of their own, which a replacement would leave outdated."""
+        keeps_checksums = self._hadoop("ChecksumFileSystem")._java_lang_class.isInstance(self._files)
+        return self._files.getRawFileSystem() if keeps_checksums else self._files

@@ -1,5 +1,6 @@
 """Building small inputs and reading small results."""
 
+import uuid
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storekeep.sources.jdbc import SETTING_PREFIX, Connection, JdbcDatabase
 from storekeep.sources.tables import SCHEMAS
 from storekeep.sources.versioned import VersionedTable
 
@@ -52,3 +54,15 @@ def evaluate(spark: SparkSession, expression, inputs, data_type: str = "string")
 def document(folder: str, site_id: int) -> str:
     """A site's document, put together from its parts."""
     return "".join(part.read_bytes().decode() for part in sorted(Path(folder, f"site_id={site_id}").glob("part-*")))
+
+
+def connect(spark: SparkSession, name: str) -> JdbcDatabase:
+    """A new embedded database under this connection name. It lives in the test process and opens no port."""
+    spark.conf.set(f"{SETTING_PREFIX}.{name}.url", Connection.to("derby", f"memory:{uuid.uuid4().hex}").url)
+    return JdbcDatabase.named(spark, name, connections=4)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan by which the rows were computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]

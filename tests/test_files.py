@@ -1,15 +1,17 @@
 import itertools
+import re
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from storekeep.plans.backups.folders import backup_retention
 from storekeep.plans.ingest.landing import list_backups, list_landing_area
 from storekeep.sources.delimited import LoadFiles
 from storekeep.sources.listing import list_files
-from tests.build import frame, tuples
+from tests.build import final_plan, frame, tuples
 
 
 @pytest.mark.parametrize("separator", ["|", "\t"])
@@ -44,6 +46,26 @@ def test_a_stopped_export_is_not_read_and_an_empty_one_leaves_no_rows(spark, out
     assert files.read(rows.schema).isEmpty()
 
 
+def test_a_second_attempt_of_a_task_cannot_touch_the_load_files(spark, out_dir, monkeypatch):
+    write_text, attempts = DataFrameWriter.text, []
+
+    def write_with_a_straggler(writer, path, **options):
+        assert not re.search("Python|Arrow|Pandas", final_plan(writer._df))
+        write_text(writer, path, **options)
+        # The uncommitted output of a speculative attempt, made up for the test.
+        attempts.append(Path(path, "_temporary/0/_temporary/attempt_1", next(Path(path).glob("part-*")).name))
+        attempts[0].parent.mkdir(parents=True)
+        attempts[0].write_text("0\n")
+
+    monkeypatch.setattr(DataFrameWriter, "text", write_with_a_straggler)
+    files, rows = LoadFiles(spark, out_dir, "-"), spark.range(-2, 2, numPartitions=2)
+    files.write(rows)
+    assert sorted(path.name for path in Path(out_dir).iterdir()) == ["_STATE", "load-000000.txt", "load-000001.txt"]
+    attempts[0].parent.mkdir(parents=True)
+    attempts[0].write_text("1\n")
+    assert tuples(files.read(rows.schema)) == tuples(rows)
+
+
 @pytest.mark.parametrize("separator", ["", "||", "\\", "\n", "N", "1", "，"])
 def test_an_ambiguous_separator_is_refused(spark, out_dir, separator):
     with pytest.raises(ValueError, match="separator"):
