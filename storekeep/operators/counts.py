@@ -47,14 +47,6 @@ def with_day_ratio(daily: DataFrame) -> DataFrame:
     return _with_ratio(daily, _count_of_day_before())
 
 
-def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The exact ``table_cnt`` of each named table, 0 for an empty one."""
-    counted = (
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("table_cnt")) for name, rows in tables.items()
-    )
-    return reduce(DataFrame.unionByName, counted)
-
-
 def site_row_counts(tables: Mapping[str, DataFrame], sites: DataFrame) -> DataFrame:
     """The exact ``table_cnt`` of each named table for each ``site_id`` in ``sites``, 0 where it has no rows."""
     tagged = (rows.select("site_id", F.lit(name).alias("table_name")) for name, rows in tables.items())

@@ -1,9 +1,11 @@
 """Comparing a table with its replica, row by row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storekeep.functions.quoting import column
+from storekeep.functions.quoting import identifier
 from storekeep.operators.skew import restrict
 
 DIFFERENCES = """
@@ -22,13 +24,12 @@ def row_differences(table: str, source: DataFrame, replica: DataFrame) -> DataFr
     """
 
     def tagged(rows: DataFrame, sign: int) -> DataFrame:
-        values = [_comparable(name, kind).alias(f"value_{place}") for place, (name, kind) in enumerate(source.dtypes)]
+        values = [F.expr(comparable_sql(*typed)).alias(f"value_{at}") for at, typed in enumerate(source.dtypes)]
         return rows.select(F.struct(values[0]).alias("key"), F.struct(*values).alias("row"), F.lit(sign).alias("sign"))
 
     both, row, sign = tagged(source, 1).union(tagged(replica, -1)), F.col("row"), F.col("sign")
     fields = both.schema["row"].dataType.names
-    # A hash skips nulls, so it is also told where they are.
-    digest = F.xxhash64(row, *(row[name].isNull() for name in fields)).cast("decimal(19,0)")
+    digest = row_hash([row[name] for name in fields])
     suspects = both.groupBy("key").agg(F.sum(digest * sign).alias("sum")).where(F.col("sum") != 0).select("key")
 
     missing, surplus = F.greatest("excess", F.lit(0)), F.greatest(-F.col("excess"), F.lit(0))
@@ -53,6 +54,11 @@ def row_differences(table: str, source: DataFrame, replica: DataFrame) -> DataFr
     )
 
 
-def _comparable(name: str, kind: str) -> Column:
+def row_hash(values: Sequence[Column]) -> Column:
+    """A 64-bit hash in a type that sums without overflow. A hash skips nulls, so it is also told where they are."""
+    return F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(28,0)")
+
+
+def comparable_sql(name: str, kind: str) -> str:
     """Nested values go by their JSON text, as maps cannot be compared and a hash would skip the nulls in arrays."""
-    return F.to_json(column(name)) if "<" in kind else column(name)
+    return f"to_json({identifier(name)})" if "<" in kind else identifier(name)

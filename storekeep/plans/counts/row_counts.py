@@ -14,8 +14,8 @@ from storekeep.operators.counts import TABLE_DAY
 from storekeep.operators.dictionary import table_loaders
 from storekeep.operators.name_lists import listed_tables
 from storekeep.plans.defaults import RUN_DAY, WATCHED_TABLES
-from storekeep.sources.databases import SourceDatabase
-from storekeep.sources.jdbc import JdbcDatabase
+from storekeep.sources.databases import FolderDatabase, SourceDatabase
+from storekeep.sources.jdbc import CONNECTIONS, JdbcDatabase
 from storekeep.sources.outbox import alert_id
 from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import SCHEMAS, read_catalog, read_table, read_tables
@@ -41,7 +41,17 @@ def _named_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> d
 
 def table_row_counts(spark: SparkSession, data_dir: str, *, tables: Sequence[str] = tuple(SCHEMAS)) -> DataFrame:
     """Count the rows of each named table, across all sites. A repeated name is counted once."""
-    return counts.table_row_counts(_named_tables(spark, data_dir, tables))
+    if not tables:
+        raise ValueError("name at least one table to count")
+    return FolderDatabase(spark, data_dir).row_counts(tables)
+
+
+def count_database(
+    spark: SparkSession, *, source: str, tables: Sequence[str] = (), connections: int = CONNECTIONS
+) -> DataFrame:
+    """Let a relational database count the rows of the named tables, or of all. One row per table leaves it."""
+    database = JdbcDatabase.named(spark, source, connections)
+    return database.row_counts(tables or database.table_names())
 
 
 def row_count_monitor(
@@ -84,7 +94,7 @@ def count_watch_list(
     if unknown := sorted(set(watch_list).difference(database.table_names())):
         raise LookupError(f"the database has no tables {unknown}")
     stored = VersionedTable(database.spark, output.path("watched_counts"), _WATCHED_COUNTS, F.col("statistics_date"))
-    counted = counts.table_row_counts({name: database.read(name) for name in sorted(set(watch_list))})
+    counted = database.row_counts(watch_list)
     run = {"site_id": F.lit(site_id).cast("bigint"), "run_no": F.lit(stored.version().number + 1)}
     compared = materialize(
         counts.compare_with_history(counted.withColumns(run), stored.read([str(day - timedelta(1))]), day)

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from storekeep.functions.layers import PARTITION_COLUMN
 from storekeep.functions.statuses import FAILED
 from storekeep.functions.times import day_key, day_of
+from storekeep.sources.day_tables import DayPartitionedTable
 from storekeep.sources.tables import SCHEMAS, read_table
-from storekeep.sources.warehouse import DayPartitionedTable, Warehouse
+from storekeep.sources.warehouse import Warehouse
 
 
 class RunArchive:

@@ -33,13 +33,18 @@ def read_database(
     return database.read(table, split_by) if sql is None else database.query(sql, split_by)
 
 
-def load_database(spark: SparkSession, data_dir: str, *, target: str, table: str, replace: bool = False) -> DataFrame:
-    """Append a table of the data folder to the database's table of that name, or replace that table's rows."""
+def load_database(
+    spark: SparkSession, data_dir: str, *, target: str, table: str, replace: bool = False, batch_id: str | None = None
+) -> DataFrame:
+    """Append a table of the data folder to the database's table of that name, or replace that table's rows.
+
+    With a ``batch_id``, such as the day, an append that is run again adds nothing.
+    """
     database, rows = JdbcDatabase.named(spark, target), read_table(spark, data_dir, table)
     if replace:
         database.replace(table, rows)
     else:
-        database.append(table, rows)
+        database.append(table, rows, batch_id)
     return database.read(table)
 
 

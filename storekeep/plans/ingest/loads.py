@@ -14,10 +14,11 @@ from storekeep.functions.statuses import FAILED
 from storekeep.operators.conversion import ErrorLimits, TypedLoad, raw_layer_rows
 from storekeep.operators.skew import restrict
 from storekeep.plans.defaults import LOAD_TIME
-from storekeep.sources.databases import FolderDatabase
+from storekeep.sources.databases import FolderDatabase, query_tables
 from storekeep.sources.delimited import LoadFiles
 from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import read_table
+from storekeep.sources.warehouse import Warehouse, tables_at
 from storekeep.workspace import materialize
 
 TYPED_READINGS = "table_id bigint, create_time timestamp_ntz, total_records bigint, total_size bigint"
@@ -94,5 +95,10 @@ def warehouse_sql_scan(
     sql: str = LOG_COVERAGE_QUERY,
     parameters: Mapping[str, Any] = LOG_COVERAGE_PARAMETERS,
 ) -> DataFrame:
-    """Run SQL with bound parameters over the folder's tables; by default, how well failed runs are logged."""
-    return FolderDatabase(spark, data_dir).sql(sql, parameters)
+    """Run SQL with bound parameters over a location's tables; by default, how well failed runs are logged.
+
+    The location is a data folder, a warehouse, or a job's output with a ``warehouse`` in it. A condition on
+    ``partition_day`` keeps a landed table's other days from being read.
+    """
+    warehouses = [Warehouse(spark, path) for path in (data_dir, f"{data_dir}/warehouse") if tables_at(spark, path)]
+    return query_tables([FolderDatabase(spark, data_dir), *warehouses], sql, parameters)

@@ -1,27 +1,39 @@
 """Parallel reads from relational databases, and writes that survive the loss of an executor."""
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, NumericType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from storekeep.functions.quoting import column
 from storekeep.operators.conversion import ErrorLimits, TypedLoad
-from storekeep.sources.databases import declared_schema
+from storekeep.sources.databases import TargetDatabase, declared_schema
 from storekeep.sources.dialects import DIALECTS, dialect_of
-from storekeep.workspace import materialize
+from storekeep.sources.key_ranges import SAMPLES_PER_RANGE, KeyColumn, choose_bounds, range_conditions, sample_sql
+from storekeep.workspace import materialize, small_frame
 
 SETTING_PREFIX = "spark.storekeep.jdbc"
 CONNECTIONS = 8
+BATCH_LOG = "storekeep_batches"
 
 _ROWS_PER_TRIP = 10_000
 _LOAD_ATTEMPTS = 3
-# Numbers are reduced by this prime first, so that ids that step by a round number still spread evenly.
-_SPREAD_PRIME = 1009
+_COUNTS_PER_STATEMENT = 50
+_UNKEYED_SPLIT_COLUMNS = 3
+_OWN_TABLES = re.compile(rf"{BATCH_LOG}|staging_[0-9a-f]{{16}}")
+
+# The codes of java.sql.Types that every database can sort: whole and decimal numbers, and then days, times, and text
+# and bytes that are no large objects. PostgreSQL reports its UUIDs by name only.
+_EXACT_TYPES = (-6, 5, 4, -5, 2, 3)
+_OTHER_SORTABLE_TYPES = (91, 93, 1, 12, -15, -9, -2, -3)
+_UUID_TYPE_NAME = "uuid"
 
 
 class LoadError(RuntimeError):
@@ -71,7 +83,7 @@ class Connection:
         return {**self.options, **{name: value for name, value in credentials.items() if value is not None}}
 
 
-class JdbcDatabase:
+class JdbcDatabase(TargetDatabase):
     """The tables in a connection's own schema, read and written through up to ``connections`` at a time.
 
     Table names are given as the database stores them. ``split_columns`` may name the column by which each table's
@@ -103,8 +115,9 @@ class JdbcDatabase:
         return cls(spark, Connection.from_settings(spark, name), connections, split_columns)
 
     def table_names(self) -> list[str]:
-        """The names of all tables, sorted."""
-        return sorted(row[0] for row in self._catalog().select("table_name").distinct().collect())
+        """The names of all tables, sorted, but for the batch log and the staging tables of loads."""
+        listed = self._catalog().select("table_name").distinct().collect()
+        return sorted(name for (name,) in listed if not _OWN_TABLES.fullmatch(name))
 
     def table_comment(self, table: str) -> str | None:
         """A table's comment, if it has one."""
@@ -116,14 +129,29 @@ class JdbcDatabase:
         declared = declared_schema(self._reader(self.dialect.quote(table)).load().schema)
         return StructType([StructField(f.name, f.dataType, f.name not in required) for f in declared])
 
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A table's rows with its column comments.
-
-        By default the read is divided by the whole numbers of the primary key; see :meth:`query` for the rest. A
-        key whose values lie close together is cut into ranges, so that each connection reads only its own stretch.
+    def row_counts(self, tables: Sequence[str]) -> DataFrame:
+        """Each table's ``table_name`` and exact ``table_cnt``. The database counts, and sends one row per table."""
+        names = list(dict.fromkeys(tables))
+        if not names:
+            return small_frame(self.spark, [], "table_name string, table_cnt bigint")
+        counts = [
+            f"SELECT {number} AS table_no, {self.dialect.count_sql} AS n FROM {self.dialect.quote(name)}"
+            for number, name in enumerate(names)
+        ]
+        statements = min(len(names), max(self.connections, -(-len(names) // _COUNTS_PER_STATEMENT)))
+        answers = (self.ask(" UNION ALL ".join(counts[first::statements])) for first in range(statements))
+        name = F.lit(names)[F.col("table_no").cast("int")]
+        counted = reduce(DataFrame.union, answers).coalesce(self.connections)
+        return counted.select(name.alias("table_name"), F.col("n").cast("bigint").alias("table_cnt"))
+
+    def read(self, table: str, split_by: str | None = None, where: str | None = None) -> DataFrame:
+        """A table's rows with its column comments, or just the rows that meet the SQL condition ``where``.
+
+        The read is divided as in :meth:`query`, by default along the primary key.
         """
-        split_by = split_by or self._split_columns.get(table)
-        rows = self._split_read(self.dialect.quote(table), split_by, self._primary_key(table))
+        relation = self.dialect.quote(table)
+        relation = f"(SELECT * FROM {relation} WHERE {where}) chosen" if where else relation
+        rows = self._split_read(relation, split_by or self._split_columns.get(table), self._primary_key(table))
         comments = {name: entry.column_comment for name, entry in self._described(table).items()}
         return rows.select(
             *(column(n).alias(n, metadata={"comment": comments[n]} if comments.get(n) else {}) for n in rows.columns)
@@ -132,12 +160,16 @@ class JdbcDatabase:
     def query(self, sql: str, split_by: str | None = None) -> DataFrame:
         """The rows of a query that the database runs.
 
-        The read is divided by remainders of the whole number column ``split_by``, or into ranges if that is a date or
-        a fraction. By default it goes by a hash of all whole number columns, so no single skewed one decides; without
-        any, one connection reads all. The choice affects only speed. Each part is a query of its own, so the rows
-        should not change meanwhile.
+        The read is divided into ranges with equally many rows, which the database works out by sorting the keys once.
+        They go by ``split_by``, a number, time or text column, and by further columns where one value is frequent. So
+        the choice affects only speed, and an indexed column is best. If the database can sort none, one connection
+        reads all. Each part is a query of its own, so the rows should not change meanwhile.
         """
-        return self._split_read(f"({sql.strip().removesuffix(';')}\n) answer", split_by)
+        return self._split_read(_as_relation(sql), split_by)
+
+    def ask(self, sql: str) -> DataFrame:
+        """The rows of a query with a small answer, which one connection fetches."""
+        return self._reader(_as_relation(sql)).load()
 
     def create_table(self, table: str, schema: StructType, rows: DataFrame | None = None) -> None:
         """Create a table with the database's default type for each column, empty or holding ``rows``."""
@@ -146,11 +178,19 @@ class JdbcDatabase:
         if rows is not None:
             self._fill(self.dialect.quote(table), *self._checked(table, rows))
 
-    def append(self, table: str, rows: DataFrame) -> int:
-        """Add a batch to a table, all of it or none, and return its number of rows."""
+    def append(self, table: str, rows: DataFrame, batch_id: str | int | None = None) -> int:
+        """Add a batch to a table, all of it or none, and return the number of rows added.
+
+        A ``batch_id`` is entered in the table ``storekeep_batches`` by the transaction that adds the rows. A batch that
+        is entered there adds nothing, so a run may be repeated whenever it stopped. Of two runs at once, one fails.
+        """
+        entry = None if batch_id is None else sha256(f"{table}\0{batch_id}".encode()).hexdigest()
+        if entry and self._is_logged(entry):
+            return 0
         checked, count = self._checked(table, rows)
         if count:
-            self._move_in(table, checked, count)
+            logging = [f"INSERT INTO {self.dialect.quote(BATCH_LOG)} VALUES ('{entry}', {count})"] if entry else []
+            self._move_in(table, checked, count, *logging)
         return count
 
     def replace(self, table: str, rows: DataFrame) -> None:
@@ -184,7 +224,15 @@ class JdbcDatabase:
     def _primary_key(self, table: str) -> list[str]:
         with self._session() as session:
             found = session.getMetaData().getPrimaryKeys(session.getCatalog(), session.getSchema(), table)
-            return [found.getString("COLUMN_NAME") for _ in iter(found.next, False)]
+            places = [(found.getString("COLUMN_NAME"), found.getInt("KEY_SEQ")) for _ in iter(found.next, False)]
+        return [name for name, _ in sorted(places, key=lambda place: place[1])]
+
+    def _is_logged(self, entry: str) -> bool:
+        """Entries are digests, so that no collation can take two batches for one."""
+        log = self.dialect.quote(BATCH_LOG)
+        if not self._described(BATCH_LOG):
+            self.execute(f"CREATE TABLE {log} (batch_digest CHAR(64) NOT NULL PRIMARY KEY, added_rows DECIMAL(19))")
+        return not self.ask(f"SELECT added_rows FROM {log} WHERE batch_digest = '{entry}'").isEmpty()
 
     def _move_in(self, table: str, rows: DataFrame, count: int, *preparation: str) -> None:
         """Tasks commit one by one, so they load a staging table, which one transaction then moves into the target."""
@@ -200,38 +248,37 @@ class JdbcDatabase:
         options = {"dbtable": relation, "fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": True}
         return self.spark.read.format("jdbc").options(**{**options, **self._options})
 
-    def _split_read(self, relation: str, split_by: str | None, key: Sequence[str] = ()) -> DataFrame:
-        whole = self._reader(relation).load()
-        numbers = [f.name for f in whole.schema if _is_whole_number(f)]
-        columns = [split_by] if split_by else [name for name in key if name in numbers] or numbers
-        if not columns or self.connections == 1:
-            return whole
-        if columns[0] not in numbers or columns == key:
-            low, high, count = self._extent(relation, whole.schema[columns[0]])
-            if low is not None and high is not None and (columns[0] not in numbers or high - low < 2 * count):
-                bounds = {"partitionColumn": columns[0], "lowerBound": low, "upperBound": high}
-                return self._reader(relation).options(**bounds, numPartitions=self.connections).load()
-        if columns[0] not in numbers:
-            return whole
-        return self._reader(relation).jdbc(self._connection.url, relation, predicates=self._shares(columns))
-
-    def _extent(self, relation: str, by: StructField) -> Row:
-        """A column's least and greatest value, and the number of rows."""
-        name, as_bound = self.dialect.quote(by.name), "bigint" if isinstance(by.dataType, NumericType) else "string"
-        found = self._reader(f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi, COUNT(*) AS n FROM {relation}) bounds")
-        low, high, count = map(F.col, ("lo", "hi", "n"))
-        return found.load().select(low.try_cast(as_bound), high.try_cast(as_bound), count).first()
-
-    def _shares(self, columns: Sequence[str]) -> list[str]:
-        """A condition for each connection, of which every row meets exactly one."""
-        remainder = self.dialect.remainder_sql.format
-        reduced = (remainder(number=self.dialect.quote(name), divisor=_SPREAD_PRIME) for name in columns)
-        total = " + ".join(f"{2 * place + 1} * COALESCE(ABS({term}), 0)" for place, term in enumerate(reduced))
-        share = remainder(number=remainder(number=total, divisor=_SPREAD_PRIME), divisor=self.connections)
-        return [f"{share} = {number}" for number in range(self.connections)]
+    def _split_read(self, relation: str, split_by: str | None, primary_key: Sequence[str] = ()) -> DataFrame:
+        key = self._split_key(relation, split_by, primary_key) if self.connections > 1 else []
+        if key:
+            step = max(1, self._row_count(relation) // (self.connections * SAMPLES_PER_RANGE))
+            samples = sorted(self.ask(sample_sql(self.dialect, relation, key, step)).collect())
+            if bounds := choose_bounds([sample[1:] for sample in samples], self.connections):
+                conditions = range_conditions(self.dialect, key, bounds)
+                return self._reader(relation).jdbc(self._connection.url, relation, predicates=conditions)
+        return self._reader(relation).load()
+
+    def _split_key(self, relation: str, split_by: str | None, primary_key: Sequence[str]) -> list[KeyColumn]:
+        """The sortable ones among ``split_by`` and the primary key or, without one, a few others, numbers first."""
+        with self._session() as session:
+            found = session.createStatement().executeQuery(f"SELECT * FROM {relation} WHERE 1 = 0").getMetaData()
+            places = {found.getColumnLabel(place): place for place in range(1, found.getColumnCount() + 1)}
+            kinds = {name: found.getColumnType(place) for name, place in places.items()}
+            sortable = [
+                name
+                for name, kind in kinds.items()
+                if kind in _EXACT_TYPES + _OTHER_SORTABLE_TYPES
+                or found.getColumnTypeName(places[name]) == _UUID_TYPE_NAME
+            ]
+        first = [name for name in places if split_by and name.lower() == split_by.lower()]
+        if split_by and not first:
+            raise LookupError(f"there is no column {split_by} to divide the read by")
+        others = sorted(sortable, key=lambda name: kinds[name] not in _EXACT_TYPES)[:_UNKEYED_SPLIT_COLUMNS]
+        chosen = (name for name in dict.fromkeys([*first, *(primary_key or others)]) if name in sortable)
+        return [KeyColumn(name, name not in primary_key, kinds[name] in _EXACT_TYPES) for name in chosen]
 
     def _catalog(self) -> DataFrame:
-        listed = self._reader(f"({self.dialect.columns_sql}) listed").load()
+        listed = self.ask(self.dialect.columns_sql)
         return listed.toDF("table_name", "table_comment", "column_name", "column_comment", "required")
 
     def _described(self, table: str) -> dict[str, Row]:
@@ -256,10 +303,9 @@ class JdbcDatabase:
                 return
         raise LoadError(f"{table} does not hold the {count} rows that were loaded; is another job writing to it?")
 
-    def _row_count(self, table: str) -> int:
-        return int(self._reader(f"(SELECT COUNT(*) AS n FROM {table}) counted").load().first()[0])
+    def _row_count(self, relation: str) -> int:
+        return int(self.ask(f"SELECT {self.dialect.count_sql} AS n FROM {relation}").first()[0])
 
 
-def _is_whole_number(column_field: StructField) -> bool:
-    data_type = column_field.dataType
-    return isinstance(data_type, IntegralType) or (isinstance(data_type, DecimalType) and data_type.scale == 0)
+def _as_relation(sql: str) -> str:
+    return f"({sql.strip().removesuffix(';')}\n) answer"

@@ -50,7 +50,7 @@ def read_system_tables(database: JdbcDatabase, platform: str, site_id: int) -> d
 
 def read_lock_views(database: JdbcDatabase) -> tuple[DataFrame, DataFrame]:
     """The serving database's current locks and its current sessions, under the sample tables' column names."""
-    locks = database.query("SELECT pid, CAST(relation AS bigint) AS relation, mode AS lock_mode, granted FROM pg_locks")
+    locks = database.ask("SELECT pid, CAST(relation AS bigint) AS relation, mode AS lock_mode, granted FROM pg_locks")
     # Older releases call these columns procpid and current_query, newer ones pid and query.
     names = {"procpid": "pid", "query": "current_query"}
-    return locks, database.query("SELECT * FROM pg_stat_activity").withColumnsRenamed(names)
+    return locks, database.ask("SELECT * FROM pg_stat_activity").withColumnsRenamed(names)

@@ -1,33 +1,43 @@
-"""Tables of the Spark or Hive catalog, among them the day-partitioned ORC tables of the raw layer."""
+"""A warehouse: tables in folders below one location, attached to the Spark or Hive catalog on first use."""
 
 import hashlib
 import json
-import uuid
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from storekeep.functions.layers import PARTITION_COLUMN
 from storekeep.functions.quoting import column, identifier, literal
-from storekeep.sources.databases import declared_schema
+from storekeep.sources.databases import TargetDatabase
+from storekeep.sources.definitions import NUMBER_PROPERTY, DefinitionLog, TableDefinition, column_sql
 from storekeep.sources.files import SharedPath
 
-_MODE_OPTION = "partitionOverwriteMode"
-_MODE_SETTING = f"spark.sql.sources.{_MODE_OPTION}"
+OVERWRITE_MODE = "partitionOverwriteMode"
+DAY_TABLE_OPTIONS = {"compression": "none", OVERWRITE_MODE: "dynamic"}
 
 
-class Warehouse:
+def tables_at(spark: SparkSession, location: str) -> list[str]:
+    """The tables that a location holds: those with a stored definition, and any other folder of day partitions."""
+    by_day = SharedPath(spark, location).folders_with(f"{PARTITION_COLUMN}=*")
+    return sorted({*DefinitionLog(spark, location).table_names(), *by_day})
+
+
+class Warehouse(TargetDatabase):
     """A catalog database whose tables lie in folders below ``location``.
 
-    The tables are external, so a session without a metastore finds their files again when it defines them.
+    The tables are external and their definitions are stored with them, so no metastore is needed. The first use of a
+    table brings the catalog level with its definition and its partition folders. Open the warehouse anew to see what
+    other sessions have done since. A table takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
-        self.location = SharedPath(spark, location).absolute()
+        self._files = SharedPath(spark, location)
+        self.location = self._files.absolute()
         self.database = database or f"storekeep_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
+        self._log, self._attached = DefinitionLog(spark, self.location), {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} LOCATION {literal(self.location)}")
 
     def qualified(self, table: str) -> str:
@@ -37,19 +47,22 @@ class Warehouse:
     def table_names(self) -> list[str]:
         """The names of all tables, sorted."""
         listed = self.spark.sql(f"SHOW TABLES IN {identifier(self.database)}").collect()
-        return sorted(row.tableName for row in listed if not row.isTemporary)
+        catalogued = {row.tableName for row in listed if not row.isTemporary}
+        return sorted(catalogued.union(tables_at(self.spark, self.location)))
 
     def read(self, table: str) -> DataFrame:
         """A table's rows."""
+        self.attach(table)
         return self.spark.table(self.qualified(table))
 
     def table_comment(self, table: str) -> str | None:
         """A table's comment, if it has one."""
+        self.attach(table)
         return self.spark.catalog.getTable(self.qualified(table)).description
 
-    def table_schema(self, table: str) -> StructType:
-        """A table's columns, with their declared lengths."""
-        return declared_schema(self.read(table).schema)
+    def path(self, folder: str) -> str:
+        """The full address of a definition's folder."""
+        return self._files.resolve(folder)
 
     def create_table(
         self,
@@ -59,73 +72,101 @@ class Warehouse:
         comment: str | None = None,
         partition_by: str | None = None,
         options: Mapping[str, str] | None = None,
-    ) -> None:
-        """Define a table unless it exists. Column comments come from the schema's metadata."""
-        if self.spark.catalog.tableExists(self.qualified(table)):
-            return
-        has_files = SharedPath(self.spark, self.location).exists(table)
-        clauses = [f"({', '.join(map(_column_definition, schema))})", f"USING {identifier(file_format)}"]
-        if options:
-            clauses.append(f"OPTIONS ({', '.join(f'{literal(k)} {literal(v)}' for k, v in options.items())})")
-        if partition_by:
-            clauses.append(f"PARTITIONED BY ({identifier(partition_by)})")
-        if comment:
-            clauses.append(f"COMMENT {literal(comment)}")
-        clauses.append(f"LOCATION {literal(f'{self.location}/{table}')}")
-        self.spark.sql(f"CREATE TABLE {self.qualified(table)} {' '.join(clauses)}")
-        if partition_by and has_files:
-            self.spark.catalog.recoverPartitions(self.qualified(table))
+    ) -> TableDefinition:
+        """Define a table unless it exists, and return its definition. Comments come from the schema's metadata."""
+        if not self.attach(table):
+            columns = StructType([field for field in schema if field.name != partition_by])
+            definition = TableDefinition(columns, table, file_format, comment, partition_by, dict(options or {}), 1)
+            self._create(table, definition)
+            self._log.record(table, definition)
+            self._attached[table] = definition
+        return self._attached[table]
+
+    def redefine(self, table: str, **changes) -> TableDefinition:
+        """Store a definition with other ``columns``, ``comment`` or ``folder``, and let the catalog follow it."""
+        current = self.attach(table)
+        if changes.get("folder", current.folder) != current.folder:
+            self.require_external(table)
+        self._log.record(table, replace(current, **changes, number=current.number + 1))
+        del self._attached[table]
+        return self.attach(table)
+
+    def require_external(self, table: str) -> None:
+        """Refuse a table whose files the catalog would delete along with its entry."""
+        if self.describe(table)["type"] != "EXTERNAL":
+            raise ValueError(f"{table} is a managed table, so its files cannot move; make it external first")
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table's rows and keep its definition."""
         rows.select(*map(column, self.read(table).columns)).write.insertInto(self.qualified(table), overwrite=True)
 
-
-class DayPartitionedTable:
-    """An uncompressed ORC table with one folder per ``partition_day``, in which days are replaced singly."""
-
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, comment: str | None = None):
-        """Define the table with the columns of ``schema``, or check that the existing table has just those."""
-        self._warehouse, self._name = warehouse, name
-        fields = [field for field in schema if field.name != PARTITION_COLUMN]
-        self._columns = [column(field.name) for field in fields]
-        wanted = StructType([*fields, StructField(PARTITION_COLUMN, StringType())])
-        options = {"compression": "none", _MODE_OPTION: "dynamic"}
-        warehouse.create_table(name, wanted, "orc", comment, PARTITION_COLUMN, options)
-        if (stored := warehouse.read(name).schema).simpleString() != wanted.simpleString():
-            raise ValueError(f"{name} is defined as {stored.simpleString()}, but the rows are {wanted.simpleString()}")
-
-    def read(self, day: str | None = None) -> DataFrame:
-        """The rows of all days, or of the one named."""
-        rows = self._warehouse.read(self._name)
-        return rows if day is None else rows.where(F.col(PARTITION_COLUMN) == day)
-
-    def replace_day(self, day: str, rows: DataFrame) -> None:
-        """Make ``rows`` the contents of one day. The day is named in the statement, so no rows empty it."""
-        spark, view = self._warehouse.spark, f"load_{uuid.uuid4().hex}"
-        rows.select(*self._columns).createTempView(view)
-        try:
-            target = f"{self._warehouse.qualified(self._name)} PARTITION ({PARTITION_COLUMN} = {literal(day)})"
-            spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {view}")
-        finally:
-            spark.catalog.dropTempView(view)
-
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace every day that occurs in the rows' ``partition_day`` column, and leave the others alone."""
-        if self._overwrite_mode().lower() != "dynamic":
-            raise ValueError(f"{self._name} was defined elsewhere and would lose all days; set {_MODE_SETTING}=dynamic")
-        # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        batch = rows.select(*self._columns, PARTITION_COLUMN).hint("rebalance", PARTITION_COLUMN)
-        batch.write.insertInto(self._warehouse.qualified(self._name), overwrite=True)
-
-    def _overwrite_mode(self) -> str:
-        spark = self._warehouse.spark
-        (described,) = spark.sql(f"DESCRIBE EXTENDED {self._warehouse.qualified(self._name)} AS JSON").first()
-        options = {name.lower(): value for name, value in json.loads(described).get("storage_properties", {}).items()}
-        return options.get(_MODE_OPTION.lower()) or spark.conf.get(_MODE_SETTING)
-
-
-def _column_definition(field: StructField) -> str:
-    definition = StructType([StructField(field.name, field.dataType)]).toDDL()
-    comment = field.metadata.get("comment")
-    return f"{definition} COMMENT {literal(comment)}" if comment else definition
+    def describe(self, table: str, partition_sql: str = "") -> dict:
+        """What the catalog knows about a table, or about one of its partitions."""
+        (described,) = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} {partition_sql} AS JSON").collect()
+        return json.loads(described[0])
+
+    def attach(self, table: str) -> TableDefinition | None:
+        """Make a table known to the catalog as it now is, and return its definition. None if there is no such table."""
+        if table not in self._attached:
+            definition = self._log.current(table)
+            if self.spark.catalog.tableExists(self.qualified(table)):
+                entry = self.describe(table)
+                definition = definition or self._as_catalogued(table, entry)
+                if int(entry.get("table_properties", {}).get(NUMBER_PROPERTY, 0)) < definition.number:
+                    self._alter(table, entry, definition)
+                self._find_partitions(table, definition)
+            elif definition := definition or self._as_written(table):
+                self._create(table, definition)
+            else:
+                return None
+            self._attached[table] = definition
+        return self._attached[table]
+
+    def _as_catalogued(self, table: str, entry: dict) -> TableDefinition:
+        """The definition of a table that only the catalog knows."""
+        partitions = entry.get("partition_columns", [])
+        return TableDefinition(
+            self.spark.table(self.qualified(table)).drop(*partitions).schema,
+            entry.get("location", table).removeprefix(f"{self.location}/"),
+            entry.get("provider", ""),
+            entry.get("comment"),
+            partitions[0] if len(partitions) == 1 else None,
+            entry.get("storage_properties", {}),
+        )
+
+    def _as_written(self, table: str) -> TableDefinition | None:
+        """The definition of a folder of ORC day partitions that something else wrote: all columns that any day has."""
+        if not self._files.exists(table) or table not in tables_at(self.spark, self.location):
+            return None
+        columns = self.spark.read.orc(self.path(table), mergeSchema=True).drop(PARTITION_COLUMN).schema
+        return TableDefinition(columns, table, "orc", None, PARTITION_COLUMN, DAY_TABLE_OPTIONS)
+
+    def _create(self, table: str, definition: TableDefinition) -> None:
+        self.spark.sql(definition.create_sql(self.qualified(table), self.path(definition.folder)))
+        self._find_partitions(table, definition)
+
+    def _alter(self, table: str, entry: dict, definition: TableDefinition) -> None:
+        """A catalog cannot retype a column, so a table whose files were rewritten gets a new entry."""
+        name = self.qualified(table)
+        if self.path(entry["location"]) != self.path(definition.folder):
+            self.require_external(table)
+            self.spark.sql(f"DROP TABLE {name}")
+            self._create(table, definition)
+            return
+        comments = {field.name.lower(): field.metadata.get("comment") for field in self.spark.table(name).schema}
+        if added := [field for field in definition.columns if field.name.lower() not in comments]:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(map(column_sql, added))})")
+        for field in definition.columns:
+            if (comment := field.metadata.get("comment")) and not comments.get(field.name.lower(), comment):
+                self.spark.sql(f"ALTER TABLE {name} ALTER COLUMN {identifier(field.name)} COMMENT {literal(comment)}")
+        if definition.comment and not entry.get("comment"):
+            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('comment' = {literal(definition.comment)})")
+        self.spark.sql(f"ALTER TABLE {name} SET {definition.properties_sql()}")
+
+    def _find_partitions(self, table: str, definition: TableDefinition) -> None:
+        name, files = self.qualified(table), SharedPath(self.spark, self.path(definition.folder))
+        if definition.partition_by and files.exists():
+            folders = {folder for folder in files.names() if folder.startswith(f"{definition.partition_by}=")}
+            if folders and not folders <= {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}:
+                self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)

@@ -1,6 +1,5 @@
 """The JDBC connector against embedded Derby, which runs inside the test process and opens no port."""
 
-import uuid
 from datetime import date, datetime
 
 import pytest
@@ -18,16 +17,11 @@ from storekeep.sources.dialects import DIALECTS, dialect_of
 from storekeep.sources.jdbc import SETTING_PREFIX, Connection, JdbcDatabase, LoadError
 from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import read_catalog, read_table
-from tests.build import data_folder, frame, tuples
+from tests.build import connect, data_folder, frame, tuples
 
 DATABASE_ERRORS = (Py4JJavaError, PySparkException)
 
 
-def connect(spark, name: str) -> JdbcDatabase:
-    spark.conf.set(f"{SETTING_PREFIX}.{name}.url", Connection.to("derby", f"memory:{uuid.uuid4().hex}").url)
-    return JdbcDatabase.named(spark, name, connections=4)
-
-
 @pytest.fixture
 def database(spark) -> JdbcDatabase:
     database = connect(spark, "main")
@@ -267,3 +261,26 @@ def test_connections_never_show_their_password(dialect, start):
     assert connection.url.startswith(start) and dialect_of(connection.url) is DIALECTS[dialect]
     assert connection.properties() == {"user": "ann", "password": "opensesame"}
     assert "opensesame" not in f"{connection!r} {connection.url}"
+
+
+def test_a_rerun_after_a_stop_just_behind_the_commit_adds_nothing(spark, database, monkeypatch):
+    database.execute('CREATE TABLE "log" ("n" INT)')
+    execute, batch = database.execute, frame(spark, "n int", [(5,), (5,)])
+
+    def stop_behind_the_commit(*statements):
+        execute(*statements)
+        if statements[-1].startswith('INSERT INTO "log"'):
+            raise InterruptedError
+
+    monkeypatch.setattr(database, "execute", stop_behind_the_commit)
+    with pytest.raises(InterruptedError):
+        database.append("log", batch, "monday")
+    rerun = JdbcDatabase.named(spark, "main")
+    assert (rerun.append("log", batch, "monday"), rerun.append("log", batch, "Monday")) == (0, 2)
+    assert (tuples(rerun.row_counts(["log"])), rerun.table_names()) == ([("log", 4)], ["log", "t"])
+
+
+def test_a_batch_that_was_rolled_back_can_be_delivered_again(spark, database):
+    with pytest.raises(DATABASE_ERRORS):
+        database.append("t", frame(spark, "id int, code string", [(2, "b"), (1, "key")]), 7)
+    assert database.append("t", frame(spark, "id int, code string", [(2, "b")]), 7) == 1

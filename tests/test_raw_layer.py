@@ -10,8 +10,9 @@ from storekeep.operators.conversion import TypedLoad, raw_layer_rows
 from storekeep.plans.expected import expected_sql
 from storekeep.plans.ingest import archives, copies, loads, specs
 from storekeep.sources.databases import FolderDatabase
+from storekeep.sources.day_tables import DayPartitionedTable
 from storekeep.sources.outputs import JobOutput
-from storekeep.sources.warehouse import DayPartitionedTable, Warehouse
+from storekeep.sources.warehouse import Warehouse
 from tests.build import data_folder, frame, tuples
 from tests.compare import assert_matches_sql
 
