@@ -14,6 +14,7 @@ from storekeep.plans.ingest import archives, copies, external, landing, loads, s
 from storekeep.plans.locks import statements, waits
 from storekeep.plans.runs import health, learning, trends
 from storekeep.plans.scheduler import projects, requests, schedules
+from storekeep.plans.warehouse import audit, layers
 from storekeep.streaming import jobs as streams
 
 _MODULES = (
@@ -22,6 +23,7 @@ _MODULES = (
     *(columns, lists, documentation),
     *(books, lineage),
     *(specs, copies, loads, archives, external, landing),
+    *(layers, audit),
     *(row_counts, sizes),
     *(waits, statements),
     folders,
