@@ -1,14 +1,18 @@
 """Extracts of the three catalogs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storekeep.functions.text import or_empty
 from storekeep.operators import catalog
 from storekeep.operators.name_lists import listed_tables, only_listed
 from storekeep.operators.system_catalogs import from_dumps
+from storekeep.sources.bucketed import publish_bucketed
 from storekeep.sources.outputs import JobOutput
 from storekeep.sources.tables import read_catalog, read_table, read_tables
 
+COLUMNS_PER_BUCKET = 2_000_000
+
 
 def system_catalog_extract(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Join the dumped system tables of all sites and platforms into one catalog, and list its tables' columns.
@@ -21,6 +25,23 @@ def system_catalog_extract(spark: SparkSession, data_dir: str, *, out_dir: str |
     return catalog.join_columns(tables, columns, "left").drop("table_id", "params")
 
 
+def bucket_catalog(
+    spark: SparkSession, data_dir: str, *, buckets: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Store the catalog's tables and columns bucketed and sorted by ``table_id``, and count each table's columns.
+
+    Jobs that take ``out_dir`` as their data folder then join the two, and gather a table's columns, without a shuffle.
+    It may be the data folder itself. By default the number of buckets grows with the columns.
+    """
+    tables, columns = read_catalog(spark, data_dir)
+    buckets = buckets or max(spark.sparkContext.defaultParallelism, -(-columns.count() // COLUMNS_PER_BUCKET))
+    output = JobOutput(spark, out_dir)
+    tables = publish_bucketed(tables, output.path("catalog_tables"), "table_id", buckets)
+    columns = publish_bucketed(columns, output.path("catalog_columns"), "table_id", buckets)
+    named = tables.drop("table_comment", "params")
+    return catalog.join_columns(named, columns, "left").groupBy(*named.columns).agg(F.count("ordinal").alias("columns"))
+
+
 def tables_with_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the source tables that have a column, and so can be copied."""
     tables, columns = read_catalog(spark, data_dir)

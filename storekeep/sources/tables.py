@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storekeep.sources.bucketed import read_stored
 from storekeep.sources.files import SharedPath
-from storekeep.sources.versioned import COMMITS, VersionedTable
+from storekeep.sources.versioned import COMMITS
 from storekeep.workspace import materialize, small_frame
 
 SCHEMAS = {
@@ -93,7 +94,7 @@ def stored_table_names(spark: SparkSession, data_dir: str) -> list[str]:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder. One without a declared schema brings its own."""
     if SharedPath(spark, data_dir).exists(f"{name}/{COMMITS}"):
-        return VersionedTable(spark, f"{data_dir}/{name}").read()
+        return read_stored(spark, f"{data_dir}/{name}")
     schema = (SCHEMAS | RAW_SCHEMAS).get(name)
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")

@@ -156,11 +156,14 @@ class VersionedTable(VersionedFolder):
         last_batch = base.batch_id if batch_id is None else batch_id
         self._commit(Version(base.number + 1, folders, rows.schema.jsonValue(), last_batch))
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
     def _write_files(self, rows: DataFrame) -> dict[str, str]:
         name = _new_folder_name()
         path = f"{self.root}/{name}"
         if self._partition is None:
-            rows.write.parquet(path)
+            self._save(rows, path)
             return {_WHOLE: name}
         # Rebalancing gives a quiet partition one file and splits a busy one over many tasks.
         rows.withColumn(_PART, self._partition).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
