@@ -1,9 +1,10 @@
 """The order in which the jobs of a flow can run."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storekeep.operators.graphs import cycle_groups, shortest_distances
 from storekeep.operators.ordering import latest_by
 from storekeep.operators.projects import graph_nodes
 from storekeep.operators.replies import REPLY_ORDER, usable_replies
@@ -14,6 +15,11 @@ from storekeep.workspace import store_and_sum, write_through
 _JOB = ["flow", "target"]
 _PARENT = ["flow", "source"]
 
+# A parent that itself waits for more jobs than this is not leapt over, so a hub pairs nothing.
+_MAX_HANDED_DOWN = 8
+# Lengths on a cycle double for as long as other jobs are being settled.
+_MAX_LENGTH = 2**30 - 1
+
 
 def job_stages(replies: DataFrame) -> DataFrame:
     """Each job of each flow's newest graph, with its stage and the number of its parents that do not exist.
@@ -29,48 +35,50 @@ def job_stages(replies: DataFrame) -> DataFrame:
     # As a struct, a flow's key equals itself even where a part of it is null.
     nodes = latest_by(graphs, FLOW, REPLY_ORDER).select(F.struct(*FLOW).alias("flow"), F.inline("nodes"))
     listed = nodes.dropna(subset="id").select("flow", F.explode_outer("in"), "id").toDF(*_PARENT, "target")
-    listed = write_through(listed.distinct())
-    jobs, waits = listed.select(*_JOB).distinct(), listed.dropna(subset="source")
-    edges = write_through(balanced_join(waits, jobs.toDF(*_PARENT), _PARENT, "left_semi"))
-    missing = balanced_join(waits, jobs.toDF(*_PARENT), _PARENT, "left_anti").groupBy(*_JOB).count()
+    listed = write_through(listed)
+    existing = listed.select(*_JOB).distinct().toDF(*_PARENT).withColumn("length", F.lit(1))
+    jobs = balanced_join(listed, existing, _PARENT, "left").repartition(*_JOB).distinct().groupBy(*_JOB)
+    missing = (F.count("source") - F.count("length")).cast("int")
+    staged = _settled(jobs.agg(missing.alias("missing_parents"), F.lit(1).alias("stage"), _waits()))
+    return staged.select("flow.*", F.col("target").alias("job_id"), "stage", "missing_parents")
 
-    stuck = write_through(_stuck_jobs(edges))
-    chains = _longest_chains(write_through(balanced_join(edges, stuck, _JOB, "left_anti")))
-    for facts in (stuck.withColumn("stuck", F.lit(True)), chains, missing):
-        jobs = balanced_join(jobs, facts, _JOB, "left")
-    return jobs.select(
-        "flow.*",
-        F.col("target").alias("job_id"),
-        F.when(F.col("stuck").isNull(), F.coalesce("length", F.lit(0)) + 1).alias("stage"),
-        F.coalesce("count", F.lit(0)).cast("int").alias("missing_parents"),
-    )
 
+def _settled(jobs: DataFrame) -> DataFrame:
+    """Work off the jobs' ``waits``. A job's stage is at least ``stage``, and ``length`` more than each source's.
 
-def _stuck_jobs(edges: DataFrame) -> DataFrame:
-    """The jobs on or behind a cycle. One job per flow is linked to all its cycles, so a single search covers them."""
-    own_parents = edges.where("source = target").select(*_JOB)
-    cyclic = write_through(own_parents.union(cycle_groups(edges, ["flow"]).drop("component")))
-    origins = cyclic.groupBy("flow").agg(F.min("target").alias("origin"))
-    links = balanced_join(edges.unionByName(cyclic, allowMissingColumns=True), origins, ["flow"])
-    source = F.coalesce("source", "origin")
-    links = links.select("flow", source.alias("source"), "target", (source == F.col("origin")).alias("from_origin"))
-    return cyclic.union(shortest_distances(links, ["flow"]).select("flow", "node")).distinct()
+    At each step a job takes over what its sources have found out, and waits for their sources instead, which doubles
+    the distance covered. A job that waits for nothing is settled and leaves the loop. While any job can still run,
+    each step settles one, so those that remain after an idle step are on or behind a cycle.
+    """
+    is_settled, settled = F.size("waits") == 0, []
+    while True:
+        jobs, progress = store_and_sum(jobs, is_settled, write_through)
+        waiting = jobs.where(~is_settled)
+        if not progress:
+            return reduce(DataFrame.unionByName, settled, waiting.withColumn("stage", F.lit(None).cast("int")))
+        sources = reduce(DataFrame.unionByName, settled, jobs.where(F.size("waits") <= _MAX_HANDED_DOWN))
+        settled.append(jobs.where(is_settled))
+        jobs = _step(waiting, sources.select(*_JOB, "stage", "waits").toDF(*_PARENT, "reached", "onward"))
 
 
-def _longest_chains(edges: DataFrame) -> DataFrame:
-    """For each target in graphs without cycles, the ``length`` of the longest chain of edges that ends in it.
+def _step(waiting: DataFrame, sources: DataFrame) -> DataFrame:
+    job, length = [*_JOB, "missing_parents"], F.least("length", F.lit(_MAX_LENGTH))
+    leaps = F.transform("onward", lambda wait: wait.withField("length", wait["length"] + length))
+    return (
+        balanced_join(waiting.select(*job, "stage", F.inline("waits")), sources, _PARENT, "left")
+        .select(
+            *job,
+            F.least(F.greatest("stage", F.col("reached") + length), F.lit(_MAX_LENGTH)).alias("stage"),
+            F.inline_outer(F.coalesce(leaps, F.array(F.struct("source", "length")))),
+        )
+        .repartition(*_JOB)
+        .groupBy(*job, "source")
+        .agg(F.max("stage").alias("stage"), F.max(F.when(F.col("length").isNotNull(), length)).alias("length"))
+        .groupBy(*job)
+        .agg(F.max("stage").alias("stage"), _waits())
+    )
 
-    A job keeps its longest known chain and that chain's ``source``. At each step it tries its parents' chains, and
-    its source's chain in front of its own, which doubles the length along a line of jobs.
-    """
-    steps = edges.select(*_JOB, "source", F.lit(1).alias("length"))
-    first = steps.groupBy(*_JOB).agg(F.max("source").alias("source"), F.max("length").alias("length"))
-    chains, growing = store_and_sum(first, F.col("length"), write_through)
-    while growing:
-        above = chains.select(*_JOB, "source", "length").toDF(*_PARENT, "start", "before")
-        offers = balanced_join(steps.unionByName(chains.drop("grew")), above, _PARENT, "left")
-        length = F.col("length") + F.coalesce("before", F.lit(0))
-        best = F.max(F.struct(length.alias("length"), F.coalesce("start", "source").alias("source")))
-        longer = offers.groupBy(*_JOB).agg(best["source"], best["length"], best["length"] > F.max("length"))
-        chains, growing = store_and_sum(longer.toDF(*_JOB, "source", "length", "grew"), F.col("grew"), write_through)
-    return chains.select(*_JOB, "length")
+
+def _waits() -> Column:
+    """A job's sources as a list, which is no longer than the one reply that its graph came in."""
+    return F.collect_list(F.when(F.col("length").isNotNull(), F.struct("source", "length"))).alias("waits")
