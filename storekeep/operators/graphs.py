@@ -5,49 +5,80 @@ ever gathered in one place. Each step covers twice the distance of the one befor
 so a chain of a thousand edges takes about ten.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storekeep.operators.skew import balanced_join, pairing_join
+from storekeep.operators.skew import TILE_ROWS, balanced_join, pairing_join, restrict
 from storekeep.workspace import store_and_sum, write_through
 
 
 def shortest_distances(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """``origin``, ``node`` and ``distance`` for every other node that an origin reaches.
 
-    The origins are the nodes whose edges have a true ``from_origin`` column. Once the origins' paths are known up to
-    some length, a leap of exactly that length extends them to twice as much. So for other nodes only those leaps
-    are kept, not all that they reach.
+    The origins are the nodes whose edges have a true ``from_origin`` column. A hub would pair all that leads to it
+    with all that follows, so it stays closed until a search has reached it.
     """
-    from_origin, is_leap = F.col("from_origin"), F.col("distance") == F.col("reach")
+    source, target = F.col("source"), F.col("target")
+    edges = write_through(edges.select(*group, source, target, "from_origin").where(source != target).distinct())
+    ends = edges.select(*group, source, F.lit(True).alias("leaves"), "from_origin").union(
+        edges.select(*group, target, F.lit(False), "from_origin")
+    )
+    leaves, is_graph, inner = F.col("leaves"), source.isNull(), ~F.col("from_origin")
+    crowd = F.when(is_graph, F.count_if(leaves)).otherwise(F.count_if(inner & leaves) * F.count_if(inner & ~leaves))
+    crowded = ends.groupingSets([group, [*group, "source"]], *group, "source").agg(crowd.alias("crowd"))
+    crowded, any_large = store_and_sum(crowded.where(F.col("crowd") > TILE_ROWS), F.lit(1))
+    if not any_large:
+        # No key can fill more than one tile, so the steps need not count their keys first.
+        return _doubling_search(edges, group, balanced_join)
+
+    closed, node = crowded.where(~is_graph).drop("crowd"), [*group, "source"]
+    while True:
+        paths = _doubling_search(write_through(balanced_join(edges, closed, node, "left_anti")), group, pairing_join)
+        reached = paths.select(*group, F.col("node").alias("source"))
+        opened, any_opened = store_and_sum(restrict(reached, closed).distinct(), F.lit(1), write_through)
+        if not any_opened:
+            return paths
+        closed = write_through(closed.join(opened, node, "left_anti"))
+
 
-    def shortest(found: DataFrame) -> tuple[DataFrame, int]:
-        """Each pair's least distance, and how many paths from an origin use up the reach."""
-        pairs = found.where("source <> target").groupBy(*group, "source", "target", from_origin, "reach")
-        return store_and_sum(pairs.agg(F.min("distance").alias("distance")), from_origin & is_leap, write_through)
+def _doubling_search(edges: DataFrame, group: Sequence[str], join: Callable[..., DataFrame]) -> DataFrame:
+    """Once the origins' paths are known up to some length, a leap of just that length extends them to twice as much.
 
+    So for other nodes only those leaps are kept. A graph leaves the loop when no path uses up the reach, and each
+    path is read from the step that found it.
+    """
+    from_origin, distance, reach = F.col("from_origin"), F.col("distance"), F.col("reach")
     # With the reach as a column and not a constant, every step runs the same compiled code.
-    paths, unfinished = shortest(edges.withColumns({"distance": F.lit(1), "reach": F.lit(1)}))
+    paths, unfinished = edges.withColumns({"distance": F.lit(1), "reach": F.lit(1)}), True
+    found = [paths]
     while unfinished:
-        starts = paths.where(is_leap | from_origin).withColumnRenamed("target", "via")
-        leaps = paths.where(is_leap).select(*group, F.col("source").alias("via"), "target")
-        longer = pairing_join(starts, leaps, [*group, "via"]).withColumn("distance", F.col("distance") + F.col("reach"))
-        known = paths.where(from_origin).unionByName(longer.drop("via"))
-        paths, unfinished = shortest(known.withColumn("reach", 2 * F.col("reach")))
-    return paths.where(from_origin).drop("from_origin", "reach").toDF(*group, "origin", "node", "distance")
+        open_graphs = paths.where(from_origin & (distance == reach)).select(*group).distinct()
+        starts = balanced_join(paths.where(from_origin | (distance == reach)), open_graphs, group, "left_semi")
+        leaps = paths.where(distance == reach).select(*group, F.col("source").alias("via"), "target")
+        longer = join(starts.withColumnRenamed("target", "via"), leaps, [*group, "via"]).where("source <> target")
+        known = starts.where(from_origin).unionByName(longer.drop("via").withColumn("distance", distance + reach))
+        pairs = known.groupBy(*group, "source", "target", from_origin, (2 * reach).alias("reach"))
+        shortest = pairs.agg(F.min(distance).alias("distance"))
+        paths, unfinished = store_and_sum(shortest, from_origin & (distance == reach), write_through)
+        found.append(paths)
+    new = reduce(DataFrame.unionByName, found).where(from_origin & (2 * distance > reach))
+    return new.select(*group, "source", "target", distance).toDF(*group, "origin", "node", "distance")
 
 
 def cycle_groups(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each ``node`` on a cycle with others, and its ``component``: the least node that it shares a cycle with.
 
-    Each node is labelled with its least ancestor and its least descendant. Where the two agree, the node is in that
-    node's component. Members of one component share both labels, so edges between differently labelled nodes are
-    dropped, and the rest is labelled again until none is left.
+    Nodes that lack a way in or out are trimmed off first. Each other is labelled with its least ancestor and its least
+    descendant. Where the two agree, the node is in that node's component. Members of one component share both labels,
+    so edges between differently labelled nodes are dropped, and the rest is labelled again until none is left.
     """
     edges = write_through(edges.select(*group, "source", "target").where(F.col("source") != F.col("target")).distinct())
+    entered = balanced_join(edges, _nodes(edges, group, "target", "source"), [*group, "source"], "left_semi")
+    edges = write_through(balanced_join(entered, _nodes(edges, group, "source", "target"), [*group, "target"]))
+    edges = edges.select(*group, "source", "target")
     backward, settled, members = F.col("backward"), F.col("ancestor") == F.col("descendant"), []
     while not members or not edges.isEmpty():
         both_ways = edges.withColumn("backward", F.lit(False)).union(
@@ -67,6 +98,10 @@ def cycle_groups(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.union, members).distinct().toDF(*group, "node", "component")
 
 
+def _nodes(edges: DataFrame, group: Sequence[str], end: str, name: str) -> DataFrame:
+    return edges.select(*group, F.col(end).alias(name)).distinct()
+
+
 def _least_ancestors(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each ``node`` with its ``label``: the least node that reaches it, itself included.
 

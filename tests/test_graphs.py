@@ -77,6 +77,21 @@ def test_every_origin_reaches_all_that_lies_behind_a_hub(spark):
     assert tuples(found.groupBy("distance").count()) == [(1, 700), (2, 700 * 700)]
 
 
+def test_a_hub_makes_no_pairs_until_an_origin_reaches_it(spark, monkeypatch):
+    sizes, write_through = [], graphs.write_through
+
+    def measured(rows):
+        sizes.append((stored := write_through(rows)).count())
+        return stored
+
+    monkeypatch.setattr(graphs, "write_through", measured)
+    links = [(0, *link, False) for n in range(1, 301) for link in [(n, 0), (0, -n)]]
+    links += [(0, *link, False) for n in range(1, 31) for link in [(2000 + n, 2000), (2000, 2000 - n)]]
+    links += [(0, 1000, 1001, True), (0, 1001, 2001, False)]
+    found = graphs.shortest_distances(frame(spark, "g int, source int, target int, from_origin boolean", links), ["g"])
+    assert tuples(found.groupBy("distance").count()) == [(1, 1), (2, 1), (3, 1), (4, 30)] and max(sizes) < 2000
+
+
 def test_a_pile_up_on_one_table_is_not_paired(spark):
     at, crowd = datetime(2024, 3, 1), 5000
     samples = frame(spark, "lock_samples", [(1, at, pid, 7, "ShareLock", pid < crowd) for pid in range(2 * crowd)])
@@ -106,7 +121,10 @@ def test_a_long_flow_is_staged_by_joins(spark, tmp_path, capsys):
     nodes = [{"id": str(n), "in": [str(n - 1), *["1"][: n - 1]]} for n in range(1, 41)]
     nodes += [{"id": "loop", "in": ["loop", "40"]}, {"id": "behind", "in": ["loop"]}]
     reply = (1, 1, "graph", "p", "f", datetime(2024, 3, 1), 200, json.dumps({"nodes": nodes}))
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
     stages = flow_job_stages(spark, data_folder(tmp_path, scheduler_replies=[reply]))
+    assert scheduler.numTotalJobs() - before < 40
     expected = [(str(n), n, int(n == 1)) for n in range(1, 41)] + [("loop", None, 0), ("behind", None, 0)]
     assert tuples(stages, "job_id", "stage", "missing_parents") == sorted(expected)
     stages.explain()
