@@ -5,6 +5,7 @@ the cells, strings, styles and ranges as they are stored, and Spark resolves the
 """
 
 import io
+import lzma
 import posixpath
 import re
 import sys
@@ -37,7 +38,10 @@ _BOOK = "_book"
 
 # The built-in number formats that show a date, the East Asian ones included.
 _DATE_FORMATS = {14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 52, 53, 54, 57, 58}
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ElementTree.ParseError, LookupError, ValueError)
+_BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError)
+_UNREADABLE = (*_BROKEN_ARCHIVE, ElementTree.ParseError, LookupError, ValueError)
+# The most rows and columns that the format allows a sheet.
+_MAX_ROWS, _MAX_COLUMNS = 1 << 20, 1 << 14
 _FILES_PER_TASK = 32
 _RECORDS_PER_BATCH = 10_000
 
@@ -231,7 +235,7 @@ def _sheet_records(sheet: ElementTree.Element) -> Iterator[dict]:
     for row in sheet.iter("row"):
         row_no, column = int(row.get("r", row_no + 1)), -1
         for cell in row.iter("c"):
-            row_no, column = _place(cell.get("r")) if "r" in cell.attrib else (row_no, column + 1)
+            row_no, column = _place(cell.get("r")) if "r" in cell.attrib else _on_sheet(row_no, column + 1)
             if len(cell):
                 last_row = max(last_row, row_no)
                 yield {"kind": "cell", "row_no": row_no, "column": column, **_stored(cell)}
@@ -266,7 +270,13 @@ def _place(address: str) -> tuple[int, int]:
     letters, column = address.rstrip("0123456789"), 0
     for letter in letters.replace("$", ""):
         column = 26 * column + int(letter, 36) - 9
-    return int(address.removeprefix(letters)), column - 1
+    return _on_sheet(int(address.removeprefix(letters)), column - 1)
+
+
+def _on_sheet(row_no: int, column: int) -> tuple[int, int]:
+    if not (0 < row_no <= _MAX_ROWS and 0 <= column < _MAX_COLUMNS):
+        raise ValueError("a cell lies outside the sheet")
+    return row_no, column
 
 
 def _area(element: ElementTree.Element, last_row: int) -> dict:

@@ -1,6 +1,7 @@
 """The workbooks here, and the damage to them, are made up for the tests."""
 
 import io
+import random
 import re
 import zipfile
 from pathlib import Path
@@ -101,6 +102,20 @@ def test_references_are_resolved_by_spark_within_each_workbook(spark, capsys):
     assert "Join" in capsys.readouterr().out
 
 
+def test_each_mutated_workbook_is_read_or_set_aside_and_stops_no_other(spark):
+    draw, files = random.Random(0), [zipped(SAVED_PARTS)]
+    absurd = ["AAAAAAAA2", "A" + "9" * 30, "9" * 30, "-1", "", "A0", "A1:ZZZZZZZ9", "1e999", "nan", "é1", "$"]
+    for name, text in SAVED_PARTS.items():
+        for value in re.finditer(r'(?<==")[^"]*|(?<=<v>)[^<]*', text):
+            for word in (absurd[0], *draw.sample(absurd, 2)):
+                files.append(zipped(SAVED_PARTS | {name: text[: value.start()] + word + text[value.end() :]}))
+    for place in draw.sample(range(len(files[0])), 1000):
+        files.append(files[0][:place] + draw.randbytes(1) + files[0][place + 1 :])
+    lines = read_lines(frame(spark, "n int, content binary", enumerate(files)))
+    outcomes = tuples(lines.selectExpr("n", "problem IS NULL").distinct())
+    assert [n for n, _ in outcomes] == list(range(len(files))) and outcomes[0] == (0, True)
+
+
 def test_in_a_folder_a_files_name_tells_its_book(spark, tmp_path, out_dir):
     files = {"7_manual": zipped(SAVED_PARTS), "~$7_manual": b"lock", "dictionary": zipped(SAVED_PARTS), "8_manual": b""}
     for name, content in files.items():
