@@ -17,15 +17,21 @@ _NOISE_KINDS = (
     r"(?<!\w)e'(?:[^'\\]++|\\.|'')*+(?:'|\z)",
     r"'[^']*(?:'|\z)",
     r"\$(\w*)\$.*?(?:\$\2\$|\z)",
-    r"(?<!\w)(?:distinct\s+from|(?:extract|substring|trim|overlay)\s*\([^()]*?\bfrom|(?:for|do|key)\s+update)\b",
+    r"(?<!\w)(?:distinct\s+from|(?:extract|substring|trim|overlay)\s*\([^()]*?\bfrom|(?:for|do|key|then)\s+update)\b",
 )
 _NOISE = "(?is)" + "|".join(_NOISE_KINDS)
 
+# The words that may qualify TABLE or VIEW in a definition.
+_TABLE_KINDS = r"or\s+replace|global|local|temp(?:orary)?|unlogged|materialized|foreign|readable|writable|external|web"
+# Where a query can begin, TABLE is short for SELECT * FROM.
+_WHOLE_TABLE = r"(?i)(\A|[;(]|\b(?:as|union|intersect|except|all|distinct|explain)\b)\s*+table(?=\s)"
+
 # The words that come before a table's name, for each way of using the table other than reading it.
 _LEAD_INS = {
     "write": r"into(?:\s+(?:temp(?:orary)?|unlogged|table)\b)*|update|truncate(?:\s+table\b)?|copy",
     "maintenance": (
-        r"(?:alter|drop|create|reindex|comment\s+on)\s+table|lock(?:\s+table\b)?|cluster"
+        rf"(?:alter|drop|create|refresh|reindex|comment\s+on)(?:\s+(?:{_TABLE_KINDS}))*\s+(?:table|view)"
+        r"(?:\s+concurrently\b)?|lock(?:\s+table\b)?|cluster"
         rf"|index(?:\s+(?!on\b){_NAME})*+\s+on"
         r"|vacuum(?:\s*\(\)|\s+(?:full|freeze|verbose|analy[sz]e)\b)*|(?<!explain\s)analy[sz]e(?:\s+verbose\b)?"
     ),
@@ -75,7 +81,8 @@ def skeleton_tables(skeleton: Column, default_schema: str) -> Column:
         mentions = F.regexp_extract_all(level["text"], F.lit(_MENTION), 0)
         return F.flatten(F.transform(mentions, lambda mention: mentioned_tables(mention, level["named_queries"])))
 
-    exports_as_reads = F.regexp_replace(skeleton, rf"(?i)\bcopy(\s+{_TABLE})\s*(?:\([^()]*\)\s*)?to\b", "from$1 where")
+    queries = F.regexp_replace(skeleton, _WHOLE_TABLE, "$1 from")
+    exports_as_reads = F.regexp_replace(queries, rf"(?i)\bcopy(\s+{_TABLE})\s*(?:\([^()]*\)\s*)?to\b", "from$1 where")
     deletes_as_updates = F.regexp_replace(exports_as_reads, r"(?i)\bdelete\s+from\b", "update")
     return F.array_distinct(F.flatten(F.transform(_levels(deletes_as_updates), level_tables)))
 

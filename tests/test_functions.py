@@ -154,11 +154,16 @@ def test_tables_named_in_statements(spark):
         "create index i on c(x)": {"maintenance p.c"},
         "select E'it\\'s' from c": {"read p.c"},
         "select * from (a join b using (x, y)) join c on true": {"read p.a", "read p.b", "read p.c"},
-        "with orders as (select * from a), t(x) as (table z) select * from orders, t": {"read p.a"},
+        "with orders as (select * from a), t(x) as (table z) select * from orders, t": {"read p.a", "read p.z"},
         "with orders as (select * from orders) select * from orders, s.orders": {"read p.orders", "read s.orders"},
         "with recursive r as (select 1 union select n from r) select * from r, f(1, x) g": set(),
         "copy (select x from a) to stdout; copy b (x) from stdin": {"read p.a", "write p.b"},
         "select x from a where y in (select y from b where (z": {"read p.a", "read p.b"},
+        "create temp table c as select * from a": {"maintenance p.c", "read p.a"},
+        "refresh materialized view concurrently c": {"maintenance p.c"},
+        "create or replace view v as table c": {"maintenance p.v", "read p.c"},
+        " TABLE c union all table d": {"read p.c", "read p.d"},
+        "merge into a using b on a.x = b.x when matched then update set y = b.y": {"write p.a", "read p.b"},
         "vacuum full": set(),
         "commit": set(),
     }
