@@ -1,10 +1,12 @@
 """Minimizers: a label for each window of a text that depends on its bytes alone, and that neighbours tend to share."""
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from storekeep.llm.batches import scramble
+from storekeep.llm.batches import ranges, scramble
 from storekeep.llm.suffix_sort import GRAM, grams
 
 _WINDOWS_AT_ONCE = 1 << 15
@@ -18,16 +20,37 @@ class Runs(NamedTuple):
     windows: np.ndarray
     anchors: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterable["Runs"]) -> "Runs":
+        """The runs of all parts, one part after another."""
+        return cls(*map(np.concatenate, zip([np.zeros(0, np.int64)] * 3, *parts, strict=True)))
 
-def anchor_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Runs:
+    def pick(self, which: np.ndarray | slice) -> "Runs":
+        """Some of the runs."""
+        return Runs(*(column[which] for column in self))
+
+    def cut(self, most: int) -> "Runs":
+        """The same windows in runs of at most so many."""
+        pieces = -(-self.windows // most)
+        starts, windows, anchors = (np.repeat(column, pieces) for column in self)
+        skipped = most * ranges(np.zeros_like(pieces), pieces)
+        return Runs(starts + skipped, np.minimum(windows - skipped, most), anchors)
+
+    def portions(self) -> Iterator["Runs"]:
+        """The runs in groups whose windows can be listed one by one."""
+        opens = np.flatnonzero(np.diff(np.cumsum(self.windows) // _WINDOWS_AT_ONCE, prepend=-1))
+        return (self.pick(slice(*ends)) for ends in pairwise([*opens, len(self.starts)]))
+
+
+def anchor_runs(data: np.ndarray, bounds: np.ndarray, length: int, share: float = 0.5) -> Runs:
     """Cover all windows of ``length`` bytes that lie within one of the texts between ``bounds``.
 
-    A window's anchor stands for the least hash among its strings of about half its length.
+    A window's anchor stands for the least hash among its strings of about ``share`` of its length.
     """
     changes, values = [np.zeros(1, np.int64)], [np.zeros(1, np.uint64)]
     previous = values[0]
     for start in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
-        least = _least_hashes(data[start : start + _WINDOWS_AT_ONCE + length - 1], length)
+        least = _least_hashes(data[start : start + _WINDOWS_AT_ONCE + length - 1], length, share)
         changed = np.flatnonzero(least != np.concatenate([previous, least[:-1]]))
         changes.append(changed + start)
         values.append(least[changed])
@@ -43,8 +66,8 @@ def anchor_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Runs:
     return Runs(starts[inside], windows[inside], scramble(anchors))
 
 
-def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    width = GRAM * max(1, length // (2 * GRAM))
+def _least_hashes(data: np.ndarray, length: int, share: float) -> np.ndarray:
+    width = GRAM * max(1, int(length * share) // GRAM)
     mixed, strings = scramble(grams(data)), len(data) - width + 1
     hashes = mixed[:strings]
     for shift in range(GRAM, width, GRAM):

@@ -8,10 +8,12 @@ Equal windows have equal anchors, so suffixes can be partitioned by anchor and e
 4. A partition's suffix array brings equal windows together, which gives the first document of each.
 5. The blocks merge the windows that start in an earlier document into spans, and take them out.
 
-The windows of a very frequent anchor are dealt out one by one, by their own bytes. Hashes only choose where a window
-goes. Whether two windows are equal is always decided on their bytes.
+The distinct fragments under a very frequent anchor go through steps 1 and 2 again, with anchors of longer strings. What
+is frequent even then is dealt out window by window. Hashes only choose where a window goes. Whether two windows are
+equal is always decided on their bytes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,10 +36,15 @@ _LOAD_BYTES = 128
 _BLOCKS_PER_TASK = 4
 _LAST = np.iinfo(np.int64).max
 
+# How much of a window the anchors of each level stand for.
+_ANCHOR_SHARES = (0.5, 0.8)
+_FRAGMENT_WINDOWS = 1024
+
 _ANCHORS = "bucket int, tags array<int>, loads array<int>, block int"
 _SHARED = "block int, anchors array<bigint>, hot array<boolean>"
-_FRAGMENTS = "part int, starts array<int>, sizes array<int>, owners array<bigint>, packed binary, block int"
-_SPANS = "block int, starts array<int>, sizes array<int>"
+_PLACES = "starts array<int>, windows array<int>, originals array<int>"
+_FRAGMENTS = f"part int, {_PLACES}, owners array<bigint>, packed binary, block int"
+_SPANS = f"block int, {_PLACES}"
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -47,7 +54,8 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, block_byt
     A UTF-8 byte is removed if a string of ``min_length`` bytes covers it that also starts in a document with a
     smaller id. Strings are judged on the input and never cross documents. A span may end inside a character, so
     ``kept`` is binary. A null text is empty. Rows with the same id take nothing from each other, and rows without
-    one count as last.
+    one count as last. A text longer than ``block_bytes`` is one task's work, in memory proportional to its size however
+    repetitive it is.
     """
     if min_length < GRAM:
         raise ValueError(f"min_length must be at least {GRAM}")
@@ -61,13 +69,21 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, block_byt
         return rows.repartition(tasks, key).groupBy(key)
 
     blocks = by(texts.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(search.blocks))), "block")
-    anchors = blocks.applyInArrow(lambda block: search.list_anchors(block), _ANCHORS)
-    shared = by(anchors, "bucket").applyInArrow(lambda bucket: search.shared_anchors(bucket), _SHARED)
-    fragments = blocks.cogroup(by(shared, "block")).applyInArrow(
-        lambda block, replies: search.cut_fragments(block, replies), _FRAGMENTS
-    )
+
+    def counted(anchors: DataFrame, level: int) -> DataFrame:
+        shared = by(anchors, "bucket").applyInArrow(lambda bucket: search.shared_anchors(bucket), _SHARED)
+        return shared.withColumn("level", F.lit(level))
+
+    def with_blocks(messages: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        return blocks.cogroup(by(messages, "block")).applyInArrow(lambda block, sent: step(block, sent), schema)
+
+    coarse = counted(blocks.applyInArrow(lambda block: search.list_anchors(block), _ANCHORS), 0)
+    # Shuffled here, the first level's replies are computed once for both steps that read them.
+    coarse = coarse.repartition(tasks, "block")
+    fine = counted(with_blocks(coarse, search.list_finer_anchors, _ANCHORS), 1)
+    fragments = with_blocks(coarse.union(fine), search.cut_fragments, _FRAGMENTS)
     spans = by(fragments, "part").applyInArrow(lambda part: search.repeated_spans(part), _SPANS)
-    return blocks.cogroup(by(spans, "block")).applyInArrow(_remove_spans, _RESULT)
+    return with_blocks(spans, search.remove_spans, _RESULT)
 
 
 class _Block:
@@ -81,6 +97,9 @@ class _Block:
     def rows_at(self, offsets: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, offsets, "right") - 1
 
+    def owners_at(self, offsets: np.ndarray) -> np.ndarray:
+        return self.doc_ids.fill_null(_LAST).to_numpy()[self.rows_at(offsets)]
+
     def merged(self, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and sizes, in order, after joining the spans of one document that overlap or touch."""
         order = np.argsort(starts)
@@ -95,20 +114,78 @@ class _Block:
         return rows.append_column("block", pa.repeat(self.number, len(rows)))
 
 
+class _Sieve:
+    """Sorts out a block's windows level by level. Only the first of equal fragments goes on.
+
+    One in a later document is among the ``copies``, and repeated for sure. One in the same document is among the
+    ``echoes``, which have their original's start for an anchor and will share its fate.
+    """
+
+    def __init__(self, block: _Block, length: int, buckets: int):
+        self._block, self._length, self._buckets, self._bytes = block, length, buckets, block.data.tobytes()
+        self.fragments, self.copies, self.echoes = [], [], []
+
+    def runs(self, hot: Runs | None = None) -> Runs:
+        """The first level's runs, or the second's within ``hot`` ones. Anchors are shortened to a bucket and a tag."""
+
+        def found(data: np.ndarray, bounds: np.ndarray, share: float) -> Runs:
+            starts, windows, anchors = anchor_runs(data, bounds, self._length, share)
+            return Runs(starts, windows, (anchors % np.uint64(self._buckets << 32)).view(np.int64))
+
+        def within(some: Runs) -> Runs:
+            places = ranges(some.starts, sizes := some.windows + self._length - 1)
+            inner = found(self._block.data[places], np.append(0, np.cumsum(sizes)), _ANCHOR_SHARES[1])
+            return inner._replace(starts=places[inner.starts])
+
+        if hot is None:
+            return found(self._block.data, self._block.bounds, _ANCHOR_SHARES[0])
+        return Runs.joined(map(within, hot.portions()))
+
+    def sift(self, runs: Runs, replies: pa.Table, level: int) -> Runs:
+        """Keep the distinct fragments under shared anchors, but return those under hot ones."""
+        _, shared, hot = _unpack(replies.filter(pc.equal(replies["level"], level)), "block", "anchors", "hot")
+        firsts = self._distinct(runs.pick(_among(runs.anchors, shared)).cut(_FRAGMENT_WINDOWS))
+        is_hot = _among(firsts.anchors, shared[hot])
+        self.fragments.append(firsts.pick(~is_hot))
+        return firsts.pick(is_hot)
+
+    def scatter(self, hot: Runs) -> None:
+        """Keep single windows, each under a hash of its own bytes."""
+        for some in hot.portions():
+            singles = self._distinct(some.cut(1))
+            hashes = [xxh32_intdigest(self._bytes[at : at + self._length]) for at in singles.starts.data]
+            self.fragments.append(singles._replace(anchors=np.array(hashes)))
+
+    def _distinct(self, runs: Runs) -> Runs:
+        data, first = self._bytes, {}
+        listed = zip(runs.starts.data, (runs.starts + runs.windows + self._length - 1).data, strict=True)
+        originals = np.fromiter((first.setdefault(data[start:end], start) for start, end in listed), np.int64)
+        is_later = self._block.owners_at(runs.starts) != self._block.owners_at(originals)
+        self.copies.append(runs.pick(is_later))
+        self.echoes.append(runs._replace(anchors=originals).pick(~is_later & (originals != runs.starts)))
+        return runs.pick(originals == runs.starts)
+
+
 @dataclass(frozen=True)
 class _Search:
-    """Steps 1 to 4. Each sends one row of lists to each recipient, rather than a row per item."""
+    """The steps. Each sends one row of lists to each recipient, rather than a row per item."""
 
     length: int
     blocks: int
     hot_load: int
 
     def list_anchors(self, rows: pa.Table) -> pa.Table:
-        """A block's distinct anchors. An occurrence adds 1 to an anchor's load, and a long one more."""
+        """A block's distinct anchors."""
         block = _Block(rows)
-        runs = self._runs(block)
-        anchors, loads = np.unique(np.repeat(runs.anchors, 1 + runs.windows // _LOAD_BYTES), return_counts=True)
-        return block.signed(_pack("bucket", anchors >> 32, tags=anchors.astype(np.int32), loads=loads.astype(np.int32)))
+        return block.signed(_loads(self._sieve(block).runs()))
+
+    def list_finer_anchors(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
+        """The distinct anchors of the second level within a block's hot fragments."""
+        block, finer = _Block(rows), Runs.joined([])
+        if pc.any(pc.list_flatten(replies["hot"])).as_py():
+            sieve = self._sieve(block)
+            finer = sieve.runs(sieve.sift(sieve.runs(), replies, 0))
+        return block.signed(_loads(finer))
 
     def shared_anchors(self, bucket: pa.Table) -> pa.Table:
         """For each block, its anchors that occur more than once in the corpus, and which of them are hot."""
@@ -120,57 +197,70 @@ class _Search:
         return _pack("block", blocks[shared], anchors=anchors, hot=totals[shared] > self.hot_load)
 
     def cut_fragments(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
-        """A block's fragments by partition. Copies of one from an earlier document of the block go without bytes."""
-        block = _Block(rows)
-        starts, sizes, anchors = self._fragments(block, replies)
-        owners = block.doc_ids.fill_null(_LAST).to_numpy()[block.rows_at(starts)]
-        data, first_owner = block.data.tobytes(), {}
-        listed = zip(starts.data, sizes.data, owners.data, strict=True)
-        sent = np.fromiter((first_owner.setdefault(data[at : at + n], own) == own for at, n, own in listed), bool)
-        del first_owner
-
-        copy_starts, copy_sizes = block.merged(starts[~sent], sizes[~sent])
-        copies = _pack("part", np.full(len(copy_starts), block.number.as_py()), starts=copy_starts, sizes=copy_sizes)
-
-        starts, sizes, anchors, owners = starts[sent], sizes[sent], anchors[sent], owners[sent]
-        anchors[anchors < 0] = [xxh32_intdigest(data[at : at + self.length]) for at in starts[anchors < 0].data]
-        parts = _pack("part", anchors % (2 * self.blocks), starts=starts, sizes=sizes, owners=owners)
+        """A block's fragments by partition. Its copies and echoes go along without bytes, to be handed back."""
+        sieve = self._sieve(block := _Block(rows))
+        sieve.scatter(sieve.sift(sieve.runs(sieve.sift(sieve.runs(), replies, 0)), replies, 1))
+        starts, windows, anchors = Runs.joined(sieve.fragments)
+        places = _narrow(starts=starts, windows=windows)
+        parts = _pack("part", anchors % (2 * self.blocks), **places, owners=block.owners_at(starts))
         compress = zstandard.ZstdCompressor(level=1).compress
-        places = zip(parts["starts"].to_numpy(), parts["sizes"].to_numpy(), strict=True)
-        packed = pa.array([compress(block.data[ranges(*place)]) for place in places], pa.binary())
-        parts = parts.append_column("packed", packed)
-        return block.signed(pa.concat_tables([parts, copies], promote_options="default"))
+        listed = zip(parts["starts"].to_numpy(), parts["windows"].to_numpy(), strict=True)
+        packed = [compress(block.data[ranges(starts, windows + self.length - 1)]) for starts, windows in listed]
+
+        def note(**columns: np.ndarray) -> pa.Table:
+            return _pack("part", np.full(len(columns["starts"]), block.number.as_py()), **_narrow(**columns))
+
+        starts, windows = block.merged(*Runs.joined(sieve.copies)[:2])
+        echoes = Runs.joined(sieve.echoes)
+        messages = [
+            note(starts=echoes.starts, windows=echoes.windows, originals=echoes.anchors),
+            note(starts=starts, windows=windows),
+            parts.append_column("packed", pa.array(packed, pa.binary())),
+        ]
+        return block.signed(pa.concat_tables(messages, promote_options="default"))
 
     def repeated_spans(self, part: pa.Table) -> pa.Table:
-        """For each block, the spans of this partition's windows that also start in an earlier document."""
-        found = [_unpack(part.filter(part["packed"].is_null()), "block", "starts", "sizes")]
+        """For each block, the runs of this partition's windows that also start in an earlier document."""
+        answers = [part.filter(part["packed"].is_null()).select(["block", "starts", "windows", "originals"])]
         if len(sent := part.filter(part["packed"].is_valid())):
-            found.append(self._search_fragments(sent))
-        blocks, starts, sizes = (np.concatenate(column).astype(np.int32) for column in zip(*found, strict=True))
-        return _pack("block", blocks, starts=starts, sizes=sizes)
-
-    def _runs(self, block: _Block) -> Runs:
-        """An anchor is shortened to a bucket and a 32-bit tag. A clash only has a few more fragments sorted."""
-        starts, windows, anchors = anchor_runs(block.data, block.bounds, self.length)
-        buckets = -(-self.blocks // _BLOCKS_PER_TASK)
-        return Runs(starts, windows, (anchors % np.uint64(buckets << 32)).view(np.int64))
-
-    def _fragments(self, block: _Block, replies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts, sizes and anchors of the shared runs. A hot run falls into single windows with the anchor -1."""
-        runs = self._runs(block)
-        _, shared, hot = _unpack(replies, "block", "anchors", "hot")
-        reply = pc.index_in(runs.anchors, pa.array(shared))
-        starts, windows, anchors = (column[reply.is_valid().to_numpy(zero_copy_only=False)] for column in runs)
-        hot = hot[reply.drop_null().to_numpy()]
-        pieces = np.where(hot, windows, 1)
-        sizes = np.repeat(np.where(hot, 1, windows) + self.length - 1, pieces)
-        anchors = np.repeat(np.where(hot, -1, anchors), pieces)
-        return ranges(starts, pieces).astype(np.int32), sizes.astype(np.int32), anchors
+            blocks, starts, windows = self._search_fragments(sent)
+            answers.append(_pack("block", blocks, **_narrow(starts=starts, windows=windows)))
+        return pa.concat_tables(answers, promote_options="default")
+
+    def remove_spans(self, rows: pa.Table, found: pa.Table) -> pa.Table:
+        """A block's result rows."""
+        block, is_echo = _Block(rows), found["originals"].is_valid()
+        _, starts, windows = _unpack(found.filter(pc.invert(is_echo)), "block", "starts", "windows")
+        repeated = _marked(len(block.data), starts, windows)
+        echoes = Runs(*_unpack(found.filter(is_echo), "block", "starts", "windows", "originals")[1:])
+        # An original may itself hold echoes, of each later level and of single windows.
+        for _ in range(len(_ANCHOR_SHARES) + 1):
+            for starts, windows, originals in echoes.portions():
+                repeated[ranges(starts, windows)] = repeated[ranges(originals, windows)]
+
+        opens, closes = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
+        starts, sizes = block.merged(opens, closes - opens + self.length - 1)
+        offsets = starts - block.bounds[block.rows_at(starts)]
+        spans = pa.StructArray.from_arrays([offsets, offsets + sizes], ["start", "end"])
+        first_spans = np.searchsorted(starts, block.bounds)
+        removed_before = np.append(0, np.cumsum(sizes))[first_spans]
+        kept = cut_at(block.data[~_marked(len(block.data), starts, sizes)], block.bounds - removed_before)
+        return pa.table(
+            {
+                "doc_id": block.doc_ids,
+                "n_bytes": np.diff(block.bounds),
+                "spans": pa.ListArray.from_arrays(first_spans, spans),
+                "kept": kept.cast(pa.binary()),
+            }
+        )
+
+    def _sieve(self, block: _Block) -> _Sieve:
+        return _Sieve(block, self.length, -(-self.blocks // _BLOCKS_PER_TASK))
 
     def _search_fragments(self, sent: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        blocks, starts, sizes, owners = _unpack(sent, "block", "starts", "sizes", "owners")
+        blocks, starts, windows, owners = _unpack(sent, "block", "starts", "windows", "owners")
         unpacked = b"".join(map(zstandard.ZstdDecompressor().decompress, sent["packed"].to_pylist()))
-        fragments = cut_at(unpacked, np.append(0, np.cumsum(sizes))).dictionary_encode()
+        fragments = cut_at(unpacked, np.append(0, np.cumsum(windows + self.length - 1))).dictionary_encode()
         (data, bounds), numbers = byte_view(fragments.dictionary), fragments.indices.to_numpy()
         first_owners = np.full(len(bounds) - 1, _LAST)
         np.minimum.at(first_owners, numbers, owners)
@@ -178,29 +268,30 @@ class _Search:
         counts = np.diff(bounds) - self.length + 1
         least = least_owners(data, ranges(bounds[:-1], counts), np.repeat(first_owners, counts), self.length)
 
-        windows = counts[numbers]
         repeated = least[ranges((np.cumsum(counts) - counts)[numbers], windows)] < np.repeat(owners, windows)
         places = ranges((blocks.astype(np.int64) << 32) + starts, windows)[repeated]
         opens = np.flatnonzero(np.diff(places, prepend=-2) != 1)
-        return places[opens] >> 32, places[opens] & 0xFFFFFFFF, np.diff(opens, append=len(places)) + self.length - 1
-
-
-def _remove_spans(rows: pa.Table, found: pa.Table) -> pa.Table:
-    block = _Block(rows)
-    starts, sizes = block.merged(*_unpack(found, "block", "starts", "sizes")[1:])
-    offsets = starts - block.bounds[block.rows_at(starts)]
-    spans = pa.StructArray.from_arrays([offsets, offsets + sizes], ["start", "end"])
-    first_spans = np.searchsorted(starts, block.bounds)
-    removed_before = np.append(0, np.cumsum(sizes))[first_spans]
-    kept = cut_at(np.delete(block.data, ranges(starts, sizes)), block.bounds - removed_before)
-    return pa.table(
-        {
-            "doc_id": block.doc_ids,
-            "n_bytes": np.diff(block.bounds),
-            "spans": pa.ListArray.from_arrays(first_spans, spans),
-            "kept": kept.cast(pa.binary()),
-        }
-    )
+        return places[opens] >> 32, places[opens] & 0xFFFFFFFF, np.diff(opens, append=len(places))
+
+
+def _loads(runs: Runs) -> pa.Table:
+    """Distinct anchors by bucket. An occurrence adds 1 to an anchor's load, and a long one more."""
+    anchors, loads = np.unique(np.repeat(runs.anchors, 1 + runs.windows // _LOAD_BYTES), return_counts=True)
+    return _pack("bucket", anchors >> 32, **_narrow(tags=anchors, loads=loads))
+
+
+def _among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
+    return pc.is_in(values, pa.array(members)).to_numpy(zero_copy_only=False)
+
+
+def _marked(size: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each of ``size`` places, whether it is in one of these ranges, which do not overlap."""
+    edges = np.sort(np.concatenate([[0, size], starts, starts + lengths]))
+    return np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
+
+
+def _narrow(**columns: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: values.astype(np.int32) for name, values in columns.items()}
 
 
 def _pack(key: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:

@@ -2,16 +2,18 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from storekeep.llm import jobs, suffix_sort
 from storekeep.llm.anchors import anchor_runs
-from storekeep.llm.repeats import remove_repeats
+from storekeep.llm.repeats import _Search, remove_repeats
 from tests.llm.corpus import documents, odd_rows, prose, sample_texts, with_clashing_columns
 
 
@@ -84,6 +86,34 @@ def test_a_passage_and_a_copy_in_a_third_of_the_documents_each(spark):
     assert_matches_brute_force(spark, [(n, texts[n % 3](n)) for n in range(100, 700)], block_bytes=16384)
 
 
+@pytest.mark.parametrize("block_bytes", [1024, 1 << 20])
+def test_loops_and_templates_inside_documents(spark, block_bytes):
+    draw, line = random.Random(1), "GET /a/long/path/that/never/changes/at/all/ever?page="
+    units = [*(f"{line}{n}\n" for n in range(30)), "again and ", "x", prose(5, 14)]
+    texts = ("".join(unit * draw.choice([1, 3, 150]) for unit in draw.sample(units, 3) * 2) for _ in range(12))
+    rows = [(draw.randrange(9), text[draw.randrange(40) :]) for text in texts]
+    rows += [(-1, "again and " * 5 + "aga"), (20, "again and " * 900)]
+    assert_matches_brute_force(spark, rows, block_bytes=block_bytes)
+
+
+def test_twenty_megabytes_of_one_phrase_take_little_memory():
+    texts = [b"again and " * 6, b"again and " * 2_000_000 + b"done"]
+    block, search = pa.table({"doc_id": [1, 2], "text": texts, "block": np.int32([0, 0])}), _Search(50, 1, 8192)
+
+    def replies(anchors: pa.Table, level: int) -> pa.Table:
+        return search.shared_anchors(anchors).append_column("level", [[level]])
+
+    tracemalloc.start()
+    coarse = replies(search.list_anchors(block), 0)
+    fine = replies(search.list_finer_anchors(block, coarse), 1)
+    fragments = search.cut_fragments(block, pa.concat_tables([coarse, fine]))
+    result = search.remove_spans(block, search.repeated_spans(fragments))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert result["kept"].to_pylist() == [texts[0], b"done"]
+    assert fragments.nbytes < 1 << 20 and peak < 120 << 20
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
