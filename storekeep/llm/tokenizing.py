@@ -5,6 +5,7 @@ once, and the ids are put back together by array operations.
 """
 
 import os
+import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 from pathlib import Path
@@ -12,6 +13,7 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -27,6 +29,7 @@ _IS_LETTER = np.isin(_BYTES, list(ascii_letters.encode()))
 _IS_CLOSING_MARK = np.isin(_BYTES, list(b'.,;:!?)"#$%&*'))
 # First bytes of characters that cannot be white space. C2 and E1 to E3 begin Unicode's other spaces.
 _IS_VISIBLE = np.isin(_BYTES, [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_PERHAPS_WHITE = b"[%b]*" % re.escape(bytes(_BYTES[~_IS_VISIBLE].tolist()))
 # Latin, Greek and Cyrillic letters.
 _ALPHABET = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
 _PROBE = " It's 1,234.50,  said Zoë:\tno!\n\nÜber  \n all... (the end).\r\nThe x=y; #tag ΟΔΟΣ слово 中文 é "
@@ -85,6 +88,12 @@ class TextEncoder:
             tokenizer.model._resize_cache(0)
         return tokenizer
 
+    @cached_property
+    def _added(self) -> str:
+        """A pattern for the vocabulary's added tokens, longest first. It is empty if there are none."""
+        tokens = sorted((token.content for token in self._tokenizer.get_added_tokens_decoder().values()), key=len)
+        return f"(?i:{'|'.join(map(re.escape, reversed(tokens)))})" if tokens else ""
+
     @cached_property
     def _parts_agree(self) -> bool:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -108,7 +117,13 @@ class TextEncoder:
 
     def _by_parts(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = byte_view(texts)
-        return encode_by_parts(data, bounds, _part_starts(data, bounds), lambda parts: id_lists(parts, self._parts))
+        cuts = _part_starts(data, bounds)
+        # The library takes added tokens out before it looks at white space, so nothing is cut in or beside one.
+        for row in np.flatnonzero(pc.match_substring_regex(texts, self._added)) if self._added else ():
+            own = slice(bounds[row], bounds[row + 1])
+            for found in re.finditer(self._added.encode() + _PERHAPS_WHITE, data[own].tobytes()):
+                cuts[own][max(0, found.start() - 1) : found.end() + 1] = False
+        return encode_by_parts(data, bounds, cuts, lambda parts: id_lists(parts, self._parts))
 
     def _parts(self, parts: list[str]) -> list[list[int]]:
         """A plain word goes straight to the model, at a fifth of the cost of the whole chain of steps."""
