@@ -24,14 +24,14 @@ def hash_sample(keys: DataFrame, size: int, total: int) -> DataFrame:
     return keys.where(F.pmod(F.xxhash64("*"), F.lit(max(1, total))) < size).distinct()
 
 
-def with_block(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+def with_block(rows: DataFrame, key: str, blocks: int | None = None) -> tuple[DataFrame, int]:
     """Add ``block``, a number from 0 that never falls as the struct column ``key`` rises, and tell how many there are.
 
-    Spark cannot split a block later, so there is one per :data:`BLOCK_ROWS` rows, and at least one per shuffle
-    partition. A sample of keys places the bounds. It affects only how even the blocks are.
+    Spark cannot split a block later, so by default there is one per :data:`BLOCK_ROWS` rows, and at least one per
+    shuffle partition. A sample of keys places the bounds. It affects only how even the blocks are.
     """
     total = rows.count()
-    blocks = max(shuffle_partitions(rows), -(-total // BLOCK_ROWS))
+    blocks = blocks or max(shuffle_partitions(rows), -(-total // BLOCK_ROWS))
     sample = hash_sample(rows.select(key), blocks * _SAMPLES_PER_BLOCK, total)
     ordered = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
     spacing = F.size("keys") / blocks

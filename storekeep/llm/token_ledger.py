@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storekeep.llm.batches import text_or_empty, with_computed
+from storekeep.llm.blocks import with_block
 from storekeep.llm.tokenizing import SLICE_BYTES, TextEncoder
+from storekeep.operators.hash_tree import KeyRanges
 from storekeep.sources.versioned import VersionedTable
-from storekeep.workspace import write_through
+from storekeep.workspace import store_and_sum, write_through
 
 CHANGES = ("insert", "revise", "delete")
 GROUP = ["source", "lang", "tokenizer"]
 
-_BUCKETS = 32
-_TOTALS = "totals"
+_PAGE_ROWS = 256
+_MAX_RANGES = 256
 _ENTRIES = """
     doc_id bigint, source string, lang string, tokenizer string, documents bigint, tokens bigint, is_total boolean"""
 
@@ -36,21 +38,33 @@ def count_tokens(documents: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     return counted.withColumn("tokenizer", F.lit(tokenizer_version(tokenizer_file)))
 
 
+class _Journal(VersionedTable):
+    """Each batch's entries in order of id, in pages so small that Parquet's page index finds a single document."""
+
+    def last_batch(self) -> DataFrame:
+        paths = self._paths(self.version())
+        return self.spark.read.schema(_ENTRIES).parquet(paths[-1]) if paths else self.read()
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
+
+
 class TokenLedger:
     """A folder with a journal of signed entries per document, and the totals that they add up to.
 
     A batch takes back what the journal holds for the documents it names, and enters what they are now. Adding those
-    entries to the last totals gives the new ones, so no other document is counted again. The entries, the totals and
-    the batch's number become visible in one commit. The ledger takes one writer at a time.
+    entries to the last totals gives the new ones, so no other document is counted again, and only the journal's pages
+    with the batch's ids are read. The entries, the totals and the batch's number become visible in one commit. The
+    ledger takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        bucket = F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS)).cast("string")
-        self._table = VersionedTable(spark, folder, _ENTRIES, F.when(F.col("is_total"), _TOTALS).otherwise(bucket))
+        self._table = _Journal(spark, folder, _ENTRIES)
 
     def totals(self) -> DataFrame:
         """``documents`` and ``tokens`` per ``source``, ``lang`` and ``tokenizer``. Nulls are values like others."""
-        return self._table.read([_TOTALS]).select(*GROUP, "documents", "tokens")
+        return self._table.last_batch().where("is_total").select(*GROUP, "documents", "tokens")
 
     def rollup(self) -> DataFrame:
         """The totals per tokenizer version at each ``level``: ``source_lang``, ``source``, ``lang`` and ``all``."""
@@ -76,13 +90,10 @@ class TokenLedger:
         if batch_id > due:
             raise ValueError(f"batch {batch_id} came before batch {due}")
 
-        latest = write_through(_latest(changes))
-        precedence, first_id, last_id = latest.agg(F.min("precedence"), F.min("doc_id"), F.max("doc_id")).first()
-        if precedence == 0:
+        latest, unknown_changes = store_and_sum(_latest(changes), F.col("precedence") == 0, write_through)
+        if unknown_changes:
             raise ValueError(f"a change must be one of {', '.join(CHANGES)}")
-        # The range of ids reaches the scan, so a batch of new documents skips the files of earlier ones.
-        buckets = self._table.partitions_of(latest.withColumn("is_total", F.lit(False)))
-        standing = self._table.read(buckets).where(F.col("doc_id").between(first_id, last_id))
+        standing = self._entries_near(latest) if due else self._table.read()
         key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "tokenizer")).alias("key")
         taken_back = (
             standing.withColumn("key", key)
@@ -92,13 +103,22 @@ class TokenLedger:
         entries = write_through(_netted(latest.drop("precedence").unionByName(taken_back), ["doc_id", *GROUP]))
         totals = _netted(self.totals().unionByName(entries.drop("doc_id")), GROUP).withColumn("is_total", F.lit(True))
         rows = entries.withColumn("is_total", F.lit(False)).unionByName(totals, allowMissingColumns=True)
-        self._table.replace([_TOTALS], rows, batch_id)
+        self._table.append(rows, batch_id)
         return True
 
     def compact(self) -> None:
         """Rewrite the journal without the entries that cancel out. Totals and batch numbers stay as they are."""
-        buckets = [name for name in self._table.version().folders if name != _TOTALS]
-        self._table.replace(buckets, _netted(self._table.read(buckets), ["doc_id", *GROUP, "is_total"]))
+        entries = _netted(self._table.read().where("NOT is_total"), ["doc_id", *GROUP, "is_total"])
+        self._table.publish(entries.unionByName(self._table.last_batch().where("is_total")))
+
+    def _entries_near(self, batch: DataFrame) -> DataFrame:
+        """The journal's entries within a bounded number of ranges that cover the batch's ids. These reach the scan."""
+        ids, _ = with_block(batch.dropna(subset="doc_id").select(F.struct("doc_id").alias("id")), "id", _MAX_RANGES)
+        spans = []
+        for _, low, high in sorted(ids.groupBy("block").agg(F.min("id.doc_id"), F.max("id.doc_id")).collect()):
+            # A gap that is narrower than the range behind it is not worth a condition of its own.
+            spans.append((spans.pop()[0] if spans and low - spans[-1][1] <= high - low + 1 else low, high))
+        return self._table.read().where(KeyRanges(tuple(spans), with_null=False).sql("doc_id"))
 
 
 def _latest(changes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storekeep.llm import jobs
@@ -97,6 +98,33 @@ def test_random_batches_end_like_a_recount_also_after_compaction(spark, ledger):
     assert tuples(ledger.totals()) == expected
 
 
+def test_a_hundred_scattered_revisions_read_a_small_part_of_the_journal(spark, ledger):
+    def batch(change: str, step: int, tokens: int):
+        same = {"change": change, "tokenizer": "v", "source": "s", "lang": "l", "n_tokens": tokens}
+        return spark.range(0, 1_000_000, step).toDF("doc_id").withColumns({k: F.lit(v) for k, v in same.items()})
+
+    ledger.apply(batch("insert", 1, 1), 0)
+    (near := ledger._entries_near(revisions := batch("revise", 10_007, 3))).collect()
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 30_000
+    ledger.apply(revisions, 1)
+    assert tuples(ledger.totals()) == [("s", "l", "v", 1_000_000, 1_000_200)]
+
+
+def test_totals_of_changing_texts_equal_a_recount_by_the_library(spark, ledger):
+    vocabulary = tokenizer_path("byte_bpe_50k.json")
+    library, standing, draw = Tokenizer.from_file(str(vocabulary)), {}, random.Random(2)
+    for batch_id, change in enumerate(CHANGES):
+        texts = (f"It ends at {draw.random()}.\n\n<|endoftext|>Next" for _ in range(20))
+        rows = [(n, text, draw.choice("ab"), "l") for n, text in zip(draw.sample(range(40), 20), texts, strict=True)]
+        ledger.apply(count_tokens(documents(spark, rows), vocabulary).withColumn("change", F.lit(change)), batch_id)
+        standing |= {n: (source, text) if change != "delete" else None for n, text, source, _ in rows}
+    expected = Counter()
+    for source, text in filter(None, standing.values()):
+        expected[source] += len(library.encode(text, add_special_tokens=False))
+    assert dict(tuples(ledger.totals(), "source", "tokens")) == expected
+
+
 def test_odd_rows_are_counted_like_the_library_does(spark):
     vocabulary = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(str(vocabulary))
