@@ -12,15 +12,11 @@ from datetime import datetime
 from gzip import BadGzipFile
 from typing import BinaryIO
 
-# The header line of each version. Old crawlers left spaces in URLs and content types, so fields are found by shape.
-_COMMON = rb"(?P<url>[A-Za-z][\w+.-]*:.*?) (?P<ip>\S+) (?P<date>\d{8,17}) (?P<content_type>.*?)"
-_HEADER_LINES = {
-    1: re.compile(_COMMON + rb" (?P<length>\d{1,18})\r?\n"),
-    2: re.compile(
-        _COMMON + rb" (?P<status>\d+|-) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\d+|-) (?P<file_name>\S+)"
-        rb" (?P<length>\d{1,18})\r?\n"
-    ),
-}
+# Old crawlers left spaces in URLs and content types, so the fields between those two are found by their shape.
+_SCHEME = re.compile(rb"[A-Za-z][\w+.-]*+:")
+_ADDRESS_AND_DATE = re.compile(rb" (\S++) (\d{8,17}) ")
+# The fields that end a header line: in version 2 the status, checksum, location, offset and file name, then the length.
+_LAST_FIELDS = {1: [rb"\d{1,18}"], 2: [rb"\d+|-", rb"\S+", rb"\S+", rb"\d+|-", rb"\S+", rb"\d{1,18}"]}
 _MAX_LINE_BYTES = 1 << 24
 _READ_BYTES = 1 << 24
 _BROKEN_COMPRESSION = (EOFError, BadGzipFile, zlib.error)
@@ -80,20 +76,30 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord | Damage]:
 
 def _read_record(line: bytes, stream: BinaryIO, offset: int, version: int | None) -> ArcRecord | None:
     if line.startswith(b"filedesc:"):
-        version = 2 if _HEADER_LINES[2].fullmatch(line) else 1
-    fields = version and _HEADER_LINES[version].fullmatch(line)
-    date = fields and _parse_date(fields["date"].decode())
-    if not date:
+        version = 2 if _header_fields(line, 2) else 1
+    if not (fields := version and _header_fields(line, version)):
+        return None
+    url, ip, digits, content_type, length = (field.decode(errors="surrogateescape") for field in fields)
+    if not (date := _parse_date(digits)):
         return None
     # In steps, since a damaged line may declare far more than the file holds.
-    parts, missing = [], int(fields["length"])
+    parts, missing = [], int(length)
     while missing and (part := stream.read(min(missing, _READ_BYTES))):
         parts.append(part)
         missing -= len(part)
-    url, ip, content_type = (fields[name].decode(errors="surrogateescape") for name in ("url", "ip", "content_type"))
     return ArcRecord(offset, version, url, ip, date, content_type, b"".join(parts), missing > 0)
 
 
+def _header_fields(line: bytes, version: int) -> tuple[bytes, ...] | None:
+    """The URL, address, date, content type and length, in time proportional to the line's length."""
+    shapes = _LAST_FIELDS[version]
+    front, *last = line.removesuffix(b"\n").removesuffix(b"\r").rsplit(b" ", len(shapes))
+    if not line.endswith(b"\n") or len(last) < len(shapes) or not all(map(re.fullmatch, shapes, last)):
+        return None
+    middle = _SCHEME.match(front) and _ADDRESS_AND_DATE.search(front)
+    return middle and (front[: middle.start()], *middle.groups(), front[middle.end() :], last[-1])
+
+
 def _parse_date(digits: str) -> datetime | None:
     """``YYYYMMDDhhmmss`` in UTC. Some crawlers wrote fewer or more digits."""
     try:

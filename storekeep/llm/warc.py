@@ -10,12 +10,14 @@ from hashlib import sha256
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storekeep.llm.batches import MEGABYTE, arrow_schema
 from storekeep.llm.storage import deal_files, open_file
+from storekeep.operators.skew import balanced_join
 from storekeep.sources.files import SharedPath
+from storekeep.workspace import write_through
 
 _FIELDS = {
     "record_id": "warc-record-id",
@@ -92,6 +94,30 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return records.withColumn("date", F.col("date").try_cast("timestamp_ntz"))
 
 
+def resolve_revisits(records: DataFrame, page_id: Column) -> DataFrame:
+    """Describe each response and revisit among the rows of :func:`read_warc` by the payload that it stands for.
+
+    ``page_id`` names a record, such as by its URL. A revisit has the ``payload_bytes`` of the response that it
+    ``refers_to``, and nulls if that is not among the records. ``payload_digest`` is without its label.
+    """
+    captures = write_through(
+        records.where(F.col("record_type").isin("response", "revisit")).select(
+            page_id.alias("page_id"),
+            F.length("payload").cast("bigint").alias("stored_bytes"),
+            F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+            F.coalesce("refers_to", "record_id").alias("response_id"),
+            "record_type",
+        )
+    )
+    responses = captures.where(F.col("record_type") == "response").select(
+        "response_id", F.col("page_id").alias("response_page"), F.col("stored_bytes").alias("payload_bytes")
+    )
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("response_page")).alias("refers_to")
+    return balanced_join(captures, responses, ["response_id"], "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", refers_to
+    )
+
+
 def _read_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for archive in (row for batch in batches for row in batch.to_pylist()):

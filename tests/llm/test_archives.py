@@ -2,16 +2,21 @@
 
 import gzip
 import io
+import random
+import time
 from datetime import datetime
 from hashlib import sha256
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from storekeep.llm.arc import ArcRecord, Damage, read_arc
 from storekeep.llm.arc_conversion import convert_archives
-from storekeep.llm.warc import packed_record, parse_warc, read_warc
-from tests.build import tuples
+from storekeep.llm.warc import packed_record, parse_warc, read_warc, resolve_revisits
+from storekeep.plans.expected import expected_sql
+from tests.build import frame, tuples
+from tests.compare import assert_matches_sql
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
 LARGE, SMALL = b"L" * 100, b"s" * 99
@@ -153,3 +158,29 @@ def test_a_damaged_file_stops_no_other(spark, tmp_path, out_dir):
 def test_a_folder_without_archives(spark, tmp_path, out_dir):
     assert convert_archives(spark, folder_of(tmp_path, {"notes.txt": b"x"}), out_dir).collect() == []
     assert read_warc(spark, out_dir).collect() == []
+
+
+@pytest.mark.parametrize("version", [1, 2])
+@pytest.mark.parametrize("junk", [b" 1.1.1.1 19990101 t", b" x", b"1", b" 200 - - 0 f 1234567"])
+def test_a_long_damaged_header_line_is_passed_over_quickly(version, junk):
+    started, damaged = time.perf_counter(), b"http://a.example/" + junk * 200_000
+    found = parsed(archive(version) + damaged + b"\n" + record(version, "http://b.example/", b"ok"))
+    assert [type(entry) for entry in found] == [ArcRecord, Damage, ArcRecord] and time.perf_counter() - started < 5
+
+
+def test_converted_pages_match_brute_force_and_their_sql(spark, tmp_path, out_dir):
+    draw, bodies = random.Random(3), ["", "s" * 99, "é" * 50, *(f"{n} " * 70 for n in range(9))]
+    pages = [(page_id, draw.choice(bodies)) for page_id in draw.sample(range(-99, 99), 80)]
+    captures = [("http://a.example/", f"HTTP/1.0 200 OK\r\nPage: {n}\r\n\r\n{html}".encode()) for n, html in pages]
+    files = {f"{n}.arc": archive(1 + n % 2, *captures[n::5]) for n in range(5)}
+    convert_archives(spark, folder_of(tmp_path, files), out_dir, sequence_header="Page")
+    found = resolve_revisits(read_warc(spark, out_dir), F.regexp_extract("http_head", r"Page: (\S+)", 1).cast("bigint"))
+
+    expected = []
+    for page_id, html in sorted(pages):
+        payload, first = html.encode(), min(n for n, other in pages if other == html)
+        kind = ("revisit", first) if len(payload) >= 100 and first < page_id else ("response", None)
+        expected.append((page_id, len(payload), sha256(payload).hexdigest(), *kind))
+    assert tuples(found) == expected
+    frame(spark, "page_id bigint, html string", pages).write.parquet(f"{tmp_path}/pages.parquet")
+    assert_matches_sql(found, str(tmp_path), expected_sql("page_records"))
