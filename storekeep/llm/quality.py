@@ -92,8 +92,12 @@ def frequent_lines(documents: DataFrame, limits: LineLimits = LineLimits(), host
 
 
 def line_key(line: str) -> int | None:
-    """A hash that ignores case, spacing, ASCII punctuation and the values of digits. None if nothing else is there."""
-    plain = line.lower().encode().translate(_DIGITS_TO_ZERO, _IGNORED)
+    """A hash that ignores case, spacing and ASCII punctuation, or None if nothing else is there.
+
+    Beside words it also ignores the values of digits, as in dates and page numbers. A row of figures keeps them.
+    """
+    plain = line.lower().encode().translate(None, _IGNORED)
+    plain = plain if plain.isdigit() else plain.translate(_DIGITS_TO_ZERO)
     return xxh3_64_intdigest(plain) >> 1 if plain else None
 
 

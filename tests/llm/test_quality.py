@@ -47,6 +47,7 @@ def test_the_base_rule_at_its_bounds(spark):
 def test_lines_are_compared_without_case_spacing_marks_and_digit_values():
     assert line_key(FOOTER) == line_key(" COPYRIGHT 1999  all rights reserved\r") != line_key("Copyright 2024")
     assert line_key(" --- ") is None
+    assert line_key("| 12 | 3.5 |") == line_key("12 3,5") != line_key("| 47 | 8.1 |")
 
 
 def test_a_line_goes_only_where_its_host_has_it_above_the_limit(spark):

@@ -1,3 +1,5 @@
+import hashlib
+import struct
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -15,6 +17,20 @@ from tests.build import frame, tuples
 from tests.llm.corpus import assert_clashing_columns_survive, documents, odd_rows, sample_texts, with_clashing_columns
 
 
+def plain_position(number: int, size: int, seed: int) -> int:
+    """The shuffle of one number, in plain integers: eight SplitMix64 rounds, repeated until the result is in range."""
+    base = next(2**bits for bits in range(33) if 4**bits >= size)
+    while True:
+        left, right = divmod(number, base)
+        for key in struct.unpack("<8Q", hashlib.shake_128(b"%d" % seed).digest(64)):
+            mixed = (right + key) % 2**64
+            for shift, factor in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]:
+                mixed = (mixed ^ mixed >> shift) * factor % 2**64
+            left, right = right, left ^ mixed % base
+        if (number := right * base + left) < size:
+            return number
+
+
 def assert_evenly_dealt(rows, shards):
     assert sorted((row.slot, row.shard) for row in rows) == [divmod(position, shards) for position in range(len(rows))]
 
@@ -43,7 +59,7 @@ def test_neighbours_part_and_seeds_differ():
 
 def test_places_follow_from_row_numbers_whatever_the_partitioning(spark):
     ids = [n * n - 5000 for n in range(3000)]
-    positions = FeistelPermutation(len(ids), 5).position_of(np.arange(len(ids)))
+    positions = [plain_position(number, len(ids), 5) for number in range(len(ids))]
     expected = [(doc_id, number, positions[number] % 7, positions[number] // 7) for number, doc_id in enumerate(ids)]
     for parts in (1, 5):
         rows = documents(spark, [(doc_id, "same") for doc_id in reversed(ids)]).repartition(parts)
