@@ -1,67 +1,65 @@
 """Finding benchmark items in a corpus, word for word or paraphrased, by latent semantic retrieval."""
 
-import string
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storekeep.llm.batches import (
-    MEGABYTE,
-    arrow_schema,
-    byte_view,
-    cut_at,
-    ranges,
-    slices,
-    spare_name,
-    split_words,
-    text_or_empty,
-    with_computed,
-)
-from storekeep.llm.latent_space import PASSAGE_WORDS, SLICE_BYTES, LatentSpace, Passages, term_type
+from storekeep.llm.batches import MEGABYTE, arrow_schema, slices, spare_name, text_or_empty, with_computed
+from storekeep.llm.benchmark_items import Items, Vocabulary, packed_items
+from storekeep.llm.latent_space import PASSAGE_WORDS, SLICE_BYTES, LatentSpace, Passages
+from storekeep.llm.passage_index import CosineIndex, RunIndex
 from storekeep.workspace import small_frame, write_through
 
+logger = logging.getLogger(__name__)
+
 _MATCHES = """
-    doc_id bigint, text_hash bigint, item_id bigint, word_offset bigint, cosine double, lcs_share double,
-    answer_found boolean"""
-_COSINES_AT_ONCE = 1 << 18
-_TERM_FLAGS_AT_ONCE = 1 << 22
-_PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_OTHER_PUNCTUATION = r"[^\pL\pM\pN\x00-\x7F]"
-_UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
+    doc_id bigint, text_hash bigint, item_id bigint, word_offset bigint, cosine double, by_cosine boolean,
+    lcs_share double, answer_found boolean"""
+_ITEM_BYTES = 64
+_MAX_CHANCE = 0.01
 
 
 @dataclass(frozen=True)
 class Retrieval:
     """The settings of the search.
 
+    A run of ``run_words`` that more than ``max_sharing_items`` items have is a template, such as an instruction, and
+    proves nothing. An item is searched for by its other words, its own.
+
     A corpus passage and a benchmark passage are candidates from a cosine of ``min_cosine`` in ``rank`` dimensions,
     times the share of a passage that the item can fill. The first must also have words that make up ``min_overlap``
-    of the second's TF-IDF weight. Passages that share a run of ``min_item_words`` are candidates at any cosine, so no
-    copy is hidden by the words around it. An item of fewer words proves nothing.
+    of the second's TF-IDF weight. ``probes`` sets how many cells of a large benchmark are tried; infinity tries all.
+    Passages that share a run of ``run_words`` are candidates at any cosine, so no copy is hidden by its surroundings.
 
     The item is then held against the words around the passage. It is found if they have ``copy_run_words`` of its
     words side by side, or if their longest common subsequence is ``copy_share`` of the item. ``paraphrase_share`` is
     enough if the item's answer is there too, or if it has none. A few scattered or commonplace words can agree by
     chance, though. So without an answer, a paraphrase of fewer than ``copy_run_words`` must lie within twice the
-    item's length, and one of fewer than ``min_item_words`` must also have ``paraphrase_share`` of the item's weight.
+    item's length, and one of fewer than ``run_words`` must also have ``paraphrase_share`` of the item's weight.
+
+    An item with fewer than ``run_words`` of its own is found where it stands whole, with its answer if it has one.
+    That proves nothing only if the corpus would spell those words by mere chance, as it does "true" or "all of it".
+    Such items are named in a warning.
 
-    The benchmark is searched for in blocks of about ``block_bytes``, which bounds what is sent to every task.
+    Tasks are sent about ``block_bytes`` of the benchmark's term numbers at a time. All blocks share one latent space.
     """
 
     rank: int = 96
     min_cosine: float = 0.5
     min_overlap: float = 0.3
+    probes: float = 4
     copy_share: float = 0.75
     paraphrase_share: float = 0.55
-    min_item_words: int = 8
-    block_bytes: int = MEGABYTE
+    run_words: int = 8
     copy_run_words: int = 13
+    max_sharing_items: int = 4
+    block_bytes: int = 8 * MEGABYTE
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, settings: Retrieval = Retrieval()) -> DataFrame:
@@ -69,36 +67,45 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, settings: R
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. Words are lower-cased runs of letters and digits,
     and single characters in scripts without spaces. The terms are the benchmark's words, since no other word adds to
-    a cosine with it.
+    a cosine with it. Texts are split into words once; the fit and the search read the far smaller term numbers.
+    ``by_cosine`` is false for a match that only a shared run has led to.
 
     Null and empty texts match nothing. Ids may be null or repeated; ``text_hash`` tells which text is meant.
     """
-    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(
+    answer = F.make_valid_utf8(F.col("answer").cast("string")) if "answer" in benchmark.columns else F.lit(None)
+    listed = benchmark.select(
         F.col("item_id").cast("bigint"), text_or_empty().alias("text"), F.coalesce(answer, F.lit("")).alias("answer")
     ).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 1)).first()[0] or 0
-    blocks = -(-size // settings.block_bytes)
+    if (vocabulary := Vocabulary.of(listed)).terms == 1:
+        return small_frame(documents.sparkSession, [], _MATCHES)
+    items = packed_items(listed, vocabulary, settings.run_words, settings.max_sharing_items)
     texts = documents.select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), text_or_empty().alias("terms")
     )
-    found = [small_frame(documents.sparkSession, [], _MATCHES)]
+    corpus = write_through(with_computed(texts, [F.col("terms")], "terms binary", lambda some: [vocabulary.pack(some)]))
+    space = LatentSpace.fit(corpus, items, vocabulary.terms, settings.rank)
+
+    (size,) = items.agg(F.sum(F.length("whole") + F.length("answer") + _ITEM_BYTES)).first()
+    found, blocks = [], -(-size // settings.block_bytes)
     for block in range(blocks):
-        some = _Items(items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).toArrow())
-        if len(some.vocabulary):
-            found.append(_search(texts, some, settings))
-    return write_through(reduce(DataFrame.unionByName, found))
+        if rows := items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).toArrow():
+            found.append(write_through(_Search(Items(rows, vocabulary), space, settings).through(corpus)))
+    return reduce(DataFrame.unionByName, found)
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, settings: Retrieval = Retrieval()) -> DataFrame:
-    """Add ``contaminated``, the sorted ``item_ids`` found, and their greatest ``lcs_share``, null if there is none."""
+    """Add ``contaminated`` and the sorted ``item_ids`` found, with the evidence, which is null if there is none.
+
+    That is their greatest ``lcs_share``, and whether any was retrieved ``by_cosine``.
+    """
     key = spare_name(documents, "text_hash")
     evidence = (
         find_benchmark_items(documents, benchmark, settings)
         .groupBy(F.col("text_hash").alias(key))
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("lcs_share").alias("lcs_share"))
+        .agg(F.sort_array(F.collect_set("item_id")), F.max("lcs_share"), F.bool_or("by_cosine"))
+        .toDF(key, "item_ids", "lcs_share", "by_cosine")
     )
-    keyed = documents.drop("contaminated", "item_ids", "lcs_share").withColumn(key, F.xxhash64("text"))
+    keyed = documents.drop("contaminated", *evidence.columns).withColumn(key, F.xxhash64("text"))
     verdict = {"contaminated": F.col("lcs_share").isNotNull(), "item_ids": F.coalesce("item_ids", F.array())}
     return keyed.join(write_through(evidence), key, "left").drop(key).withColumns(verdict)
 
@@ -115,147 +122,101 @@ def lcs_length(item: Sequence[int], text: Sequence[int]) -> int:
     return len(item) - unmatched.bit_count()
 
 
-def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words without case and punctuation, and for each the index of its text."""
-    texts = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
-    data, bounds = byte_view(pc.replace_substring_regex(texts, _UNSPACED_LETTER, r" \0 "))
-    return split_words(cut_at(data.tobytes().translate(_PUNCTUATION_TO_SPACE), bounds))
-
-
-class _Items:
-    """A block of the benchmark, whose words make up the vocabulary."""
-
-    def __init__(self, rows: pa.Table):
-        rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
-        texts, answers = rows["text"].combine_chunks(), rows["answer"].combine_chunks()
-        self.ids = rows["item_id"].to_pylist()
-        self.vocabulary = plain_words(pa.concat_arrays([texts, answers]))[0].unique()
-        self.terms = len(self.vocabulary) + 1
-        self.passages = Passages(self.pack(texts), self.terms)
-        self.answers = Passages(self.pack(answers), self.terms)
-        # In a run, it takes two Han characters or four other unspaced letters to prove as much as a word.
-        letters = [pc.match_substring_regex(self.vocabulary, script) for script in (r"\p{Han}", _UNSPACED_LETTER)]
-        self._sizes = [0, *np.select([np.asarray(found) for found in letters], [0.5, 0.25], 1).tolist()]
-
-    def pack(self, texts: pa.Array) -> pa.Array:
-        """Each text as the bytes of its words' term numbers."""
-        words, owners = plain_words(texts)
-        numbers = (pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy() + 1).astype(term_type(self.terms))
-        bounds = np.searchsorted(owners, np.arange(len(texts) + 1)) * numbers.itemsize
-        return cut_at(numbers, bounds).cast(pa.binary())
-
-    def around(self, item: int, text: np.ndarray, offset: int) -> list[int]:
-        """A passage with room for an item and its answer on either side."""
-        reach = len(self.passages.text(item)) + len(self.answers.text(item))
-        return text[max(0, offset - reach) : offset + PASSAGE_WORDS + reach].tolist()
-
-    def longest_run(self, words: Sequence[int], text: Sequence[int]) -> float:
+class _Search:
+    """The search for one block of items. It is set up once, and travels with the tasks."""
+
+    def __init__(self, items: Items, space: LatentSpace, settings: Retrieval):
+        self._items, self._space, self._settings = items, space, settings
+        said = (np.append(items.whole.text(item), items.answers.text(item)) for item in range(len(items.ids)))
+        self._telling = np.array([space.chance_of(words) < _MAX_CHANCE for words in said])
+        if commonplace := [items.ids[item] for item in np.flatnonzero(~self._telling)]:
+            logger.warning("any text could hold these benchmark items by chance, so none counts: %s", commonplace)
+        self._cosines = CosineIndex(items.own, space, settings.min_cosine, settings.min_overlap, settings.probes)
+        self._runs = RunIndex(items.whole, items.own, self._telling, settings.run_words)
+
+    def through(self, corpus: DataFrame) -> DataFrame:
+        schema = arrow_schema(_MATCHES)
+
+        def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "terms", SLICE_BYTES):
+                matches = self._confirmed(Passages(batch["terms"], self._items.own.terms))
+                rows = [
+                    (batch["doc_id"][row].as_py(), batch["text_hash"][row].as_py(), self._items.ids[item], *evidence)
+                    for (row, item), evidence in matches.items()
+                ]
+                if rows:
+                    yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
+
+        return corpus.mapInArrow(search_batches, _MATCHES)
+
+    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float, bool]]:
+        """Corpus passage, item and cosine of each candidate pair, and whether the cosine made it one."""
+        directions, width = self._space.directions(passages), len(self._items.own)
+
+        def flat(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+            return np.concatenate([np.zeros(0, int), *(found * width + asked for found, asked in pairs)])
+
+        close = flat(self._cosines.close_pairs(passages, directions))
+        pairs = np.union1d(close, flat(self._runs.sharing_pairs(passages)))
+        for pair, by_cosine in zip(pairs.tolist(), np.isin(pairs, close).tolist(), strict=True):
+            found, asked = divmod(pair, width)
+            cosine = float(directions[found] @ self._cosines.directions[asked])
+            yield found, int(self._items.own.owners[asked]), cosine, by_cosine
+
+    def _confirmed(self, passages: Passages) -> dict[tuple[int, int], tuple]:
+        """For each row and item, the evidence at the first passage with the longest subsequence that suffices."""
+        best, standing = {}, {}
+        for passage, item, cosine, by_cosine in self._candidates(passages):
+            row, offset = int(passages.owners[passage]), int(passages.offsets[passage])
+            if (known := standing.get((row, item), (0, True))) >= (1, by_cosine):
+                continue
+            answer = self._items.answers.text(item).tolist()
+            reach = len(self._items.whole.text(item)) + len(answer)
+            around = passages.text(row)[max(0, offset - reach) : offset + PASSAGE_WORDS + reach].tolist()
+            answered = _holds(around, answer) if answer else None
+            if (verdict := (self._share_found(item, around, answered), by_cosine)) > known:
+                standing[row, item] = verdict
+                best[row, item] = offset, round(cosine, 3), by_cosine, verdict[0], bool(answered)
+        return best
+
+    def _share_found(self, item: int, text: list[int], answered: bool | None) -> float:
+        """The share of the item's own words that the text has in order, or 0 if that does not suffice."""
+        if not (words := [word for word in self._items.own.text(item).tolist() if word]):
+            whole = self._items.whole.text(item).tolist()
+            return float(self._telling[item] and answered is not False and _holds(text, whole))
+        settings, kept = self._settings, lcs_length(words, text)
+        backed = self._beyond_chance(words, text, kept) if answered is None else answered
+        enough = kept / len(words) >= (settings.paraphrase_share if backed else settings.copy_share)
+        if enough or (kept >= settings.copy_run_words and self._longest_run(words, text) >= settings.copy_run_words):
+            return kept / len(words)
+        return 0.0
+
+    def _beyond_chance(self, words: list[int], text: list[int], kept: int) -> bool:
+        """Whether a common subsequence of ``kept`` words makes a paraphrase without an answer to back it."""
+        settings = self._settings
+        if kept / len(words) < settings.paraphrase_share:
+            return False
+        if kept >= settings.copy_run_words:
+            return True
+        weights, span = self._space.weights[words], 2 * len(words)
+        for start in range(max(1, len(text) - span + 1)):
+            stretch = text[start : start + span]
+            if (close := lcs_length(words, stretch)) / len(words) >= settings.paraphrase_share:
+                weight = weights[[word in stretch for word in words]].sum()
+                if close >= settings.run_words or weight >= settings.paraphrase_share * weights.sum():
+                    return True
+        return False
+
+    def _longest_run(self, words: list[int], text: list[int]) -> float:
         """The most words that stand side by side in both."""
         places, ending, longest = {}, {}, 0
         for place, word in enumerate(words):
             places.setdefault(word, []).append(place)
-        for word in text:
-            ending = {place: ending.get(place - 1, 0) + self._sizes[word] for place in places.get(word, ())}
+        for word, size in zip(text, self._items.sizes[text].tolist(), strict=True):
+            ending = {place: ending.get(place - 1, 0) + size for place in places.get(word, ())}
             longest = max([longest, *ending.values()])
         return longest
 
 
-class _Runs:
-    """The runs of ``length`` words in the benchmark's passages, ordered by their hashes."""
-
-    def __init__(self, wanted: Passages, length: int):
-        self._length, self._width = max(1, length), len(wanted)
-        hashes, passages = wanted.runs(self._length)
-        order = np.argsort(hashes)
-        self._hashes, self._passages = hashes[order], passages[order]
-
-    def shared_with(self, passages: Passages) -> np.ndarray:
-        """The pairs with a run in common, as sorted flat places in a matrix of corpus by benchmark passages."""
-        hashes, found = passages.runs(self._length)
-        first = np.searchsorted(self._hashes, hashes)
-        counts = np.searchsorted(self._hashes, hashes, side="right") - first
-        return np.unique(np.repeat(found, counts) * self._width + self._passages[ranges(first, counts)])
-
-
-def _search(texts: DataFrame, items: _Items, settings: Retrieval) -> DataFrame:
-    """Texts are split into words once. The fit and the search then read the far smaller term numbers."""
-    corpus = write_through(with_computed(texts, [F.col("terms")], "terms binary", lambda some: [items.pack(some)]))
-    space, schema = LatentSpace.fit(corpus, items.passages, settings.rank), arrow_schema(_MATCHES)
-
-    def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries = np.ascontiguousarray(space.directions(items.passages).T)
-        runs = _Runs(items.passages, settings.min_item_words)
-        for batch in slices(batches, "terms", SLICE_BYTES):
-            passages = Passages(batch["terms"], items.terms)
-            candidates = _candidates(passages, items.passages, queries, space, runs, settings)
-            rows = [
-                (batch["doc_id"][row].as_py(), batch["text_hash"][row].as_py(), items.ids[item], *evidence)
-                for (row, item), evidence in _confirmed(candidates, passages, items, space, settings).items()
-            ]
-            if rows:
-                yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
-
-    return corpus.mapInArrow(search_batches, _MATCHES)
-
-
-def _candidates(
-    passages: Passages, wanted: Passages, queries: np.ndarray, space: LatentSpace, runs: _Runs, settings: Retrieval
-) -> Iterator[tuple[int, int, float]]:
-    """Corpus passage, item and cosine of each pair that is close in latent space and shares words, or shares a run."""
-    width, directions, copied = len(wanted), space.directions(passages), runs.shared_with(passages)
-    step = 1 + min(_COSINES_AT_ONCE // width, _TERM_FLAGS_AT_ONCE // wanted.terms)
-    bounds = (settings.min_cosine * np.clip(wanted.text_lengths(), 1, PASSAGE_WORDS) / PASSAGE_WORDS).astype(np.float32)
-    words, present = wanted.words(), np.zeros(step * wanted.terms, bool)
-    weights = space.weights[words]
-    needed = settings.min_overlap * weights.sum(axis=1)
-    for start in range(0, len(passages), step):
-        cosines = directions[start : start + step] @ queries
-        close = np.flatnonzero(cosines >= bounds)
-        found, asked = np.divmod(close, width)
-        flags = np.arange(len(cosines))[:, None] * wanted.terms + passages.words(slice(start, start + step))
-        present[flags] = True
-        shared = present.take(found[:, None] * wanted.terms + words[asked])
-        present[flags] = False
-        real = np.einsum("ij,ij->i", weights[asked], shared) >= needed[asked]
-        first, last = np.searchsorted(copied, [start * width, (start + step) * width])
-        pairs = np.union1d(close[real], copied[first:last] - start * width)
-        found, asked = np.divmod(pairs, width)
-        yield from zip(found + start, wanted.owners[asked], cosines.ravel()[pairs].tolist(), strict=True)
-
-
-def _confirmed(
-    candidates: Iterator[tuple], passages: Passages, items: _Items, space: LatentSpace, settings: Retrieval
-) -> dict:
-    """For each row and item, the evidence at the first passage with the longest common subsequence that suffices."""
-    best, shares = {}, {}
-    for passage, item, cosine in candidates:
-        row, offset = int(passages.owners[passage]), int(passages.offsets[passage])
-        if shares.get((row, item)) == 1 or len(items.passages.text(item)) < settings.min_item_words:
-            continue
-        words, answer = items.passages.text(item).tolist(), items.answers.text(item).tolist()
-        around = items.around(item, passages.text(row), offset)
-        kept = lcs_length(words, around)
-        if (share := kept / len(words)) <= shares.get((row, item), 0):
-            continue
-        answered = bool(answer) and any(around[at : at + len(answer)] == answer for at in range(len(around)))
-        backed = answered if answer else _beyond_chance(words, around, kept, space, settings)
-        needed = settings.paraphrase_share if backed else settings.copy_share
-        if share >= needed or items.longest_run(words, around) >= settings.copy_run_words:
-            best[row, item], shares[row, item] = (offset, round(cosine, 3), share, answered), share
-    return best
-
-
-def _beyond_chance(words: list[int], text: list[int], kept: int, space: LatentSpace, settings: Retrieval) -> bool:
-    """Whether a common subsequence of ``kept`` words makes a paraphrase without an answer to back it."""
-    if kept / len(words) < settings.paraphrase_share:
-        return False
-    if kept >= settings.copy_run_words:
-        return True
-    weights, span = space.weights[words], 2 * len(words)
-    for start in range(max(1, len(text) - span + 1)):
-        stretch = text[start : start + span]
-        if (close := lcs_length(words, stretch)) / len(words) >= settings.paraphrase_share:
-            weight = weights[[word in stretch for word in words]].sum()
-            if close >= settings.min_item_words or weight >= settings.paraphrase_share * weights.sum():
-                return True
-    return False
+def _holds(text: list[int], words: list[int]) -> bool:
+    return bool(words) and any(text[at : at + len(words)] == words for at in range(len(text)))

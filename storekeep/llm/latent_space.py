@@ -5,16 +5,21 @@ never built. Tasks multiply by it through look-ups, and only sums of vocabulary
 """
 
 from collections.abc import Callable, Iterator
+from copy import copy
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storekeep.llm.batches import byte_view, ranges, scramble, slices
 
 PASSAGE_WORDS = 32
 SLICE_BYTES = 1 << 17
+# The SVD has at most this many columns. Half of them are the first terms' own, and all later terms share the rest.
+FEATURES = 1 << 15
 
 _STRIDE = PASSAGE_WORDS // 2
 _OVERSAMPLING = 8
@@ -59,16 +64,34 @@ class Passages:
         """For each passage, the number of words in its whole text."""
         return np.diff(self._bounds)[self.owners]
 
-    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of each run of so many vocabulary words in a text, and the last passage that has its first word."""
+    def known_words(self) -> np.ndarray:
+        """For each passage, the number of vocabulary words in its whole text."""
+        return self.count_known(self._bounds[:-1], np.diff(self._bounds))[self.owners]
+
+    def count_known(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """The number of vocabulary words in these stretches of all texts end to end."""
+        known = np.append(0, np.cumsum(self._words != 0))
+        return known[starts + lengths] - known[starts]
+
+    def run_starts(self, length: int) -> np.ndarray:
+        """Where, in all texts end to end, so many vocabulary words of one text follow each other."""
         unknown = np.append(0, np.cumsum(self._words == 0))
         starts = np.flatnonzero(unknown[length:] == unknown[:-length])
-        passages = np.searchsorted(self._bounds[self.owners] + self.offsets, starts, side="right") - 1
-        inside = starts + length <= self._bounds[self.owners[passages] + 1]
-        starts, hashes = starts[inside], np.zeros(inside.sum(), np.uint64)
+        return starts[starts + length <= self._bounds[np.searchsorted(self._bounds, starts, side="right")]]
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each of the :meth:`run_starts`, a hash of the run and the last passage that has its first word."""
+        starts = self.run_starts(length)
+        hashes = np.zeros(len(starts), np.uint64)
         for place in range(length):
             hashes = scramble(hashes + self._words[starts + place])
-        return hashes, passages[inside]
+        return hashes, np.searchsorted(self._bounds[self.owners] + self.offsets, starts, side="right") - 1
+
+    def folded(self) -> "Passages":
+        """The same count matrix with a column per feature instead of per term."""
+        folded = copy(self)
+        folded.terms, folded._halves = min(self.terms, FEATURES), _features(self._halves)
+        return folded
 
     def frequencies(self) -> np.ndarray:
         """In how many passages each term is. Entry 0 is the number of passages."""
@@ -100,49 +123,65 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's inverse passage frequency, and its weighted coordinates along the leading singular vectors."""
+    """Each term's inverse frequency among so many ``passages``, and each feature's weighted singular coordinates."""
 
     weights: np.ndarray
     projection: np.ndarray
+    passages: int
 
     @classmethod
-    def fit(cls, corpus: DataFrame, queries: Passages, rank: int, passes: int = 1, seed: int = 0) -> "LatentSpace":
-        """Fit to the passages of the whole ``terms`` column of ``corpus`` together with ``queries``.
+    def fit(
+        cls, corpus: DataFrame, queries: DataFrame, terms: int, rank: int, passes: int = 1, seed: int = 0
+    ) -> "LatentSpace":
+        """Fit to all passages of the ``terms`` columns of ``corpus`` and ``queries``.
 
         The two sets weigh the same in total, as the queries would otherwise vanish in a large corpus. A Gaussian
         sketch is multiplied by the queries' Gram matrix and then, in each of ``passes``, by that of all passages.
         The Nyström form (Halko, Martinsson and Tropp, 2011) takes the singular vectors from the last product.
         """
-        terms = queries.terms
-        frequencies = _summed(corpus, terms, Passages.frequencies, (terms,))
-        corpus_size = max(1, frequencies[0])
-        frequencies += queries.frequencies()
-        weights = np.log((1 + frequencies[0]) / np.maximum(1, frequencies))[:, None]
-        weights[0] = 0
-
-        sketch = np.random.default_rng(seed).standard_normal((terms, min(terms, rank + _OVERSAMPLING)))
-        product = weights * queries.gram_times(weights * sketch)
+        counted = _summed([corpus, queries], terms, Passages.frequencies, (terms,))
+        sizes, frequencies = counted[:, 0].clip(min=1), counted.sum(axis=0)
+        weights = _inverse_frequencies(np.bincount(_features(np.arange(terms)), frequencies))[:, None]
+
+        def gram_products(frames: list[DataFrame], basis: np.ndarray) -> np.ndarray:
+            probe = (weights * basis).astype(np.float32)
+            return weights * _summed(frames, terms, lambda passages: passages.folded().gram_times(probe), probe.shape)
+
+        sketch = np.random.default_rng(seed).standard_normal((len(weights), min(len(weights), rank + _OVERSAMPLING)))
+        (product,) = gram_products([queries], sketch)
         for _ in range(passes):
             basis, _ = np.linalg.qr(product)
-            probe = (weights * basis).astype(np.float32)
-            of_corpus = _summed(corpus, terms, lambda passages, probe=probe: passages.gram_times(probe), probe.shape)
-            product = weights * (of_corpus / corpus_size + queries.gram_times(probe) / len(queries))
+            product = np.tensordot(1 / sizes, gram_products([corpus, queries], basis), 1)
 
         values, vectors = np.linalg.eigh(basis.T @ product)
         sound = values > values[-1] * 1e-6
         singular, _, _ = np.linalg.svd(product @ vectors[:, sound] / np.sqrt(values[sound]), full_matrices=False)
-        return cls(weights.ravel(), (weights * singular[:, :rank]).astype(np.float32))
+        projection = (weights * singular[:, :rank]).astype(np.float32)
+        return cls(_inverse_frequencies(frequencies), projection, int(frequencies[0]))
 
     def directions(self, passages: Passages) -> np.ndarray:
         """Each passage as a unit vector, or as zeros if it has no word of the vocabulary."""
-        vectors = passages.times(self.projection)
+        vectors = passages.folded().times(self.projection)
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
+    def chance_of(self, words: np.ndarray) -> float:
+        """About how often these terms would stand in a row if the corpus drew each word by its frequency."""
+        return self.passages * _STRIDE * np.exp(-(self.weights[words] + np.log(PASSAGE_WORDS)).sum())
+
+
+def _features(terms: np.ndarray) -> np.ndarray:
+    half = np.uint16(FEATURES // 2)
+    return np.minimum(terms, half | (terms & (half - 1))).astype(np.uint16)
+
+
+def _inverse_frequencies(frequencies: np.ndarray) -> np.ndarray:
+    return np.append(0, np.log((1 + frequencies[0]) / frequencies[1:].clip(1, frequencies[0])))
+
 
 def _summed(
-    corpus: DataFrame, terms: int, statistic: Callable[[Passages], np.ndarray], shape: tuple[int, ...]
+    frames: list[DataFrame], terms: int, statistic: Callable[[Passages], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of a statistic over the corpus. Tasks' sums are added up tile by tile, and one copy is collected."""
+    """The sum of a statistic over each frame. Tasks' sums are added up tile by tile, and one copy is collected."""
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
@@ -156,8 +195,12 @@ def _summed(
         tile = sum(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["tile"])
         yield pa.record_batch({"start": [key[0].as_py()], "tile": [tile.tobytes()]})
 
-    schema, total = "start bigint, tile binary", np.zeros(shape)
-    tiles = corpus.select("terms").mapInArrow(sum_task, schema).groupBy("start").applyInArrow(sum_tile, schema)
-    for start, tile in tiles.collect():
-        total.ravel()[start : start + _TILE_VALUES] = np.frombuffer(tile)
-    return total
+    schema, totals = "start bigint, tile binary", np.zeros((len(frames), *shape))
+    tiles = (
+        rows.select("terms").mapInArrow(sum_task, schema).withColumn("start", F.col("start") + at * totals[0].size)
+        for at, rows in enumerate(frames)
+    )
+    for start, tile in reduce(DataFrame.union, tiles).groupBy("start").applyInArrow(sum_tile, schema).collect():
+        values = np.frombuffer(tile)
+        totals.ravel()[start : start + len(values)] = values
+    return totals

@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from storekeep.llm import jobs
-from storekeep.llm.decontamination import Retrieval, find_benchmark_items, flag_contaminated, lcs_length, plain_words
+from storekeep.llm import decontamination, jobs
+from storekeep.llm.benchmark_items import plain_words
+from storekeep.llm.decontamination import Retrieval, find_benchmark_items, flag_contaminated, lcs_length
 from storekeep.llm.latent_space import LatentSpace, Passages
 from tests.build import frame, tuples
 from tests.llm.corpus import (
@@ -75,9 +76,10 @@ def test_passages_multiply_like_their_count_matrix():
 
 @pytest.mark.parametrize(("passes", "closeness"), [(1, 0.99), (2, 0.9999)])
 def test_the_randomised_svd_spans_the_exact_leading_vectors(spark, passes, closeness):
-    texts, queries = topical_texts(1, 400), Passages(pa.array(topical_texts(2, 60)), TERMS)
-    space = LatentSpace.fit(frame(spark, "terms binary", zip(texts)).repartition(3), queries, 6, passes)
-    halves = [count_matrix(Passages(pa.array(texts), TERMS)), count_matrix(queries)]
+    sets = [topical_texts(1, 400), topical_texts(2, 60)]
+    corpus, queries = (frame(spark, "terms binary", zip(texts)).repartition(3) for texts in sets)
+    space = LatentSpace.fit(corpus, queries, TERMS, 6, passes)
+    halves = [count_matrix(Passages(pa.array(texts), TERMS)) for texts in sets]
     exact = np.linalg.svd(np.vstack([half / np.sqrt(len(half)) for half in halves]) * space.weights, False)[2][:6]
     fitted = space.projection[1:] / space.weights[1:, None]
     assert np.linalg.svd(exact[:, 1:] @ fitted, compute_uv=False).min() > closeness
@@ -94,7 +96,7 @@ def test_copies_and_answered_paraphrases_are_found_and_near_misses_are_not(spark
         " ".join(reversed(words)),
         " ".join(words[:12]) + " forty two",
         " ".join(f"{word} {prose(n, 30)}" for n, word in enumerate(words)),
-        "too short to prove",
+        "short but copied whole",
     ]
     rows = [(n, f"{prose(n, 37 * n)} {text} {prose(n + 50, 90)}") for n, text in enumerate(planted)]
     rows += [(n, prose(n, 200)) for n in range(20, 60)]
@@ -102,7 +104,7 @@ def test_copies_and_answered_paraphrases_are_found_and_near_misses_are_not(spark
     found = tuples(
         find_benchmark_items(documents(spark, rows), items), "doc_id", "item_id", "lcs_share", "answer_found"
     )
-    assert found == [(0, 7, 1.0, False), (1, 7, 1.0, False), (2, 7, 0.65, True)]
+    assert found == [(0, 7, 1.0, False), (1, 7, 1.0, False), (2, 7, 0.65, True), (7, 8, 1.0, False)]
 
 
 def test_without_an_answer_paraphrases_need_no_closing_words_and_long_runs_suffice(spark):
@@ -152,7 +154,50 @@ def test_a_copy_is_found_at_any_place_whatever_its_cosine(spark):
     halves = [(50, " ".join(item[:4])), (51, " ".join(item[4:]))]
     corpus, items = documents(spark, rows + halves).coalesce(1), benchmark(spark, [(1, " ".join(item))])
     found = find_benchmark_items(corpus, items, Retrieval(min_cosine=float("inf")))
-    assert tuples(found, "doc_id", "lcs_share") == [(n, 1.0) for n in range(50)]
+    assert tuples(found, "doc_id", "lcs_share", "by_cosine") == [(n, 1.0, False) for n in range(50)]
+
+
+def test_a_short_item_needs_all_its_words_and_its_answer(spark, caplog):
+    question = "What is the capital of Burkina Faso"
+    planted = [f"{question}? It is Ouagadougou.", question, "What is the capital of Mali, Ouagadougou?", "true, of the"]
+    rows = [(n, f"{prose(n, 45)} {text} {prose(n + 9, 45)}") for n, text in enumerate(planted)]
+    items = benchmark(spark, [(1, question, "Ouagadougou"), (2, "True"), (3, "of the")])
+    found = find_benchmark_items(documents(spark, rows), items)
+    assert tuples(found, "doc_id", "item_id", "answer_found") == [(0, 1, True)]
+    assert sorted(caplog.records[-1].args[0]) == [2, 3]
+
+
+def test_a_template_that_many_items_share_is_no_evidence(spark):
+    preamble = f"Read the question below and answer it with a single letter {prose(77, 20)}"
+    own = [prose(100 + n, 12) for n in range(40)] + [f"{n} plus {n + 1}" for n in range(10)]
+    planted = [preamble, f"{preamble} {own[3]}", own[4], f"{preamble} {own[45]}", own[46], f"{preamble} {prose(9, 12)}"]
+    rows = [(n, f"{prose(n, 30)} {text} {prose(n + 20, 30)}") for n, text in enumerate(planted)]
+    items = benchmark(spark, [(n, f"{preamble} {text}") for n, text in enumerate(own)])
+    assert tuples(find_benchmark_items(documents(spark, rows), items), "doc_id", "item_id") == [(1, 3), (2, 4), (3, 45)]
+
+
+def test_five_megabytes_of_items_take_one_search_with_the_recall_of_cells(spark, monkeypatch):
+    def text(seed: int, words: int) -> str:
+        return " ".join(f"w{int(word)}" for word in 60_000 ** np.random.default_rng(seed).random(words))
+
+    searches, through = [], decontamination._Search.through
+    monkeypatch.setattr(decontamination._Search, "through", lambda *given: searches.append(1) or through(*given))
+    items = [(n, text(n, 20 + n % 50)) for n in range(24_000)]
+    assert sum(len(item) for _, item in items) > 5_000_000
+    edited = (" ".join("x" if at % 5 == 2 else word for at, word in enumerate(item.split())) for _, item in items[:300])
+    rows = [(n, f"{text(30_000 + n, n % 40)} {item} {text(40_000 + n, 30)}") for n, item in enumerate(edited)]
+    found = find_benchmark_items(documents(spark, rows), benchmark(spark, items))
+    recall = found.where("doc_id = item_id AND by_cosine").count() / len(rows)
+    assert recall >= 0.9 and len(searches) == 1, recall
+
+
+def test_blocks_of_the_benchmark_share_one_space(spark):
+    items = [(n, prose(100 + n, 30)) for n in range(20)]
+    rows = documents(spark, [(n, f"{prose(n, 20)} {reworded(text, 0.2, n)}") for n, text in items])
+    whole, cut = (
+        tuples(find_benchmark_items(rows, benchmark(spark, items), Retrieval(block_bytes=size))) for size in (9999, 999)
+    )
+    assert whole == cut and len(whole) == 20
 
 
 def test_odd_rows_and_clashing_columns_with_the_benchmark_in_blocks(spark):
