@@ -2,51 +2,95 @@
 
 import ipaddress
 import re
-from collections.abc import Callable, Iterator
+from bisect import bisect
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from random import Random
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
-from storekeep.llm.names import (
-    find_name_parts,
-    make_given_name,
-    make_surname,
-    plain_name,
-    plain_surname,
-    write_name,
-    write_surname,
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from storekeep.llm.name_finding import GIVEN_NAME, NAME_HINT, SURNAME, find_names, find_repeats
+from storekeep.llm.names import make_given_name, make_surname, plain_name, plain_surname, write_name, write_surname
+from storekeep.llm.scripts import HAN, UNSPACED, WORD_CHARACTER
+from storekeep.llm.streets import (
+    ADDRESS_HINT,
+    ADDRESS_PATTERN,
+    address_style,
+    make_address,
+    plain_address,
+    write_address,
 )
-from storekeep.llm.streets import ADDRESS_PATTERN, address_style, make_address, plain_address, write_address
+
+
+def _letters(first: str, last: str) -> str:
+    return "".join(filter(str.isalpha, map(chr, range(ord(first), ord(last) + 1))))
+
 
 # In a mask, each of these control characters stands for any character of its alphabet. Others stand for themselves.
 _DIGIT, _NONZERO, _LOWER, _UPPER, _HEX = "\x01\x02\x03\x04\x05"
+# The first and last letters of Cyrillic, Greek, Hebrew, Arabic, Devanagari, Thai, the two kana, Han and Hangul.
+_OTHER_SCRIPTS = [
+    *("\u0430\u044f", "\u0410\u042f", "\u03b1\u03c9", "\u05d0\u05ea", "\u0627\u064a", "\u0905\u0939", "\u0e01\u0e2e"),
+    *("\u3041\u3096", "\u30a1\u30fa", "\u4e00\u9fa5", "\uac00\ud7a3"),
+]
 _ALPHABETS = {
     _DIGIT: digits,
     _NONZERO: digits[2:],
     _LOWER: ascii_lowercase,
     _UPPER: ascii_uppercase,
     _HEX: digits + "abcdef",
-    "\x06": "абвгдежзийклмнопрстуфхцчшщъыьэюя",
-    "\x07": "αβγδεζηθικλμνξοπρστυφχψω",
+    **{chr(mark): _letters(*ends) for mark, ends in enumerate(_OTHER_SCRIPTS, 0x0E)},
 }
-_CLASS_OF = {letter: mark for mark, letters in _ALPHABETS.items() if mark not in _NONZERO + _HEX for letter in letters}
+_CLASSES = sorted((letters[0], mark) for mark, letters in _ALPHABETS.items() if mark not in _NONZERO + _HEX)
 
 # How widely used services begin their access keys, and the words that introduce a secret.
 _KEY_PREFIX = "AKIA|ASIA|AIza|gh[opsu]_|xox[abp]-|sk-|[sr]k_live_"
 _SECRET_WORD = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key"
+_NOT_IN_SECRET = rf"""\s"'{UNSPACED}\u3000-\u303f\uff00-\uffef"""
+_SECRETS = [
+    rf"\b((?:{_KEY_PREFIX})[\w-]{{16,}})",
+    rf"""(?i:{_SECRET_WORD})["']?(?:[ \t]?=[ \t]?["']?|:[ \t]?(?:["']|(?=[\w+/=-]{{20}}|\S{{0,19}}[0-9])))"""
+    rf"([^{_NOT_IN_SECRET}]{{5,}}[^{_NOT_IN_SECRET}.,;])",
+    r"\b(?i:bearer|authorization: basic) (?=[\w.~+/-]{20}|[\w.~+/-]{0,19}[0-9=])([\w.~+/-]{7,}[\w~+/-]=*)",
+    r"(?<![\w-])(eyJ[\w-]{8,}+\.[\w-]++\.[\w-]++)",
+    r"://([^\s:/@]*+):([^\s/@]++)@",
+    r"PRIVATE KEY(?: BLOCK)?-----(?:((?:[^-]++|-(?!----))++)-----END[A-Z ]*+|((?:\s++[\w+/=]{16,}+)++))",
+]
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
-# A text that this pattern does not match has nothing but perhaps names.
-PATTERN_HINT = rf"[0-9@]|{_KEY_PREFIX}|(?i:{_SECRET_WORD}|[a-f]:[a-f:])"
+# An e-mail address is read outwards from its sign, so the first pattern is for the reversed text. In scripts without
+# spaces nothing tells where a name begins or a domain ends, so a name's length is taken, and a known ending.
+_MAILBOX = re.compile(rf"(?:{WORD_CHARACTER}|[.+%-])++|[{HAN}]{{1,3}}|[{UNSPACED}]{{1,8}}")
+_UNSPACED_ENDINGS = "中国|中國|公司|网络|网址|香港|台湾|台灣|日本|コム|みんな|한국|ไทย"
+_LABEL = rf"(?:(?:{WORD_CHARACTER}|-)++|[{UNSPACED}]++)"
+_DOMAIN = re.compile(rf"@(?:{_LABEL}\.)+(?:[^\W\d_{UNSPACED}]{{2,}}|{_UNSPACED_ENDINGS})")
 
 
 def _as_is(value: str, *_) -> str:
     return value
 
 
+def _spans_of(pattern: str, flags: re.RegexFlag = re.ASCII) -> Callable[[str], Iterator[tuple[int, int]]]:
+    """Finds the groups of a pattern. By default only ASCII makes a word go on, so a number may touch other scripts."""
+    compiled = re.compile(pattern, flags)
+    groups = range(1, compiled.groups + 1)
+    return lambda text: (match.span(group) for match in compiled.finditer(text) for group in groups if match[group])
+
+
+def _email_spans(text: str) -> Iterator[tuple[int, int]]:
+    read = 0
+    for domain in _DOMAIN.finditer(text):
+        if mailbox := _MAILBOX.match(text[read : domain.start()][::-1]):
+            yield domain.start() - mailbox.end(), domain.end()
+        read = domain.end()
+
+
 def _mask(value: str) -> str:
-    return "".join(_CLASS_OF.get(letter, _LOWER if letter.isalnum() else letter) for letter in value)
+    """A letter that is in no alphabet, such as one with an accent, goes with the last that begins before it."""
+    return "".join(_CLASSES[bisect(_CLASSES, (sign, "\x7f")) - 1][1] if sign.isalnum() else sign for sign in value)
 
 
 def _fill(mask: str, random: Random, extra: int) -> str:
@@ -100,6 +144,12 @@ def _make_iban(style: str, random: Random, extra: int) -> str:
     return f"{draft[:2]}{98 - _iban_remainder(draft):02d}{draft[4:]}"
 
 
+def _make_ssn(style: str, random: Random, extra: int) -> str:
+    """No part is zero, and the area is below 900 and not 666."""
+    area, group, serial = (random.choices(range(1, end))[0] for end in (899, 100, 10_000))
+    return f"{area + (area >= 666):03d}{group:02d}{serial:04d}"
+
+
 def _make_ipv4(style: str, random: Random, extra: int) -> str:
     """Octets with as many digits as the original's, or with any number once those are hard to come by."""
     by_digits = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
@@ -117,12 +167,14 @@ def _is_ipv6(written: str) -> bool:
 class Kind:
     """A kind of entity.
 
-    The ``pattern`` finds it as its last group, and ``is_real`` rules out look-alikes. ``value`` is what all ways to
-    write one entity share. ``style`` is what a surrogate keeps of the value, ``make`` draws a value of that style,
-    larger by ``extra`` where the format allows, and ``write`` sets it down like a given mention.
+    ``find`` gives its places in a text, in linear time, and ``is_real`` rules out look-alikes. A text without a match
+    of ``hint`` has none. ``value`` is what all ways to write one entity share. ``style`` is what a surrogate keeps of
+    the value, ``make`` draws a value of that style, larger by ``extra`` where the format allows, and ``write`` sets it
+    down like a given mention.
     """
 
-    pattern: str | None = None
+    hint: str
+    find: Callable[[str], Iterable[tuple[int, int]]] | None = None
     is_real: Callable[[str], bool] = bool
     value: Callable[[str], str] = _as_is
     style: Callable[[str], str] = _mask
@@ -131,19 +183,15 @@ class Kind:
 
 
 KINDS = {
-    "email": Kind(
-        r"(?<![\w.+%-])([\w.+%-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})",
-        value=str.lower,
-        style=_email_style,
-        write=_recase,
-    ),
+    "email": Kind("@", _email_spans, value=str.lower, style=_email_style, write=_recase),
     "secret": Kind(
-        rf"\b((?:{_KEY_PREFIX})[A-Za-z0-9_-]{{16,}})"
-        rf"""|(?i:{_SECRET_WORD})["']?(?:[ \t]?=[ \t]?["']?|:[ \t]?(?:["']|(?=\S*[0-9])))([^\s"']{{5,}}[^\s"'.,;])""",
+        rf"{_KEY_PREFIX}|(?i:{_SECRET_WORD}|bearer |: basic )|eyJ|://\S*@|PRIVATE KEY",
+        _spans_of("|".join(_SECRETS)),
         style=_secret_style,
     ),
     "iban": Kind(
-        r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)\b",
+        "[A-Z]{2}[0-9]{2}",
+        _spans_of(r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)\b"),
         is_real=lambda written: _iban_remainder(_compact(written)) == 1,
         value=_compact,
         style=lambda iban: f"{iban[:2]}00{_mask(iban[4:])}",
@@ -151,7 +199,8 @@ KINDS = {
         write=_regroup,
     ),
     "card": Kind(
-        r"\b(?<![0-9]\.)(?=[2-6])([0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b",
+        "[0-9][0-9 -]{11}[0-9]",
+        _spans_of(r"\b(?<!\d\.)(?=[2-6])(\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})\b"),
         is_real=lambda written: _luhn_sum(_compact(written)) % 10 == 0,
         value=_compact,
         style=lambda number: number[0] + _mask(number[1:-1]),
@@ -159,55 +208,98 @@ KINDS = {
         write=_regroup,
     ),
     "ssn": Kind(
-        r"(?<![\w-])((?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4})(?![\w-])", value=_compact, write=_regroup
+        "[0-9]-[0-9]{2}-[0-9]{4}",
+        _spans_of(r"(?<![\w-])((?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4})(?![\w-])"),
+        value=_compact,
+        make=_make_ssn,
+        write=_regroup,
     ),
     # The country code stays, so a number is the same entity with and without it.
     "phone": Kind(
-        r"(?:\+1[ .-]?|(?<![\w.+-]))(\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})\b"
-        r"|(?<![\w+])\+(?:[17]|[2-9][0-9])[ .-]?([0-9](?:[ .-]?[0-9]){7,11})\b",
+        r"[0-9]{3}[ .-][0-9]{4}|\+[0-9]",
+        _spans_of(
+            r"(?:\+1[ .-]?|(?<![\w.+-]))(\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})\b"
+            r"|(?<![\w+])\+(?:[17]|[2-9][0-9])[ .-]?([0-9](?:[ .-]?[0-9]){7,11})\b"
+        ),
         value=_compact,
         style=lambda number: _NONZERO + _mask(number[1:]),
         write=_regroup,
     ),
-    "ipv4": Kind(rf"\b(?<![0-9]\.)({_OCTET}(?:\.{_OCTET}){{3}})\b(?!\.[0-9])", make=_make_ipv4),
+    "ipv4": Kind(
+        r"[0-9]\.[0-9]+\.[0-9]",
+        _spans_of(rf"\b(?<![0-9]\.)({_OCTET}(?:\.{_OCTET}){{3}})\b(?!\.[0-9])"),
+        make=_make_ipv4,
+    ),
     "ipv6": Kind(
-        r"(?<![\w:])([0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){2,7})(?<!\w:)(?!\w)",
+        "[0-9A-Fa-f]{4}:[0-9A-Fa-f:]",
+        _spans_of(r"(?<![\w:])([0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){2,7})(?<!\w:)(?!\w)"),
         is_real=_is_ipv6,
         value=str.lower,
         style=lambda address: address[:4] + re.sub(r"\w", _HEX, address[4:]),
         write=lambda value, like: value.upper() if like.isupper() else value,
     ),
-    "street": Kind(ADDRESS_PATTERN, value=plain_address, style=address_style, make=make_address, write=write_address),
-    "given_name": Kind(value=plain_name, make=make_given_name, write=write_name),
-    "surname": Kind(value=plain_surname, make=make_surname, write=write_surname),
+    "street": Kind(
+        ADDRESS_HINT,
+        _spans_of(ADDRESS_PATTERN, re.UNICODE),
+        value=plain_address,
+        style=address_style,
+        make=make_address,
+        write=write_address,
+    ),
+    GIVEN_NAME: Kind(NAME_HINT, value=plain_name, make=make_given_name, write=write_name),
+    SURNAME: Kind(NAME_HINT, value=plain_surname, make=make_surname, write=write_surname),
 }
 
 
 class Mention(NamedTuple):
-    """A place in a text, in characters with the end exclusive, and the entity that stands there."""
+    """A place in a text, in characters with the end exclusive, and the entity that stands there.
+
+    A part of a name may tell the ``full_name`` that it makes with another. If it is not ``recognised``, it is personal
+    data only where other texts show that full name to be one.
+    """
 
     start: int
     end: int
     kind: str
     value: str
     style: str
-
-
-def find_mentions(text: str, with_names: bool = True) -> list[Mention]:
-    """All mentions, in order. Of overlapping ones, the first is taken, and then the longest."""
-    found = list(_pattern_mentions(text))
-    for start, end, kind, style in find_name_parts(text) if with_names else ():
-        found.append(Mention(start, end, kind, KINDS[kind].value(text[start:end]), style))
-    mentions = []
-    for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
-        if not mentions or mention.start >= mentions[-1].end:
-            mentions.append(mention)
-    return mentions
-
-
-def _pattern_mentions(text: str) -> Iterator[Mention]:
-    for name, kind in KINDS.items():
-        for match in re.finditer(kind.pattern, text) if kind.pattern else ():
-            if kind.is_real(written := match[match.lastindex]):
-                value = kind.value(written)
-                yield Mention(*match.span(match.lastindex), name, value, kind.style(value))
+    full_name: str | None = None
+    recognised: bool = True
+
+
+def search_texts(texts: pa.Array) -> list[list[Mention]]:
+    """What :func:`search_text` finds in each text. Quick scans spare most texts most kinds."""
+    hints = sorted({kind.hint for kind in KINDS.values()})
+    rows = pc.indices_nonzero(pc.match_substring_regex(texts, "|".join(hints)))
+    likely, found = texts.take(rows), [[] for _ in texts]
+    matched = {hint: pc.match_substring_regex(likely, hint).to_pylist() for hint in hints}
+    for at, (row, text) in enumerate(zip(rows.to_pylist(), likely.to_pylist(), strict=True)):
+        found[row] = list(search_text(text, [name for name, kind in KINDS.items() if matched[kind.hint][at]]))
+    return found
+
+
+def search_text(text: str, kinds: Collection[str] = tuple(KINDS)) -> Iterator[Mention]:
+    """The mentions and candidates of these kinds. They may overlap."""
+    for name in kinds:
+        for start, end in kind.find(text) if (kind := KINDS[name]).find else ():
+            if kind.is_real(written := text[start:end]):
+                yield Mention(start, end, name, value := kind.value(written), kind.style(value))
+    for parts, recognised in find_names(text) if SURNAME in kinds else ():
+        values = [KINDS[part.kind].value(text[part.start : part.end]) for part in parts]
+        for part, value in zip(parts, values, strict=True):
+            full_name = f"{values[0]} {value if part.kind == SURNAME else values[-1]}"
+            yield Mention(part.start, part.end, part.kind, value, part.style, full_name, recognised)
+
+
+def with_repeats(text: str, mentions: Iterable[Mention]) -> list[Mention]:
+    """The mentions in order, and their name parts also where those stand alone or in capitals.
+
+    Of overlapping ones the first is taken, and then a secret or else the longest.
+    """
+    found, chosen = sorted(mentions), []
+    parts = {text[m.start : m.end].lower(): m for m in reversed(found) if m.kind in (GIVEN_NAME, SURNAME)}
+    found += (part._replace(start=start, end=end) for start, end, part in find_repeats(text, parts))
+    for mention in sorted(found, key=lambda mention: (mention.start, mention.kind != "secret", -mention.end)):
+        if not chosen or mention.start >= chosen[-1].end:
+            chosen.append(mention)
+    return chosen

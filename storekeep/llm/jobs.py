@@ -15,7 +15,7 @@ from storekeep.llm.repeats import remove_repeats
 from storekeep.llm.sentence_pieces import encode_pieces
 from storekeep.llm.sharding import assign_shards, write_shards
 from storekeep.llm.simhash import near_duplicate_groups
-from storekeep.llm.surrogates import replace_personal_data
+from storekeep.llm.surrogates import corpus_key, replace_personal_data
 from storekeep.llm.token_files import read_token_files, write_token_files
 from storekeep.llm.token_ledger import TokenLedger, count_tokens
 from storekeep.llm.tokenizing import tokenizer_path
@@ -84,7 +84,8 @@ def export_tokens(
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds benchmark items, and which."""
     documents, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
-    return flag_contaminated(documents, benchmark).select("doc_id", "contaminated", "item_ids", "lcs_share")
+    flagged = flag_contaminated(documents, benchmark)
+    return flagged.select("doc_id", "contaminated", "item_ids", "lcs_share", "by_cosine")
 
 
 def encode_documents(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:
@@ -108,7 +109,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text with surrogates in place of personal data and secrets, and where they stand."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return replace_personal_data(documents, surrogate_key(spark)).withColumn("n_replaced", F.size("surrogates"))
+    return replace_personal_data(documents, surrogate_key(documents)).withColumn("n_replaced", F.size("surrogates"))
 
 
 def update_token_totals(
@@ -151,9 +152,9 @@ def collapse_loops(
     return collapse_periodic_runs(read_table(spark, data_dir, "documents"), min_words, min_repeats)
 
 
-def surrogate_key(spark: SparkSession) -> str:
-    """The key in the session's settings. Without one, a public key that is only good for trial runs."""
-    if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
+def surrogate_key(documents: DataFrame) -> str:
+    """The key in the session's settings. Without one, a key that is derived from these texts and never a public one."""
+    if key := documents.sparkSession.conf.get(SURROGATE_KEY_SETTING, None):
         return key
-    logging.getLogger(__name__).warning("%s is not set, so surrogates use a public key", SURROGATE_KEY_SETTING)
-    return "trial run"
+    logging.getLogger(__name__).warning("%s is not set, so surrogates hold for this corpus only", SURROGATE_KEY_SETTING)
+    return corpus_key(documents)

@@ -1,25 +1,40 @@
-"""Personal names: finding them in a text, and making up others of the same gender and script."""
+"""Making up personal names of a given gender and script."""
 
 import re
-from collections.abc import Iterator
 from random import Random
 
-# Common given names by script and gender. Those in spaced scripts also serve to recognise a full name.
-GIVEN_NAMES = {
+# Less common given names, by script and gender, from which surrogates are drawn first.
+GIVEN_NAME_POOL = {
     "latin female": """
-        Alice Amelie Ana Anna Barbara Camille Carmen Chloé Claire Elena Elizabeth Emily Emma Hannah Helen Isabel Jane
-        Jennifer Jessica Julia Katharina Laura Linda Lucía Maria María Marie Mary Monika Olivia Patricia Sabine Sarah
-        Sofía Sophie Susan Ursula""",
+        Adela Agatha Beatrix Bianca Cecily Celeste Clarissa Cordelia Daphne Delia Edith Eleanor Estelle Felicity Flora
+        Greta Harriet Imogen Ingrid Judith Leonora Lydia Mabel Matilda Miriam Nadine Odette Paulina Philippa Ramona
+        Rosalind Selma Sylvia Tabitha Thea Valerie Vera Winifred Yvonne Zora""",
     "latin male": """
-        Alejandro Andreas Antonio Carlos Charles Daniel David Diego François George Hans Henry Jacques James Javier
-        John José Joseph Juan Jürgen Klaus Louis Luis Manuel Michael Miguel Pablo Paul Peter Pierre Richard Robert
-        Stefan Thomas William Wolfgang""",
-    "latin unknown": "Alex Andrea Ariel Casey Dominique Jamie Kim Morgan Robin Sam Sascha Taylor",
-    "cyrillic female": "Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    "cyrillic male": "Александр Алексей Андрей Владимир Дмитрий Иван Максим Михаил Николай Павел Пётр Сергей",
+        Alban Alfred Ambrose Barnaby Basil Bruno Cedric Conrad Cornelius Desmond Edgar Edmund Emil Fabian Felix Gilbert
+        Gustav Hector Horace Hugo Jasper Leopold Lionel Magnus Maurice Nigel Oscar Otto Percy Quentin Roland Rufus
+        Rupert Silas Theodore Tobias Ulrich Vincent Wilfred Xavier""",
+    "latin unknown": """
+        Alex Ariel Avery Blair Casey Dominique Drew Emery Finley Jamie Jordan Kendall Marley Morgan Noel Quinn Reese
+        Riley Robin Rowan Sam Sascha Sidney Skyler""",
+    "cyrillic female": "Алевтина Варвара Вера Галина Зинаида Зоя Инна Клавдия Лариса Лидия Нина Раиса Тамара Ульяна",
+    "cyrillic male": "Аркадий Борис Вадим Глеб Григорий Ефим Захар Леонид Матвей Олег Семён Тимофей Фёдор Яков",
     "cyrillic unknown": "Валя Женя Саша Слава Шура",
     "han female": "丽 娜 娟 婷 敏 燕 玲 秀 艳 芳 英 静",
     "han male": "伟 军 刚 勇 强 斌 明 杰 涛 磊 超 鹏",
+    "han unknown": "华 宁 安 平 文 晓 晨 欣 瑞 雨 青 嘉",
+}
+# When those run out, a given name is coined from syllables and an ending that marks its gender.
+SYLLABLES = {
+    "latin": "ba be ca ce da de do fa fe ga ha jo ka la le li lo ma me mi na ni ra re ro sa se ta te to va ve vi",
+    "cyrillic": "бо ва ве ви да до за ла ле лю ма ми ни ра ро са се та фе",
+}
+GIVEN_NAME_ENDINGS = {
+    "latin female": "bella lia lina linda na nette ra rina ssa",
+    "latin male": "bert dor fred lius mund nard ndro ric vin",
+    "latin unknown": "den len ley ren ry",
+    "cyrillic female": "лина мила мира на слава",
+    "cyrillic male": "дим мир слав фей фим",
+    "cyrillic unknown": "ня ша",
 }
 # Surnames are made of one or more stems and an ending.
 SURNAME_PARTS = {
@@ -28,76 +43,13 @@ SURNAME_PARTS = {
         "berg by don er ez field ford ley man mont son stein ton wick wood",
     ),
     "cyrillic": ("бел вол гор дуб зим кар лес мир нов пол рад сол тих фед", "аков анов еев енков ин инов ов ухин"),
-    "han": ("王 李 张 刘 陈 杨 黄 赵 吴 周 徐 孙 马 朱 胡 郭 何 林 罗 高", ""),
-}
-# Forms of address, by the gender that they imply.
-TITLES = {
-    "female": "Mrs Ms Miss Frau Mme Madame Mlle Sra Srta Señora госпожа Госпожа 女士 小姐",
-    "male": "Mr Herr Monsieur Sr Señor господин Господин 先生",
-    "unknown": "Dr Prof",
+    "han": ("王 李 张 刘 陈 杨 黄 赵 吴 周 徐 孙 马 朱 胡 郭 何 林 罗 高 叶 苏 魏 吕 丁 沈 姚 卢 姜 崔", ""),
 }
-# How people introduce themselves, and the small words that stand before a surname and are left as they are.
-_INTRODUCTION = "[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m'appelle|[Mm]e llamo|[Мм]еня зовут"
-_PARTICLE = "da|de|de la|del|di|du|van|van den|van der|von"
-
-_GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
-_GENDER_OF_NAME = {
-    name: gender
-    for group, names in GIVEN_NAMES.items()
-    for script, gender in [group.split()]
-    if script != "han" and gender != "unknown"
-    for name in names.split()
-}
-_HAN = "[一-鿿]"
-_CAPITALISED = "[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+"
-_WORD = f"(?:O'|Ma?c)?{_CAPITALISED}(?:-{_CAPITALISED})*"
-_HAN_TITLE = "|".join(title for title in _GENDER_OF_TITLE if re.match(_HAN, title))
-_TITLE = "|".join(title for title in _GENDER_OF_TITLE if not re.match(_HAN, title))
-_KNOWN = "|".join(_GENDER_OF_NAME)
-_SURNAME = f"(?:(?:{_PARTICLE}) )?{_WORD}"
-# Up to three words follow a given name, unless a title or a known given name starts another person.
-_SURNAMES = rf"(?:[A-Z]\. )?(?P<surname>{_SURNAME}(?: (?!(?:{_TITLE}|{_KNOWN})\b){_SURNAME}){{0,2}})\b"
-_SURNAME_WORD = re.compile(f"{_WORD}|{_HAN}")
-_FULL_NAMES = [
-    re.compile(rf"\b(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? )*(?:(?P<given>{_WORD}) )?{_SURNAMES}"),
-    re.compile(rf"\b(?P<given>(?:{_KNOWN})(?:[- ](?:{_KNOWN}))*) {_SURNAMES}"),
-    re.compile(rf"\b(?:{_INTRODUCTION}) (?!(?:{_TITLE}|{_KNOWN})\b)(?P<given>{_WORD}) {_SURNAMES}"),
-    re.compile(
-        f"(?P<surname>[{SURNAME_PARTS['han'][0].replace(' ', '')}])(?P<given>{_HAN}{{1,2}}?)??(?P<title>{_HAN_TITLE})"
-    ),
-]
-
-# A text that this pattern does not match has no name.
-NAME_HINT = f"(?:{_TITLE}|{_KNOWN}|{_INTRODUCTION})\\.? (?:(?:{_PARTICLE}) )?[A-ZÀ-ÞА-ЯЁ]|{_HAN_TITLE}"
-
-
-def find_name_parts(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """Start, end, kind and style of each mention of a given name or surname.
-
-    A name is recognised by a title, an introduction or a known given name. Middle names, patronymics and second
-    surnames count as surnames. Its parts are then also found where they stand alone or in capitals in the same text.
-    The style is the script, and for a given name the gender too.
-    """
-    parts = {}
-    for name in (match for pattern in _FULL_NAMES for match in pattern.finditer(text)):
-        surnames = _SURNAME_WORD.finditer(text, *name.span("surname"))
-        found = [(*word.span(), "surname", script_of(word[0])) for word in surnames]
-        if name["given"]:
-            by_title = _GENDER_OF_TITLE.get(name.groupdict().get("title"), "unknown")
-            gender = _GENDER_OF_NAME.get(re.split("[- ]", name["given"])[0], by_title)
-            found.append((*name.span("given"), "given_name", f"{script_of(name['given'])} {gender}"))
-        yield from found
-        for start, end, kind, style in found:
-            if script_of(part := text[start:end]) != "han":
-                parts[part] = parts[part.upper()] = parts.get(part, (kind, style))
-    for word in re.finditer(r"(?:O')?\w+(?:-\w+)*", text) if parts else ():
-        if word[0] in parts:
-            yield *word.span(), *parts[word[0]]
 
 
 def plain_name(written: str) -> str:
     """A name in lower case."""
-    return written.casefold().replace(" ", "-")
+    return written.casefold()
 
 
 def plain_surname(written: str) -> str:
@@ -106,9 +58,11 @@ def plain_surname(written: str) -> str:
 
 
 def make_given_name(style: str, random: Random, extra: int) -> str:
-    """A given name of this script and gender, compounded with ``extra`` more."""
-    names = random.choices(GIVEN_NAMES[style].split(), k=1 + extra)
-    return plain_name(("" if style.startswith("han") else "-").join(names))
+    """A given name of this script and gender: a real one, or one coined with ``extra`` more syllables."""
+    if not extra or style not in GIVEN_NAME_ENDINGS:
+        return plain_name("".join(random.choices(GIVEN_NAME_POOL[style].split(), k=1 + extra)))
+    syllables, endings = SYLLABLES[style.split()[0]].split(), GIVEN_NAME_ENDINGS[style].split()
+    return "".join([*random.choices(syllables, k=extra), *random.choices(endings)])
 
 
 def make_surname(script: str, random: Random, extra: int) -> str:
@@ -125,8 +79,3 @@ def write_name(value: str, like: str) -> str:
 def write_surname(value: str, like: str) -> str:
     """A surname in the capitals and the gender of another."""
     return write_name(value + like.casefold().removeprefix(plain_surname(like)), like)
-
-
-def script_of(word: str) -> str:
-    """The script of a capitalised word."""
-    return "han" if re.match(_HAN, word) else "cyrillic" if re.match("[А-ЯЁ]", word) else "latin"

@@ -7,7 +7,8 @@ An address is its house number and the words of its street's name. The word for
 import re
 from random import Random
 
-from storekeep.llm.names import make_surname, script_of, write_name
+from storekeep.llm.names import make_surname, write_name
+from storekeep.llm.scripts import WORD_CHARACTER, script_of
 
 # The words for kinds of street, by the way in which a language orders an address.
 _ENGLISH = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive|Terrace"
@@ -27,7 +28,9 @@ _FORMS = [
     rf"(?:{_WORD}-){{0,2}}{_WORD}(?:{_GERMAN}|[ -](?:{_GERMAN.title()}))(?:(?<=tr)\.)? {_NUMBER}",
     rf"(?i:{_SPANISH_OR_RUSSIAN}|ул\.) {_NAME},? (?:д\. ?|дом )?{_NUMBER}",
 ]
-ADDRESS_PATTERN = rf"\b(?<![0-9][.,])({'|'.join(_FORMS)})\b(?![.,:-][0-9])"
+ADDRESS_PATTERN = rf"(?<!{WORD_CHARACTER})(?<![0-9][.,])({'|'.join(_FORMS)})(?!{WORD_CHARACTER}|[.,:-][0-9])"
+# A text that this pattern does not match has no address.
+ADDRESS_HINT = rf"(?i:[0-9][^\n.]* (?:{_ENGLISH}|{_FRENCH})|(?:{_GERMAN}|{_SPANISH_OR_RUSSIAN})[^\n]*[0-9])"
 
 _FIXED = "|".join([_ENGLISH, _FRENCH, _GERMAN, _SPANISH_OR_RUSSIAN, _PARTICLE, _BESIDE_NUMBER])
 _NUMBER_OR_NAME = re.compile(rf"(?i)[0-9]+|\b(?!(?:{_FIXED})\b)[^\W\d_]+?(?=(?:{_GERMAN})?\b)")

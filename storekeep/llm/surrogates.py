@@ -1,60 +1,66 @@
 """Replacing personal data and secrets by keyed surrogates of the same kind.
 
 An entity's surrogate is drawn from a generator seeded with the key, the entity and an attempt number. So every task
-draws the same one, and mentions that referred to one entity still do. Spark checks the draws over the whole corpus:
-an entity whose draw is a real value, or is taken by another entity, goes on to its next attempt. Only the few
-attempt numbers above zero travel back to the documents. Intermediate tables hold keyed digests, never the values.
+draws the same one, and mentions that referred to one entity still do. The texts are searched once. Spark then decides
+over the whole corpus which candidates are names, which gender each name has, and which attempt gives each entity a
+value that is neither real nor taken. Intermediate tables hold places and keyed digests, never the values.
 """
 
 import hmac
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from random import Random
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storekeep.llm.batches import spare_name, valid_text, with_computed
-from storekeep.llm.entities import KINDS, PATTERN_HINT, Mention, find_mentions
-from storekeep.llm.names import NAME_HINT
-from storekeep.workspace import write_through
+from storekeep.llm.batches import spare_name, text_bytes, valid_text, with_computed
+from storekeep.llm.entities import KINDS, Mention, search_texts, with_repeats
+from storekeep.operators.skew import balanced_join
+from storekeep.workspace import store_and_sum, write_through
+
+MIN_NAME_SHARE = 0.01
 
 _DRAWS_PER_STEP = 6
 _MAX_STEPS = 24
-_ENTITIES = "found array<struct<entity: binary, real_value: binary, kind: string, style: string>>"
+_FOUND = """found array<struct<
+    start: int, end: int, kind: string, entity: binary, style: string, full_name: binary, recognised: boolean>>"""
 _REPLACED = "text string, surrogates array<struct<kind: string, start: int, end: int>>"
 
 
-def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
+def replace_personal_data(documents: DataFrame, key: str, min_name_share: float = MIN_NAME_SHARE) -> DataFrame:
     """Rewrite ``text``, and add ``surrogates``: the kind and the character span of each replacement in the new text.
 
     It covers e-mail, IP and street addresses, phone, card, account and social security numbers, secrets and names.
+    A full name is replaced in all texts that have it if at least ``min_name_share`` of them show it to be one.
     Surrogates keep the format, check digits, script and gender. Different entities get different surrogates, and none
-    is a value found in the corpus. Where a format has too few values for that, it grows by a character or name part.
+    is a value found in the corpus. Where a format has too few values for that, it grows by a character or syllable.
 
-    Null texts and texts without entities stay as they are. Equal texts are rewritten alike, whatever their ids.
-    Whoever has the key can test a guess at a replaced value, so keep it secret.
+    Null texts and texts without entities stay as they are. Equal texts are rewritten alike, whatever their ids. A text
+    of any length is searched whole, in time proportional to it. Whoever has the key can test a guess at a replaced
+    value, so keep it secret.
     """
     if not key:
         raise ValueError("the key must not be empty")
     keyed, text = _Keyed(key.encode()), valid_text()
-    texts = documents.select(F.xxhash64("text").alias("text_hash"), text.alias("found"))
-    listed = with_computed(texts, [F.col("found")], _ENTITIES, keyed.list_entities)
-    mentions = write_through(listed.select("text_hash", F.inline("found")))
-    retried = _settle(mentions.drop("text_hash").distinct(), keyed).where(F.col("attempt") > 0)
-    per_text = (
-        mentions.join(retried, "entity").groupBy("text_hash").agg(F.collect_set(F.struct(F.hex("entity"), "attempt")))
-    )
-
-    text_hash, attempts = spare_name(documents, "text_hash"), spare_name(documents, "attempts")
-    informed = documents.withColumn(text_hash, F.xxhash64("text")).join(
-        write_through(per_text.toDF(text_hash, attempts)), text_hash, "left"
-    )
-    rewritten = with_computed(informed, [text, F.map_from_entries(attempts)], _REPLACED, keyed.rewrite)
-    return rewritten.drop(text_hash, attempts)
+    texts = documents.select(_text_key().alias("text_key"), text.alias("found"))
+    listed = with_computed(texts, [F.col("found")], _FOUND, keyed.list_mentions)
+    mentions = _vouched_for(write_through(listed.select("text_key", F.inline("found")).distinct()), min_name_share)
+
+    place = F.struct("start", "end", "kind", "entity", "style", "attempt")
+    settled = balanced_join(mentions.drop("kind", "style"), _settle(_entities(mentions), keyed), ["entity"])
+    text_key, planned = spare_name(documents, "text_key"), spare_name(documents, "planned")
+    per_text = write_through(settled.groupBy("text_key").agg(F.collect_set(place)).toDF(text_key, planned))
+    informed = documents.withColumn(text_key, _text_key()).join(per_text, text_key, "left")
+    return with_computed(informed, [text, F.col(planned)], _REPLACED, keyed.rewrite).drop(text_key, planned)
+
+
+def corpus_key(documents: DataFrame) -> str:
+    """A key that only someone with all of the original texts can work out. Any change to them gives another."""
+    digests = documents.select(F.sha2(text_bytes(), 256).alias("digest"))
+    quarters = (F.conv(F.substring("digest", start, 16), 16, 10).cast("decimal(28,0)") for start in (1, 17, 33, 49))
+    return repr(tuple(map(str, digests.agg(*map(F.sum, quarters)).first())))
 
 
 @dataclass(frozen=True)
@@ -63,79 +69,93 @@ class _Keyed:
 
     key: bytes = field(repr=False)
 
-    def list_entities(self, texts: pa.Array) -> list[list]:
-        def described(mention: Mention) -> tuple:
-            return self._entity(mention), self._digest(mention.kind, mention.value), mention.kind, mention.style
+    def list_mentions(self, texts: pa.Array) -> list[list]:
+        def hidden(mention: Mention) -> Mention:
+            full_name = mention.full_name and self.digest("full name", mention.full_name)
+            return mention._replace(value=self.digest(mention.kind, mention.value), full_name=full_name)
 
-        return [[sorted(set(map(described, mentions))) for _, mentions in _mentions(texts)]]
+        return [[list(map(hidden, mentions)) for mentions in search_texts(texts)]]
 
     def draw(self, entities: pa.Array, kinds: pa.Array, styles: pa.Array, attempts: range) -> list[list]:
         """For each entity, these attempts with the digests of their values."""
-        rows = zip(entities.to_pylist(), kinds.to_pylist(), styles.to_pylist(), strict=True)
-        return [[[(n, self._digest(row[1], self._surrogate(*row, n))) for n in attempts] for row in rows]]
+        rows = zip(kinds.to_pylist(), entities.to_pylist(), styles.to_pylist(), strict=True)
+        return [[[(n, self.digest(row[0], self.surrogate(*row, n))) for n in attempts] for row in rows]]
 
-    def rewrite(self, texts: pa.Array, attempts: pa.Array) -> tuple[list, list]:
+    def rewrite(self, texts: pa.Array, plans: pa.Array) -> tuple[list, list]:
         rewritten, spans = [], []
-        for (text, mentions), retried in zip(_mentions(texts), attempts.to_pylist(), strict=True):
-            new_text, new_spans = self._rewrite_one(text, mentions, dict(retried or ())) if mentions else (text, [])
+        for text, planned in zip(texts.to_pylist(), plans.to_pylist(), strict=True):
+            new_text, new_spans = self._rewrite_one(text, planned) if planned else (text, [])
             rewritten.append(new_text)
             spans.append(new_spans)
         return rewritten, spans
 
-    def _rewrite_one(self, text: str, mentions: list[Mention], attempts: dict[str, int]) -> tuple[str, list]:
+    def surrogate(self, kind: str, entity: bytes, style: str, attempt: int) -> str:
+        random = Random(self.digest("draw", entity.hex(), str(attempt)))
+        return KINDS[kind].make(style, random, max(0, attempt - 1) // _DRAWS_PER_STEP)
+
+    def digest(self, *parts: str) -> bytes:
+        return hmac.digest(self.key, "\0".join(parts).encode(), "sha256")[:16]
+
+    def _rewrite_one(self, text: str, planned: list[dict]) -> tuple[str, list]:
+        mentions = [
+            Mention(start, end, kind, self.surrogate(kind, entity, style, attempt), style)
+            for start, end, kind, entity, style, attempt in map(dict.values, planned)
+        ]
         parts, spans, read, written = [], [], 0, 0
-        for mention in mentions:
-            entity = self._entity(mention)
-            value = self._surrogate(entity, mention.kind, mention.style, attempts.get(entity.hex().upper(), 0))
-            surrogate = KINDS[mention.kind].write(value, text[mention.start : mention.end])
+        for mention in with_repeats(text, mentions):
+            surrogate = KINDS[mention.kind].write(mention.value, text[mention.start : mention.end])
             parts += [text[read : mention.start], surrogate]
             start = written + mention.start - read
             read, written = mention.end, start + len(surrogate)
             spans.append((mention.kind, start, written))
         return "".join([*parts, text[read:]]), spans
 
-    def _surrogate(self, entity: bytes, kind: str, style: str, attempt: int) -> str:
-        random = Random(self._digest("draw", entity.hex(), str(attempt)))
-        return KINDS[kind].make(style, random, max(0, attempt - 1) // _DRAWS_PER_STEP)
 
-    def _entity(self, mention: Mention) -> bytes:
-        return self._digest("entity", mention.kind, mention.style, mention.value)
+def _text_key() -> Column:
+    """Places go back to their text by 96 bits of hash, since 64 would clash among tens of billions."""
+    return F.struct(F.xxhash64("text").alias("high"), F.hash("text").alias("low"))
 
-    def _digest(self, *parts: str) -> bytes:
-        return hmac.digest(self.key, "\0".join(parts).encode(), "sha256")[:16]
 
+def _vouched_for(found: DataFrame, min_share: float) -> DataFrame:
+    """The recognised mentions, and the candidates whose full name is recognised often enough."""
+    names = found.dropna(subset="full_name").groupBy("full_name", "text_key").agg(F.max("recognised").alias("shown"))
+    shares = names.groupBy("full_name").agg(F.avg(F.col("shown").cast("int")).alias("share"))
+    known = shares.where((F.col("share") > 0) & (F.col("share") >= min_share))
+    vouched = balanced_join(found.where("NOT recognised"), known, ["full_name"], "left_semi")
+    return found.where("recognised").unionByName(write_through(vouched)).drop("full_name", "recognised")
 
-def _mentions(texts: pa.Array) -> Iterator[tuple[str | None, list[Mention]]]:
-    """Each text with its mentions. A quick scan spares most texts the full patterns."""
-    hints = (pc.match_substring_regex(texts, hint).to_pylist() for hint in (PATTERN_HINT, NAME_HINT))
-    for text, has_pattern, has_name in zip(texts.to_pylist(), *hints, strict=True):
-        yield text, find_mentions(text, has_name) if has_pattern or has_name else []
+
+def _entities(mentions: DataFrame) -> DataFrame:
+    """Each ``entity`` with its ``kind`` and one ``style``. Mentions can differ in gender; the commonest known wins."""
+    preference = F.struct(~F.col("style").endswith(" unknown"), "count", "style")
+    styles = mentions.groupBy("entity", "kind", "style").count()
+    return styles.groupBy("entity", "kind").agg(F.max_by("style", preference).alias("style"))
 
 
 def _settle(entities: DataFrame, keyed: _Keyed) -> DataFrame:
-    """Each ``entity`` with the ``attempt`` that gives it a surrogate of its own.
+    """Add the ``attempt`` that gives each entity a surrogate of its own.
 
     In each step, a waiting entity bids for the first of its next draws that is free, and the least bidder wins. The
     first step has one draw, which settles nearly all. Each step after the second draws from a larger format.
     """
-    waiting = entities = write_through(entities)
-    taken, settled = entities.select(F.col("real_value").alias("value")), []
+    waiting = write_through(entities)
+    taken, settled = waiting.select(F.col("entity").alias("value")), []
     for step in range(_MAX_STEPS):
         attempts = range(max(0, (step - 1) * _DRAWS_PER_STEP + 1), step * _DRAWS_PER_STEP + 1)
-        inputs, draws = [F.col("entity"), F.col("kind"), F.col("style")], partial(keyed.draw, attempts=attempts)
+        inputs, draws = list(map(F.col, entities.columns)), partial(keyed.draw, attempts=attempts)
         winners = write_through(
             with_computed(waiting, inputs, "draws array<struct<attempt: int, value: binary>>", draws)
-            .select("entity", F.inline("draws"))
+            .select(*inputs, F.inline("draws"))
             .join(taken, "value", "left_anti")
-            .groupBy("entity")
+            .groupBy(*inputs)
             .agg(F.min(F.struct("attempt", "value")).alias("bid"))
             .groupBy("bid.value")
-            .agg(F.min(F.struct("entity", "bid.attempt")).alias("winner"))
+            .agg(F.min(F.struct(*inputs, "bid.attempt")).alias("winner"))
             .select("value", "winner.*")
         )
         settled.append(winners.drop("value"))
-        if winners.count() == waiting.count():
-            return reduce(DataFrame.unionByName, settled)
         taken = taken.unionByName(winners.select("value"))
-        waiting = write_through(waiting.join(winners, "entity", "left_anti"))
+        waiting, any_waiting = store_and_sum(waiting.join(winners, "entity", "left_anti"), F.lit(1), write_through)
+        if not any_waiting:
+            return reduce(DataFrame.unionByName, settled)
     raise RuntimeError("the corpus leaves too few free values to give every entity a surrogate of its own")

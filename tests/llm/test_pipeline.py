@@ -56,6 +56,15 @@ def test_every_stage_takes_odd_rows(spark, tmp_path, stage):
         assert {(3, prose(2, 70))} <= found <= set(odd_rows())
 
 
+def test_the_stages_need_no_source_and_the_last_replaces_columns_of_its_own_names(spark, tmp_path):
+    folder, stale = data_folder(spark, tmp_path, []), dict.fromkeys(["n_pieces", "piece_ids", "round_trip"], F.lit("x"))
+    docs = documents(spark, [(1, prose(1, 60))]).select("doc_id", "text").withColumns(stale)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = write_through(stage(spark, docs, folder))
+    (row,) = docs.collect()
+    assert sorted(docs.columns) == ["doc_id", *stale] and (row.n_pieces, row.round_trip) == (len(row.piece_ids), True)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
 
