@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given, with ``n_chars`` brought up to date where they change a text.
+
+Every stage needs only ``doc_id`` and ``text``, takes nulls in any column, reads long texts whole, and gives an empty
+result for an empty input.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +22,45 @@ from storekeep.workspace import write_through
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out boilerplate lines, and drop the documents that are short, repetitive or little else."""
-    kept = judge_quality(_wrapped(docs)).where("kept")
+    """Take out boilerplate lines, and drop the documents that are short, repetitive or little else.
+
+    Null and empty texts are too short. Repeated rows all stay or all go. Rows without a ``source`` are one host.
+    """
+    host = F.col("document.source") if "source" in docs.columns else F.lit("")
+    kept = judge_quality(_wrapped(docs).withColumn("source", host)).where("kept")
     return _unwrapped(kept.withColumn("text", F.col("clean_text")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts make one group. Exactly one row of a group stays, even if its id or the whole row is repeated.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's benchmark."""
+    """Drop the documents that hold an item of the data folder's benchmark.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Equal texts all stay or all go.
+    """
     flagged = flag_contaminated(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
     return _unwrapped(flagged.where(~F.col("contaminated")))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data and secrets."""
-    return _unwrapped(replace_personal_data(_wrapped(docs), surrogate_key(spark)))
+    """Put surrogates in place of personal data and secrets.
+
+    Every row stays. Null and empty texts are unchanged, and equal texts change alike.
+    """
+    return _unwrapped(replace_personal_data(_wrapped(docs), surrogate_key(docs)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``piece_ids``, their number, and whether they decode to it."""
+    """Replace each text by its ``piece_ids``, their number ``n_pieces``, and whether they make the ``round_trip``.
+
+    Every row stays, and a null text has no pieces. These three columns replace any of the same name.
+    """
     return encode_pieces(docs, tokenizer_path(PIECE_MODEL)).withColumn("n_pieces", F.size("piece_ids"))
 
 
@@ -68,7 +87,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     A hash holds the text's place there, to tell later whether it has changed.
     """
     others = F.struct("*").withField("text", F.xxhash64("text"))
-    return docs.select(others.alias("document"), "doc_id", "text", "source")
+    return docs.select(others.alias("document"), "doc_id", "text")
 
 
 def _unwrapped(rows: DataFrame) -> DataFrame:
