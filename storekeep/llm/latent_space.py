@@ -23,6 +23,8 @@ FEATURES = 1 << 15
 
 _STRIDE = PASSAGE_WORDS // 2
 _OVERSAMPLING = 8
+# Few enough for their rows to stay in the processor's cache.
+_HALVES_AT_ONCE = 64
 _TILE_VALUES = 1 << 15
 
 
@@ -102,8 +104,9 @@ class Passages:
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The count matrix times ``matrix``, which has a row per term."""
         sums = np.zeros((len(self._halves), matrix.shape[1]), matrix.dtype)
-        for column in self._halves.T:
-            sums += matrix.take(column, axis=0)
+        for start in range(0, len(sums), _HALVES_AT_ONCE):
+            some = slice(start, start + _HALVES_AT_ONCE)
+            matrix.take(self._halves[some].T, axis=0).sum(axis=0, out=sums[some])
         return sums[self._fronts] + sums[self._fronts + 1]
 
     def gram_times(self, matrix: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ CELL_PASSAGES = 256
 
 _CLUSTERING_PASSES = 4
 _PASSAGES_AT_ONCE = 1024
-_FLAGS = 4096
+_FLAGS = 2048
 
 
 class CosineIndex:
@@ -23,9 +23,10 @@ class CosineIndex:
     """
 
     def __init__(self, wanted: Passages, space: LatentSpace, min_cosine: float, min_overlap: float, probes: float):
-        self.directions, self._words, self._weights = space.directions(wanted), wanted.words(), space.weights
+        self.directions, self._words = space.directions(wanted), wanted.words()
+        self._weights = space.weights.astype(np.float32)[self._words]
         self._bounds = (min_cosine * wanted.known_words().clip(1, PASSAGE_WORDS) / PASSAGE_WORDS).astype(np.float32)
-        self._needed = min_overlap * space.weights[self._words].sum(axis=1)
+        self._needed = min_overlap * self._weights.sum(axis=1)
         filled = np.flatnonzero(self._words.any(axis=1))
         self._centres, cells = _clustered(self.directions[filled])
         self._members = [filled[cells == cell] for cell in range(len(self._centres))]
@@ -39,7 +40,7 @@ class CosineIndex:
             flags[_flag_places(np.arange(len(words)), words)] = True
             for found, asked in self._above_bounds(directions[some]):
                 # Flags are quick but shared by several terms, so the pairs that pass are compared word by word.
-                likely = self._overlap(asked, flags.take(_flag_places(found, self._words[asked])))
+                likely = self._overlap(asked, flags.take(_flag_places(found, self._words.take(asked, axis=0))))
                 found, asked = found[likely], asked[likely]
                 real = self._overlap(asked, (self._words[asked, :, None] == words[found, None]).any(axis=2))
                 yield found[real] + start, asked[real]
@@ -50,11 +51,12 @@ class CosineIndex:
         visits[nearest.T, np.arange(len(directions))] = True
         for visitors, members in zip(map(np.flatnonzero, visits), self._members, strict=True):
             for some in np.array_split(members, 1 + len(members) // (2 * CELL_PASSAGES)):
-                rows, columns = np.nonzero(directions[visitors] @ self.directions[some].T >= self._bounds[some])
+                cosines = directions.take(visitors, axis=0) @ self.directions[some].T
+                rows, columns = np.divmod(np.flatnonzero(cosines >= self._bounds[some]), len(some))
                 yield visitors[rows], some[columns]
 
     def _overlap(self, asked: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->i", self._weights.take(self._words[asked]), shared) >= self._needed[asked]
+        return np.einsum("ij,ij->i", self._weights.take(asked, axis=0), shared) >= self._needed[asked]
 
 
 class RunIndex:
