@@ -249,6 +249,7 @@ KINDS = {
     GIVEN_NAME: Kind(NAME_HINT, value=plain_name, make=make_given_name, write=write_name),
     SURNAME: Kind(NAME_HINT, value=plain_surname, make=make_surname, write=write_surname),
 }
+_HINTS = sorted({kind.hint for kind in KINDS.values()})
 
 
 class Mention(NamedTuple):
@@ -267,12 +268,16 @@ class Mention(NamedTuple):
     recognised: bool = True
 
 
-def search_texts(texts: pa.Array) -> list[list[Mention]]:
-    """What :func:`search_text` finds in each text. Quick scans spare most texts most kinds."""
-    hints = sorted({kind.hint for kind in KINDS.values()})
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts, "|".join(hints)))
-    likely, found = texts.take(rows), [[] for _ in texts]
-    matched = {hint: pc.match_substring_regex(likely, hint).to_pylist() for hint in hints}
+def may_hold_entities(texts: pa.Array) -> pa.Array:
+    """False for each text in which there is certainly nothing to find. That is most, and one quick scan tells."""
+    return pc.match_substring_regex(texts, "|".join(_HINTS)).fill_null(False)
+
+
+def search_texts(texts: pa.Array) -> list[list[Mention] | None]:
+    """What :func:`search_text` finds in each text that :func:`may_hold_entities`, and None for the others."""
+    rows = pc.indices_nonzero(may_hold_entities(texts))
+    likely, found = texts.take(rows), [None] * len(texts)
+    matched = {hint: pc.match_substring_regex(likely, hint).to_pylist() for hint in _HINTS}
     for at, (row, text) in enumerate(zip(rows.to_pylist(), likely.to_pylist(), strict=True)):
         found[row] = list(search_text(text, [name for name, kind in KINDS.items() if matched[kind.hint][at]]))
     return found

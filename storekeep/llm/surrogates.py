@@ -3,7 +3,10 @@
 An entity's surrogate is drawn from a generator seeded with the key, the entity and an attempt number. So every task
 draws the same one, and mentions that referred to one entity still do. The texts are searched once. Spark then decides
 over the whole corpus which candidates are names, which gender each name has, and which attempt gives each entity a
-value that is neither real nor taken. Intermediate tables hold places and keyed digests, never the values.
+value that is neither real nor taken.
+
+Only the rows that may hold an entity are stored in the shared folder and shuffled, so guard that folder like the
+corpus. The other intermediate tables hold places and keyed digests, never the values.
 """
 
 import hmac
@@ -12,11 +15,11 @@ from functools import partial, reduce
 from random import Random
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storekeep.llm.batches import spare_name, text_bytes, valid_text, with_computed
-from storekeep.llm.entities import KINDS, Mention, search_texts, with_repeats
+from storekeep.llm.entities import KINDS, Mention, may_hold_entities, search_texts, with_repeats
 from storekeep.operators.skew import balanced_join
 from storekeep.workspace import store_and_sum, write_through
 
@@ -24,7 +27,7 @@ MIN_NAME_SHARE = 0.01
 
 _DRAWS_PER_STEP = 6
 _MAX_STEPS = 24
-_FOUND = """found array<struct<
+_FOUND = """text string, surrogates array<struct<
     start: int, end: int, kind: string, entity: binary, style: string, full_name: binary, recognised: boolean>>"""
 _REPLACED = "text string, surrogates array<struct<kind: string, start: int, end: int>>"
 
@@ -44,16 +47,18 @@ def replace_personal_data(documents: DataFrame, key: str, min_name_share: float
     if not key:
         raise ValueError("the key must not be empty")
     keyed, text = _Keyed(key.encode()), valid_text()
-    texts = documents.select(_text_key().alias("text_key"), text.alias("found"))
-    listed = with_computed(texts, [F.col("found")], _FOUND, keyed.list_mentions)
-    mentions = _vouched_for(write_through(listed.select("text_key", F.inline("found")).distinct()), min_name_share)
+    row, planned = spare_name(documents, "row"), spare_name(documents, "planned")
+    searched = with_computed(documents, [text], _FOUND, keyed.list_mentions).where(F.col("surrogates").isNotNull())
+    suspects = write_through(searched.withColumn(row, F.monotonically_increasing_id()))
+    mentions = _vouched_for(suspects.select(F.col(row).alias("row"), F.inline("surrogates")), min_name_share)
 
     place = F.struct("start", "end", "kind", "entity", "style", "attempt")
     settled = balanced_join(mentions.drop("kind", "style"), _settle(_entities(mentions), keyed), ["entity"])
-    text_key, planned = spare_name(documents, "text_key"), spare_name(documents, "planned")
-    per_text = write_through(settled.groupBy("text_key").agg(F.collect_set(place)).toDF(text_key, planned))
-    informed = documents.withColumn(text_key, _text_key()).join(per_text, text_key, "left")
-    return with_computed(informed, [text, F.col(planned)], _REPLACED, keyed.rewrite).drop(text_key, planned)
+    plans = settled.groupBy("row").agg(F.collect_set(place)).toDF(row, planned)
+    informed = suspects.join(plans.hint("merge"), row, "left")
+    rewritten = with_computed(informed, [F.col("text"), F.col(planned)], _REPLACED, keyed.rewrite).drop(row, planned)
+    clean = with_computed(documents, [text], _REPLACED, _no_surrogates).where(F.col("surrogates").isNotNull())
+    return clean.union(rewritten)
 
 
 def corpus_key(documents: DataFrame) -> str:
@@ -69,12 +74,16 @@ class _Keyed:
 
     key: bytes = field(repr=False)
 
-    def list_mentions(self, texts: pa.Array) -> list[list]:
+    def list_mentions(self, texts: pa.Array) -> tuple[pa.Array, list]:
+        """The texts that may hold an entity, with their mentions. Both are null for the others."""
+
         def hidden(mention: Mention) -> Mention:
             full_name = mention.full_name and self.digest("full name", mention.full_name)
             return mention._replace(value=self.digest(mention.kind, mention.value), full_name=full_name)
 
-        return [[list(map(hidden, mentions)) for mentions in search_texts(texts)]]
+        found = [mentions and list(map(hidden, mentions)) for mentions in search_texts(texts)]
+        rows = [None if mentions is None else row for row, mentions in enumerate(found)]
+        return texts.take(pa.array(rows, pa.int32())), found
 
     def draw(self, entities: pa.Array, kinds: pa.Array, styles: pa.Array, attempts: range) -> list[list]:
         """For each entity, these attempts with the digests of their values."""
@@ -111,14 +120,14 @@ class _Keyed:
         return "".join([*parts, text[read:]]), spans
 
 
-def _text_key() -> Column:
-    """Places go back to their text by 96 bits of hash, since 64 would clash among tens of billions."""
-    return F.struct(F.xxhash64("text").alias("high"), F.hash("text").alias("low"))
+def _no_surrogates(texts: pa.Array) -> tuple[pa.Array, list]:
+    """The texts as they are, with an empty list for each that certainly needs none."""
+    return texts, [None if suspect else [] for suspect in may_hold_entities(texts).to_pylist()]
 
 
 def _vouched_for(found: DataFrame, min_share: float) -> DataFrame:
     """The recognised mentions, and the candidates whose full name is recognised often enough."""
-    names = found.dropna(subset="full_name").groupBy("full_name", "text_key").agg(F.max("recognised").alias("shown"))
+    names = found.dropna(subset="full_name").groupBy("full_name", "row").agg(F.max("recognised").alias("shown"))
     shares = names.groupBy("full_name").agg(F.avg(F.col("shown").cast("int")).alias("share"))
     known = shares.where((F.col("share") > 0) & (F.col("share") >= min_share))
     vouched = balanced_join(found.where("NOT recognised"), known, ["full_name"], "left_semi")
