@@ -189,8 +189,8 @@ class JdbcDatabase(TargetDatabase):
             return 0
         checked, count = self._checked(table, rows)
         if count:
-            logging = [f"INSERT INTO {self.dialect.quote(BATCH_LOG)} VALUES ('{entry}', {count})"] if entry else []
-            self._move_in(table, checked, count, *logging)
+            entered = [f"INSERT INTO {self.dialect.quote(BATCH_LOG)} VALUES ('{entry}', {count})"] if entry else []
+            self._move_in(table, checked, count, *entered)
         return count
 
     def replace(self, table: str, rows: DataFrame) -> None:
