@@ -7,6 +7,7 @@ from contextlib import closing
 from dataclasses import dataclass, field
 from functools import reduce
 from hashlib import sha256
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
@@ -160,7 +161,7 @@ class JdbcDatabase(TargetDatabase):
     def query(self, sql: str, split_by: str | None = None) -> DataFrame:
         """The rows of a query that the database runs.
 
-        The read is divided into ranges with equally many rows, which the database works out by sorting the keys once.
+        The read is divided into ranges with equally many rows, which the database works out by sorting the keys.
         They go by ``split_by``, a number, time or text column, and by further columns where one value is frequent. So
         the choice affects only speed, and an indexed column is best. If the database can sort none, one connection
         reads all. Each part is a query of its own, so the rows should not change meanwhile.
@@ -250,14 +251,21 @@ class JdbcDatabase(TargetDatabase):
 
     def _split_read(self, relation: str, split_by: str | None, primary_key: Sequence[str] = ()) -> DataFrame:
         key = self._split_key(relation, split_by, primary_key) if self.connections > 1 else []
-        if key:
-            step = max(1, self._row_count(relation) // (self.connections * SAMPLES_PER_RANGE))
-            samples = sorted(self.ask(sample_sql(self.dialect, relation, key, step)).collect())
-            if bounds := choose_bounds([sample[1:] for sample in samples], self.connections):
-                conditions = range_conditions(self.dialect, key, bounds)
-                return self._reader(relation).jdbc(self._connection.url, relation, predicates=conditions)
+        if bounds := key and choose_bounds(self._key_samples(relation, key), self.connections):
+            conditions = range_conditions(self.dialect, key, bounds)
+            return self._reader(relation).jdbc(self._connection.url, relation, predicates=conditions)
         return self._reader(relation).load()
 
+    def _key_samples(self, relation: str, key: Sequence[KeyColumn]) -> list[tuple]:
+        """Evenly spaced keys. The first column, which an index may have in order, is enough unless a value recurs."""
+        step = max(1, self._row_count(relation) // (self.connections * SAMPLES_PER_RANGE))
+
+        def sampled(columns: Sequence[KeyColumn]) -> list[tuple]:
+            return [row[1:] for row in sorted(self.ask(sample_sql(self.dialect, relation, columns, step)).collect())]
+
+        samples = sampled(key[:1])
+        return sampled(key) if len(key) > 1 and any(one == other for one, other in pairwise(samples)) else samples
+
     def _split_key(self, relation: str, split_by: str | None, primary_key: Sequence[str]) -> list[KeyColumn]:
         """The sortable ones among ``split_by`` and the primary key or, without one, a few others, numbers first."""
         with self._session() as session:
