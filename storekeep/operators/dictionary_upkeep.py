@@ -19,7 +19,6 @@ from storekeep.operators.catalog import (
     WAREHOUSE,
     MainSchema,
     described_tables,
-    having_columns,
     is_described_column,
     join_columns,
     with_column_list,
@@ -189,9 +188,9 @@ def maintain_source_book(
     line = F.struct(F.lower("column_name").alias("column_name"), "column_type", "column_comment")
     allowed, layer = only_listed(source.tables(tables), name_lists, allow_list), table_layer(F.col("table_name"))
     described = F.struct(or_empty("table_comment").alias("comment"), F.col("column_list.line").alias("sheet"))
-    live = with_column_list(allowed, columns, line.alias("line")).select(*TABLE, described.alias("live"))
+    live = materialize(with_column_list(allowed, columns, line.alias("line")).select(*TABLE, described.alias("live")))
     old = book_entries(rows, SCRIPT_BOOK, "serial_number").withColumn("layer", layer)
-    missing = having_columns(allowed, columns).join(old, list(TABLE), "left_anti").select(*TABLE, layer.alias("layer"))
+    missing = live.join(old, list(TABLE), "left_anti").select(*TABLE, layer.alias("layer"))
     formula = sheet_link(F.col("serial_number"), F.col("table_name"))
     book = _as_book(_placed(old, missing), book_entries(rows, SCRIPT_BOOK, *ENTRY_CELLS), name_cell=formula)
     current = F.when(_entry_source() != SERVING.platform, F.col("live"))
