@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storekeep.functions.cells import INDEX_SHEET, formula_place, index_link, target_sheet
+from storekeep.functions.cells import INDEX_SHEET, cell_layer, formula_place, index_link, serial_layer, target_sheet
 from storekeep.functions.text import or_null, render
 from storekeep.operators.dictionary import CURATED_CELLS, FIRST_ROW, named_rows
 from storekeep.operators.ordering import sorted_list
@@ -22,7 +22,7 @@ INDEX_CELLS = ("serial_number", "layer", *CURATED_CELLS[:2], "name_cell", "table
 SHEET_CELLS = ("column_name", "column_type", "column_comment")
 
 _FIRST_COLUMN_ROW = 4
-_NAME_COLUMN = INDEX_CELLS.index("name_cell")
+_LAYER_COLUMN, _NAME_COLUMN = INDEX_CELLS.index("layer"), INDEX_CELLS.index("name_cell")
 _FILE_NAME = r"(?:\A|/)(-?\d+)_([^/]*?)(?:_(-?\d+))?\.xlsx\z"
 # Only links within the workbook become formulas. Any other text that starts with "=" must not be run. Spreadsheet
 # programs refuse a formula with a string of over 255 characters.
@@ -56,6 +56,24 @@ def _placed(rows: DataFrame, volume_rows: int) -> DataFrame:
     )
 
 
+def _with_layer_ranges(placed: DataFrame, regroup: bool) -> DataFrame:
+    """Give the first of several lines that share one layer cell the ``last_line`` of them.
+
+    A cell is covered only if its line's serial number tells the same layer, so reading the file loses no layer. Each
+    stretch of a scattered layer is a range of its own, since ranges that overlap make a workbook unreadable.
+    """
+    line_no, cell, told = F.col("line_no"), F.col("layer"), serial_layer(F.col("serial_number"))
+    layer, downwards = cell_layer(cell, F.col("serial_number")), Window.partitionBy("file").orderBy(line_no)
+    covered = (layer == F.lag(layer).over(downwards)) & (layer == told) & (cell.isNull() | regroup)
+    is_top, last_line = line_no == F.col("top_line"), F.max(line_no).over(Window.partitionBy("file", "top_line"))
+    return (
+        placed.withColumn("covered", covered.eqNullSafe(True))
+        .withColumn("top_line", F.max(F.when(~F.col("covered"), line_no)).over(downwards))
+        .withColumn("layer", F.when(is_top, layer if regroup else cell))
+        .withColumn("last_line", F.when(is_top & (last_line > line_no), last_line))
+    )
+
+
 def _sheet_lines(placed: DataFrame) -> DataFrame:
     """Every line of every sheet, with the ``values`` of its cells from column A on."""
     line_no, sheet = F.col("line_no"), F.col("own_sheet")
@@ -77,20 +95,23 @@ def _sheet_lines(placed: DataFrame) -> DataFrame:
     entry = index_line(line_no, *INDEX_CELLS)
     lines = F.when(sheet.isNull(), entry).otherwise(F.concat(entry, head, F.transform("sheet_columns", column_line)))
     captions = placed.select("file").distinct().select("file", F.inline(index_line(1, *map(F.lit, INDEX_CELLS))))
-    return placed.select("file", "own_sheet", F.inline(lines)).unionByName(captions, allowMissingColumns=True)
+    return placed.select("file", sheet, "last_line", F.inline(lines)).unionByName(captions, allowMissingColumns=True)
 
 
-def workbook_cells(rows: DataFrame, volume_rows: int) -> DataFrame:
+def workbook_cells(rows: DataFrame, volume_rows: int, regroup_layers: bool = False) -> DataFrame:
     """Lay dictionary rows out as the cells of workbooks with up to ``volume_rows`` index lines each.
 
     The name cell of every entry with a sheet has an attached link to it. The link formula of an entry without one
     would lead nowhere, and is written as text.
+
+    A layer cell is merged with the empty ones of the same layer below it. With ``regroup_layers``, every stretch of a
+    layer becomes one cell that names it, whichever of its cells were filled.
     """
     in_index, has_sheet = F.col("sheet_no") == 1, F.col("own_sheet").isNotNull()
     is_name_cell = in_index & (F.col("pos") == _NAME_COLUMN)
     may_link = has_sheet & (is_name_cell | (~in_index & (F.col("row_no") == 1) & (F.col("pos") > 1)))
     return (
-        _sheet_lines(_placed(rows, volume_rows))
+        _sheet_lines(_with_layer_ranges(_placed(rows, volume_rows), regroup_layers))
         .select("*", F.posexplode("values").alias("pos", "value"))
         .select(
             "file",
@@ -101,6 +122,7 @@ def workbook_cells(rows: DataFrame, volume_rows: int) -> DataFrame:
             F.coalesce("value", F.when(is_name_cell & has_sheet, "")).alias("value"),
             (may_link & F.col("value").rlike(_OWN_LINK)).alias("is_formula"),
             F.when(is_name_cell, F.concat(F.lit("'"), "own_sheet", F.lit("'!A1"))).alias("link"),
+            F.when(in_index & (F.col("pos") == _LAYER_COLUMN), F.col("last_line")).alias("merged_to"),
         )
     )
 

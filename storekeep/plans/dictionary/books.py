@@ -118,13 +118,15 @@ def dictionary_workbook_export(
     *,
     book_dir: str | None = None,
     volume_rows: int = 500,
+    regroup_layers: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write the books, or the one at ``book_dir``, as linked spreadsheets for people to read and edit.
 
-    The files go to a timestamped folder in ``workbooks``. Returns the rows as read back from them.
+    The files go to a timestamped folder in ``workbooks``. Returns the rows as read back from them. A layer cell is
+    merged with the empty ones below it; ``regroup_layers`` gives each stretch of a layer one cell, filled or not.
     """
-    cells = workbooks.workbook_cells(_book_rows(spark, data_dir, book_dir), volume_rows)
+    cells = workbooks.workbook_cells(_book_rows(spark, data_dir, book_dir), volume_rows, regroup_layers)
     versions = VersionedFolder(spark, JobOutput(spark, out_dir).path("workbooks"))
     folder = versions.publish_files(lambda path: write_workbooks(cells, path))
     return import_workbook_folder(spark, folder=folder, out_dir=out_dir)

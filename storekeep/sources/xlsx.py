@@ -3,7 +3,8 @@
 A workbook is a zip archive of XML parts. Column expressions build the parts, and tasks zip a workbook at a time.
 
 A cell is a row of ``file``, ``sheet_no`` (from 1), ``sheet``, ``row_no``, ``column`` (letters), ``value`` (text,
-with a leading ``=`` for a formula), ``is_formula`` and ``link`` (a place in the workbook).
+with a leading ``=`` for a formula), ``is_formula``, ``link`` (a place in the workbook) and ``merged_to`` (the last
+row that the cell is merged with, if any).
 """
 
 import uuid
@@ -27,7 +28,7 @@ _RELATION = f"{_STANDARD}/officeDocument/2006/relationships"
 _TYPE = "application/vnd.openxmlformats"
 _RELATIONSHIPS = f'<Relationships xmlns="{_STANDARD}/package/2006/relationships">'
 _SPREADSHEET = f"{_STANDARD}/spreadsheetml/2006/main"
-_WORKSHEET = f'<worksheet xmlns="{_SPREADSHEET}"><sheetData>{{rows}}</sheetData>{{links}}</worksheet>'
+_WORKSHEET = f'<worksheet xmlns="{_SPREADSHEET}"><sheetData>{{rows}}</sheetData>{{merges}}{{links}}</worksheet>'
 _WORKBOOK, _WORKBOOK_RELATIONS = "xl/workbook.xml", "xl/_rels/workbook.xml.rels"
 
 # Each part that lists the sheets: its start, its entry for one sheet, and its end.
@@ -76,20 +77,23 @@ def _sheet_parts(cells: DataFrame) -> DataFrame:
     cell = F.when(F.col("is_formula"), formula).otherwise(render(inline, at=place, text=_escaped(value)))
     link = render('<hyperlink ref="{at}" location="{to}"/>', at=place, to=_escaped(F.col("link")))
     row = render('<row r="{no}">{cells}</row>', no="row_no", cells=F.array_join("cells.xml", ""))
-    links = or_null(F.concat_ws("", F.collect_list("links")))
+    merge = render('<mergeCell ref="{at}:{column}{last}"/>', at=place, column="column", last="merged_to")
+    ranges = {"merges": F.when(F.col("merged_to").isNotNull(), merge), "links": F.when(F.col("link").isNotNull(), link)}
+    gathered = [or_null(F.concat_ws("", F.collect_list(name))).alias(name) for name in ranges]
     sheets = (
         cells.where(value.isNotNull())
-        .withColumns({"xml": cell, "links": F.when(F.col("link").isNotNull(), link)})
+        .withColumns({"xml": cell, **ranges})
         .repartition("file")
         .groupBy(*SHEET, "row_no")
-        .agg(sorted_list(F.length("column"), "column", "xml").alias("cells"), links.alias("links"))
+        .agg(sorted_list(F.length("column"), "column", "xml").alias("cells"), *gathered)
         .groupBy(*SHEET)
-        .agg(sorted_list("row_no", row.alias("xml")).alias("rows"), links.alias("links"))
+        .agg(sorted_list("row_no", row.alias("xml")).alias("rows"), *gathered)
     )
+    merges = F.concat(F.lit("<mergeCells>"), "merges", F.lit("</mergeCells>"))
     hyperlinks = F.concat(F.lit("<hyperlinks>"), "links", F.lit("</hyperlinks>"))
     sheet_part = F.struct(
         render("xl/worksheets/sheet{no}.xml", no="sheet_no").alias("name"),
-        render(_WORKSHEET, rows=F.array_join("rows.xml", ""), links=hyperlinks).alias("xml"),
+        render(_WORKSHEET, rows=F.array_join("rows.xml", ""), merges=merges, links=hyperlinks).alias("xml"),
     )
     return sheets.select(*SHEET, sheet_part.alias("part"))
 

@@ -7,7 +7,9 @@ import zipfile
 from pathlib import Path
 from xml.etree import ElementTree
 
-from storekeep.operators.dictionary import named_rows
+import pytest
+
+from storekeep.operators.dictionary import named_rows, normalized_entries
 from storekeep.operators.workbooks import INDEX_CELLS
 from storekeep.plans.dictionary import books
 from storekeep.sources.tables import RAW_SCHEMAS, read_table
@@ -157,6 +159,40 @@ def test_a_book_is_cut_into_well_formed_volumes_in_which_only_links_are_formulas
     }
 
 
+@pytest.mark.parametrize(
+    ("regroup", "first_ranges", "second_ranges", "shown"),
+    [
+        (False, ["B2:B5"], [], {2: "ods", 6: "dwd", 7: "dwd", 8: "dwd", 9: "ods", 11: "dim"}),
+        (True, ["B2:B5", "B6:B7"], ["B2:B3"], {2: "ods", 6: "dwd", 8: "dwd", 9: "ods", 11: "dim", 12: "dim"}),
+    ],
+)
+def test_layer_cells_are_merged_and_no_entry_loses_its_layer(
+    spark, tmp_path, out_dir, regroup, first_ranges, second_ranges, shown
+):
+    # Row 4 is skipped, row 8 was moved to another layer by hand, row 10 has no serial, and row 12 opens a volume.
+    serials = {2: "ods", 3: "ods", 5: "ods", 6: "dwd", 7: "dwd", 8: "tmp", 9: "ods", 11: "dim", 12: "dim", 13: "dim"}
+    cells = {2: "ods", 6: "dwd", 7: "dwd", 8: "dwd", 9: "ods", 11: "dim"}
+    rows = [
+        {"site_id": 1, "book": "script", "row_no": n, "name_cell": f"t{n}", "layer": cells.get(n), "sheet_columns": []}
+        | {"serial_number": serials.get(n) and f"{serials[n]}_{n}"}
+        for n in [*serials, 10]
+    ]
+    folder = data_folder(tmp_path, dictionary_rows=rows)
+    read_back = books.dictionary_workbook_export(spark, folder, volume_rows=10, regroup_layers=regroup, out_dir=out_dir)
+    assert dict(tuples(read_back.dropna(subset="layer"), "row_no", "layer")) == shown
+    original = read_table(spark, folder, "dictionary_rows")
+    before, after = (tuples(normalized_entries(book), "row_no", "layer") for book in (original, read_back))
+    assert before == after
+
+    volumes = exported_parts(out_dir)
+    assert {
+        name: sorted(merge.get("ref") for part in parts.values() for merge in part.iterfind(".//{*}mergeCell"))
+        for name, parts in volumes.items()
+    } == {"1_script_0.xlsx": first_ranges, "1_script_10.xlsx": second_ranges}
+    index = volumes["1_script_0.xlsx"]["xl/worksheets/sheet1.xml"]
+    assert [element.tag.split("}")[1] for element in index] == ["sheetData", "mergeCells", "hyperlinks"]
+
+
 def test_every_exported_link_leads_to_a_sheet_and_names_cells_and_sheets_come_back(spark, tiny_dir, out_dir):
     def entries(rows) -> dict:
         """A spreadsheet does not tell an empty cell from ''."""
