@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from storekeep.operators.conversion import TypedLoad, raw_layer_rows
 from storekeep.plans.expected import expected_sql
 from storekeep.plans.ingest import archives, copies, loads, specs
-from storekeep.sources.databases import FolderDatabase
+from storekeep.sources.databases import FolderDatabase, spread
 from storekeep.sources.day_tables import DayPartitionedTable
 from storekeep.sources.outputs import JobOutput
 from storekeep.sources.warehouse import Warehouse
@@ -32,6 +32,21 @@ def test_raw_rows_keep_only_32_bit_integers(spark):
     ]
 
 
+def test_a_table_of_one_row_group_is_landed_by_several_tasks_and_others_are_not_shuffled(spark, out_dir):
+    cores, folder = spark.sparkContext.defaultParallelism, f"{out_dir}/source"
+    rows = spark.range(300_000).selectExpr("xxhash64(id) AS a", "map('k', id) AS m")
+    rows.coalesce(1).write.parquet(f"{folder}/lone.parquet")
+    rows.repartition(cores).write.parquet(f"{folder}/divided.parquet")
+    rows.limit(10).write.parquet(f"{folder}/tiny.parquet")
+    source = FolderDatabase(spark, folder, ["lone"])
+    assert all(spread(table) is table for table in (source.read("divided"), source.read("tiny"), rows))
+
+    copies.ingest_snapshot(source, warehouse := Warehouse(spark, f"{out_dir}/warehouse"), (), LOAD_TIME)
+    landed, digest = warehouse.read("ods_lone_dd_f"), ("count(*)", "bit_xor(bigint(a))")
+    assert len(landed.inputFiles()) == min(cores, 3)
+    assert tuples(landed.selectExpr(*digest)) == tuples(rows.selectExpr(*digest))
+
+
 def test_the_type_map_is_a_parameter_and_clashing_names_are_refused(spark):
     assert raw_layer_rows(spark.range(1), LOAD_TIME, {"bigint": "bigint"}).dtypes[0] == ("id", "bigint")
     with pytest.raises(ValueError, match="partition_day"):
