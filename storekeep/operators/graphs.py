@@ -8,12 +8,15 @@ so a chain of a thousand edges takes about ten.
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storekeep.operators.ordering import numbered
 from storekeep.operators.skew import TILE_ROWS, balanced_join, pairing_join, restrict
 from storekeep.workspace import store_and_sum, write_through
 
+_BUNDLE = 64
+
 
 def shortest_distances(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """``origin``, ``node`` and ``distance`` for every other node that an origin reaches.
@@ -21,8 +24,44 @@ def shortest_distances(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     The origins are the nodes whose edges have a true ``from_origin`` column. A hub would pair all that leads to it
     with all that follows, so it stays closed until a search has reached it.
     """
+    return _search(edges.withColumn("members", F.lit(1)), group).drop("arrivals")
+
+
+def count_origins(edges: DataFrame, entrances: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each reached ``node``, with its ``distance`` from the nearest origin and the number of ``origins`` reaching it.
+
+    ``entrances`` has each ``origin`` with the nodes at which it starts, at distance 0. Origins travel in bundles of 64,
+    as the bits of one number, so a node gets a row for each bundle that reaches it and not for each origin.
+    """
+    places = numbered(entrances.select(*group, "origin").distinct(), group, ["origin"], "place", start=0)
+    no_node, no_bundle = F.lit(None).cast(edges.schema["target"].dataType), F.lit(None).cast("bigint")
+
+    def vertex(name: str, node: Column, bundle: Column = no_bundle) -> Column:
+        return F.struct(node.alias("node"), bundle.alias("bundle")).alias(name)
+
+    first = balanced_join(entrances, places, [*group, "origin"]).select(
+        *group,
+        vertex("source", no_node, F.expr(f"place div {_BUNDLE}")),
+        vertex("target", F.col("node")),
+        F.lit(True).alias("from_origin"),
+        F.expr(f"shiftleft(1L, int(place % {_BUNDLE}))").alias("members"),
+    )
+    inner = edges.select(*group, *(vertex(end, F.col(end)) for end in ("source", "target")), F.lit(False), F.lit(1))
+    return (
+        _search(first.union(inner), group)
+        .groupBy(*group, F.col("node.node").alias("node"))
+        .agg((F.min("distance") - 1).alias("distance"), F.sum("arrivals").alias("origins"))
+    )
+
+
+def _search(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Search from origins that each stand for several ``members``: the bits of that column on the edges they take.
+
+    An origin and node get a row from each step that brings new members there, with their number in ``arrivals``.
+    """
     source, target = F.col("source"), F.col("target")
-    edges = write_through(edges.select(*group, source, target, "from_origin").where(source != target).distinct())
+    links = edges.where(source != target).groupBy(*group, source, target, "from_origin")
+    edges = write_through(links.agg(F.bit_or("members").alias("members")))
     ends = edges.select(*group, source, F.lit(True).alias("leaves"), "from_origin").union(
         edges.select(*group, target, F.lit(False), "from_origin")
     )
@@ -48,24 +87,29 @@ def _doubling_search(edges: DataFrame, group: Sequence[str], join: Callable[...,
     """Once the origins' paths are known up to some length, a leap of just that length extends them to twice as much.
 
     So for other nodes only those leaps are kept. A graph leaves the loop when no path uses up the reach, and each
-    path is read from the step that found it.
+    path is read from the step that found it. Of the ``members`` that get to a node, those in ``early`` do so with reach
+    to spare, and those in ``known`` did so a step before.
     """
     from_origin, distance, reach = F.col("from_origin"), F.col("distance"), F.col("reach")
+    members, nobody = F.col("members"), F.lit(0).cast(edges.schema["members"].dataType)
+    at_full_reach, masks = members != F.col("early"), [F.bit_or(n).alias(n) for n in ("members", "early", "known")]
     # With the reach as a column and not a constant, every step runs the same compiled code.
-    paths, unfinished = edges.withColumns({"distance": F.lit(1), "reach": F.lit(1)}), True
-    found = [paths]
+    paths = edges.withColumns({"distance": F.lit(1), "reach": F.lit(1), "early": nobody, "known": nobody})
+    found, unfinished = [paths], True
     while unfinished:
-        open_graphs = paths.where(from_origin & (distance == reach)).select(*group).distinct()
-        starts = balanced_join(paths.where(from_origin | (distance == reach)), open_graphs, group, "left_semi")
-        leaps = paths.where(distance == reach).select(*group, F.col("source").alias("via"), "target")
+        open_graphs = paths.where(from_origin & at_full_reach).select(*group).distinct()
+        starts = balanced_join(paths.where(from_origin | at_full_reach), open_graphs, group, "left_semi")
+        leaps = paths.where(at_full_reach).select(*group, F.col("source").alias("via"), "target")
         longer = join(starts.withColumnRenamed("target", "via"), leaps, [*group, "via"]).where("source <> target")
-        known = starts.where(from_origin).unionByName(longer.drop("via").withColumn("distance", distance + reach))
-        pairs = known.groupBy(*group, "source", "target", from_origin, (2 * reach).alias("reach"))
-        shortest = pairs.agg(F.min(distance).alias("distance"))
-        paths, unfinished = store_and_sum(shortest, from_origin & (distance == reach), write_through)
+        kept = starts.where(from_origin).withColumns({"early": members, "known": members})
+        extended = longer.drop("via").withColumns({"distance": distance + reach, "known": nobody})
+        pairs = kept.unionByName(extended).groupBy(*group, "source", "target", from_origin, (2 * reach).alias("reach"))
+        shortest = pairs.agg(F.min(distance).alias("distance"), *masks)
+        paths, unfinished = store_and_sum(shortest, from_origin & at_full_reach, write_through)
         found.append(paths)
-    new = reduce(DataFrame.unionByName, found).where(from_origin & (2 * distance > reach))
-    return new.select(*group, "source", "target", distance).toDF(*group, "origin", "node", "distance")
+    new = reduce(DataFrame.unionByName, found).where(from_origin & (members != F.col("known")))
+    arrivals = F.bit_count(members.bitwiseXOR(F.col("known"))).alias("arrivals")
+    return new.select(*group, F.col("source").alias("origin"), F.col("target").alias("node"), distance, arrivals)
 
 
 def cycle_groups(edges: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from storekeep.functions.text import is_filled
 from storekeep.functions.times import DAY_MS, MINUTE_MS, epoch_ms
 from storekeep.operators.catalog import SERVING, TABLE
 from storekeep.operators.dictionary import MANUAL_BOOK, book_entries, table_loaders
-from storekeep.operators.graphs import shortest_distances
+from storekeep.operators.graphs import count_origins, shortest_distances
 from storekeep.operators.runs import PROJECT
 from storekeep.operators.skew import balanced_join, pairing_join
 from storekeep.workspace import materialize
@@ -46,17 +46,12 @@ def stale_tables(rows: DataFrame, failed_projects: DataFrame) -> DataFrame:
     ``causes`` counts the failed projects that reach a table, and ``principal`` is the table's owner.
     """
     entries = materialize(table_loaders(rows, "source_table", "principal"))
-    # Projects join the graph as nodes. Table names are trimmed, so a leading space keeps the two apart.
     loads = balanced_join(entries, failed_projects, PROJECT).select(
-        "site_id", F.concat(F.lit(" "), "project_name").alias("source"), F.col("table_name").alias("target")
-    )
-    edges = loads.withColumn("from_origin", F.lit(True)).unionByName(
-        _feeds(entries).withColumn("from_origin", F.lit(False))
+        "site_id", F.col("project_name").alias("origin"), F.col("table_name").alias("node")
     )
     return (
-        shortest_distances(edges, ["site_id"])
-        .groupBy("site_id", F.col("node").alias("table_name"))
-        .agg((F.min("distance") - 1).alias("distance"), F.count("*").alias("causes"))
+        count_origins(_feeds(entries), materialize(loads), ["site_id"])
+        .withColumnsRenamed({"node": "table_name", "origins": "causes"})
         .join(entries.select(*TABLE, "principal"), list(TABLE))
     )
 

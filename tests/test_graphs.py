@@ -44,6 +44,19 @@ def edges(spark):
     return frame(spark, "g int, source bigint, target bigint, from_origin boolean", rows)
 
 
+@pytest.fixture
+def stored_sizes(monkeypatch) -> list[int]:
+    """The number of rows in each table that a search stores."""
+    sizes, write_through = [], graphs.write_through
+
+    def measured(rows):
+        sizes.append((stored := write_through(rows)).count())
+        return stored
+
+    monkeypatch.setattr(graphs, "write_through", measured)
+    return sizes
+
+
 def test_distances_match_brute_force(edges):
     expected = [
         (g, start, end, distance)
@@ -54,6 +67,26 @@ def test_distances_match_brute_force(edges):
     assert tuples(graphs.shortest_distances(edges, ["g"])) == sorted(expected)
 
 
+def test_origin_counts_match_brute_force(spark, edges):
+    chance, entrances, expected = random.Random(9), [], []
+    for g, links in random_graphs(200).items():
+        starts = [(chance.randrange(150), chance.randrange(9)) for _ in range(chance.choice([0, 2, 5, 300]))]
+        distance = closure(links) | {(node, node): 0 for node in range(9)}
+        entrances += [(g, *start) for start in starts]
+        for end in range(12):
+            if ways := [(distance[node, end], origin) for origin, node in starts if (node, end) in distance]:
+                expected.append((g, end, min(ways)[0], len({origin for _, origin in ways})))
+    counted = graphs.count_origins(edges, frame(spark, "g int, origin int, node bigint", entrances), ["g"])
+    assert tuples(counted) == expected
+
+
+def test_origins_are_counted_without_a_row_for_each_at_each_node(spark, stored_sizes):
+    links = frame(spark, "g int, source int, target int", [(0, 0, node) for node in range(1, 301)])
+    entrances = frame(spark, "g int, origin int, node int", [(0, origin, 0) for origin in range(1280)])
+    assert tuples(graphs.count_origins(links, entrances, ["g"])) == [(0, n, min(n, 1), 1280) for n in range(301)]
+    assert max(stored_sizes) == 1280 // 64 * 301
+
+
 def test_cycles_match_brute_force(edges):
     expected = [(g, *member) for g, links in random_graphs(200).items() for member in components(links)]
     assert tuples(graphs.cycle_groups(edges, ["g"])) == expected
@@ -77,19 +110,13 @@ def test_every_origin_reaches_all_that_lies_behind_a_hub(spark):
     assert tuples(found.groupBy("distance").count()) == [(1, 700), (2, 700 * 700)]
 
 
-def test_a_hub_makes_no_pairs_until_an_origin_reaches_it(spark, monkeypatch):
-    sizes, write_through = [], graphs.write_through
-
-    def measured(rows):
-        sizes.append((stored := write_through(rows)).count())
-        return stored
-
-    monkeypatch.setattr(graphs, "write_through", measured)
+def test_a_hub_makes_no_pairs_until_an_origin_reaches_it(spark, stored_sizes):
     links = [(0, *link, False) for n in range(1, 301) for link in [(n, 0), (0, -n)]]
     links += [(0, *link, False) for n in range(1, 31) for link in [(2000 + n, 2000), (2000, 2000 - n)]]
     links += [(0, 1000, 1001, True), (0, 1001, 2001, False)]
     found = graphs.shortest_distances(frame(spark, "g int, source int, target int, from_origin boolean", links), ["g"])
-    assert tuples(found.groupBy("distance").count()) == [(1, 1), (2, 1), (3, 1), (4, 30)] and max(sizes) < 2000
+    assert tuples(found.groupBy("distance").count()) == [(1, 1), (2, 1), (3, 1), (4, 30)]
+    assert max(stored_sizes) < 2000
 
 
 def test_a_pile_up_on_one_table_is_not_paired(spark):
