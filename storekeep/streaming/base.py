@@ -1,5 +1,6 @@
 """What all streams share: a home folder, saved progress, and starting."""
 
+import re
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,11 @@ def day_and_bucket(day: Column | str) -> Column:
     return F.concat_ws("_", F.to_date(day), F.pmod(quotient(F.col("site_id"), SITES_PER_BUCKET), F.lit(BUCKETS)))
 
 
+def month_partition(day_partition: str) -> str:
+    """For a name that :func:`day_and_bucket` gave, that of the same bucket on the first of the month."""
+    return re.sub(r"\d\d_", "01_", day_partition)
+
+
 class Stream(ABC):
     """A streaming job whose progress and results lie below ``root``. Started again there, it resumes."""
 

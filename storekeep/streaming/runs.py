@@ -10,7 +10,7 @@ from storekeep.operators.ordering import latest_by
 from storekeep.operators.runs import FLOW_DAY, RUN_ORDER, outcome_counts, started_runs
 from storekeep.sources.outbox import Outbox, alert_id
 from storekeep.sources.versioned import VersionedTable
-from storekeep.streaming.base import TableStream, day_and_bucket
+from storekeep.streaming.base import TableStream, day_and_bucket, month_partition
 from storekeep.workspace import materialize
 
 FAILURE_MESSAGE = "[site {site_id}] Flow {flow_id} of project {project_name} failed on {run_day} (run {exec_id})"
@@ -41,7 +41,7 @@ class RunHealthStream(TableStream):
         """Merge the batch's latest runs into the stored ones, and recount their partitions."""
         newest = materialize(latest_by(batch, FLOW_DAY, RUN_ORDER))
         if touched := self._latest.upsert(newest, FLOW_DAY, RUN_ORDER, batch_id):
-            months = self._health.partitions_of(newest)
+            months = set(map(month_partition, touched))
             other_days = self._health.read(months).where(~day_and_bucket("run_day").isin(touched))
             recounted = outcome_counts(self._latest.read(touched)).drop("failed_flows")
             self._health.replace(months, other_days.unionByName(recounted), batch_id)
