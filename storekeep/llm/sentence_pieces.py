@@ -1,10 +1,12 @@
 """SentencePiece encoding and decoding of whole tables, with a unigram or BPE model file.
 
 The library supplies the model's pieces and its normaliser. The segmentation is that of
-:mod:`storekeep.llm.viterbi`, run once for each distinct word of a task's slice of the corpus. Nothing is shuffled.
+:mod:`storekeep.llm.viterbi`, run once for each distinct word of a slice of the corpus, unless the task has met that word
+lately. Nothing is shuffled.
 """
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -23,6 +25,8 @@ WORD_MARK = "▁"
 
 # Encoding takes about twenty times a slice's size in memory.
 _SLICE_BYTES = 5 * MEGABYTE
+# About four slices' worth of distinct words. With their ids they take some four times as much.
+_RECENT_BYTES = 3 * MEGABYTE
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
@@ -54,6 +58,28 @@ def decode_pieces(encoded: DataFrame, model_file: str | Path) -> DataFrame:
     return with_computed(encoded, [ids], "text string", lambda some: [model.decode(some)])
 
 
+class RecentWords:
+    """The ids of the words that were met last, up to ``size`` bytes of words. ``segment`` gets all others, sorted."""
+
+    def __init__(self, segment: Callable[[pa.Array], pa.ListArray], size: int = _RECENT_BYTES):
+        self._segment, self._size = segment, size
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of these distinct words."""
+        places = pc.index_in(self._words, words)
+        met, absent = places.drop_null().to_numpy(), places.is_null()
+        new = np.delete(np.arange(len(words)), met)
+        new = new[pc.sort_indices(words.take(new)).to_numpy()]
+        found = pa.concat_arrays([self._ids.filter(places.is_valid()), self._segment(words.take(new))])
+        ids = found.take(pc.inverse_permutation(pa.array(np.concatenate([met, new]))))
+
+        by_age = pa.concat_arrays([words, self._words.filter(absent)])
+        kept = np.cumsum(pc.binary_length(by_age).to_numpy()) <= self._size
+        self._words, self._ids = by_age.filter(kept), pa.concat_arrays([ids, self._ids.filter(absent)]).filter(kept)
+        return ids
+
+
 class PieceModel:
     """A model file, read once and sent to the tasks, which each load it."""
 
@@ -66,7 +92,7 @@ class PieceModel:
         data, bounds = byte_view(pa.array(marked, pa.large_binary()))
         cuts = np.zeros(len(data), bool)
         cuts[1:] = self._ends_word[data[:-1], data[1:]]
-        return self._one_id_per_unknown_run(encode_by_parts(data, bounds, cuts, self._segment))
+        return self._one_id_per_unknown_run(encode_by_parts(data, bounds, cuts, self._recent_words.ids_of))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, without the space that encoding put before the first word."""
@@ -127,9 +153,9 @@ class PieceModel:
 
         return Segmenter({piece: model.get_score(number) for piece, number in ids.items()}, _is_bpe(model), ids_of)
 
-    def _segment(self, words: pa.Array) -> pa.ListArray:
-        order = pc.sort_indices(words).cast(pa.int32())
-        return id_lists(words.take(order), self._segmenter.segment).take(pc.inverse_permutation(order))
+    @cached_property
+    def _recent_words(self) -> RecentWords:
+        return RecentWords(partial(id_lists, encode=self._segmenter.segment))
 
     def _one_id_per_unknown_run(self, ids: pa.ListArray) -> pa.ListArray:
         offsets, numbers = ids.offsets.to_numpy(), ids.values.to_numpy()

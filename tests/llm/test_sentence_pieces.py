@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from storekeep.llm import jobs
-from storekeep.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from storekeep.llm.sentence_pieces import PieceModel, RecentWords, decode_pieces, encode_pieces
 from storekeep.llm.tokenizing import tokenizer_path
 from storekeep.llm.viterbi import Segmenter
 from tests.build import frame, tuples
@@ -55,6 +55,19 @@ def test_each_node_of_the_trie_is_scored_once():
     assert steps.hits + steps.misses == len({word[:end] for word in words for end in range(1, len(word) + 1)})
 
 
+def test_a_word_is_segmented_again_only_after_newer_ones_have_pushed_it_out():
+    segmented = []
+
+    def spell(words):
+        segmented.append(words.to_pylist())
+        return pa.array([list(word.encode()) for word in segmented[-1]], pa.list_(pa.int32()))
+
+    recent = RecentWords(spell, size=6)
+    for words in (["bb", "aa"], ["cc", "aa"], [], ["dd", "aa"], ["cc", "bb"], ["far too long"], ["far too long"]):
+        assert recent.ids_of(pa.array(words, pa.large_string())).to_pylist() == [list(w.encode()) for w in words]
+    assert segmented == [["aa", "bb"], ["cc"], [], ["dd"], ["bb"], ["far too long"], ["far too long"]]
+
+
 def test_a_bpe_model_gives_the_ids_and_texts_of_the_library(spark, model_file, library):
     model = PieceModel(spark, model_file)
 
