@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole tables, with a unigram or BPE model file.
 
 The library supplies the model's pieces and its normaliser. The segmentation is that of
-:mod:`storekeep.llm.viterbi`, run once for each distinct word of a slice of the corpus, unless the task has met that word
-lately. Nothing is shuffled.
+:mod:`storekeep.llm.viterbi`, run once for each distinct word of a slice of the corpus, unless the task has met that
+word lately. Nothing is shuffled.
 """
 
 from collections.abc import Callable
