@@ -24,7 +24,7 @@ def shortest_distances(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     The origins are the nodes whose edges have a true ``from_origin`` column. A hub would pair all that leads to it
     with all that follows, so it stays closed until a search has reached it.
     """
-    return _search(edges.withColumn("members", F.lit(1)), group).drop("arrivals")
+    return _search(edges.select(*group, "source", "target", "from_origin").distinct(), group)
 
 
 def count_origins(edges: DataFrame, entrances: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -47,21 +47,21 @@ def count_origins(edges: DataFrame, entrances: DataFrame, group: Sequence[str])
         F.expr(f"shiftleft(1L, int(place % {_BUNDLE}))").alias("members"),
     )
     inner = edges.select(*group, *(vertex(end, F.col(end)) for end in ("source", "target")), F.lit(False), F.lit(1))
+    links = first.union(inner).groupBy(*group, "source", "target", "from_origin")
     return (
-        _search(first.union(inner), group)
+        _search(links.agg(F.bit_or("members").alias("members")), group)
         .groupBy(*group, F.col("node.node").alias("node"))
         .agg((F.min("distance") - 1).alias("distance"), F.sum("arrivals").alias("origins"))
     )
 
 
 def _search(edges: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Search from origins that each stand for several ``members``: the bits of that column on the edges they take.
+    """Search along distinct edges. If these have ``members``, an origin is a bundle, and the bits tell who takes each.
 
-    An origin and node get a row from each step that brings new members there, with their number in ``arrivals``.
+    A bundle and node get a row from each step that brings new members there, with their number in ``arrivals``.
     """
     source, target = F.col("source"), F.col("target")
-    links = edges.where(source != target).groupBy(*group, source, target, "from_origin")
-    edges = write_through(links.agg(F.bit_or("members").alias("members")))
+    edges = write_through(edges.where(source != target))
     ends = edges.select(*group, source, F.lit(True).alias("leaves"), "from_origin").union(
         edges.select(*group, target, F.lit(False), "from_origin")
     )
@@ -91,25 +91,30 @@ def _doubling_search(edges: DataFrame, group: Sequence[str], join: Callable[...,
     to spare, and those in ``known`` did so a step before.
     """
     from_origin, distance, reach = F.col("from_origin"), F.col("distance"), F.col("reach")
-    members, nobody = F.col("members"), F.lit(0).cast(edges.schema["members"].dataType)
-    at_full_reach, masks = members != F.col("early"), [F.bit_or(n).alias(n) for n in ("members", "early", "known")]
+    at_full_reach, is_new, masks, arrivals, carried, fresh = distance == reach, 2 * distance > reach, [], [], {}, {}
+    if "members" in edges.columns:
+        members, known, nobody = F.col("members"), F.col("known"), F.lit(0).cast("bigint")
+        edges = edges.withColumns({"early": nobody, "known": nobody})
+        at_full_reach, is_new = members != F.col("early"), members != known
+        masks = [F.bit_or(name).alias(name) for name in ("members", "early", "known")]
+        arrivals = [F.bit_count(members.bitwiseXOR(known)).alias("arrivals")]
+        carried, fresh = {"early": members, "known": members}, {"known": nobody}
     # With the reach as a column and not a constant, every step runs the same compiled code.
-    paths = edges.withColumns({"distance": F.lit(1), "reach": F.lit(1), "early": nobody, "known": nobody})
+    paths = edges.withColumns({"distance": F.lit(1), "reach": F.lit(1)})
     found, unfinished = [paths], True
     while unfinished:
         open_graphs = paths.where(from_origin & at_full_reach).select(*group).distinct()
         starts = balanced_join(paths.where(from_origin | at_full_reach), open_graphs, group, "left_semi")
         leaps = paths.where(at_full_reach).select(*group, F.col("source").alias("via"), "target")
         longer = join(starts.withColumnRenamed("target", "via"), leaps, [*group, "via"]).where("source <> target")
-        kept = starts.where(from_origin).withColumns({"early": members, "known": members})
-        extended = longer.drop("via").withColumns({"distance": distance + reach, "known": nobody})
+        kept = starts.where(from_origin).withColumns(carried)
+        extended = longer.drop("via").withColumns({"distance": distance + reach, **fresh})
         pairs = kept.unionByName(extended).groupBy(*group, "source", "target", from_origin, (2 * reach).alias("reach"))
         shortest = pairs.agg(F.min(distance).alias("distance"), *masks)
         paths, unfinished = store_and_sum(shortest, from_origin & at_full_reach, write_through)
         found.append(paths)
-    new = reduce(DataFrame.unionByName, found).where(from_origin & (members != F.col("known")))
-    arrivals = F.bit_count(members.bitwiseXOR(F.col("known"))).alias("arrivals")
-    return new.select(*group, F.col("source").alias("origin"), F.col("target").alias("node"), distance, arrivals)
+    new = reduce(DataFrame.unionByName, found).where(from_origin & is_new)
+    return new.select(*group, F.col("source").alias("origin"), F.col("target").alias("node"), distance, *arrivals)
 
 
 def cycle_groups(edges: DataFrame, group: Sequence[str]) -> DataFrame:
