@@ -49,7 +49,10 @@ def landed_days(warehouse: Warehouse, table: str) -> dict[str, DayStatistics | N
 def mark_landed(warehouse: Warehouse, table: str, day: str) -> DayStatistics:
     """Declare a day complete. Its statistics are computed, and stored both in the catalog and in the day's folder."""
     files, partition = SharedPath(warehouse.spark, warehouse.path(warehouse.attach(table).folder)), _partition_sql(day)
-    warehouse.spark.sql(f"ANALYZE TABLE {warehouse.qualified(table)} {partition} COMPUTE STATISTICS")
+    analysis = f"ANALYZE TABLE {warehouse.qualified(table)} {partition} COMPUTE STATISTICS"
+    # Spark drops an unchanged row count when it stores a new size, so the size goes first.
+    warehouse.spark.sql(f"{analysis} NOSCAN")
+    warehouse.spark.sql(analysis)
     described = warehouse.describe(table, partition).get("partition_statistics", "")
     figures = {unit: int(number) for number, unit in re.findall(r"(\d+) (bytes|rows)", described)}
     statistics = DayStatistics(figures.get("rows", 0), figures.get("bytes", 0))
@@ -95,16 +98,22 @@ class DayPartitionedTable:
     def replace_day(self, day: str, rows: DataFrame) -> DayStatistics:
         """Make ``rows`` the contents of one day, which counts as not landed until all of them are written.
 
-        The day is named in the statement, so no rows empty it.
+        A past day's snapshot cannot be taken again, so its old rows stay readable until the new ones are committed,
+        and outlive a load that fails. That takes dynamic overwriting, which all tables defined here have. No rows
+        empty the day.
         """
-        warehouse, partition = self._warehouse, _partition_sql(day)
+        warehouse, partition, mark = self._warehouse, _partition_sql(day), _MARK.format(day=day)
         files = SharedPath(warehouse.spark, warehouse.path(warehouse.attach(self._name).folder))
         load = fitted(rows, self.read().drop(PARTITION_COLUMN).schema)
         target, view = warehouse.qualified(self._name), f"load_{uuid.uuid4().hex}"
-        if files.exists(_MARK.format(day=day)):
+        if files.exists(f"{PARTITION_COLUMN}={day}"):
             _write_mark(files, day, None)
-            # Without a new entry, a day that is now empty would keep its old row count.
-            warehouse.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS {partition}")
+            if self._overwrite_mode().lower() == "dynamic":
+                load.withColumn(PARTITION_COLUMN, F.lit(day)).write.insertInto(target, overwrite=True)
+                # The commit replaces the folder, with the mark in it, only if there was a row.
+                if not files.exists(mark):
+                    return mark_landed(warehouse, self._name, day)
+                load = load.limit(0)
         run_sql(warehouse.spark, f"INSERT OVERWRITE {target} {partition} SELECT * FROM {view}", {view: load})
         return mark_landed(warehouse, self._name, day)
 

@@ -118,6 +118,28 @@ def test_a_load_stopped_during_a_retype_leaves_earlier_days_readable(spark, land
     assert values() == [("1",), ("x",)]
 
 
+def test_a_failed_reload_keeps_the_rows_that_the_day_had(spark, land, reopened, out_dir):
+    land(1, t=frame(spark, "k string", [("a",), ("b",)]))
+    land(2, t=frame(spark, "k string", [("c",)]))
+    with pytest.raises(CopyError):
+        land(1, t=spark.range(4).selectExpr("if(id < 3, 'x', raise_error('stopped by the test')) AS k"))
+    for warehouse in (Warehouse(spark, out_dir), reopened()):
+        assert tuples(warehouse.read(RAW), "k") == [("a",), ("b",), ("c",)]
+        assert landed_day(warehouse, RAW, "20240301") is None
+    for values in ([("as many",), ("but longer",)], []):
+        land(1, t=frame(spark, "k string", values))
+        assert tuples(reopened().read(RAW), "k") == [*values, ("c",)]
+        assert landed_day(reopened(), RAW, "20240301").records == len(values)
+
+
+def test_a_day_that_another_tool_rewrote_gets_new_statistics(spark, land, out_dir):
+    land(1, t=frame(spark, "k string", [("a",), ("b",)]))
+    for values in ([("as many",), ("but longer",)], []):
+        frame(spark, "k string", values).write.orc(f"{out_dir}/{RAW}/partition_day=20240301", mode="overwrite")
+        declared = declare_landed(spark, location=out_dir, table=RAW, day=date(2024, 3, 1))
+        assert tuples(declared, "total_records") == [(len(values),)]
+
+
 def test_a_managed_table_gains_columns_but_is_never_dropped(spark, out_dir):
     warehouse = Warehouse(spark, out_dir)
     spark.sql(f"CREATE TABLE {warehouse.qualified('t')} (k int) USING orc PARTITIONED BY (partition_day string)")
