@@ -5,10 +5,11 @@ ever gathered in one place. Each step covers twice the distance of the one befor
 so a chain of a thousand edges takes about ten.
 """
 
+import struct
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from storekeep.operators.ordering import numbered
@@ -16,6 +17,8 @@ from storekeep.operators.skew import TILE_ROWS, balanced_join, pairing_join, res
 from storekeep.workspace import store_and_sum, write_through
 
 _BUNDLE = 64
+# The size of the bitmaps that Spark's aggregation builds.
+_BITMAP_BITS = 1 << 15
 
 
 def shortest_distances(edges: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -61,7 +64,7 @@ def _search(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     A bundle and node get a row from each step that brings new members there, with their number in ``arrivals``.
     """
     source, target = F.col("source"), F.col("target")
-    edges = write_through(edges.where(source != target))
+    _, edges, _ = _store_step(edges.where(source != target), group, F.col("from_origin"))
     ends = edges.select(*group, source, F.lit(True).alias("leaves"), "from_origin").union(
         edges.select(*group, target, F.lit(False), "from_origin")
     )
@@ -102,21 +105,37 @@ def _doubling_search(edges: DataFrame, group: Sequence[str], join: Callable[...,
     # With the reach as a column and not a constant, every step runs the same compiled code.
     paths = edges.withColumns({"distance": F.lit(1), "reach": F.lit(1)})
     found, unfinished = [paths], True
+    is_start, is_open = from_origin | at_full_reach, from_origin & at_full_reach
+    pair = [*group, "source", "target", from_origin, (2 * reach).alias("reach")]
+    leapt, least = {"distance": distance + reach, **fresh}, [F.min(distance).alias("distance"), *masks]
     while unfinished:
-        open_graphs = paths.where(from_origin & at_full_reach).select(*group).distinct()
-        starts = balanced_join(paths.where(from_origin | at_full_reach), open_graphs, group, "left_semi")
+        starts = paths.where(is_start).withColumnRenamed("target", "via")
         leaps = paths.where(at_full_reach).select(*group, F.col("source").alias("via"), "target")
-        longer = join(starts.withColumnRenamed("target", "via"), leaps, [*group, "via"]).where("source <> target")
-        kept = starts.where(from_origin).withColumns(carried)
-        extended = longer.drop("via").withColumns({"distance": distance + reach, **fresh})
-        pairs = kept.unionByName(extended).groupBy(*group, "source", "target", from_origin, (2 * reach).alias("reach"))
-        shortest = pairs.agg(F.min(distance).alias("distance"), *masks)
-        paths, unfinished = store_and_sum(shortest, from_origin & at_full_reach, write_through)
-        found.append(paths)
+        extended = join(starts, leaps, [*group, "via"]).where("source <> target").drop("via").withColumns(leapt)
+        shortest = paths.where(from_origin).withColumns(carried).unionByName(extended).groupBy(*pair).agg(*least)
+        stored, paths, unfinished = _store_step(shortest, [*group, "reach"], is_open)
+        found.append(stored)
     new = reduce(DataFrame.unionByName, found).where(from_origin & is_new)
     return new.select(*group, F.col("source").alias("origin"), F.col("target").alias("node"), distance, *arrivals)
 
 
+def _store_step(rows: DataFrame, key: Sequence[str], is_open: Column) -> tuple[DataFrame, DataFrame, bool]:
+    """Store rows. Returns all of them, those to go on with, and whether any is open.
+
+    A key goes on whole if it has an open row. The writing tasks hash such keys into a bitmap, which then picks them
+    out without a join. A finished key that shares a bit goes on too, so an exact join follows if over half are set.
+    """
+    bit, observation = F.pmod(F.hash(*key), F.lit(_BITMAP_BITS)), Observation()
+    stored = write_through(rows.observe(observation, F.bitmap_construct_agg(F.when(is_open, bit)).alias("bitmap")))
+    bitmap = observation.get["bitmap"] or bytes(_BITMAP_BITS // 8)
+    words = F.split(F.lit(",".join(str(word) for (word,) in struct.iter_unpack("<q", bitmap))), ",")
+    going_on = stored.where(F.getbit(words.cast("array<bigint>")[F.shiftright(bit, 6)], bit % 64) == 1)
+    bits_set = int.from_bytes(bitmap).bit_count()
+    if 2 * bits_set > _BITMAP_BITS:
+        going_on = balanced_join(going_on, stored.where(is_open).select(*key).distinct(), key, "left_semi")
+    return stored, going_on, bits_set > 0
+
+
 def cycle_groups(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each ``node`` on a cycle with others, and its ``component``: the least node that it shares a cycle with.
 

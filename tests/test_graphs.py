@@ -119,6 +119,20 @@ def test_a_hub_makes_no_pairs_until_an_origin_reaches_it(spark, stored_sizes):
     assert max(stored_sizes) < 2000
 
 
+@pytest.mark.parametrize(("chains", "stragglers"), [(100, 200), (25_000, 0)])
+def test_finished_graphs_leave_the_search_however_many_go_on(spark, stored_sizes, chains, stragglers):
+    links = spark.range(chains + 10_000).selectExpr("id AS g", f"explode(sequence(0, if(id < {chains}, 2, 0))) AS n")
+    links = links.selectExpr("g", "n AS source", "n + 1 AS target", "n = 0 AS from_origin")
+    found = graphs.shortest_distances(links, ["g"])
+    assert tuples(found.groupBy("distance").count()) == [(1, chains + 10_000), (2, chains), (3, chains)]
+    assert 0 <= stored_sizes[-1] - 3 * chains <= stragglers
+
+
+def test_a_search_without_origins_or_edges_finds_nothing(edges):
+    assert tuples(graphs.shortest_distances(edges.where("NOT from_origin"), ["g"])) == []
+    assert tuples(graphs.shortest_distances(edges.limit(0), ["g"])) == []
+
+
 def test_a_pile_up_on_one_table_is_not_paired(spark):
     at, crowd = datetime(2024, 3, 1), 5000
     samples = frame(spark, "lock_samples", [(1, at, pid, 7, "ShareLock", pid < crowd) for pid in range(2 * crowd)])
