@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storekeep.llm.batches import byte_view, cut_at, ranges, split_words, text_or_empty, with_computed
+from storekeep.llm.batches import byte_view, cut_at, ranges, scramble, split_words, text_or_empty, with_computed
 from storekeep.llm.ntt import occurrences
 
 MIN_WORDS = 6
@@ -23,6 +23,7 @@ MIN_REPEATS = 4
 
 _RESULT = "runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed_text string"
 _POINTS_AT_ONCE = 1 << 15
+_LONGEST_PHRASE = 64
 _IS_WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
@@ -70,13 +71,20 @@ def run_report(collapsed: DataFrame) -> DataFrame:
 
 def find_runs(symbols: np.ndarray, max_period: int, min_words: int, min_repeats: int) -> np.ndarray:
     """Rows of start, length and period, sorted. The first and the last symbol must occur nowhere else."""
-    runs, size = np.zeros((0, 3), np.int64), 1
+    runs, size, phrase = np.zeros((0, 3), np.int64), 1, 1
     waits = _distances_to_next(symbols)
     while size // 2 < max_period:
         # A block cannot recur before each of its words has, which spares most of a plain text the transform.
         longest_waits = np.maximum(waits[:-1], waits[1:]) if size > 1 else waits
         stride = max(1, size // 2)
         starts = _outside(runs, np.flatnonzero(longest_waits <= size) * stride, size)
+        if 2 * len(starts) * size > len(symbols) and 4 * phrase <= min(size, _LONGEST_PHRASE):
+            # Where words are few, as in a table of digits, all recur soon. Phrases of them do not.
+            phrase = min(size, _LONGEST_PHRASE)
+            phrase_waits = _distances_to_next(_phrases(symbols, phrase))
+            places = np.arange(len(longest_waits))[:, None] * stride + np.arange(0, size, phrase)
+            longest_waits = np.maximum(longest_waits, phrase_waits.take(places, mode="clip").max(axis=1))
+            starts = starts[longest_waits[starts // stride] <= size]
         distances = _nearest_occurrences(symbols, starts, size)
         if (seeded := distances > size // 2).any():
             runs = np.vstack([runs, _extended(symbols, starts[seeded], distances[seeded], size, stride)])
@@ -93,6 +101,15 @@ def _distances_to_next(symbols: np.ndarray) -> np.ndarray:
     return distances
 
 
+def _phrases(symbols: np.ndarray, length: int) -> np.ndarray:
+    """A 31-bit hash of the ``length`` symbols from each place on. A collision only makes a phrase recur too soon."""
+    hashes, covered = scramble(symbols), 1
+    while covered < length:
+        hashes[:-covered] += scramble(hashes[covered:])
+        hashes, covered = scramble(hashes), 2 * covered
+    return hashes >> 33
+
+
 def _outside(runs: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """The blocks that are not known to recur at the shorter period of one of these runs."""
     recurring_until = np.maximum.accumulate(np.append(0, runs[:, 0] + runs[:, 1] - runs[:, 2]))

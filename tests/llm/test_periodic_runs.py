@@ -105,6 +105,17 @@ def test_every_run_comes_from_the_convolution(monkeypatch):
     assert found_runs([0] * 9 + [1, 2, 3] * 9) == []
 
 
+@pytest.mark.parametrize("vocabulary", [2, 10, 60])
+def test_a_text_of_few_words_is_not_transformed_whole_at_every_scale(monkeypatch, vocabulary):
+    draw, sizes = random.Random(vocabulary), []
+    numbers = draw.choices(range(vocabulary), k=20_000)
+    for start, period in [(0, 5), (3001, 33), (7000, 64), (19_000, 250)]:
+        numbers[start : start + 4 * period] = numbers[start : start + period] * 4
+    monkeypatch.setattr(periodic_runs, "occurrences", lambda a, b: sizes.append(a.size) or occurrences(a, b))
+    assert found_runs(numbers) == plain_runs(numbers)
+    assert sum(sizes) < 5 * len(numbers)
+
+
 def test_the_collapsed_text_keeps_its_layout(spark):
     texts = ["Start.\n\nno no\tno  no no no\nEnd. ", "a b a b a b a b a", " x\ny "]
     rows = collapse_periodic_runs(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
