@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storekeep.llm.batches import byte_view, cut_at, ranges, scramble, split_words, text_or_empty, with_computed
+from storekeep.llm.batches import byte_view, cut_at, scramble, split_words, text_or_empty, with_computed
 from storekeep.llm.ntt import occurrences
 
 MIN_WORDS = 6
@@ -145,28 +145,32 @@ def _extended(symbols: np.ndarray, starts: np.ndarray, periods: np.ndarray, size
 
 
 def _collapse(texts: pa.Array, min_words: int, min_repeats: int) -> tuple[pa.Array, pa.Array]:
-    """All texts are searched as one sequence, with a symbol of its own on either side of each."""
+    symbols, fences = _as_symbols(texts)
+    starts, lengths, periods = find_runs(symbols, (np.diff(fences).max() - 1) // min_repeats, min_words, min_repeats).T
+
+    rows = np.searchsorted(fences, starts) - 1
+    runs = pa.StructArray.from_arrays([starts - fences[rows] - 1, lengths, periods], ["start", "length", "period"])
+    collapsed = _without_words(texts, starts - rows - 1 + periods, starts - rows - 1 + lengths)
+    return pa.ListArray.from_arrays(np.searchsorted(starts, fences), runs), collapsed
+
+
+def _as_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts as one sequence, with a symbol of its own on either side of each, and the places of those fences."""
     words, owners = split_words(texts)
     first_words = np.searchsorted(owners, np.arange(len(texts) + 1))
     fences = first_words + np.arange(len(first_words))
     numbers = words.dictionary_encode().indices.to_numpy().astype(np.uint64) + len(fences)
-    symbols = np.insert(numbers, first_words, np.arange(len(fences), dtype=np.uint64))
-    starts, lengths, periods = find_runs(symbols, np.diff(first_words).max() // min_repeats, min_words, min_repeats).T
-
-    rows = np.searchsorted(fences, starts) - 1
-    runs = pa.StructArray.from_arrays([starts - fences[rows] - 1, lengths, periods], ["start", "length", "period"])
-    opened, closed = (np.bincount(starts - rows - 1 + shift, minlength=len(words) + 1) for shift in (periods, lengths))
-    dropped = np.flatnonzero(np.cumsum(opened - closed))
-    return pa.ListArray.from_arrays(np.searchsorted(starts, fences), runs), _without_words(texts, dropped)
+    return np.insert(numbers, first_words, np.arange(len(fences), dtype=np.uint64)), fences
 
 
-def _without_words(texts: pa.Array, dropped: np.ndarray) -> pa.Array:
-    """Cut out these words, none of which is the first of its text, each from the end of the word before it."""
+def _without_words(texts: pa.Array, firsts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """Cut out these ranges of words, each from the end of the word before it. They may overlap, but begin no text."""
     data, bounds = byte_view(texts)
     breaks = np.append(_IS_WHITE[data], True)
     inside = ~breaks[:-1]
     breaks[bounds] = True
-    ends = np.flatnonzero(inside & breaks[1:]) + 1
-    cuts, sizes = ends[dropped - 1], ends[dropped] - ends[dropped - 1]
-    cut_before = np.append(0, np.cumsum(sizes))[np.searchsorted(cuts, bounds)]
-    return cut_at(np.delete(data, ranges(cuts, sizes)), bounds - cut_before)
+    last_bytes, order = np.flatnonzero(inside & breaks[1:]), np.argsort(firsts)
+    edges = last_bytes[np.maximum.accumulate(np.column_stack([firsts, stops])[order].ravel()) - 1] + 1
+    kept = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(data)))
+    cut_before = np.append(0, np.cumsum(edges[1::2] - edges[::2]))[np.searchsorted(edges[::2], bounds)]
+    return cut_at(data[kept], bounds - cut_before)
