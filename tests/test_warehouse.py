@@ -204,6 +204,14 @@ def test_layers_build_on_each_other_one_day_at_a_time(spark, land, build, reopen
         build(2, sql, RAW, target="ods_other_dd_f")
 
 
+@pytest.mark.parametrize("untyped", ["NULL", "array()"])
+def test_a_column_without_a_type_is_refused_and_the_corrected_sql_builds(spark, land, build, untyped):
+    land(1, t=frame(spark, "n int", [(1,)]))
+    with pytest.raises((ValueError, PySparkException), match="note"):
+        build(1, f"SELECT n, {untyped} AS note FROM {RAW}", RAW)
+    assert build(1, f"SELECT n, struct(n AS void) AS note FROM {RAW}", RAW) == [(1, (1,), "20240301")]
+
+
 def test_a_day_with_absent_or_unfinished_inputs_is_refused_and_nothing_is_written(spark, land, build, reopened):
     rows = spark.range(2)
     land(1, t=rows, u=rows)
