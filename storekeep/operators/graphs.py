@@ -1,19 +1,19 @@
 """Reachability and cycles in many directed graphs at once, by joins.
 
 Edges are rows of ``source`` and ``target``, and the ``group`` columns, never null, tell the graphs apart. No graph is
-ever gathered in one place. Each step covers twice the distance of the one before and is stored in the shared folder,
-so a chain of a thousand edges takes about ten.
+ever gathered in one place, not even for a broadcast. Each step covers twice the distance of the one before and is
+stored in the shared folder, so a chain of a thousand edges takes about ten.
 """
 
 import struct
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from storekeep.operators.ordering import numbered
-from storekeep.operators.skew import TILE_ROWS, balanced_join, pairing_join, restrict
+from storekeep.operators.skew import TILE_ROWS, pairing_join, restrict, shuffled_join
 from storekeep.workspace import store_and_sum, write_through
 
 _BUNDLE = 64
@@ -42,7 +42,7 @@ def count_origins(edges: DataFrame, entrances: DataFrame, group: Sequence[str])
     def vertex(name: str, node: Column, bundle: Column = no_bundle) -> Column:
         return F.struct(node.alias("node"), bundle.alias("bundle")).alias(name)
 
-    first = balanced_join(entrances, places, [*group, "origin"]).select(
+    first = shuffled_join(entrances, places, [*group, "origin"]).select(
         *group,
         vertex("source", no_node, F.expr(f"place div {_BUNDLE}")),
         vertex("target", F.col("node")),
@@ -74,16 +74,17 @@ def _search(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     crowded, any_large = store_and_sum(crowded.where(F.col("crowd") > TILE_ROWS), F.lit(1))
     if not any_large:
         # No key can fill more than one tile, so the steps need not count their keys first.
-        return _doubling_search(edges, group, balanced_join)
+        return _doubling_search(edges, group, shuffled_join)
 
     closed, node = crowded.where(~is_graph).drop("crowd"), [*group, "source"]
+    tiled_join = partial(pairing_join, shuffled=True)
     while True:
-        paths = _doubling_search(write_through(balanced_join(edges, closed, node, "left_anti")), group, pairing_join)
+        paths = _doubling_search(write_through(shuffled_join(edges, closed, node, "left_anti")), group, tiled_join)
         reached = paths.select(*group, F.col("node").alias("source"))
         opened, any_opened = store_and_sum(restrict(reached, closed).distinct(), F.lit(1), write_through)
         if not any_opened:
             return paths
-        closed = write_through(closed.join(opened, node, "left_anti"))
+        closed = write_through(shuffled_join(closed, opened, node, "left_anti"))
 
 
 def _doubling_search(edges: DataFrame, group: Sequence[str], join: Callable[..., DataFrame]) -> DataFrame:
@@ -132,7 +133,7 @@ def _store_step(rows: DataFrame, key: Sequence[str], is_open: Column) -> tuple[D
     going_on = stored.where(F.getbit(words.cast("array<bigint>")[F.shiftright(bit, 6)], bit % 64) == 1)
     bits_set = int.from_bytes(bitmap).bit_count()
     if 2 * bits_set > _BITMAP_BITS:
-        going_on = balanced_join(going_on, stored.where(is_open).select(*key).distinct(), key, "left_semi")
+        going_on = shuffled_join(going_on, stored.where(is_open).select(*key).distinct(), key, "left_semi")
     return stored, going_on, bits_set > 0
 
 
@@ -144,8 +145,8 @@ def cycle_groups(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     so edges between differently labelled nodes are dropped, and the rest is labelled again until none is left.
     """
     edges = write_through(edges.select(*group, "source", "target").where(F.col("source") != F.col("target")).distinct())
-    entered = balanced_join(edges, _nodes(edges, group, "target", "source"), [*group, "source"], "left_semi")
-    edges = write_through(balanced_join(entered, _nodes(edges, group, "source", "target"), [*group, "target"]))
+    entered = shuffled_join(edges, _nodes(edges, group, "target", "source"), [*group, "source"], "left_semi")
+    edges = write_through(shuffled_join(entered, _nodes(edges, group, "source", "target"), [*group, "target"]))
     edges = edges.select(*group, "source", "target")
     backward, settled, members = F.col("backward"), F.col("ancestor") == F.col("descendant"), []
     while not members or not edges.isEmpty():
@@ -158,9 +159,9 @@ def cycle_groups(edges: DataFrame, group: Sequence[str]) -> DataFrame:
             .groupBy(*group, "node")
             .agg(F.min(F.when(~backward, F.col("label"))), F.min(F.when(backward, F.col("label"))))
         )
-        labelled = balanced_join(edges, labels.toDF(*group, "source", "ancestor", "descendant"), [*group, "source"])
+        labelled = shuffled_join(edges, labels.toDF(*group, "source", "ancestor", "descendant"), [*group, "source"])
         alike = [*group, "target", "ancestor", "descendant"]
-        inner = write_through(balanced_join(labelled, labels.toDF(*alike), alike))
+        inner = write_through(shuffled_join(labelled, labels.toDF(*alike), alike))
         members.append(inner.where(settled).select(*group, "source", "ancestor"))
         edges = inner.where(~settled).select(*group, "source", "target")
     return reduce(DataFrame.union, members).distinct().toDF(*group, "node", "component")
@@ -186,9 +187,9 @@ def _least_ancestors(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     labels, moves = store_and_sum(ends.groupBy(*node).agg(*first), F.col("moved"), write_through)
     while moves:
         news = labels.where("moved").select(*group, F.col("node").alias("source"), label.alias("offer"))
-        passed_on = balanced_join(edges, news, [*group, "source"]).drop("source").withColumnRenamed("target", "node")
+        passed_on = shuffled_join(edges, news, [*group, "source"]).drop("source").withColumnRenamed("target", "node")
         upper = labels.select(*node, "label", "above").toDF(*group, "above", "offer", "next_above")
-        leapt = balanced_join(labels, upper, [*group, "above"], "left")
+        leapt = shuffled_join(labels, upper, [*group, "above"], "left")
         offers = leapt.unionByName(passed_on, allowMissingColumns=True)
         moved = (F.min("offer") < F.min(label)) | (F.count("next_above") < F.count("above"))
         updated = offers.groupBy(*node).agg(F.least(F.min(label), F.min("offer")), F.min("next_above"), moved)

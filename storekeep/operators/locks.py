@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storekeep.operators.graphs import cycle_groups, shortest_distances
 from storekeep.operators.ordering import top_n
-from storekeep.operators.skew import balanced_join, pairing_join
+from storekeep.operators.skew import balanced_join, pairing_join, shuffled_join
 from storekeep.workspace import materialize
 
 SNAPSHOT = ("site_id", "sampled_at")
@@ -115,7 +115,7 @@ def _contended_claims(locks: DataFrame) -> DataFrame:
     waits = waiter.isNotNull() & (F.col("holders") > holder.isNotNull().cast("int"))
     blocks = holder.isNotNull() & (F.col("waiters") > waiter.isNotNull().cast("int"))
     return materialize(
-        balanced_join(claims, contended, LOCKED_RELATION)
+        shuffled_join(claims, contended, LOCKED_RELATION)
         .select(*SESSION, "relation", waits.alias("waits"), blocks.alias("blocks"))
         .where(F.col("waits") | F.col("blocks"))
     )
@@ -127,7 +127,8 @@ def _knock_on_edges(claims: DataFrame) -> DataFrame:
     With relations as the nodes, a wait is one hop, and a pile-up of waiters and holders on one table is no edge.
     """
     awaited = claims.where("waits").select(*SESSION, F.col("relation").alias("source"))
-    return awaited.join(claims.where("blocks").select(*SESSION, F.col("relation").alias("target")), list(SESSION))
+    blocked = claims.where("blocks").select(*SESSION, F.col("relation").alias("target"))
+    return shuffled_join(awaited, blocked, SESSION)
 
 
 def root_blockers(locks: DataFrame) -> DataFrame:
@@ -144,10 +145,10 @@ def root_blockers(locks: DataFrame) -> DataFrame:
         .drop("waits")
     )
     edges = _knock_on_edges(claims).select(*SNAPSHOT, "source", "target", F.lit(False).alias("from_origin"))
-    held = claims.join(roots, list(SESSION)).select(*SNAPSHOT, "origin", "relation", F.lit(True))
+    held = shuffled_join(claims, roots, SESSION).select(*SNAPSHOT, "origin", "relation", F.lit(True))
     waiters = claims.where("waits").select(*SESSION, F.col("relation").alias("node"))
     queues = (
-        pairing_join(shortest_distances(edges.union(held), SNAPSHOT), waiters, [*SNAPSHOT, "node"])
+        pairing_join(shortest_distances(edges.union(held), SNAPSHOT), waiters, [*SNAPSHOT, "node"], shuffled=True)
         .groupBy(*SESSION, "origin")
         .agg(F.min("distance").alias("depth"))
         .groupBy(*SNAPSHOT, "origin")
@@ -157,7 +158,7 @@ def root_blockers(locks: DataFrame) -> DataFrame:
             F.max("depth").alias("max_depth"),
         )
     )
-    return balanced_join(roots, queues, [*SNAPSHOT, "origin"]).select(
+    return shuffled_join(roots, queues, [*SNAPSHOT, "origin"]).select(
         *SNAPSHOT, F.col("pid").alias("root_pid"), "direct_waiters", "total_waiters", "max_depth"
     )
 
@@ -170,7 +171,7 @@ def deadlock_groups(locks: DataFrame) -> DataFrame:
     edges, component = _knock_on_edges(_contended_claims(locks)), [*SNAPSHOT, "source"]
     cycles = cycle_groups(edges, SNAPSHOT)
     for end in ("source", "target"):
-        grouped = balanced_join(edges, cycles.withColumnRenamed("node", end), [*SNAPSHOT, end], "left")
+        grouped = shuffled_join(edges, cycles.withColumnRenamed("node", end), [*SNAPSHOT, end], "left")
         edges = grouped.withColumn(end, F.coalesce("component", end)).drop("component")
     members = materialize(edges.where(F.col("source") == F.col("target")).select(*component, "pid").distinct())
     groups = (
@@ -178,4 +179,4 @@ def deadlock_groups(locks: DataFrame) -> DataFrame:
         .agg(F.min("pid").alias("group_pid"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    return balanced_join(members, groups, component).select(*SESSION, "group_pid", "group_size")
+    return shuffled_join(members, groups, component).select(*SESSION, "group_pid", "group_size")

@@ -39,12 +39,23 @@ def balanced_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str
     return rows.withColumn("_route", route).join(other.withColumn("_route", route), [*on, "_route"], how).drop("_route")
 
 
-def pairing_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+def shuffled_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`balanced_join` that broadcasts neither side, for sides that both grow with the input.
+
+    Spark picks a broadcast by compressed size, which for stored keys is a small part of their size as rows. A loop
+    would thus pull its whole state through the driver at every step.
+    """
+    return balanced_join(rows, other.hint("merge"), on, how)
+
+
+def pairing_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS, *, shuffled: bool = False
+) -> DataFrame:
     """An inner join in which a key may have many distinct rows on both sides.
 
     A first pass counts the keys of both sides, which should therefore be cheap to read. A key's pairs are then cut
     into tiles of about ``tile_rows`` squared, and a row goes to one line of its key's tiles. The line is a hash of
-    the row, so a retried task sends every row the same way.
+    the row, so a retried task sends every row the same way. If ``shuffled``, neither side is broadcast.
     """
     keys = left.select(*on, F.lit(True).alias("_left")).unionByName(right.select(*on, F.lit(False).alias("_left")))
     lefts, rights = F.count_if("_left"), F.count_if(~F.col("_left"))
@@ -54,7 +65,7 @@ def pairing_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows
     )
     large, size = _sized(grids.where(F.greatest("_down", "_across") > 1))
     if not size:
-        return balanced_join(left, right, on)
+        return (shuffled_join if shuffled else balanced_join)(left, right, on)
 
     def tiled(side: DataFrame, own: str, others: str) -> DataFrame:
         line = F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1)))
@@ -65,7 +76,7 @@ def pairing_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows
     tile, tasks = [*on, "_down", "_across"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sides = (tiled(left, "_down", "_across"), tiled(right, "_across", "_down"))
     left, right = (side.repartition(tasks, *tile) for side in sides)
-    return left.join(right, tile).drop("_down", "_across")
+    return left.join(right.hint("merge") if shuffled else right, tile).drop("_down", "_across")
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -57,6 +57,14 @@ def stored_sizes(monkeypatch) -> list[int]:
     return sizes
 
 
+@pytest.fixture
+def failing_broadcasts(spark):
+    """Spark may still plan a broadcast, but fails when it runs one."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", 1)
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_distances_match_brute_force(edges):
     expected = [
         (g, start, end, distance)
@@ -104,6 +112,23 @@ def test_a_chain_and_a_ring_of_200_sessions_take_few_steps(spark, monkeypatch):
     assert len(steps) < 25
 
 
+@pytest.mark.parametrize(
+    ("search", "expected"),
+    [(locks.deadlock_groups, [(0, 0, 3), (1, 0, 3), (2, 0, 3)]), (locks.root_blockers, [(3, 1, 2, 2)])],
+)
+def test_waits_are_followed_without_a_broadcast(spark, failing_broadcasts, search, expected):
+    at, ring, chain = datetime(2024, 3, 1), {0: 1, 1: 2, 2: 0}, {4: 3, 5: 4}
+    held = [(1, at, pid, pid, "ShareLock", True) for pid in range(6)]
+    awaited = [(1, at, pid, table, "ShareLock", False) for pid, table in (ring | chain).items()]
+    assert tuples(search(frame(spark, "lock_samples", held + awaited))) == [(1, at, *row) for row in expected]
+
+
+def test_a_large_graph_is_searched_without_a_broadcast(spark, failing_broadcasts):
+    links = [(0, 3 * n + hop, 3 * n + hop + 1, hop == 0) for n in range(400) for hop in (0, 1)]
+    found = graphs.shortest_distances(frame(spark, "g int, source int, target int, from_origin boolean", links), ["g"])
+    assert tuples(found.groupBy("distance").count()) == [(1, 400), (2, 400)]
+
+
 def test_every_origin_reaches_all_that_lies_behind_a_hub(spark):
     links = [(0, n, 0, True) for n in range(1, 701)] + [(0, 0, -n, False) for n in range(1, 701)]
     found = graphs.shortest_distances(frame(spark, "g int, source int, target int, from_origin boolean", links), ["g"])
