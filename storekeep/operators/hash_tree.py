@@ -7,20 +7,26 @@ greatest size, so what the driver holds does not grow with the tables.
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from storekeep.functions.quoting import identifier
 from storekeep.operators.reconciliation import comparable_sql, row_hash
+from storekeep.workspace import materialize
 
 NODES_PER_LEVEL = 1024
 MAX_RANGES = 64
 # So few rows are cheaper to fetch than to ask about again.
 LEAF_ROWS = 1000
+# Until the extent is known, keys are grouped by so many leading bits. That is under 30,000 groups for any table.
+_LEADING_BITS = 9
+# A level of fewer nodes does not tell how thick the differences lie.
+_LEAST_NODES = 128
 
 
 @dataclass(frozen=True)
@@ -38,6 +44,10 @@ class KeyRanges:
         """How many keys the ranges have room for."""
         return sum(high - low + 1 for low, high in self.spans)
 
+    def covers(self, least: int | None, greatest: int | None) -> bool:
+        """Whether they hold every key of a table with this extent, the null key included."""
+        return self.with_null and (least is None or any(low <= least and greatest <= high for low, high in self.spans))
+
     def sql(self, key: str) -> str:
         """The condition that the expression ``key`` lies in them."""
         terms = [f"{key} BETWEEN {low} AND {high}" for low, high in self.spans]
@@ -50,6 +60,9 @@ class HashedTable(Protocol):
     def extent(self) -> tuple[int | None, int | None]:
         """The least and the greatest key."""
 
+    def first_width(self) -> int:
+        """The least width at which the first level should be asked for, a power of two."""
+
     def digests(self, ranges: KeyRanges, width: int) -> DataFrame:
         """Rows of node, row count and hash sum within the ranges. A node is a key less its remainder by ``width``."""
 
@@ -58,22 +71,50 @@ class HashedTable(Protocol):
 
 
 class HashedFrame:
-    """A table that Spark hashes. Each task sends on at most one sum per node, and key ranges reach the scan."""
+    """A table that Spark hashes. Each task sends on at most one sum per node, and key ranges reach the scan.
+
+    One scan gives both the extent and the first level. It sums up the keys that share their leading bits, and any
+    nodes that are as wide as those groups can be added up from them.
+    """
 
     def __init__(self, rows: DataFrame):
         self._rows, first = rows, rows.schema[0]
         is_number = isinstance(first.dataType, IntegralType)
         self._key = identifier(first.name) if is_number else f"xxhash64({comparable_sql(*rows.dtypes[0])})"
 
+    @cached_property
+    def _outline(self) -> tuple[DataFrame, dict[str, int | None]]:
+        """The stored digests by leading bits, and their ``low`` and ``high`` key and greatest ``width``."""
+        key, overall = F.col("key"), Observation()
+        width = F.expr(f"shiftleft(1L, greatest(int(log2(abs(double(key)))) + 1 - {_LEADING_BITS}, 0))")
+        groups = (
+            self._hashed(self._rows)
+            .groupBy(_node(key, width), width.alias("width"))
+            .agg(F.min(key).alias("key"), F.max(key).alias("high"), *_digest())
+            .observe(overall, F.min(key).alias("low"), F.max("high").alias("high"), F.max("width").alias("width"))
+        )
+        return materialize(groups.select("key", "rows", "hash")).coalesce(1), overall.get
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        values = [F.expr(comparable_sql(*typed)) for typed in rows.dtypes]
+        return rows.select(F.expr(self._key).alias("key"), F.lit(1).alias("rows"), row_hash(values).alias("hash"))
+
     def extent(self) -> tuple[int | None, int | None]:
         """The least and the greatest key."""
-        return self._rows.selectExpr(f"min({self._key})", f"max({self._key})").first()
+        _, overall = self._outline
+        return overall["low"], overall["high"]
+
+    def first_width(self) -> int:
+        """The least width at which digests need no further scan."""
+        _, overall = self._outline
+        return overall["width"] or 1
 
     def digests(self, ranges: KeyRanges, width: int) -> DataFrame:
         """Rows of node, row count and hash sum within the ranges."""
-        values = [F.expr(comparable_sql(*typed)) for typed in self._rows.dtypes]
-        nodes = self.rows(ranges).groupBy(F.expr(f"{self._key} - {self._key} % {width}"))
-        return nodes.agg(F.count("*"), F.sum(row_hash(values)))
+        groups, _ = self._outline
+        at_hand = width >= self.first_width() and ranges.covers(*self.extent())
+        hashed = groups if at_hand else self._hashed(self.rows(ranges))
+        return hashed.groupBy(_node(F.col("key"), width)).agg(*_digest())
 
     def rows(self, ranges: KeyRanges) -> DataFrame:
         """The rows within the ranges."""
@@ -87,8 +128,8 @@ def differing_ranges(source: HashedTable, replica: HashedTable, leaf_rows: int =
     """
     ends = [key for table in (source, replica) for key in table.extent() if key is not None]
     ranges = KeyRanges(((min(ends), max(ends)),) if ends else (), True)
+    width = max(_level_width(ranges), source.first_width(), replica.first_width())
     while True:
-        width = 1 << (ranges.size // NODES_PER_LEVEL).bit_length()
         ours, theirs = (set(table.digests(ranges, width).collect()) for table in (source, replica))
         unequal = ours ^ theirs
         nodes = sorted({int(node) for node, _, _ in unequal if node is not None})
@@ -97,9 +138,21 @@ def differing_ranges(source: HashedTable, replica: HashedTable, leaf_rows: int =
         clipped = ((max(low, min(ends)), min(high, max(ends))) for low, high in spans)
         narrowed = KeyRanges(_joined(clipped), any(node is None for node, _, _ in unequal))
         rows = sum(count for node, count, _ in unequal if node is not None)
-        if width == 1 or rows <= leaf_rows or 2 * narrowed.size > ranges.size:
+        if width == 1 or rows <= leaf_rows or 2 * narrowed.size > ranges.size >= _LEAST_NODES * width:
             return narrowed
-        ranges = narrowed
+        ranges, width = narrowed, _level_width(narrowed)
+
+
+def _level_width(ranges: KeyRanges) -> int:
+    return 1 << (ranges.size // NODES_PER_LEVEL).bit_length()
+
+
+def _node(key: Column, width: Column | int) -> Column:
+    return (key - key % width).alias("node")
+
+
+def _digest() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("rows", "hash")]
 
 
 def _joined(spans: Iterable[tuple[int, int]]) -> tuple[tuple[int, int], ...]:

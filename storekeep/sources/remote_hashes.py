@@ -30,6 +30,10 @@ class RemoteHashes:
         ends = self._database.ask(f"SELECT MIN({self._key}) AS lo, MAX({self._key}) AS hi FROM {table}").first()
         return tuple(None if end is None else int(end) for end in ends)
 
+    def first_width(self) -> int:
+        """Every width costs the database one query."""
+        return 1
+
     def digests(self, ranges: KeyRanges, width: int) -> DataFrame:
         """Rows of node, row count and hash sum within the ranges."""
         dialect = self._database.dialect

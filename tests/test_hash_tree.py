@@ -1,8 +1,9 @@
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
-from storekeep.operators.hash_tree import MAX_RANGES, HashedFrame, differing_ranges
+from storekeep.operators.hash_tree import MAX_RANGES, HashedFrame, KeyRanges, differing_ranges
 from storekeep.plans.ingest.copies import reconcile
 from storekeep.sources.dialects import RowHash
 from storekeep.sources.jdbc import JdbcDatabase
@@ -40,6 +41,43 @@ def test_text_keys_and_empty_tables(spark):
     assert not differing_ranges(HashedFrame(source.limit(0)), HashedFrame(source.limit(0)))
 
 
+@pytest.mark.parametrize(("first", "kept"), [(0, "true"), (10**15, "true"), (0, "id % 3 > 0"), (-2000, "id % 3 > 0")])
+def test_one_scan_shows_that_tables_are_equal_or_differ_throughout(spark, first, kept):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    source = spark.range(first, first + 5000, numPartitions=2)
+    replica = source.where(kept)
+    ranges = differing_ranges(*(HashedFrame(rows.mapInArrow(counted, rows.schema)) for rows in (source, replica)))
+    assert ranges.size == (0 if kept == "true" else 5000)
+    assert reads.value == source.count() + replica.count()
+
+
+@pytest.mark.parametrize("first", [10**15, 2**62 - 10_000, -(2**63)])
+def test_the_descent_goes_on_among_keys_far_from_zero(spark, first):
+    source = spark.range(20_000).select((F.col("id") + first).alias("id"))
+    ranges = differing_ranges(HashedFrame(source), HashedFrame(source.where(F.col("id") != first + 77)), leaf_rows=0)
+    assert ranges == KeyRanges(((first + 77, first + 77),), False)
+
+
+@pytest.mark.parametrize(
+    ("source", "replica", "spans", "with_null"),
+    [
+        ([None, None], [None], (), True),
+        ([None, 0, 0], [0, None, 0], (), False),
+        ([7, 7, 900], [7, 900], ((7, 7),), False),
+        ([], [None, -5], ((-5, -5),), True),
+    ],
+)
+def test_null_and_repeated_keys_count_row_by_row(spark, source, replica, spans, with_null):
+    sides = (HashedFrame(frame(spark, "key smallint", [(key,) for key in keys])) for keys in (source, replica))
+    assert differing_ranges(*sides, leaf_rows=0) == KeyRanges(spans, with_null)
+
+
 def test_databases_hash_their_own_rows_and_send_only_the_ranges_that_differ(spark, out_dir, monkeypatch):
     databases = [connect(spark, name) for name in ("original", "copy")]
     for database in databases:

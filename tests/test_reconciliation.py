@@ -31,3 +31,17 @@ def test_every_table_gets_a_verdict(spark, tmp_path, out_dir):
     assert dict(tuples(stored(spark, out_dir, "replica_verdicts"), "table_name", "verdict")) == {
         "same": "equal", "short": "different", "renamed": "other_columns", "lost": "absent", "stray": "only_in_replica"
     }
+
+
+def test_empty_tables_and_null_or_repeated_keys_are_reconciled(spark, tmp_path, out_dir):
+    source = {"empty": [], "emptied": [(None, None), (1, "a"), (1, "a")], "unkeyed": [(None, "a"), (None, None)]}
+    replica = {"empty": [], "emptied": [], "unkeyed": [(None, None), (None, "b")]}
+    for side, tables in {"source": source, "replica": replica}.items():
+        for name, rows in tables.items():
+            frame(spark, "key int, hash string", rows).write.parquet(f"{tmp_path}/{side}/{name}.parquet")
+    databases = (FolderDatabase(spark, f"{tmp_path}/{side}") for side in ("source", "replica"))
+    assert tuples(reconcile(*databases, JobOutput(spark, out_dir))) == [
+        ("emptied", None, 1, 0, 1, 0, None),
+        ("emptied", "1", 2, 0, 2, 0, None),
+        ("unkeyed", None, 2, 2, 1, 1, "hash"),
+    ]
