copy_table_candidates: shuffle only what the search needs

Symptom: The search for similar tables shuffled 182 MB for under 6 MB of catalog at 10 times sf0.1.
Evidence: Ranking names took 58 MB and matching triples 69 MB, with a 16-byte id on every row and triples of names that only one table has. Verification shuffled all names twice, 23 MB.
Fix: Names that no other table of the schema has are dropped before ranking, as they cannot be shared. The search goes by a short set number, builds each sketch after the shuffle, and verifies from one shuffle of the names.
Effect: at 1 GB of input CPU 477 -> 430 s, shuffle 2.11 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 210 -> 155 MB; at 6 GB of input CPU 1382 -> 1121 s, shuffle 12.97 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 436 -> 413 s, shuffle 1.84 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 193 -> 111 MB.

@@ -4,7 +4,7 @@ This is a prefix-filtered set similarity join. With column names sorted from rar
 ``o`` names have their first ``k`` shared names among the first ``size - o + k`` of each. Names are also hashed into
 ``c`` classes, and of ``k = 2c + 1`` shared names, three are in one class. So only sets that agree on such a triple
 meet. Triples stay selective where no single name is rare, and ``c`` grows with the size, so that a set's triples
-stay in proportion to its names.
+stay in proportion to its names. A name that only one set of a schema has cannot be shared, so it is in no triple.
 """
 
 from fractions import Fraction
@@ -34,12 +34,18 @@ def similar_tables(tables: DataFrame, columns: DataFrame, threshold: Fraction =
         .groupBy("table_id")
         .agg(F.sort_array(F.collect_set(F.lower("column_name"))).alias("names"))
     )
+    set_id = F.unhex(F.md5(F.to_json(F.struct("scope", "names"))))
     members = materialize(
         tables.select("table_id", "table_name", F.struct("site_id", "platform", "schema_name").alias("scope"))
         .join(name_sets, "table_id")
-        .withColumn("set_id", F.unhex(F.md5(F.to_json(F.struct("scope", "names")))))
+        .withColumn("set_id", set_id)
+    )
+    # The search repeats a set's key for each name and triple, so it goes by a number, which is far shorter.
+    sets = materialize(
+        members.groupBy("scope", "names")
+        .agg(F.count("*").alias("tables"))
+        .withColumns({"set_id": set_id, "set_no": F.monotonically_increasing_id()})
     )
-    sets = materialize(members.groupBy("set_id", "scope", "names").agg(F.count("*").alias("tables")))
     identical = sets.where(F.col("tables") > 1).select(
         F.col("set_id").alias("small_id"),
         F.col("set_id").alias("large_id"),
@@ -58,36 +64,42 @@ def _at_least(size: Column, share: Fraction) -> Column:
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of different sets, the smaller first, that share a signature and whose sizes and sketches allow a match.
 
-    Each name flips one bit of its set's sketch, so two sketches differ in no more bits than their sets in names.
+    A set's ``tokens`` stand for its names that recur in other sets. Each flips one bit of the set's sketch, so two
+    sketches differ in no more bits than their sets in tokens.
     """
     token, size = F.col("token"), F.col("size")
     tokens = sets.select(
-        "set_id", F.explode(F.transform("names", lambda name: F.xxhash64("scope", name))).alias("token")
+        "set_no",
+        F.size("names").alias("size"),
+        F.explode(F.transform("names", lambda name: F.xxhash64("scope", name))).alias("token"),
     )
+    recurring = tokens.groupBy("token").count().where(F.col("count") > 1)
     word, bit = F.pmod(F.shiftright(token, 32), _SKETCH_WORDS), F.expr("shiftleft(1L, int(token & 63))")
     sketch = F.array(*(F.bit_xor(F.when(word == index, bit).otherwise(0)) for index in range(_SKETCH_WORDS)))
+    # The join scatters a set's tokens, so gathering them before the shuffle would send a sketch with nearly each one.
     ranked = materialize(
-        balanced_join(tokens, tokens.groupBy("token").count(), ["token"])
-        .groupBy("set_id")
+        balanced_join(tokens, recurring, ["token"])
+        .repartition("set_no")
+        .groupBy("set_no", "size")
         .agg(sorted_list("count", "token")["token"].alias("tokens"), sketch.alias("sketch"))
-        .withColumn("size", F.size("tokens"))
+        .withColumn("recurring", F.size("tokens"))
     )
     # A pair meets in the size band of its smaller set, which must share more of its names than the larger one.
     small = _signatures(ranked, size, _at_least(size, 2 * threshold / (1 + threshold)))
     large = _signatures(ranked, _at_least(size, threshold), _at_least(size, threshold))
     small_size, large_size = F.col("small_size"), F.col("large_size")
-    in_order = (small_size < large_size) | ((small_size == large_size) & (F.col("small_id") < F.col("large_id")))
+    in_order = (small_size < large_size) | ((small_size == large_size) & (F.col("small_no") < F.col("large_no")))
     unlike = sum(F.expr(f"bit_count(small_sketch[{index}] ^ large_sketch[{index}])") for index in range(_SKETCH_WORDS))
-    both = small_size + large_size
+    overlap = _at_least(small_size + large_size, threshold / (1 + threshold))
     return (
         pairing_join(
-            small.toDF("small_id", "small_size", "small_sketch", "signature"),
-            large.toDF("large_id", "large_size", "large_sketch", "signature"),
+            small.toDF("small_no", "small_size", "small_recurring", "small_sketch", "signature"),
+            large.toDF("large_no", "large_size", "large_recurring", "large_sketch", "signature"),
             ["signature"],
         )
         .where(in_order & (small_size >= _at_least(large_size, threshold)))
-        .where(unlike <= both - 2 * _at_least(both, threshold / (1 + threshold)))
-        .select("small_id", "large_id")
+        .where(unlike <= F.col("small_recurring") + F.col("large_recurring") - 2 * overlap)
+        .select("small_no", "large_no")
         .distinct()
     )
 
@@ -99,27 +111,31 @@ def _signatures(ranked: DataFrame, least_size: Column, overlap: Column) -> DataF
     # Closing names that all sets share give a triple to sets that need too few real ones.
     padded = F.concat("tokens", F.array_repeat(F.lit(0).cast("bigint"), 2 * classes))
     return (
-        ranked.withColumn("band", F.explode(bands))
+        ranked.where(F.col("recurring") >= overlap)
+        .withColumn("band", F.explode(bands))
         .withColumn("classes", F.ceil(F.pow(2, F.col("band") - 4)).cast("int"))
-        .withColumn("prefix", F.slice(padded, 1, F.col("size") - overlap + 2 * classes + 1))
+        .withColumn("prefix", F.slice(padded, 1, F.col("recurring") - overlap + 2 * classes + 1))
         .withColumn("class", F.explode(F.sequence(F.lit(0), classes - 1)))
         .withColumn("names", F.filter("prefix", lambda token: F.pmod(token, classes) == F.col("class")))
         .select("*", F.posexplode("names").alias("i", "first"))
         .select("*", F.posexplode(F.slice("names", F.col("i") + 2, length)).alias("j", "second"))
         .withColumn("third", F.explode(F.slice("names", F.col("i") + F.col("j") + 3, length)))
-        .select("set_id", "size", "sketch", F.xxhash64("band", "first", "second", "third").alias("signature"))
+        .withColumn("signature", F.xxhash64("band", "first", "second", "third"))
+        .select("set_no", "size", "recurring", "sketch", "signature")
     )
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Compare the candidates' real names, which also discards pairs that only a hash collision suggested."""
-    contents = sets.select("set_id", "scope", "names")
+    # One shuffle of the names serves both joins, as long as they have the same key and the same null filter.
+    contents = sets.where(F.col("set_id").isNotNull()).select("set_no", "set_id", "scope", "names")
+    in_both = F.size(F.array_intersect("small_names", "large_names")).cast("bigint")
     shared = F.col("shared_columns")
     union = F.size("small_names") + F.size("large_names") - shared
     return (
-        candidates.join(contents.toDF("small_id", "scope", "small_names"), "small_id")
-        .join(contents.toDF("large_id", "scope", "large_names"), ["large_id", "scope"])
-        .withColumn("shared_columns", F.size(F.array_intersect("small_names", "large_names")).cast("bigint"))
+        candidates.join(contents.toDF("small_no", "small_id", "small_scope", "small_names"), "small_no")
+        .join(contents.toDF("large_no", "large_id", "large_scope", "large_names"), "large_no")
+        .withColumn("shared_columns", F.when(F.col("small_scope") == F.col("large_scope"), in_both))
         .where(shared * threshold.denominator >= union * threshold.numerator)
         .select("small_id", "large_id", "shared_columns", (shared / union).alias("similarity"))
     )

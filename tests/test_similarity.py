@@ -6,7 +6,7 @@ import pytest
 
 from storekeep.operators import similarity
 from storekeep.operators.similarity import similar_tables
-from tests.build import frame, tuples
+from tests.build import final_plan, frame, tuples
 
 
 def families_of_near_copies() -> list[set[str]]:
@@ -46,3 +46,36 @@ def test_wide_tables_over_a_small_vocabulary_give_few_candidates(spark, monkeypa
     columns = frame(spark, "catalog_columns", [(n, name, f"c{name}") for n, held in enumerate(sets) for name in held])
     assert tuples(similar_tables(tables, columns), "table_id_a", "table_id_b", "shared_columns") == [(0, 1999, 50)]
     assert checked[0].count() < 10
+
+
+def test_names_that_no_other_table_has_are_not_searched_for(spark, monkeypatch):
+    sides, join = [], similarity.pairing_join
+    monkeypatch.setattr(similarity, "pairing_join", lambda *given: sides.append(given[:2]) or join(*given))
+    sets = [["id", "created", "updated", *(f"own_{n}_{i}" for i in range(7))] for n in range(100)]
+    sets += [[*"abcdefgh", "only_here"], [*"abcdefgh", "only_there"]]
+    tables = frame(spark, "catalog_tables", [(n, 1, "gp", "s", f"t{n}") for n in range(len(sets))])
+    columns = frame(spark, "catalog_columns", [(n, *name) for n, held in enumerate(sets) for name in enumerate(held)])
+    assert tuples(similar_tables(tables, columns), "table_id_a", "table_id_b", "similarity") == [(100, 101, 0.8)]
+    assert sum(signatures.count() for signatures in sides[0]) < 20
+
+
+def test_names_are_shuffled_once_to_verify_candidates(spark, no_broadcast, monkeypatch):
+    stored, store = [], similarity.materialize
+    monkeypatch.setattr(similarity, "materialize", lambda rows: stored.append(rows) or store(rows))
+    tables = frame(spark, "catalog_tables", [(n, 1, "gp", "s", f"t{n}") for n in (4, 5)])
+    columns = frame(spark, "catalog_columns", [(n, i, f"c{i}") for n in (4, 5) for i in range(n)])
+    assert tuples(similar_tables(tables, columns), "table_id_a", "table_id_b") == [(4, 5)]
+    assert any("ReusedExchange" in line and "_names#" in line for line in final_plan(stored[-1]).splitlines())
+
+
+def test_null_scopes_null_names_and_repeated_ids(spark):
+    names = {1: "abcd", 2: [*"abcde", None], 3: "abcd", 4: "abcde", 5: "abcde", 6: [None], 7: [None], 8: "", 9: ""}
+    scopes = [(1, "gp", "s"), (2, "gp", "s"), (2, "gp", "s"), (1, "gp", "t"), (5, "gp", "t")]
+    scopes += [(3, None, "s"), (4, None, "s"), (5, "s", None), (None, "gp", "s")]
+    scopes += [(n, "gp", "s") for n in (6, 7, 8, 9)]
+    tables = frame(spark, "catalog_tables", [(n, 1, platform, schema, None) for n, platform, schema in scopes])
+    rows = [(n, i, name) for n, held in names.items() for i, name in enumerate(held)]
+    columns = frame(spark, "catalog_columns", [*rows, *rows[:3], (None, 0, "a"), (1, None, "z")])
+    found = tuples(similar_tables(tables, columns), "table_id_a", "table_id_b", "shared_columns")
+    assert found == [(1, 2, 4), (1, 2, 4), (1, 5, 4), (3, 4, 4), (6, 7, 0)]
+    assert tuples(similar_tables(tables, columns.limit(0))) == []
