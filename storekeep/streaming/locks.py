@@ -5,8 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storekeep.operators.locks import SESSION, SNAPSHOT, relation_locks, wait_pairs
-from storekeep.operators.skew import restrict
+from storekeep.operators.locks import LOCKED_RELATION, SESSION, SNAPSHOT, relation_locks, wait_pairs
+from storekeep.operators.skew import restrict, shuffled_join
 from storekeep.sources.versioned import VersionedTable
 from storekeep.streaming.base import TableStream, day_and_bucket
 from storekeep.workspace import materialize
@@ -38,15 +38,17 @@ class BlockingSessionStream(TableStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's samples, then the pairs that they complete."""
-        arrived = materialize(batch.distinct())
+        arrived = materialize(batch)
         days = self._samples.partitions_of(arrived)
         if not days:
             return
-        self._samples.append(arrived, batch_id)
+        # A lock repeats for each of its modes. A poll lists a session once, so its text is not shuffled to find copies.
+        new_locks, new_sessions = relation_locks(arrived).distinct(), arrived.where(F.col("relation").isNull())
+        self._samples.append(new_locks.unionByName(new_sessions, allowMissingColumns=True), batch_id)
         samples = restrict(self._samples.read(days), arrived.select(*SNAPSHOT))
-        sessions = samples.where(F.col("granted").isNull())
+        locks, sessions = _on_awaited_relations(samples), samples.where(F.col("granted").isNull())
         key, stored = [*SNAPSHOT, "w_pid", "l_pid"], self._pairs.read(days)
-        pairs = wait_pairs(samples, sessions).where(~F.col("is_self")).select(*stored.columns).distinct()
+        pairs = wait_pairs(locks, sessions).where(~F.col("is_self")).select(*stored.columns).distinct()
         self._pairs.append(pairs.join(stored, key, "left_anti").select(*stored.columns), batch_id)
         self._samples.compact()
         self._pairs.compact()
@@ -137,6 +139,13 @@ class WaitEpisodeStream(TableStream):
         return self._episodes.read()
 
 
+def _on_awaited_relations(samples: DataFrame) -> DataFrame:
+    """The locks on relations that someone waits for. No other lock is in a pair, or needs its session's query."""
+    locks = relation_locks(samples)
+    awaited = locks.where(~F.col("granted")).select(*LOCKED_RELATION).distinct()
+    return materialize(shuffled_join(locks, awaited, LOCKED_RELATION, "left_semi"))
+
+
 def _netted(rows: DataFrame) -> DataFrame:
     """The distinct rows whose signs do not cancel out."""
     return rows.groupBy(*rows.drop("sign").columns).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
